@@ -1,0 +1,43 @@
+"""Joins that stay fast when one key is hot or one side is small."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillscope.sources.scratch import materialize_measured
+
+BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+
+
+def _forget_partitioning(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return table.withColumns({key: F.least(key, key) for key in keys})
+
+
+def skew_join(rows: DataFrame, other: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """An equi-join whose hot keys, such as a marketplace's shared email, are split over many tasks.
+
+    Adaptive execution splits an oversized partition only if both sides come straight from a shuffle and nothing later
+    relies on the join's partitioning. That rules out the usual case of joining rows to an aggregate over the same
+    key. Passing the keys through an identity expression restores it, at the price of one more shuffle of the aggregate.
+    """
+    keys = [on] if isinstance(on, str) else on
+    joined = _forget_partitioning(rows, keys).join(_forget_partitioning(other, keys), keys, how)
+    return _forget_partitioning(joined, keys)
+
+
+def lookup_table(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Compute and measure `table`, and mark it for broadcast if it is small; beyond the limit its joins shuffle.
+
+    Spark overestimates anything made by a join, and would shuffle the sales before finding out that it need not.
+    """
+    stored, size = materialize_measured(table, bytes=F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return F.broadcast(stored) if (size["bytes"] or 0) <= limit_bytes else stored
+
+
+def spread(table: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows over all shuffle partitions ahead of a step that multiplies them or is costly for each of them.
+
+    Left alone, adaptive execution sizes tasks by what they read and would give such a step too few.
+    """
+    return table.repartition(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)

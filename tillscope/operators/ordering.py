@@ -1,0 +1,55 @@
+"""Window functions over keys that may be too large for one task."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tillscope.sources.scratch import materialize
+
+
+@dataclass(frozen=True)
+class SlicedWindow:
+    """`Window.partitionBy(keys).orderBy(order)`, without sending all the rows of a key to the same task.
+
+    The table is cut into slices of about equal size along keys and order, so a hot key spans many slices. Each slice
+    is scanned on its own, starting from a value that is carried over from the slices before it. Keys must not be
+    null, and together with the order they must identify a row.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def cut(self, table: DataFrame) -> DataFrame:
+        """Add the `slice` column that the other methods need."""
+        ranged = table.repartitionByRange(*self.keys, *self.order)
+        return materialize(ranged.withColumn("slice", F.spark_partition_id()))
+
+    def lag(self, sliced: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the previous row's value of a column that holds no nulls; it is null on a key's first row."""
+        last_values = self._summarize(sliced, F.max_by(column, F.struct(*self.order)))
+        started = self._carry_over(sliced, last_values, F.lag("summary").over(self._across_slices()))
+        previous = F.coalesce(F.lag(column).over(self._within_slice()), "carried")
+        return started.withColumn(name, previous).drop("carried")
+
+    def running_total(self, sliced: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the sum of a column over the key's rows up to and including each row."""
+        earlier_slices = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
+        started = self._carry_over(sliced, self._summarize(sliced, F.sum(column)), F.sum("summary").over(earlier_slices))
+        so_far = F.sum(column).over(self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return started.withColumn(name, so_far + F.coalesce("carried", F.lit(0))).drop("carried")
+
+    def _within_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, "slice").orderBy(*self.order)
+
+    def _across_slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy("slice")
+
+    def _summarize(self, sliced: DataFrame, summary: Column) -> DataFrame:
+        return sliced.groupBy(*self.keys, "slice").agg(summary.alias("summary"))
+
+    def _carry_over(self, sliced: DataFrame, summaries: DataFrame, carried: Column) -> DataFrame:
+        # Only one key can reach across each cut, so at most one row per slice is broadcast.
+        crossing = summaries.select(*self.keys, "slice", carried.alias("carried")).where(F.col("carried").isNotNull())
+        return sliced.join(F.broadcast(crossing), [*self.keys, "slice"], "left")

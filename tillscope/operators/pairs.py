@@ -1,0 +1,59 @@
+"""Counting which items occur together in sets, without a self-join.
+
+Identical sets are collapsed into one weighted row first. The pairs of a set then exist only inside a task, between
+the generator that lists them and the partial aggregation that counts them; what is shuffled is one count per pair.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A wide set is cut into strips of this many left-hand items, which go to different tasks.
+STRIP_ITEMS = 128
+
+
+def ordered_pairs(sets: DataFrame, column: str, left: str, right: str, with_itself: bool = False) -> DataFrame:
+    """Replace a column of sorted arrays by each of its pairs, `left` before `right`.
+
+    If the rows come from `in_strips`, each one lists only the pairs of its strip.
+    """
+    items = F.col(column)
+    is_strip = "strip" in sets.columns
+    skipped = F.col("strip") * STRIP_ITEMS if is_strip else F.lit(0)
+    lefts = F.slice(items, skipped + 1, STRIP_ITEMS) if is_strip else items
+    rights = F.slice(items, skipped + F.col("place") + (1 if with_itself else 2), F.size(items))
+    return (
+        sets.select("*", F.posexplode(lefts).alias("place", left))
+        .withColumn(right, F.explode(rights))
+        .drop(column, "strip", "place")
+    )
+
+
+def in_strips(sets: DataFrame, column: str) -> DataFrame:
+    """Each non-empty set once per `strip`, so that a shuffle can spread the pairs of a very wide set."""
+    last_strip = ((F.size(column) - 1) / STRIP_ITEMS).cast("int")
+    return sets.where(F.size(column) > 0).withColumn("strip", F.explode(F.sequence(F.lit(0), last_strip)))
+
+
+def pair_counts(sets: DataFrame, keys: Sequence[str] = (), weight: Column | None = None) -> DataFrame:
+    """For each `ind_item` and `dep_item`, an item with itself included, the `cross_count` of sets that hold both.
+
+    Args:
+        sets: One row per set, with its sorted distinct `items`.
+        keys: Columns within which to count.
+        weight: What each set counts for, 1 by default. A negative weight takes a set back.
+    """
+    weighted = (
+        in_strips(sets, "items")
+        .groupBy(*keys, "items", "strip")
+        .agg((F.count("*") if weight is None else F.sum(weight)).alias("weight"))
+    )
+    one_way = (
+        ordered_pairs(weighted, "items", "low", "high", with_itself=True)
+        .groupBy(*keys, "low", "high")
+        .agg(F.sum("weight").alias("cross_count"))
+    )
+    other = F.when(F.col("ind_item") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    both_ways = one_way.withColumn("ind_item", F.explode(F.array_distinct(F.array("low", "high"))))
+    return both_ways.select(*keys, "ind_item", other.alias("dep_item"), "cross_count")

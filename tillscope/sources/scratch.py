@@ -1,0 +1,46 @@
+"""Working space that outlives any executor: the shared folder named by `spark.checkpoint.dir`."""
+
+import functools
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+@functools.cache
+def _own_temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tillscope-", ignore_cleanup_errors=True)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a single-machine session may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        folder = _own_temporary_folder().name
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path under the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(table: DataFrame) -> DataFrame:
+    """Compute `table` once and keep it in the shared folder, for a result with several readers or a long lineage."""
+    context = table.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(table.sparkSession))
+    return table.checkpoint()
+
+
+def materialize_measured(table: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize`, and also return aggregates over all rows, taken in the same pass."""
+    observation = Observation()
+    stored = materialize(table.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return stored, observation.get

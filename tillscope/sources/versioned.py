@@ -1,0 +1,144 @@
+"""Parquet tables that change a little at a time.
+
+Every write goes to a new numbered folder and counts only once Spark has marked it complete. A writer that is stopped
+therefore leaves the table as it was, and nothing is ever overwritten or deleted. A table has one writer at a time.
+"""
+
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillscope.operators.joins import lookup_table, skew_join
+from tillscope.sources import files
+from tillscope.sources.tables import MissingTableError
+
+# A table is rewritten as one snapshot once this many changes lie on top of the last one.
+MAX_PENDING_CHANGES = 16
+
+
+class Commit(NamedTuple):
+    """One finished write."""
+
+    version: int
+    kind: str
+    folder: str
+
+
+class VersionedTable:
+    """The numbered folders under `path`."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self._schema = None
+
+    @property
+    def version(self) -> int:
+        """The number of the latest finished write, or -1."""
+        return next((commit.version for commit in self._latest_first()), -1)
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return self.version >= 0
+
+    def _latest_first(self):
+        for name in reversed(files.children(self.spark, self.path)):
+            if files.is_complete(self.spark, f"{self.path}/{name}"):
+                version, kind, _ = name.split("-")
+                yield Commit(int(version), kind, f"{self.path}/{name}")
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        rows.write.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}")
+        self._schema = rows.schema
+
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        if not commits:
+            raise MissingTableError(f"No complete table at {self.path}: build it first")
+        rows = self.spark.read.load([commit.folder for commit in commits], format="parquet", schema=self._schema)
+        self._schema = rows.schema
+        return rows
+
+
+class AppendTable(VersionedTable):
+    """A table that only gains rows."""
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add rows. Naming a `version` makes the call safe to repeat: it does nothing if the table has that one."""
+        if version is None or version > self.version:
+            self._write(rows, self.version + 1 if version is None else version, "rows")
+
+    def read(self, since: int = 0) -> DataFrame:
+        """The rows of all writes from version `since` on."""
+        return self._scan([commit for commit in self._latest_first() if commit.version >= since])
+
+
+class MergeTable(VersionedTable):
+    """A table whose rows are replaced by key. A key may have many rows but must not be null.
+
+    A merge writes only the new rows, so its cost follows the change and not the table. Readers skip the rows that a
+    later merge replaced, until a compaction folds the changes into a new snapshot.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, path)
+        self.keys = list(keys)
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self._write_snapshot(rows, self.version + 1)
+
+    def merge(self, rows: DataFrame, also_remove: DataFrame | None = None, version: int | None = None) -> None:
+        """Replace all rows of the keys in `rows`, and drop those of the keys in `also_remove` that `rows` lacks.
+
+        Naming a `version` makes the call safe to repeat: it does nothing if the table has that one.
+        """
+        commits = self._current_commits()
+        latest = commits[0].version if commits else -1
+        version = latest + 1 if version is None else version
+        if version <= latest:
+            return
+        if not commits:
+            self._write_snapshot(rows, version)
+            return
+        change = rows.withColumn("_removed", F.lit(False))
+        if also_remove is not None:
+            removals = also_remove.select(*self.keys, F.lit(True).alias("_removed"))
+            change = change.unionByName(removals, allowMissingColumns=True)
+        self._write(change.withColumn("_version", F.lit(version).cast("long")), version, "change")
+        if len(commits) >= MAX_PENDING_CHANGES:
+            self.compact()
+
+    def read(self) -> DataFrame:
+        """The table as it is now. The result does not see later merges."""
+        commits = self._current_commits()
+        rows = self._scan(commits)
+        columns = rows.drop("_removed", "_version").columns
+        if len(commits) > 1:
+            latest = self._scan(commits[:-1]).groupBy(*self.keys).agg(F.max("_version").alias("_latest"))
+            is_current = F.col("_version") == F.coalesce("_latest", "_version")
+            rows = skew_join(rows.where(~F.col("_removed")), latest, self.keys, "left").where(is_current)
+        return rows.select(*columns)
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in `wanted`. While those are few, the table is not shuffled to find them."""
+        return skew_join(self.read(), lookup_table(wanted.select(*self.keys).distinct()), self.keys, "left_semi")
+
+    def compact(self) -> None:
+        """Fold all changes into a new snapshot. Folders before it can be removed once no reader uses them."""
+        self._write_snapshot(self.read(), self.version)
+
+    def _write_snapshot(self, rows: DataFrame, version: int) -> None:
+        marks = {"_removed": F.lit(False), "_version": F.lit(version).cast("long")}
+        self._write(rows.withColumns(marks), version, "snapshot")
+
+    def _current_commits(self) -> list[Commit]:
+        """The changes since the last snapshot, latest first, and then that snapshot."""
+        commits = []
+        for commit in self._latest_first():
+            commits.append(commit)
+            if commit.kind == "snapshot":
+                break
+        return commits
