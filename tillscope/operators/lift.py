@@ -75,7 +75,7 @@ def sku_discount_depth(lines: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
 def period_bounds(promos: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each row three times, with the `period` before, during and after it as `first_day` and `last_day`."""
-    reach = settings.baseline_days if settings.exact_window else settings.baseline_days + 1
+    reach = settings.baseline_span
     start, end = F.col("start_date"), F.col("end_date")
     bounds = {"PRE": (start - reach, start - 1), "DURING": (start, end), "POST": (end + 1, end + reach)}
     periods = [

@@ -75,6 +75,11 @@ class Settings:
         if not 0 <= self.discount_percentile <= 1:
             raise ValueError(f"discount_percentile must lie between 0 and 1, not {self.discount_percentile}")
 
+    @property
+    def baseline_span(self) -> int:
+        """The number of days that a comparison period really covers."""
+        return self.baseline_days if self.exact_window else self.baseline_days + 1
+
     @property
     def categories(self) -> list[str]:
         """Every category that the keyword rules can give, in alphabetical order."""
