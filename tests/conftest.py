@@ -1,5 +1,6 @@
 import pytest
 
+from tests.shops import awkward_shop, write_shop
 from tillscope import build_session
 
 
@@ -7,10 +8,27 @@ from tillscope import build_session
 def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # No result may depend on the zone, so the tests run in one with daylight saving.
+        "spark.sql.session.timeZone": "America/New_York",
+        # Many tiny queries run fastest with small memory pages and without the optimising compiler.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """A small shop made of nulls, blanks, repeats, ties and amounts that cancel out."""
+    return write_shop(tmp_path_factory.mktemp("awkward"), **awkward_shop(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """A shop whose tables have no rows."""
+    return write_shop(tmp_path_factory.mktemp("empty"))

@@ -1,23 +1,27 @@
-"""Comparing results, and building small tables by hand."""
+"""Running jobs and comparing their results."""
 
 import math
 import os
-from datetime import datetime
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from decimal import Decimal
-from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DecimalType, StructType, TimestampNTZType
+import pandas as pd
+from pyspark.sql import DataFrame
 
+from tillscope.plans.registry import standalone_sql
 from tillscope.sources.schemas import INPUTS
 
-SPARK_TYPE_NAMES = {
-    "VARCHAR": "string",
-    "VARCHAR[]": "array<string>",
-    "INTEGER": "int",
-    "TIMESTAMP": "timestamp_ntz",
-}
+SPARK_TYPE_NAMES = {"VARCHAR": "string", "VARCHAR[]": "array<string>", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+
+
+class Result(NamedTuple):
+    """A fetched table."""
+
+    dtypes: list[tuple[str, str]]
+    rows: list[tuple]
 
 
 def data_dir(size: str) -> str:
@@ -29,25 +33,52 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each input table in the folder."""
     connection = duckdb.connect()
     for name in INPUTS:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return connection
 
 
+def sql_result(folder: str, query: str) -> Result:
+    """Run a DuckDB query, which may read the inputs and the library's SQL definitions."""
+    with duckdb_over(folder) as connection:
+        relation = connection.sql(standalone_sql(query))
+        types = [SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in relation.types]
+        return Result(list(zip(relation.columns, types)), relation.fetchall())
+
+
+def sql_rows(folder: str, query: str) -> list[tuple]:
+    """The rows of `sql_result`."""
+    return sql_result(folder, query).rows
+
+
+def sql_pandas(folder: str, query: str) -> pd.DataFrame:
+    """`sql_result` for pandas."""
+    dtypes, rows = sql_result(folder, query)
+    return pd.DataFrame(rows, columns=[name for name, _ in dtypes])
+
+
+def fetch(table: DataFrame) -> Result:
+    """Compute a Spark table."""
+    return Result(table.dtypes, [tuple(row) for row in table.collect()])
+
+
+def side_by_side(work: Callable, cases: Iterable) -> dict[object, Future]:
+    """Do the work for each case, several at a time, since one small Spark job leaves most cores idle."""
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {case: pool.submit(work, case) for case in cases}
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, (float, Decimal))]
     return exact, [round(float(value), 4) for value in row if isinstance(value, (float, Decimal))]
 
 
 def _same(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
+    if isinstance(left, float) and isinstance(right, (float, int)):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
     return left == right
 
 
-def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
+def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Both sides hold the same rows, in any order and up to floating-point noise."""
     left, right = (
         sorted(map(tuple, side.collect() if isinstance(side, DataFrame) else side), key=_sort_key)
@@ -56,31 +87,3 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
     for got, wanted in zip(left, right):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
-
-
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> int:
-    """A result has the columns, types and rows of a DuckDB query. Returns the number of rows."""
-    with duckdb_over(folder) as connection:
-        expected = connection.sql(sql)
-        types = [SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert actual.dtypes == list(zip(expected.columns, types)), (actual.dtypes, expected.columns, types)
-        rows = expected.fetchall()
-    assert_same_rows(actual, rows)
-    return len(rows)
-
-
-def _typed(value: object, kind: object) -> object:
-    if value is not None and isinstance(kind, DecimalType):
-        return Decimal(str(value))
-    if isinstance(value, str) and isinstance(kind, TimestampNTZType):
-        return datetime.fromisoformat(value)
-    return value
-
-
-def frame(spark: SparkSession, schema: StructType, rows: list[dict]) -> DataFrame:
-    """A table from partial rows. Absent columns are null, except that `row_seq` counts from 1."""
-    complete = [
-        tuple(_typed({"row_seq": position, **row}.get(field.name), field.dataType) for field in schema)
-        for position, row in enumerate(rows, start=1)
-    ]
-    return spark.createDataFrame(complete, schema)

@@ -6,39 +6,48 @@ from pyspark.sql import functions as F
 from tillscope.operators.joins import lookup_table
 from tillscope.sources.deliveries import RECORD_ORDER, export_records, file_statuses, typed_export_values
 from tillscope.sources.schemas import EXPORT_COLUMNS
-from tillscope.sources.scratch import materialize, materialize_measured
-from tillscope.sources.versioned import MergeTable
+from tillscope.sources.versioned import AppendTable
+
+LEDGER_COLUMNS = ("file_id", "file_name", "status", "duplicate_of", "missing_headers", "digest")
 
 
 class OrderIngest:
     """The typed order table under `folder`, with a quarantine for what could not be read and a ledger of files.
 
-    The ledger is written last. A load that stops before that is redone by the next one, which replaces its rows.
+    A load stores all three in one write, told apart by a `part` column. So each file is parsed once, and a load that
+    is stopped leaves no trace in any of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.orders = MergeTable(spark, f"{folder}/ingested_orders", ["file_id"])
-        self.quarantine = MergeTable(spark, f"{folder}/ingest_quarantine", ["file_id"])
-        self.ledger = MergeTable(spark, f"{folder}/ingest_ledger", ["file_id"])
+        self._loads = AppendTable(spark, f"{folder}/ingested")
 
     def load(self, deliveries: DataFrame) -> None:
         """Load the files that the ledger does not list yet."""
-        known = self.ledger.read() if self.ledger.exists() else None
+        known = self.ledger() if self._loads.exists() else None
         if known is not None:
             new_ids = deliveries.select("file_id").join(known, "file_id", "left_anti")
             deliveries = deliveries.join(lookup_table(new_ids), "file_id", "left_semi")
-        statuses, found = materialize_measured(file_statuses(deliveries, known), files=F.count("*"))
-        if known is not None and not found["files"]:
-            return
-        kept_for_review = {"record": F.when(~F.col("fits"), F.col("record"))}
-        records = materialize(export_records(deliveries, statuses).withColumns(typed_export_values() | kept_for_review))
-        self.orders.merge(records.where("fits").select(*RECORD_ORDER, *EXPORT_COLUMNS), also_remove=statuses)
-        self.quarantine.merge(_rejections(statuses, records), also_remove=statuses)
-        self.ledger.merge(statuses)
-
-
-def _rejections(statuses: DataFrame, records: DataFrame) -> DataFrame:
-    """Each rejected record with its text, and each refused file with a null `record_no`."""
-    bad_records = records.where(~F.col("fits")).select(*RECORD_ORDER, F.lit("wrong_field_count").alias("reason"), "record")
-    bad_files = statuses.where(F.col("status") != "loaded").select("file_id", F.col("status").alias("reason"))
-    return bad_records.unionByName(bad_files, allowMissingColumns=True)
+        statuses = file_statuses(deliveries, known)
+        sorting = {
+            "part": F.when(F.col("fits"), "orders").otherwise("rejected"),
+            "record": F.when(~F.col("fits"), F.col("record")),
+        }
+        records = export_records(deliveries, statuses).withColumns(typed_export_values() | sorting).drop("fits")
+        self._loads.append(records.unionByName(statuses.withColumn("part", F.lit("ledger")), allowMissingColumns=True))
+
+    def orders(self) -> DataFrame:
+        """One typed row per accepted record."""
+        return self._part("orders").select(*RECORD_ORDER, *EXPORT_COLUMNS)
+
+    def ledger(self) -> DataFrame:
+        """The `file_statuses` of every file seen so far."""
+        return self._part("ledger").select(*LEDGER_COLUMNS)
+
+    def quarantine(self) -> DataFrame:
+        """Each rejected record with its text, and each refused file with a null `record_no`, and the `reason`."""
+        records = self._part("rejected").select(*RECORD_ORDER, F.lit("wrong_field_count").alias("reason"), "record")
+        refused = self.ledger().where(F.col("status") != "loaded").select("file_id", F.col("status").alias("reason"))
+        return records.unionByName(refused, allowMissingColumns=True)
+
+    def _part(self, name: str) -> DataFrame:
+        return self._loads.read().where(F.col("part") == name)

@@ -18,7 +18,10 @@ PRESENCE = ""
 
 
 def sku_words(export: DataFrame) -> DataFrame:
-    """Each SKU's words, weighted by the share of its lines that use them, so a rare gift note counts for little."""
+    """Each SKU's words, weighted by the share of its lines that use them, so a rare gift note counts for little.
+
+    `name_length` is the mean number of words in the SKU's names.
+    """
     words = F.array_union(F.split(F.lower(F.upper("item_name")), r"[^\p{L}\p{N}]+"), F.array(F.lit(PRESENCE)))
     usage = (
         drop_blank_sku(export)
@@ -29,9 +32,11 @@ def sku_words(export: DataFrame) -> DataFrame:
         .groupBy("sku", "word")
         .agg(F.sum("count").alias("lines"))
     )
-    all_lines = usage.groupBy("sku").agg(F.max("lines").alias("all_lines"))
+    totals = usage.groupBy("sku").agg(F.max("lines").alias("all_lines"), F.sum("lines").alias("all_uses"))
     weight = F.round(FULL_WEIGHT * F.col("lines") / F.col("all_lines")).cast("long")
-    return skew_join(usage, all_lines, "sku").select("sku", "word", weight.alias("weight")).where(F.col("weight") > 0)
+    name_length = F.col("all_uses") / F.col("all_lines") - 1
+    weighted = skew_join(usage, totals, "sku").where(weight > 0)
+    return weighted.select("sku", "word", weight.alias("weight"), name_length.alias("name_length"))
 
 
 def catalog_labels(catalog: DataFrame) -> DataFrame:
@@ -62,9 +67,9 @@ def predict_categories(model: DataFrame, words: DataFrame, trained_on: DataFrame
     is_word = F.col("word") != PRESENCE
     own_weight = F.when(F.col("label") == F.col("category"), F.col("weight")).otherwise(0)
     others = (F.col("word_weight") - own_weight) / FULL_WEIGHT
-    share = F.col("weight") / FULL_WEIGHT
+    evidence = total(F.col("weight") / FULL_WEIGHT * F.log1p(others), where=is_word)
     smoothed_size = (F.max("category_weight") - total(own_weight, where=is_word)) / FULL_WEIGHT + F.max("vocabulary")
-    likelihood = total(share * F.log1p(others), where=is_word) - total(share, where=is_word) * F.log(smoothed_size)
+    likelihood = evidence - F.max("name_length") * F.log(smoothed_size)
     candidates = (
         skew_join(words, model, "word")
         .groupBy("sku", "category")

@@ -20,8 +20,8 @@ from tillscope.sources.scratch import materialize
 
 # Every factor but the SKU's is pulled toward 1 as if this many more units had been both expected and sold.
 PRIOR_UNITS = 20
-# The days before a forecast whose level of sales is assumed to carry on through it.
-CURRENT_LEVEL_DAYS = 56
+# The shop has its own level of sales in each stretch of this many days. A forecast carries on the latest level.
+LEVEL_DAYS = 28
 HOLDOUT_EVERY = 5
 CELL = ["sku", "sale_date"]
 
@@ -31,15 +31,24 @@ def _daily_units(lines: DataFrame) -> DataFrame:
     return materialize(dated_lines(lines).groupBy("sku", sale_day()).agg(units))
 
 
+def _promotion_breadth(offers: DataFrame) -> DataFrame:
+    """For each promoted SKU and day: the number of digits in the SKU count of its most focused promotion.
+
+    An offer on a few products lifts each of them far more than a storewide one does.
+    """
+    digits = F.length(F.count_distinct("sku").cast("string"))
+    breadths = offers.groupBy("event_name").agg(digits.alias("breadth"))
+    return promo_days(offers, "sku").join(breadths, "event_name").groupBy(*CELL).agg(F.min("breadth").alias("breadth"))
+
+
 def _grid(daily: DataFrame, catalog: DataFrame, offers: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
-    """Every catalog SKU on every day of a range, with its `units` and whether it was `promoted`."""
-    promoted = promo_days(offers, "sku").select(*CELL, F.lit(True).alias("promoted")).distinct()
+    """Every catalog SKU on every day of a range, with its `units` and its promotion's `breadth`, 0 without one."""
     return materialize(
         spread(catalog.select("sku", days_between(first_day, last_day).alias("days")), "sku")
         .select("sku", F.explode("days").alias("sale_date"))
         .join(daily, CELL, "left")
-        .join(promoted, CELL, "left")
-        .fillna({"units": 0, "promoted": False})
+        .join(_promotion_breadth(offers), CELL, "left")
+        .fillna(0)
     )
 
 
@@ -69,7 +78,7 @@ def baseline_demand(lines: DataFrame, catalog: DataFrame, offers: DataFrame) ->
     daily = _daily_units(lines)
     grid = _grid(daily, catalog, offers, *(daily.agg(bound("sale_date")).scalar() for bound in (F.min, F.max)))
     role = (
-        F.when(F.col("promoted"), "promoted")
+        F.when(F.col("breadth") > 0, "promoted")
         .when(F.dayofmonth("sale_date") % HOLDOUT_EVERY == 0, "holdout")
         .otherwise("train")
     )
@@ -83,9 +92,8 @@ def demand_forecast(lines: DataFrame, catalog: DataFrame, offers: DataFrame, sta
     first_day = F.least(daily.agg(F.min("sale_date")).scalar(), F.lit(start))
     grid = _grid(daily, catalog, offers, first_day, F.lit(start + timedelta(days - 1)))
     age = F.datediff(F.lit(start), "sale_date")
-    years_back = F.floor(F.greatest(age - 1, F.lit(0)) / 365)
-    factors = [F.col("promoted"), F.weekday("sale_date"), years_back, F.month("sale_date"), age <= CURRENT_LEVEL_DAYS]
-    forecast = fit_expected_units(grid, age > 0, factors).where(age <= 0)
+    stretch = F.floor(F.greatest(age - 1, F.lit(0)) / LEVEL_DAYS)
+    forecast = fit_expected_units(grid, age > 0, [F.col("breadth"), F.weekday("sale_date"), stretch]).where(age <= 0)
     return forecast.select(*CELL, F.col("units").alias("actual_units"), F.col("expected_units").alias("forecast_units"))
 
 

@@ -15,6 +15,7 @@ from tillscope.operators.transactions import HEADER_DEFAULTS, dated_lines, retai
 from tillscope.sources.scratch import materialize
 
 RECIPIENT = ["event_name", "email"]
+CONVERSION_COLUMNS = ["row_seq", "event_name", "transaction_id", "email", "sku", "sale_date", "sku_qty"]
 
 
 def count_active_promos(events: Column) -> Column:

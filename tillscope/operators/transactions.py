@@ -43,6 +43,11 @@ def is_priced() -> Column:
     return F.col("sku_baseprice") >= 0
 
 
+def is_header() -> Column:
+    """Whether an export row can serve as the header of its order."""
+    return F.col("subtotal") > 0
+
+
 def has_email() -> Column:
     """Whether a row names its buyer. Never null."""
     return F.col("email").isNotNull() & (F.col("email") != NO_EMAIL)
@@ -108,7 +113,7 @@ def order_headers(
         fill_header_defaults(export.where(F.col("transaction_id").isNotNull()))
         .groupBy("transaction_id")
         .agg(
-            *(first_where(value, F.col("subtotal") > 0, position).alias(name) for name, value in fields.items()),
+            *(first_where(value, is_header(), position).alias(name) for name, value in fields.items()),
             order_gross_total().alias("order_gross"),
         )
     )
@@ -116,7 +121,7 @@ def order_headers(
 
 def attach_order_header(rows: DataFrame, headers: DataFrame) -> DataFrame:
     """Give each row the columns of its order in `order_headers`."""
-    return skew_join(rows, headers, "transaction_id")
+    return skew_join(rows, headers, "transaction_id", "left")
 
 
 def price_lines(

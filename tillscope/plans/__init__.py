@@ -1,6 +1,8 @@
 """The jobs, by subject. Each takes a session and an input folder and returns its result as a DataFrame.
 
 Jobs that store a table take an `output_dir` too, and return the table as it was stored; without one they use a new
-folder under `spark.checkpoint.dir`. Beside a job lies a `.sql` file of the same name wherever plain SQL can say what it
-must return. The tests run those files in DuckDB and compare.
+folder under `spark.checkpoint.dir`. A subject's `steps` are intermediate results of its jobs, for tracing a figure.
+
+Wherever plain SQL can say what a job or step must return, that SQL lies beside it under the same name. The tests run
+it in DuckDB and compare.
 """

@@ -39,7 +39,7 @@ def order_export_ingest(spark: SparkSession, input_dir: str, output_dir: str | N
     """Load the delivered CSV exports that are new into the typed order table, and quarantine what cannot be read."""
     ingest = OrderIngest(spark, output_folder(spark, output_dir))
     ingest.load(Shop(spark, input_dir).read("export_files"))
-    return ingest.orders.read()
+    return ingest.orders()
 
 
 def export_files_to_transactions(

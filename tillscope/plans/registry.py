@@ -1,4 +1,4 @@
-"""Finding jobs, and the SQL that states their results, by name."""
+"""Finding jobs and steps, and the SQL that states their results, by name."""
 
 import functools
 import importlib
@@ -6,6 +6,7 @@ import inspect
 import re
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,14 +17,18 @@ SOURCE_NAME = re.compile(r"(?<=FROM |JOIN )\w+")
 OVER_OTHER_ROWS = "__of__"
 
 
+def _modules(name: str) -> list[ModuleType]:
+    subjects = sorted(path.parent.name for path in PLANS_FOLDER.glob(f"*/{name}.py"))
+    return [importlib.import_module(f"{__package__}.{subject}.{name}") for subject in subjects]
+
+
 def _public_functions(module_name: str) -> dict[str, Job]:
-    found = {}
-    for path in sorted(PLANS_FOLDER.glob(f"*/{module_name}.py")):
-        module = importlib.import_module(f"{__package__}.{path.parent.name}.{module_name}")
-        for name, member in vars(module).items():
-            if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = member
-    return found
+    return {
+        name: member
+        for module in _modules(module_name)
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def jobs() -> dict[str, Job]:
@@ -31,10 +36,22 @@ def jobs() -> dict[str, Job]:
     return _public_functions("jobs")
 
 
+def steps() -> dict[str, Job]:
+    """Every intermediate result that can be looked at on its own."""
+    return _public_functions("steps")
+
+
 @functools.cache
 def sql_definitions() -> dict[str, str]:
-    """The text of every `.sql` file by name. One may read another as if it were a table."""
-    return {path.stem: path.read_text(encoding="utf-8").strip() for path in sorted(PLANS_FOLDER.glob("*/*.sql"))}
+    """Every `.sql` file, and every `<NAME>_SQL` constant of the steps, by name. One may read another like a table."""
+    in_files = {path.stem: path.read_text(encoding="utf-8") for path in PLANS_FOLDER.glob("*/*.sql")}
+    in_steps = {
+        name.removesuffix("_SQL").lower(): text
+        for module in _modules("steps")
+        for name, text in vars(module).items()
+        if name.endswith("_SQL")
+    }
+    return in_files | in_steps
 
 
 def _definition(name: str) -> str | None:
@@ -65,5 +82,5 @@ def standalone_sql(query: str) -> str:
 
 
 def sql_for(name: str) -> str | None:
-    """The DuckDB query that states a job's result, if there is one."""
+    """The DuckDB query that states the result of a job or step, if there is one."""
     return standalone_sql(sql_definitions()[name]) if name in sql_definitions() else None

@@ -33,7 +33,7 @@ def write_table(table: DataFrame, path: str, file_format: str = "parquet") -> Da
     """Replace the table at `path` and return it as stored. In CSV, lists are spelled as JSON."""
     if file_format == "csv":
         as_json = {field.name: F.to_json(named(field.name)) for field in table.schema if _is_nested(field)}
-        table.withColumns(as_json).write.options(**CSV_DIALECT).csv(path, mode="overwrite")
+        table.withColumns(as_json).write.options(**CSV_DIALECT).csv(path, mode="overwrite", lineSep="\n")
     else:
         table.write.save(path, format=file_format, mode="overwrite")
     return read_master_table(table.sparkSession, path, table.schema, file_format)
@@ -51,7 +51,9 @@ def read_master_table(spark: SparkSession, path: str, schema: StructType, file_f
     return spark.read.load(path, format=file_format, schema=schema)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8") -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8", line_end: str = "\n"
+) -> DataFrame:
     """Read CSV files whose header matches `schema`, failing on a record that does not fit it.
 
     An empty field is null and a quoted empty field is empty text. Spark keeps the two apart only if its null marker
@@ -62,6 +64,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType, encoding:
         path,
         schema=flat,
         encoding=encoding,
+        lineSep=line_end,
         multiLine=True,
         nullValue=uuid.uuid4().hex,
         enforceSchema=False,
@@ -72,6 +75,6 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType, encoding:
     )
 
 
-def read_latin1_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_latin1_table(spark: SparkSession, path: str, schema: StructType, line_end: str = "\r\n") -> DataFrame:
     """Read a table that a spreadsheet program saved as Latin-1 CSV."""
-    return read_csv_table(spark, path, schema, LATIN_1)
+    return read_csv_table(spark, path, schema, LATIN_1, line_end)

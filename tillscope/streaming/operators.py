@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillscope.functions.dates import sale_day
 from tillscope.functions.measures import total
 from tillscope.functions.money import line_gross
-from tillscope.operators.attribution import RECIPIENT
+from tillscope.operators.attribution import CONVERSION_COLUMNS, RECIPIENT
 from tillscope.operators.baskets import grouped_lines
 from tillscope.operators.joins import lookup_table, skew_join
 from tillscope.operators.pairs import pair_counts
@@ -77,8 +77,7 @@ def emit_promo_conversions(
     def emit(batch: DataFrame, batch_id: int) -> None:
         offered = batch.withColumn("sale_date", sale_day()).join(offered_days, ["sku", "sale_date"])
         matches = skew_join(offered, audience, RECIPIENT, "left_semi")
-        columns = ["row_seq", "event_name", "transaction_id", "email", "sku", "sale_date", "sku_qty"]
-        conversions.append(matches.select(*columns), version=batch_id)
+        conversions.append(matches.select(*CONVERSION_COLUMNS), version=batch_id)
 
     return export.where(F.col("transaction_id").isNotNull() & is_priced()).writeStream.foreachBatch(emit)
 
