@@ -3,6 +3,8 @@ import pytest
 from tests.shops import awkward_shop, write_shop
 from tillscope import build_session
 
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,7 +16,7 @@ def spark(tmp_path_factory):
         # Many tiny queries run fastest with small memory pages and without the optimising compiler.
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")

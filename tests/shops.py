@@ -2,6 +2,7 @@
 
 import csv
 import io
+import itertools
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -49,8 +50,7 @@ def write_shop(folder: Path, lists: dict[str, list] | None = None, **tables: lis
     """Write an input folder. Tables that are not given have no rows; `lists` are the audience sheet's columns."""
     folder.mkdir(exist_ok=True)
     lists = lists or {"unsent": []}
-    depth = max(map(len, lists.values()))
-    tables["audience_sheet"] = [{name: cells[row] for name, cells in lists.items() if row < len(cells)} for row in range(depth)]
+    tables["audience_sheet"] = [dict(zip(lists, cells)) for cells in itertools.zip_longest(*lists.values())]
     schemas = SCHEMAS | {"audience_sheet": schema_of(row_seq=LONG, **dict.fromkeys(lists, TEXT))}
     for name, schema in schemas.items():
         pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
@@ -78,7 +78,9 @@ def csv_bytes(records: list[list], encoding: str = "utf-8", line_end: str = "\n"
 SKUS = ["A", "B", "C", "D", "E", "F", "G", "H", "1:2", "é", "￮", "\U0001f9f4"]
 ODD_SKUS = [None, "", " ", "a", "A ", "All", "ALL"]
 EMAILS = [f"buyer{number}@shop.example" for number in range(40)]
-ODD_EMAILS = [None, "", "NotRecorded", " notrecorded\t", "BUYER1@shop.example", "\tboss@shop.example ", "x@staff.example"]
+STAFF_EMAILS = ["\tboss@shop.example ", "x@staff.example"]
+ODD_EMAILS = [None, "", "NotRecorded", " notrecorded\t", "BUYER1@shop.example", *STAFF_EMAILS]
+ODD_PHONES = ["000-000-0000", "n/a", "123 456"]
 ITEM_NAMES = [
     None,
     "",
@@ -118,7 +120,7 @@ def _awkward_order(draw: random.Random, name: str) -> list[dict]:
             shipping_street=draw.choice([None, "1 Staff Way", *["2 Main St"] * 10]),
             billing_name=draw.choice([None, "", "Zoë  Ek", " zoë\tek", *(f"Name {number}" for number in range(400))]),
             billing_street=draw.choice([None, "", "2 Main St", "2 Main St", "2 MAIN ST\t", "3 Side St"]),
-            billing_phone=draw.choice([None] * 9 + ["000-000-0000", "n/a", "123 456", f"+999 100 {draw.randrange(400)}"]),
+            billing_phone=draw.choice([None] * 9 + [*ODD_PHONES, f"+999 100 {draw.randrange(400)}"]),
             billing_city=draw.choice([None, "", "Glusakur", "Bikrolath"]),
             billing_province=draw.choice([None, "", 'North, "Upper"\n']),
         )
@@ -127,7 +129,8 @@ def _awkward_order(draw: random.Random, name: str) -> list[dict]:
 
 def _awkward_files(draw: random.Random, rows: list[dict]) -> list[dict]:
     # The unreadable values and misshapen records are planted on purpose.
-    junk = ["two", "$5", "1,000.00", "1.234", "NaN", "2023-02-30 10:00:00", "3/10/2023", "3/10/2023 24:00", " 1", "9" * 25]
+    odd_times = ["2023-02-30 10:00:00", "3/10/2023", "3/10/2023 24:00"]
+    junk = ["two", "$5", "1,000.00", "1.234", "NaN", *odd_times, " 1", "9" * 25]
     contents = [b"", b"\xef\xbb\xbf", b"Name,Email\n#1,ann@shop.example\n"]
     for start in range(0, len(rows) + 1, 40):
         fields = draw.sample([*EXPORT_FIELDS, ("Notes", "item_name", TEXT)], len(EXPORT_FIELDS) + 1)
@@ -160,7 +163,8 @@ def _awkward_promo(draw: random.Random, name: str | None) -> dict:
 
     def typed(day: date) -> str | None:
         american = f"{day.month}/{day.day}/{day.year}"
-        return draw.choice([*[str(day), f" {day} 00:00:00 ", american, f"{american} 9:30"] * 3, None, "TBD", "2024-02-30"])
+        readable = [str(day), f" {day} 00:00:00 ", american, f"{american} 9:30"]
+        return draw.choice([*readable * 3, None, "TBD", "2024-02-30"])
 
     return {
         "event_name": name,
@@ -194,9 +198,14 @@ def awkward_shop(seed: int) -> dict:
         "address_books": _awkward_address_books(),
         "promo_sheet": [_awkward_promo(draw, name) for name in [*PROMOS[:-1], None] * 2],
         "promo_products": [
-            {"event_name": name, "sku": sku} for name in [*PROMOS, None] for sku in draw.choices(SKUS[:5] * 2 + SKUS + ODD_SKUS, k=6)
+            {"event_name": name, "sku": sku}
+            for name in [*PROMOS, None]
+            for sku in draw.choices(SKUS[:5] * 2 + SKUS + ODD_SKUS, k=6)
         ],
-        "lists": {name: draw.choices(EMAILS + ODD_EMAILS + [" ", "relay@shop.example"], k=60) for name in PROMOS[:5] + PROMOS[-2:]},
+        "lists": {
+            name: draw.choices(EMAILS + ODD_EMAILS + [" ", "relay@shop.example"], k=60)
+            for name in PROMOS[:5] + PROMOS[-2:]
+        },
         "product_catalog": [
             {"sku": sku, "hier1_type": categories[place % len(categories)], "product_line": brands[place % len(brands)]}
             for place, sku in enumerate([*SKUS, "never sold"])

@@ -61,6 +61,11 @@ def fetch(table: DataFrame) -> Result:
     return Result(table.dtypes, [tuple(row) for row in table.collect()])
 
 
+def plan_of(table: DataFrame) -> str:
+    """The text that `explain("formatted")` prints."""
+    return table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
+
+
 def side_by_side(work: Callable, cases: Iterable) -> dict[object, Future]:
     """Do the work for each case, several at a time, since one small Spark job leaves most cores idle."""
     with ThreadPoolExecutor(max_workers=5) as pool:

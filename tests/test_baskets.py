@@ -22,7 +22,7 @@ def test_thresholds_are_strict_and_owners_are_no_targets(spark, lotion_only, gap
     contents = [["L", "B", "B"]] * 6 + [["L"]] * lotion_only
     rows = [line(f"#{who}", sku, email=str(who)) for who, skus in enumerate(contents) for sku in skus]
     lines = frame(spark, LINES, rows)
-    catalog = frame(spark, "product_catalog", [{"sku": "L", "hier1_type": "LOTION"}, {"sku": "B", "hier1_type": "BALM"}])
+    catalog = spark.createDataFrame([("L", "LOTION"), ("B", "BALM")], "sku string, hier1_type string")
     rules, orders = baskets.basket_correlations(lines, catalog), len(contents)
     assert_same_rows(
         rules,

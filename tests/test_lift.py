@@ -13,6 +13,7 @@ from tillscope.operators.promotions import scheduled_promos
 NAME = "Mother's Day"
 # Day in March 2020, units and revenue. The promotion runs from the 10th to the 12th.
 SALES = [(1, 99, 990), (2, 14, 140), (9, 7, 70), (11, 12, 90), (13, 21, 210), (20, 14, 140), (21, 99, 990)]
+REFUNDED_BASELINE = [(11, 12, 90), (2, 7, 0.1), (3, 7, 0.2), (14, 0, -0.3)]
 
 
 def sales(spark, days, sku="A"):
@@ -39,7 +40,7 @@ def offers(spark):
         (SALES, Settings(exact_window=True), (1, 4, 3, 1, 10, 30, 30, 0.5)),
         (SALES, Settings(baseline_days=1), (7, 4, 21, 4 / 14 - 1, 70, 30, 210, 30 / 140 - 1)),
         ([(11, 12, 90)], Settings(), (0, 4, 0, 0, 0, 30, 0, 0)),
-        ([(11, 12, 90), (2, 7, 0.1), (3, 7, 0.2), (14, 0, -0.3)], Settings(), (2, 4, 0, 3, 0.3 / 7, 30, -0.3 / 7, None)),
+        (REFUNDED_BASELINE, Settings(), (2, 4, 0, 3, 0.3 / 7, 30, -0.3 / 7, None)),
         ([(day, 7, 7) for day in range(1, 31)], Settings(), (8, 7, 8, -0.125) * 2),
     ],
     ids=["default", "exact window", "short baseline", "no baseline", "baseline without revenue", "flat sales"],

@@ -54,21 +54,31 @@ def owned_skus(folder: str, condition: str = "true") -> dict[str, set[str]]:
 
 
 def promotions_on_a(spark, starts: dict[str, date]):
-    sheet = [{"event_name": name, "start_date": str(day), "end_date": str(day + timedelta(6))} for name, day in starts.items()]
+    sheet = [
+        {"event_name": name, "start_date": str(day), "end_date": str(day + timedelta(6))}
+        for name, day in starts.items()
+    ]
     return scheduled_promos(frame(spark, "promo_sheet", sheet)).withColumn("sku", F.lit("A"))
 
 
+def words_of(spark, names: dict[str, str | None]):
+    rows = [row("#1", sku, item_name=name) for sku, name in names.items()]
+    return categories.sku_words(frame(spark, "order_export", rows))
+
+
 def test_categories_beat_keywords(on_sample):
     products = on_sample(jobs.product_category_model)
     labelled = products.dropna(subset="catalog_h1")
     assert products.predicted_h1.isin(labelled.catalog_h1).all()
-    assert (labelled.predicted_h1 == labelled.catalog_h1).mean() > 0.9 > (labelled.keyword_h1 == labelled.catalog_h1).mean()
+    assert (labelled.predicted_h1 == labelled.catalog_h1).mean() > 0.9
+    assert (labelled.keyword_h1 == labelled.catalog_h1).mean() < 0.9
 
 
 def test_own_label_never_decides_a_category(spark):
-    names = {"1": "Lip Butter", "2": "LIP BUTTER mini", "3": "Zinc Stick", "4": "zinc stick", "5": "Odd Zinc", "6": None}
-    words = categories.sku_words(frame(spark, "order_export", [row("#1", sku, item_name=name) for sku, name in names.items()]))
-    labels = spark.createDataFrame(list(zip("12345", ["BALM", "BALM", "SUN", "SUN", "ONLY ONE"])), "sku string, label string")
+    names = {"1": "Lip Butter", "2": "LIP BUTTER XS", "3": "Zinc Stick", "4": "zinc stick", "5": "Odd Zinc", "6": None}
+    words = words_of(spark, names)
+    known = [("1", "BALM"), ("2", "BALM"), ("3", "SUN"), ("4", "SUN"), ("5", "ONLY ONE")]
+    labels = spark.createDataFrame(known, "sku string, label string")
     model = categories.train_categories(words, labels)
     assert_same_rows(
         categories.predict_categories(model, words, labels), zip(names, ["BALM", "BALM", "SUN", "SUN", "SUN", "BALM"])
@@ -78,11 +88,13 @@ def test_own_label_never_decides_a_category(spark):
 def test_stored_category_model_labels_new_skus(spark, tmp_path):
     jobs.product_category_model(spark, data_dir("sf0.001"), str(tmp_path))
     model = spark.read.parquet(str(tmp_path / "product_category_model"))
-    words = categories.sku_words(frame(spark, "order_export", [row("#1", "new", item_name="Unheard-of Zinc Stick SPF 50")]))
+    words = words_of(spark, {"new": "Unheard-of Zinc Stick SPF 50"})
     assert_same_rows(categories.predict_categories(model, words), [("new", "SUNSCREEN")])
 
 
-@pytest.mark.parametrize(("job", "outcome"), [(jobs.repeat_purchase_model, "repurchased"), (jobs.promo_response_model, "converted")])
+@pytest.mark.parametrize(
+    ("job", "outcome"), [(jobs.repeat_purchase_model, "repurchased"), (jobs.promo_response_model, "converted")]
+)
 def test_propensities_rank_buyers_first(on_sample, job, outcome):
     scores = on_sample(job)
     assert scores.score.between(0, 1).all()
@@ -115,7 +127,8 @@ def test_response_scores_ignore_sales_from_their_promotion_on(shop):
     expected = sql_rows(shop.input_dir, facts)
     assert_same_rows(scores.drop("score"), [fact[:3] for fact in expected])
     name, *_, start = expected[0]
-    blind = propensity.promo_response_scores(shop.lines.where(sale_day() < F.lit(start)), shop.offers, shop.audience, cutoff)
+    earlier = shop.lines.where(sale_day() < F.lit(start))
+    blind = propensity.promo_response_scores(earlier, shop.offers, shop.audience, cutoff)
     assert_same_rows(*(table.where(F.col("event_name") == name).drop("converted") for table in (blind, scores)))
 
 
@@ -200,7 +213,8 @@ def test_baseline_beats_the_product_mean_on_held_out_days(on_sample):
     held_out, means = days[days.day_role == "holdout"], days[days.day_role == "train"].groupby("sku").units.mean()
     assert (days.expected_units >= 0).all()
     assert held_out.expected_units.sum() == pytest.approx(held_out.units.sum(), rel=0.05)
-    assert squared_error(held_out.units, held_out.expected_units) < squared_error(held_out.units, held_out.sku.map(means))
+    error = squared_error(held_out.units, held_out.expected_units)
+    assert error < squared_error(held_out.units, held_out.sku.map(means))
 
 
 def test_forecast_ignores_the_days_that_it_forecasts(shop):
@@ -229,6 +243,18 @@ def test_baseline_learns_from_training_days_only(shop):
     assert_same_rows(demand.baseline_demand(tampered, shop.catalog, shop.offers).drop("units"), days.drop("units"))
 
 
+def test_scorecard_shares_a_planted_surplus_and_sees_the_dip(spark):
+    start = date(2020, 3, 9)
+    surplus = {**dict.fromkeys(range(7), 20), **dict.fromkeys(range(7, 10), -5)}
+    days = [("A", start + timedelta(offset), 10 + surplus.get(offset, 0), 10.0) for offset in range(-30, 30)]
+    baseline = spark.createDataFrame(days, "sku string, sale_date date, units long, expected_units double")
+    offers = promotions_on_a(spark, {"X": start, "twin": start, "not started": date(2021, 1, 1)})
+    assert_same_rows(
+        demand.promo_scorecard(baseline, offers).drop("start_date", "end_date"),
+        [(name, 210, 70.0, 70.0, -15.0, 55.0) for name in ("X", "twin")],
+    )
+
+
 def test_sensitivity_recovers_a_planted_line_and_refuses_an_ambiguous_one(spark):
     rows = []
     for number in range(35):
@@ -265,7 +291,8 @@ def test_ranges_agree_with_resampling_every_order(spark):
         columns=["name", "day", "during", "qty"],
     ).assign(rev=lambda table: table.qty * draw.uniform(1, 30, len(table)))
     rows = [line(f"#{o.Index}", created_timestamp=o.day, sku_qty=o.qty, sku_revenue=o.rev) for o in orders.itertuples()]
-    ranges = intervals.lift_intervals(frame(spark, LINES, rows), promotions_on_a(spark, starts), Settings(exact_window=True))
+    offers = promotions_on_a(spark, starts)
+    ranges = intervals.lift_intervals(frame(spark, LINES, rows), offers, Settings(exact_window=True))
     for pair in ranges.collect():
         own = orders[orders.name == pair.event_name]
         weights = draw.multinomial(len(own), np.full(len(own), 1 / len(own)), 5000)
@@ -290,7 +317,8 @@ def test_uplift_ranks_the_persuadable_above_those_who_buy_anyway(spark):
             if draw.random() < buy_chances[is_mailed]:
                 rows.append(line("#2", email=email, created_timestamp=str(start)))
     audience = spark.createDataFrame(mailed + [("X", "never ordered")], "event_name string, email string")
-    targets = uplift.uplift_targets(frame(spark, LINES, rows), promotions_on_a(spark, {"X": start}), audience).toPandas()
+    offers = promotions_on_a(spark, {"X": start})
+    targets = uplift.uplift_targets(frame(spark, LINES, rows), offers, audience).toPandas()
     ranked = targets.groupby("target_rank").first()
     assert len(targets) == targets.email.nunique() == 2400
     assert ranked.segment[1] == "active, occasional, full price"

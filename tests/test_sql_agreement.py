@@ -1,8 +1,10 @@
-"""Every job and step returns the columns, types and rows that its SQL states."""
+"""Every job and step returns the columns, types and rows that its SQL states, using equi-joins only."""
+
+import re
 
 import pytest
 
-from tests.support import assert_same_rows, data_dir, fetch, side_by_side, sql_result
+from tests.support import assert_same_rows, data_dir, fetch, plan_of, side_by_side, sql_result
 from tillscope.plans import registry
 
 JOBS = registry.jobs()
@@ -23,7 +25,14 @@ def folders(awkward_dir, empty_dir):
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
-    return side_by_side(lambda case: fetch(EVERYTHING[case[1]](spark, folders[case[0]])), selected)
+
+    def run(case):
+        shop, name = case
+        table = EVERYTHING[name](spark, folders[shop])
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(table))
+        return fetch(table)
+
+    return side_by_side(run, selected)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)

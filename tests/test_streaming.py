@@ -1,36 +1,47 @@
 """A stream that is stopped after writing a batch, but before noting that it did, neither loses nor repeats rows."""
 
-from pathlib import Path
-
+import pyarrow.parquet as pq
 import pytest
 
+from tests.shops import LINES, arrow_table, line, row, write_shop
 from tests.support import assert_same_rows, fetch, side_by_side, sql_rows
 from tillscope.plans import registry
-from tillscope.streaming import feeds
+from tillscope.sources.versioned import VersionedTable
 
 STREAMS = {name: job for name, job in registry.jobs().items() if name.startswith("stream_")}
 
 
 @pytest.fixture(scope="module")
-def results(spark, awkward_dir):
-    drain = feeds.drain
-
-    def drain_and_lose_the_second_commit(writer, checkpoint):
-        drain(writer, checkpoint)
-        commits = Path(checkpoint, "commits")
-        if max(path.name for path in commits.glob("[0-9]")) == "1":
-            for path in commits.glob("*1*"):
-                path.unlink()
-            interrupted.add(Path(checkpoint).parent.name)
-
-    interrupted = set()
+def runs(spark, awkward_dir, tmp_path_factory):
+    """For every stream, a run that stops right after its second batch is stored, and the run that resumes it."""
+    folder, write = str(tmp_path_factory.mktemp("streams")), VersionedTable._write
+
+    def write_and_stop(table, rows, version, kind):
+        write(table, rows, version, kind)
+        if version == 1 and table.path.endswith("/table"):
+            raise InterruptedError("stopped for the test")
+
+    def run(name):
+        return fetch(STREAMS[name](spark, awkward_dir, folder))
+
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(feeds, "drain", drain_and_lose_the_second_commit)
-        finished = side_by_side(lambda name: fetch(STREAMS[name](spark, awkward_dir)), STREAMS)
-    assert interrupted == set(STREAMS)
-    return finished
+        patch.setattr(VersionedTable, "_write", write_and_stop)
+        stopped = side_by_side(run, STREAMS)
+    return stopped, side_by_side(run, STREAMS)
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_replayed_batch_counts_once(name, results, awkward_dir):
-    assert_same_rows(results[name].result().rows, sql_rows(awkward_dir, f"SELECT * FROM {name}"))
+def test_replayed_batch_counts_once(name, runs, awkward_dir):
+    stopped, resumed = runs
+    assert "stopped for the test" in str(stopped[name].exception())
+    assert_same_rows(resumed[name].result().rows, sql_rows(awkward_dir, f"SELECT * FROM {name}"))
+
+
+def test_files_that_land_later_are_taken_in(spark, tmp_path):
+    shop = write_shop(tmp_path / "in", order_export=[row("#1")], product_catalog=[{"sku": "A"}])
+    before = STREAMS["stream_customer_stats"](spark, shop, str(tmp_path)).first()
+    late = [line(order, created_timestamp="2019-01-01") for order in ("#1", "#0")]
+    pq.write_table(arrow_table(LINES, late), tmp_path / "stream_customer_stats" / "feed" / "late.parquet")
+    assert_same_rows(
+        STREAMS["stream_customer_stats"](spark, shop, str(tmp_path)), [(before.email, 2, before.last_trans_date)]
+    )

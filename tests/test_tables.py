@@ -19,7 +19,8 @@ from tillscope.sources.versioned import AppendTable, MergeTable
 
 
 def test_csv_loses_nothing(spark, tmp_path):
-    texts = [None, *("".join(letters) for size in range(4) for letters in itertools.product('#",\\ \r\né', repeat=size))]
+    troublesome = '#",\\ \r\né'
+    texts = [None, *("".join(letters) for size in range(4) for letters in itertools.product(troublesome, repeat=size))]
     time = datetime(2024, 3, 10, 2, 30, 0, 123456)
     rows = [(text, [text], [], time, Decimal("-0.10"), 0.1 + 0.2, text) for text in texts] + [(None,) * 6 + ("x",)]
     schema = "a string, `b.c` array<string>, d array<string>, e timestamp_ntz, f decimal(18,2), g double, h string"

@@ -12,7 +12,8 @@ from tillscope.operators.audits import excluded_lines, order_reconciliation
 from tillscope.operators.staff import MAX_CHAINED_SUBSTRINGS, StaffRules
 from tillscope.operators.transactions import price_lines, transaction_master
 
-AMOUNTS = ["sku_discount", "sku_tax", "sku_shipping_cost", "sku_revenue", "nominal_perc_discount", "actual_perc_discount"]
+PERCENTAGES = ["nominal_perc_discount", "actual_perc_discount"]
+AMOUNTS = ["sku_discount", "sku_tax", "sku_shipping_cost", "sku_revenue", *PERCENTAGES]
 FREE_SHIPPING = {"subtotal": 70, "trans_discount_amount": 10, "trans_taxes": 4, "shipping_method": "Free Shipping"}
 
 

@@ -62,7 +62,11 @@ def test_known_product_gains_a_name_but_keeps_its_category(spark, tmp_path):
     upserts.merge_products(products, reexports)
     assert_same_rows(
         upserts.label_changes(before, products.read(), "sku").drop("product_h0"),
-        [("OTHER", "A", "Bundle", "updated"), ("OTHER", "B", "Hat", "unchanged"), ("BUNDLE", "C", "Bundle", "inserted")],
+        [
+            ("OTHER", "A", "Bundle", "updated"),
+            ("OTHER", "B", "Hat", "unchanged"),
+            ("BUNDLE", "C", "Bundle", "inserted"),
+        ],
     )
     products.replace_all(before.union(before))
     with pytest.raises(upserts.DuplicateKeyError):

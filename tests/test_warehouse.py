@@ -40,9 +40,11 @@ def test_restart_builds_only_the_missing_tables(restarted_build, awkward_dir):
     expected = []
     for name in jobs.MASTER_TABLES:
         query = f"SELECT * FROM {name}"
-        assert_same_rows(sql_rows(awkward_dir, f"SELECT * FROM '{folder}/{name}/*.parquet'"), sql_rows(awkward_dir, query))
+        stored = sql_rows(awkward_dir, f"SELECT * FROM '{folder}/{name}/*.parquet'")
+        assert_same_rows(stored, sql_rows(awkward_dir, query))
         table = sql_pandas(awkward_dir, query)
-        expected.append((name, len(table), *(table[key].nunique() if key in table else None for key in ("sku", "email"))))
+        distinct_counts = [table[key].nunique() if key in table else None for key in ("sku", "email")]
+        expected.append((name, len(table), *distinct_counts))
     assert_same_rows(summary, expected)
 
 
@@ -68,17 +70,20 @@ def test_inputs_are_checked_before_anything_is_written(spark, awkward_dir, tmp_p
 
 def test_reports_from_stored_masters(spark, awkward_dir, restarted_build, tmp_path):
     summary = jobs.run_analyses(spark, awkward_dir, str(tmp_path), masters_dir=str(restarted_build[0]))
-    totals = [f"SELECT '{name}', count(*), sum({report.check_column}) FROM {name}" for name, report in jobs.REPORTS.items()]
+    totals = [
+        f"SELECT '{name}', count(*), sum({report.check_column}) FROM {name}" for name, report in jobs.REPORTS.items()
+    ]
     assert_same_rows(summary, sql_rows(awkward_dir, " UNION ALL ".join(totals)))
 
 
 def test_chosen_report_is_the_only_one_and_replaces_itself(spark, awkward_dir, restarted_build, tmp_path):
-    options = ["--output-dir", str(tmp_path), "--masters-dir", str(restarted_build[0]), "--reports", "gap_opportunities"]
+    options = ["--output-dir", str(tmp_path), "--masters-dir", str(restarted_build[0])]
     for _ in range(2):
-        cli.main(["run_analyses", awkward_dir, *options])
+        cli.main(["run_analyses", awkward_dir, *options, "--reports", "gap_opportunities"])
     assert [path.name for path in tmp_path.iterdir()] == ["gap_opportunities"]
     exported = f"SELECT ind_item, dep_item FROM read_csv('{tmp_path}/*/*.csv', header = true, quote = '\"')"
-    assert_same_rows(sql_rows(awkward_dir, exported), sql_rows(awkward_dir, "SELECT ind_item, dep_item FROM gap_opportunities"))
+    expected = "SELECT ind_item, dep_item FROM gap_opportunities"
+    assert_same_rows(sql_rows(awkward_dir, exported), sql_rows(awkward_dir, expected))
 
 
 def test_missing_master_and_unknown_report_fail_clearly(spark, awkward_dir, tmp_path):

@@ -32,7 +32,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, nargs="+", choices=default, default=default, help="default: all")
     else:
         convert = {date: date.fromisoformat, int: int}.get(type(default), str)
-        command.add_argument(flag, type=convert, default=default, help=None if default is None else f"default: {default}")
+        command.add_argument(flag, type=convert, default=default, help=default and f"default: {default}")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -41,9 +41,9 @@ def split_fields(record: Column) -> Column:
 
 def field_text(field: Column) -> Column:
     """What a field says: its text without quoting, or null if it is empty."""
-    inner = F.substring(field, 2, F.length(field) - 2)
+    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(field.isin("", '""'), None).when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(field.isin("", '""'), None).when(is_quoted, unquoted).otherwise(field)
 
 
 def header_names(text: Column) -> Column:

@@ -1,8 +1,9 @@
 """Pricing an order line: its gross and its part of the order's discount, tax and shipping.
 
-Gross amounts stay decimal and ratios are taken between whole cents. So a fully discounted line earns exactly 0, and a
-discount of exactly 12.5% is seen as a tie. A line with no gross gets no part of anything; otherwise a missing operand
-or an order whose lines cancel out gives null.
+The allocations take their amounts as whole `cents`, which floating point adds exactly, and return currency units. So
+results do not depend on the order of rows, a fully discounted line earns exactly 0, and a discount of 12.5% is seen as
+a tie. A line with no gross gets no part of anything; otherwise a missing amount, or an order whose lines cancel out,
+gives null.
 """
 
 from decimal import Decimal
@@ -13,33 +14,39 @@ from pyspark.sql import functions as F
 from tillscope.settings import DEFAULTS
 
 
-def _cents(amount: Column) -> Column:
-    return F.rint(amount.cast("double") * 100)
+def flag_free(price: Column, limit: Decimal = DEFAULTS.free_price_limit) -> Column:
+    """1 for a giveaway, whose price is at least 0 and below `limit`, else 0."""
+    return F.when((price >= 0) & (price < limit), 1).otherwise(0)
 
 
-def _unless_no_gross(gross: Column, value: Column) -> Column:
-    # Adding 0.0 turns the -0.0 of a returned item into 0.0.
-    return F.when(gross == 0, 0.0).when(gross.isNotNull(), value + 0.0)
+def line_gross() -> Column:
+    """Quantity times unit price, as a decimal."""
+    return (F.col("sku_qty") * F.col("sku_baseprice")).cast("decimal(38,2)")
 
 
-def flag_free(price: Column, limit: Decimal = DEFAULTS.free_price_limit) -> Column:
-    """1 for a giveaway, whose price is at least 0 and below `limit`, else 0."""
-    return F.when((price >= 0) & (price < limit), 1).otherwise(0)
+def cents(amount: str) -> Column:
+    """A money column in whole cents."""
+    return F.rint(F.col(amount).cast("double") * 100)
+
+
+def line_cents() -> Column:
+    """Quantity times unit price, in cents."""
+    return F.col("sku_qty") * cents("sku_baseprice")
 
 
-def line_gross(quantity: str = "sku_qty", price: str = "sku_baseprice") -> Column:
-    """Quantity times unit price, exactly."""
-    return (F.col(quantity) * F.col(price)).cast("decimal(38,2)")
+def _unless_no_gross(gross: Column, value: Column) -> Column:
+    # Adding 0.0 turns the -0.0 of a returned item into 0.0.
+    return F.when(gross == 0, 0.0).when(gross.isNotNull(), value + 0.0)
 
 
 def allocate(amount: Column, gross: Column, order_gross: Column) -> Column:
     """A line's part of an order-level amount, such as its discount or tax, in proportion to the line's gross."""
-    return _unless_no_gross(gross, F.try_divide(_cents(amount) * _cents(gross), _cents(order_gross) * 100))
+    return _unless_no_gross(gross, F.try_divide(amount * gross, order_gross * 100))
 
 
 def shipping_borne(ships_free: Column, gross: Column, cost: Decimal = DEFAULTS.free_shipping_cost) -> Column:
-    """The order-level shipping cost in which a line takes part: none unless it ships free and has positive gross."""
-    return F.when(ships_free & (gross > 0), float(cost)).otherwise(0.0)
+    """The order's shipping cost, in cents, if a line takes part in it: it must ship free and have positive gross."""
+    return F.when(ships_free & (gross > 0), float(cost * 100)).otherwise(0.0)
 
 
 def allocate_shipping(shipping: Column, gross: Column, order_gross: Column) -> Column:
@@ -54,7 +61,7 @@ def net_revenue(discount: Column, shipping: Column, gross: Column, order_gross:
 
 def nominal_discount_pct(discount: Column, gross: Column, order_gross: Column) -> Column:
     """The discount that the customer sees, as a whole percentage of gross; ties go to the even number."""
-    return _unless_no_gross(gross, F.rint(F.try_divide(_cents(discount) * 100, _cents(order_gross))))
+    return _unless_no_gross(gross, F.rint(F.try_divide(discount * 100, order_gross)))
 
 
 def actual_discount_pct(discount: Column, shipping: Column, gross: Column, order_gross: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The lift report built a few promotions at a time, so that a stopped analysis resumes and a promotion can be redone."""
+"""The lift report built a few promotions at a time, so that it can be resumed and partly redone."""
 
 from collections.abc import Mapping
 

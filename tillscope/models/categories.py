@@ -47,7 +47,9 @@ def catalog_labels(catalog: DataFrame) -> DataFrame:
 def train_categories(words: DataFrame, labels: DataFrame) -> DataFrame:
     """The model: each `category`'s `word_weight` per word, with the weight of all its words and the vocabulary size."""
     weights = (
-        words.join(labels, "sku").groupBy(F.col("label").alias("category"), "word").agg(F.sum("weight").alias("word_weight"))
+        words.join(labels, "sku")
+        .groupBy(F.col("label").alias("category"), "word")
+        .agg(F.sum("weight").alias("word_weight"))
     )
     is_word = F.col("word") != PRESENCE
     totals = weights.groupBy("category").agg(total("word_weight", where=is_word).alias("category_weight"))

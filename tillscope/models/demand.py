@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.dates import days_between, sale_day, sale_month
 from tillscope.functions.measures import total
 from tillscope.operators.joins import lookup_table, spread
-from tillscope.operators.promotions import promo_days
+from tillscope.operators.promotions import active_promos, promo_days, promo_product_pairs
 from tillscope.operators.transactions import dated_lines, is_retail, retail_lines
 from tillscope.sources.scratch import materialize
 
@@ -86,6 +86,29 @@ def baseline_demand(lines: DataFrame, catalog: DataFrame, offers: DataFrame) ->
     return fitted.select(*CELL, role.alias("day_role"), "units", "expected_units")
 
 
+def promo_scorecard(baseline: DataFrame, offers: DataFrame, after_days: int = 14) -> DataFrame:
+    """For each promotion that has started: the units that it added over `baseline_demand`, net of the dip after it.
+
+    Where promotions overlap on a product, they share its surplus equally. `after_units` is the surplus on the
+    unpromoted days that follow; it is negative if customers only bought earlier than they would have.
+    """
+    during, surplus = F.col("sale_date") <= F.col("end_date"), F.col("units") - F.col("expected_units")
+    return (
+        promo_product_pairs(offers)
+        .withColumn("sale_date", F.explode(days_between(F.col("start_date"), F.col("end_date") + after_days)))
+        .join(baseline, CELL)
+        .join(active_promos(offers), CELL, "left")
+        .groupBy("event_name", "start_date", "end_date")
+        .agg(
+            total("units", where=during).alias("actual_units"),
+            total("expected_units", where=during).alias("baseline_units"),
+            total(surplus / F.array_size("events"), where=during).alias("added_units"),
+            total(surplus, where=F.col("events").isNull()).alias("after_units"),
+        )
+        .withColumn("net_units", F.col("added_units") + F.col("after_units"))
+    )
+
+
 def demand_forecast(lines: DataFrame, catalog: DataFrame, offers: DataFrame, start: date, days: int = 28) -> DataFrame:
     """Each product's daily units from `start` on, forecast from earlier sales and the plan, beside the actual ones."""
     daily = _daily_units(lines)
@@ -121,7 +144,8 @@ def discount_sensitivity(lines: DataFrame, min_days: int = 30) -> DataFrame:
     )
     slope = F.when((F.count("*") == 2) & F.bool_or("varies"), F.try_divide(F.sum("covariation"), F.sum("variation")))
     on_weekdays, on_weekends = (
-        total("units", where=kind) - slope * total("discount", where=kind) for kind in (~F.col("weekend"), F.col("weekend"))
+        total("units", where=kind) - slope * total("discount", where=kind)
+        for kind in (~F.col("weekend"), F.col("weekend"))
     )
     fits = kinds_of_day.groupBy("sku").agg(
         F.sum("days").alias("day_count"),

@@ -6,9 +6,11 @@ promotion and SKU to a short histogram, and the replicates are drawn from that,
 Within a histogram cell, the spread of revenue between orders is drawn from its normal approximation.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import promo_length, sale_day
@@ -21,54 +23,73 @@ from tillscope.sources.scratch import materialize
 
 # With fewer orders than this during a promotion or around it, resampling understates the uncertainty.
 MIN_ORDERS = 5
-SIDES = ("during", "around")
+AMOUNTS = ("during_qty", "around_qty", "during_rev", "around_rev")
+CELL_FIELDS = ("orders", *AMOUNTS, "during_variance", "around_variance")
 
 
-def _order_histogram(lines: DataFrame, pairs: DataFrame, settings: Settings) -> DataFrame:
-    """For each promotion and SKU: its orders, counted by the units that they bought during it and around it."""
+def _order_histograms(lines: DataFrame, pairs: DataFrame, settings: Settings) -> DataFrame:
+    """For each promotion and SKU that sold: its totals, and `cells` of orders that bought the same units."""
     is_during = F.col("period") == "DURING"
-    sums = [
-        total(column, where=is_side).alias(f"{side}_{measure}")
-        for side, is_side in zip(SIDES, (is_during, ~is_during))
-        for measure, column in (("qty", "sku_qty"), ("rev", "sku_revenue"))
-    ]
-    return (
+    orders = (
         lines.join(lookup_table(period_bounds(pairs, settings)), "sku")
         .where(sale_day().between(F.col("first_day"), F.col("last_day")))
         .groupBy(*PAIR, "transaction_id")
-        .agg(F.bool_or(is_during).alias("is_during"), *sums)
-        .groupBy(*PAIR, "is_during", "during_qty", "around_qty")
         .agg(
-            F.count("*").alias("orders"),
-            *(F.avg(f"{side}_rev").alias(f"{side}_rev") for side in SIDES),
-            *(F.stddev_pop(f"{side}_rev").alias(f"{side}_spread") for side in SIDES),
+            F.bool_or(is_during).alias("is_during"),
+            total("sku_qty", where=is_during).alias("during_qty"),
+            total("sku_qty", where=~is_during).alias("around_qty"),
+            total("sku_revenue", where=is_during).alias("during_rev"),
+            total("sku_revenue", where=~is_during).alias("around_rev"),
         )
     )
+    cells = orders.groupBy(*PAIR, "is_during", "during_qty", "around_qty").agg(
+        F.count("*").alias("orders"),
+        F.avg("during_rev").alias("during_rev"),
+        F.avg("around_rev").alias("around_rev"),
+        F.var_pop("during_rev").alias("during_variance"),
+        F.var_pop("around_rev").alias("around_variance"),
+    )
+    return cells.groupBy(*PAIR).agg(
+        F.sort_array(F.collect_list(F.struct(*CELL_FIELDS))).alias("cells"),
+        total("orders", where=F.col("is_during")).alias("during_orders"),
+        total("orders", where=~F.col("is_during")).alias("baseline_orders"),
+        *(total(F.col(name) * F.col("orders")).alias(name) for name in AMOUNTS),
+    )
 
 
-def _range_estimator(replicates: int, confidence: float):
-    """A function from histogram, length ratio and seed to the low and high lift in units and then in revenue."""
+def _range_estimator(replicates: int, confidence: float) -> Callable[[Column], Column]:
+    """A function from one histogram, with its `scale` and `seed`, to the low and high lift in units and in revenue."""
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
 
-    def estimate(cells: np.ndarray, scale: float, seed: int) -> np.ndarray:
-        histogram = np.stack(cells)
-        units, orders, revenue, spread_of_revenue = histogram[:, 1:3], histogram[:, 3], histogram[:, 4:6], histogram[:, 6:]
-        random = np.random.default_rng(seed)
-        counts = random.poisson(orders, (replicates, len(orders)))
-        drawn_units = counts @ units
-        drawn_revenue = random.normal(counts @ revenue, np.sqrt(counts @ spread_of_revenue**2))
-        during, around = np.stack([drawn_units, drawn_revenue]).transpose(2, 0, 1)
-        has_baseline = (around[0] > 0) & (np.abs(around) > REVENUE_DUST)
-        lifts = np.divide(scale * during, around, out=np.ones_like(during), where=has_baseline) - 1
-        return np.quantile(lifts, tails, axis=1).T.ravel()
+    def estimate(cells) -> list[float]:
+        if cells.orders is None:
+            return [0.0] * 4
+        random = np.random.default_rng(cells.seed)
+        counts = random.poisson(cells.orders, (replicates, len(cells.orders)))
+        units = counts @ cells.during_qty, counts @ cells.around_qty
+        revenue = (
+            random.normal(counts @ cells.during_rev, np.sqrt(counts @ cells.during_variance)),
+            random.normal(counts @ cells.around_rev, np.sqrt(counts @ cells.around_variance)),
+        )
+        bounds = []
+        for during, around in (units, revenue):
+            has_baseline = (units[1] > 0) & (np.abs(around) > REVENUE_DUST)
+            ratios = np.divide(cells.scale * during, around, out=np.ones(replicates), where=has_baseline)
+            bounds.extend(np.quantile(ratios - 1, tails))
+        return bounds
 
     @F.pandas_udf("array<double>")
-    def ranges(cells: pd.Series, scale: pd.Series, seed: pd.Series) -> pd.Series:
-        return pd.Series([np.zeros(4) if row[0] is None else estimate(*row) for row in zip(cells, scale, seed)])
+    def ranges(histograms: pd.DataFrame) -> pd.Series:
+        return pd.Series([estimate(cells) for cells in histograms.itertuples()])
 
     return ranges
 
 
+def _point_lift(measure: str) -> Column:
+    around = F.col(f"around_{measure}")
+    return naive_lift(around, F.col("scale") * F.col(f"during_{measure}"), around, F.col("around_qty") > 0)
+
+
 def lift_intervals(
     lines: DataFrame, offers: DataFrame, settings: Settings = DEFAULTS, replicates: int = 1000, confidence: float = 0.95
 ) -> DataFrame:
@@ -78,31 +99,8 @@ def lift_intervals(
     'too_few_orders' if that cannot be told. Draws are seeded by promotion and SKU, so reruns agree.
     """
     pairs = materialize(promo_product_pairs(offers))
-    cell = F.array(
-        F.col("is_during").cast("double"),
-        *(f"{side}_qty" for side in SIDES),
-        "orders",
-        *(f"{side}_{measure}" for measure in ("rev", "spread") for side in SIDES),
-    )
-    totals = [f"{side}_{measure}" for side in SIDES for measure in ("qty", "rev")]
-    sold = (
-        _order_histogram(lines, pairs, settings)
-        .groupBy(*PAIR)
-        .agg(
-            F.sort_array(F.collect_list(cell)).alias("cells"),
-            total("orders", where=F.col("is_during")).alias("during_orders"),
-            total("orders", where=~F.col("is_during")).alias("baseline_orders"),
-            *(total(F.col(name) * F.col("orders")).alias(name) for name in totals),
-        )
-    )
-    scale = 2 * settings.baseline_days / promo_length("start_date", "end_date")
-    ranges = _range_estimator(replicates, confidence)("cells", scale, F.pmod(F.xxhash64(*PAIR), 2**62))
-    columns = {}
-    for place, measure in enumerate(("qty", "rev")):
-        around = F.col(f"around_{measure}")
-        columns[f"{measure}_lift"] = naive_lift(around, scale * F.col(f"during_{measure}"), around, F.col("around_qty") > 0)
-        columns[f"{measure}_lift_low"] = F.col("ranges")[2 * place]
-        columns[f"{measure}_lift_high"] = F.col("ranges")[2 * place + 1]
+    seed = F.pmod(F.xxhash64(*PAIR), 2**62).alias("seed")
+    histogram = F.struct(*(F.col("cells")[name].alias(name) for name in CELL_FIELDS), "scale", seed)
     flat = settings.baseline_days / settings.baseline_span - 1
     verdict = (
         F.when(F.least("during_orders", "baseline_orders") < MIN_ORDERS, "too_few_orders")
@@ -111,10 +109,19 @@ def lift_intervals(
         .otherwise("noise")
     )
     return (
-        spread(pairs, *PAIR)
-        .join(sold, PAIR, "left")
-        .fillna(0)
-        .withColumn("ranges", ranges)
-        .withColumns(columns)
-        .select(*PAIR, "during_orders", "baseline_orders", *columns, verdict.alias("verdict"))
+        spread(pairs.join(_order_histograms(lines, pairs, settings), PAIR, "left").fillna(0), *PAIR)
+        .withColumn("scale", 2 * settings.baseline_days / promo_length("start_date", "end_date"))
+        .withColumn("ranges", _range_estimator(replicates, confidence)(histogram))
+        .select(
+            *PAIR,
+            "during_orders",
+            "baseline_orders",
+            _point_lift("qty").alias("qty_lift"),
+            F.col("ranges")[0].alias("qty_lift_low"),
+            F.col("ranges")[1].alias("qty_lift_high"),
+            _point_lift("rev").alias("rev_lift"),
+            F.col("ranges")[2].alias("rev_lift_low"),
+            F.col("ranges")[3].alias("rev_lift_high"),
+        )
+        .withColumn("verdict", verdict)
     )

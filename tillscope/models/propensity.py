@@ -12,7 +12,7 @@ from tillscope.functions.dates import days_between, promo_length, sale_day
 from tillscope.functions.measures import total
 from tillscope.operators.attribution import RECIPIENT, offered_lines
 from tillscope.operators.joins import lookup_table
-from tillscope.operators.promotions import first_promo_definition, promo_product_pairs, recipient_counts
+from tillscope.operators.promotions import first_promo_definition, mailed_offers, promo_product_pairs, promoted_skus
 from tillscope.operators.transactions import dated_lines
 from tillscope.sources.scratch import materialize, materialize_measured
 
@@ -74,7 +74,7 @@ def _recent_sales_share(promos: DataFrame, offers: DataFrame, lines: DataFrame)
     shares = (
         promos.select("event_name", F.explode(days_between(start - RECENT_DAYS, start - 1)).alias("sale_date"))
         .join(lines.groupBy("sku", sale_day()).count(), "sale_date")
-        .join(offers.select("event_name", "sku", F.lit(True).alias("promoted")).distinct(), ["event_name", "sku"], "left")
+        .join(promoted_skus(offers), ["event_name", "sku"], "left")
         .groupBy("event_name")
         .agg(total("count").alias("recent_lines"), total("count", where=F.col("promoted")).alias("promoted_lines"))
     )
@@ -87,8 +87,7 @@ def promo_response_scores(lines: DataFrame, offers: DataFrame, audience: DataFra
     The model learns from the promotions that ended before `cutoff`. Its inputs are the recipient's orders before the
     promotion, the promotion's length, and how well its products had been selling.
     """
-    lines = materialize(dated_lines(lines).select("email", "sku", sale_day().alias("created_timestamp")))
-    mailed = materialize(offers.join(recipient_counts(audience), "event_name", "left_semi"))
+    mailed = materialize(mailed_offers(offers, audience))
     promos = first_promo_definition(mailed).select("event_name", "start_date", "end_date")
     promos = lookup_table(_recent_sales_share(promos, mailed, lines))
     visits = lines.groupBy("email").agg(F.collect_set(sale_day()).alias("visits"))

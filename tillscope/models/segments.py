@@ -2,28 +2,37 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillscope.sources.scratch import materialize
 
 
+def _moments(name: str) -> Column:
+    varies = F.min(name) < F.max(name)
+    return F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("spread"), varies.alias("varies"))
+
+
+def _standardised(name: str, moments: Row) -> Column:
+    return (F.col(name) - moments.mean) / moments.spread if moments.varies else F.lit(0.0)
+
+
 def customer_segments(customers: DataFrame, segment_count: int = 5, seed: int = 0) -> DataFrame:
-    """Each row of `customer_rfm` as standardised log measures and a `segment_no`; 0 is the segment that spends least."""
-    logs = {
+    """Each row of `customer_rfm` as standardised log measures, with a `segment_no` that rises with typical spend."""
+    features = {
         "recency_z": F.log1p("recency_days"),
         "frequency_z": F.log1p("frequency"),
         "monetary_z": F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))),
     }
-    logged = materialize(customers.withColumns(logs).select("email", *logs))
-    moments = logged.agg(*(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in logs)).first()
-    scores = [(F.col(name) - mean) / spread if varies else F.lit(0.0) for name, (mean, spread, varies) in zip(logs, moments)]
-    standardised = logged.withColumns(dict(zip(logs, scores)))
-    if not any(varies for _, _, varies in moments):
+    logged = materialize(customers.withColumns(features).select("email", *features))
+    moments = logged.agg(*(_moments(name).alias(name) for name in features)).first()
+    standardised = logged.withColumns({name: _standardised(name, moments[name]) for name in features})
+    if not any(feature.varies for feature in moments):
         return standardised.withColumn("segment_no", F.lit(0))
-    points = standardised.withColumn("features", array_to_vector(F.array(*logs)))
+
+    points = standardised.withColumn("features", array_to_vector(F.array(*features)))
     model = KMeans(k=segment_count, seed=seed, tol=0.01, maxIter=50).fit(points)
-    spend = [centre[-1] for centre in model.clusterCenters()]
-    by_spend = sorted(range(len(spend)), key=spend.__getitem__)
-    segment = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int") - 1
-    return model.transform(points).select("email", *logs, segment.alias("segment_no"))
+    spend = [monetary for _, _, monetary in model.clusterCenters()]
+    clusters_by_spend = sorted(range(len(spend)), key=lambda cluster: spend[cluster])
+    segment = F.array_position(F.lit(clusters_by_spend), F.col("prediction")).cast("int") - 1
+    return model.transform(points).select("email", *features, segment.alias("segment_no"))

@@ -20,33 +20,39 @@ BASE_SHUFFLES = 32
 BASE_SETS = 50_000
 
 
-def jaccard(left: Column, right: Column) -> Column:
+def jaccard(left: str, right: str) -> Column:
     """The size of the intersection of two sets over that of their union."""
-    return F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))
+    shared = F.size(F.array_intersect(left, right))
+    return shared / (F.size(left) + F.size(right) - shared)
 
 
-def _closest_sets(sets: DataFrame, shuffles: int, min_similarity: float) -> DataFrame:
-    """For each set, known by its `first_email`, the most similar `partner` among its neighbours in any shuffle."""
-    spelled = F.sort_array(F.transform("codes", lambda code: F.hash(code, "shuffle")))
+def _dictionary_neighbours(sets: DataFrame, shuffles: int) -> DataFrame:
+    """Each set, as a `word` under each shuffle, with each `partner` that stands shortly before it."""
     in_dictionary = Window.partitionBy("slice").orderBy("shuffle", "word")
-    neighbours = [
-        F.lag(F.struct(F.col("first_email").alias("partner"), F.col("word").alias("other_word")), distance).over(in_dictionary)
-        for distance in range(1, NEIGHBOURS_PER_SIDE + 1)
-    ]
-    sizes = F.size("word") + F.size("other_word")
-    directions = [F.struct(F.col(one).alias("first_email"), F.col(other).alias("partner")) for one, other in (("first_email", "partner"), ("partner", "first_email"))]
+    entry = F.struct(F.col("first_email").alias("partner"), F.col("word").alias("partner_word"))
+    neighbours = [F.lag(entry, distance).over(in_dictionary) for distance in range(1, NEIGHBOURS_PER_SIDE + 1)]
     return (
-        sets.select("first_email", F.transform("owned", lambda sku: F.xxhash64(sku)).alias("codes"))
-        .withColumn("shuffle", F.explode(F.sequence(F.lit(1), F.lit(shuffles))))
-        .select("first_email", "shuffle", spelled.alias("word"))
+        sets.withColumn("shuffle", F.explode(F.sequence(F.lit(1), F.lit(shuffles))))
+        .withColumn("word", F.sort_array(F.transform("owned", lambda sku: F.hash(sku, "shuffle"))))
+        .select("first_email", "shuffle", "word")
         .repartitionByRange("shuffle", "word")
         .withColumn("slice", F.spark_partition_id())
         .withColumn("neighbours", F.array(*neighbours))
         .select("first_email", "word", F.inline("neighbours"))
-        .withColumn("shared", F.size(F.array_intersect("word", "other_word")))
-        .where((F.col("partner") != F.col("first_email")) & (F.col("shared") * (1 + min_similarity) >= min_similarity * sizes))
-        .select(F.inline(F.array(*directions)), (F.col("shared") / (sizes - F.col("shared"))).alias("similarity"))
-        .groupBy("first_email")
+        .where(F.col("partner") != F.col("first_email"))
+    )
+
+
+def _closest_sets(sets: DataFrame, shuffles: int, min_similarity: float) -> DataFrame:
+    """For each set, known by its `first_email`, the most similar `partner` among all its neighbours."""
+    other = F.when(F.col("side") == F.col("partner"), F.col("first_email")).otherwise(F.col("partner"))
+    return (
+        _dictionary_neighbours(sets, shuffles)
+        .select("first_email", "partner", jaccard("word", "partner_word").alias("similarity"))
+        .where(F.col("similarity") >= min_similarity)
+        .withColumn("side", F.explode(F.array("first_email", "partner")))
+        .select("side", other.alias("partner"), "similarity")
+        .groupBy(F.col("side").alias("first_email"))
         .agg(F.max_by("partner", F.struct("similarity", "partner")).alias("partner"))
     )
 
@@ -75,7 +81,7 @@ def similar_customers(customers: DataFrame, min_skus: int = 5, min_similarity: f
         .select(
             "email",
             F.when(has_twin, twin).otherwise(F.col("partner")).alias("similar_email"),
-            F.when(has_twin, 1.0).otherwise(jaccard(F.col("owned"), F.col("partner_owned"))).alias("similarity"),
+            F.when(has_twin, 1.0).otherwise(jaccard("owned", "partner_owned")).alias("similarity"),
         )
         .where(F.col("similar_email").isNotNull() & (F.col("similarity") >= min_similarity))
     )

@@ -10,58 +10,75 @@ The unmailed are counted by subtraction from a running count of each segment, so
 mailings that they neither got nor bought from.
 """
 
-from pyspark.sql import DataFrame, Window
+import itertools
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import sale_day
-from tillscope.functions.measures import total
 from tillscope.models.propensity import RECENT_DAYS, promo_converters
 from tillscope.operators.attribution import RECIPIENT
 from tillscope.operators.joins import lookup_table
-from tillscope.operators.promotions import first_promo_definition, recipient_counts
-from tillscope.operators.transactions import HEADER_DEFAULTS, dated_lines
-from tillscope.sources.scratch import materialize, materialize_measured
+from tillscope.operators.promotions import first_promo_definition, mailed_offers
+from tillscope.operators.transactions import NO_CODE, dated_lines
+from tillscope.sources.scratch import materialize
 
 REGULAR_VISITS = 5
+ACTIVITIES = ACTIVE, LAPSED = "active", "lapsed"
+HABITS = ONE_TIME, OCCASIONAL, REGULAR = "one-time", "occasional", "regular"
+PRICE_ATTITUDES = CODE_USER, FULL_PRICE = "code user", "full price"
+SEGMENTS = [", ".join(traits) for traits in itertools.product(ACTIVITIES, HABITS, PRICE_ATTITUDES)]
+
+
+def _span(activity: str, since: Column, until: Column) -> Column:
+    segment = F.concat_ws(", ", F.lit(activity), "habit", "price_attitude")
+    return F.struct(segment.alias("segment"), since.alias("since"), until.alias("until"))
 
 
 def segment_spans(lines: DataFrame) -> DataFrame:
-    """Each customer's `segment` over time, from `since` up to the day before `until`, which is null for the last span."""
+    """Each customer's `segment` over time, from `since` up to the day before `until`, which is null at the end."""
     in_time = Window.partitionBy("email").orderBy("sale_date")
     visits, day = F.row_number().over(in_time), F.col("sale_date")
-    habit = F.when(visits == 1, "one-time").when(visits < REGULAR_VISITS, "occasional").otherwise("regular")
-    price = F.when(F.bool_or("used_code").over(in_time), "code user").otherwise("full price")
+    traits = {
+        "habit": F.when(visits == 1, ONE_TIME).when(visits < REGULAR_VISITS, OCCASIONAL).otherwise(REGULAR),
+        "price_attitude": F.when(F.bool_or("used_code").over(in_time), CODE_USER).otherwise(FULL_PRICE),
+        "next_change": F.lead(day).over(in_time) + 1,
+    }
     lapse = day + 1 + RECENT_DAYS
-    spans = [
-        F.struct(F.concat(F.lit(f"{activity}, "), "profile").alias("segment"), since.alias("since"), until.alias("until"))
-        for activity, since, until in (("active", day + 1, F.least(lapse, "next")), ("lapsed", lapse, F.col("next")))
-    ]
+    spans = F.array(_span(ACTIVE, day + 1, F.least(lapse, "next_change")), _span(LAPSED, lapse, F.col("next_change")))
     return (
         dated_lines(lines)
         .groupBy("email", sale_day())
-        .agg(F.bool_or(F.col("discount_code") != HEADER_DEFAULTS["discount_code"]).alias("used_code"))
-        .withColumns({"profile": F.concat_ws(", ", habit, price), "next": F.lead(day).over(in_time) + 1})
-        .select("email", F.inline(F.array(*spans)))
+        .agg(F.bool_or(F.col("discount_code") != NO_CODE).alias("used_code"))
+        .withColumns(traits)
+        .select("email", F.inline(spans))
         .where(F.col("until").isNull() | (F.col("since") < F.col("until")))
     )
 
 
-def _on(spans: DataFrame, day) -> DataFrame:
+def _on(spans: DataFrame, day: Column) -> DataFrame:
     return spans.where((F.col("since") <= day) & (F.col("until").isNull() | (day < F.col("until"))))
 
 
 def _segment_sizes(spans: DataFrame, cells: DataFrame) -> DataFrame:
     """Add to each cell the number of `members` that its segment had on its `start_date`."""
-    moves = [F.struct(F.col(day).alias("start_date"), F.lit(step).alias("step")) for day, step in (("since", 1), ("until", -1))]
-    changes = spans.select("segment", F.inline(F.array(*moves))).dropna().groupBy("segment", "start_date")
-    timeline = changes.agg(F.sum("step").alias("step")).unionByName(cells, allowMissingColumns=True)
-    members = F.sum("step").over(Window.partitionBy("segment").orderBy("start_date"))
-    return timeline.withColumn("members", members).where(F.col("step").isNull()).drop("step")
+    changes = (
+        spans.unpivot("segment", ["since", "until"], "end", "start_date")
+        .dropna()
+        .groupBy("segment", "start_date")
+        .agg(F.sum(F.when(F.col("end") == "since", 1).otherwise(-1)).alias("change"))
+    )
+    members = F.sum("change").over(Window.partitionBy("segment").orderBy("start_date"))
+    timeline = changes.unionByName(cells, allowMissingColumns=True).withColumn("members", members)
+    return timeline.where(F.col("change").isNull()).drop("change")
 
 
 def mailing_outcomes(spans: DataFrame, lines: DataFrame, offers: DataFrame, audience: DataFrame) -> DataFrame:
     """For each mailing and segment: how many were `mailed` and `unmailed`, and how many of each bought its products."""
-    offers = materialize(offers.join(recipient_counts(audience), "event_name", "left_semi"))
+    offers = materialize(mailed_offers(offers, audience))
     involved = (
         audience.withColumn("is_mailed", F.lit(True))
         .join(promo_converters(lines, offers).withColumn("bought", F.lit(True)), RECIPIENT, "full")
@@ -80,44 +97,47 @@ def mailing_outcomes(spans: DataFrame, lines: DataFrame, offers: DataFrame, audi
     return _segment_sizes(spans, cells).withColumn("unmailed", F.col("members") - F.col("mailed"))
 
 
-def segment_uplift(outcomes: DataFrame) -> DataFrame:
-    """For each segment that allows a comparison: its `unmailed_rate` of buying, and the `uplift` that a mailing adds."""
+def pooled_effects(outcomes: DataFrame) -> DataFrame:
+    """For each segment that allows a comparison: its `unmailed_rate` of buying, and the `effect` of a mailing."""
     mailed, unmailed = F.col("mailed").cast("double"), F.col("unmailed").cast("double")
     weight = mailed * unmailed / F.col("members")
     mailed_rate, unmailed_rate = F.col("mailed_buyers") / mailed, F.col("unmailed_buyers") / unmailed
     rate = (F.col("mailed_buyers") + F.col("unmailed_buyers") + 0.5) / (F.col("members") + 1)
-    pooled = (
+    return (
         outcomes.where((mailed > 0) & (unmailed > 0))
         .groupBy("segment")
         .agg(
             F.sum(weight).alias("weight"),
             (F.sum(weight * unmailed_rate) / F.sum(weight)).alias("unmailed_rate"),
             (F.sum(weight * (mailed_rate - unmailed_rate)) / F.sum(weight)).alias("effect"),
-            (F.sum(weight * rate * (1 - rate)) / F.sum(weight) ** 2).alias("noise"),
+            (F.sqrt(F.sum(weight * rate * (1 - rate))) / F.sum(weight)).alias("standard_error"),
         )
     )
-    moments = {"mean": F.col("effect"), "square": F.col("effect") ** 2, "noise": F.col("noise")}
-    pooled, overall = materialize_measured(
-        pooled, **{name: F.coalesce(F.sum(F.col("weight") * value) / F.sum("weight"), F.lit(0.0)) for name, value in moments.items()}
-    )
-    # The variance between segments beyond noise, kept above zero so that they are still ranked by the evidence.
-    between = max(overall["square"] - overall["mean"] ** 2 - overall["noise"], overall["noise"] / 100)
-    uplift = overall["mean"] + (F.col("effect") - overall["mean"]) * between / (between + F.col("noise"))
-    return pooled.select("segment", "unmailed_rate", uplift.alias("uplift"), F.sqrt("noise").alias("standard_error"))
+
+
+def rank_segments(effects: pd.DataFrame) -> pd.DataFrame:
+    """All `SEGMENTS` with their `uplift` and `target_rank`, from the `pooled_effects` of those that have any."""
+    uplift = effects.effect
+    if len(effects):
+        noise = effects.standard_error**2
+        overall, mean_noise = (np.average(values, weights=effects.weight) for values in (effects.effect, noise))
+        scatter = np.average((effects.effect - overall) ** 2, weights=effects.weight)
+        # The true variance between segments is kept above zero, so that they are still ranked by the evidence.
+        between = max(scatter - mean_noise, mean_noise / 100)
+        uplift = overall + (effects.effect - overall) * between / (between + noise)
+    complete = effects.assign(uplift=uplift).set_index("segment").reindex(SEGMENTS).fillna({"uplift": 0.0})
+    complete["target_rank"] = complete.uplift.rank(method="dense", ascending=False).astype("int32")
+    return complete.reset_index()[["segment", "unmailed_rate", "uplift", "standard_error", "target_rank"]]
 
 
 def uplift_targets(lines: DataFrame, offers: DataFrame, audience: DataFrame) -> DataFrame:
-    """Each customer's segment after the last day of sales, its uplift, and a `target_rank`: mail rank 1 first.
+    """Each customer's segment after the last day of sales, its uplift, and a `target_rank`: mail low ranks first.
 
     Customers of a segment share a rank. A segment for which no comparison exists has an uplift of 0.
     """
-    spans, dates = materialize_measured(
-        segment_spans(lines), today=F.max(F.when(F.col("segment").startswith("active"), F.col("since").cast("string")))
-    )
-    current = _on(spans, F.lit(dates["today"]).cast("date")).select("email", "segment")
-    effects = segment_uplift(mailing_outcomes(spans, lines, offers, audience))
-    # There are twelve segments, so they can be ranked in one window.
-    best_first = Window.partitionBy(F.col("segment").isNull()).orderBy(F.desc("uplift"), "segment")
-    ranked = current.select("segment").distinct().join(effects, "segment", "left").fillna(0.0, ["uplift"])
-    ranked = ranked.withColumn("target_rank", F.row_number().over(best_first))
-    return current.join(lookup_table(ranked), "segment").select("email", *ranked.columns)
+    spans = materialize(segment_spans(lines))
+    effects = pooled_effects(mailing_outcomes(spans, lines, offers, audience))
+    # The fitted model has one row for each of the twelve segments.
+    model = lines.sparkSession.createDataFrame(pa.Table.from_pandas(rank_segments(effects.toArrow().to_pandas())))
+    today = spans.where(F.col("segment").startswith(ACTIVE)).agg(F.max("since")).scalar()
+    return _on(spans, today).join(F.broadcast(model), "segment").select("email", *model.columns)

@@ -10,8 +10,8 @@ from tillscope.functions.measures import total
 from tillscope.operators.joins import lookup_table, skew_join
 from tillscope.operators.pairs import ordered_pairs
 from tillscope.operators.promotions import active_promos, fill_unknown, promo_days
-from tillscope.operators.series import daily_sales
-from tillscope.operators.transactions import HEADER_DEFAULTS, dated_lines, retail_lines
+from tillscope.operators.series import daily_units
+from tillscope.operators.transactions import NO_CODE, dated_lines, retail_lines
 from tillscope.sources.scratch import materialize
 
 RECIPIENT = ["event_name", "email"]
@@ -107,18 +107,18 @@ def acquired_customers(tagged: DataFrame, return_days: int = 90) -> DataFrame:
 def discount_code_usage(lines: DataFrame, offers: DataFrame, audience: DataFrame) -> DataFrame:
     """For each discount code: its orders in all, inside its promotion's dates, by recipients, and leaked."""
     first_line = {name: F.min_by(name, "row_seq") for name in ("discount_code", "email", "created_timestamp")}
-    orders = lines.where(F.col("discount_code") != HEADER_DEFAULTS["discount_code"]).groupBy("transaction_id")
+    orders = lines.where(F.col("discount_code") != NO_CODE).groupBy("transaction_id")
     uses = (
         orders.agg(*(value.alias(name) for name, value in first_line.items()))
         .groupBy(F.upper(F.trim("discount_code")).alias("code"), "email", sale_day())
         .agg(F.count("*").alias("orders"))
-        .where(~F.col("code").isin("", HEADER_DEFAULTS["discount_code"]))
+        .where(~F.col("code").isin("", NO_CODE))
     )
     planned = offers.select("event_name", F.upper(F.trim("code")).alias("code"), "start_date", "end_date").distinct()
+    with_offers = uses.join(lookup_table(planned), "code", "left")
     in_window = F.col("sale_date").between(F.col("start_date"), F.col("end_date"))
     judged = (
-        uses.join(lookup_table(planned), "code", "left")
-        .join(audience.withColumn("listed", F.lit(True)), RECIPIENT, "left")
+        skew_join(with_offers, audience.withColumn("listed", F.lit(True)), RECIPIENT, "left")
         .groupBy("code", "email", "sale_date", "orders")
         .agg(
             F.bool_or(F.col("event_name").isNotNull()).alias("planned"),
@@ -141,7 +141,7 @@ def promo_overlaps(lines: DataFrame, offers: DataFrame, audience: DataFrame) ->
     pair = ["event_a", "event_b"]
     shared_cells = materialize(ordered_pairs(active_promos(offers), "events", *pair))
     sales = (
-        shared_cells.join(daily_sales(lines), ["sku", "sale_date"], "left")
+        shared_cells.join(daily_units(lines), ["sku", "sale_date"], "left")
         .groupBy(*pair)
         .agg(
             F.count_distinct("sale_date").alias("shared_days"),

@@ -7,7 +7,7 @@ from tillscope.functions.dates import sale_day
 from tillscope.functions.measures import total
 from tillscope.operators.attribution import RECIPIENT
 from tillscope.operators.joins import lookup_table
-from tillscope.operators.promotions import first_promo_definition, promo_days, recipient_counts
+from tillscope.operators.promotions import first_promo_definition, promo_days, promoted_skus, recipient_counts
 
 
 def promo_audience_funnel(lines: DataFrame, offers: DataFrame, audience: DataFrame) -> DataFrame:
@@ -16,12 +16,11 @@ def promo_audience_funnel(lines: DataFrame, offers: DataFrame, audience: DataFra
     Buyers bought anything while it ran, and converters bought one of its products.
     """
     promos = first_promo_definition(offers)
-    own_skus = offers.select("event_name", "sku", F.lit(True).alias("promoted")).distinct()
     used_code = F.lower("discount_code") == F.lower("code")
     shoppers = (
         lines.withColumn("sale_date", sale_day())
         .join(lookup_table(promo_days(promos, "code")), "sale_date")
-        .join(lookup_table(own_skus), ["event_name", "sku"], "left")
+        .join(lookup_table(promoted_skus(offers)), ["event_name", "sku"], "left")
         .groupBy(*RECIPIENT)
         .agg(
             F.bool_or("promoted").alias("converted"),
@@ -36,7 +35,7 @@ def promo_audience_funnel(lines: DataFrame, offers: DataFrame, audience: DataFra
         "converted_revenue": F.sum("revenue"),
     }
     reached = (
-        shoppers.join(audience, RECIPIENT, "left_semi")
+        shoppers.join(audience, RECIPIENT)
         .groupBy("event_name")
         .agg(*(measure.alias(name) for name, measure in stages.items()))
     )

@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.measures import first_where, total
 from tillscope.functions.money import line_gross
-from tillscope.operators.joins import skew_join
 from tillscope.operators.staff import StaffRules
-from tillscope.operators.transactions import has_email, is_priced, order_headers
+from tillscope.operators.transactions import has_email, is_priced, mark_staff_shipments
 from tillscope.sources.schemas import EXPORT_COLUMNS, MONEY_TOTAL
 
 
 def excluded_lines(export: DataFrame, staff: StaffRules) -> DataFrame:
     """Each export row that the transaction master leaves out, with the first `reason` that applies."""
-    staff_orders = order_headers(export, staff).where("ships_to_staff").select("transaction_id", "ships_to_staff")
     reason = (
         F.when(F.col("transaction_id").isNull(), "no_order_id")
         .when(F.col("sku_baseprice").isNull(), "no_price")
@@ -23,7 +21,7 @@ def excluded_lines(export: DataFrame, staff: StaffRules) -> DataFrame:
         .when(F.col("ships_to_staff"), "staff_street")
     )
     return (
-        skew_join(export, staff_orders, "transaction_id", "left")
+        mark_staff_shipments(export, export, staff)
         .select("row_seq", "transaction_id", "email", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

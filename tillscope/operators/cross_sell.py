@@ -53,11 +53,11 @@ def sku_gap_opportunities(
 ) -> DataFrame:
     """Each customer's best few product suggestions, with the strong SKU rule behind each and a description."""
     gaps = drop_already_bought(cross_sell_candidates(customer_groups(lines, catalog, "sku"), sku_rules))
-    strongest_first = [F.desc("confidence"), F.desc("cross_count"), "dep_item", "ind_item"]
+    strongest_first = Window.orderBy(F.desc("confidence"), F.desc("cross_count"), "dep_item", "ind_item")
     suggestions = (
-        gaps.withColumn("rule_no", F.row_number().over(Window.partitionBy("email", "dep_item").orderBy(strongest_first)))
+        gaps.withColumn("rule_no", F.row_number().over(strongest_first.partitionBy("email", "dep_item")))
         .where(F.col("rule_no") == 1)
-        .withColumn("suggestion_rank", F.row_number().over(Window.partitionBy("email").orderBy(strongest_first)))
+        .withColumn("suggestion_rank", F.row_number().over(strongest_first.partitionBy("email")))
         .where(F.col("suggestion_rank") <= per_customer)
     )
     descriptions = catalog.select("sku", "hier1_type", "product_line").join(products, "sku", "left")

@@ -129,7 +129,9 @@ def enrich_customers(profile: DataFrame, stats: DataFrame, spend: DataFrame) ->
     return joined.select(*profile.columns, *stats.drop("email").columns, "total_spend")
 
 
-def customer_master(export: DataFrame, lines: DataFrame, catalog: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def customer_master(
+    export: DataFrame, lines: DataFrame, catalog: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Addresses, purchase statistics and total spend of everyone who placed a retail order."""
     rows = qualifying_orders(export, lines)
     stats = customer_category_stats(lines, catalog, settings)

@@ -7,26 +7,28 @@ from tillscope.functions.dates import days_between, promo_length, sale_day
 from tillscope.functions.measures import lift_over, total
 from tillscope.operators.joins import lookup_table
 from tillscope.operators.lift import PAIR, PERIODS, period_bounds, period_days
-from tillscope.operators.promotions import first_promo_definition, promo_days, promo_product_pairs, recipient_counts
-from tillscope.operators.series import daily_sales
+from tillscope.operators.promotions import (
+    first_promo_definition,
+    mailed_offers,
+    promo_days,
+    promo_product_pairs,
+    promoted_skus,
+)
+from tillscope.operators.series import daily_units
 from tillscope.operators.transactions import dated_lines, retail_lines
 from tillscope.settings import Settings
 from tillscope.sources.scratch import materialize
 
-SKU_SETS = ("promoted", "same_category", "other")
+SKU_SETS = PROMOTED, SAME_CATEGORY, OTHER = "promoted", "same_category", "other"
 
 
 def _exact_periods(promos: DataFrame, days: int) -> DataFrame:
     return period_bounds(promos, Settings(baseline_days=days, exact_window=True))
 
 
-def _daily_units(lines: DataFrame) -> DataFrame:
-    return daily_sales(lines).drop("sku_revenue")
-
-
 def clean_baseline_lift(lines: DataFrame, offers: DataFrame, reach_days: int = 28) -> DataFrame:
     """Lift in daily units against the nearby days on which the shop traded and nothing promoted the SKU."""
-    daily = materialize(_daily_units(lines))
+    daily = materialize(daily_units(lines))
     trading = F.col("sale_date").between(*(daily.agg(bound("sale_date")).scalar() for bound in (F.min, F.max)))
     promoted = promo_days(offers, "sku").groupBy("sku", "sale_date").agg(F.count("*").alias("promotions"))
     during = F.col("period") == "DURING"
@@ -52,17 +54,15 @@ def cannibalization(lines: DataFrame, offers: DataFrame, catalog: DataFrame, bas
     """
     categories = catalog.select("sku", "hier1_type")
     promos = first_promo_definition(offers).select("event_name", "start_date", "end_date", "event_length")
-    own_skus = offers.select(*PAIR, F.lit(SKU_SETS[0]).alias("by_sku")).distinct()
-    own_categories = (
-        offers.join(categories, "sku").select("event_name", "hier1_type", F.lit(SKU_SETS[1]).alias("by_category"))
-    ).distinct()
+    own_categories = offers.join(categories, "sku").select("event_name", "hier1_type", F.lit(True).alias("related"))
+    sku_set = F.when(F.col("promoted"), PROMOTED).when(F.col("related"), SAME_CATEGORY).otherwise(OTHER)
     units = (
-        _daily_units(retail_lines(lines))
+        daily_units(retail_lines(lines))
         .join(categories, "sku", "left")
         .join(period_days(_exact_periods(promos, baseline_days)), "sale_date")
-        .join(own_skus, PAIR, "left")
-        .join(own_categories, ["event_name", "hier1_type"], "left")
-        .groupBy("event_name", F.coalesce("by_sku", "by_category", F.lit(SKU_SETS[2])).alias("sku_set"))
+        .join(promoted_skus(offers), PAIR, "left")
+        .join(own_categories.distinct(), ["event_name", "hier1_type"], "left")
+        .groupBy("event_name", sku_set.alias("sku_set"))
         .agg(*(total("sku_qty", F.col("period") == period).alias(f"{period.lower()}_units") for period in PERIODS))
     )
     expected = (F.col("pre_units") + F.col("post_units")) * F.col("event_length") / (2 * baseline_days)
@@ -107,7 +107,7 @@ def recipient_uplift(lines: DataFrame, offers: DataFrame, audience: DataFrame, p
     Only customers known before the comparison period count, so that the promotion's own newcomers bias neither group.
     """
     cutoff = F.col("start_date") - pre_days
-    mailed = materialize(offers.join(recipient_counts(audience), "event_name", "left_semi"))
+    mailed = materialize(mailed_offers(offers, audience))
     customers = materialize(dated_lines(lines).groupBy("email").agg(F.min(sale_day()).alias("first_purchase")))
     during = F.col("sale_date") >= F.col("start_date")
     purchases = (

@@ -1,12 +1,15 @@
-"""Iterative graph computations as joins. Each pass is checkpointed, and each loop runs until nothing changes."""
+"""Iterative graph computations as joins. Each pass is stored, and each loop runs until nothing changes."""
+
+import itertools
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.operators.joins import BROADCAST_LIMIT_BYTES, skew_join
-from tillscope.sources.scratch import materialize_measured
+from tillscope.operators.joins import skew_join
+from tillscope.sources.scratch import materialize_as_table, materialize_measured
 
-RANK_STEPS_PER_PASS = 6
+RANK_STEPS_PER_PASS = 8
 # Products of the same confidences in another order may differ in their last digits; that is no improvement.
 CONFIDENCE_NOISE = 1e-12
 
@@ -26,7 +29,7 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     Beyond" (2014). The number of links never grows, and a chain needs a logarithmic number of passes.
     """
     links = edges.where(F.col(source) != F.col(target)).select(*_link(F.col(source), F.col(target)))
-    links, progress = materialize_measured(links.distinct(), moved=F.count("*"))
+    links, progress = materialize_measured(links.distinct(), materialize_as_table, moved=F.count("*"))
     while progress["moved"]:
         large_star = skew_join(links.select("high", "low"), _lowest_neighbours(links, "low"), "low", "left").select(
             "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
@@ -38,16 +41,26 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
             (F.col("moved") | ~stays).alias("moved"),
         )
         merged = small_star.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        links, progress = materialize_measured(merged, moved=F.count_if("moved"))
+        links, progress = materialize_measured(merged, materialize_as_table, moved=F.count_if("moved"))
     return links.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component")).distinct()
 
 
-def product_affinity_rank(pairs: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def _chebyshev_weights(damping: float) -> Iterator[float]:
+    """How far each step of the walk may overshoot, given that all its eigenvalues are real (Golub and Varga, 1961)."""
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - damping**2 * weight / 4)
+        yield weight
+
+
+def product_affinity_rank(pairs: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Weighted PageRank of each SKU in the graph of SKU `pair_counts`, to within `tolerance` over all scores.
 
-    The graph is symmetric, so a SKU without outgoing edges has no incoming ones either. What such SKUs hand back to
-    all the others then has a closed form, and a step is just one join and one sum. Each SKU's pair with itself stays
-    in as an edge of weight zero, which keeps the SKU in every step.
+    The graph is symmetric, which helps twice. A SKU without outgoing edges has no incoming ones either, so what such
+    SKUs hand back to the others has a closed form, and a step is just one join and one sum. And the steps can be
+    accelerated, to about a quarter of their plain number. Each SKU's pair with itself stays in as an edge of weight
+    zero, which carries its earlier scores from step to step.
     """
     is_loop = F.col("ind_item") == F.col("dep_item")
     weight = F.when(is_loop, 0).otherwise(F.col("cross_count"))
@@ -57,28 +70,31 @@ def product_affinity_rank(pairs: DataFrame, damping: float = 0.85, tolerance: fl
         pairs.select("ind_item", "dep_item", share.alias("share"), degree.alias("degree")),
         nodes=F.count_if(is_loop),
         isolated=F.count_if(F.col("degree") == 0),
-        name_bytes=F.sum(F.when(is_loop, F.octet_length("ind_item"))),
     )
     nodes = edges.where(is_loop).select("ind_item", "degree")
-    scores = nodes.select("ind_item", F.lit(1 / max(size["nodes"], 1)).alias("score"))
+    uniform = F.lit(1 / max(size["nodes"], 1))
+    scores = nodes.select("ind_item", uniform.alias("score"), uniform.alias("earlier"))
     jump = (1 - damping) / max(size["nodes"] - damping * size["isolated"], 1 - damping)
-    is_small = (size["name_bytes"] or 0) + 16 * size["nodes"] <= BROADCAST_LIMIT_BYTES
+    walked = jump + damping * F.sum(F.col("share") * F.col("score"))
+    current, earlier = (F.max(F.when(is_loop, F.col(name))) for name in ("score", "earlier"))
+    overshoots = _chebyshev_weights(damping)
     error = 1.0 if size["nodes"] > size["isolated"] else 0.0
     while error > tolerance:
-        for _ in range(RANK_STEPS_PER_PASS):
+        for overshoot in itertools.islice(overshoots, RANK_STEPS_PER_PASS):
             scores = (
-                edges.join(F.broadcast(scores) if is_small else scores, "ind_item")
-                .groupBy("dep_item")
+                edges.join(scores.hint("shuffle_hash"), "ind_item")
+                .groupBy(F.col("dep_item").alias("ind_item"))
                 .agg(
-                    (jump + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
-                    F.max(F.when(is_loop, F.col("score"))).alias("before"),
+                    (earlier + overshoot * (walked - earlier)).alias("score"),
+                    current.alias("earlier"),
+                    F.abs(walked - current).alias("residual"),
                 )
-                .withColumnRenamed("dep_item", "ind_item")
             )
-        scores, step = materialize_measured(scores, change=F.sum(F.abs(F.col("score") - F.col("before"))))
-        error = step["change"] * damping / (1 - damping)
+        scores, last_step = materialize_measured(scores, materialize_as_table, residual=F.sum("residual"))
+        error = last_step["residual"] / (1 - damping)
+    # The residual was measured on the scores that went into the last step, so those are the ones known to be close.
     return nodes.join(scores, "ind_item").select(
-        F.col("ind_item").alias("sku"), F.col("degree").alias("neighbour_count"), "score"
+        F.col("ind_item").alias("sku"), F.col("degree").alias("neighbour_count"), F.col("earlier").alias("score")
     )
 
 
@@ -95,7 +111,7 @@ def cross_sell_chains(rules: DataFrame) -> DataFrame:
         F.col("confidence").alias("best_confidence"),
         F.lit(True).alias("improved"),
     )
-    chains, progress = materialize_measured(chains, improved=F.count("*"))
+    chains, progress = materialize_measured(chains, materialize_as_table, improved=F.count("*"))
     while progress["improved"]:
         known = chains.drop("improved")
         heads = chains.where("improved").withColumnRenamed("to_sku", "via")
@@ -117,5 +133,5 @@ def cross_sell_chains(rules: DataFrame) -> DataFrame:
                 (F.min("min_hops").isNull() | shorter | stronger).alias("improved"),
             )
         )
-        chains, progress = materialize_measured(merged, improved=F.count_if("improved"))
+        chains, progress = materialize_measured(merged, materialize_as_table, improved=F.count_if("improved"))
     return chains.drop("improved")

@@ -1,9 +1,9 @@
 """Resolving who is who: emails, names and addresses that belong together or conflict."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.measures import first_non_null
+from tillscope.functions.measures import first_non_null, total
 from tillscope.functions.text import fold, non_empty, strip
 from tillscope.operators.graph import connected_components
 from tillscope.operators.joins import skew_join
@@ -26,12 +26,14 @@ def billing_name_conflicts(export: DataFrame) -> DataFrame:
 
 def names_with_many_emails(export: DataFrame) -> DataFrame:
     """Each email of the billing names that were used with more than one, ignoring case and spacing."""
-    keyed = export.where(F.col("billing_name").isNotNull() & F.col("email").isNotNull()).select(
-        fold(F.col("billing_name")).alias("name_key"), fold(F.col("email")).alias("email_key"), "transaction_id"
+    pairs = materialize(
+        export.where(F.col("billing_name").isNotNull() & F.col("email").isNotNull())
+        .groupBy(fold(F.col("billing_name")).alias("name_key"), fold(F.col("email")).alias("email_key"))
+        .agg(F.count_distinct("transaction_id").alias("order_count"))
     )
-    pairs = materialize(keyed.groupBy("name_key", "email_key").agg(F.count_distinct("transaction_id").alias("order_count")))
     usable = pairs.where((F.col("name_key") != "") & ~F.col("email_key").isin("", NO_EMAIL.lower()))
-    return _shared_by_several(usable, "name_key", "num_emails").select("name_key", "email_key", "num_emails", "order_count")
+    shared = _shared_by_several(usable, "name_key", "num_emails")
+    return shared.select("name_key", "email_key", "num_emails", "order_count")
 
 
 def customer_address_history(export: DataFrame) -> DataFrame:
@@ -49,18 +51,20 @@ def customer_address_history(export: DataFrame) -> DataFrame:
             F.min("created_timestamp").alias("valid_from"),
         )
     )
-    ends = versions.select("email", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to"))
+    ends = versions.select("email", F.col("version_no") - 1, "valid_from").toDF("email", "version_no", "valid_to")
     return versions.join(ends, ["email", "version_no"], "left")
 
 
+def _normalised(column: str) -> Column:
+    return non_empty(strip(F.lower(column), " \t"))
+
+
 def customer_contacts(export: DataFrame) -> DataFrame:
     """Each normalised email with its distinct contacts: phone numbers, and pairs of billing name and street.
 
     An email also has a row with a null `contact` if any of its rows lacks one, so that none is lost.
     """
-    email, name, street = (
-        non_empty(strip(F.lower(column), " \t")) for column in ("email", "billing_name", "billing_street")
-    )
+    email, name, street = map(_normalised, ("email", "billing_name", "billing_street"))
     digits = F.regexp_replace("billing_phone", "[^0-9]+", "")
     phone = F.when((F.length(digits) >= MIN_PHONE_DIGITS) & digits.rlike("[1-9]"), F.array(digits))
     home = F.when(name.isNotNull() & street.isNotNull(), F.array(name, street))
@@ -93,3 +97,26 @@ def customer_identity_clusters(export: DataFrame, max_contacts: int = 20) -> Dat
         F.coalesce("cluster_id", "email").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
+
+
+def resolved_customers(lines: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Purchases per person rather than per email: one row for each of the `customer_identity_clusters` that bought.
+
+    `contact_email` is the person's email with the latest purchase, the one to mail.
+    """
+    orders = lines.groupBy("email", "transaction_id").agg(
+        F.min("created_timestamp").alias("first_purchase"),
+        F.max("created_timestamp").alias("last_purchase"),
+        total("sku_revenue").alias("revenue"),
+    )
+    return (
+        skew_join(orders.withColumn("email", _normalised("email")), clusters, "email")
+        .groupBy("cluster_id", "cluster_size")
+        .agg(
+            F.max_by("email", F.struct("last_purchase", "email")).alias("contact_email"),
+            F.count_distinct("transaction_id").alias("orders"),
+            F.min("first_purchase").alias("first_purchase"),
+            F.max("last_purchase").alias("last_purchase"),
+            F.sum("revenue").alias("revenue"),
+        )
+    )

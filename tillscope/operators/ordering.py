@@ -36,7 +36,8 @@ class SlicedWindow:
     def running_total(self, sliced: DataFrame, column: str, name: str) -> DataFrame:
         """Add the sum of a column over the key's rows up to and including each row."""
         earlier_slices = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        started = self._carry_over(sliced, self._summarize(sliced, F.sum(column)), F.sum("summary").over(earlier_slices))
+        slice_totals = self._summarize(sliced, F.sum(column))
+        started = self._carry_over(sliced, slice_totals, F.sum("summary").over(earlier_slices))
         so_far = F.sum(column).over(self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow))
         return started.withColumn(name, so_far + F.coalesce("carried", F.lit(0))).drop("carried")
 

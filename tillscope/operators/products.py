@@ -1,12 +1,13 @@
 """The product master and its relation to the hand-kept catalog."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.functions.dates import sale_day
 from tillscope.functions.measures import first_non_null, total
 from tillscope.functions.money import line_gross
 from tillscope.functions.text import classify_product, pack_size, product_family
-from tillscope.operators.transactions import retail_lines
+from tillscope.operators.transactions import dated_lines, retail_lines
 from tillscope.settings import DEFAULTS, UNCLASSIFIED, Settings
 
 
@@ -104,3 +105,27 @@ def catalog_overrides(
             F.coalesce("count", F.lit(0)).alias("line_count"),
         )
     )
+
+
+def sku_price_history(lines: DataFrame) -> DataFrame:
+    """One row per stretch of days in which a SKU's list price stayed the same, with the price that it replaced.
+
+    A day's list price is the one on most of its retail lines, the higher one in a tie, so a stray price is outvoted.
+    """
+    in_time = Window.partitionBy("sku").orderBy("sale_date")
+    return (
+        drop_blank_sku(retail_lines(dated_lines(lines)))
+        .groupBy("sku", sale_day(), "sku_baseprice")
+        .count()
+        .groupBy("sku", "sale_date")
+        .agg(F.max_by("sku_baseprice", F.struct("count", "sku_baseprice")).alias("list_price"))
+        .withColumn("price_before", F.lag("list_price").over(in_time))
+        .withColumn("version_no", F.count_if(~F.col("list_price").eqNullSafe(F.col("price_before"))).over(in_time))
+        .groupBy("sku", "version_no", "list_price")
+        .agg(
+            F.min_by("price_before", "sale_date").alias("previous_price"),
+            F.min("sale_date").alias("first_day"),
+            F.max("sale_date").alias("last_day"),
+            F.count("*").alias("selling_days"),
+        )
+    )

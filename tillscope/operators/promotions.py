@@ -57,13 +57,10 @@ def mailing_lists(audience_sheet: DataFrame) -> list[str]:
 
 def audience_cells(audience_sheet: DataFrame) -> DataFrame:
     """Each filled cell of the wide audience sheet as `event_name` and `email`, repeats included."""
-    cells = [
-        F.struct(F.lit(name).alias("event_name"), named(name).cast("string").alias("email"))
-        for name in mailing_lists(audience_sheet)
-    ]
-    if not cells:
+    lists = [named(name).cast("string").alias(name) for name in mailing_lists(audience_sheet)]
+    if not lists:
         return audience_sheet.sparkSession.createDataFrame([], "event_name string, email string")
-    return audience_sheet.select(F.inline(F.array(*cells))).where(F.trim("email") != "")
+    return audience_sheet.unpivot([], lists, "event_name", "email").where(F.trim("email") != "")
 
 
 def unpivot_audience(audience_sheet: DataFrame) -> DataFrame:
@@ -119,6 +116,11 @@ def promo_days(promos: DataFrame, *columns: str) -> DataFrame:
     return explode_promo_days(promos).select("event_name", *columns, F.col("event_date").alias("sale_date")).distinct()
 
 
+def mailed_offers(offers: DataFrame, audience: DataFrame) -> DataFrame:
+    """The offers of the promotions that have at least one recipient."""
+    return offers.join(audience.select("event_name").distinct(), "event_name", "left_semi")
+
+
 def offers_of(concise: DataFrame) -> DataFrame:
     """The offers behind a stored concise event master."""
     return concise.where(F.col("day_index") == 0).drop("day_index", "event_date")
@@ -129,10 +131,9 @@ def attach_audience(promos: DataFrame, audience: DataFrame) -> DataFrame:
 
     Recipients are dealt evenly over the tasks first, so the longest mailing list is multiplied out by all of them.
     """
-    promos = lookup_table(promos)
-    unmailed = promos.select("event_name").distinct().join(recipient_counts(audience), "event_name", "left_anti")
+    unmailed = promos.select("event_name").subtract(audience.select("event_name").distinct())
     recipients = spread(audience.unionByName(unmailed, allowMissingColumns=True), "event_name", "email")
-    return recipients.join(promos, "event_name").select(*map(named, promos.columns), "email")
+    return recipients.join(lookup_table(promos), "event_name").select(*map(named, promos.columns), "email")
 
 
 def event_master_verbose(offers: DataFrame, audience: DataFrame) -> DataFrame:
@@ -172,6 +173,11 @@ def first_promo_definition(offers: DataFrame) -> DataFrame:
     )
 
 
+def promoted_skus(offers: DataFrame) -> DataFrame:
+    """One row per promotion name and SKU, with a true `promoted` column for marking rows in a left join."""
+    return offers.select("event_name", "sku", F.lit(True).alias("promoted")).distinct()
+
+
 def promo_product_pairs(offers: DataFrame) -> DataFrame:
     """One row per promotion name and SKU, with the dates of the name's first usable sheet row."""
     return offers.groupBy("event_name", "sku").agg(

@@ -35,6 +35,11 @@ def daily_sales(lines: DataFrame, keys: Sequence[str] = ("sku",)) -> DataFrame:
     )
 
 
+def daily_units(lines: DataFrame) -> DataFrame:
+    """Units (`sku_qty`) for each SKU and `sale_date` with a line. The lines need not be priced."""
+    return dated_lines(lines).groupBy("sku", sale_day()).agg(total("sku_qty").alias("sku_qty"))
+
+
 def daily_revenue(tagged: DataFrame, value_column: str = "sku_revenue") -> DataFrame:
     """For each day with a line: the shop's `revenue`, and in `numevents` how many promotions sold anything."""
     by_promotions = dated_lines(tagged).groupBy("sale_date", "events").agg(F.sum(value_column).alias("revenue"))
@@ -91,3 +96,32 @@ def category_revenue_rollup(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(grain.alias("grain"), *(measure.alias(name) for name, measure in measures.items()))
         .select("grain", *levels, *measures)
     )
+
+
+def sales_anomalies(tagged: DataFrame, weeks: int = 4, max_deviation: float = 4.0) -> DataFrame:
+    """Each day's orders against the median of the same weekday in the weeks around it, with a `verdict`.
+
+    `deviation` is in standard deviations of a Poisson count. A 'low' day usually means a lost export or an outage,
+    and inflates the lift of any promotion whose baseline it falls in. A 'high' day is 'promoted' if a promotion sold.
+    """
+    days = (
+        dated_lines(tagged)
+        .groupBy("sale_date")
+        .agg(
+            F.count_distinct("transaction_id").alias("orders"),
+            F.count_if(F.col("numevents") > 0).alias("promoted_lines"),
+        )
+    )
+    same_weekday = Window.partitionBy(F.weekday("sale_date")).orderBy("sale_date").rowsBetween(-weeks, weeks)
+    deviation = (F.col("orders") - F.col("usual_orders")) / F.sqrt(F.greatest("usual_orders", F.lit(1.0)))
+    verdict = (
+        F.when(deviation < -max_deviation, "low")
+        .when(deviation <= max_deviation, "usual")
+        .when(F.col("promoted_lines") > 0, "promoted")
+        .otherwise("high")
+    )
+    return (
+        fill_daily_gaps(days)
+        .withColumn("usual_orders", F.percentile("orders", 0.5).over(same_weekday))
+        .withColumns({"deviation": deviation, "verdict": verdict})
+    )

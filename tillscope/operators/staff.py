@@ -1,5 +1,7 @@
 """Recognising the shop's own orders."""
 
+import functools
+import operator
 import re
 from dataclasses import dataclass, fields
 
@@ -13,6 +15,12 @@ MAX_RULES = 10_000
 MAX_CHAINED_SUBSTRINGS = 32
 
 
+def _contains_any(text: Column, substrings: tuple[str, ...]) -> Column:
+    if len(substrings) > MAX_CHAINED_SUBSTRINGS:
+        return text.rlike("|".join(map(re.escape, substrings)))
+    return functools.reduce(operator.or_, map(text.contains, substrings), F.lit(False))
+
+
 @dataclass(frozen=True)
 class StaffRules:
     """Literal, case-sensitive texts that mark an email or a shipping street as the shop's own.
@@ -38,13 +46,9 @@ class StaffRules:
     def matches_email(self, email: Column) -> Column:
         """Whether the email, trimmed of white space, is a staff email. Never null."""
         trimmed = strip(email)
-        hit = trimmed.isin(*self.email_equals)
-        if len(self.email_contains) > MAX_CHAINED_SUBSTRINGS:
-            hit |= trimmed.rlike("|".join(map(re.escape, self.email_contains)))
-        else:
-            for text in self.email_contains:
-                hit |= trimmed.contains(text)
-        return F.coalesce(hit, F.lit(False))
+        matches = trimmed.isin(*self.email_equals) | _contains_any(trimmed, self.email_contains)
+        # Trimming is the costly part, and only an email that holds one of the texts can match at all.
+        return F.when(_contains_any(email, self.email_contains + self.email_equals), matches).otherwise(False)
 
     def matches_street(self, street: Column) -> Column:
         """Whether the street is a staff street. Never null."""

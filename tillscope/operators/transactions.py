@@ -11,15 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions import money
-from tillscope.functions.measures import first_where
 from tillscope.functions.text import flag_wholesale
-from tillscope.operators.joins import skew_join
+from tillscope.operators.joins import lookup_table, skew_join
 from tillscope.operators.staff import NO_STAFF, StaffRules
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.sources.schemas import LINE_COLUMNS
 
 # What the shop system writes where a buyer gave no email.
 NO_EMAIL = "NotRecorded"
+# What the transaction master shows where no discount code was used.
+NO_CODE = "NONE"
 
 HEADER_COLUMNS = (
     "financial_status",
@@ -32,8 +33,10 @@ HEADER_COLUMNS = (
     "trans_taxes",
     "shipping_method",
 )
+# The header fields that only the full transaction master needs. They are picked as one value, which is faster.
+DESCRIPTIVE_COLUMNS = ("financial_status", "paid_timestamp", "fulfillment", "currency", "source", "shipping_method")
 # What an empty header field stands for. Empty taxes stay unknown.
-HEADER_DEFAULTS = {"discount_code": "NONE", "shipping_method": "UNKNOWN", "trans_discount_amount": 0}
+HEADER_DEFAULTS = {"discount_code": NO_CODE, "shipping_method": "UNKNOWN", "trans_discount_amount": 0}
 
 FILE_ORDER = ("row_seq",)
 
@@ -68,18 +71,19 @@ def dated_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("created_timestamp").isNotNull())
 
 
-def order_lines(export: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The export rows that have an order and a usable price, with their flags and gross but no header fields."""
-    return (
-        export.where(F.col("transaction_id").isNotNull() & is_priced())
-        .drop(*HEADER_COLUMNS)
-        .withColumns(
-            {
-                "sku_wholesale": flag_wholesale(F.col("item_name"), settings.wholesale_keyword),
-                "sku_free": money.flag_free(F.col("sku_baseprice"), settings.free_price_limit),
-                "line_gross": money.line_gross(),
-            }
-        )
+def order_lines(export: DataFrame, settings: Settings = DEFAULTS, file_order: Sequence[str] = FILE_ORDER) -> DataFrame:
+    """The line-level columns of the export rows that have an order and a usable price, with their two flags."""
+    return export.where(F.col("transaction_id").isNotNull() & is_priced()).select(
+        *file_order,
+        "transaction_id",
+        "email",
+        "created_timestamp",
+        "sku_qty",
+        "sku_baseprice",
+        "sku",
+        "item_name",
+        flag_wholesale(F.col("item_name"), settings.wholesale_keyword).alias("sku_wholesale"),
+        money.flag_free(F.col("sku_baseprice"), settings.free_price_limit).alias("sku_free"),
     )
 
 
@@ -88,9 +92,9 @@ def fill_header_defaults(export: DataFrame) -> DataFrame:
     return export.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in HEADER_DEFAULTS.items()})
 
 
-def order_gross_total() -> Column:
-    """Aggregate: the gross of an order's priced lines, before any of them is dropped for its email."""
-    return F.sum(F.when(is_priced(), money.line_gross()))
+def order_gross_total(gross: Column) -> Column:
+    """Aggregate: the `gross` of an order's priced lines, before any of them is dropped for its email."""
+    return F.sum(F.when(is_priced(), gross))
 
 
 def order_headers(
@@ -105,17 +109,22 @@ def order_headers(
     needs only amounts aggregates and shuffles nothing but fixed-width values.
     """
     position = F.struct(*file_order) if len(file_order) > 1 else F.col(file_order[0])
-    fields = {name: F.col(name) for name in HEADER_COLUMNS} | {
+    fields = {name: F.col(name) for name in HEADER_COLUMNS if name not in DESCRIPTIVE_COLUMNS} | {
+        "descriptive": F.struct(*DESCRIPTIVE_COLUMNS),
         "ships_free": F.col("shipping_method") == settings.free_shipping_method,
         "ships_to_staff": staff.matches_street(F.col("shipping_street")),
     }
     return (
         fill_header_defaults(export.where(F.col("transaction_id").isNotNull()))
+        .withColumn("header_position", F.when(is_header(), position))
         .groupBy("transaction_id")
         .agg(
-            *(first_where(value, is_header(), position).alias(name) for name, value in fields.items()),
-            order_gross_total().alias("order_gross"),
+            *(F.min_by(value, "header_position").alias(name) for name, value in fields.items()),
+            order_gross_total(money.line_gross()).alias("order_gross"),
+            order_gross_total(money.line_cents()).alias("order_cents"),
         )
+        .select("*", "descriptive.*")
+        .drop("descriptive")
     )
 
 
@@ -131,23 +140,22 @@ def price_lines(
     file_order: Sequence[str] = FILE_ORDER,
 ) -> DataFrame:
     """Every line of `order_lines` with its header and its part of the order's discount, tax and shipping."""
-    lines = attach_order_header(order_lines(export, settings), order_headers(export, staff, settings, file_order))
-    lines = lines.withColumns(
-        {"gross": F.col("line_gross").cast("double"), "whole": F.col("order_gross").cast("double")}
-    )
-    part = F.col("gross"), F.col("whole")
-    discount = F.col("trans_discount_amount")
-    shipping = money.shipping_borne(F.col("ships_free"), F.col("gross"), settings.free_shipping_cost)
-    return lines.withColumns(
+    lines = order_lines(export, settings, file_order)
+    gross = money.line_cents()
+    part = gross, F.col("order_cents")
+    discount = money.cents("trans_discount_amount")
+    shipping = money.shipping_borne(F.col("ships_free"), gross, settings.free_shipping_cost)
+    return attach_order_header(lines, order_headers(export, staff, settings, file_order)).withColumns(
         {
+            "line_gross": money.line_gross(),
             "sku_discount": money.allocate(discount, *part),
-            "sku_tax": money.allocate(F.col("trans_taxes"), *part),
+            "sku_tax": money.allocate(money.cents("trans_taxes"), *part),
             "sku_shipping_cost": money.allocate_shipping(shipping, *part),
             "sku_revenue": money.net_revenue(discount, shipping, *part),
             "nominal_perc_discount": money.nominal_discount_pct(discount, *part),
             "actual_perc_discount": money.actual_discount_pct(discount, shipping, *part),
         }
-    ).drop("gross", "whole")
+    )
 
 
 def drop_missing_email(lines: DataFrame) -> DataFrame:
@@ -156,7 +164,7 @@ def drop_missing_email(lines: DataFrame) -> DataFrame:
 
 
 def exclude_staff_orders(lines: DataFrame, staff: StaffRules) -> DataFrame:
-    """Leave out the lines of `price_lines` that staff bought or that were shipped to a staff street."""
+    """Leave out the lines that staff bought, and those whose order `ships_to_staff`."""
     return lines.where(~staff.matches_email(F.col("email")) & ~F.col("ships_to_staff").eqNullSafe(True))
 
 
@@ -165,7 +173,6 @@ def transaction_master(
     staff: StaffRules = NO_STAFF,
     settings: Settings = DEFAULTS,
     file_order: Sequence[str] = FILE_ORDER,
-    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Each customer line's net revenue and discount percentages. Payment status and currency play no part.
 
@@ -174,7 +181,28 @@ def transaction_master(
         staff: Which orders are the shop's own.
         settings: The shop's pricing rules.
         file_order: The columns that identify a row and say which comes first. They lead the result.
-        keep: Further line columns of the export to carry along.
     """
     lines = price_lines(export, staff, settings, file_order)
-    return exclude_staff_orders(drop_missing_email(lines), staff).select(*file_order, *LINE_COLUMNS, *keep)
+    return exclude_staff_orders(drop_missing_email(lines), staff).select(*file_order, *LINE_COLUMNS)
+
+
+def mark_staff_shipments(rows: DataFrame, export: DataFrame, staff: StaffRules) -> DataFrame:
+    """Add `ships_to_staff`, which is true if the header of a row's order names a staff street, without pricing.
+
+    Headers are looked for only in the few orders that mention such a street, so the export is not shuffled.
+    """
+    to_staff = staff.matches_street(F.col("shipping_street")).alias("ships_to_staff")
+    top_rows = export.where(is_header()).select("transaction_id", "row_seq", to_staff)
+    suspects = lookup_table(top_rows.where("ships_to_staff").select("transaction_id").distinct())
+    shipments = (
+        skew_join(top_rows, suspects, "transaction_id", "left_semi")
+        .groupBy("transaction_id")
+        .agg(F.min_by("ships_to_staff", "row_seq").alias("ships_to_staff"))
+    )
+    return skew_join(rows, lookup_table(shipments), "transaction_id", "left")
+
+
+def customer_purchases(export: DataFrame, staff: StaffRules = NO_STAFF, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows of the transaction master with only their line-level columns, for jobs that need no revenue."""
+    lines = mark_staff_shipments(drop_missing_email(order_lines(export, settings)), export, staff)
+    return exclude_staff_orders(lines, staff).drop("ships_to_staff")

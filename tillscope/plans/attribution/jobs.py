@@ -20,7 +20,7 @@ def event_conversions(
 ) -> DataFrame:
     """Store the units of promoted products that recipients bought while their promotion ran."""
     shop = Shop(spark, input_dir, settings)
-    conversions = attribution.event_conversions(shop.lines, shop.offers, shop.audience)
+    conversions = attribution.event_conversions(shop.purchases, shop.offers, shop.audience)
     return publish(conversions, output_dir, "event_conversions")
 
 
@@ -49,4 +49,4 @@ def discount_code_usage(spark: SparkSession, input_dir: str, settings: Settings
 def promo_overlaps(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the promotions that ran on the same product on the same day, with the units and recipients they share."""
     shop = Shop(spark, input_dir, settings)
-    return attribution.promo_overlaps(shop.lines, shop.offers, shop.audience)
+    return attribution.promo_overlaps(shop.purchases, shop.offers, shop.audience)

@@ -1,5 +1,6 @@
 WITH bought AS (
-    SELECT p.event_name, t.email, sku_revenue, s.sku IS NOT NULL AS promoted, lower(discount_code) = lower(code) AS coded
+    SELECT p.event_name, t.email, sku_revenue, s.sku IS NOT NULL AS promoted,
+        lower(discount_code) = lower(code) AS coded
     FROM first_promo_definition p
     JOIN audience_unpivot a USING (event_name)
     JOIN transaction_master t ON t.email = a.email AND created_timestamp::DATE BETWEEN start_date AND end_date

@@ -14,11 +14,12 @@ SELECT * FROM stream_promo_conversions WHERE row_seq IN (SELECT row_seq FROM tra
 def tag_sales_with_promos(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each sold line's SKU and time, with the promotions that they match."""
     shop = Shop(spark, input_dir)
-    lines = shop.lines.select("row_seq", "sku", "created_timestamp")
+    lines = shop.purchases.select("row_seq", "sku", "created_timestamp")
     return attribution.tag_sales_with_promos(lines, promotions.active_promos(shop.offers))
 
 
 def match_conversions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each line that counts as a conversion, once for every promotion that is credited with it."""
     shop = Shop(spark, input_dir)
-    return attribution.match_conversions(shop.lines, shop.offers, shop.audience).select(*attribution.CONVERSION_COLUMNS)
+    matches = attribution.match_conversions(shop.purchases, shop.offers, shop.audience)
+    return matches.select(*attribution.CONVERSION_COLUMNS)

@@ -12,11 +12,11 @@ from tillscope.shop import Shop
 
 
 def _sku_baskets(shop: Shop) -> DataFrame:
-    return baskets.basket_items(shop.lines, shop.catalog, "sku")
+    return baskets.basket_items(shop.purchases, shop.catalog, "sku")
 
 
 def _strong_sku_rules(shop: Shop) -> DataFrame:
-    return baskets.strong_rules(baskets.basket_correlations(shop.lines, shop.catalog, "sku"), shop.settings)
+    return baskets.strong_rules(baskets.basket_correlations(shop.purchases, shop.catalog, "sku"), shop.settings)
 
 
 def basket_correlations(
@@ -24,7 +24,7 @@ def basket_correlations(
 ) -> DataFrame:
     """Store, for each pair of product groups, how often an order with one also holds the other."""
     shop = Shop(spark, input_dir, settings)
-    rules = baskets.basket_correlations(shop.lines, shop.catalog, settings.hierarchy_level)
+    rules = baskets.basket_correlations(shop.purchases, shop.catalog, settings.hierarchy_level)
     return publish(rules, output_dir, "basket_correlations")
 
 
@@ -34,28 +34,28 @@ def gap_opportunities(
     """Store the pair table and, from it, the customers who bought one group but never its usual companion."""
     shop = Shop(spark, input_dir, settings)
     output_dir = output_folder(spark, output_dir)
-    rules = baskets.basket_correlations(shop.lines, shop.catalog, settings.hierarchy_level)
+    rules = baskets.basket_correlations(shop.purchases, shop.catalog, settings.hierarchy_level)
     rules = publish(rules, output_dir, "basket_correlations")
-    gaps = cross_sell.gap_opportunities(rules, shop.lines, shop.catalog, shop.customers, settings)
+    gaps = cross_sell.gap_opportunities(rules, shop.purchases, shop.catalog, shop.customers, settings)
     return publish(gaps, output_dir, "gap_opportunities")
 
 
 def sku_basket_correlations(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find, for each pair of SKUs, how often an order with one also holds the other."""
     shop = Shop(spark, input_dir, settings)
-    return baskets.basket_correlations(shop.lines, shop.catalog, "sku")
+    return baskets.basket_correlations(shop.purchases, shop.catalog, "sku")
 
 
 def strong_rules(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Select the strong cross-sell rules between categories, brands and SKUs, and show how far they beat chance."""
     shop = Shop(spark, input_dir, settings)
-    return baskets.strong_rules_by_level(shop.lines, shop.catalog, settings)
+    return baskets.strong_rules_by_level(shop.purchases, shop.catalog, settings)
 
 
 def sku_gap_opportunities(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Suggest up to three products to each customer from the strong SKU rules, with a description of each."""
     shop = Shop(spark, input_dir, settings)
-    return cross_sell.sku_gap_opportunities(_strong_sku_rules(shop), shop.lines, shop.catalog, shop.products)
+    return cross_sell.sku_gap_opportunities(_strong_sku_rules(shop), shop.purchases, shop.catalog, shop.products)
 
 
 def cross_sell_backtest(
@@ -63,7 +63,7 @@ def cross_sell_backtest(
 ) -> DataFrame:
     """Test the rules on history: did their targets later buy the suggested category more often than others?"""
     shop = Shop(spark, input_dir, settings)
-    return cross_sell.cross_sell_backtest(shop.lines, shop.catalog, cutoff, settings)
+    return cross_sell.cross_sell_backtest(shop.purchases, shop.catalog, cutoff, settings)
 
 
 def cross_sell_chains(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -79,7 +79,7 @@ def product_affinity_rank(spark: SparkSession, input_dir: str, settings: Setting
 def frequent_sku_sets(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find all sets of products, of any size, that are often bought together, as candidates for bundles."""
     shop = Shop(spark, input_dir, settings)
-    return baskets.frequent_sku_sets(shop.lines, shop.catalog, settings)
+    return baskets.frequent_sku_sets(shop.purchases, shop.catalog, settings)
 
 
 def approx_frequent_pairs(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

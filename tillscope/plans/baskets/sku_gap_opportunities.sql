@@ -7,7 +7,8 @@ WITH owned AS (
     QUALIFY row_number() OVER (PARTITION BY email, dep_item ORDER BY confidence DESC, cross_count DESC, ind_item) = 1
 )
 SELECT email,
-    (row_number() OVER (PARTITION BY email ORDER BY confidence DESC, cross_count DESC, dep_item))::INT AS suggestion_rank,
+    (row_number() OVER (PARTITION BY email ORDER BY confidence DESC, cross_count DESC, dep_item))::INT
+        AS suggestion_rank,
     dep_item, ind_item, cross_count, confidence, hier1_type, product_line, common_text_desc
 FROM best_rules JOIN product_catalog c ON c.sku = dep_item LEFT JOIN product_master p ON p.sku = dep_item
 QUALIFY suggestion_rank <= 3

@@ -26,7 +26,7 @@ DROP_ALREADY_BOUGHT_SQL = "SELECT * EXCLUDE (owned) FROM cross_sell_candidates W
 def basket_items(spark: SparkSession, input_dir: str) -> DataFrame:
     """The categories in each order's basket."""
     shop = Shop(spark, input_dir)
-    return baskets.basket_items(shop.lines, shop.catalog, shop.settings.hierarchy_level)
+    return baskets.basket_items(shop.purchases, shop.catalog, shop.settings.hierarchy_level)
 
 
 def pair_counts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def item_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 def customer_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """The categories that each customer has ever bought."""
     shop = Shop(spark, input_dir)
-    return cross_sell.customer_groups(shop.lines, shop.catalog, shop.settings.hierarchy_level)
+    return cross_sell.customer_groups(shop.purchases, shop.catalog, shop.settings.hierarchy_level)
 
 
 def cross_sell_candidates(spark: SparkSession, input_dir: str) -> DataFrame:

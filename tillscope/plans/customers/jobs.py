@@ -20,13 +20,13 @@ def customer_master(
 def customer_sales_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each customer their number of orders and the time of their latest purchase."""
     shop = Shop(spark, input_dir)
-    return customers.customer_sales_stats(shop.lines, shop.catalog)
+    return customers.customer_sales_stats(shop.purchases, shop.catalog)
 
 
 def customer_category_stats(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each customer their order count and latest purchase, and their number of orders in each category."""
     shop = Shop(spark, input_dir, settings)
-    return customers.customer_category_stats(shop.lines, shop.catalog, settings)
+    return customers.customer_category_stats(shop.purchases, shop.catalog, settings)
 
 
 def customer_line_pivot(
@@ -34,7 +34,7 @@ def customer_line_pivot(
 ) -> DataFrame:
     """Store each customer's orders with a column for every brand that sold, and return the table's cells as rows."""
     shop = Shop(spark, input_dir)
-    counts = materialize(customers.group_order_counts(shop.lines, shop.catalog, level))
+    counts = materialize(customers.group_order_counts(shop.purchases, shop.catalog, level))
     columns = customers.transcount_columns(customers.discover_groups(counts, level))
     wide = publish(customers.orders_by_group(counts, level, columns), output_dir, "customer_line_pivot")
     return customers.pivot_cells(wide, level, columns)
@@ -60,6 +60,12 @@ def customer_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame
     return identity.customer_identity_clusters(Shop(spark, input_dir).export)
 
 
+def resolved_customers(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Total the orders and revenue of each person across all their emails, and pick the email to write to."""
+    shop = Shop(spark, input_dir, settings)
+    return identity.resolved_customers(shop.lines, identity.customer_identity_clusters(shop.export))
+
+
 def customer_address_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Keep every billing address of each customer with the time during which it was in use."""
     return identity.customer_address_history(Shop(spark, input_dir).export)
@@ -67,7 +73,7 @@ def customer_address_history(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score every customer from 1 to 5 on recency, frequency and spend, relative to all customers."""
-    return loyalty.customer_rfm_scores(Shop(spark, input_dir, settings).lines)
+    return loyalty.customer_rfm_scores(Shop(spark, input_dir, settings).purchases)
 
 
 def cohort_retention(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -78,10 +84,10 @@ def cohort_retention(spark: SparkSession, input_dir: str, settings: Settings = D
 def repurchase_intervals(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how long customers take to buy a category again, for timing refill reminders."""
     shop = Shop(spark, input_dir, settings)
-    return loyalty.repurchase_intervals(shop.lines, shop.catalog)
+    return loyalty.repurchase_intervals(shop.purchases, shop.catalog)
 
 
 def next_purchase_transitions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find which category customers buy in their next order after each category, for follow-up offers."""
     shop = Shop(spark, input_dir, settings)
-    return loyalty.next_purchase_transitions(shop.lines, shop.catalog, settings.hierarchy_level)
+    return loyalty.next_purchase_transitions(shop.purchases, shop.catalog, settings.hierarchy_level)

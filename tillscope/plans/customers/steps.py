@@ -17,7 +17,7 @@ ORDERS_BY_GROUP_SQL = "SELECT * EXCLUDE (tot_trans_count, last_trans_date) FROM
 def qualifying_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     """The export rows that describe customers: all rows of the orders with a retail line."""
     shop = Shop(spark, input_dir)
-    return customers.qualifying_orders(shop.export, shop.lines).select(*shop.export.columns)
+    return customers.qualifying_orders(shop.export, shop.purchases).select(*shop.export.columns)
 
 
 def customer_spend(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -33,17 +33,17 @@ def customer_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 def customer_order_count(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each customer's number of orders."""
     shop = Shop(spark, input_dir)
-    return customers.customer_sales_stats(shop.lines, shop.catalog).select("email", "tot_trans_count")
+    return customers.customer_sales_stats(shop.purchases, shop.catalog).select("email", "tot_trans_count")
 
 
 def last_purchase(spark: SparkSession, input_dir: str) -> DataFrame:
     """The time of each customer's latest order."""
     shop = Shop(spark, input_dir)
-    return customers.customer_sales_stats(shop.lines, shop.catalog).select("email", "last_trans_date")
+    return customers.customer_sales_stats(shop.purchases, shop.catalog).select("email", "last_trans_date")
 
 
 def orders_by_group(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each customer's number of orders in every category."""
     shop = Shop(spark, input_dir)
-    counts = customers.group_order_counts(shop.lines, shop.catalog, "hier1_type")
+    counts = customers.group_order_counts(shop.purchases, shop.catalog, "hier1_type")
     return customers.orders_by_group(counts, "hier1_type", customers.transcount_columns(shop.settings.categories))

@@ -47,7 +47,8 @@ def promo_master_resume(
     restarted = ScopedLift(summary, offers, folder, inputs, settings)
     restarted.run_unfinished(scopes)
     restarted.run_scope(first_name, first_scope)
-    return restarted.report.read().select(*lift.PAIR, "start_date", "end_date", *lift.LIFT_COLUMNS, *lift.OVERLAP_COLUMNS)
+    report = restarted.report.read()
+    return report.select(*lift.PAIR, "start_date", "end_date", *lift.LIFT_COLUMNS, *lift.OVERLAP_COLUMNS)
 
 
 def promo_period_report(
@@ -71,16 +72,16 @@ def sku_discount_depth(spark: SparkSession, input_dir: str, settings: Settings =
 def promo_clean_baseline_lift(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure lift against the nearby days on which no promotion covered the product."""
     shop = Shop(spark, input_dir, settings)
-    return effects.clean_baseline_lift(shop.lines, shop.offers)
+    return effects.clean_baseline_lift(shop.purchases, shop.offers)
 
 
 def promo_cannibalization(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show whether a promotion grew sales or only drew them from the rest of its category."""
     shop = Shop(spark, input_dir, settings)
-    return effects.cannibalization(shop.lines, shop.offers, shop.catalog, settings.baseline_days)
+    return effects.cannibalization(shop.purchases, shop.offers, shop.catalog, settings.baseline_days)
 
 
 def promo_recipient_uplift(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate each mailing's own effect, with the customers who did not get it as the control group."""
     shop = Shop(spark, input_dir, settings)
-    return effects.recipient_uplift(shop.lines, shop.offers, shop.audience)
+    return effects.recipient_uplift(shop.purchases, shop.offers, shop.audience)

@@ -5,8 +5,10 @@ WITH periods AS (
 ), measured AS (
     SELECT event_name, p.sku, period,
         coalesce(sum(sku_qty), 0) / (hi - lo + 1) AS qty, coalesce(sum(sku_revenue), 0) / (hi - lo + 1) AS rev,
-        coalesce(trunc(round(quantile_cont(nominal_perc_discount, 0.9) FILTER (sku_free = 0), 1)), 0)::BIGINT AS nominal,
-        coalesce(trunc(round(quantile_cont(actual_perc_discount, 0.9) FILTER (sku_free = 0), 1)), 0)::BIGINT AS actual
+        coalesce(trunc(round(quantile_cont(nominal_perc_discount, 0.9) FILTER (sku_free = 0), 1)), 0)::BIGINT
+            AS nominal,
+        coalesce(trunc(round(quantile_cont(actual_perc_discount, 0.9) FILTER (sku_free = 0), 1)), 0)::BIGINT
+            AS actual
     FROM periods p LEFT JOIN transaction_master t ON t.sku = p.sku AND created_timestamp::DATE BETWEEN lo AND hi
     GROUP BY event_name, p.sku, period, lo, hi
 )

@@ -18,7 +18,7 @@ def transaction_master(
 
 
 def line_tax_allocation(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Split every order's discount, tax and shipping cost over its lines, staff and anonymous ones too, for the books."""
+    """Split every order's discount, tax and shipping cost over all its lines, whoever bought, for the books."""
     lines = transactions.price_lines(Shop(spark, input_dir).export, settings=settings)
     amounts = ["line_gross", "order_gross", "sku_discount", "sku_tax", "sku_shipping_cost"]
     return lines.select("row_seq", "transaction_id", "sku", *amounts)

@@ -82,8 +82,7 @@ def line_gross(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def order_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """The export rows that can be priced, before any header field is attached."""
-    line = ["transaction_id", "email", "created_timestamp", "sku_qty", "sku_baseprice", "sku"]
-    return transactions.order_lines(Shop(spark, input_dir).export).select("row_seq", *line, "sku_wholesale", "sku_free")
+    return transactions.order_lines(Shop(spark, input_dir).export).drop("item_name")
 
 
 def fill_header_defaults(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -148,9 +147,7 @@ def drop_missing_email(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def exclude_staff_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     """The lines that are left once the shop's own are gone as well."""
-    shop = Shop(spark, input_dir)
-    lines = transactions.drop_missing_email(transactions.price_lines(shop.export, shop.staff))
-    return transactions.exclude_staff_orders(lines, shop.staff).select("row_seq", "transaction_id", "email")
+    return Shop(spark, input_dir).purchases.select("row_seq", "transaction_id", "email")
 
 
 def retail_lines(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,5 +1,9 @@
-"""Where jobs put what they store."""
+"""Storing the results of jobs."""
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.sources.scratch import new_folder
@@ -14,3 +18,13 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def publish(table: DataFrame, output_dir: str | None, name: str, file_format: str = "parquet") -> DataFrame:
     """Store `table` as `<output_dir>/<name>`, replacing any earlier one, and return it as stored."""
     return write_table(table, f"{output_folder(table.sparkSession, output_dir)}/{name}", file_format)
+
+
+def concurrently(spark: SparkSession, store: Callable[[str], DataFrame], names: Sequence[str]) -> dict[str, DataFrame]:
+    """Store independent tables side by side, so that the small stages of one do not leave the cluster idle.
+
+    If one fails, the others are still finished before its error is raised.
+    """
+    with ThreadPoolExecutor(len(names)) as pool:
+        futures = {name: pool.submit(inheritable_thread_target(spark)(store), name) for name in names}
+    return {name: future.result() for name, future in futures.items()}

@@ -31,7 +31,7 @@ def product_category_model(
 
 def repeat_purchase_model(spark: SparkSession, input_dir: str, cutoff: date = date(2024, 10, 1)) -> DataFrame:
     """Predict which customers will order again within 90 days, so that the others can be won back."""
-    return propensity.repeat_purchase_scores(Shop(spark, input_dir).lines, cutoff)
+    return propensity.repeat_purchase_scores(Shop(spark, input_dir).purchases, cutoff)
 
 
 def promo_response_model(
@@ -39,7 +39,7 @@ def promo_response_model(
 ) -> DataFrame:
     """Learn from past mailings which recipients buy a promoted product, and score the later mailings."""
     shop = Shop(spark, input_dir, settings)
-    return propensity.promo_response_scores(shop.lines, shop.offers, shop.audience, cutoff)
+    return propensity.promo_response_scores(shop.purchases, shop.offers, shop.audience, cutoff)
 
 
 def promo_uplift_targeting(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -59,18 +59,18 @@ def sku_recommendations(
 ) -> DataFrame:
     """Suggest ten products to every customer, from what all customers bought before the cut-off."""
     shop = Shop(spark, input_dir, settings)
-    return recommendations.recommend_skus(retail_lines(shop.lines).where(sale_day() < F.lit(cutoff)), shop.catalog)
+    return recommendations.recommend_skus(retail_lines(shop.purchases).where(sale_day() < F.lit(cutoff)), shop.catalog)
 
 
 def similar_customers(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find for each established customer another with nearly the same purchases, to seed lookalike audiences."""
     shop = Shop(spark, input_dir, settings)
-    return similarity.similar_customers(customer_groups(retail_lines(shop.lines), shop.catalog, "sku"))
+    return similarity.similar_customers(customer_groups(retail_lines(shop.purchases), shop.catalog, "sku"))
 
 
 def customer_segments(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn five customer segments from recency, frequency and spend, for choosing promotion audiences."""
-    return segments.customer_segments(customer_rfm(Shop(spark, input_dir, settings).lines))
+    return segments.customer_segments(customer_rfm(Shop(spark, input_dir, settings).purchases))
 
 
 def sku_demand_forecast(
@@ -78,13 +78,19 @@ def sku_demand_forecast(
 ) -> DataFrame:
     """Forecast four weeks of daily retail units for every catalog product, knowing the promotion plan."""
     shop = Shop(spark, input_dir, settings)
-    return demand.demand_forecast(shop.lines, shop.catalog, shop.offers, cutoff)
+    return demand.demand_forecast(shop.purchases, shop.catalog, shop.offers, cutoff)
 
 
 def baseline_demand_model(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn what each product would sell on each day without a promotion, as a better baseline for lift."""
     shop = Shop(spark, input_dir, settings)
-    return demand.baseline_demand(shop.lines, shop.catalog, shop.offers)
+    return demand.baseline_demand(shop.purchases, shop.catalog, shop.offers)
+
+
+def promo_scorecard(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Score each promotion by the units that it added over the learned baseline, less the dip that followed it."""
+    shop = Shop(spark, input_dir, settings)
+    return demand.promo_scorecard(demand.baseline_demand(shop.purchases, shop.catalog, shop.offers), shop.offers)
 
 
 def discount_sensitivity(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import products, transactions
+from tillscope.operators import products
 from tillscope.plans.output import publish
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
@@ -17,18 +17,21 @@ def product_master(
 
 def best_selling_names(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Name and classify each SKU by the item name under which it sold most, instead of the first one seen."""
-    shop = Shop(spark, input_dir)
-    named_lines = transactions.transaction_master(shop.export, shop.staff, settings, keep=["item_name"])
-    return products.best_selling_names(named_lines, settings)
+    return products.best_selling_names(Shop(spark, input_dir, settings).purchases, settings)
 
 
 def product_sizes(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read each product's pack size from its name, to compare prices per unit of size."""
     shop = Shop(spark, input_dir, settings)
-    return products.product_sizes(shop.products, shop.lines)
+    return products.product_sizes(shop.products, shop.purchases)
 
 
 def catalog_overrides(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Lay the hand-kept catalog over the keyword categories, and show where they disagree or a SKU is missing."""
     shop = Shop(spark, input_dir, settings)
-    return products.catalog_overrides(shop.products, shop.catalog, shop.lines, settings)
+    return products.catalog_overrides(shop.products, shop.catalog, shop.purchases, settings)
+
+
+def sku_price_history(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rebuild each product's list prices over time, to see whether a price change coincided with a promotion."""
+    return products.sku_price_history(Shop(spark, input_dir, settings).purchases)

@@ -50,6 +50,6 @@ def product_family(spark: SparkSession, input_dir: str) -> DataFrame:
 def attach_product_group(spark: SparkSession, input_dir: str) -> DataFrame:
     """The catalog entry of each sold line that has one."""
     shop = Shop(spark, input_dir)
-    return products.attach_product_group(shop.lines.select("row_seq", "sku"), shop.catalog).select(
+    return products.attach_product_group(shop.purchases.select("row_seq", "sku"), shop.catalog).select(
         "row_seq", *map(text.named, shop.catalog.columns)
     )

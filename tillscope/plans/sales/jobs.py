@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import series, sketches
+from tillscope.operators import attribution, series, sketches
 from tillscope.plans.output import publish
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
@@ -29,10 +29,16 @@ def category_revenue_rollup(spark: SparkSession, input_dir: str, settings: Setti
 def approx_distinct_buyers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a mergeable summary of each category's buyers per month, and estimate buyers at every level from it."""
     shop = Shop(spark, input_dir)
-    stored = publish(sketches.buyer_sketches(shop.lines, shop.catalog), output_dir, "buyer_sketches")
+    stored = publish(sketches.buyer_sketches(shop.purchases, shop.catalog), output_dir, "buyer_sketches")
     return sketches.distinct_buyers(stored)
 
 
 def approx_order_value_quantiles(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate each month's median and tail of order value, and the depth of its order discounts."""
     return sketches.order_value_quantiles(Shop(spark, input_dir, settings).lines)
+
+
+def sales_anomalies(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Flag the days with far fewer or more orders than usual, to catch lost exports before they distort a baseline."""
+    shop = Shop(spark, input_dir, settings)
+    return series.sales_anomalies(attribution.sales_and_events(shop.purchases, shop.offers))

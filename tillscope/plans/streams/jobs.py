@@ -1,7 +1,7 @@
 """Jobs that replay a stored table through a stream and return the table that the stream has built.
 
-Each one works in `<output_dir>/<job name>`, which must be new. It leaves a feed folder, a checkpoint and the table
-there, so that a live stream can take over from the backfill.
+Each one keeps a feed folder, a checkpoint and its table in `<output_dir>/<job name>`. Run again with the same
+`output_dir`, it resumes where it stopped and also takes in any files that were added to the feed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscope.operators.baskets import rule_confidence
 from tillscope.operators.joins import lookup_table
 from tillscope.operators.promotions import promo_days
-from tillscope.plans.output import output_folder, publish
+from tillscope.operators.transactions import HEADER_COLUMNS
+from tillscope.plans.output import output_folder
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
 from tillscope.sources.versioned import AppendTable, MergeTable
 from tillscope.streaming import operators as streams
 from tillscope.streaming.feeds import replay
 
+LINE_FEED = ("row_seq", "transaction_id", "email", "created_timestamp", "sku_qty", "sku_baseprice", "sku")
+
 
 def stream_transaction_master(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -24,7 +27,8 @@ def stream_transaction_master(
     shop, folder = Shop(spark, input_dir), f"{output_folder(spark, output_dir)}/stream_transaction_master"
     received = AppendTable(spark, f"{folder}/received")
     master = MergeTable(spark, f"{folder}/table", ["transaction_id"])
-    replay(shop.export, lambda feed: streams.keep_transaction_master(feed, received, master, shop.staff, settings), folder)
+    rows = shop.export.select(*LINE_FEED, "item_name", "subtotal", "shipping_street", *HEADER_COLUMNS)
+    replay(rows, lambda feed: streams.keep_transaction_master(feed, received, master, shop.staff, settings), folder)
     return master.read()
 
 
@@ -32,7 +36,8 @@ def stream_weekly_demand(spark: SparkSession, input_dir: str, output_dir: str |
     """Watch demand per product over sliding seven-day windows while orders stream in."""
     folder = f"{output_folder(spark, output_dir)}/stream_weekly_demand"
     windows = MergeTable(spark, f"{folder}/table", ["sku", "window_start"])
-    replay(Shop(spark, input_dir).export, lambda feed: streams.keep_weekly_demand(feed, windows), folder)
+    rows = Shop(spark, input_dir).export.select(*LINE_FEED)
+    replay(rows, lambda feed: streams.keep_weekly_demand(feed, windows), folder)
     return windows.read()
 
 
@@ -43,7 +48,8 @@ def stream_promo_conversions(
     shop, folder = Shop(spark, input_dir, settings), f"{output_folder(spark, output_dir)}/stream_promo_conversions"
     offered_days, audience = lookup_table(promo_days(shop.offers, "sku")), lookup_table(shop.audience)
     conversions = AppendTable(spark, f"{folder}/table")
-    replay(shop.export, lambda feed: streams.emit_promo_conversions(feed, offered_days, audience, conversions), folder)
+    rows = shop.export.select(*LINE_FEED)
+    replay(rows, lambda feed: streams.emit_promo_conversions(feed, offered_days, audience, conversions), folder)
     return conversions.read()
 
 
@@ -51,8 +57,7 @@ def stream_customer_stats(spark: SparkSession, input_dir: str, output_dir: str |
     """Keep each customer's order count and latest purchase current from a stream of priced lines."""
     shop, folder = Shop(spark, input_dir), f"{output_folder(spark, output_dir)}/stream_customer_stats"
     stats = MergeTable(spark, f"{folder}/table", ["email"])
-    lines = publish(shop.lines, folder, "transaction_master")
-    replay(lines, lambda feed: streams.keep_customer_stats(feed, shop.catalog, stats), folder)
+    replay(shop.lines, lambda feed: streams.keep_customer_stats(feed, shop.catalog, stats), folder)
     return stats.read()
 
 
@@ -60,7 +65,8 @@ def stream_order_status(spark: SparkSession, input_dir: str, output_dir: str | N
     """Track the current state of every changed order from follow-up exports that repeat and arrive out of order."""
     folder = f"{output_folder(spark, output_dir)}/stream_order_status"
     orders = MergeTable(spark, f"{folder}/table", ["transaction_id"])
-    replay(Shop(spark, input_dir).reexports, lambda feed: streams.keep_order_status(feed, orders), folder)
+    rows = Shop(spark, input_dir).reexports.select(*streams.ORDER_STATUS_FEED)
+    replay(rows, lambda feed: streams.keep_order_status(feed, orders), folder)
     return streams.order_status(orders)
 
 
@@ -70,6 +76,5 @@ def stream_basket_correlations(
     """Keep the pair counts of product groups current as baskets fill up in a stream, and give their confidences."""
     shop, folder = Shop(spark, input_dir, settings), f"{output_folder(spark, output_dir)}/stream_basket_correlations"
     pairs = MergeTable(spark, f"{folder}/table", ["ind_item", "dep_item"])
-    lines = publish(shop.lines, folder, "transaction_master")
-    replay(lines, lambda feed: streams.keep_pair_counts(feed, shop.catalog, pairs, settings.hierarchy_level), folder)
+    replay(shop.lines, lambda feed: streams.keep_pair_counts(feed, shop.catalog, pairs, settings), folder)
     return rule_confidence(pairs.read())

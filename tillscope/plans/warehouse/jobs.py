@@ -1,85 +1,23 @@
-"""The two entry points of the nightly batch: build the master tables, then export the reports over them."""
+"""The entry points of the nightly batch: build the master tables, then export what other tools need."""
 
 import functools
-from collections.abc import Callable, Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillscope.functions.measures import total
-from tillscope.operators import attribution, baskets, cross_sell, lift, products, promotions, series
-from tillscope.operators.customers import transcount_columns
-from tillscope.plans.output import output_folder, publish
+from tillscope.plans.output import concurrently, output_folder, publish
+from tillscope.plans.warehouse.masters import MASTER_TABLES, describe_master, store_masters
+from tillscope.plans.warehouse.reports import REPORTS, describe_report, read_masters
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
-from tillscope.sources import files
-from tillscope.sources.progress import Run
-from tillscope.sources.schemas import LONG, MASTERS, schema_of
-from tillscope.sources.tables import read_master_table
 
-MASTER_INPUTS = ("order_export", "staff_rules", "promo_sheet", "promo_products", "product_catalog", "audience_sheet")
 
-# How each master table is made, in building order.
-MASTER_TABLES: dict[str, Callable[[Shop], DataFrame]] = {
-    "transaction_master": lambda shop: shop.lines,
-    "product_master": lambda shop: products.sort_catalog(shop.products),
-    "customer_master": lambda shop: shop.customers,
-    "event_master_verbose": lambda shop: promotions.event_master_verbose(shop.offers, shop.audience),
-    "event_master_concise": lambda shop: promotions.event_master_concise(shop.offers, shop.audience),
-    "sales_and_events": lambda shop: shop.tagged_lines,
-    "event_conversions": lambda shop: attribution.event_conversions(shop.lines, shop.offers, shop.audience),
-}
-
-
-class Report(NamedTuple):
-    """The stored masters that a report reads, and the column whose sum serves as its check total."""
-
-    masters: tuple[str, ...]
-    check_column: str
-
-
-REPORTS = {
-    "promo_master": Report(("transaction_master", "event_master_concise"), "during_daily_rev"),
-    "sales_series": Report(("sales_and_events",), "revenue"),
-    "basket_correlations": Report(("transaction_master",), "confidence"),
-    "gap_opportunities": Report(("transaction_master", "customer_master"), "confidence"),
-}
-
-
-def _chosen(wanted: Sequence[str], known: Iterable[str]) -> list[str]:
+def _chosen(wanted: Sequence[str], known: Collection[str]) -> list[str]:
     if not wanted or set(wanted) - set(known):
         raise ValueError(f"Choose one or more of {', '.join(known)}, not {list(wanted)}")
     return [name for name in known if name in wanted]
 
 
-def _store_masters(shop: Shop, folder: str, tables: Sequence[str]) -> dict[str, DataFrame]:
-    names = _chosen(tables, MASTER_TABLES)
-    for name in MASTER_INPUTS:
-        shop.read(name)
-    run = Run(shop.spark, f"{folder}/_runs/master_tables", shop.stamp(MASTER_INPUTS))
-    stored = {}
-    for name in names:
-        if run.is_done(name) and files.is_complete(shop.spark, f"{folder}/{name}"):
-            stored[name] = shop.spark.read.parquet(f"{folder}/{name}")
-        else:
-            stored[name] = publish(MASTER_TABLES[name](shop), folder, name)
-            run.mark_done(name)
-        if name == "transaction_master":
-            shop.lines = stored[name]
-    run.finish()
-    return stored
-
-
-def _describe_master(name: str, table: DataFrame) -> DataFrame:
-    distinct_counts = [
-        (F.count_distinct(column) if column in table.columns else F.lit(None).cast("long")).alias(f"{column}_count")
-        for column in ("sku", "email")
-    ]
-    return table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), *distinct_counts)
-
-
 def build_master_tables(
     spark: SparkSession,
     input_dir: str,
@@ -92,8 +30,9 @@ def build_master_tables(
     All inputs are checked before anything is written. A table counts only once it is complete. After a stop, a run
     with the same inputs and settings builds just the missing tables; any other run replaces them all.
     """
-    stored = _store_masters(Shop(spark, input_dir, settings), output_folder(spark, output_dir), tables)
-    return functools.reduce(DataFrame.union, (_describe_master(name, table) for name, table in stored.items()))
+    shop, folder = Shop(spark, input_dir, settings), output_folder(spark, output_dir)
+    stored = store_masters(shop, folder, _chosen(tables, MASTER_TABLES))
+    return functools.reduce(DataFrame.union, (describe_master(name, table) for name, table in stored.items()))
 
 
 def run_analyses(
@@ -109,50 +48,15 @@ def run_analyses(
     The reports read the masters that `build_master_tables` stored in `masters_dir`, and only the catalog from
     `input_dir`. Without a `masters_dir`, the masters that they need are stored in the shared working space first.
     """
-    shop = Shop(spark, input_dir, settings)
+    shop, folder = Shop(spark, input_dir, settings), output_folder(spark, output_dir)
     names = _chosen(reports, REPORTS)
     needed = sorted({master for name in names for master in REPORTS[name].masters})
     if masters_dir is None:
         masters_dir = output_folder(spark, None)
-        _store_masters(shop, masters_dir, needed)
-    masters = {name: _read_master(shop, masters_dir, name) for name in needed}
-    exported: dict[str, DataFrame] = {}
-
-    def rules() -> DataFrame:
-        return baskets.basket_correlations(masters["transaction_master"], shop.catalog, settings.hierarchy_level)
-
-    def promo_master() -> DataFrame:
-        offers = promotions.offers_of(masters["event_master_concise"])
-        return lift.promo_master(masters["transaction_master"], offers, settings)
-
-    def gaps() -> DataFrame:
-        pairs = exported["basket_correlations"] if "basket_correlations" in exported else rules()
-        lines, customer_master = masters["transaction_master"], masters["customer_master"]
-        return cross_sell.gap_opportunities(pairs, lines, shop.catalog, customer_master, settings)
-
-    builders = {
-        "promo_master": promo_master,
-        "sales_series": lambda: series.sales_series(masters["sales_and_events"]),
-        "basket_correlations": rules,
-        "gap_opportunities": gaps,
-    }
-    output_dir = output_folder(spark, output_dir)
-    for name in names:
-        exported[name] = publish(builders[name](), output_dir, name, "csv")
-    return functools.reduce(DataFrame.union, (_describe_report(name, report) for name, report in exported.items()))
-
-
-def _read_master(shop: Shop, folder: str, name: str) -> DataFrame:
-    schema = MASTERS[name]
-    if name == "customer_master":
-        pivoted = schema_of(**dict.fromkeys(transcount_columns(shop.settings.categories).values(), LONG))
-        schema = StructType([*schema, *pivoted])
-    return read_master_table(shop.spark, f"{folder}/{name}", schema)
-
-
-def _describe_report(name: str, report: DataFrame) -> DataFrame:
-    check_total = total(REPORTS[name].check_column).alias("check_total")
-    return report.agg(F.lit(name).alias("report_name"), F.count("*").alias("row_count"), check_total)
+        store_masters(shop, masters_dir, needed)
+    masters = read_masters(shop, masters_dir, needed)
+    exported = concurrently(spark, lambda name: publish(REPORTS[name].build(shop, masters), folder, name, "csv"), names)
+    return functools.reduce(DataFrame.union, (describe_report(name, report) for name, report in exported.items()))
 
 
 def master_csv_round_trip(

@@ -73,6 +73,11 @@ class Shop:
         """The transaction master."""
         return transactions.transaction_master(self.export, self.staff, self.settings)
 
+    @cached_property
+    def purchases(self) -> DataFrame:
+        """The rows of the transaction master without prices or header fields, which are much cheaper to get."""
+        return transactions.customer_purchases(self.export, self.staff, self.settings)
+
     @cached_property
     def products(self) -> DataFrame:
         """The product master."""
@@ -81,7 +86,7 @@ class Shop:
     @cached_property
     def customers(self) -> DataFrame:
         """The customer master."""
-        return customers.customer_master(self.export, self.lines, self.catalog, self.settings)
+        return customers.customer_master(self.export, self.purchases, self.catalog, self.settings)
 
     @cached_property
     def audience(self) -> DataFrame:
@@ -96,7 +101,8 @@ class Shop:
     @cached_property
     def offers(self) -> DataFrame:
         """One row per usable row of the promotion sheet and SKU that it covers."""
-        return promotions.attach_promo_products(promotions.scheduled_promos(self.promo_sheet, self.settings), self.scope)
+        scheduled = promotions.scheduled_promos(self.promo_sheet, self.settings)
+        return promotions.attach_promo_products(scheduled, self.scope)
 
     @cached_property
     def tagged_lines(self) -> DataFrame:

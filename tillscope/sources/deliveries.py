@@ -37,7 +37,8 @@ def read_records(deliveries: DataFrame, text: Column, headers: Mapping[str, str]
         .select("file_id", "text", places.alias("places"), F.size("names").alias("width"))
         .select("file_id", "places", "width", F.posexplode(split_records(F.col("text"))).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .withColumns({"record_no": F.col("record_no").cast("long"), "run": F.floor(F.col("record_no") / RECORDS_PER_RUN)})
+        .withColumn("record_no", F.col("record_no").cast("long"))
+        .withColumn("run", F.floor(F.col("record_no") / RECORDS_PER_RUN))
     )
     fields = [F.get("fields", F.get("places", place)).alias(column) for place, column in enumerate(headers.values())]
     return (
@@ -66,7 +67,8 @@ def file_statuses(deliveries: DataFrame, known: DataFrame | None = None) -> Data
     )
     candidates = described.select("digest", "file_id", F.lit(True).alias("is_new"))
     if known is not None:
-        candidates = candidates.union(known.where(F.col("status") != "duplicate").select("digest", "file_id", F.lit(False)))
+        known_originals = known.where(F.col("status") != "duplicate")
+        candidates = candidates.union(known_originals.select("digest", "file_id", F.lit(False)))
     earlier_copy = F.min(F.when(~F.col("is_new"), F.col("file_id")))
     originals = candidates.groupBy("digest").agg(F.coalesce(earlier_copy, F.min("file_id")).alias("original"))
     duplicate_of = F.nullif("original", "file_id")
@@ -83,7 +85,8 @@ def file_statuses(deliveries: DataFrame, known: DataFrame | None = None) -> Data
 def export_records(deliveries: DataFrame, statuses: DataFrame) -> DataFrame:
     """`read_records` over the export files that `statuses` does not refuse."""
     refused = lookup_table(statuses.where(F.col("status") != "loaded").select("file_id"))
-    return read_records(deliveries.join(refused, "file_id", "left_anti"), utf8_text(F.col("file_bytes")), EXPORT_HEADERS)
+    accepted = deliveries.join(refused, "file_id", "left_anti")
+    return read_records(accepted, utf8_text(F.col("file_bytes")), EXPORT_HEADERS)
 
 
 def typed_export_values() -> dict[str, Column]:

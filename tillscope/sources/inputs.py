@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillscope.sources import files
 from tillscope.sources.deliveries import EXPORT_HEADERS, typed_export_values
 from tillscope.sources.schemas import INPUTS, require_columns
-from tillscope.sources.scratch import new_folder
-from tillscope.sources.tables import CSV_DIALECT, MissingTableError, write_table
+from tillscope.sources.scratch import materialize_as_table
+from tillscope.sources.tables import CSV_DIALECT, MissingTableError
 
 # For each hand-kept table that may come as CSV: its headers, and the columns that they become.
 SHEET_HEADERS = {
@@ -59,8 +59,7 @@ def _read_text_csv(spark: SparkSession, path: str, headers: Mapping[str, str], m
 
 def _numbered(table: DataFrame) -> DataFrame:
     """Make `row_seq` a number, and store the rows so that later scans neither parse nor number them again."""
-    numbered = table.orderBy("row_seq").withColumn("row_seq", F.monotonically_increasing_id())
-    return write_table(numbered, new_folder(table.sparkSession, "input"))
+    return materialize_as_table(table.orderBy("row_seq").withColumn("row_seq", F.monotonically_increasing_id()))
 
 
 def read_order_export(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

@@ -3,6 +3,7 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -32,15 +33,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute `table` once and keep it in the shared folder, for a result with several readers or a long lineage."""
+    """Compute `table` once and keep it in the shared folder, for a result that has several readers."""
     context = table.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(table.sparkSession))
     return table.checkpoint()
 
 
-def materialize_measured(table: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, and also return aggregates over all rows, taken in the same pass."""
+def materialize_as_table(table: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, whose columns can be read separately and whose size Spark knows.
+
+    Loops need this. A checkpoint inherits the size estimate of its plan, and that squares with every self-join.
+    """
+    folder = new_folder(table.sparkSession, "table")
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+def materialize_measured(
+    table: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store `table`, and also return aggregates over all its rows, taken in the same pass."""
     observation = Observation()
-    stored = materialize(table.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    stored = store(table.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
     return stored, observation.get

@@ -1,5 +1,6 @@
 """Folders of arriving Parquet files as streams."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tillscope.sources import files
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int = 2**36) -> DataFrame:
-    """The files that land in `folder` as a stream. A backlog is worked off in batches of bounded size."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(folder)
+
+def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
+    """The files that land anywhere under `folder` as a stream. A backlog is worked off in batches of bounded size."""
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.parquet(folder)
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -18,16 +22,20 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(
-    rows: DataFrame, stream: Callable[[DataFrame], DataStreamWriter], folder: str, deliveries: int = 3
-) -> None:
-    """Backfill a stream from a stored table, by delivering its rows unchanged into `<folder>/feed`.
+def replay(rows: DataFrame, stream: Callable[[DataFrame], DataStreamWriter], folder: str, batches: int = 3) -> None:
+    """Backfill a stream: store `rows`, unchanged, in `<folder>/feed` and work them off in several batches.
 
-    The stream is stopped after each delivery and resumed from `<folder>/checkpoint`, from where a live stream can carry
-    on. Deliveries take no heed of orders or time, as real ones need not.
+    The batches take no heed of orders or time, as real deliveries need not. Called again, this leaves the feed as it
+    is and resumes from `<folder>/checkpoint`, with what a stop left over and with any files that have landed since.
     """
-    feed = f"{folder}/feed"
-    for delivery in range(deliveries):
-        batch = rows.where(F.pmod(F.xxhash64("row_seq"), deliveries) == delivery)
-        batch.write.parquet(feed, mode="append" if delivery else "errorifexists")
-        drain(stream(read_feed(rows.sparkSession, feed, rows.schema)), f"{folder}/checkpoint")
+    spark, feed = rows.sparkSession, f"{folder}/feed"
+    backfill = f"{feed}/backfill"
+    if not files.is_complete(spark, backfill):
+        scattered = rows.withColumn("delivery", F.pmod(F.xxhash64("row_seq"), batches))
+        scattered.write.parquet(backfill, mode="overwrite", partitionBy="delivery")
+    file_count = len(spark.read.schema(rows.schema).parquet(backfill).inputFiles())
+    if not file_count:
+        # A stream creates its table with its first batch, so even a feed without rows needs a file.
+        rows.limit(0).write.parquet(backfill, mode="append")
+    files_per_batch = max(math.ceil(file_count / batches), 1)
+    drain(stream(read_feed(spark, feed, rows.schema, files_per_batch)), f"{folder}/checkpoint")

@@ -22,6 +22,8 @@ from tillscope.settings import DEFAULTS, Settings
 from tillscope.sources.versioned import AppendTable, MergeTable
 from tillscope.streaming.sinks import upsert_into, with_stored_rows
 
+ORDER_STATUS_FEED = ["row_seq", "transaction_id", "exported_at", "sku_qty", "subtotal", "financial_status"]
+
 
 def _tracked(stream: DataFrame, keys: list[str], *measures: Column) -> DataFrame:
     """Aggregate a stream by `keys`; an updated row `is_new` in the batch in which its key first arrives."""
@@ -105,8 +107,7 @@ def keep_order_status(reexports: DataFrame, orders: MergeTable) -> DataStreamWri
     A stored row also lists the order's `versions` and the position of its top row, which is all that is needed to
     fold in rows of any version later.
     """
-    identity = ["row_seq", "transaction_id", "exported_at", "sku_qty", "subtotal", "financial_status"]
-    rows = _tracked(reexports.where(F.col("transaction_id").isNotNull()), identity)
+    rows = _tracked(reexports.where(F.col("transaction_id").isNotNull()), ORDER_STATUS_FEED)
     all_versions = F.array_distinct(F.flatten(F.collect_set("versions"))).alias("versions")
     of_version = {
         "line_count": total("line_count"),
@@ -147,14 +148,14 @@ def order_status(orders: MergeTable) -> DataFrame:
 
 
 def keep_pair_counts(
-    lines: DataFrame, catalog: DataFrame, pairs: MergeTable, level: str = DEFAULTS.hierarchy_level
+    lines: DataFrame, catalog: DataFrame, pairs: MergeTable, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
     """Keep the `pair_counts` of all baskets, keyed by both items.
 
     When a basket grows, the pairs that it had are taken back and the pairs that it has now are added.
     """
     baskets = (
-        grouped_lines(retail_lines(lines), catalog, level)
+        grouped_lines(retail_lines(lines), catalog, settings.hierarchy_level)
         .withColumn("arrival", F.current_timestamp())
         .groupBy("transaction_id")
         .agg(F.collect_set(F.struct("item", "arrival")).alias("seen"))
