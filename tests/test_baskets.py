@@ -11,8 +11,8 @@ from tests.shops import LINES, frame, line
 from tests.support import assert_same_rows, sql_rows
 from tillscope import Settings
 from tillscope.operators import baskets, cross_sell, graph
-from tillscope.operators.pairs import STRIP_ITEMS, pair_counts
 from tillscope.plans.baskets import jobs
+from tillscope.scaling.pairs import STRIP_ITEMS, pair_counts
 
 SKU_BASKETS = "SELECT list(item ORDER BY item) FROM level_baskets WHERE hierarchy_level = 'sku' GROUP BY transaction_id"
 

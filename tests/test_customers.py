@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tests.shops import LINES, frame, line, row
 from tests.support import assert_same_rows
 from tillscope.operators import customers, identity, loyalty
-from tillscope.operators.ordering import SlicedWindow
 from tillscope.operators.transactions import transaction_master
+from tillscope.scaling.ordering import SlicedWindow
 
 ANN = "ann@shop.example"
 

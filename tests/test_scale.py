@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tests.support import data_dir, plan_of
 from tillscope import Shop
 from tillscope.operators.customers import customer_sales_stats
-from tillscope.operators.joins import lookup_table
 from tillscope.operators.lift import sales_summary
 from tillscope.operators.transactions import transaction_master
+from tillscope.scaling.joins import lookup_table
 
 
 @pytest.fixture(scope="module")

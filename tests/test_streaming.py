@@ -41,7 +41,7 @@ def test_files_that_land_later_are_taken_in(spark, tmp_path):
     shop = write_shop(tmp_path / "in", order_export=[row("#1")], product_catalog=[{"sku": "A"}])
     before = STREAMS["stream_customer_stats"](spark, shop, str(tmp_path)).first()
     late = [line(order, created_timestamp="2019-01-01") for order in ("#1", "#0")]
-    pq.write_table(arrow_table(LINES, late), tmp_path / "stream_customer_stats" / "feed" / "late.parquet")
+    pq.write_table(arrow_table(LINES, late), tmp_path / "stream_customer_stats" / "feed-1" / "late.parquet")
     assert_same_rows(
         STREAMS["stream_customer_stats"](spark, shop, str(tmp_path)), [(before.email, 2, before.last_trans_date)]
     )

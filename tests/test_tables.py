@@ -10,7 +10,8 @@ import pytest
 from tests.shops import csv_bytes
 from tests.support import assert_same_rows, data_dir, fetch
 from tillscope import Shop
-from tillscope.sources import scratch, versioned
+from tillscope.scaling import scratch
+from tillscope.sources import versioned
 from tillscope.sources.deliveries import EXPORT_HEADERS
 from tillscope.sources.inputs import SHEET_HEADERS
 from tillscope.sources.schemas import LONG, TEXT, MissingColumnsError, schema_of
@@ -41,6 +42,14 @@ def test_half_written_table_is_refused(spark, tmp_path):
         read_master_table(spark, str(tmp_path), table.schema)
 
 
+def test_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_table(spark.range(3), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_missing_inputs_and_columns_are_named(spark, tmp_path):
     spark.createDataFrame([("X",)], "event_name string").write.parquet(str(tmp_path / "promo_products.parquet"))
     shop = Shop(spark, str(tmp_path))

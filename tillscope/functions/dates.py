@@ -11,11 +11,10 @@ UTC_OFFSET = r" ?[+-][0-9]{2}:?[0-9]{2}"
 US_TIME = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})((?: [0-9]{1,2}:[0-9]{2})?)\z"
 
 
-def _in_iso_order(text: Column, iso_pattern: str) -> Column:
-    """'3/10/2023 9:30' as '2023-3-10 9:30', the first group of `iso_pattern` as it is, and other text as ''."""
-    return F.when(text.rlike(US_TIME), F.regexp_replace(text, US_TIME, "$3-$1-$2$4")).otherwise(
-        F.regexp_extract(text, iso_pattern, 1)
-    )
+def _parse_time(text: Column, iso_pattern: str) -> Column:
+    """Read the American form, or else the first group of `iso_pattern`. The cast rejects impossible values."""
+    in_iso_order = F.when(text.rlike(US_TIME), F.regexp_replace(text, US_TIME, "$3-$1-$2$4"))
+    return in_iso_order.otherwise(F.regexp_extract(text, iso_pattern, 1)).try_cast("timestamp_ntz")
 
 
 def parse_export_time(text: Column) -> Column:
@@ -23,12 +22,12 @@ def parse_export_time(text: Column) -> Column:
 
     The offset is ignored so that a late-evening sale stays on the day on which the shop saw it.
     """
-    return _in_iso_order(text, rf"\A({ISO_DAY}{ISO_CLOCK})(?:{UTC_OFFSET})?\z").try_cast("timestamp_ntz")
+    return _parse_time(text, rf"\A({ISO_DAY}{ISO_CLOCK})(?:{UTC_OFFSET})?\z")
 
 
 def parse_sheet_day(cell: Column) -> Column:
     """Read a hand-typed '2023-03-10' or '3/10/2023', with or without a time of day; anything else is null."""
-    return _in_iso_order(F.trim(cell), rf"\A({ISO_DAY})(?:{ISO_CLOCK})?\z").try_cast("date")
+    return _parse_time(F.trim(cell), rf"\A({ISO_DAY}(?:{ISO_CLOCK})?)\z").cast("date")
 
 
 def default_end_date(start: Column, end: Column, days: int = DEFAULTS.open_ended_days) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.operators.joins import lookup_table
+from tillscope.scaling.joins import lookup_table
 from tillscope.sources.deliveries import RECORD_ORDER, export_records, file_statuses, typed_export_values
 from tillscope.sources.schemas import EXPORT_COLUMNS
 from tillscope.sources.versioned import AppendTable

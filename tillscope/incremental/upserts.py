@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from tillscope.functions.dates import sale_day
 from tillscope.functions.measures import total
 from tillscope.operators.customers import customer_sales_stats
-from tillscope.operators.joins import lookup_table, skew_join
 from tillscope.operators.products import product_master
 from tillscope.operators.staff import StaffRules
 from tillscope.operators.transactions import dated_lines, transaction_master
+from tillscope.scaling.joins import lookup_table, skew_join
+from tillscope.scaling.scratch import materialize
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.sources.schemas import EXPORT_COLUMNS, TIME
-from tillscope.sources.scratch import materialize
 from tillscope.sources.versioned import MergeTable
 
 ORDER = ["transaction_id"]

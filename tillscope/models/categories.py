@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.measures import total
-from tillscope.operators.joins import skew_join
 from tillscope.operators.products import drop_blank_sku
+from tillscope.scaling.joins import skew_join
 
 # A word on all of a SKU's lines weighs this much. Whole numbers keep the subtraction of a SKU's weights exact.
 FULL_WEIGHT = 1000

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.dates import days_between, sale_day, sale_month
 from tillscope.functions.measures import total
-from tillscope.operators.joins import lookup_table, spread
 from tillscope.operators.promotions import active_promos, promo_days, promo_product_pairs
 from tillscope.operators.transactions import dated_lines, is_retail, retail_lines
-from tillscope.sources.scratch import materialize
+from tillscope.scaling.joins import lookup_table, spread
+from tillscope.scaling.scratch import materialize
 
 # Every factor but the SKU's is pulled toward 1 as if this many more units had been both expected and sold.
 PRIOR_UNITS = 20
@@ -41,10 +41,10 @@ def _promotion_breadth(offers: DataFrame) -> DataFrame:
     return promo_days(offers, "sku").join(breadths, "event_name").groupBy(*CELL).agg(F.min("breadth").alias("breadth"))
 
 
-def _grid(daily: DataFrame, catalog: DataFrame, offers: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
-    """Every catalog SKU on every day of a range, with its `units` and its promotion's `breadth`, 0 without one."""
+def _grid(daily: DataFrame, catalog: DataFrame, offers: DataFrame, days: Column) -> DataFrame:
+    """Every catalog SKU on each of the `days`, with its `units` and its promotion's `breadth`, 0 without one."""
     return materialize(
-        spread(catalog.select("sku", days_between(first_day, last_day).alias("days")), "sku")
+        spread(catalog.select("sku", days.alias("days")), "sku")
         .select("sku", F.explode("days").alias("sale_date"))
         .join(daily, CELL, "left")
         .join(_promotion_breadth(offers), CELL, "left")
@@ -76,7 +76,7 @@ def baseline_demand(lines: DataFrame, catalog: DataFrame, offers: DataFrame) ->
     Every fifth day of the month is kept out of training as a 'holdout', on which the fit can be judged.
     """
     daily = _daily_units(lines)
-    grid = _grid(daily, catalog, offers, *(daily.agg(bound("sale_date")).scalar() for bound in (F.min, F.max)))
+    grid = _grid(daily, catalog, offers, daily.agg(days_between(F.min("sale_date"), F.max("sale_date"))).scalar())
     role = (
         F.when(F.col("breadth") > 0, "promoted")
         .when(F.dayofmonth("sale_date") % HOLDOUT_EVERY == 0, "holdout")
@@ -110,11 +110,15 @@ def promo_scorecard(baseline: DataFrame, offers: DataFrame, after_days: int = 14
 
 
 def demand_forecast(lines: DataFrame, catalog: DataFrame, offers: DataFrame, start: date, days: int = 28) -> DataFrame:
-    """Each product's daily units from `start` on, forecast from earlier sales and the plan, beside the actual ones."""
+    """Each product's daily units from `start` on, forecast from earlier sales and the plan, beside the actual ones.
+
+    Days on which the whole shop sold nothing say nothing about demand, and are left out of training.
+    """
     daily = _daily_units(lines)
-    first_day = F.least(daily.agg(F.min("sale_date")).scalar(), F.lit(start))
-    grid = _grid(daily, catalog, offers, first_day, F.lit(start + timedelta(days - 1)))
     age = F.datediff(F.lit(start), "sale_date")
+    trading_days = daily.where(age > 0).agg(F.collect_set("sale_date")).scalar()
+    coming_days = F.lit([start + timedelta(ahead) for ahead in range(days)])
+    grid = _grid(daily, catalog, offers, F.concat(trading_days, coming_days))
     stretch = F.floor(F.greatest(age - 1, F.lit(0)) / LEVEL_DAYS)
     forecast = fit_expected_units(grid, age > 0, [F.col("breadth"), F.weekday("sale_date"), stretch]).where(age <= 0)
     return forecast.select(*CELL, F.col("units").alias("actual_units"), F.col("expected_units").alias("forecast_units"))

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.dates import promo_length, sale_day
 from tillscope.functions.measures import REVENUE_DUST, naive_lift, total
-from tillscope.operators.joins import lookup_table, spread
 from tillscope.operators.lift import PAIR, period_bounds
 from tillscope.operators.promotions import promo_product_pairs
+from tillscope.scaling.joins import lookup_table, spread
+from tillscope.scaling.scratch import materialize
 from tillscope.settings import DEFAULTS, Settings
-from tillscope.sources.scratch import materialize
 
 # With fewer orders than this during a promotion or around it, resampling understates the uncertainty.
 MIN_ORDERS = 5

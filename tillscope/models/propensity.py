@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tillscope.functions.dates import days_between, promo_length, sale_day
 from tillscope.functions.measures import total
 from tillscope.operators.attribution import RECIPIENT, offered_lines
-from tillscope.operators.joins import lookup_table
 from tillscope.operators.promotions import first_promo_definition, mailed_offers, promo_product_pairs, promoted_skus
 from tillscope.operators.transactions import dated_lines
-from tillscope.sources.scratch import materialize, materialize_measured
+from tillscope.scaling.joins import lookup_table
+from tillscope.scaling.scratch import materialize, materialize_measured
 
 RECENT_DAYS = 90
 YEAR_DAYS = 365

@@ -11,9 +11,9 @@ scoring every product for every customer.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.operators.joins import lookup_table
 from tillscope.operators.products import attach_product_group
-from tillscope.sources.scratch import materialize, materialize_measured
+from tillscope.scaling.joins import lookup_table
+from tillscope.scaling.scratch import materialize, materialize_measured
 
 # The name of the popularity list over all brands. Lists of single brands are prefixed so that none can share it.
 WHOLE_SHOP = "shop"

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillscope.sources.scratch import materialize
+from tillscope.scaling.scratch import materialize
 
 
 def _moments(name: str) -> Column:

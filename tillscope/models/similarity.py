@@ -11,8 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.operators.joins import skew_join, spread
-from tillscope.sources.scratch import materialize, materialize_measured
+from tillscope.scaling.joins import skew_join, spread
+from tillscope.scaling.scratch import materialize, materialize_measured
 
 NEIGHBOURS_PER_SIDE = 4
 # This many shuffles serve this many distinct sets; the number needed grows with about the fifth root of the sets.

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from tillscope.functions.dates import sale_day
 from tillscope.models.propensity import RECENT_DAYS, promo_converters
 from tillscope.operators.attribution import RECIPIENT
-from tillscope.operators.joins import lookup_table
 from tillscope.operators.promotions import first_promo_definition, mailed_offers
 from tillscope.operators.transactions import NO_CODE, dated_lines
-from tillscope.sources.scratch import materialize
+from tillscope.scaling.joins import lookup_table
+from tillscope.scaling.scratch import materialize
 
 REGULAR_VISITS = 5
 ACTIVITIES = ACTIVE, LAPSED = "active", "lapsed"

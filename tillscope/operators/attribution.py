@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.dates import sale_day
 from tillscope.functions.measures import total
-from tillscope.operators.joins import lookup_table, skew_join
-from tillscope.operators.pairs import ordered_pairs
 from tillscope.operators.promotions import active_promos, fill_unknown, promo_days
 from tillscope.operators.series import daily_units
 from tillscope.operators.transactions import NO_CODE, dated_lines, retail_lines
-from tillscope.sources.scratch import materialize
+from tillscope.scaling.joins import lookup_table, skew_join
+from tillscope.scaling.pairs import ordered_pairs
+from tillscope.scaling.scratch import materialize
 
 RECIPIENT = ["event_name", "email"]
 CONVERSION_COLUMNS = ["row_seq", "event_name", "transaction_id", "email", "sku", "sale_date", "sku_qty"]

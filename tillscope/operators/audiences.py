@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillscope.functions.dates import sale_day
 from tillscope.functions.measures import total
 from tillscope.operators.attribution import RECIPIENT
-from tillscope.operators.joins import lookup_table
 from tillscope.operators.promotions import first_promo_definition, promo_days, promoted_skus, recipient_counts
+from tillscope.scaling.joins import lookup_table
 
 
 def promo_audience_funnel(lines: DataFrame, offers: DataFrame, audience: DataFrame) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.measures import sorted_set
-from tillscope.operators.joins import spread
-from tillscope.operators.pairs import pair_counts
 from tillscope.operators.products import attach_product_group
 from tillscope.operators.transactions import retail_lines
+from tillscope.scaling.joins import spread
+from tillscope.scaling.pairs import pair_counts
+from tillscope.scaling.scratch import materialize, materialize_measured
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.sources.schemas import require_columns
-from tillscope.sources.scratch import materialize, materialize_measured
 
 HIERARCHY_LEVELS = ("hier1_type", "product_line", "sku")
 RULE_COLUMNS = ["ind_item", "ind_count", "dep_item", "cross_count", "confidence"]

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tillscope.functions.dates import sale_day
 from tillscope.functions.measures import sorted_set, total
 from tillscope.operators.baskets import RULE_COLUMNS, basket_correlations, grouped_lines, strong_rules
-from tillscope.operators.joins import lookup_table
 from tillscope.operators.transactions import dated_lines
+from tillscope.scaling.joins import lookup_table
+from tillscope.scaling.scratch import materialize
 from tillscope.settings import DEFAULTS, Settings
-from tillscope.sources.scratch import materialize
 
 
 def customer_groups(lines: DataFrame, catalog: DataFrame, level: str) -> DataFrame:

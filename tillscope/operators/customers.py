@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.measures import first_non_null, total
-from tillscope.operators.joins import skew_join
 from tillscope.operators.products import attach_product_group
 from tillscope.operators.transactions import retail_lines
+from tillscope.scaling.joins import skew_join
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.sources.schemas import ADDRESS_COLUMNS, MONEY_TOTAL
 
@@ -76,15 +76,6 @@ def group_order_counts(lines: DataFrame, catalog: DataFrame, level: str) -> Data
     )
 
 
-def discover_groups(counts: DataFrame, level: str) -> list[str]:
-    """The sorted groups that occur, provided that they are few enough to be columns."""
-    limit = int(counts.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    groups = [row[0] for row in counts.select(level).distinct().take(limit + 1)]
-    if len(groups) > limit:
-        raise ValueError(f"{level} has more values than spark.sql.pivotMaxValues allows ({limit})")
-    return sorted(groups)
-
-
 def orders_by_group(counts: DataFrame, level: str, columns: Mapping[str, str]) -> DataFrame:
     """Pivot `group_order_counts` to one row per customer, with the `transcount_columns` given."""
     if not columns:

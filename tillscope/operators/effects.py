@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.dates import days_between, promo_length, sale_day
 from tillscope.functions.measures import lift_over, total
-from tillscope.operators.joins import lookup_table
 from tillscope.operators.lift import PAIR, PERIODS, period_bounds, period_days
 from tillscope.operators.promotions import (
     first_promo_definition,
@@ -16,8 +15,9 @@ from tillscope.operators.promotions import (
 )
 from tillscope.operators.series import daily_units
 from tillscope.operators.transactions import dated_lines, retail_lines
+from tillscope.scaling.joins import lookup_table
+from tillscope.scaling.scratch import materialize
 from tillscope.settings import Settings
-from tillscope.sources.scratch import materialize
 
 SKU_SETS = PROMOTED, SAME_CATEGORY, OTHER = "promoted", "same_category", "other"
 

@@ -6,8 +6,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.operators.joins import skew_join
-from tillscope.sources.scratch import materialize_as_table, materialize_measured
+from tillscope.scaling.joins import skew_join
+from tillscope.scaling.scratch import materialize_as_table, materialize_measured
 
 RANK_STEPS_PER_PASS = 8
 # Products of the same confidences in another order may differ in their last digits; that is no improvement.

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.dates import days_between, sale_day
 from tillscope.functions.measures import naive_lift, sorted_set, total, whole_percentile
-from tillscope.operators.joins import skew_join
 from tillscope.operators.promotions import first_promo_definition, promo_days, promo_product_pairs
+from tillscope.scaling.joins import skew_join
+from tillscope.scaling.scratch import materialize
 from tillscope.settings import DEFAULTS, Settings
-from tillscope.sources.scratch import materialize
 
 PERIODS = ("PRE", "DURING", "POST")
 RATE_PREFIXES = {"PRE": "preperiod", "DURING": "during", "POST": "postperiod"}
@@ -202,7 +202,7 @@ def lift_report(
 
 def promo_master(lines: DataFrame, offers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The `lift_report` of every promotion."""
-    return lift_report(materialize(sales_summary(lines)), offers, settings)
+    return lift_report(materialize(sales_summary(lines)), materialize(offers), settings)
 
 
 def union_promo_results(reports: Iterable[DataFrame]) -> DataFrame:

@@ -11,10 +11,10 @@ from tillscope.functions.dates import sale_day, sale_month
 from tillscope.functions.measures import sorted_set, total
 from tillscope.functions.money import line_gross
 from tillscope.operators.baskets import grouped_lines
-from tillscope.operators.ordering import SlicedWindow
 from tillscope.operators.transactions import dated_lines, retail_lines
+from tillscope.scaling.ordering import SlicedWindow
+from tillscope.scaling.scratch import materialize
 from tillscope.sources.schemas import MONEY_TOTAL
-from tillscope.sources.scratch import materialize
 
 SCORE_LEVELS = 5
 

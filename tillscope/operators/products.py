@@ -48,6 +48,15 @@ def attach_product_group(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return lines.join(catalog, "sku")
 
 
+def discover_groups(table: DataFrame, level: str) -> list[str]:
+    """The sorted groups that occur in a column, provided that they are few enough to become columns themselves."""
+    limit = int(table.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    groups = [group for (group,) in table.select(level).dropna().distinct().take(limit + 1)]
+    if len(groups) > limit:
+        raise ValueError(f"{level} has more values than spark.sql.pivotMaxValues allows ({limit})")
+    return sorted(groups)
+
+
 def best_selling_names(named_lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Name and classify each SKU by the `item_name` with the largest gross, which a one-off spelling cannot win."""
     names = (

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tillscope.functions.dates import days_between, default_end_date, parse_sheet_day, promo_length
 from tillscope.functions.measures import sorted_set
 from tillscope.functions.text import clean_label, named, parse_audience_size
-from tillscope.operators.joins import lookup_table, spread
 from tillscope.operators.series import fill_daily_gaps
+from tillscope.scaling.joins import lookup_table, spread
 from tillscope.settings import DEFAULTS, Settings
 
 # The product sheet's spelling of "every product in the catalog".

@@ -9,7 +9,7 @@ from tillscope.functions.dates import days_between, sale_day, sale_month
 from tillscope.functions.measures import total
 from tillscope.functions.money import line_gross
 from tillscope.operators.transactions import dated_lines
-from tillscope.sources.scratch import materialize
+from tillscope.scaling.scratch import materialize
 
 TRAILING_DAYS = 7
 

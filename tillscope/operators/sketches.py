@@ -9,10 +9,10 @@ from tillscope.functions.dates import sale_month
 from tillscope.functions.measures import total
 from tillscope.functions.money import line_gross
 from tillscope.operators.baskets import grouped_lines
-from tillscope.operators.joins import spread
-from tillscope.operators.pairs import in_strips, ordered_pairs
 from tillscope.operators.transactions import dated_lines
-from tillscope.sources.scratch import materialize, materialize_measured
+from tillscope.scaling.joins import spread
+from tillscope.scaling.pairs import in_strips, ordered_pairs
+from tillscope.scaling.scratch import materialize, materialize_measured
 
 # Distinct-count sketches keep 2**14 entries, for a standard error of about 0.8%.
 SKETCH_SIZE_LOG2 = 14

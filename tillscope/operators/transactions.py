@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillscope.functions import money
 from tillscope.functions.text import flag_wholesale
-from tillscope.operators.joins import lookup_table, skew_join
 from tillscope.operators.staff import NO_STAFF, StaffRules
+from tillscope.scaling.joins import lookup_table, skew_join
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.sources.schemas import LINE_COLUMNS
 

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import baskets, cross_sell, graph, sketches
-from tillscope.operators.pairs import pair_counts
 from tillscope.plans.output import output_folder, publish
+from tillscope.scaling.pairs import pair_counts
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
 

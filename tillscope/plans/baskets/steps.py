@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.operators import baskets, cross_sell, pairs
+from tillscope.operators import baskets, cross_sell
+from tillscope.scaling import pairs
 from tillscope.shop import Shop
 
 BASKET_ITEMS_SQL = """

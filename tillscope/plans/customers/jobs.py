@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import customers, identity, loyalty
+from tillscope.operators import customers, identity, loyalty, products
 from tillscope.plans.output import publish
+from tillscope.scaling.scratch import materialize
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
 from tillscope.sources import deliveries
-from tillscope.sources.scratch import materialize
 
 
 def customer_master(
@@ -35,7 +35,7 @@ def customer_line_pivot(
     """Store each customer's orders with a column for every brand that sold, and return the table's cells as rows."""
     shop = Shop(spark, input_dir)
     counts = materialize(customers.group_order_counts(shop.purchases, shop.catalog, level))
-    columns = customers.transcount_columns(customers.discover_groups(counts, level))
+    columns = customers.transcount_columns(products.discover_groups(counts, level))
     wide = publish(customers.orders_by_group(counts, level, columns), output_dir, "customer_line_pivot")
     return customers.pivot_cells(wide, level, columns)
 

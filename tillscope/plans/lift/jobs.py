@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscope.incremental.scoped_lift import ScopedLift, hashed_scopes
 from tillscope.operators import effects, lift
 from tillscope.plans.output import output_folder, publish
+from tillscope.scaling.scratch import materialize
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
-from tillscope.sources.scratch import materialize
 
 LIFT_INPUTS = ("order_export", "staff_rules", "promo_sheet", "promo_products", "product_catalog")
 

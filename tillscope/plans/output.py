@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.sources.scratch import new_folder
+from tillscope.scaling.scratch import new_folder
 from tillscope.sources.tables import write_table
 
 

@@ -11,9 +11,9 @@ from tillscope.operators.cross_sell import customer_groups
 from tillscope.operators.loyalty import customer_rfm
 from tillscope.operators.transactions import retail_lines
 from tillscope.plans.output import publish
+from tillscope.scaling.scratch import materialize
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
-from tillscope.sources.scratch import materialize
 
 
 def product_category_model(

@@ -7,10 +7,10 @@ Each one keeps a feed folder, a checkpoint and its table in `<output_dir>/<job n
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators.baskets import rule_confidence
-from tillscope.operators.joins import lookup_table
 from tillscope.operators.promotions import promo_days
 from tillscope.operators.transactions import HEADER_COLUMNS
 from tillscope.plans.output import output_folder
+from tillscope.scaling.joins import lookup_table
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
 from tillscope.sources.versioned import AppendTable, MergeTable
@@ -67,7 +67,7 @@ def stream_order_status(spark: SparkSession, input_dir: str, output_dir: str | N
     orders = MergeTable(spark, f"{folder}/table", ["transaction_id"])
     rows = Shop(spark, input_dir).reexports.select(*streams.ORDER_STATUS_FEED)
     replay(rows, lambda feed: streams.keep_order_status(feed, orders), folder)
-    return streams.order_status(orders)
+    return orders.read().drop("top_row_seq")
 
 
 def stream_basket_correlations(

@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
-from tillscope.sources.scratch import materialize_measured
+from tillscope.functions.text import named
+from tillscope.scaling.scratch import materialize_measured
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampNTZType)
 
 
 def _forget_partitioning(table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,12 +29,22 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | list[str], how: str =
     return _forget_partitioning(joined, keys)
 
 
+def _row_bytes(table: DataFrame) -> Column:
+    """About what a row takes in memory: a word for each column and one for the row, plus its texts and lists."""
+    sizes = [
+        F.coalesce(F.octet_length(named(field.name).cast("string")), F.lit(0))
+        for field in table.schema
+        if not isinstance(field.dataType, FIXED_WIDTH_TYPES)
+    ]
+    return sum(sizes, F.lit(8 * (len(table.schema) + 1)))
+
+
 def lookup_table(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Compute and measure `table`, and mark it for broadcast if it is small; beyond the limit its joins shuffle.
 
     Spark overestimates anything made by a join, and would shuffle the sales before finding out that it need not.
     """
-    stored, size = materialize_measured(table, bytes=F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    stored, size = materialize_measured(table, bytes=F.sum(_row_bytes(table)))
     return F.broadcast(stored) if (size["bytes"] or 0) <= limit_bytes else stored
 
 

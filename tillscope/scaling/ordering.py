@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillscope.sources.scratch import materialize
+from tillscope.scaling.scratch import materialize
 
 
 @dataclass(frozen=True)

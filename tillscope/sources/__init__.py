@@ -1 +1 @@
-"""Reading and writing: input tables, delivered CSV files, stored masters and scratch space."""
+"""Reading and writing: input tables, delivered CSV files and stored results."""

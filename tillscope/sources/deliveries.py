@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.delimited import field_text, header_names, parse_value, split_fields, split_records, utf8_text
 from tillscope.functions.measures import total
-from tillscope.operators.joins import lookup_table, skew_join, spread
+from tillscope.scaling.joins import lookup_table, skew_join, spread
+from tillscope.scaling.scratch import materialize
 from tillscope.sources.schemas import EXPORT_COLUMNS, EXPORT_FIELDS, TEXT
-from tillscope.sources.scratch import materialize
 from tillscope.sources.tables import LATIN_1
 
 EXPORT_HEADERS = {header: column for header, column, _ in EXPORT_FIELDS}

@@ -3,6 +3,8 @@
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+# Write options under which Spark leaves that marker, whatever the cluster's default is.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def _locate(spark: SparkSession, path: str):

@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.scaling.scratch import materialize_as_table
 from tillscope.sources import files
 from tillscope.sources.deliveries import EXPORT_HEADERS, typed_export_values
 from tillscope.sources.schemas import INPUTS, require_columns
-from tillscope.sources.scratch import materialize_as_table
 from tillscope.sources.tables import CSV_DIALECT, MissingTableError
 
 # For each hand-kept table that may come as CSV: its headers, and the columns that they become.

@@ -19,6 +19,7 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 LATIN_1 = "ISO-8859-1"
+SPARK_FILE_PREFIXES = ("part-", "_temporary", files.SUCCESS_MARKER)
 
 
 class MissingTableError(FileNotFoundError):
@@ -30,12 +31,19 @@ def _is_nested(field: StructField) -> bool:
 
 
 def write_table(table: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Replace the table at `path` and return it as stored. In CSV, lists are spelled as JSON."""
+    """Store a table at `path` and return it as stored. In CSV, lists are spelled as JSON.
+
+    An earlier table there is replaced. A path that holds anything else is refused.
+    """
+    foreign = [name for name in files.children(table.sparkSession, path) if not name.startswith(SPARK_FILE_PREFIXES)]
+    if foreign:
+        raise FileExistsError(f"Will not replace {path}: {foreign[0]} is not part of a stored table")
     if file_format == "csv":
         as_json = {field.name: F.to_json(named(field.name)) for field in table.schema if _is_nested(field)}
-        table.withColumns(as_json).write.options(**CSV_DIALECT).csv(path, mode="overwrite", lineSep="\n")
+        writer = table.withColumns(as_json).write.options(**CSV_DIALECT, lineSep="\n")
     else:
-        table.write.save(path, format=file_format, mode="overwrite")
+        writer = table.write
+    writer.save(path, format=file_format, mode="overwrite", **files.MARK_SUCCESS)
     return read_master_table(table.sparkSession, path, table.schema, file_format)
 
 

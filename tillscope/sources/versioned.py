@@ -5,13 +5,13 @@ therefore leaves the table as it was, and nothing is ever overwritten or deleted
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.operators.joins import lookup_table, skew_join
+from tillscope.scaling.joins import lookup_table, skew_join
 from tillscope.sources import files
 from tillscope.sources.tables import MissingTableError
 
@@ -44,14 +44,15 @@ class VersionedTable:
         """Whether any write has finished."""
         return self.version >= 0
 
-    def _latest_first(self):
+    def _latest_first(self) -> Iterator[Commit]:
         for name in reversed(files.children(self.spark, self.path)):
             if files.is_complete(self.spark, f"{self.path}/{name}"):
                 version, kind, _ = name.split("-")
                 yield Commit(int(version), kind, f"{self.path}/{name}")
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}")
+        rows = rows.withColumn("_version", F.lit(version).cast("long"))
+        rows.write.options(**files.MARK_SUCCESS).parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}")
         self._schema = rows.schema
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
@@ -67,12 +68,24 @@ class AppendTable(VersionedTable):
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows. Naming a `version` makes the call safe to repeat: it does nothing if the table has that one."""
-        if version is None or version > self.version:
-            self._write(rows, self.version + 1 if version is None else version, "rows")
+        latest = self.version
+        if version is None or version > latest:
+            self._write(rows, latest + 1 if version is None else version, "rows")
 
-    def read(self, since: int = 0) -> DataFrame:
-        """The rows of all writes from version `since` on."""
-        return self._scan([commit for commit in self._latest_first() if commit.version >= since])
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        return self._scan(list(self._latest_first())).drop("_version")
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows that match a row of `wanted` in all its columns.
+
+        Of the whole table only those columns are read. The others are read just from the writes that hold a match.
+        """
+        commits, wanted = list(self._latest_first()), lookup_table(wanted)
+        hits = skew_join(self._scan(commits), wanted, wanted.columns, "left_semi")
+        versions = hits.agg(F.collect_set("_version")).first()[0]
+        holding = [commit for commit in commits if commit.version in versions] or commits[:1]
+        return skew_join(self._scan(holding), wanted, wanted.columns, "left_semi").drop("_version")
 
 
 class MergeTable(VersionedTable):
@@ -107,7 +120,7 @@ class MergeTable(VersionedTable):
         if also_remove is not None:
             removals = also_remove.select(*self.keys, F.lit(True).alias("_removed"))
             change = change.unionByName(removals, allowMissingColumns=True)
-        self._write(change.withColumn("_version", F.lit(version).cast("long")), version, "change")
+        self._write(change, version, "change")
         if len(commits) >= MAX_PENDING_CHANGES:
             self.compact()
 
@@ -131,8 +144,7 @@ class MergeTable(VersionedTable):
         self._write_snapshot(self.read(), self.version)
 
     def _write_snapshot(self, rows: DataFrame, version: int) -> None:
-        marks = {"_removed": F.lit(False), "_version": F.lit(version).cast("long")}
-        self._write(rows.withColumns(marks), version, "snapshot")
+        self._write(rows.withColumn("_removed", F.lit(False)), version, "snapshot")
 
     def _current_commits(self) -> list[Commit]:
         """The changes since the last snapshot, latest first, and then that snapshot."""

@@ -22,20 +22,28 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
+def _store_feed(rows: DataFrame, folder: str, deliveries: int) -> str:
+    """The complete feed in `folder`, which is written first if there is none. One that a stop left unfinished stays."""
+    spark = rows.sparkSession
+    attempts = sum(name.startswith("feed-") for name in files.children(spark, folder))
+    if files.is_complete(spark, f"{folder}/feed-{attempts}"):
+        return f"{folder}/feed-{attempts}"
+    feed = f"{folder}/feed-{attempts + 1}"
+    scattered = rows.withColumn("delivery", F.pmod(F.xxhash64("row_seq"), deliveries))
+    scattered.write.options(**files.MARK_SUCCESS).parquet(feed, partitionBy="delivery")
+    return feed
+
+
 def replay(rows: DataFrame, stream: Callable[[DataFrame], DataStreamWriter], folder: str, batches: int = 3) -> None:
-    """Backfill a stream: store `rows`, unchanged, in `<folder>/feed` and work them off in several batches.
+    """Backfill a stream: store `rows`, unchanged, as a feed in `folder` and work them off in several batches.
 
     The batches take no heed of orders or time, as real deliveries need not. Called again, this leaves the feed as it
     is and resumes from `<folder>/checkpoint`, with what a stop left over and with any files that have landed since.
     """
-    spark, feed = rows.sparkSession, f"{folder}/feed"
-    backfill = f"{feed}/backfill"
-    if not files.is_complete(spark, backfill):
-        scattered = rows.withColumn("delivery", F.pmod(F.xxhash64("row_seq"), batches))
-        scattered.write.parquet(backfill, mode="overwrite", partitionBy="delivery")
-    file_count = len(spark.read.schema(rows.schema).parquet(backfill).inputFiles())
+    spark, feed = rows.sparkSession, _store_feed(rows, folder, batches)
+    file_count = len(spark.read.schema(rows.schema).parquet(feed).inputFiles())
     if not file_count:
         # A stream creates its table with its first batch, so even a feed without rows needs a file.
-        rows.limit(0).write.parquet(backfill, mode="append")
+        rows.limit(0).write.parquet(feed, mode="append")
     files_per_batch = max(math.ceil(file_count / batches), 1)
     drain(stream(read_feed(spark, feed, rows.schema, files_per_batch)), f"{folder}/checkpoint")

@@ -4,6 +4,8 @@ State lives in streaming aggregations, which combine on the map side and touch o
 is new, an aggregate remembers when its rows arrived: within one micro-batch, `current_timestamp` is a single value.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,11 +15,11 @@ from tillscope.functions.measures import total
 from tillscope.functions.money import line_gross
 from tillscope.operators.attribution import CONVERSION_COLUMNS, RECIPIENT
 from tillscope.operators.baskets import grouped_lines
-from tillscope.operators.joins import lookup_table, skew_join
-from tillscope.operators.pairs import pair_counts
-from tillscope.operators.products import attach_product_group
+from tillscope.operators.products import attach_product_group, discover_groups
 from tillscope.operators.staff import StaffRules
 from tillscope.operators.transactions import is_priced, retail_lines, transaction_master
+from tillscope.scaling.joins import skew_join
+from tillscope.scaling.pairs import pair_counts
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.sources.versioned import AppendTable, MergeTable
 from tillscope.streaming.sinks import upsert_into, with_stored_rows
@@ -45,9 +47,9 @@ def keep_transaction_master(
 
     def reprice(batch: DataFrame, batch_id: int) -> None:
         received.append(batch, version=batch_id)
-        touched = received.read(since=batch_id).select("transaction_id").dropna().distinct()
-        rows = skew_join(received.read(), lookup_table(touched), "transaction_id", "left_semi")
-        master.merge(transaction_master(rows, staff, settings), also_remove=touched, version=batch_id)
+        touched = batch.select("transaction_id").dropna().distinct()
+        repriced = transaction_master(received.rows_for(touched), staff, settings)
+        master.merge(repriced, also_remove=touched, version=batch_id)
 
     return export.writeStream.foreachBatch(reprice)
 
@@ -102,49 +104,47 @@ def keep_customer_stats(lines: DataFrame, catalog: DataFrame, stats: MergeTable)
 
 
 def keep_order_status(reexports: DataFrame, orders: MergeTable) -> DataStreamWriter:
-    """Keep one row per amended order, keyed by order, that describes its latest version. Read it with `order_status`.
+    """Keep one row per amended order, keyed by order, that describes its latest version.
 
-    A stored row also lists the order's `versions` and the position of its top row, which is all that is needed to
-    fold in rows of any version later.
+    The stream tracks versions alongside rows, each as a row without a `row_seq`, so both are counted when first seen.
+    A stored row also holds the position of its top row, in case an earlier one is still to come.
     """
-    rows = _tracked(reexports.where(F.col("transaction_id").isNotNull()), ORDER_STATUS_FEED)
-    all_versions = F.array_distinct(F.flatten(F.collect_set("versions"))).alias("versions")
+    rows = reexports.where(F.col("transaction_id").isNotNull()).select(*ORDER_STATUS_FEED)
+    versions = rows.select("transaction_id", "exported_at")
+    arrivals = _tracked(rows.unionByName(versions, allowMissingColumns=True), ORDER_STATUS_FEED)
+    version_count = F.sum("version_count").alias("version_count")
     of_version = {
         "line_count": total("line_count"),
         "units": total("units"),
-        "top_row_seq": F.min("top_row_seq"),
         "subtotal": F.min_by("subtotal", "top_row_seq"),
         "financial_status": F.min_by("financial_status", "top_row_seq"),
+        "top_row_seq": F.min("top_row_seq"),
     }
 
     def fold(batch: DataFrame) -> DataFrame:
         parts = batch.where("is_new").select(
             "transaction_id",
             "exported_at",
-            F.array("exported_at").alias("versions"),
-            F.lit(1).cast("long").alias("line_count"),
+            F.col("row_seq").isNull().cast("long").alias("version_count"),
+            F.col("row_seq").isNotNull().cast("long").alias("line_count"),
             F.col("sku_qty").alias("units"),
-            F.when(F.col("subtotal").isNotNull(), F.col("row_seq")).alias("top_row_seq"),
             "subtotal",
             "financial_status",
+            F.when(F.col("subtotal").isNotNull(), F.col("row_seq")).alias("top_row_seq"),
         )
         return (
             with_stored_rows(parts, orders)
             .groupBy("transaction_id", "exported_at")
-            .agg(all_versions, *(value.alias(name) for name, value in of_version.items()))
+            .agg(version_count, *(value.alias(name) for name, value in of_version.items()))
             .groupBy("transaction_id")
-            .agg(all_versions, *(F.max_by(name, "exported_at").alias(name) for name in ("exported_at", *of_version)))
+            .agg(
+                F.max("exported_at").alias("exported_at"),
+                version_count,
+                *(F.max_by(name, "exported_at").alias(name) for name in of_version),
+            )
         )
 
-    return upsert_into(orders, rows, fold)
-
-
-def order_status(orders: MergeTable) -> DataFrame:
-    """The current state of every order in a table that `keep_order_status` maintains."""
-    version_count = F.size("versions").cast("long").alias("version_count")
-    return orders.read().select(
-        "transaction_id", "exported_at", version_count, "line_count", "units", "subtotal", "financial_status"
-    )
+    return upsert_into(orders, arrivals, fold)
 
 
 def keep_pair_counts(
@@ -152,23 +152,23 @@ def keep_pair_counts(
 ) -> DataStreamWriter:
     """Keep the `pair_counts` of all baskets, keyed by both items.
 
-    When a basket grows, the pairs that it had are taken back and the pairs that it has now are added.
+    An order's state is one arrival time for each group of the catalog, however many lines it has; so a changed catalog
+    needs a new checkpoint. When a basket grows, the pairs that it had are taken back and its present ones are added.
     """
-    baskets = (
-        grouped_lines(retail_lines(lines), catalog, settings.hierarchy_level)
-        .withColumn("arrival", F.current_timestamp())
-        .groupBy("transaction_id")
-        .agg(F.collect_set(F.struct("item", "arrival")).alias("seen"))
-        .withColumn("now", F.current_timestamp())
-    )
+    level = settings.hierarchy_level
+    groups = discover_groups(catalog, level)
+    arrivals = [F.min(F.when(F.col("item") == group, F.col("arrival"))) for group in groups]
+    items = grouped_lines(retail_lines(lines), catalog, level)
+    baskets = _tracked(items, ["transaction_id"], F.array(*arrivals).cast("array<timestamp>").alias("arrivals"))
+
+    def basket(holds: Callable[[Column], Column], sign: int) -> Column:
+        held = F.filter(F.lit(groups).cast("array<string>"), lambda _, place: holds(F.get("arrivals", place)))
+        return F.struct(held.alias("items"), F.lit(sign).alias("sign"))
 
     def fold(batch: DataFrame) -> DataFrame:
-        earlier = F.filter("seen", lambda entry: entry["arrival"] != F.col("now"))
-        states = [
-            F.struct(F.sort_array(F.array_distinct(seen["item"])).alias("items"), F.lit(sign).alias("sign"))
-            for seen, sign in ((earlier, -1), (F.col("seen"), 1))
-        ]
-        changes = pair_counts(batch.select(F.inline(F.array(*states))), weight=F.col("sign"))
+        before = basket(lambda arrival: arrival != F.col("last_arrival"), -1)
+        after = basket(lambda arrival: arrival.isNotNull(), 1)
+        changes = pair_counts(batch.select(F.inline(F.array(before, after))), weight=F.col("sign"))
         counts = with_stored_rows(changes.where(F.col("cross_count") != 0), pairs)
         return counts.groupBy(*pairs.keys).agg(F.sum("cross_count").alias("cross_count"))
 

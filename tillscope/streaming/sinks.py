@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillscope.sources.scratch import materialize
+from tillscope.scaling.scratch import materialize
 from tillscope.sources.versioned import MergeTable
 
 Step = Callable[[DataFrame], DataFrame]
