@@ -90,11 +90,11 @@ def test_separately_scoped_reports_combine_to_the_whole(spark, offers):
 def test_restart_skips_finished_scopes_and_redo_replaces_only_its_own(spark, offers, tmp_path):
     scopes = {"mum": named_scope(NAME), "spring": named_scope("Spring")}
     summary, nothing_sold = (lift.sales_summary(sales(spark, days)) for days in (SALES, []))
-    ScopedLift(summary, offers, str(tmp_path), "inputs").run_scope("mum", scopes["mum"])
+    assert ScopedLift(summary, offers, str(tmp_path), "inputs").run_unfinished(scopes, stop_after=1) == ["mum"]
     assert ScopedLift(summary, offers, str(tmp_path), "inputs").run_unfinished(scopes) == ["spring"]
 
     redo = ScopedLift(nothing_sold, offers.where(scopes["spring"]), str(tmp_path), "other inputs")
-    redo.run_scope("spring", scopes["spring"])
+    redo.run_scope(scopes["spring"])
     assert_same_rows(redo.report.read().select("event_name", "during_daily_qty"), [(NAME, 4.0), ("Spring", 0.0)])
-    redo.run_scope("mum", scopes["mum"])
+    redo.run_scope(scopes["mum"])
     assert_same_rows(redo.report.read().select("event_name"), [("Spring",)])

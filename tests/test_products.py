@@ -2,10 +2,11 @@
 
 from pyspark.sql import functions as F
 
-from tests.shops import frame, row
+from tests.shops import frame, row, write_shop
 from tests.support import assert_same_rows
-from tillscope import Settings
+from tillscope import Settings, Shop
 from tillscope.functions.text import pack_size
+from tillscope.operators.customers import customer_sales_stats
 from tillscope.operators.products import product_master, sort_catalog
 
 
@@ -33,6 +34,13 @@ def test_keywords_and_families_are_settings(spark):
     assert_same_rows(product_master(export, settings), [("DRINKS", "TEA", "A", "Green Tea Lotion")])
 
 
+def test_product_master_can_stand_in_for_the_catalog(spark, tmp_path):
+    rows = [row("#1", "A", item_name="Body Wash"), row("#2", "B", item_name="Lotion"), row("#3", "A")]
+    shop = Shop(spark, write_shop(tmp_path, order_export=rows), Settings(keyword_catalog=True))
+    by_family = customer_sales_stats(shop.lines, shop.catalog, "product_h0").drop("email", "last_trans_date")
+    assert by_family.first().asDict() == {"tot_trans_count": 3, "transcount_cleansing": 2, "transcount_dryness": 1}
+
+
 def test_pack_sizes(spark):
     sizes = [
         ("Stick SPF 50 - 6.5 FL OZ", 6.5, "fl oz"),

@@ -14,7 +14,8 @@ from tillscope.functions.dates import parse_export_time
 QUOTED_PART = r'"[^"]*+(?:""[^"]*+)*+"'
 BARE_PART = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 FIELD = rf"(?:{QUOTED_PART})?+{BARE_PART}"
-RECORD = rf"(?!\r?\n|\z){FIELD}(?:,{FIELD})*+"
+# A quote opens a quoted part only at the start of a field; anywhere else it is text.
+RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){QUOTED_PART}|"|\r(?!\n))++'
 
 WHOLE_NUMBER = r"\A-?[0-9]+\z"
 AMOUNT = r"\A-?[0-9]+(\.[0-9]{1,2})?\z"

@@ -40,16 +40,21 @@ class ScopedLift:
         self._run = Run(summary.sparkSession, f"{folder}/_runs/scoped_promo_master", f"{inputs}|{settings}")
         self.report = MergeTable(summary.sparkSession, f"{folder}/scoped_promo_master", ["event_name"])
 
-    def run_scope(self, name: str, scope: Column) -> None:
+    def run_scope(self, scope: Column) -> None:
         """Compute one scope and replace its rows, including those of promotions that have left the plan."""
         earlier = self.report.read().where(scope).select("event_name").distinct() if self.report.exists() else None
         self.report.merge(lift_report(self._summary, self._offers, self._settings, scope), also_remove=earlier)
-        self._run.mark_done(name)
 
-    def run_unfinished(self, scopes: Mapping[str, Column]) -> list[str]:
-        """Compute the scopes that the current run has not finished, close the run, and return their names."""
+    def run_unfinished(self, scopes: Mapping[str, Column], stop_after: int | None = None) -> list[str]:
+        """Compute the scopes that the current run has not finished, or only so many of them, and return their names.
+
+        The run is closed once no scope is left.
+        """
         unfinished = [name for name in scopes if not self._run.is_done(name)]
-        for name in unfinished:
-            self.run_scope(name, scopes[name])
-        self._run.finish()
-        return unfinished
+        computed = unfinished[:stop_after]
+        for name in computed:
+            self.run_scope(scopes[name])
+            self._run.mark_done(name)
+        if computed == unfinished:
+            self._run.finish()
+        return computed

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.measures import first_non_null, total
-from tillscope.operators.products import attach_product_group
+from tillscope.operators.products import attach_product_group, discover_groups
 from tillscope.operators.transactions import retail_lines
 from tillscope.scaling.joins import skew_join
 from tillscope.settings import DEFAULTS, Settings
@@ -34,13 +34,15 @@ def transcount_columns(groups: Iterable[str]) -> dict[str, str]:
 
 
 def customer_sales_stats(
-    lines: DataFrame, catalog: DataFrame, level: str | None = None, groups: Sequence[str] = ()
+    lines: DataFrame, catalog: DataFrame, level: str | None = None, groups: Sequence[str] | None = None
 ) -> DataFrame:
     """Each customer's number of orders with a catalog product, and the time of the latest one.
 
-    Given a catalog `level`, there is also a count of the orders with each of its `groups`, and customers who bought
-    nothing that has a group at that level are left out.
+    Given a catalog `level`, there is also a count of the orders with each of its `groups`, by default all that the
+    catalog has, and customers who bought nothing that has a group at that level are left out.
     """
+    if groups is None:
+        groups = [] if level is None else discover_groups(catalog, level)
     columns = transcount_columns(groups)
     has_group = F.lit(True) if level is None else F.col(level).isNotNull()
     orders = (

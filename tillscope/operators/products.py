@@ -43,6 +43,12 @@ def sort_catalog(products: DataFrame) -> DataFrame:
     return products.orderBy("product_h0", "product_h1", "sku")
 
 
+def as_catalog(products: DataFrame) -> DataFrame:
+    """The product master in the shape of a catalog. It knows no brands, but offers the family as a further level."""
+    no_brand = F.lit(None).cast("string").alias("product_line")
+    return products.select("sku", F.col("product_h1").alias("hier1_type"), no_brand, "product_h0")
+
+
 def attach_product_group(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """The lines of catalog SKUs, with the catalog's columns. Spark broadcasts the catalog if its files are small."""
     return lines.join(catalog, "sku")
@@ -119,17 +125,20 @@ def catalog_overrides(
 def sku_price_history(lines: DataFrame) -> DataFrame:
     """One row per stretch of days in which a SKU's list price stayed the same, with the price that it replaced.
 
-    A day's list price is the one on most of its retail lines, the higher one in a tie, so a stray price is outvoted.
+    A day's list price is the one on most of its retail lines, the higher one in a tie. It counts only if the SKU's
+    selling day before or after agrees, so a stray price on a quiet day is no change.
     """
-    in_time = Window.partitionBy("sku").orderBy("sale_date")
+    in_time, price = Window.partitionBy("sku").orderBy("sale_date"), F.col("list_price")
     return (
         drop_blank_sku(retail_lines(dated_lines(lines)))
         .groupBy("sku", sale_day(), "sku_baseprice")
         .count()
         .groupBy("sku", "sale_date")
         .agg(F.max_by("sku_baseprice", F.struct("count", "sku_baseprice")).alias("list_price"))
-        .withColumn("price_before", F.lag("list_price").over(in_time))
-        .withColumn("version_no", F.count_if(~F.col("list_price").eqNullSafe(F.col("price_before"))).over(in_time))
+        .withColumn("confirmed", price.isin(F.lag(price).over(in_time), F.lead(price).over(in_time)))
+        .where("confirmed")
+        .withColumn("price_before", F.lag(price).over(in_time))
+        .withColumn("version_no", F.count_if(~price.eqNullSafe(F.col("price_before"))).over(in_time))
         .groupBy("sku", "version_no", "list_price")
         .agg(
             F.min_by("price_before", "sale_date").alias("previous_price"),

@@ -12,6 +12,8 @@ from tillscope.operators.transactions import dated_lines
 from tillscope.scaling.scratch import materialize
 
 TRAILING_DAYS = 7
+# The share by which even a very large shop's orders ordinarily vary from day to day.
+DAILY_SCATTER = 0.1
 
 
 def date_spine(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -101,8 +103,9 @@ def category_revenue_rollup(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 def sales_anomalies(tagged: DataFrame, weeks: int = 4, max_deviation: float = 4.0) -> DataFrame:
     """Each day's orders against the median of the same weekday in the weeks around it, with a `verdict`.
 
-    `deviation` is in standard deviations of a Poisson count. A 'low' day usually means a lost export or an outage,
-    and inflates the lift of any promotion whose baseline it falls in. A 'high' day is 'promoted' if a promotion sold.
+    `deviation` is in standard deviations, made up of counting noise and `DAILY_SCATTER`. A 'low' day usually means a
+    lost export or an outage, and inflates the lift of any promotion whose baseline it falls in. A 'high' day is
+    'promoted' instead if a promotion sold on it.
     """
     days = (
         dated_lines(tagged)
@@ -113,7 +116,8 @@ def sales_anomalies(tagged: DataFrame, weeks: int = 4, max_deviation: float = 4.
         )
     )
     same_weekday = Window.partitionBy(F.weekday("sale_date")).orderBy("sale_date").rowsBetween(-weeks, weeks)
-    deviation = (F.col("orders") - F.col("usual_orders")) / F.sqrt(F.greatest("usual_orders", F.lit(1.0)))
+    usual = F.col("usual_orders")
+    deviation = (F.col("orders") - usual) / F.sqrt(F.greatest(usual, F.lit(1.0)) + (DAILY_SCATTER * usual) ** 2)
     verdict = (
         F.when(deviation < -max_deviation, "low")
         .when(deviation <= max_deviation, "usual")

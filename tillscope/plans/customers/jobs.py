@@ -17,9 +17,9 @@ def customer_master(
     return publish(Shop(spark, input_dir, settings).customers, output_dir, "customer_master")
 
 
-def customer_sales_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+def customer_sales_stats(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each customer their number of orders and the time of their latest purchase."""
-    shop = Shop(spark, input_dir)
+    shop = Shop(spark, input_dir, settings)
     return customers.customer_sales_stats(shop.purchases, shop.catalog)
 
 
@@ -30,10 +30,14 @@ def customer_category_stats(spark: SparkSession, input_dir: str, settings: Setti
 
 
 def customer_line_pivot(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, level: str = "product_line"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    level: str = "product_line",
 ) -> DataFrame:
     """Store each customer's orders with a column for every brand that sold, and return the table's cells as rows."""
-    shop = Shop(spark, input_dir)
+    shop = Shop(spark, input_dir, settings)
     counts = materialize(customers.group_order_counts(shop.purchases, shop.catalog, level))
     columns = customers.transcount_columns(products.discover_groups(counts, level))
     wide = publish(customers.orders_by_group(counts, level, columns), output_dir, "customer_line_pivot")

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.incremental.scoped_lift import ScopedLift, hashed_scopes
+from tillscope.incremental.scoped_lift import ScopedLift, hashed_scopes, named_scope
 from tillscope.operators import effects, lift
 from tillscope.plans.output import output_folder, publish
 from tillscope.scaling.scratch import materialize
@@ -35,18 +35,21 @@ def promo_master_resume(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     scope_count: int = 2,
+    redo: str | None = None,
 ) -> DataFrame:
-    """Build the lift report scope by scope: stop after the first, resume with the others, and redo the first."""
+    """Build the lift report scope by scope: stop after one, resume with the others, and then redo a part of it.
+
+    The part is the promotion named `redo`, or else the first scope.
+    """
     shop = Shop(spark, input_dir, settings)
     summary, offers = materialize(lift.sales_summary(shop.lines)), materialize(shop.offers)
     folder, inputs = output_folder(spark, output_dir), shop.stamp(LIFT_INPUTS)
     scopes = hashed_scopes(scope_count)
-    first_name, first_scope = next(iter(scopes.items()))
 
-    ScopedLift(summary, offers, folder, inputs, settings).run_scope(first_name, first_scope)
+    ScopedLift(summary, offers, folder, inputs, settings).run_unfinished(scopes, stop_after=1)
     restarted = ScopedLift(summary, offers, folder, inputs, settings)
     restarted.run_unfinished(scopes)
-    restarted.run_scope(first_name, first_scope)
+    restarted.run_scope(next(iter(scopes.values())) if redo is None else named_scope(redo))
     report = restarted.report.read()
     return report.select(*lift.PAIR, "start_date", "end_date", *lift.LIFT_COLUMNS, *lift.OVERLAP_COLUMNS)
 

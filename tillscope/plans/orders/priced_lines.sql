@@ -20,18 +20,19 @@ WITH headers AS (
         h.trans_taxes, h.shipping_street, l.line_gross, l.order_gross,
         l.line_gross::DOUBLE / nullif(l.order_gross, 0)::DOUBLE AS share,
         nullif(l.order_gross * 100, 0)::DOUBLE AS order_cents,
+        CASE WHEN h.subtotal > 0 THEN round(coalesce(h.trans_discount_amount, 0)::DOUBLE * 100) END AS discount_cents,
         CASE WHEN h.shipping_method = 'Free Shipping' AND l.line_gross > 0 THEN 10 ELSE 0 END AS fee
     FROM lines l LEFT JOIN headers h USING (transaction_id)
 )
-SELECT * EXCLUDE (share, order_cents, fee),
+SELECT * EXCLUDE (share, order_cents, discount_cents, fee),
     CASE WHEN line_gross = 0 THEN 0 ELSE trans_discount_amount * share END AS sku_discount,
     CASE WHEN line_gross = 0 THEN 0 ELSE trans_taxes * share END AS sku_tax,
     CASE WHEN fee = 0 THEN 0 ELSE fee * share END AS sku_shipping_cost,
     line_gross - sku_discount - sku_shipping_cost AS sku_revenue,
     CASE WHEN line_gross = 0 THEN 0
-        WHEN line_gross IS NOT NULL THEN round_even((trans_discount_amount * 10000)::DOUBLE / order_cents, 0)
+        WHEN line_gross IS NOT NULL THEN round_even(100 * discount_cents / order_cents, 0)
     END AS nominal_perc_discount,
     CASE WHEN line_gross = 0 THEN 0
-        WHEN line_gross IS NOT NULL THEN round_even(((trans_discount_amount + fee) * 10000)::DOUBLE / order_cents, 0)
+        WHEN line_gross IS NOT NULL THEN round_even(100 * (discount_cents + 100 * fee) / order_cents, 0)
     END AS actual_perc_discount
 FROM joined

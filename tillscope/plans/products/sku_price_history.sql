@@ -4,10 +4,14 @@ WITH days AS (
     WHERE sku <> '' AND created_timestamp IS NOT NULL
     GROUP BY sku, day, sku_baseprice
     QUALIFY row_number() OVER (PARTITION BY sku, day ORDER BY count(*) DESC, sku_baseprice DESC) = 1
+), confirmed AS (
+    SELECT * FROM days
+    WINDOW in_time AS (PARTITION BY sku ORDER BY day)
+    QUALIFY list_price = lag(list_price) OVER in_time OR list_price = lead(list_price) OVER in_time
 ), stretches AS (
     SELECT *, row_number() OVER (PARTITION BY sku ORDER BY day)
         - row_number() OVER (PARTITION BY sku, list_price ORDER BY day) AS stretch
-    FROM days
+    FROM confirmed
 )
 SELECT sku, row_number() OVER in_time AS version_no, list_price, lag(list_price) OVER in_time AS previous_price,
     min(day) AS first_day, max(day) AS last_day, count(*) AS selling_days

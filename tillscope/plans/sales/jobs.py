@@ -26,9 +26,11 @@ def category_revenue_rollup(spark: SparkSession, input_dir: str, settings: Setti
     return series.category_revenue_rollup(shop.lines, shop.catalog)
 
 
-def approx_distinct_buyers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_distinct_buyers(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store a mergeable summary of each category's buyers per month, and estimate buyers at every level from it."""
-    shop = Shop(spark, input_dir)
+    shop = Shop(spark, input_dir, settings)
     stored = publish(sketches.buyer_sketches(shop.purchases, shop.catalog), output_dir, "buyer_sketches")
     return sketches.distinct_buyers(stored)
 

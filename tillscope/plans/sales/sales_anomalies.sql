@@ -7,7 +7,7 @@ WITH days AS (
     FROM days d JOIN days n ON abs(n.sale_date - d.sale_date) IN (0, 7, 14, 21, 28)
     GROUP BY ALL
 )
-SELECT *, (orders - usual_orders) / sqrt(greatest(usual_orders, 1)) AS deviation,
+SELECT *, (orders - usual_orders) / sqrt(greatest(usual_orders, 1) + usual_orders ** 2 / 100) AS deviation,
     CASE WHEN abs(deviation) <= 4 THEN 'usual' WHEN deviation < 0 THEN 'low'
         WHEN promoted_lines > 0 THEN 'promoted' ELSE 'high' END AS verdict
 FROM compared

@@ -53,9 +53,11 @@ def stream_promo_conversions(
     return conversions.read()
 
 
-def stream_customer_stats(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_customer_stats(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep each customer's order count and latest purchase current from a stream of priced lines."""
-    shop, folder = Shop(spark, input_dir), f"{output_folder(spark, output_dir)}/stream_customer_stats"
+    shop, folder = Shop(spark, input_dir, settings), f"{output_folder(spark, output_dir)}/stream_customer_stats"
     stats = MergeTable(spark, f"{folder}/table", ["email"])
     replay(shop.lines, lambda feed: streams.keep_customer_stats(feed, shop.catalog, stats), folder)
     return stats.read()

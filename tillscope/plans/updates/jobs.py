@@ -51,12 +51,14 @@ def transaction_master_upsert(
     return ledger.lines.read()
 
 
-def customer_stats_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_stats_upsert(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Refresh the stored statistics of just the customers whose orders were changed, moved or added.
 
     The job keeps its own copy of the lines, because it has to see them as they were before each merge.
     """
-    shop, folder = Shop(spark, input_dir), f"{output_folder(spark, output_dir)}/current_customers"
+    shop, folder = Shop(spark, input_dir, settings), f"{output_folder(spark, output_dir)}/current_customers"
     ledger = _open_sales_ledger(shop, folder)
     stats = _open(shop, f"{folder}/stats", "email", lambda: customer_sales_stats(ledger.lines.read(), shop.catalog))
     before = stats.read()

@@ -42,6 +42,7 @@ class Settings:
         free_shipping_cost: What such an order costs the shop.
         category_keywords: Pairs of lower-case keyword and category, weakest first.
         category_families: Pairs of category and family.
+        keyword_catalog: For a shop without a hand-kept catalog: use the product master's categories in its place.
         open_ended_days: How many days after its start a promotion without a readable end stops.
         baseline_days: Length of the comparison periods before and after a promotion.
         exact_window: By default a comparison period spans `baseline_days + 1` days but is averaged over
@@ -60,6 +61,7 @@ class Settings:
     free_shipping_cost: Decimal = Decimal("10")
     category_keywords: tuple[tuple[str, str], ...] = CATEGORY_KEYWORDS
     category_families: tuple[tuple[str, str], ...] = CATEGORY_FAMILIES
+    keyword_catalog: bool = False
     open_ended_days: int = 7
     baseline_days: int = 7
     exact_window: bool = False

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import attribution, customers, products, promotions, transactions
 from tillscope.operators.staff import StaffRules
+from tillscope.scaling.scratch import materialize_as_table
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.sources import files
 from tillscope.sources.inputs import input_path, read_input
@@ -25,14 +26,20 @@ class Shop:
     def read(self, name: str) -> DataFrame:
         """An input table by name."""
         if name not in self._opened:
-            self._opened[name] = read_input(self.spark, self.input_dir, name)
+            if self._is_derived(name):
+                self._opened[name] = materialize_as_table(products.as_catalog(self.products))
+            else:
+                self._opened[name] = read_input(self.spark, self.input_dir, name)
         return self._opened[name]
 
     def stamp(self, names: Iterable[str]) -> str:
         """A text that changes whenever the settings or one of the named inputs do."""
-        paths = (input_path(self.spark, self.input_dir, name) for name in names)
+        paths = (input_path(self.spark, self.input_dir, name) for name in names if not self._is_derived(name))
         return "|".join([repr(self.settings), *(files.stamp(self.spark, path) for path in paths)])
 
+    def _is_derived(self, name: str) -> bool:
+        return name == "product_catalog" and self.settings.keyword_catalog
+
     @property
     def export(self) -> DataFrame:
         """The order export, one row per order line."""
@@ -45,7 +52,7 @@ class Shop:
 
     @property
     def catalog(self) -> DataFrame:
-        """The hand-kept product hierarchy, one row per SKU."""
+        """The product hierarchy, one row per SKU."""
         return self.read("product_catalog")
 
     @cached_property

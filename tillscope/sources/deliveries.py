@@ -115,4 +115,6 @@ def export_file_audit(deliveries: DataFrame) -> DataFrame:
 def address_book_entries(deliveries: DataFrame) -> DataFrame:
     """The distinct emails, names, zips and provinces in Latin-1 address books, with how many records hold each."""
     records = read_records(deliveries, F.decode("file_bytes", LATIN_1), ADDRESS_BOOK_HEADERS)
-    return records.where("fits").groupBy(*ADDRESS_BOOK_HEADERS.values()).agg(F.count("*").alias("record_count"))
+    # Filtering on `fits` first would make Spark split every record twice.
+    entries = records.groupBy(*ADDRESS_BOOK_HEADERS.values()).agg(F.count_if("fits").alias("record_count"))
+    return entries.where(F.col("record_count") > 0)
