@@ -20,6 +20,7 @@ TUNING = {
     # Jobs share many plan fragments, and loops and streams repeat theirs; these let the compiled code be reused.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # The JVM's own case mapping is all that lower() needs here, and loading ICU's takes seconds in each executor.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column expression slows down the building of wide plans.

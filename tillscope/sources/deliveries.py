@@ -40,12 +40,13 @@ def read_records(deliveries: DataFrame, text: Column, headers: Mapping[str, str]
         .withColumn("record_no", F.col("record_no").cast("long"))
         .withColumn("run", F.floor(F.col("record_no") / RECORDS_PER_RUN))
     )
-    fields = [F.get("fields", F.get("places", place)).alias(column) for place, column in enumerate(headers.values())]
+    columns = [F.col("texts")[position].alias(column) for position, column in enumerate(headers.values())]
     return (
         spread(records, "file_id", "run")
         .withColumn("fields", split_fields(F.col("record")))
-        .select(*RECORD_ORDER, "record", (F.size("fields") == F.col("width")).alias("fits"), *fields)
-        .withColumns({column: field_text(F.col(column)) for column in headers.values()})
+        # One expression for all fields: spelled out for each, the generated code is too long for the JVM to compile.
+        .withColumn("texts", F.transform("places", lambda place: field_text(F.get("fields", place))))
+        .select(*RECORD_ORDER, "record", (F.size("fields") == F.col("width")).alias("fits"), *columns)
     )
 
 
