@@ -11,7 +11,7 @@ from tillscope.operators.promotions import active_promos, fill_unknown, promo_da
 from tillscope.operators.series import daily_units
 from tillscope.operators.transactions import NO_CODE, dated_lines, retail_lines
 from tillscope.scaling.joins import lookup_table, skew_join
-from tillscope.scaling.pairs import ordered_pairs
+from tillscope.scaling.pairs import in_strips, strip_pairs
 from tillscope.scaling.scratch import materialize
 
 RECIPIENT = ["event_name", "email"]
@@ -139,7 +139,7 @@ def discount_code_usage(lines: DataFrame, offers: DataFrame, audience: DataFrame
 def promo_overlaps(lines: DataFrame, offers: DataFrame, audience: DataFrame) -> DataFrame:
     """The pairs of promotions that ran on the same product on the same day, and the units and recipients they share."""
     pair = ["event_a", "event_b"]
-    shared_cells = materialize(ordered_pairs(active_promos(offers), "events", *pair))
+    shared_cells = materialize(strip_pairs(in_strips(active_promos(offers), "events"), "events", *pair))
     sales = (
         shared_cells.join(daily_units(lines), ["sku", "sale_date"], "left")
         .groupBy(*pair)

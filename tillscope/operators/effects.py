@@ -1,6 +1,6 @@
 """Stricter measures of what a promotion did than the naive lift: clean baselines, displacement and control groups."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import days_between, promo_length, sale_day
@@ -29,7 +29,7 @@ def _exact_periods(promos: DataFrame, days: int) -> DataFrame:
 def clean_baseline_lift(lines: DataFrame, offers: DataFrame, reach_days: int = 28) -> DataFrame:
     """Lift in daily units against the nearby days on which the shop traded and nothing promoted the SKU."""
     daily = materialize(daily_units(lines))
-    trading = F.col("sale_date").between(*(daily.agg(bound("sale_date")).scalar() for bound in (F.min, F.max)))
+    trading = F.col("sale_date").between(daily.agg(F.min("sale_date")).scalar(), daily.agg(F.max("sale_date")).scalar())
     promoted = promo_days(offers, "sku").groupBy("sku", "sale_date").agg(F.count("*").alias("promotions"))
     during = F.col("period") == "DURING"
     totals = (
@@ -101,43 +101,57 @@ def _group_sizes(promos: DataFrame, customers: DataFrame, audience: DataFrame) -
     return sizes.withColumn("control_size", F.col("population") - F.col("treated_size"))
 
 
-def recipient_uplift(lines: DataFrame, offers: DataFrame, audience: DataFrame, pre_days: int = 28) -> DataFrame:
-    """A mailing's own effect on daily units per customer: the change among recipients less that among the others.
-
-    Only customers known before the comparison period count, so that the promotion's own newcomers bias neither group.
-    """
-    cutoff = F.col("start_date") - pre_days
-    mailed = materialize(mailed_offers(offers, audience))
-    customers = materialize(dated_lines(lines).groupBy("email").agg(F.min(sale_day()).alias("first_purchase")))
-    during = F.col("sale_date") >= F.col("start_date")
-    purchases = (
+def _group_units(lines: DataFrame, pairs: DataFrame, customers: DataFrame, audience: DataFrame) -> DataFrame:
+    """The promoted retail units that each group bought from the `cutoff` to the start, and during the promotion."""
+    during, invited = F.col("sale_date") >= F.col("start_date"), F.col("invited").isNotNull()
+    buyers = (
         retail_lines(lines)
         .select("email", "sku", "sku_qty", sale_day())
-        .join(lookup_table(promo_product_pairs(mailed)), "sku")
-        .where(F.col("sale_date").between(cutoff, F.col("end_date")))
-        .groupBy("event_name", "email", cutoff.alias("cutoff"))
+        .join(lookup_table(pairs), "sku")
+        .where(F.col("sale_date").between(F.col("cutoff"), F.col("end_date")))
+        .groupBy("event_name", "email", "cutoff")
         .agg(total("sku_qty", where=~during).alias("pre"), total("sku_qty", where=during).alias("during"))
     )
-    groups = {"treated": F.col("invited").isNotNull(), "control": F.col("invited").isNull()}
-    days = {"pre": F.lit(pre_days), "during": promo_length("start_date", "end_date")}
-    units = (
-        purchases.join(customers, "email")
+    return (
+        buyers.join(customers, "email")
         .where(F.col("first_purchase") < F.col("cutoff"))
         .join(audience.withColumn("invited", F.lit(True)), ["event_name", "email"], "left")
         .groupBy("event_name")
-        .agg(*(total(period, where=groups[group]).alias(f"{group}_{period}") for group in groups for period in days))
+        .agg(
+            total("pre", where=invited).alias("treated_pre"),
+            total("during", where=invited).alias("treated_during"),
+            total("pre", where=~invited).alias("control_pre"),
+            total("during", where=~invited).alias("control_during"),
+        )
     )
-    promos = first_promo_definition(mailed).select("event_name", "start_date", "end_date", cutoff.alias("cutoff"))
-    rates = [
-        F.try_divide(F.col(f"{group}_{period}"), F.col(f"{group}_size") * days[period]).alias(f"{group}_{period}")
-        for group in groups
-        for period in days
-    ]
-    treated_change, control_change = (F.col(f"{group}_during") - F.col(f"{group}_pre") for group in groups)
+
+
+def _rate(group: str, period: str, days: Column | int) -> Column:
+    return F.try_divide(f"{group}_{period}", F.col(f"{group}_size") * days).alias(f"{group}_{period}")
+
+
+def recipient_uplift(lines: DataFrame, offers: DataFrame, audience: DataFrame, pre_days: int = 28) -> DataFrame:
+    """A mailing's own effect on daily units per customer: the change among recipients less that among the others.
+
+    Only customers known before the comparison period count, so that the promotion's own newcomers bias neither group.
+    """
+    pairs = promo_product_pairs(mailed_offers(offers, audience))
+    pairs = materialize(pairs.withColumn("cutoff", F.col("start_date") - pre_days))
+    customers = materialize(dated_lines(lines).groupBy("email").agg(F.min(sale_day()).alias("first_purchase")))
+    during_days = promo_length("start_date", "end_date")
+    uplift = (F.col("treated_during") - F.col("treated_pre")) - (F.col("control_during") - F.col("control_pre"))
     return (
-        _group_sizes(promos, customers, audience)
-        .join(units, "event_name", "left")
+        _group_sizes(pairs.drop("sku").distinct(), customers, audience)
+        .join(_group_units(lines, pairs, customers, audience), "event_name", "left")
         .fillna(0)
-        .select("event_name", "treated_size", "control_size", *rates)
-        .withColumn("uplift", treated_change - control_change)
+        .select(
+            "event_name",
+            "treated_size",
+            "control_size",
+            _rate("treated", "pre", pre_days),
+            _rate("treated", "during", during_days),
+            _rate("control", "pre", pre_days),
+            _rate("control", "during", during_days),
+        )
+        .withColumn("uplift", uplift)
     )

@@ -1,9 +1,9 @@
-"""Iterative graph computations as joins. Each pass is stored, and each loop runs until nothing changes."""
+"""Walks over the graph of products, as repeated joins. Each pass is stored, and each loop runs until it settles."""
 
 import itertools
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.scaling.joins import skew_join
@@ -14,37 +14,6 @@ RANK_STEPS_PER_PASS = 8
 CONFIDENCE_NOISE = 1e-12
 
 
-def _link(first: Column, second: Column) -> list[Column]:
-    return [F.greatest(first, second).alias("high"), F.least(first, second).alias("low")]
-
-
-def _lowest_neighbours(links: DataFrame, end: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-
-
-def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
-    """Each `node` that has a neighbour, with the lowest node that it is connected to as its `component`.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). The number of links never grows, and a chain needs a logarithmic number of passes.
-    """
-    links = edges.where(F.col(source) != F.col(target)).select(*_link(F.col(source), F.col(target)))
-    links, progress = materialize_measured(links.distinct(), materialize_as_table, moved=F.count("*"))
-    while progress["moved"]:
-        large_star = skew_join(links.select("high", "low"), _lowest_neighbours(links, "low"), "low", "left").select(
-            "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
-        )
-        stays = F.col("low") == F.col("lowest")
-        small_star = skew_join(large_star, _lowest_neighbours(large_star, "high"), "high").select(
-            F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
-            F.col("lowest").alias("low"),
-            (F.col("moved") | ~stays).alias("moved"),
-        )
-        merged = small_star.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        links, progress = materialize_measured(merged, materialize_as_table, moved=F.count_if("moved"))
-    return links.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component")).distinct()
-
-
 def _chebyshev_weights(damping: float) -> Iterator[float]:
     """How far each step of the walk may overshoot, given that all its eigenvalues are real (Golub and Varga, 1961)."""
     yield 1.0

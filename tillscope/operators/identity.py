@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.measures import first_non_null, total
 from tillscope.functions.text import fold, non_empty, strip
-from tillscope.operators.graph import connected_components
 from tillscope.operators.transactions import NO_EMAIL
+from tillscope.scaling.components import connected_components
 from tillscope.scaling.joins import skew_join
 from tillscope.scaling.ordering import SlicedWindow
 from tillscope.scaling.scratch import materialize

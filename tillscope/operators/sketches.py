@@ -11,7 +11,7 @@ from tillscope.functions.money import line_gross
 from tillscope.operators.baskets import grouped_lines
 from tillscope.operators.transactions import dated_lines
 from tillscope.scaling.joins import spread
-from tillscope.scaling.pairs import in_strips, ordered_pairs
+from tillscope.scaling.pairs import in_strips, strip_pairs
 from tillscope.scaling.scratch import materialize, materialize_measured
 
 # Distinct-count sketches keep 2**14 entries, for a standard error of about 0.8%.
@@ -97,7 +97,7 @@ def frequent_pairs(baskets: DataFrame, min_share: float = 0.0015) -> DataFrame:
     spelled = F.concat(F.length("sku_a"), F.lit(":"), "sku_a", "sku_b")
     tracked = F.lit(TRACKED_PAIRS)
     partial_sketches = (
-        ordered_pairs(strips.withColumn("group", F.spark_partition_id() % MERGE_GROUPS), "items", "sku_a", "sku_b")
+        strip_pairs(strips.withColumn("group", F.spark_partition_id() % MERGE_GROUPS), "items", "sku_a", "sku_b")
         .groupBy("group")
         .agg(F.call_function("approx_top_k_accumulate", spelled, tracked).alias("sketch"))
     )

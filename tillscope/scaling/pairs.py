@@ -9,33 +9,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.scaling.joins import spread
+
 # A wide set is cut into strips of this many left-hand items, which go to different tasks.
 STRIP_ITEMS = 128
 
 
-def ordered_pairs(sets: DataFrame, column: str, left: str, right: str, with_itself: bool = False) -> DataFrame:
-    """Replace a column of sorted arrays by each of its pairs, `left` before `right`.
+def in_strips(sets: DataFrame, column: str) -> DataFrame:
+    """Each non-empty set once per `strip`, so that a shuffle can spread the pairs of a very wide set."""
+    last_strip = ((F.size(column) - 1) / STRIP_ITEMS).cast("int")
+    return sets.where(F.size(column) > 0).withColumn("strip", F.explode(F.sequence(F.lit(0), last_strip)))
 
-    If the rows come from `in_strips`, each one lists only the pairs of its strip.
-    """
-    items = F.col(column)
-    is_strip = "strip" in sets.columns
-    skipped = F.col("strip") * STRIP_ITEMS if is_strip else F.lit(0)
-    lefts = F.slice(items, skipped + 1, STRIP_ITEMS) if is_strip else items
-    rights = F.slice(items, skipped + F.col("place") + (1 if with_itself else 2), F.size(items))
+
+def strip_pairs(strips: DataFrame, column: str, left: str, right: str, with_itself: bool = False) -> DataFrame:
+    """Replace each strip of a sorted set by its pairs: a `left` item from the strip and a `right` one after it."""
+    skipped = F.col("strip") * STRIP_ITEMS
+    lefts = F.slice(column, skipped + 1, STRIP_ITEMS)
+    rights = F.slice(column, skipped + F.col("place") + (1 if with_itself else 2), F.size(column))
     return (
-        sets.select("*", F.posexplode(lefts).alias("place", left))
+        strips.select("*", F.posexplode(lefts).alias("place", left))
         .withColumn(right, F.explode(rights))
         .drop(column, "strip", "place")
     )
 
 
-def in_strips(sets: DataFrame, column: str) -> DataFrame:
-    """Each non-empty set once per `strip`, so that a shuffle can spread the pairs of a very wide set."""
-    last_strip = ((F.size(column) - 1) / STRIP_ITEMS).cast("int")
-    return sets.where(F.size(column) > 0).withColumn("strip", F.explode(F.sequence(F.lit(0), last_strip)))
-
-
 def pair_counts(sets: DataFrame, keys: Sequence[str] = (), weight: Column | None = None) -> DataFrame:
     """For each `ind_item` and `dep_item`, an item with itself included, the `cross_count` of sets that hold both.
 
@@ -50,7 +47,7 @@ def pair_counts(sets: DataFrame, keys: Sequence[str] = (), weight: Column | None
         .agg((F.count("*") if weight is None else F.sum(weight)).alias("weight"))
     )
     one_way = (
-        ordered_pairs(weighted, "items", "low", "high", with_itself=True)
+        strip_pairs(spread(weighted, "items", "strip"), "items", "low", "high", with_itself=True)
         .groupBy(*keys, "low", "high")
         .agg(F.sum("weight").alias("cross_count"))
     )
