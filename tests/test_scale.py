@@ -10,23 +10,26 @@ from tillscope import Shop
 from tillscope.operators.customers import customer_sales_stats
 from tillscope.operators.lift import sales_summary
 from tillscope.operators.transactions import transaction_master
-from tillscope.scaling.joins import lookup_table
+from tillscope.scaling.joins import lookup_table, skew_join
+
+
+def shop_in_session(spark, sql_settings: dict[str, str]) -> Shop:
+    """The sample shop in a session to which it looks far too large to broadcast."""
+    session = spark.newSession()
+    for name, value in {"autoBroadcastJoinThreshold": "10k", "shuffle.partitions": "32", **sql_settings}.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    return Shop(session, data_dir("sf0.1"))
 
 
 @pytest.fixture(scope="module")
 def large_shop(spark):
-    """The sample shop in a session whose size thresholds make it look far too large to broadcast."""
-    session = spark.newSession()
-    for name, value in {
-        "autoBroadcastJoinThreshold": "10k",
-        "shuffle.partitions": "32",
+    thresholds = {
         "adaptive.advisoryPartitionSizeInBytes": "20k",
         "adaptive.coalescePartitions.enabled": "false",
         "adaptive.forceOptimizeSkewedJoin": "false",
         "adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-    }.items():
-        session.conf.set(f"spark.sql.{name}", value)
-    return Shop(session, data_dir("sf0.1"))
+    }
+    return shop_in_session(spark, thresholds)
 
 
 def test_lift_reads_and_aggregates_only_what_it_needs(large_shop):
@@ -41,12 +44,27 @@ def test_unpriced_lines_are_not_shuffled_before_they_are_aggregated(large_shop):
     assert set(re.findall(r"hashpartitioning\((\w+)", plan)) == {"email"}
 
 
-def test_order_with_a_third_of_all_rows_is_priced_by_many_tasks(large_shop):
+def with_hot_order(export):
     order = F.when(F.col("row_seq") % 3 == 0, "#hot").otherwise(F.col("transaction_id"))
-    export = large_shop.export.withColumn("transaction_id", order).repartition(16, "row_seq")
-    per_task = transaction_master(export).groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*")))
+    return export.withColumn("transaction_id", order).repartition(16, "row_seq")
+
+
+def largest_task_share(table) -> float:
+    per_task = table.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*")))
     sizes = [size for _, size, _ in per_task.collect()]
-    assert max(sizes) < sum(sizes) / 10
+    return max(sizes) / sum(sizes)
+
+
+def test_hot_order_is_priced_by_many_tasks_even_without_adaptive_execution(spark):
+    shop = shop_in_session(spark, {"adaptive.enabled": "false"})
+    assert largest_task_share(transaction_master(with_hot_order(shop.export))) < 0.1
+
+
+def test_join_to_an_aggregate_is_split_where_a_plain_join_is_not(large_shop):
+    rows = with_hot_order(large_shop.export).select("transaction_id", "row_seq", "email")
+    totals = rows.groupBy("transaction_id").count()
+    assert largest_task_share(rows.join(totals, "transaction_id")) > 1 / 3
+    assert largest_task_share(skew_join(rows, totals, "transaction_id")) < 0.1
 
 
 def test_only_a_table_that_measures_small_is_broadcast(large_shop):

@@ -89,6 +89,9 @@ def test_chosen_report_is_the_only_one_and_replaces_itself(spark, awkward_dir, r
 def test_missing_master_and_unknown_report_fail_clearly(spark, awkward_dir, tmp_path):
     with pytest.raises(MissingTableError, match="sales_and_events"):
         jobs.run_analyses(spark, awkward_dir, masters_dir=str(tmp_path), reports=["sales_series"])
+    spark.range(1).write.parquet(str(tmp_path / "sales_and_events"))
+    with pytest.raises(SystemExit, match="sales_and_events lacks required columns: transaction_id"):
+        cli.main(["run_analyses", awkward_dir, "--masters-dir", str(tmp_path), "--reports", "sales_series"])
     with pytest.raises(ValueError, match="promo_master"):
         jobs.run_analyses(spark, awkward_dir, reports=["promos"])
 

@@ -12,6 +12,8 @@ from tillscope.plans import registry
 from tillscope.plans.output import publish
 from tillscope.session import build_session
 from tillscope.settings import Settings
+from tillscope.sources.schemas import MissingColumnsError
+from tillscope.sources.tables import MissingTableError
 
 
 def read_settings(path: str) -> Settings:
@@ -56,5 +58,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
     result_dir = None if "output_dir" in inspect.signature(job).parameters else options.pop("output_dir")
-    result = job(build_session(), **options)
-    (publish(result, result_dir, job.__name__) if result_dir else result).show()
+    try:
+        result = job(build_session(), **options)
+        (publish(result, result_dir, job.__name__) if result_dir else result).show()
+    except (MissingTableError, MissingColumnsError, FileExistsError) as problem:
+        raise SystemExit(f"tillscope: {problem}") from problem

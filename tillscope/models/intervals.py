@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.dates import promo_length, sale_day
 from tillscope.functions.measures import REVENUE_DUST, naive_lift, total
-from tillscope.operators.lift import PAIR, period_bounds
+from tillscope.operators.lift import PAIR, period_bounds, period_days
 from tillscope.operators.promotions import promo_product_pairs
 from tillscope.scaling.joins import lookup_table, spread
 from tillscope.scaling.scratch import materialize
@@ -30,9 +30,10 @@ CELL_FIELDS = ("orders", *AMOUNTS, "during_variance", "around_variance")
 def _order_histograms(lines: DataFrame, pairs: DataFrame, settings: Settings) -> DataFrame:
     """For each promotion and SKU that sold: its totals, and `cells` of orders that bought the same units."""
     is_during = F.col("period") == "DURING"
+    days = period_days(period_bounds(pairs, settings)).select(*PAIR, "period", "sale_date")
     orders = (
-        lines.join(lookup_table(period_bounds(pairs, settings)), "sku")
-        .where(sale_day().between(F.col("first_day"), F.col("last_day")))
+        lines.withColumn("sale_date", sale_day())
+        .join(lookup_table(days), ["sku", "sale_date"])
         .groupBy(*PAIR, "transaction_id")
         .agg(
             F.bool_or(is_during).alias("is_during"),

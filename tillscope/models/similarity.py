@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.scaling.joins import skew_join, spread
+from tillscope.scaling.ordering import in_slices, one_task_per_slice
 from tillscope.scaling.scratch import materialize, materialize_measured
 
 NEIGHBOURS_PER_SIDE = 4
@@ -31,12 +32,13 @@ def _dictionary_neighbours(sets: DataFrame, shuffles: int) -> DataFrame:
     in_dictionary = Window.partitionBy("slice").orderBy("shuffle", "word")
     entry = F.struct(F.col("first_email").alias("partner"), F.col("word").alias("partner_word"))
     neighbours = [F.lag(entry, distance).over(in_dictionary) for distance in range(1, NEIGHBOURS_PER_SIDE + 1)]
-    return (
+    words = (
         sets.withColumn("shuffle", F.explode(F.sequence(F.lit(1), F.lit(shuffles))))
         .withColumn("word", F.sort_array(F.transform("owned", lambda sku: F.hash(sku, "shuffle"))))
         .select("first_email", "shuffle", "word")
-        .repartitionByRange("shuffle", "word")
-        .withColumn("slice", F.spark_partition_id())
+    )
+    return (
+        one_task_per_slice(in_slices(words, "shuffle", "word"))
         .withColumn("neighbours", F.array(*neighbours))
         .select("first_email", "word", F.inline("neighbours"))
         .where(F.col("partner") != F.col("first_email"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.measures import first_non_null, total
 from tillscope.operators.products import attach_product_group, discover_groups
 from tillscope.operators.transactions import retail_lines
-from tillscope.scaling.joins import skew_join
+from tillscope.scaling.joins import lookup_table, skew_join
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.sources.schemas import ADDRESS_COLUMNS, MONEY_TOTAL
 
@@ -93,8 +93,19 @@ def pivot_cells(wide: DataFrame, level: str, columns: Mapping[str, str]) -> Data
 
 
 def qualifying_orders(export: DataFrame, lines: DataFrame) -> DataFrame:
-    """All export rows of the orders that have at least one retail line."""
-    return skew_join(export, retail_lines(lines).select("transaction_id").distinct(), "transaction_id", "left_semi")
+    """All export rows of the orders that have at least one retail line.
+
+    It is the few other orders that are looked up, so the wide rows need no shuffle as long as those fit in memory.
+    """
+    named = export.where(F.col("transaction_id").isNotNull())
+    without_retail = (
+        named.select("transaction_id", F.lit(False).alias("is_retail"))
+        .union(retail_lines(lines).select("transaction_id", F.lit(True)))
+        .groupBy("transaction_id")
+        .agg(F.bool_or("is_retail").alias("has_retail"))
+        .where(~F.col("has_retail"))
+    )
+    return skew_join(named, lookup_table(without_retail.select("transaction_id")), "transaction_id", "left_anti")
 
 
 def customer_spend(export: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The export has one row per order line, with the order-level fields on the order's top row only. Pricing reduces the
 export to one row per order and joins that back to the lines. Unlike a window over the order, the reduction is combined
-on the map side and the join can be split, so an order of any size is spread over many tasks.
+on the map side and the join is salted, so an order of any size is spread over many tasks.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillscope.functions import money
 from tillscope.functions.text import flag_wholesale
 from tillscope.operators.staff import NO_STAFF, StaffRules
-from tillscope.scaling.joins import lookup_table, skew_join
+from tillscope.scaling.joins import lookup_table, salted_join, salts_seen, skew_join, with_salt
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.sources.schemas import LINE_COLUMNS
 
@@ -115,22 +115,24 @@ def order_headers(
         "ships_to_staff": staff.matches_street(F.col("shipping_street")),
     }
     return (
-        fill_header_defaults(export.where(F.col("transaction_id").isNotNull()))
+        with_salt(fill_header_defaults(export), file_order)
+        .where(F.col("transaction_id").isNotNull())
         .withColumn("header_position", F.when(is_header(), position))
         .groupBy("transaction_id")
         .agg(
             *(F.min_by(value, "header_position").alias(name) for name, value in fields.items()),
             order_gross_total(money.line_gross()).alias("order_gross"),
             order_gross_total(money.line_cents()).alias("order_cents"),
+            salts_seen(),
         )
         .select("*", "descriptive.*")
         .drop("descriptive")
     )
 
 
-def attach_order_header(rows: DataFrame, headers: DataFrame) -> DataFrame:
-    """Give each row the columns of its order in `order_headers`."""
-    return skew_join(rows, headers, "transaction_id", "left")
+def attach_order_header(rows: DataFrame, headers: DataFrame, file_order: Sequence[str] = FILE_ORDER) -> DataFrame:
+    """Give each row the columns of its order. The rows must be among those that `order_headers` was given."""
+    return salted_join(with_salt(rows, file_order), headers, "transaction_id")
 
 
 def price_lines(
@@ -145,7 +147,7 @@ def price_lines(
     part = gross, F.col("order_cents")
     discount = money.cents("trans_discount_amount")
     shipping = money.shipping_borne(F.col("ships_free"), gross, settings.free_shipping_cost)
-    return attach_order_header(lines, order_headers(export, staff, settings, file_order)).withColumns(
+    return attach_order_header(lines, order_headers(export, staff, settings, file_order), file_order).withColumns(
         {
             "line_gross": money.line_gross(),
             "sku_discount": money.allocate(discount, *part),

@@ -11,17 +11,21 @@ from tillscope.functions.measures import total
 from tillscope.operators import baskets, cross_sell, lift, promotions, series
 from tillscope.operators.customers import transcount_columns
 from tillscope.shop import Shop
-from tillscope.sources.schemas import LONG, MASTERS, schema_of
+from tillscope.sources.schemas import LONG, MASTERS, require_columns, schema_of
 from tillscope.sources.tables import read_master_table
 
 Masters = dict[str, DataFrame]
 
 
 def read_masters(shop: Shop, folder: str, names: Iterable[str]) -> Masters:
-    """Open stored masters with their declared schemas, failing on any that is missing or incomplete."""
+    """Open stored masters with their declared schemas, failing on any that is missing or lacks a column."""
     pivoted = schema_of(**dict.fromkeys(transcount_columns(shop.settings.categories).values(), LONG))
     schemas = MASTERS | {"customer_master": StructType([*MASTERS["customer_master"], *pivoted])}
-    return {name: read_master_table(shop.spark, f"{folder}/{name}", schemas[name]) for name in names}
+    masters = {name: read_master_table(shop.spark, f"{folder}/{name}", schemas[name]) for name in names}
+    for name in masters:
+        # Under a declared schema, a column that the files lack would silently read as null.
+        require_columns(shop.spark.read.parquet(f"{folder}/{name}"), schemas[name].names, name)
+    return masters
 
 
 def _promo_master(shop: Shop, masters: Masters) -> DataFrame:

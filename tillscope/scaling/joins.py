@@ -10,6 +10,8 @@ from tillscope.functions.text import named
 from tillscope.scaling.scratch import materialize_measured
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+SALTS = 48
+SALT_RUN_LOG2 = 8
 FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampNTZType)
 
 
@@ -29,6 +31,32 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | list[str], how: str =
     return _forget_partitioning(joined, keys)
 
 
+def with_salt(rows: DataFrame, position: Sequence[str]) -> DataFrame:
+    """Add a `salt` that is the same for runs of neighbouring rows, so a small key usually has one and a hot key all.
+
+    The last column of `position` must count the rows.
+    """
+    run = F.xxhash64(*position[:-1], F.shiftright(position[-1], SALT_RUN_LOG2))
+    return rows.withColumn("salt", F.pmod(run, SALTS).cast("int"))
+
+
+def salts_seen() -> Column:
+    """Aggregate: the salts of a key's rows, as the bits of a number called `salts`."""
+    return F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts")
+
+
+def salted_join(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Left-join rows `with_salt` to a summary of them by `key` that includes `salts_seen`.
+
+    The summary is repeated only for the salts that its key has. So a hot key is split even where it is too small for
+    adaptive execution to notice, and the other keys cost nothing extra.
+    """
+    only_salt = F.array(F.bit_count(F.col("salts") - 1))
+    possible = F.when(F.bit_count("salts") == 1, only_salt).otherwise(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    copies = summary.withColumn("salt", F.explode(possible)).where(F.bit_get("salts", "salt") == 1)
+    return skew_join(rows, copies, [key, "salt"], "left").drop("salt", "salts")
+
+
 def _row_bytes(table: DataFrame) -> Column:
     """About what a row takes in memory: a word for each column and one for the row, plus its texts and lists."""
     sizes = [
@@ -48,9 +76,15 @@ def lookup_table(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) ->
     return F.broadcast(stored) if (size["bytes"] or 0) <= limit_bytes else stored
 
 
+def shuffle_partitions(table: DataFrame) -> int:
+    """The number of tasks that the session wants after a shuffle."""
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(table: DataFrame, *columns: str) -> DataFrame:
     """Deal rows over all shuffle partitions ahead of a step that multiplies them or is costly for each of them.
 
-    Left alone, adaptive execution sizes tasks by what they read and would give such a step too few.
+    Left alone, adaptive execution sizes tasks by what they read and would give such a step too few. The columns are
+    hashed here so that Spark does not drop the shuffle after an aggregation over the same ones.
     """
-    return table.repartition(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    return table.repartition(shuffle_partitions(table), F.xxhash64(*columns))

@@ -6,9 +6,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillscope.scaling.joins import shuffle_partitions
 from tillscope.scaling.scratch import materialize
 
 
+def in_slices(table: DataFrame, *order: str) -> DataFrame:
+    """Number ranges of about equal size along `order`, as `slice`. The cuts differ from one computation to the next."""
+    return table.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+
+
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Prepare for a window over `slice`. Left to hashing, several slices would share a task while others idle."""
+    return sliced.repartitionById(shuffle_partitions(sliced), "slice")
+
+
 @dataclass(frozen=True)
 class SlicedWindow:
     """`Window.partitionBy(keys).orderBy(order)`, without sending all the rows of a key to the same task.
@@ -23,8 +34,7 @@ class SlicedWindow:
 
     def cut(self, table: DataFrame) -> DataFrame:
         """Add the `slice` column that the other methods need."""
-        ranged = table.repartitionByRange(*self.keys, *self.order)
-        return materialize(ranged.withColumn("slice", F.spark_partition_id()))
+        return materialize(in_slices(table, *self.keys, *self.order))
 
     def lag(self, sliced: DataFrame, column: str, name: str) -> DataFrame:
         """Add the previous row's value of a column that holds no nulls; it is null on a key's first row."""
@@ -53,4 +63,4 @@ class SlicedWindow:
     def _carry_over(self, sliced: DataFrame, summaries: DataFrame, carried: Column) -> DataFrame:
         # Only one key can reach across each cut, so at most one row per slice is broadcast.
         crossing = summaries.select(*self.keys, "slice", carried.alias("carried")).where(F.col("carried").isNotNull())
-        return sliced.join(F.broadcast(crossing), [*self.keys, "slice"], "left")
+        return one_task_per_slice(sliced).join(F.broadcast(crossing), [*self.keys, "slice"], "left")
