@@ -50,6 +50,12 @@ def test_rates_and_lifts(spark, offers, days, settings, expected):
     assert_same_rows(report.where(named_scope(NAME)).select(*lift.LIFT_COLUMNS), [expected])
 
 
+@pytest.mark.parametrize("setting", [{"baseline_days": 0}, {"discount_percentile": 90}])
+def test_impossible_settings_are_refused(setting):
+    with pytest.raises(ValueError, match=next(iter(setting))):
+        Settings(**setting)
+
+
 def test_labels_are_cleaned_but_names_are_not_and_neighbours_are_listed(spark, offers):
     report = lift.promo_master(sales(spark, SALES), offers)
     assert_same_rows(

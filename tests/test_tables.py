@@ -13,7 +13,7 @@ from tillscope import Shop
 from tillscope.scaling import scratch
 from tillscope.sources import versioned
 from tillscope.sources.deliveries import EXPORT_HEADERS
-from tillscope.sources.inputs import SHEET_HEADERS
+from tillscope.sources.inputs import SHEET_HEADERS, read_order_export
 from tillscope.sources.schemas import LONG, TEXT, MissingColumnsError, schema_of
 from tillscope.sources.tables import MissingTableError, read_latin1_table, read_master_table, write_table
 from tillscope.sources.versioned import AppendTable, MergeTable
@@ -75,6 +75,16 @@ def test_inputs_can_be_csv_under_their_original_headers(spark, tmp_path, name):
     assert fetch(in_file_order(Shop(spark, str(tmp_path)).read(name))) == (dtypes, rows)
 
 
+def test_split_export_file_keeps_its_order(spark, tmp_path):
+    names = [f"#{number}" for number in range(3000)]
+    records = [[name] + [""] * (len(EXPORT_HEADERS) - 1) for name in names]
+    (tmp_path / "export.csv").write_bytes(csv_bytes([list(EXPORT_HEADERS), *records]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    export = read_order_export(session, str(tmp_path), multi_line=False)
+    assert [order for (order,) in export.orderBy("row_seq").select("transaction_id").collect()] == names
+
+
 def test_working_space_is_the_shared_folder(spark):
     assert scratch.new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -89,6 +89,12 @@ def test_every_row_is_either_kept_or_explained(spark, idle_rules):
     assert_same_rows(verdicts, [(position, reason) for position, (_, reason) in enumerate(cases, start=1)])
 
 
+def test_order_whose_rows_lie_far_apart_is_priced_whole(spark):
+    rows = [row("#1", row_seq=(place - 100) * 1000) for place in range(200)]
+    rows[-1].update(subtotal=1, trans_discount_amount=500)
+    assert amounts(spark, rows) == [(2.5, None, 0, 7.5, 25, 25)] * 200
+
+
 def test_reconciliation_verdicts(spark):
     good, doubled = row("good", subtotal=9, trans_discount_amount=1), row("doubled", subtotal=10)
     export = frame(spark, "order_export", [good, doubled, doubled, row("off", subtotal=11), row("headless")])

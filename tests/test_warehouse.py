@@ -48,6 +48,15 @@ def test_restart_builds_only_the_missing_tables(restarted_build, awkward_dir):
     assert_same_rows(summary, expected)
 
 
+def test_finished_build_is_replaced_by_the_next(spark, awkward_dir, tmp_path):
+    def build():
+        summary = jobs.build_master_tables(spark, awkward_dir, str(tmp_path), tables=["product_master"]).collect()
+        return summary, set(tmp_path.glob("*/*.parquet"))
+
+    (first_summary, first_files), (second_summary, second_files) = build(), build()
+    assert first_summary == second_summary and first_files.isdisjoint(second_files)
+
+
 def test_only_an_unfinished_run_with_the_same_inputs_resumes(spark, tmp_path):
     def done_after_opening(inputs):
         run = Run(spark, str(tmp_path), inputs)
@@ -68,8 +77,10 @@ def test_inputs_are_checked_before_anything_is_written(spark, awkward_dir, tmp_p
     assert not (tmp_path / "out").exists()
 
 
-def test_reports_from_stored_masters(spark, awkward_dir, restarted_build, tmp_path):
-    summary = jobs.run_analyses(spark, awkward_dir, str(tmp_path), masters_dir=str(restarted_build[0]))
+@pytest.mark.parametrize("prebuilt", [True, False])
+def test_reports_from_stored_masters(spark, awkward_dir, restarted_build, tmp_path, prebuilt):
+    masters_dir = str(restarted_build[0]) if prebuilt else None
+    summary = jobs.run_analyses(spark, awkward_dir, str(tmp_path), masters_dir=masters_dir)
     totals = [
         f"SELECT '{name}', count(*), sum({report.check_column}) FROM {name}" for name, report in jobs.REPORTS.items()
     ]

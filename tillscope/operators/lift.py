@@ -225,6 +225,7 @@ def promo_period_report(
     """
     if period not in (None, *PERIODS):
         raise ValueError(f"period must be one of {', '.join(PERIODS)}, not {period!r}")
+    # The report does not tell products apart, so they are summarised as one.
     summary = materialize(sales_summary(select_scope(lines, sku=sku).withColumn("sku", F.lit(""))))
     periods = period_bounds(first_promo_definition(offers), settings)
     days = period_days(select_scope(periods, event_name=event_name, period=period))

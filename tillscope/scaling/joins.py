@@ -49,12 +49,13 @@ def salted_join(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Left-join rows `with_salt` to a summary of them by `key` that includes `salts_seen`.
 
     The summary is repeated only for the salts that its key has. So a hot key is split even where it is too small for
-    adaptive execution to notice, and the other keys cost nothing extra.
+    adaptive execution to notice, and the other keys cost nothing extra. The summary grows with the rows, so it is
+    never broadcast, however well its source is compressed.
     """
     only_salt = F.array(F.bit_count(F.col("salts") - 1))
     possible = F.when(F.bit_count("salts") == 1, only_salt).otherwise(F.sequence(F.lit(0), F.lit(SALTS - 1)))
     copies = summary.withColumn("salt", F.explode(possible)).where(F.bit_get("salts", "salt") == 1)
-    return skew_join(rows, copies, [key, "salt"], "left").drop("salt", "salts")
+    return skew_join(rows, copies.hint("merge"), [key, "salt"], "left").drop("salt", "salts")
 
 
 def _row_bytes(table: DataFrame) -> Column:
