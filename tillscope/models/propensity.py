@@ -84,8 +84,8 @@ def _recent_sales_share(promos: DataFrame, offers: DataFrame, lines: DataFrame)
 def promo_response_scores(lines: DataFrame, offers: DataFrame, audience: DataFrame, cutoff: date) -> DataFrame:
     """For each recipient of a promotion from `cutoff` on: the chance that they buy its products, and whether they did.
 
-    The model learns from the promotions that ended before `cutoff`. Its inputs are the recipient's orders before the
-    promotion, the promotion's length, and how well its products had been selling.
+    The model learns from the promotions that ended before `cutoff`. Its inputs are the earlier days on which the
+    recipient bought, the promotion's length, and how well its products had been selling.
     """
     mailed = materialize(mailed_offers(offers, audience))
     promos = first_promo_definition(mailed).select("event_name", "start_date", "end_date")

@@ -20,7 +20,7 @@ def event_conversions(
 ) -> DataFrame:
     """Store the units of promoted products that recipients bought while their promotion ran."""
     shop = Shop(spark, input_dir, settings)
-    conversions = attribution.event_conversions(shop.purchases, shop.offers, shop.audience)
+    conversions = attribution.event_conversions(shop.purchases, shop.offers_with_lists, shop.audience)
     return publish(conversions, output_dir, "event_conversions")
 
 

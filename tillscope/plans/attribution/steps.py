@@ -21,5 +21,5 @@ def tag_sales_with_promos(spark: SparkSession, input_dir: str) -> DataFrame:
 def match_conversions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each line that counts as a conversion, once for every promotion that is credited with it."""
     shop = Shop(spark, input_dir)
-    matches = attribution.match_conversions(shop.purchases, shop.offers, shop.audience)
+    matches = attribution.match_conversions(shop.purchases, shop.offers_with_lists, shop.audience)
     return matches.select(*attribution.CONVERSION_COLUMNS)

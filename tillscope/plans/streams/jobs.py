@@ -46,7 +46,7 @@ def stream_promo_conversions(
 ) -> DataFrame:
     """Emit a conversion as soon as a recipient orders a promoted product during the promotion."""
     shop, folder = Shop(spark, input_dir, settings), f"{output_folder(spark, output_dir)}/stream_promo_conversions"
-    offered_days, audience = lookup_table(promo_days(shop.offers, "sku")), lookup_table(shop.audience)
+    offered_days, audience = lookup_table(promo_days(shop.offers_with_lists, "sku")), lookup_table(shop.audience)
     conversions = AppendTable(spark, f"{folder}/table")
     rows = shop.export.select(*LINE_FEED)
     replay(rows, lambda feed: streams.emit_promo_conversions(feed, offered_days, audience, conversions), folder)

@@ -10,9 +10,11 @@ from tillscope.functions.text import named
 from tillscope.scaling.scratch import materialize_measured
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampNTZType)
+# A key's salts have to fit into the bits of one number. Adaptive execution splits a salt further if need be.
 SALTS = 48
+# Runs of 2**8 neighbouring rows share a salt.
 SALT_RUN_LOG2 = 8
-FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampNTZType)
 
 
 def _forget_partitioning(table: DataFrame, keys: Sequence[str]) -> DataFrame:

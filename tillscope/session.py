@@ -29,6 +29,9 @@ TUNING = {
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Leave `master` out under `spark-submit`; entries of `conf` win over the tuning."""
+    """Start or join a session. Leave `master` out under `spark-submit`.
+
+    Entries of `conf` win over the tuning, which in turn wins over the cluster's defaults.
+    """
     builder = SparkSession.builder.appName("tillscope").config(map={**TUNING, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -111,6 +111,11 @@ class Shop:
         scheduled = promotions.scheduled_promos(self.promo_sheet, self.settings)
         return promotions.attach_promo_products(scheduled, self.scope)
 
+    @cached_property
+    def offers_with_lists(self) -> DataFrame:
+        """The offers that have a column in the audience sheet. Only their sales can be conversions."""
+        return self.offers.where(self.offers.event_name.isin(promotions.mailing_lists(self.audience_sheet)))
+
     @cached_property
     def tagged_lines(self) -> DataFrame:
         """The transaction master with the promotions that covered each line."""
