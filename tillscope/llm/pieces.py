@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.arrays import as_binaries, as_lists, bytes_of, join_lists, offsets_of, ranges
+from tillscope.llm.expressions import text_of
 from tillscope.llm.piece_model import CONTROL_BYTE, NO_MERGE, SPACE_MARK, PieceModel
-from tillscope.llm.tasks import computed, text_of
+from tillscope.llm.tasks import computed
 
 # A word needs a pass for each merge, which is quadratic in its length. Longer words get the same merges from a heap.
 LONG_WORD = 1024

@@ -9,9 +9,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm import pieces, token_files
+from tillscope.llm import html_extraction, pieces, sharding, token_files, top_k, warc
+from tillscope.llm.expressions import text_of
 from tillscope.llm.piece_model import PieceModel
-from tillscope.scaling.scratch import new_folder
+from tillscope.scaling.scratch import materialize_as_table, new_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -48,3 +49,39 @@ def sentence_pieces(spark: SparkSession, input_dir: str, tokenizer_dir: str | No
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Learn token weights from the pages that mark their article, and extract the main text of every page."""
+    pages = read_table(spark, input_dir, "pages")
+    shares = html_extraction.fit_content_shares(html_extraction.label_by_markup(pages))
+    return html_extraction.extract_main_text(pages, shares).select("page_id", "url", "text", "n_chars")
+
+
+def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the pages as WARC archives, and read back each one's payload size, digest and kind of record."""
+    folder = output_dir or new_folder(spark, "archives")
+    warc.write_archives(read_table(spark, input_dir, "pages"), folder)
+    records = warc.read_archives(spark, folder).withColumn("payload_bytes", F.length("payload").cast("long"))
+    index = materialize_as_table(records.drop("payload", "url", "file"))
+    resolved = warc.resolve_revisits(index, ["payload_bytes", "payload_digest"])
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "defect")
+
+
+def nearest_vectors(spark: SparkSession, input_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """For each embedding whose id is divisible by `query_every`, find the `k` others with the highest inner product."""
+    vectors = top_k.quantise(read_table(spark, input_dir, "embeddings"))
+    return top_k.top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
+
+
+def balanced_shards(spark: SparkSession, input_dir: str, shards: int = 24) -> DataFrame:
+    """Give every document its place in one of `shards` shards of near-equal bytes."""
+    summaries = read_table(spark, input_dir, "documents").select(
+        "doc_id",
+        sharding.document_size().alias("size"),
+        F.crc32(text_of().cast("binary")).alias("text_crc32"),
+        sharding.text_order().alias("text_order"),
+    )
+    placed = sharding.shard_by_bytes(summaries, [F.col("text_order"), F.col("doc_id")], F.col("size"), shards)
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)

@@ -16,11 +16,6 @@ SLICE_SIZE = 2 * 1024 * 1024
 SUM_BLOCK_VALUES = 16 * 1024
 
 
-def text_of(column: str = "text") -> Column:
-    """A text column as every operator reads it: null is the empty text."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
-
-
 def slices_of(column: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Runs of rows that hold about `size` bytes or list elements. A longer row is never cut."""
     measure = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from tillscope.llm import pfor
 from tillscope.llm.arrays import as_binaries, as_lists, offsets_of, run_starts
+from tillscope.llm.expressions import integer_id, text_of
 from tillscope.llm.task_files import new_file, open_file, part_name, qualified
-from tillscope.llm.tasks import sliced, text_of
+from tillscope.llm.tasks import sliced
 from tillscope.llm.token_ids import TextEncoder
 from tillscope.scaling.joins import shuffle_partitions
 
@@ -113,7 +114,7 @@ def write_token_files(
                 figures = _write_file(sink, chain([first], chunks), percentile, file_tokens)
             yield pa.RecordBatch.from_pylist([{"file": name, **figures}])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
+    texts = docs.select(integer_id(), text_of().alias("text"))
     in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     in_order.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
 
