@@ -61,6 +61,11 @@ def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(column: pa.Array) -> np.ndarray:
+    """The characters of a string column without nulls, as one flat array."""
+    return np.frombuffer(bytes_of(column)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+
+
 def join_lists(parts: pa.ListArray, offsets: np.ndarray, end: int | None = None) -> pa.ListArray:
     """Concatenate the `parts` between each two offsets into one list, and close each list with `end` if given."""
     values = parts.flatten().to_numpy()

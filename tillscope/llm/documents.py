@@ -1,4 +1,4 @@
-"""Bringing findings about a few documents back to the full table, whatever its ids and other columns are."""
+"""Bringing findings about a few texts back to the full table, whatever its ids and other columns are."""
 
 import uuid
 
@@ -9,9 +9,10 @@ from tillscope.llm.expressions import text_of
 from tillscope.scaling.joins import lookup_table, skew_join
 
 
-def row_key() -> Column:
-    """Tells rows apart even where ids are null or repeat. Only rows with the same id and text share a `row_key`."""
-    return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64(text_of()))).alias("row_key")
+def text_key() -> Column:
+    """128 bits that stand for a row's text, as `text_key`. Findings go by it, so ids may be null or repeat."""
+    halves = (F.hex(F.xxhash64(F.lit(seed), text_of())) for seed in (1, 2))
+    return F.concat_ws(":", *halves).alias("text_key")
 
 
 def unused_name() -> str:
@@ -20,11 +21,11 @@ def unused_name() -> str:
 
 
 def with_finding(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
-    """Add as `name` the `finding` that `findings` holds for each document's `row_key`, or null if it holds none.
+    """Add as `name` the one `finding` that `findings` holds for each document's `text_key`, or null if it has none.
 
     The documents are shuffled only if the findings turn out too large to broadcast.
     """
     key, finding = unused_name(), unused_name()
-    keyed = lookup_table(findings.select(F.col("row_key").alias(key), F.col("finding").alias(finding)))
-    joined = skew_join(docs.withColumn(key, row_key()), keyed, key, "left")
+    keyed = lookup_table(findings.select(F.col("text_key").alias(key), F.col("finding").alias(finding)))
+    joined = skew_join(docs.withColumn(key, text_key()), keyed, key, "left")
     return joined.withColumn(name, F.col(finding)).drop(key, finding)

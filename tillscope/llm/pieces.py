@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.arrays import as_binaries, as_lists, bytes_of, join_lists, offsets_of, ranges
+from tillscope.llm.arrays import as_binaries, as_lists, bytes_of, code_points, join_lists, offsets_of, ranges
 from tillscope.llm.expressions import text_of
 from tillscope.llm.piece_model import CONTROL_BYTE, NO_MERGE, SPACE_MARK, PieceModel
 from tillscope.llm.tasks import computed
@@ -80,8 +80,7 @@ def _merge_long_word(model: PieceModel, symbols: list[int]) -> list[int]:
 
 def _encode_words(model: PieceModel, words: pa.Array) -> pa.ListArray:
     """The ids of each word. A character that is no piece becomes the ids of its UTF-8 bytes."""
-    data, _ = bytes_of(words)
-    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+    points = code_points(words)
     slots = np.where(points == ord(" "), np.int32(model.space_id), model.symbols[points])
     lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
     offsets = offsets_of(lengths)

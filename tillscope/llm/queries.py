@@ -9,9 +9,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm import html_extraction, pieces, sharding, token_files, top_k, warc
+from tillscope.llm import (
+    decontamination,
+    html_extraction,
+    near_duplicates,
+    personal_data,
+    pieces,
+    sanitisation,
+    sharding,
+    token_files,
+    top_k,
+    toxicity,
+    warc,
+)
 from tillscope.llm.expressions import text_of
+from tillscope.llm.minhash import MinHash
 from tillscope.llm.piece_model import PieceModel
+from tillscope.llm.subwords import SubwordClassifier
 from tillscope.scaling.scratch import materialize_as_table, new_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -85,3 +99,43 @@ def balanced_shards(spark: SparkSession, input_dir: str, shards: int = 24) -> Da
     placed = sharding.shard_by_bytes(summaries, [F.col("text_order"), F.col("doc_id")], F.col("size"), shards)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def personal_data_spans(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count each document's personal data by kind, and list its spans with those of the terms that give it away."""
+    found = sanitisation.with_spans(read_table(spark, input_dir, "documents").select("doc_id", "text"))
+    found = found.withColumn("base", F.filter("spans", lambda span: span["kind"] != "term"))
+    counts = (
+        (F.size("base") - F.size(F.array_remove("base.kind", kind))).cast("long").alias(f"n_{kind}")
+        for kind in personal_data.PATTERNS
+    )
+    base_sha256 = F.sha2(personal_data.spelled(F.col("base")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, base_sha256, personal_data.spelled(F.col("spans")).alias("spans"))
+
+
+def duplicate_groups(spark: SparkSession, input_dir: str, shingle_words: int = 3, min_percent: int = 85) -> DataFrame:
+    """Give every document the lowest id among its near duplicates, and say whether it is the one to keep."""
+    docs = read_table(spark, input_dir, "documents")
+    return near_duplicates.near_duplicate_groups(docs, MinHash(shingle_words, min_percent))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, input_dir: str) -> SubwordClassifier:
+    """The classifier for `docs`, learned from those of the folder's labels that are not held out."""
+    return toxicity.fit_toxicity(docs, read_table(spark, input_dir, "labels").where(~toxicity.is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document for toxicity, and say which ones are held out from training so as to test the scores."""
+    docs = read_table(spark, input_dir, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, docs, input_dir))
+    return scored.select("doc_id", toxicity.is_held_out().alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Say for every document whether it holds benchmark items, how many, and the evidence for the clearest one."""
+    docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
+    found = decontamination.with_leaks(docs, read_table(spark, input_dir, "benchmark"))
+    clearest = F.get("leaks", 0)
+    shares = (F.coalesce(clearest[name], F.lit(0.0)).alias(name) for name in ("lcs_share", "answer_share"))
+    verdict = (F.size("leaks") > 0).alias("contaminated"), F.size("leaks").alias("n_items")
+    return found.select("doc_id", *verdict, clearest["item_id"].alias("item_id"), *shares)
