@@ -26,7 +26,6 @@ Kind = tuple[str, str]
 # What to expect of each place until labelled pages say otherwise, and how many tokens that expectation is worth.
 # The first two are in and beside a declared article; the others in and beside a body of text that was only guessed.
 PRIOR_SHARES = {"article": 0.98, "outside": 0.02, "trunk": 0.95, "side": 0.1}
-PRIOR_TITLE_SHARE = 0.9
 PRIOR_TOKENS = 20
 # What the words directly in a container count for its parent, where each paragraph may be a container of its own.
 PARENT_CREDIT = 0.6
@@ -72,26 +71,45 @@ def _guessed_trunk(tokens: list[Token]) -> Element | None:
     return max(words, key=lambda element: words[element] * (TITLE_BONUS if element in titled else 1), default=None)
 
 
+def _span_of(trunk: Element | None, tokens: list[Token]) -> range:
+    """The places of the tokens between the element's own start and end tags."""
+    descendants = range(trunk.number, trunk.last_descendant + 1) if trunk else ()
+    places = [
+        place
+        for place, token in enumerate(tokens)
+        if token.element.number in descendants and (token.element is not trunk or token.tag.lstrip("/") != trunk.name)
+    ]
+    return range(places[0], places[-1] + 1) if places else range(0)
+
+
+def _with_title(span: range, tokens: list[Token]) -> range:
+    """If the span has no title, extend it back over one that stands right before it."""
+    start = span.start
+    if not any(token.tag == "h1" for token in tokens[span.start : span.stop]):
+        for place in reversed(range(span.start)):
+            if tokens[place].words:
+                if tokens[place].element.block != "h1":
+                    break
+                start = place
+    return range(start, span.stop)
+
+
 def _kinds(tokens: list[Token], trust_markup: bool = True) -> list[Kind]:
     """The (place, name) of each token. Without `trust_markup`, the page is read as if it declared no article."""
-    declared = _declared_trunk(tokens) if trust_markup else None
-    trunk, inner, outer = (declared, "article", "outside") if declared else (_guessed_trunk(tokens), "trunk", "side")
-    inside = range(trunk.number, trunk.last_descendant + 1) if trunk else ()
+    if trust_markup and (declared := _declared_trunk(tokens)):
+        span, inner, outer = _span_of(declared, tokens), "article", "outside"
+    else:
+        span, inner, outer = _with_title(_span_of(_guessed_trunk(tokens), tokens), tokens), "trunk", "side"
     kinds = []
-    for _, element, tag, _, _ in tokens:
+    for place, (_, element, tag, _, _) in enumerate(tokens):
         if tag:
             name = f"<{tag}>" if tag in NAMED_TAGS else "<inline>"
         else:
             name = "link" if element.in_link else element.block
-        is_edge = element is trunk and tag.lstrip("/") == trunk.name
-        kinds.append((inner if element.number in inside and not is_edge else outer, name))
+        kinds.append((inner if place in span else outer, name))
     return kinds
 
 
-def _prior_share(kind: Kind) -> float:
-    return PRIOR_TITLE_SHARE if kind in (("side", "h1"), ("side", "</h1>")) else PRIOR_SHARES[kind[0]]
-
-
 def label_by_markup(pages: DataFrame) -> DataFrame:
     """The pages that label themselves, by having exactly one `article` element, as input for `fit_content_shares`."""
     html, opening = text_of("html"), F.lit(r"(?i)<article[\s>]")
@@ -125,7 +143,7 @@ def fit_content_shares(labelled: DataFrame) -> dict[Kind, float]:
     pages = labelled.select("html", "content_start", "content_end").dropna()
     counts = pages.mapInArrow(count, "place string, name string, seen long, in_content long")
     return {
-        (place, name): (in_content + PRIOR_TOKENS * _prior_share((place, name))) / (seen + PRIOR_TOKENS)
+        (place, name): (in_content + PRIOR_TOKENS * PRIOR_SHARES[place]) / (seen + PRIOR_TOKENS)
         for place, name, seen, in_content in counts.groupBy("place", "name").sum("seen", "in_content").collect()
     }
 
@@ -133,7 +151,7 @@ def fit_content_shares(labelled: DataFrame) -> dict[Kind, float]:
 def main_text(html: str, shares: Mapping[Kind, float]) -> str:
     """The words of the page's best-scoring stretch, with single spaces between words and between blocks."""
     tokens = tokenise(html)
-    token_shares = (shares.get(kind) or _prior_share(kind) for kind in _kinds(tokens))
+    token_shares = (shares.get(kind) or PRIOR_SHARES[kind[0]] for kind in _kinds(tokens))
     scores = (math.log(p) if token.tag else -token.words * math.log1p(-p) for token, p in zip(tokens, token_shares))
     region = tokens[best_subsequence(scores)]
     return " ".join("".join(" " if token.tag in BLOCK_ENDS else token.text for token in region).split())
