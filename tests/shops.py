@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, StructType, TimestampNTZType
 
+from tillscope.operators.staff import StaffRules
 from tillscope.sources.schemas import EXPORT_FIELDS, INPUTS, LINE_COLUMNS, LONG, TEXT, schema_of
 
 SCHEMAS = INPUTS | {
@@ -46,6 +47,12 @@ def frame(spark: SparkSession, schema: StructType | str, rows: list[dict]) -> Da
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def staff_rules(spark: SparkSession, **texts: list[str]) -> StaffRules:
+    """Staff rules from the texts of each kind of rule."""
+    rules = [{"rule_kind": kind, "match_text": text} for kind, some in texts.items() for text in some]
+    return StaffRules.from_table(frame(spark, "staff_rules", rules))
+
+
 def write_shop(folder: Path, lists: dict[str, list] | None = None, **tables: list[dict]) -> str:
     """Write an input folder. Tables that are not given have no rows; `lists` are the audience sheet's columns."""
     folder.mkdir(exist_ok=True)
@@ -221,4 +228,9 @@ def awkward_shop(seed: int) -> dict:
                 ("unheard_of", "2 Main St"),
             ]
         ],
+        "mailing_holdouts": [
+            {"event_name": name, "email": email}
+            for name in [*PROMOS, None]
+            for email in draw.choices(EMAILS + ODD_EMAILS + [" ", "never ordered"], k=draw.choice([3, 60]))
+        ],
     }

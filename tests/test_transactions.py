@@ -5,11 +5,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.shops import frame, row
+from tests.shops import frame, row, staff_rules
 from tests.support import assert_same_rows
 from tillscope import Settings, Shop
 from tillscope.operators.audits import excluded_lines, order_reconciliation
-from tillscope.operators.staff import MAX_CHAINED_SUBSTRINGS, StaffRules
 from tillscope.operators.transactions import price_lines, transaction_master
 
 PERCENTAGES = ["nominal_perc_discount", "actual_perc_discount"]
@@ -67,10 +66,12 @@ def test_settings_change_the_shipping_rule(spark):
     assert [line[2] for line in amounts(spark, rows, settings=settings)] == [2.5, 0]
 
 
-@pytest.mark.parametrize("idle_rules", [0, MAX_CHAINED_SUBSTRINGS])
+@pytest.mark.parametrize("idle_rules", [0, 40])
 def test_every_row_is_either_kept_or_explained(spark, idle_rules):
     substrings = ("@staff.", *(f"(idle{number}" for number in range(idle_rules)))
-    staff = StaffRules(substrings, ("boss@shop.example",), ("1 Staff Way",))
+    idle = ["shop.example", *(f"idle {number}" for number in range(500 * idle_rules))]
+    exact = {"email_equals": ["boss@shop.example", *idle], "street_equals": ["1 Staff Way", "1 Staff Way", *idle]}
+    staff = staff_rules(spark, email_contains=substrings, **exact)
     cases = [
         (row(None, price=None), "no_order_id"),
         (row("#1", price=None), "no_price"),

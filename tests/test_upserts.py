@@ -5,11 +5,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.shops import frame, row
+from tests.shops import frame, row, staff_rules
 from tests.support import assert_same_rows, sql_rows
 from tillscope import Shop
 from tillscope.incremental import upserts
-from tillscope.operators.staff import StaffRules
 from tillscope.operators.transactions import transaction_master
 from tillscope.plans.updates import jobs
 from tillscope.sources.versioned import MergeTable
@@ -36,7 +35,7 @@ def test_rows_without_an_order_are_quarantined_once(spark, tmp_path):
 
 def test_older_export_does_not_revive_an_order_that_became_staff(spark, tmp_path):
     lines, amendments = (MergeTable(spark, str(tmp_path / name), upserts.ORDER) for name in ("lines", "amendments"))
-    ledger = upserts.SalesLedger(lines, amendments, StaffRules(email_contains=("@staff.",)))
+    ledger = upserts.SalesLedger(lines, amendments, staff_rules(spark, email_contains=["@staff."]))
     export = frame(spark, "order_export", [row("#1"), row("#2")])
     lines.replace_all(upserts.with_origin(transaction_master(export), "export"))
     newer = row("#1", row_seq=1, email="x@staff.example", exported_at=datetime(2025, 1, 13))

@@ -17,11 +17,11 @@ def excluded_lines(export: DataFrame, staff: StaffRules) -> DataFrame:
         .when(F.col("sku_baseprice").isNull(), "no_price")
         .when(~is_priced(), "negative_price")
         .when(~has_email(), "no_email")
-        .when(staff.matches_email(F.col("email")), "staff_email")
+        .when(F.col("is_staff_email"), "staff_email")
         .when(F.col("ships_to_staff"), "staff_street")
     )
     return (
-        mark_staff_shipments(export, export, staff)
+        mark_staff_shipments(staff.mark_emails(export), export, staff)
         .select("row_seq", "transaction_id", "email", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

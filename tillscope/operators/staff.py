@@ -1,58 +1,55 @@
 """Recognising the shop's own orders."""
 
-import functools
-import operator
-import re
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.measures import sorted_set
 from tillscope.functions.text import strip
-
-MAX_RULES = 10_000
-# Up to this many substrings are tested one by one, which is faster than a regular expression.
-MAX_CHAINED_SUBSTRINGS = 32
-
-
-def _contains_any(text: Column, substrings: tuple[str, ...]) -> Column:
-    if len(substrings) > MAX_CHAINED_SUBSTRINGS:
-        return text.rlike("|".join(map(re.escape, substrings)))
-    return functools.reduce(operator.or_, map(text.contains, substrings), F.lit(False))
+from tillscope.scaling.joins import measured_lookup_table, skew_join
 
 
 @dataclass(frozen=True)
 class StaffRules:
     """Literal, case-sensitive texts that mark an email or a shipping street as the shop's own.
 
-    The rules are settings rather than data: they become a row filter, so applying them needs no join.
+    Exact rules are looked up by a join, so any number of them costs a row the same. Only the substring rules, which
+    name a few domains, are tested one by one.
+
+    Attributes:
+        rules: The distinct pairs of `rule_kind` and `match_text`, if there are any rules.
+        email_contains: The texts of the substring rules.
     """
 
+    rules: DataFrame | None = None
     email_contains: tuple[str, ...] = ()
-    email_equals: tuple[str, ...] = ()
-    street_equals: tuple[str, ...] = ()
 
     @classmethod
     def from_table(cls, rules: DataFrame) -> "StaffRules":
-        """Load a table of `rule_kind` and `match_text`. Kinds other than the three above are ignored."""
-        listed = rules.select("rule_kind", "match_text").dropna()
-        rows = listed.take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            rows = listed.distinct().take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"staff_rules holds more than {MAX_RULES} different rules")
-        return cls(*(tuple(sorted({text for kind, text in rows if kind == field.name})) for field in fields(cls)))
-
-    def matches_email(self, email: Column) -> Column:
-        """Whether the email, trimmed of white space, is a staff email. Never null."""
-        trimmed = strip(email)
-        matches = trimmed.isin(*self.email_equals) | _contains_any(trimmed, self.email_contains)
-        # Trimming is the costly part, and only an email that holds one of the texts can match at all.
-        return F.when(_contains_any(email, self.email_contains + self.email_equals), matches).otherwise(False)
-
-    def matches_street(self, street: Column) -> Column:
-        """Whether the street is a staff street. Never null."""
-        return F.coalesce(street.isin(*self.street_equals), F.lit(False))
+        """Load rules of the kinds `email_contains`, `email_equals` and `street_equals`. Others are ignored."""
+        substrings = sorted_set(F.when(F.col("rule_kind") == "email_contains", F.col("match_text")))
+        stored, found = measured_lookup_table(rules.select("rule_kind", "match_text").distinct(), substrings=substrings)
+        return cls(stored, tuple(found["substrings"]))
+
+    def mark_emails(self, rows: DataFrame) -> DataFrame:
+        """Add `is_staff_email`, never null: whether the row's `email`, trimmed of white space, is a staff email."""
+        trimmed = strip(F.col("email"))
+        marked = self._mark_equal(rows, trimmed, "email_equals", "is_staff_email")
+        # Trimming is the costly part, and only an email that holds the text can still hold it when trimmed.
+        holds = (F.when(F.col("email").contains(text) & trimmed.contains(text), True) for text in self.email_contains)
+        return marked.withColumn("is_staff_email", F.coalesce(*holds, "is_staff_email"))
+
+    def mark_streets(self, rows: DataFrame) -> DataFrame:
+        """Add `is_staff_street`, never null: whether the row's own `shipping_street` is a staff street."""
+        return self._mark_equal(rows, F.col("shipping_street"), "street_equals", "is_staff_street")
+
+    def _mark_equal(self, rows: DataFrame, text: Column, kind: str, name: str) -> DataFrame:
+        if self.rules is None:
+            return rows.withColumn(name, F.lit(False))
+        listed = self.rules.where(F.col("rule_kind") == kind).select("match_text", F.lit(True).alias(name))
+        marked = skew_join(rows.withColumn("match_text", text), listed, "match_text", "left").drop("match_text")
+        return marked.withColumn(name, F.col(name).isNotNull())
 
 
 NO_STAFF = StaffRules()

@@ -71,6 +71,14 @@ def dated_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("created_timestamp").isNotNull())
 
 
+def line_flags(settings: Settings = DEFAULTS) -> dict[str, Column]:
+    """An export row's `sku_wholesale` and `sku_free`."""
+    return {
+        "sku_wholesale": flag_wholesale(F.col("item_name"), settings.wholesale_keyword),
+        "sku_free": money.flag_free(F.col("sku_baseprice"), settings.free_price_limit),
+    }
+
+
 def order_lines(export: DataFrame, settings: Settings = DEFAULTS, file_order: Sequence[str] = FILE_ORDER) -> DataFrame:
     """The line-level columns of the export rows that have an order and a usable price, with their two flags."""
     return export.where(F.col("transaction_id").isNotNull() & is_priced()).select(
@@ -82,8 +90,7 @@ def order_lines(export: DataFrame, settings: Settings = DEFAULTS, file_order: Se
         "sku_baseprice",
         "sku",
         "item_name",
-        flag_wholesale(F.col("item_name"), settings.wholesale_keyword).alias("sku_wholesale"),
-        money.flag_free(F.col("sku_baseprice"), settings.free_price_limit).alias("sku_free"),
+        *(flag.alias(name) for name, flag in line_flags(settings).items()),
     )
 
 
@@ -112,10 +119,10 @@ def order_headers(
     fields = {name: F.col(name) for name in HEADER_COLUMNS if name not in DESCRIPTIVE_COLUMNS} | {
         "descriptive": F.struct(*DESCRIPTIVE_COLUMNS),
         "ships_free": F.col("shipping_method") == settings.free_shipping_method,
-        "ships_to_staff": staff.matches_street(F.col("shipping_street")),
+        "ships_to_staff": F.col("is_staff_street"),
     }
     return (
-        with_salt(fill_header_defaults(export), file_order)
+        with_salt(fill_header_defaults(staff.mark_streets(export)), file_order)
         .where(F.col("transaction_id").isNotNull())
         .withColumn("header_position", F.when(is_header(), position))
         .groupBy("transaction_id")
@@ -167,7 +174,8 @@ def drop_missing_email(lines: DataFrame) -> DataFrame:
 
 def exclude_staff_orders(lines: DataFrame, staff: StaffRules) -> DataFrame:
     """Leave out the lines that staff bought, and those whose order `ships_to_staff`."""
-    return lines.where(~staff.matches_email(F.col("email")) & ~F.col("ships_to_staff").eqNullSafe(True))
+    is_staff = F.col("is_staff_email") | F.col("ships_to_staff").eqNullSafe(True)
+    return staff.mark_emails(lines).where(~is_staff).drop("is_staff_email")
 
 
 def transaction_master(
@@ -193,8 +201,8 @@ def mark_staff_shipments(rows: DataFrame, export: DataFrame, staff: StaffRules)
 
     Headers are looked for only in the few orders that mention such a street, so the export is not shuffled.
     """
-    to_staff = staff.matches_street(F.col("shipping_street")).alias("ships_to_staff")
-    top_rows = export.where(is_header()).select("transaction_id", "row_seq", to_staff)
+    to_staff = F.col("is_staff_street").alias("ships_to_staff")
+    top_rows = staff.mark_streets(export.where(is_header())).select("transaction_id", "row_seq", to_staff)
     suspects = lookup_table(top_rows.where("ships_to_staff").select("transaction_id").distinct())
     shipments = (
         skew_join(top_rows, suspects, "transaction_id", "left_semi")

@@ -1,6 +1,7 @@
 """Joins that stay fast when one key is hot or one side is small."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,13 +71,20 @@ def _row_bytes(table: DataFrame) -> Column:
     return sum(sizes, F.lit(8 * (len(table.schema) + 1)))
 
 
+def measured_lookup_table(
+    table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """`lookup_table`, with further aggregates over all the rows that are taken in the same pass."""
+    stored, found = materialize_measured(table, bytes=F.sum(_row_bytes(table)), **measures)
+    return F.broadcast(stored) if (found["bytes"] or 0) <= limit_bytes else stored, found
+
+
 def lookup_table(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Compute and measure `table`, and mark it for broadcast if it is small; beyond the limit its joins shuffle.
 
     Spark overestimates anything made by a join, and would shuffle the sales before finding out that it need not.
     """
-    stored, size = materialize_measured(table, bytes=F.sum(_row_bytes(table)))
-    return F.broadcast(stored) if (size["bytes"] or 0) <= limit_bytes else stored
+    return measured_lookup_table(table, limit_bytes)[0]
 
 
 def shuffle_partitions(table: DataFrame) -> int:
