@@ -1,29 +1,27 @@
 """Working space that outlives any executor: the shared folder named by `spark.checkpoint.dir`."""
 
-import functools
-import tempfile
 import uuid
 from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
+from tillscope.sources import files
 
-@functools.cache
-def _own_temporary_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="tillscope-", ignore_cleanup_errors=True)
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share. Only a single-machine session may do without the setting."""
+    """The folder that all executors share: the session's own, or else the working folder of its default file system.
+
+    A cluster whose default file system is each machine's own disk has no such folder, and is refused.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        folder = f"{files.working_folder(spark)}/tillscope"
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = _own_temporary_folder().name
     return folder.rstrip("/")
 
 

@@ -37,8 +37,24 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in the file or folder at `path`."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def stamp(spark: SparkSession, path: str) -> str:
     """A short text that changes when the file or folder at `path` is rewritten or grows."""
     system, location = _locate(spark, path)
-    size = system.getContentSummary(location).getLength()
-    return f"{path}:{size}:{system.getFileStatus(location).getModificationTime()}"
+    return f"{path}:{size(spark, path)}:{system.getFileStatus(location).getModificationTime()}"
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in full, with the file system on which Spark would look for it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def working_folder(spark: SparkSession) -> str:
+    """The folder on the default file system that the session's Hadoop configuration sets aside for working files."""
+    return qualified(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
