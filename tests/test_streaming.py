@@ -1,12 +1,18 @@
 """A stream that is stopped after writing a batch, but before noting that it did, neither loses nor repeats rows."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.shops import LINES, arrow_table, line, row, write_shop
+from tests.shops import LINES, arrow_table, awkward_shop, line, row, write_shop
 from tests.support import assert_same_rows, fetch, side_by_side, sql_rows
+from tillscope import Settings, Shop
 from tillscope.plans import registry
-from tillscope.sources.versioned import VersionedTable
+from tillscope.sources.versioned import MergeTable, VersionedTable
+from tillscope.streaming.feeds import ChangedInputError, replay
+from tillscope.streaming.operators import keep_weekly_demand
 
 STREAMS = {name: job for name, job in registry.jobs().items() if name.startswith("stream_")}
 
@@ -16,8 +22,8 @@ def runs(spark, awkward_dir, tmp_path_factory):
     """For every stream, a run that stops right after its second batch is stored, and the run that resumes it."""
     folder, write = str(tmp_path_factory.mktemp("streams")), VersionedTable._write
 
-    def write_and_stop(table, rows, version, kind):
-        write(table, rows, version, kind)
+    def write_and_stop(table, rows, version, first):
+        write(table, rows, version, first)
         if version == 1 and table.path.endswith("/table"):
             raise InterruptedError("stopped for the test")
 
@@ -41,7 +47,48 @@ def test_files_that_land_later_are_taken_in(spark, tmp_path):
     shop = write_shop(tmp_path / "in", order_export=[row("#1")], product_catalog=[{"sku": "A"}])
     before = STREAMS["stream_customer_stats"](spark, shop, str(tmp_path)).first()
     late = [line(order, created_timestamp="2019-01-01") for order in ("#1", "#0")]
-    pq.write_table(arrow_table(LINES, late), tmp_path / "stream_customer_stats" / "feed-1" / "late.parquet")
+    pq.write_table(arrow_table(LINES, late), tmp_path / "stream_customer_stats" / "feed" / "late.parquet")
     assert_same_rows(
         STREAMS["stream_customer_stats"](spark, shop, str(tmp_path)), [(before.email, 2, before.last_trans_date)]
     )
+
+
+def test_rows_that_the_input_gains_between_runs_are_taken_in(spark, awkward_dir, tmp_path):
+    tables = awkward_shop(seed=1)
+    for name in ("order_export", "order_reexports"):
+        tables[name] = [entry for entry in tables[name] if str(entry["transaction_id"])[-1] < "5"]
+    earlier_dir = write_shop(tmp_path / "earlier", **tables)
+
+    def run_twice(name):
+        STREAMS[name](spark, earlier_dir, str(tmp_path))
+        return fetch(STREAMS[name](spark, awkward_dir, str(tmp_path)))
+
+    for name, result in side_by_side(run_twice, STREAMS).items():
+        assert_same_rows(result.result().rows, sql_rows(awkward_dir, f"SELECT * FROM {name}"))
+
+
+def test_a_basket_at_sku_level_counts_once_although_the_clock_goes_back(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.pivotMaxValues", "1")
+
+    def run(skus):
+        rows, catalog = [row("#1", sku) for sku in skus], [{"sku": sku} for sku in "XYZ"]
+        shop = write_shop(tmp_path / skus, order_export=rows, product_catalog=catalog)
+        return STREAMS["stream_basket_correlations"](session, shop, str(tmp_path), Settings(hierarchy_level="sku"))
+
+    run("X")
+    # The first batch is restamped as if it had run in the year 2100.
+    offsets = tmp_path / "stream_basket_correlations" / "checkpoint" / "offsets"
+    (offsets / "0").write_text(re.sub(r'(?<="batchTimestampMs":)\d+', "4102444800000", (offsets / "0").read_text()))
+    (offsets / ".0.crc").unlink()
+    assert_same_rows(run("XYX"), [(left, 1, right, 1, 1.0) for left in "XY" for right in "XY"])
+    with pytest.raises(ChangedInputError):
+        run("ZYX")
+
+
+def test_a_new_checkpoint_over_an_old_table_is_refused(spark, tmp_path):
+    rows = Shop(spark, write_shop(tmp_path / "in", order_export=[row("#1")])).export
+    windows = MergeTable(spark, str(tmp_path / "table"), ["sku", "window_start"])
+    replay(rows, lambda feed: keep_weekly_demand(feed, windows), str(tmp_path / "first"))
+    with pytest.raises(StreamingQueryException, match="belongs to another checkpoint"):
+        replay(rows, lambda feed: keep_weekly_demand(feed, windows), str(tmp_path / "second"))

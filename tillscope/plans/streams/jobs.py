@@ -1,7 +1,7 @@
 """Jobs that replay a stored table through a stream and return the table that the stream has built.
 
 Each one keeps a feed folder, a checkpoint and its table in `<output_dir>/<job name>`. Run again with the same
-`output_dir`, it resumes where it stopped and also takes in any files that were added to the feed.
+`output_dir`, it resumes where it stopped, and takes in new input rows and any files that were added to the feed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,9 @@ from tillscope.streaming import operators as streams
 from tillscope.streaming.feeds import replay
 
 LINE_FEED = ("row_seq", "transaction_id", "email", "created_timestamp", "sku_qty", "sku_baseprice", "sku")
+# A line's revenue changes when more of its order arrives. These columns never do.
+PURCHASE_FEED = (*LINE_FEED, "sku_wholesale", "sku_free")
+ORDER = ["transaction_id"]
 
 
 def stream_transaction_master(
@@ -25,8 +28,8 @@ def stream_transaction_master(
 ) -> DataFrame:
     """Keep the transaction master current from a stream of export rows, repricing an order as more of it arrives."""
     shop, folder = Shop(spark, input_dir), f"{output_folder(spark, output_dir)}/stream_transaction_master"
-    received = AppendTable(spark, f"{folder}/received")
-    master = MergeTable(spark, f"{folder}/table", ["transaction_id"])
+    received = AppendTable(spark, f"{folder}/received", ORDER)
+    master = MergeTable(spark, f"{folder}/table", ORDER)
     rows = shop.export.select(*LINE_FEED, "item_name", "subtotal", "shipping_street", *HEADER_COLUMNS)
     replay(rows, lambda feed: streams.keep_transaction_master(feed, received, master, shop.staff, settings), folder)
     return master.read()
@@ -58,18 +61,19 @@ def stream_customer_stats(
 ) -> DataFrame:
     """Keep each customer's order count and latest purchase current from a stream of priced lines."""
     shop, folder = Shop(spark, input_dir, settings), f"{output_folder(spark, output_dir)}/stream_customer_stats"
-    stats = MergeTable(spark, f"{folder}/table", ["email"])
-    replay(shop.lines, lambda feed: streams.keep_customer_stats(feed, shop.catalog, stats), folder)
+    seen, stats = AppendTable(spark, f"{folder}/seen", ORDER), MergeTable(spark, f"{folder}/table", ["email"])
+    rows = shop.lines.select(*PURCHASE_FEED)
+    replay(rows, lambda feed: streams.keep_customer_stats(feed, shop.catalog, seen, stats), folder)
     return stats.read()
 
 
 def stream_order_status(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track the current state of every changed order from follow-up exports that repeat and arrive out of order."""
     folder = f"{output_folder(spark, output_dir)}/stream_order_status"
-    orders = MergeTable(spark, f"{folder}/table", ["transaction_id"])
+    seen, orders = AppendTable(spark, f"{folder}/seen", ORDER), MergeTable(spark, f"{folder}/table", ORDER)
     rows = Shop(spark, input_dir).reexports.select(*streams.ORDER_STATUS_FEED)
-    replay(rows, lambda feed: streams.keep_order_status(feed, orders), folder)
-    return orders.read().drop("top_row_seq")
+    replay(rows, lambda feed: streams.keep_order_status(feed, seen, orders), folder)
+    return orders.read()
 
 
 def stream_basket_correlations(
@@ -78,5 +82,6 @@ def stream_basket_correlations(
     """Keep the pair counts of product groups current as baskets fill up in a stream, and give their confidences."""
     shop, folder = Shop(spark, input_dir, settings), f"{output_folder(spark, output_dir)}/stream_basket_correlations"
     pairs = MergeTable(spark, f"{folder}/table", ["ind_item", "dep_item"])
-    replay(shop.lines, lambda feed: streams.keep_pair_counts(feed, shop.catalog, pairs, settings), folder)
+    seen, rows = AppendTable(spark, f"{folder}/seen", ORDER), shop.lines.select(*PURCHASE_FEED)
+    replay(rows, lambda feed: streams.keep_pair_counts(feed, shop.catalog, seen, pairs, settings), folder)
     return rule_confidence(pairs.read())

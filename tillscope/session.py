@@ -14,7 +14,7 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams here never forget a key, so their state has to be able to outgrow memory.
+    # Windowed demand never forgets a key, so its state has to be able to outgrow memory.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs share many plan fragments, and loops and streams repeat theirs; these let the compiled code be reused.

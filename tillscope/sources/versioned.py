@@ -1,59 +1,114 @@
-"""Parquet tables that change a little at a time.
+"""Parquet tables that change a little at a time, at a cost that follows the change and not the table.
 
 Every write goes to a new numbered folder and counts only once Spark has marked it complete. A writer that is stopped
 therefore leaves the table as it was, and nothing is ever overwritten or deleted. A table has one writer at a time.
+
+Files are sorted by a hash of the key, so that Parquet skips the pages that cannot hold a wanted key. Small writes are
+combined with others of their size, so a large one is rewritten only when the later ones have grown as large.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.scaling.joins import lookup_table, skew_join
+from tillscope.functions.measures import sorted_set
+from tillscope.scaling.joins import measured_lookup_table, skew_join
 from tillscope.sources import files
 from tillscope.sources.tables import MissingTableError
 
-# A table is rewritten as one snapshot once this many changes lie on top of the last one.
+# The latest writes are combined once this many lie on top of the oldest one.
 MAX_PENDING_CHANGES = 16
+BUCKETS = 4096
+# Wanted buckets that are at most this far apart are read as one range.
+BUCKET_GAP = 32
+SMALL_PAGES = {"parquet.page.row.count.limit": "2048"}
+SNAPSHOT = "snapshot"
 
 
 class Commit(NamedTuple):
-    """One finished write."""
+    """One finished write, which stands for all versions from `first` to `version`."""
 
+    first: int
     version: int
-    kind: str
     folder: str
 
 
+def _in_buckets(buckets: Sequence[int]) -> Column:
+    """A condition that holds for all these sorted buckets, in a form that Parquet can test on whole pages."""
+    gaps = [(low, high) for low, high in pairwise([-BUCKETS, *buckets, 2 * BUCKETS]) if high - low > BUCKET_GAP]
+    ranges = [f"_bucket >= {start} AND _bucket <= {end}" for (_, start), (end, _) in pairwise(gaps)]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 class VersionedTable:
-    """The numbered folders under `path`."""
+    """The numbered folders under `path`, whose rows can be looked up by `keys`."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = path
+        self.keys = list(keys)
         self._schema = None
+        self._commits = self._list_commits()
 
     @property
     def version(self) -> int:
         """The number of the latest finished write, or -1."""
-        return next((commit.version for commit in self._latest_first()), -1)
+        return self._commits[0].version if self._commits else -1
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self.version >= 0
 
-    def _latest_first(self) -> Iterator[Commit]:
-        for name in reversed(files.children(self.spark, self.path)):
-            if files.is_complete(self.spark, f"{self.path}/{name}"):
-                version, kind, _ = name.split("-")
-                yield Commit(int(version), kind, f"{self.path}/{name}")
+    def read(self) -> DataFrame:
+        """The table as it is now, whoever wrote it. The result does not see later writes."""
+        self._commits = self._list_commits()
+        return self._visible(self._rows(self._commits, F.lit(True)))
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in `wanted`. While those are few, little of the table is read to find them."""
+        keys, found = measured_lookup_table(wanted.select(*self.keys).distinct(), buckets=sorted_set(self._bucket()))
+        rows = self._visible(self._rows(self._commits, _in_buckets(found["buckets"])))
+        return skew_join(rows, keys, self.keys, "left_semi")
+
+    def compact(self) -> None:
+        """Fold all writes into one. Folders before it can be removed once no reader uses them."""
+        self._combine(self._commits)
+
+    def _list_commits(self) -> list[Commit]:
+        """The finished writes that no later one stands for, latest first. The writer then keeps the list itself."""
+        commits = []
+        for name in reversed([name for name in files.children(self.spark, self.path) if name[0].isdigit()]):
+            version, kind, _ = name.split("-")
+            folder = f"{self.path}/{name}"
+            if (not commits or int(version) < commits[-1].first) and files.is_complete(self.spark, folder):
+                first = 0 if kind == SNAPSHOT else int(kind.partition("since")[2] or version)
+                commits.append(Commit(first, int(version), folder))
+        return commits
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows = rows.withColumn("_version", F.lit(version).cast("long"))
-        rows.write.options(**files.MARK_SUCCESS).parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}")
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), BUCKETS).cast("int") if self.keys else F.lit(0)
+
+    def _store(self, rows: DataFrame, first: int, version: int) -> None:
+        kind = SNAPSHOT if first == 0 else "change" if first == version else f"since{first}"
+        folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
+        rows.sortWithinPartitions("_bucket").write.options(**files.MARK_SUCCESS, **SMALL_PAGES).parquet(folder)
         self._schema = rows.schema
+        self._commits = [Commit(first, version, folder), *(old for old in self._commits if old.version < first)]
+
+    def _write(self, rows: DataFrame, version: int, first: int) -> None:
+        labels = {"_version": F.lit(version).cast("long"), "_bucket": self._bucket()}
+        self._store(rows.withColumns(labels), first, version)
+        if len(self._commits) > MAX_PENDING_CHANGES:
+            sizes = [files.size(self.spark, commit.folder) for commit in self._commits]
+            far_larger = (place for place in range(2, len(sizes)) if sizes[place] > sum(sizes[:place]))
+            self._combine(self._commits[: next(far_larger, len(sizes))])
+
+    def _combine(self, commits: Sequence[Commit]) -> None:
+        self._store(self._rows(commits, F.lit(True)), commits[-1].first, commits[0].version)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
@@ -62,95 +117,61 @@ class VersionedTable:
         self._schema = rows.schema
         return rows
 
+    def _rows(self, commits: Sequence[Commit], part: Column) -> DataFrame:
+        """The stored rows in some buckets of some writes, less those that another of these writes replaces."""
+        return self._scan(commits).where(part)
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("_version", "_bucket")
+
 
 class AppendTable(VersionedTable):
     """A table that only gains rows."""
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows. Naming a `version` makes the call safe to repeat: it does nothing if the table has that one."""
-        latest = self.version
-        if version is None or version > latest:
-            self._write(rows, latest + 1 if version is None else version, "rows")
-
-    def read(self) -> DataFrame:
-        """All rows so far."""
-        return self._scan(list(self._latest_first())).drop("_version")
+        version = self.version + 1 if version is None else version
+        if version > self.version:
+            self._write(rows, version, first=version)
 
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The rows that match a row of `wanted` in all its columns.
-
-        Of the whole table only those columns are read. The others are read just from the writes that hold a match.
-        """
-        commits, wanted = list(self._latest_first()), lookup_table(wanted)
-        hits = skew_join(self._scan(commits), wanted, wanted.columns, "left_semi")
-        versions = hits.agg(F.collect_set("_version")).first()[0]
-        holding = [commit for commit in commits if commit.version in versions] or commits[:1]
-        return skew_join(self._scan(holding), wanted, wanted.columns, "left_semi").drop("_version")
+    def latest_rows(self) -> DataFrame:
+        """The rows that the latest write added."""
+        return self._visible(self._scan(self._commits[:1]).where(F.col("_version") == self.version))
 
 
 class MergeTable(VersionedTable):
     """A table whose rows are replaced by key. A key may have many rows but must not be null.
 
-    A merge writes only the new rows, so its cost follows the change and not the table. Readers skip the rows that a
-    later merge replaced, until a compaction folds the changes into a new snapshot.
+    A merge writes only the new rows, and readers skip the rows that a later merge replaced.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path)
-        self.keys = list(keys)
-
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._write_snapshot(rows, self.version + 1)
+        self._write(rows.withColumn("_removed", F.lit(False)), self.version + 1, first=0)
 
     def merge(self, rows: DataFrame, also_remove: DataFrame | None = None, version: int | None = None) -> None:
         """Replace all rows of the keys in `rows`, and drop those of the keys in `also_remove` that `rows` lacks.
 
         Naming a `version` makes the call safe to repeat: it does nothing if the table has that one.
         """
-        commits = self._current_commits()
-        latest = commits[0].version if commits else -1
-        version = latest + 1 if version is None else version
-        if version <= latest:
-            return
-        if not commits:
-            self._write_snapshot(rows, version)
+        version = self.version + 1 if version is None else version
+        if version <= self.version:
             return
         change = rows.withColumn("_removed", F.lit(False))
-        if also_remove is not None:
+        if also_remove is not None and self.exists():
             removals = also_remove.select(*self.keys, F.lit(True).alias("_removed"))
             change = change.unionByName(removals, allowMissingColumns=True)
-        self._write(change, version, "change")
-        if len(commits) >= MAX_PENDING_CHANGES:
-            self.compact()
-
-    def read(self) -> DataFrame:
-        """The table as it is now. The result does not see later merges."""
-        commits = self._current_commits()
-        rows = self._scan(commits)
-        columns = rows.drop("_removed", "_version").columns
-        if len(commits) > 1:
-            latest = self._scan(commits[:-1]).groupBy(*self.keys).agg(F.max("_version").alias("_latest"))
-            is_current = F.col("_version") == F.coalesce("_latest", "_version")
-            rows = skew_join(rows.where(~F.col("_removed")), latest, self.keys, "left").where(is_current)
-        return rows.select(*columns)
-
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in `wanted`. While those are few, the table is not shuffled to find them."""
-        return skew_join(self.read(), lookup_table(wanted.select(*self.keys).distinct()), self.keys, "left_semi")
-
-    def compact(self) -> None:
-        """Fold all changes into a new snapshot. Folders before it can be removed once no reader uses them."""
-        self._write_snapshot(self.read(), self.version)
-
-    def _write_snapshot(self, rows: DataFrame, version: int) -> None:
-        self._write(rows.withColumn("_removed", F.lit(False)), version, "snapshot")
-
-    def _current_commits(self) -> list[Commit]:
-        """The changes since the last snapshot, latest first, and then that snapshot."""
-        commits = []
-        for commit in self._latest_first():
-            commits.append(commit)
-            if commit.kind == "snapshot":
-                break
-        return commits
+        self._write(change, version, first=version if self.exists() else 0)
+
+    def _rows(self, commits: Sequence[Commit], part: Column) -> DataFrame:
+        rows = self._scan(commits).where(part)
+        # A removal has to be remembered only as long as an earlier write lies beneath it.
+        rows = rows.where(~F.col("_removed")) if commits[-1].first == 0 else rows
+        if len(commits) == 1:
+            return rows
+        latest = self._scan(commits[:-1]).where(part).groupBy(*self.keys).agg(F.max("_version").alias("_latest"))
+        is_current = F.col("_version") == F.coalesce("_latest", "_version")
+        return skew_join(rows, latest, self.keys, "left").where(is_current).select(*rows.columns)
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return super()._visible(rows).drop("_removed")

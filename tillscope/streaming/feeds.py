@@ -10,8 +10,16 @@ from pyspark.sql.types import StructType
 
 from tillscope.sources import files
 
+FILES_PER_BATCH = 1000
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
+
+class ChangedInputError(ValueError):
+    """An input no longer holds rows that a stream has taken in. A stream cannot take rows back."""
+
+
+def read_feed(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The files that land anywhere under `folder` as a stream. A backlog is worked off in batches of bounded size."""
     reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     return reader.parquet(folder)
@@ -22,28 +30,34 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def _store_feed(rows: DataFrame, folder: str, deliveries: int) -> str:
-    """The complete feed in `folder`, which is written first if there is none. One that a stop left unfinished stays."""
+def _feed_new_rows(rows: DataFrame, folder: str, deliveries: int) -> int:
+    """Add to `folder` those of `rows` that it lacks, and return the number of files that this took."""
     spark = rows.sparkSession
-    attempts = sum(name.startswith("feed-") for name in files.children(spark, folder))
-    if files.is_complete(spark, f"{folder}/feed-{attempts}"):
-        return f"{folder}/feed-{attempts}"
-    feed = f"{folder}/feed-{attempts + 1}"
-    scattered = rows.withColumn("delivery", F.pmod(F.xxhash64("row_seq"), deliveries))
-    scattered.write.options(**files.MARK_SUCCESS).parquet(feed, partitionBy="delivery")
-    return feed
+
+    def stored() -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
+
+    files.touch(spark, f"{folder}/_started")
+    earlier_files, new = len(stored().inputFiles()), rows
+    if earlier_files:
+        if not stored().exceptAll(rows).isEmpty():
+            raise ChangedInputError(f"Rows that {folder} has fed to the stream are changed or gone: use a new folder")
+        new = rows.exceptAll(stored())
+    scattered = new.withColumn("delivery", F.pmod(F.xxhash64("row_seq"), deliveries))
+    scattered.write.parquet(folder, mode="append", partitionBy="delivery")
+    if not stored().inputFiles():
+        # A stream creates its table with its first batch, so even a feed without rows needs a file.
+        rows.limit(0).write.parquet(folder, mode="append")
+    return len(stored().inputFiles()) - earlier_files
 
 
 def replay(rows: DataFrame, stream: Callable[[DataFrame], DataStreamWriter], folder: str, batches: int = 3) -> None:
-    """Backfill a stream: store `rows`, unchanged, as a feed in `folder` and work them off in several batches.
+    """Backfill a stream: store `rows`, unchanged, in `<folder>/feed` and work them off in several batches.
 
-    The batches take no heed of orders or time, as real deliveries need not. Called again, this leaves the feed as it
-    is and resumes from `<folder>/checkpoint`, with what a stop left over and with any files that have landed since.
+    The batches take no heed of orders or time, as real deliveries need not. Called again, this resumes from
+    `<folder>/checkpoint` with what a stop left over, the rows that are new, and any files that have landed in the feed.
     """
-    spark, feed = rows.sparkSession, _store_feed(rows, folder, batches)
-    file_count = len(spark.read.schema(rows.schema).parquet(feed).inputFiles())
-    if not file_count:
-        # A stream creates its table with its first batch, so even a feed without rows needs a file.
-        rows.limit(0).write.parquet(feed, mode="append")
-    files_per_batch = max(math.ceil(file_count / batches), 1)
-    drain(stream(read_feed(spark, feed, rows.schema, files_per_batch)), f"{folder}/checkpoint")
+    feed = f"{folder}/feed"
+    new_files = _feed_new_rows(rows, f"{feed}/replayed", batches)
+    files_per_batch = math.ceil(new_files / batches) or FILES_PER_BATCH
+    drain(stream(read_feed(rows.sparkSession, feed, rows.schema, files_per_batch)), f"{folder}/checkpoint")

@@ -1,48 +1,36 @@
 """The streaming forms of the batch operators. Each takes a stream and returns a writer for the caller to start.
 
-State lives in streaming aggregations, which combine on the map side and touch only the keys of the batch. To tell what
-is new, an aggregate remembers when its rows arrived: within one micro-batch, `current_timestamp` is a single value.
+What a stream must remember of single orders is kept in tables, by batch number, and a batch looks up only the orders
+that it touches. Nothing depends on the clock, and no order has to fit into one piece of state.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillscope.functions.dates import sale_day
-from tillscope.functions.measures import total
+from tillscope.functions.measures import sorted_set, total
 from tillscope.functions.money import line_gross
 from tillscope.operators.attribution import CONVERSION_COLUMNS, RECIPIENT
 from tillscope.operators.baskets import grouped_lines
-from tillscope.operators.products import attach_product_group, discover_groups
+from tillscope.operators.products import attach_product_group
 from tillscope.operators.staff import StaffRules
 from tillscope.operators.transactions import is_priced, retail_lines, transaction_master
 from tillscope.scaling.joins import skew_join
 from tillscope.scaling.pairs import pair_counts
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.sources.versioned import AppendTable, MergeTable
-from tillscope.streaming.sinks import upsert_into, with_stored_rows
+from tillscope.streaming.sinks import first_seen, upsert_into, with_stored_rows, write_batches
 
 ORDER_STATUS_FEED = ["row_seq", "transaction_id", "exported_at", "sku_qty", "subtotal", "financial_status"]
 
 
-def _tracked(stream: DataFrame, keys: list[str], *measures: Column) -> DataFrame:
-    """Aggregate a stream by `keys`; an updated row `is_new` in the batch in which its key first arrives."""
-    return (
-        stream.withColumn("arrival", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(F.min("arrival").alias("first_arrival"), F.max("arrival").alias("last_arrival"), *measures)
-        .withColumn("is_new", F.col("first_arrival") == F.col("last_arrival"))
-    )
-
-
 def keep_transaction_master(
     export: DataFrame, received: AppendTable, master: MergeTable, staff: StaffRules, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
     """Reprice an order whenever more of it arrives, and replace its lines in `master`, which is keyed by order.
 
-    The rows so far are kept in the table `received` instead of per-order state, which a huge order would overflow.
+    The rows so far are kept in `received`, which is keyed by order too.
     """
 
     def reprice(batch: DataFrame, batch_id: int) -> None:
@@ -51,7 +39,7 @@ def keep_transaction_master(
         repriced = transaction_master(received.rows_for(touched), staff, settings)
         master.merge(repriced, also_remove=touched, version=batch_id)
 
-    return export.writeStream.foreachBatch(reprice)
+    return write_batches(export, [received, master], reprice)
 
 
 def keep_weekly_demand(export: DataFrame, windows: MergeTable, days: int = 7) -> DataStreamWriter:
@@ -83,93 +71,84 @@ def emit_promo_conversions(
         matches = skew_join(offered, audience, RECIPIENT, "left_semi")
         conversions.append(matches.select(*CONVERSION_COLUMNS), version=batch_id)
 
-    return export.where(F.col("transaction_id").isNotNull() & is_priced()).writeStream.foreachBatch(emit)
+    return write_batches(export.where(F.col("transaction_id").isNotNull() & is_priced()), [conversions], emit)
 
 
-def keep_customer_stats(lines: DataFrame, catalog: DataFrame, stats: MergeTable) -> DataStreamWriter:
-    """Keep each customer's order count and latest purchase, keyed by `email`. An order counts when first seen."""
-    latest = F.max("created_timestamp").alias("last_trans_date")
-    orders = _tracked(attach_product_group(lines, catalog.select("sku")), ["email", "transaction_id"], latest)
+def keep_customer_stats(lines: DataFrame, catalog: DataFrame, seen: AppendTable, stats: MergeTable) -> DataStreamWriter:
+    """Keep each customer's order count and latest purchase, keyed by `email`.
+
+    An order counts for an email when `seen`, which is keyed by order, first gets the two together.
+    """
+    purchase = ["transaction_id", "email"]
 
     def per_customer(rows: DataFrame) -> DataFrame:
         return rows.groupBy("email").agg(
-            F.sum("tot_trans_count").alias("tot_trans_count"), F.max("last_trans_date").alias("last_trans_date")
+            total("tot_trans_count").alias("tot_trans_count"), F.max("last_trans_date").alias("last_trans_date")
         )
 
-    def fold(batch: DataFrame) -> DataFrame:
-        gains = per_customer(batch.withColumn("tot_trans_count", F.col("is_new").cast("long")))
-        return per_customer(with_stored_rows(gains, stats))
-
-    return upsert_into(stats, orders, fold)
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        orders = first_seen(batch.select(*purchase), seen, batch_id, purchase).withColumn("tot_trans_count", F.lit(1))
+        times = batch.select("email", F.col("created_timestamp").alias("last_trans_date"))
+        gains = per_customer(orders.unionByName(times, allowMissingColumns=True))
+        stats.merge(per_customer(with_stored_rows(gains, stats)), version=batch_id)
 
+    return write_batches(attach_product_group(lines, catalog.select("sku")), [seen, stats], fold)
 
-def keep_order_status(reexports: DataFrame, orders: MergeTable) -> DataStreamWriter:
-    """Keep one row per amended order, keyed by order, that describes its latest version.
 
-    The stream tracks versions alongside rows, each as a row without a `row_seq`, so both are counted when first seen.
-    A stored row also holds the position of its top row, in case an earlier one is still to come.
-    """
-    rows = reexports.where(F.col("transaction_id").isNotNull()).select(*ORDER_STATUS_FEED)
-    versions = rows.select("transaction_id", "exported_at")
-    arrivals = _tracked(rows.unionByName(versions, allowMissingColumns=True), ORDER_STATUS_FEED)
-    version_count = F.sum("version_count").alias("version_count")
+def order_status(rows: DataFrame) -> DataFrame:
+    """One row per order among distinct follow-up rows, which describes its latest version."""
+    top_row = F.when(F.col("subtotal").isNotNull(), F.col("row_seq"))
     of_version = {
-        "line_count": total("line_count"),
-        "units": total("units"),
-        "subtotal": F.min_by("subtotal", "top_row_seq"),
-        "financial_status": F.min_by("financial_status", "top_row_seq"),
-        "top_row_seq": F.min("top_row_seq"),
+        "line_count": F.count("*"),
+        "units": total("sku_qty"),
+        "subtotal": F.min_by("subtotal", top_row),
+        "financial_status": F.min_by("financial_status", top_row),
     }
-
-    def fold(batch: DataFrame) -> DataFrame:
-        parts = batch.where("is_new").select(
-            "transaction_id",
-            "exported_at",
-            F.col("row_seq").isNull().cast("long").alias("version_count"),
-            F.col("row_seq").isNotNull().cast("long").alias("line_count"),
-            F.col("sku_qty").alias("units"),
-            "subtotal",
-            "financial_status",
-            F.when(F.col("subtotal").isNotNull(), F.col("row_seq")).alias("top_row_seq"),
-        )
-        return (
-            with_stored_rows(parts, orders)
-            .groupBy("transaction_id", "exported_at")
-            .agg(version_count, *(value.alias(name) for name, value in of_version.items()))
-            .groupBy("transaction_id")
-            .agg(
-                F.max("exported_at").alias("exported_at"),
-                version_count,
-                *(F.max_by(name, "exported_at").alias(name) for name in of_version),
-            )
+    return (
+        rows.groupBy("transaction_id", "exported_at")
+        .agg(*(value.alias(name) for name, value in of_version.items()))
+        .groupBy("transaction_id")
+        .agg(
+            F.max("exported_at").alias("exported_at"),
+            F.count("*").alias("version_count"),
+            *(F.max_by(name, "exported_at").alias(name) for name in of_version),
         )
+    )
+
 
-    return upsert_into(orders, arrivals, fold)
+def keep_order_status(reexports: DataFrame, seen: AppendTable, orders: MergeTable) -> DataStreamWriter:
+    """Keep the `order_status` of every amended order. `seen` gets each row once, and both tables are keyed by order."""
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        new = first_seen(batch, seen, batch_id, ["row_seq"])
+        orders.merge(order_status(seen.rows_for(new)), version=batch_id)
+
+    rows = reexports.where(F.col("transaction_id").isNotNull()).select(*ORDER_STATUS_FEED)
+    return write_batches(rows, [seen, orders], refresh)
 
 
 def keep_pair_counts(
-    lines: DataFrame, catalog: DataFrame, pairs: MergeTable, settings: Settings = DEFAULTS
+    lines: DataFrame, catalog: DataFrame, seen: AppendTable, pairs: MergeTable, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
     """Keep the `pair_counts` of all baskets, keyed by both items.
 
-    An order's state is one arrival time for each group of the catalog, however many lines it has; so a changed catalog
-    needs a new checkpoint. When a basket grows, the pairs that it had are taken back and its present ones are added.
+    `seen`, which is keyed by order, gets each item of a basket once. When a basket grows, the pairs that it had are
+    taken back and its present ones are added.
     """
-    level = settings.hierarchy_level
-    groups = discover_groups(catalog, level)
-    arrivals = [F.min(F.when(F.col("item") == group, F.col("arrival"))) for group in groups]
-    items = grouped_lines(retail_lines(lines), catalog, level)
-    baskets = _tracked(items, ["transaction_id"], F.array(*arrivals).cast("array<timestamp>").alias("arrivals"))
-
-    def basket(holds: Callable[[Column], Column], sign: int) -> Column:
-        held = F.filter(F.lit(groups).cast("array<string>"), lambda _, place: holds(F.get("arrivals", place)))
-        return F.struct(held.alias("items"), F.lit(sign).alias("sign"))
-
-    def fold(batch: DataFrame) -> DataFrame:
-        before = basket(lambda arrival: arrival != F.col("last_arrival"), -1)
-        after = basket(lambda arrival: arrival.isNotNull(), 1)
-        changes = pair_counts(batch.select(F.inline(F.array(before, after))), weight=F.col("sign"))
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        new = first_seen(batch, seen, batch_id, batch.columns)
+        baskets = (
+            seen.rows_for(new)
+            .unionByName(new.withColumn("added", F.col("item")), allowMissingColumns=True)
+            .groupBy("transaction_id")
+            .agg(sorted_set("item").alias("items"), F.collect_set("added").alias("added"))
+        )
+        before = F.struct(F.array_except("items", "added").alias("items"), F.lit(-1).alias("sign"))
+        after = F.struct("items", F.lit(1).alias("sign"))
+        changes = pair_counts(baskets.select(F.inline(F.array(before, after))), weight=F.col("sign"))
         counts = with_stored_rows(changes.where(F.col("cross_count") != 0), pairs)
-        return counts.groupBy(*pairs.keys).agg(F.sum("cross_count").alias("cross_count"))
+        pairs.merge(counts.groupBy(*pairs.keys).agg(F.sum("cross_count").alias("cross_count")), version=batch_id)
 
-    return upsert_into(pairs, baskets, fold)
+    items = grouped_lines(retail_lines(lines), catalog, settings.hierarchy_level)
+    return write_batches(items.select("transaction_id", "item"), [seen, pairs], fold)

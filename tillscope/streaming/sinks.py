@@ -1,27 +1,66 @@
-"""Writing micro-batches into a `MergeTable` exactly once. The batch number is the version of the table."""
+"""Writing micro-batches into versioned tables exactly once. The batch number is the version of the table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillscope.scaling.scratch import materialize
-from tillscope.sources.versioned import MergeTable
+from tillscope.sources import files
+from tillscope.sources.versioned import AppendTable, MergeTable, VersionedTable
 
-Step = Callable[[DataFrame], DataFrame]
+STREAM_ID = "sql.streaming.queryId"
 
 
-def upsert_into(table: MergeTable, updates: DataFrame, prepare: Step = lambda batch: batch) -> DataStreamWriter:
-    """A writer that replaces the table's rows by those that `prepare` makes of each batch of updates."""
+class ForeignTableError(RuntimeError):
+    """A table's versions are not the batch numbers of the stream that is to write to it."""
+
+
+def _claim(table: VersionedTable, stream_id: str) -> None:
+    """Tie a table to one checkpoint. Under another, batches would count from 0 again and be skipped as done."""
+    marker = f"{table.path}/_stream-{stream_id}"
+    if not files.exists(table.spark, marker):
+        if table.exists():
+            raise ForeignTableError(f"{table.path} belongs to another checkpoint: restore that, or use a new folder")
+        files.touch(table.spark, marker)
+
+
+def write_batches(
+    stream: DataFrame, tables: Sequence[VersionedTable], write: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A writer that calls `write` with each batch and its number, once it is sure that `tables` are this stream's."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        for table in tables:
+            _claim(table, batch.sparkSession.sparkContext.getLocalProperty(STREAM_ID))
+        write(batch, batch_id)
+
+    return stream.writeStream.outputMode("update").foreachBatch(write_batch)
+
+
+def upsert_into(table: MergeTable, updates: DataFrame) -> DataStreamWriter:
+    """A writer that replaces the table's rows by each batch of updates from a streaming aggregation."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
         if table.version >= batch_id:
             # The table got this batch before a stop, but the stream's state advances only if it is read again.
             batch.write.save(format="noop", mode="append")
         else:
-            table.merge(prepare(batch), version=batch_id)
+            table.merge(batch, version=batch_id)
+
+    return write_batches(updates, [table], write)
+
+
+def first_seen(batch: DataFrame, seen: AppendTable, batch_id: int, identity: Sequence[str]) -> DataFrame:
+    """The batch's distinct rows whose `identity` no earlier batch had. They are recorded in `seen` under `batch_id`.
 
-    return updates.writeStream.outputMode("update").foreachBatch(write_batch)
+    A batch that is run again after a stop therefore gets the same answer, whatever the time is by then.
+    """
+    new = batch.distinct()
+    if seen.exists():
+        new = new.join(seen.rows_for(batch), list(identity), "left_anti")
+    seen.append(new, version=batch_id)
+    return seen.latest_rows()
 
 
 def with_stored_rows(increments: DataFrame, table: MergeTable) -> DataFrame:
