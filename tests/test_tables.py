@@ -8,14 +8,16 @@ from types import SimpleNamespace
 import pytest
 
 from tests.shops import csv_bytes
-from tests.support import assert_same_rows, data_dir, fetch
-from tillscope import Shop
+from tests.support import assert_same_rows, data_dir, fetch, plan_of
+from tillscope import Settings, Shop
 from tillscope.scaling import scratch
+from tillscope.settings import LATIN_1
 from tillscope.sources import versioned
+from tillscope.sources.csv_files import EncodingError, read_text_csv, read_typed_csv
 from tillscope.sources.deliveries import EXPORT_HEADERS
 from tillscope.sources.inputs import SHEET_HEADERS, read_order_export
 from tillscope.sources.schemas import LONG, TEXT, MissingColumnsError, schema_of
-from tillscope.sources.tables import MissingTableError, read_latin1_table, read_master_table, write_table
+from tillscope.sources.tables import MissingTableError, read_master_table, write_table
 from tillscope.sources.versioned import AppendTable, MergeTable
 
 
@@ -30,9 +32,20 @@ def test_csv_loses_nothing(spark, tmp_path):
     assert_same_rows(write_table(table, str(tmp_path), "csv"), rows)
 
 
-def test_latin1_table(spark, tmp_path):
-    (tmp_path / "saved.csv").write_bytes(csv_bytes([["name", "orders"], ["Zoë,\r\nÅsa", 2]], "latin-1", "\r\n"))
-    assert_same_rows(read_latin1_table(spark, str(tmp_path), schema_of(name=TEXT, orders=LONG)), [("Zoë,\r\nÅsa", 2)])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_latin1_table(spark, tmp_path, line_end):
+    records = [["note", "name", "orders"], ["", "Zoë,\r\nÅsa\n", 2]]
+    (tmp_path / "saved.csv").write_bytes(csv_bytes(records, "latin-1", line_end))
+    table = read_typed_csv(spark, str(tmp_path), schema_of(orders=LONG, name=TEXT), Settings(csv_encoding=LATIN_1))
+    assert_same_rows(table, [(2, "Zoë,\r\nÅsa\n")])
+
+
+def test_latin1_sheet_keeps_its_accents_and_is_refused_as_utf8(spark, tmp_path):
+    records = [["Event Name", "Product SKU"], ["Été", 'é"'], ["Àté", " A\\"]]
+    (tmp_path / "promo_products.csv").write_bytes(csv_bytes(records, "latin-1", "\r\n"))
+    assert_same_rows(Shop(spark, str(tmp_path), Settings(csv_encoding=LATIN_1)).promo_products, records[1:])
+    with pytest.raises(EncodingError, match="promo_products.csv is not valid UTF-8"):
+        Shop(spark, str(tmp_path)).read("promo_products")
 
 
 def test_half_written_table_is_refused(spark, tmp_path):
@@ -81,16 +94,21 @@ def test_split_export_file_keeps_its_order(spark, tmp_path):
     (tmp_path / "export.csv").write_bytes(csv_bytes([list(EXPORT_HEADERS), *records]))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "10k")
-    export = read_order_export(session, str(tmp_path), multi_line=False)
-    assert [order for (order,) in export.orderBy("row_seq").select("transaction_id").collect()] == names
+    assert read_text_csv(session, str(tmp_path)).rdd.getNumPartitions() > 10
+    export = read_order_export(session, str(tmp_path))
+    assert "Sort" not in plan_of(export)
+    assert_same_rows(export.select("row_seq", "transaction_id"), enumerate(names, start=1))
 
 
 def test_working_space_is_the_shared_folder(spark):
     assert scratch.new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_cluster_without_a_shared_folder_is_refused():
+def test_cluster_uses_its_default_file_system_unless_that_is_a_local_disk(monkeypatch):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    monkeypatch.setattr(scratch.files, "working_folder", lambda _: "hdfs://store/work")
+    assert scratch.shared_folder(cluster) == "hdfs://store/work/tillscope"
+    monkeypatch.setattr(scratch.files, "working_folder", lambda _: "file:/work")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
 
@@ -127,3 +145,39 @@ def test_stopped_merge_is_invisible_and_numbered_writes_apply_once(spark, tmp_pa
         log.append(keyed(spark, ("a", value)), version=0)
     assert_same_rows(table.read(), [("a", 3)])
     assert_same_rows(log.read(), [("a", 3)])
+
+
+def rows_scanned(table) -> int:
+    table.collect()
+    scans = table._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
+
+
+def test_small_changes_read_and_rewrite_little_of_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 3)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = MergeTable(session, str(tmp_path), ["key"])
+    table.replace_all(session.range(200_000, numPartitions=2).selectExpr("string(id) AS key", "int(id) AS value"))
+    (snapshot,) = tmp_path.iterdir()
+
+    with monkeypatch.context() as patch:
+        patch.delattr(versioned.files, "children")
+        for number in range(8):
+            table.merge(keyed(session, (str(number), -1)), also_remove=keyed(session, (str(100 + number), 0)))
+        found = table.rows_for(keyed(session, ("0", 0), ("100", 0), ("777", 0)))
+    assert rows_scanned(found) < 20_000
+    assert_same_rows(found, [("0", -1), ("777", 777)])
+    assert versioned.files.size(spark, str(tmp_path)) < 1.05 * versioned.files.size(spark, str(snapshot))
+    reopened = MergeTable(spark, str(tmp_path), ["key"]).read()
+    assert reopened.count() == 200_000 - 8 and len({path.rpartition("/")[0] for path in reopened.inputFiles()}) <= 3
+
+
+def test_appended_rows_survive_being_combined(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 2)
+    log = AppendTable(spark, str(tmp_path), ["key"])
+    for number in range(5):
+        log.append(keyed(spark, ("a", number), ("b", number)))
+        assert_same_rows(log.latest_rows(), [("a", number), ("b", number)])
+    reopened = AppendTable(spark, str(tmp_path), ["key"])
+    assert_same_rows(reopened.rows_for(keyed(spark, ("a", 0))), [("a", number) for number in range(5)])

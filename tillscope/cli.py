@@ -12,8 +12,10 @@ from tillscope.plans import registry
 from tillscope.plans.output import publish
 from tillscope.session import build_session
 from tillscope.settings import Settings
+from tillscope.sources.csv_files import EncodingError
 from tillscope.sources.schemas import MissingColumnsError
 from tillscope.sources.tables import MissingTableError
+from tillscope.streaming.feeds import ChangedInputError
 
 
 def read_settings(path: str) -> Settings:
@@ -61,5 +63,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         result = job(build_session(), **options)
         (publish(result, result_dir, job.__name__) if result_dir else result).show()
-    except (MissingTableError, MissingColumnsError, FileExistsError) as problem:
+    except (MissingTableError, MissingColumnsError, EncodingError, ChangedInputError, FileExistsError) as problem:
         raise SystemExit(f"tillscope: {problem}") from problem

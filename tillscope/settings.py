@@ -30,6 +30,8 @@ CATEGORY_FAMILIES = (
 # The category and the family of everything that no rule names.
 UNCLASSIFIED = "OTHER"
 
+CSV_ENCODINGS = UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -53,6 +55,9 @@ class Settings:
         hierarchy_level: The catalog column by which baskets are grouped.
         rule_min_count: A cross-sell rule needs more shared baskets than this.
         rule_min_confidence: A cross-sell rule needs a higher confidence than this.
+        csv_encoding: How inputs and masters that come as CSV are encoded: 'UTF-8', or 'ISO-8859-1' for Latin-1.
+        csv_multi_line: Whether their fields may hold line breaks, which keeps a file from being split over tasks.
+            By default the files are searched for such fields first.
     """
 
     wholesale_keyword: str = "wholesale"
@@ -70,12 +75,16 @@ class Settings:
     hierarchy_level: str = "hier1_type"
     rule_min_count: int = 5
     rule_min_confidence: float = 0.5
+    csv_encoding: str = UTF_8
+    csv_multi_line: bool | None = None
 
     def __post_init__(self) -> None:
         if self.baseline_days < 1:
             raise ValueError(f"baseline_days must be at least 1, not {self.baseline_days}")
         if not 0 <= self.discount_percentile <= 1:
             raise ValueError(f"discount_percentile must lie between 0 and 1, not {self.discount_percentile}")
+        if self.csv_encoding not in CSV_ENCODINGS:
+            raise ValueError(f"csv_encoding must be {' or '.join(CSV_ENCODINGS)}, not {self.csv_encoding}")
 
     @property
     def baseline_span(self) -> int:

@@ -9,8 +9,8 @@ from tillscope.functions.delimited import field_text, header_names, parse_value,
 from tillscope.functions.measures import total
 from tillscope.scaling.joins import lookup_table, skew_join, spread
 from tillscope.scaling.scratch import materialize
+from tillscope.settings import LATIN_1
 from tillscope.sources.schemas import EXPORT_COLUMNS, EXPORT_FIELDS, TEXT
-from tillscope.sources.tables import LATIN_1
 
 EXPORT_HEADERS = {header: column for header, column, _ in EXPORT_FIELDS}
 ADDRESS_BOOK_HEADERS = {

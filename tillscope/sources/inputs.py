@@ -1,15 +1,13 @@
 """The tables of an input folder: typed Parquet, or CSV just as the shop system and the planner's workbook save it."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillscope.scaling.scratch import materialize_as_table
+from tillscope.settings import DEFAULTS, Settings
 from tillscope.sources import files
+from tillscope.sources.csv_files import numbered, read_text_csv
 from tillscope.sources.deliveries import EXPORT_HEADERS, typed_export_values
 from tillscope.sources.schemas import INPUTS, require_columns
-from tillscope.sources.tables import CSV_DIALECT, MissingTableError
+from tillscope.sources.tables import MissingTableError
 
 # For each hand-kept table that may come as CSV: its headers, and the columns that they become.
 SHEET_HEADERS = {
@@ -38,40 +36,26 @@ def input_path(spark: SparkSession, folder: str, name: str) -> str:
     raise MissingTableError(f"Input {name} is missing: nothing at {' or '.join(candidates)}")
 
 
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_input(spark: SparkSession, folder: str, name: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read an input and check that it has the required columns."""
     path = input_path(spark, folder, name)
     if path.endswith(".parquet"):
         table = spark.read.parquet(path)
     elif name == "order_export":
-        table = read_order_export(spark, path)
+        table = read_order_export(spark, path, settings)
     else:
-        table = read_sheet(spark, path, name)
+        table = read_sheet(spark, path, name, settings)
     return require_columns(table, INPUTS[name].names, name)
 
 
-def _read_text_csv(spark: SparkSession, path: str, headers: Mapping[str, str], multi_line: bool = True) -> DataFrame:
-    """CSV files with one shared header, as text columns and an orderable `row_seq` of file, split and record."""
-    table = spark.read.options(**CSV_DIALECT).csv(path, multiLine=multi_line, enforceSchema=False)
-    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return table.select(position.alias("row_seq"), "*").withColumnsRenamed(dict(headers))
-
-
-def _numbered(table: DataFrame) -> DataFrame:
-    """Make `row_seq` a number, and store the rows so that later scans neither parse nor number them again."""
-    return materialize_as_table(table.orderBy("row_seq").withColumn("row_seq", F.monotonically_increasing_id()))
-
-
-def read_order_export(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read a CSV order export as the typed table, with `row_seq` following file names and then file order.
-
-    Turn `multi_line` off if no field holds a line break: Spark can then split a large file over many tasks.
-    """
-    text = require_columns(_read_text_csv(spark, path, EXPORT_HEADERS, multi_line), INPUTS["order_export"].names, path)
-    return _numbered(text.withColumns(typed_export_values()).select(*INPUTS["order_export"].names))
+def read_order_export(spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Read a CSV order export as the typed table, with `row_seq` following file names and then file order."""
+    columns = INPUTS["order_export"].names
+    text = require_columns(read_text_csv(spark, path, settings).withColumnsRenamed(dict(EXPORT_HEADERS)), columns, path)
+    return numbered(text.withColumns(typed_export_values()).select(*columns))
 
 
-def read_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_sheet(spark: SparkSession, path: str, name: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read one hand-kept table from CSV. All cells are text, and extra columns are kept."""
-    sheet = _read_text_csv(spark, path, SHEET_HEADERS[name])
-    return _numbered(sheet) if "row_seq" in INPUTS[name].names else sheet.drop("row_seq")
+    sheet = read_text_csv(spark, path, settings).withColumnsRenamed(SHEET_HEADERS[name])
+    return numbered(sheet) if "row_seq" in INPUTS[name].names else sheet.drop("row_seq")

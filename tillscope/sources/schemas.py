@@ -91,6 +91,7 @@ INPUTS = {
     "audience_sheet": schema_of(row_seq=LONG),
     "product_catalog": schema_of(sku=TEXT, hier1_type=TEXT),
     "staff_rules": schema_of(rule_kind=TEXT, match_text=TEXT),
+    "mailing_holdouts": schema_of(event_name=TEXT, email=TEXT),
 }
 
 # A priced line, without the columns that give its position in the export.
@@ -118,7 +119,7 @@ LINE_COLUMNS = {
 
 # The columns that the analyses read from each stored master.
 MASTERS = {
-    "transaction_master": schema_of(**LINE_COLUMNS),
+    "transaction_master": schema_of(row_seq=LONG, **LINE_COLUMNS),
     "sales_and_events": schema_of(**LINE_COLUMNS, sale_date=DAY, events=ArrayType(TEXT), numevents=INT),
     "event_master_concise": schema_of(
         row_seq=LONG,

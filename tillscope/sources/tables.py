@@ -1,6 +1,7 @@
 """Stored results, as Parquet for the jobs and as CSV for other tools."""
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
-LATIN_1 = "ISO-8859-1"
 SPARK_FILE_PREFIXES = ("part-", "_temporary", files.SUCCESS_MARKER)
 
 
@@ -55,34 +55,19 @@ def read_master_table(spark: SparkSession, path: str, schema: StructType, file_f
     if not files.is_complete(spark, path):
         raise MissingTableError(f"No complete table at {path}: build it first")
     if file_format == "csv":
-        return read_csv_table(spark, path, schema)
+        return read_csv_table(spark, path, schema, {**CSV_DIALECT, "multiLine": True, "lineSep": "\n"})
     return spark.read.load(path, format=file_format, schema=schema)
 
 
-def read_csv_table(
-    spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8", line_end: str = "\n"
-) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, schema: StructType, options: Mapping[str, object]) -> DataFrame:
     """Read CSV files whose header matches `schema`, failing on a record that does not fit it.
 
     An empty field is null and a quoted empty field is empty text. Spark keeps the two apart only if its null marker
     is some other text, so it is given one that no file holds.
     """
     flat = StructType([StructField(field.name, TEXT) if _is_nested(field) else field for field in schema])
-    table = spark.read.options(**CSV_DIALECT).csv(
-        path,
-        schema=flat,
-        encoding=encoding,
-        lineSep=line_end,
-        multiLine=True,
-        nullValue=uuid.uuid4().hex,
-        enforceSchema=False,
-        mode="FAILFAST",
-    )
+    reader = spark.read.options(**options)
+    table = reader.csv(path, schema=flat, nullValue=uuid.uuid4().hex, enforceSchema=False, mode="FAILFAST")
     return table.withColumns(
         {field.name: F.from_json(named(field.name), field.dataType) for field in schema if _is_nested(field)}
     )
-
-
-def read_latin1_table(spark: SparkSession, path: str, schema: StructType, line_end: str = "\r\n") -> DataFrame:
-    """Read a table that a spreadsheet program saved as Latin-1 CSV."""
-    return read_csv_table(spark, path, schema, LATIN_1, line_end)
