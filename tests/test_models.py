@@ -13,6 +13,7 @@ from tests.support import assert_same_rows, data_dir, side_by_side, sql_pandas,
 from tillscope import Settings, Shop
 from tillscope.functions.dates import sale_day
 from tillscope.models import categories, demand, intervals, propensity, recommendations, segments, uplift
+from tillscope.operators.experiments import mailing_groups
 from tillscope.operators.promotions import scheduled_promos
 from tillscope.plans.predictions import jobs
 
@@ -26,6 +27,7 @@ SAMPLE_JOBS = [
     jobs.customer_segments,
     jobs.sku_demand_forecast,
     jobs.baseline_demand_model,
+    jobs.promo_uplift_backtest,
 ]
 
 
@@ -85,6 +87,12 @@ def test_own_label_never_decides_a_category(spark):
     )
 
 
+def test_a_rare_word_of_a_best_seller_keeps_a_weight(spark):
+    name = F.when(F.col("id") == 0, "zinc gift").otherwise("zinc").alias("item_name")
+    words = categories.sku_words(spark.range(3_000_000).select(F.lit("A").alias("sku"), name))
+    assert words.where("word = 'gift'").first().weight == 1
+
+
 def test_stored_category_model_labels_new_skus(spark, tmp_path):
     jobs.product_category_model(spark, data_dir("sf0.001"), str(tmp_path))
     model = spark.read.parquet(str(tmp_path / "product_category_model"))
@@ -158,7 +166,8 @@ def test_short_lists_give_the_same_suggestions_as_scoring_everything(spark):
 
 
 @pytest.mark.parametrize("size", ["sample", "awkward"])
-def test_similar_customers_against_all_pairs(spark, awkward_dir, size):
+def test_similar_customers_against_all_pairs(spark, awkward_dir, size, monkeypatch):
+    monkeypatch.setattr("tillscope.models.similarity.BLOCK_SETS", 50)
     folder = SAMPLE if size == "sample" else awkward_dir
     sets = {email: skus for email, skus in owned_skus(folder).items() if len(skus) >= 5}
     skus = sorted(set().union(*sets.values()))
@@ -172,7 +181,7 @@ def test_similar_customers_against_all_pairs(spark, awkward_dir, size):
     for email, other, similarity in matches:
         assert email != other and similarity == len(sets[email] & sets[other]) / len(sets[email] | sets[other]) >= 0.5
     good = sum(similarity >= 0.8 * best[email] - 1e-6 for email, _, similarity in matches)
-    assert good >= 0.95 * sum(similarity >= 0.5 for similarity in best.values()) > 0
+    assert good == sum(similarity >= 0.5 for similarity in best.values()) > 0
 
 
 def test_segments_are_tight_and_ordered_by_spend(on_sample):
@@ -251,10 +260,20 @@ def test_scorecard_shares_a_planted_surplus_and_sees_the_dip(spark):
     offers = promotions_on_a(spark, {"X": start, "twin": start, "not started": date(2021, 1, 1)})
     assert_same_rows(
         demand.promo_scorecard(baseline, offers).drop("start_date", "end_date"),
-        [(name, 210, 70.0, 70.0, -15.0, 55.0) for name in ("X", "twin")],
+        [(name, 210, 70.0, 70.0, -7.5, 62.5) for name in ("X", "twin")],
     )
 
 
+def test_the_dip_does_not_pull_the_baseline_down(spark):
+    start = date(2020, 3, 9)
+    change = {**dict.fromkeys(range(7), 20), **dict.fromkeys(range(7, 21), -5)}
+    days = {str(start + timedelta(offset)): 10 + change.get(offset, 0) for offset in range(-60, 60)}
+    lines = frame(spark, LINES, [line("#1", created_timestamp=day, sku_qty=units) for day, units in days.items()])
+    offers, catalog = promotions_on_a(spark, {"X": start}), frame(spark, "product_catalog", [{"sku": "A"}])
+    scorecard = demand.promo_scorecard(demand.baseline_demand(lines, catalog, offers, demand.DIP_DAYS), offers)
+    assert_same_rows(scorecard.select("added_units", "after_units"), [(140.0, -70.0)])
+
+
 def test_sensitivity_recovers_a_planted_line_and_refuses_an_ambiguous_one(spark):
     rows = []
     for number in range(35):
@@ -277,6 +296,18 @@ def test_ranges_surround_the_reported_lift(shop):
     assert judged and all(pair.qty_lift_low <= pair.qty_lift <= pair.qty_lift_high for pair in judged)
 
 
+def test_a_lift_that_is_undefined_has_no_range_and_does_not_count_as_zero(spark):
+    starts = {"no baseline": date(2020, 1, 8), "thin baseline": date(2020, 3, 8), "no sales": date(2020, 5, 8)}
+    days = ["2020-01-08"] * 30 + ["2020-03-08"] * 30 + ["2020-03-07"]
+    lines = frame(spark, LINES, [line(f"#{order}", created_timestamp=day) for order, day in enumerate(days)])
+    found = intervals.lift_intervals(lines, promotions_on_a(spark, starts))
+    ranges = {pair.event_name: pair for pair in found.collect()}
+    bounds = [name for name in found.columns if name.endswith(("_low", "_high"))]
+    assert {ranges[name][bound] for name in ("no baseline", "no sales") for bound in bounds} == {None}
+    assert ranges["thin baseline"].undefined_share == pytest.approx(np.exp(-1), abs=0.05)
+    assert ranges["thin baseline"].qty_lift_low > 5
+
+
 def test_ranges_agree_with_resampling_every_order(spark):
     draw = np.random.default_rng(0)
     starts = {"up": date(2020, 1, 8), "noise": date(2020, 3, 8), "down": date(2020, 5, 8)}
@@ -318,8 +349,16 @@ def test_uplift_ranks_the_persuadable_above_those_who_buy_anyway(spark):
                 rows.append(line("#2", email=email, created_timestamp=str(start)))
     audience = spark.createDataFrame(mailed + [("X", "never ordered")], "event_name string, email string")
     offers = promotions_on_a(spark, {"X": start})
-    targets = uplift.uplift_targets(frame(spark, LINES, rows), offers, audience).toPandas()
-    ranked = targets.groupby("target_rank").first()
-    assert len(targets) == targets.email.nunique() == 2400
-    assert ranked.segment[1] == "active, occasional, full price"
-    assert list(ranked.uplift) == pytest.approx([0.4, 0, 0], abs=0.08)
+    lines = frame(spark, LINES, rows)
+    groups = mailing_groups(audience, uplift.stand_in_controls(lines, offers))
+    targets = uplift.uplift_targets(lines, offers, groups).toPandas()
+    targets["kind"] = targets.email.str.split().str[0]
+    assert sorted(targets.target_rank) == list(range(1, 2401)) and targets.email.is_unique
+    assert (targets.nsmallest(800, "target_rank").kind == "persuadable").mean() > 0.85
+    assert (targets.nlargest(800, "unmailed_rate").kind == "persuadable").mean() < 0.15
+
+
+def test_uplift_ranking_beats_a_random_order_on_later_mailings(on_sample):
+    bands = on_sample(jobs.promo_uplift_backtest).set_index("band")
+    assert bands.members.max() - bands.members.min() <= 1
+    assert bands.conversion_uplift[1] > bands.conversion_uplift.mean() + bands.conversion_stderr[1]

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.support import data_dir, plan_of
 from tillscope import Shop
+from tillscope import shop as shop_module
 from tillscope.operators.customers import customer_sales_stats
 from tillscope.operators.lift import sales_summary
 from tillscope.operators.transactions import transaction_master
+from tillscope.plans import registry
 from tillscope.scaling.joins import lookup_table, skew_join
+from tillscope.sources.inputs import read_input
 
 
 def shop_in_session(spark, sql_settings: dict[str, str]) -> Shop:
@@ -73,3 +76,21 @@ def test_only_a_table_that_measures_small_is_broadcast(large_shop):
 
     assert "BroadcastHashJoin" in join_plan(10_000_000)
     assert "BroadcastHashJoin" not in join_plan(10_000)
+
+
+@pytest.mark.parametrize("job", ["customer_master", "gap_opportunities"])
+def test_customer_jobs_read_the_export_twice(spark, awkward_dir, monkeypatch, job):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counted_input(session, folder, name, settings):
+        table = read_input(session, folder, name, settings)
+        return table.mapInArrow(count, table.schema) if name == "order_export" else table
+
+    monkeypatch.setattr(shop_module, "read_input", counted_input)
+    registry.jobs()[job](spark, awkward_dir).collect()
+    assert rows_read.value == 2 * read_input(spark, awkward_dir, "order_export").count()

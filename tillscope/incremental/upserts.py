@@ -5,9 +5,10 @@ version of an order, and the latest version wins. Since that does not depend on
 order, in pieces or twice. Only the orders, customers and products that an export touches are recomputed and written.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import sale_day
@@ -88,6 +89,16 @@ class SalesLedger:
     staff: StaffRules
     settings: Settings = DEFAULTS
 
+    @classmethod
+    def open(
+        cls, spark: SparkSession, folder: str, master: Callable[[], DataFrame], staff: StaffRules, settings: Settings
+    ) -> "SalesLedger":
+        """The ledger in `folder`. If there is none yet, it starts from the transaction master that `master` gives."""
+        lines = MergeTable(spark, f"{folder}/current_lines", ORDER)
+        if not lines.exists():
+            lines.replace_all(with_origin(master(), "export"))
+        return cls(lines, MergeTable(spark, f"{folder}/amended_orders", ORDER), staff, settings)
+
     def merge(self, reexports: DataFrame) -> None:
         """Reprice the touched orders, and insert, replace or delete their lines."""
         touched, repriced = self._reprice(reexports)

@@ -12,7 +12,7 @@ from tillscope.operators.products import drop_blank_sku
 from tillscope.scaling.joins import skew_join
 
 # A word on all of a SKU's lines weighs this much. Whole numbers keep the subtraction of a SKU's weights exact.
-FULL_WEIGHT = 1000
+FULL_WEIGHT = 1_000_000
 # Every SKU holds this empty word at full weight, so it counts a category's SKUs and reaches every category in a join.
 PRESENCE = ""
 
@@ -20,7 +20,7 @@ PRESENCE = ""
 def sku_words(export: DataFrame) -> DataFrame:
     """Each SKU's words, weighted by the share of its lines that use them, so a rare gift note counts for little.
 
-    `name_length` is the mean number of words in the SKU's names.
+    Weights are rounded up, so no word is lost. `name_length` is the mean number of words in the SKU's names.
     """
     words = F.array_union(F.split(F.lower(F.upper("item_name")), r"[^\p{L}\p{N}]+"), F.array(F.lit(PRESENCE)))
     usage = (
@@ -33,9 +33,9 @@ def sku_words(export: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("lines"))
     )
     totals = usage.groupBy("sku").agg(F.max("lines").alias("all_lines"), F.sum("lines").alias("all_uses"))
-    weight = F.round(FULL_WEIGHT * F.col("lines") / F.col("all_lines")).cast("long")
+    weight = F.ceil(FULL_WEIGHT * (F.col("lines") / F.col("all_lines")))
     name_length = F.col("all_uses") / F.col("all_lines") - 1
-    weighted = skew_join(usage, totals, "sku").where(weight > 0)
+    weighted = skew_join(usage, totals, "sku")
     return weighted.select("sku", "word", weight.alias("weight"), name_length.alias("name_length"))
 
 

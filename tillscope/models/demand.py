@@ -23,6 +23,7 @@ PRIOR_UNITS = 20
 # The shop has its own level of sales in each stretch of this many days. A forecast carries on the latest level.
 LEVEL_DAYS = 28
 HOLDOUT_EVERY = 5
+DIP_DAYS = 14
 CELL = ["sku", "sale_date"]
 
 
@@ -70,15 +71,28 @@ def fit_expected_units(grid: DataFrame, trains: Column, factors: Sequence[Column
     return fitted
 
 
-def baseline_demand(lines: DataFrame, catalog: DataFrame, offers: DataFrame) -> DataFrame:
+def _days_after(offers: DataFrame, after_days: int) -> DataFrame:
+    """Each SKU and day that comes at most `after_days` after promotions on it, with how many have just `ended`."""
+    days = days_between(F.col("end_date") + 1, F.col("end_date") + after_days)
+    cells = promo_product_pairs(offers).withColumn("sale_date", F.explode(days))
+    return cells.groupBy(*CELL).agg(F.count("*").alias("ended"))
+
+
+def baseline_demand(lines: DataFrame, catalog: DataFrame, offers: DataFrame, after_days: int = 0) -> DataFrame:
     """What each product would sell on each day without a promotion, learned from its unpromoted days.
 
-    Every fifth day of the month is kept out of training as a 'holdout', on which the fit can be judged.
+    Every fifth day of the month is kept out of training as a 'holdout', on which the fit can be judged. So are the
+    `after_days` that follow a promotion, as 'after', if their dip is not to pull the baseline down.
     """
     daily = _daily_units(lines)
     grid = _grid(daily, catalog, offers, daily.agg(days_between(F.min("sale_date"), F.max("sale_date"))).scalar())
+    if after_days:
+        grid = materialize(grid.join(_days_after(offers, after_days), CELL, "left"))
+    else:
+        grid = grid.withColumn("ended", F.lit(None))
     role = (
         F.when(F.col("breadth") > 0, "promoted")
+        .when(F.col("ended").isNotNull(), "after")
         .when(F.dayofmonth("sale_date") % HOLDOUT_EVERY == 0, "holdout")
         .otherwise("train")
     )
@@ -86,11 +100,12 @@ def baseline_demand(lines: DataFrame, catalog: DataFrame, offers: DataFrame) ->
     return fitted.select(*CELL, role.alias("day_role"), "units", "expected_units")
 
 
-def promo_scorecard(baseline: DataFrame, offers: DataFrame, after_days: int = 14) -> DataFrame:
+def promo_scorecard(baseline: DataFrame, offers: DataFrame, after_days: int = DIP_DAYS) -> DataFrame:
     """For each promotion that has started: the units that it added over `baseline_demand`, net of the dip after it.
 
     Where promotions overlap on a product, they share its surplus equally. `after_units` is the surplus on the
-    unpromoted days that follow; it is negative if customers only bought earlier than they would have.
+    unpromoted days that follow, shared likewise; it is negative if customers only bought earlier than they would have.
+    So no product and day counts more than once over all promotions.
     """
     during, surplus = F.col("sale_date") <= F.col("end_date"), F.col("units") - F.col("expected_units")
     return (
@@ -98,12 +113,13 @@ def promo_scorecard(baseline: DataFrame, offers: DataFrame, after_days: int = 14
         .withColumn("sale_date", F.explode(days_between(F.col("start_date"), F.col("end_date") + after_days)))
         .join(baseline, CELL)
         .join(active_promos(offers), CELL, "left")
+        .join(_days_after(offers, after_days), CELL, "left")
         .groupBy("event_name", "start_date", "end_date")
         .agg(
             total("units", where=during).alias("actual_units"),
             total("expected_units", where=during).alias("baseline_units"),
             total(surplus / F.array_size("events"), where=during).alias("added_units"),
-            total(surplus, where=F.col("events").isNull()).alias("after_units"),
+            total(surplus / F.col("ended"), where=F.col("events").isNull()).alias("after_units"),
         )
         .withColumn("net_units", F.col("added_units") + F.col("after_units"))
     )

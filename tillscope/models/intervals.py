@@ -6,10 +6,12 @@ promotion and SKU to a short histogram, and the replicates are drawn from that,
 Within a histogram cell, the spread of revenue between orders is drawn from its normal approximation.
 """
 
-from collections.abc import Callable
+import sys
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tillscope.functions.dates import promo_length, sale_day
 from tillscope.functions.measures import REVENUE_DUST, naive_lift, total
 from tillscope.operators.lift import PAIR, period_bounds, period_days
 from tillscope.operators.promotions import promo_product_pairs
-from tillscope.scaling.joins import lookup_table, spread
+from tillscope.scaling.joins import lookup_table, shuffle_partitions
 from tillscope.scaling.scratch import materialize
 from tillscope.settings import DEFAULTS, Settings
 
@@ -25,6 +27,12 @@ from tillscope.settings import DEFAULTS, Settings
 MIN_ORDERS = 5
 AMOUNTS = ("during_qty", "around_qty", "during_rev", "around_rev")
 CELL_FIELDS = ("orders", *AMOUNTS, "during_variance", "around_variance")
+RANGES = """event_name string, sku string, qty_lift_low double, qty_lift_high double,
+    rev_lift_low double, rev_lift_high double, undefined_share double"""
+PAIRS_AT_ONCE = 128
+
+# The resampling code travels with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _order_histograms(lines: DataFrame, pairs: DataFrame, settings: Settings) -> DataFrame:
@@ -58,32 +66,43 @@ def _order_histograms(lines: DataFrame, pairs: DataFrame, settings: Settings) ->
     )
 
 
-def _range_estimator(replicates: int, confidence: float) -> Callable[[Column], Column]:
-    """A function from one histogram, with its `scale` and `seed`, to the low and high lift in units and in revenue."""
-    tails = [(1 - confidence) / 2, (1 + confidence) / 2]
+def _quantiles(replicates: np.ndarray, shares: Sequence[float]) -> np.ndarray:
+    """Each row's quantiles, one column per share, among its values that are not NaN."""
+    last = np.maximum(np.count_nonzero(~np.isnan(replicates), axis=1) - 1, 0)
+    return np.take_along_axis(np.sort(replicates, axis=1), np.rint(np.outer(last, shares)).astype(int), axis=1)
 
-    def estimate(cells) -> list[float]:
-        if cells.orders is None:
-            return [0.0] * 4
-        random = np.random.default_rng(cells.seed)
-        counts = random.poisson(cells.orders, (replicates, len(cells.orders)))
-        units = counts @ cells.during_qty, counts @ cells.around_qty
-        revenue = (
-            random.normal(counts @ cells.during_rev, np.sqrt(counts @ cells.during_variance)),
-            random.normal(counts @ cells.around_rev, np.sqrt(counts @ cells.around_variance)),
-        )
-        bounds = []
-        for during, around in (units, revenue):
-            has_baseline = (units[1] > 0) & (np.abs(around) > REVENUE_DUST)
-            ratios = np.divide(cells.scale * during, around, out=np.ones(replicates), where=has_baseline)
-            bounds.extend(np.quantile(ratios - 1, tails))
-        return bounds
 
-    @F.pandas_udf("array<double>")
-    def ranges(histograms: pd.DataFrame) -> pd.Series:
-        return pd.Series([estimate(cells) for cells in histograms.itertuples()])
+def _resample(pairs: pa.Table, random: np.random.Generator, replicates: int, confidence: float) -> pa.Table:
+    """The `RANGES` of some pairs, from all their cells and replicates at once."""
+    histograms = pairs["cells"].combine_chunks()
+    cells = {name: histograms.flatten().field(name).to_numpy()[:, None] for name in CELL_FIELDS}
+    sizes = histograms.value_lengths().to_numpy()
+    counts = random.poisson(cells["orders"], (sizes.sum(), replicates))
+    sums = {name: np.add.reduceat(counts * values, np.cumsum(sizes) - sizes) for name, values in cells.items()}
+    for side in ("during", "around"):
+        sums[f"{side}_rev"] = random.normal(sums[f"{side}_rev"], np.sqrt(sums[f"{side}_variance"]))
+
+    has_baseline, ranges = sums["around_qty"] > 0, pairs.select(PAIR)
+    for measure in ("qty", "rev"):
+        during, around = pairs["scale"].to_numpy()[:, None] * sums[f"during_{measure}"], sums[f"around_{measure}"]
+        lifts = during / np.where(has_baseline & (np.abs(around) > REVENUE_DUST), around, np.nan) - 1
+        low, high = _quantiles(lifts, [(1 - confidence) / 2, (1 + confidence) / 2]).T
+        for end, bounds in (("low", low), ("high", high)):
+            ranges = ranges.append_column(f"{measure}_lift_{end}", pa.array(bounds, mask=~(high - low > REVENUE_DUST)))
+    return ranges.append_column("undefined_share", pa.array(1 - has_baseline.mean(axis=1)))
+
 
-    return ranges
+def _ranges(histograms: DataFrame, replicates: int, confidence: float) -> DataFrame:
+    """Resample each promotion's pairs in one task, with draws that its name and its SKUs' order decide."""
+
+    def of_promotion(pairs: pa.Table) -> pa.Table:
+        random, pairs = np.random.default_rng(pairs["seed"][0].as_py()), pairs.sort_by("sku")
+        parts = (pairs.slice(first, PAIRS_AT_ONCE) for first in range(0, len(pairs), PAIRS_AT_ONCE))
+        return pa.concat_tables(_resample(part, random, replicates, confidence) for part in parts)
+
+    seeded = histograms.select(*PAIR, "cells", "scale", F.pmod(F.xxhash64("event_name"), 2**62).alias("seed"))
+    promotions = seeded.repartition(shuffle_partitions(seeded), "event_name").groupBy("event_name")
+    return promotions.applyInArrow(of_promotion, RANGES)
 
 
 def _point_lift(measure: str) -> Column:
@@ -96,33 +115,33 @@ def lift_intervals(
 ) -> DataFrame:
     """The lift report's two lifts for each promotion and SKU, each with a range, and a `verdict` on the unit lift.
 
-    The verdict is 'up' or 'down' if the range excludes what flat sales would show, 'noise' if it does not, and
-    'too_few_orders' if that cannot be told. Draws are seeded by promotion and SKU, so reruns agree.
+    A replicate without baseline units has no lift. Such replicates are left out, and `undefined_share` says how many
+    there were. Bounds are null where resampling gives no range, as without orders on one side. The verdict is 'up' or
+    'down' if the range excludes what flat sales would show, 'noise' if it does not, and 'too_few_orders' if that cannot
+    be told. Draws are seeded by promotion, so reruns agree.
     """
     pairs = materialize(promo_product_pairs(offers))
-    seed = F.pmod(F.xxhash64(*PAIR), 2**62).alias("seed")
-    histogram = F.struct(*(F.col("cells")[name].alias(name) for name in CELL_FIELDS), "scale", seed)
+    scale = 2 * settings.baseline_days / promo_length("start_date", "end_date")
+    histograms = pairs.join(_order_histograms(lines, pairs, settings), PAIR, "left").fillna(0)
+    histograms = materialize(histograms.withColumn("scale", scale))
+    fewest_orders = F.least("during_orders", "baseline_orders")
     flat = settings.baseline_days / settings.baseline_span - 1
     verdict = (
-        F.when(F.least("during_orders", "baseline_orders") < MIN_ORDERS, "too_few_orders")
+        F.when((fewest_orders < MIN_ORDERS) | (F.col("around_qty") <= 0) | F.isnull("qty_lift_low"), "too_few_orders")
         .when(F.col("qty_lift_low") > flat, "up")
         .when(F.col("qty_lift_high") < flat, "down")
         .otherwise("noise")
     )
-    return (
-        spread(pairs.join(_order_histograms(lines, pairs, settings), PAIR, "left").fillna(0), *PAIR)
-        .withColumn("scale", 2 * settings.baseline_days / promo_length("start_date", "end_date"))
-        .withColumn("ranges", _range_estimator(replicates, confidence)(histogram))
-        .select(
-            *PAIR,
-            "during_orders",
-            "baseline_orders",
-            _point_lift("qty").alias("qty_lift"),
-            F.col("ranges")[0].alias("qty_lift_low"),
-            F.col("ranges")[1].alias("qty_lift_high"),
-            _point_lift("rev").alias("rev_lift"),
-            F.col("ranges")[2].alias("rev_lift_low"),
-            F.col("ranges")[3].alias("rev_lift_high"),
-        )
-        .withColumn("verdict", verdict)
+    return histograms.join(_ranges(histograms.where(fewest_orders > 0), replicates, confidence), PAIR, "left").select(
+        *PAIR,
+        "during_orders",
+        "baseline_orders",
+        _point_lift("qty").alias("qty_lift"),
+        "qty_lift_low",
+        "qty_lift_high",
+        _point_lift("rev").alias("rev_lift"),
+        "rev_lift_low",
+        "rev_lift_high",
+        "undefined_share",
+        verdict.alias("verdict"),
     )

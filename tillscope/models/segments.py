@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from tillscope.scaling.scratch import materialize
 
+# k-means always settles, so it runs until no centre moves by more than this many standard deviations in a step.
+SETTLED_MOVE = 0.01
+UNTIL_SETTLED = 2**31 - 1
+
 
 def _moments(name: str) -> Column:
     varies = F.min(name) < F.max(name)
@@ -31,7 +35,7 @@ def customer_segments(customers: DataFrame, segment_count: int = 5, seed: int =
         return standardised.withColumn("segment_no", F.lit(0))
 
     points = standardised.withColumn("features", array_to_vector(F.array(*features)))
-    model = KMeans(k=segment_count, seed=seed, tol=0.01, maxIter=50).fit(points)
+    model = KMeans(k=segment_count, seed=seed, tol=SETTLED_MOVE, maxIter=UNTIL_SETTLED).fit(points)
     spend = [monetary for _, _, monetary in model.clusterCenters()]
     clusters_by_spend = sorted(range(len(spend)), key=lambda cluster: spend[cluster])
     segment = F.array_position(F.lit(clusters_by_spend), F.col("prediction")).cast("int") - 1

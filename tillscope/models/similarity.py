@@ -1,24 +1,24 @@
 """Finding customers with nearly the same purchases, without comparing all pairs.
 
-Shuffle the catalog, write each set of SKUs in that order, and sort the sets like words in a dictionary. The more two
-sets overlap, the likelier they begin alike and end up side by side. Comparing neighbours under enough independent
-shuffles finds a close partner for nearly everyone who has one (Bawa et al., "LSH Forest", 2005). Sorting by range
-keeps tasks even however popular a product is.
-"""
+A partner at 0.8 or more is within a fifth of the best possible, so a cheap pass looks for those first: shuffle the
+catalog, write each set of SKUs in that order, sort the sets like words in a dictionary, and compare neighbours (Bawa
+et al., "LSH Forest", 2005). The more customers there are, the more of them this settles.
 
-import math
+Everyone else gets their exact best partner. With SKUs ordered from rare to common, two sets can be similar enough only
+if their sizes are close and they share one of their first few SKUs (Xiao et al., "PPJoin", 2008).
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.scaling.joins import skew_join, spread
+from tillscope.scaling.joins import lookup_table, shuffle_partitions, skew_join, spread
 from tillscope.scaling.ordering import in_slices, one_task_per_slice
-from tillscope.scaling.scratch import materialize, materialize_measured
+from tillscope.scaling.scratch import materialize
 
-NEIGHBOURS_PER_SIDE = 4
-# This many shuffles serve this many distinct sets; the number needed grows with about the fifth root of the sets.
-BASE_SHUFFLES = 32
-BASE_SETS = 50_000
+SETTLED = 0.8
+SHUFFLES = 4
+# The sets that share a SKU are cut into blocks of about this many, and a task compares two blocks at a time.
+BLOCK_SETS = 1000
 
 
 def jaccard(left: str, right: str) -> Column:
@@ -27,63 +27,82 @@ def jaccard(left: str, right: str) -> Column:
     return shared / (F.size(left) + F.size(right) - shared)
 
 
-def _dictionary_neighbours(sets: DataFrame, shuffles: int) -> DataFrame:
-    """Each set, as a `word` under each shuffle, with each `partner` that stands shortly before it."""
+def _best_partners(pairs: DataFrame, min_similarity: float) -> DataFrame:
+    """For each set, known by its `first_email`, its most similar `partner` among the pairs."""
+    best = F.max(F.struct("similarity", "partner")).alias("best")
+    scored = pairs.select("first_email", "partner", jaccard("owned", "partner_owned").alias("similarity"))
+    close = scored.where((F.col("partner") != F.col("first_email")) & (F.col("similarity") >= min_similarity))
+    return close.groupBy("first_email").agg(best).select("first_email", "best.*")
+
+
+def _dictionary_neighbours(sets: DataFrame) -> DataFrame:
+    """Each set with the sets right before and after it under each shuffle."""
     in_dictionary = Window.partitionBy("slice").orderBy("shuffle", "word")
-    entry = F.struct(F.col("first_email").alias("partner"), F.col("word").alias("partner_word"))
-    neighbours = [F.lag(entry, distance).over(in_dictionary) for distance in range(1, NEIGHBOURS_PER_SIDE + 1)]
-    words = (
-        sets.withColumn("shuffle", F.explode(F.sequence(F.lit(1), F.lit(shuffles))))
-        .withColumn("word", F.sort_array(F.transform("owned", lambda sku: F.hash(sku, "shuffle"))))
-        .select("first_email", "shuffle", "word")
-    )
+    entry = F.struct(F.col("first_email").alias("partner"), F.col("owned").alias("partner_owned"))
+    shuffled = sets.withColumn("shuffle", F.explode(F.sequence(F.lit(1), F.lit(SHUFFLES))))
+    words = shuffled.withColumn("word", F.sort_array(F.transform("owned", lambda sku: F.hash(sku, "shuffle"))))
     return (
         one_task_per_slice(in_slices(words, "shuffle", "word"))
-        .withColumn("neighbours", F.array(*neighbours))
-        .select("first_email", "word", F.inline("neighbours"))
-        .where(F.col("partner") != F.col("first_email"))
+        .withColumn("neighbours", F.array(F.lag(entry).over(in_dictionary), F.lead(entry).over(in_dictionary)))
+        .select("first_email", "owned", F.inline(F.array_compact("neighbours")))
     )
 
 
-def _closest_sets(sets: DataFrame, shuffles: int, min_similarity: float) -> DataFrame:
-    """For each set, known by its `first_email`, the most similar `partner` among all its neighbours."""
-    other = F.when(F.col("side") == F.col("partner"), F.col("first_email")).otherwise(F.col("partner"))
-    return (
-        _dictionary_neighbours(sets, shuffles)
-        .select("first_email", "partner", jaccard("word", "partner_word").alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
-        .withColumn("side", F.explode(F.array("first_email", "partner")))
-        .select("side", other.alias("partner"), "similarity")
-        .groupBy(F.col("side").alias("first_email"))
-        .agg(F.max_by("partner", F.struct("similarity", "partner")).alias("partner"))
+def _rarest_skus(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Each set once for each `sku` that could be the rarest it shares with a partner, and its SKUs from there on."""
+    held = sets.withColumn("sku", F.explode("owned"))
+    holders = lookup_table(held.groupBy("sku").agg(F.count("*").alias("holders")))
+    commonest_first = Window.partitionBy("first_email").orderBy(F.desc("holders"), "sku")
+    ranked = held.select("first_email", "sku").join(holders, "sku")
+    ranked = ranked.select("first_email", "sku", F.row_number().over(commonest_first).alias("remaining"))
+    return sets.join(ranked, "first_email").where(F.col("remaining") / F.size("owned") >= min_similarity)
+
+
+def _possible_pairs(entries: DataFrame, min_similarity: float) -> DataFrame:
+    """Each set that `is_open` with every set that shares one of their `_rarest_skus` and could still be similar."""
+    layout = entries.groupBy("sku").agg(
+        F.ceil(F.count_if("is_open") / BLOCK_SETS).alias("rows"), F.ceil(F.count("*") / BLOCK_SETS).alias("columns")
     )
+    placed = entries.join(lookup_table(layout.where(F.col("rows") > 0)), "sku")
+    tile = ["sku", "row", "column"]
+
+    def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+        copies = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+        blocks = copies.withColumn(own, F.pmod(F.xxhash64("first_email"), F.col(f"{own}s")))
+        return blocks.select(*tile, "first_email", "owned", "remaining").repartition(shuffle_partitions(side), *tile)
+
+    partners = in_tiles(placed, "column", "row").toDF(*tile, "partner", "partner_owned", "partner_remaining")
+    most_shared = F.least("remaining", "partner_remaining")
+    could_match = most_shared / (F.size("owned") + F.size("partner_owned") - most_shared) >= min_similarity
+    return in_tiles(placed.where("is_open"), "row", "column").join(partners.hint("merge"), tile).where(could_match)
 
 
 def similar_customers(customers: DataFrame, min_skus: int = 5, min_similarity: float = 0.5) -> DataFrame:
-    """For each customer with enough SKUs, a close other customer if one is found, and their exact Jaccard similarity.
+    """For each customer who has a similar one: the most similar, or one at 0.8 or more, and their Jaccard similarity.
 
     Args:
         customers: One row per email, with the sorted set of SKUs that it has `owned`.
         min_skus: Customers with fewer SKUs take no part.
-        min_similarity: Less similar customers are not reported.
+        min_similarity: Less similar customers are not reported. It must be above 0.
     """
     customers = materialize(customers.where(F.size("owned") >= min_skus))
     holders = customers.groupBy("owned").agg(F.min("email").alias("first_email"), F.max("email").alias("last_email"))
-    sets, size = materialize_measured(spread(holders, "first_email"), sets=F.count("*"))
-    shuffles = math.ceil(BASE_SHUFFLES * max(1.0, size["sets"] / BASE_SETS) ** 0.2)
-    partners = skew_join(
-        _closest_sets(sets, shuffles, min_similarity),
-        sets.select(F.col("first_email").alias("partner"), F.col("owned").alias("partner_owned")),
-        "partner",
-    )
+    sets = materialize(spread(holders, "first_email"))
     has_twin = F.col("first_email") != F.col("last_email")
+
+    settled = materialize(_best_partners(_dictionary_neighbours(sets), max(SETTLED, min_similarity)))
+    is_open = (~has_twin & F.col("partner").isNull()).alias("is_open")
+    marked = sets.join(settled, "first_email", "left").select("first_email", "owned", is_open)
+    entries = materialize(_rarest_skus(materialize(marked), min_similarity))
+    partners = settled.union(_best_partners(_possible_pairs(entries, min_similarity), min_similarity))
+
     twin = F.when(F.col("email") == F.col("first_email"), F.col("last_email")).otherwise(F.col("first_email"))
     return (
         skew_join(customers, sets.join(partners, "first_email", "left"), "owned")
         .select(
             "email",
             F.when(has_twin, twin).otherwise(F.col("partner")).alias("similar_email"),
-            F.when(has_twin, 1.0).otherwise(jaccard("owned", "partner_owned")).alias("similarity"),
+            F.when(has_twin, 1.0).otherwise(F.col("similarity")).alias("similarity"),
         )
-        .where(F.col("similar_email").isNotNull() & (F.col("similarity") >= min_similarity))
+        .where(F.col("similar_email").isNotNull())
     )

@@ -1,143 +1,138 @@
 """Whom a mailing persuades, as opposed to who would have bought anyway.
 
-Customers are put into segments by what was known about them on the eve of each past mailing. Within a mailing and a
-segment, recipients are compared with those who were not mailed, which removes the effect of the season, of the offer
-and of the planner's preference for good customers. The differences are pooled over mailings with Mantel-Haenszel
-weights and pulled toward the overall effect as far as they are noisy. Unless lists were drawn at random, this still
-assumes that nothing outside the segments decided who was mailed.
-
-The unmailed are counted by subtraction from a running count of each segment, so customers are never paired with the
-mailings that they neither got nor bought from.
+Every past mailing gives examples: its recipients and its control group, each described by their purchases up to the
+eve of the mailing, and whether they then bought a promoted product. One logistic regression learns the chance of that
+with and without the mailing, and a customer's uplift is the difference between the two chances.
 """
 
-import itertools
+from collections.abc import Callable
+from datetime import date
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import sale_day
 from tillscope.models.propensity import RECENT_DAYS, promo_converters
 from tillscope.operators.attribution import RECIPIENT
-from tillscope.operators.promotions import first_promo_definition, mailed_offers
+from tillscope.operators.experiments import mailing_difference
+from tillscope.operators.promotions import first_promo_definition
 from tillscope.operators.transactions import NO_CODE, dated_lines
 from tillscope.scaling.joins import lookup_table
-from tillscope.scaling.scratch import materialize
-
-REGULAR_VISITS = 5
-ACTIVITIES = ACTIVE, LAPSED = "active", "lapsed"
-HABITS = ONE_TIME, OCCASIONAL, REGULAR = "one-time", "occasional", "regular"
-PRICE_ATTITUDES = CODE_USER, FULL_PRICE = "code user", "full price"
-SEGMENTS = [", ".join(traits) for traits in itertools.product(ACTIVITIES, HABITS, PRICE_ATTITUDES)]
-
-
-def _span(activity: str, since: Column, until: Column) -> Column:
-    segment = F.concat_ws(", ", F.lit(activity), "habit", "price_attitude")
-    return F.struct(segment.alias("segment"), since.alias("since"), until.alias("until"))
-
-
-def segment_spans(lines: DataFrame) -> DataFrame:
-    """Each customer's `segment` over time, from `since` up to the day before `until`, which is null at the end."""
-    in_time = Window.partitionBy("email").orderBy("sale_date")
-    visits, day = F.row_number().over(in_time), F.col("sale_date")
-    traits = {
-        "habit": F.when(visits == 1, ONE_TIME).when(visits < REGULAR_VISITS, OCCASIONAL).otherwise(REGULAR),
-        "price_attitude": F.when(F.bool_or("used_code").over(in_time), CODE_USER).otherwise(FULL_PRICE),
-        "next_change": F.lead(day).over(in_time) + 1,
-    }
-    lapse = day + 1 + RECENT_DAYS
-    spans = F.array(_span(ACTIVE, day + 1, F.least(lapse, "next_change")), _span(LAPSED, lapse, F.col("next_change")))
-    return (
-        dated_lines(lines)
-        .groupBy("email", sale_day())
-        .agg(F.bool_or(F.col("discount_code") != NO_CODE).alias("used_code"))
-        .withColumns(traits)
-        .select("email", F.inline(spans))
-        .where(F.col("until").isNull() | (F.col("since") < F.col("until")))
-    )
+from tillscope.scaling.ordering import SlicedWindow
+from tillscope.scaling.scratch import materialize, materialize_measured
 
+RIDGE_PENALTY = 1e-4
+STAND_IN_MAILINGS = 4
+BEST_FIRST = SlicedWindow([], ["loss", "email", "start_date"])
 
-def _on(spans: DataFrame, day: Column) -> DataFrame:
-    return spans.where((F.col("since") <= day) & (F.col("until").isNull() | (day < F.col("until"))))
+# From whether someone is mailed to their chance of buying.
+Chance = Callable[[Column], Column]
 
 
-def _segment_sizes(spans: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add to each cell the number of `members` that its segment had on its `start_date`."""
-    changes = (
-        spans.unpivot("segment", ["since", "until"], "end", "start_date")
-        .dropna()
-        .groupBy("segment", "start_date")
-        .agg(F.sum(F.when(F.col("end") == "since", 1).otherwise(-1)).alias("change"))
-    )
-    members = F.sum("change").over(Window.partitionBy("segment").orderBy("start_date"))
-    timeline = changes.unionByName(cells, allowMissingColumns=True).withColumn("members", members)
-    return timeline.where(F.col("change").isNull()).drop("change")
-
-
-def mailing_outcomes(spans: DataFrame, lines: DataFrame, offers: DataFrame, audience: DataFrame) -> DataFrame:
-    """For each mailing and segment: how many were `mailed` and `unmailed`, and how many of each bought its products."""
-    offers = materialize(mailed_offers(offers, audience))
-    involved = (
-        audience.withColumn("is_mailed", F.lit(True))
-        .join(promo_converters(lines, offers).withColumn("bought", F.lit(True)), RECIPIENT, "full")
-        .fillna(False)
-        .join(lookup_table(first_promo_definition(offers).select("event_name", "start_date")), "event_name")
-    )
-    cells = (
-        _on(involved.join(spans, "email"), F.col("start_date"))
-        .groupBy("event_name", "start_date", "segment")
-        .agg(
-            F.count_if("is_mailed").alias("mailed"),
-            F.count_if(F.col("is_mailed") & F.col("bought")).alias("mailed_buyers"),
-            F.count_if(~F.col("is_mailed")).alias("unmailed_buyers"),
-        )
-    )
-    return _segment_sizes(spans, cells).withColumn("unmailed", F.col("members") - F.col("mailed"))
+def stand_in_controls(lines: DataFrame, offers: DataFrame) -> DataFrame:
+    """For a shop that withholds nobody: each customer as a control for a few of the mailings, drawn by lot.
 
+    Unlike real control groups, these assume that nothing but the purchase history decided who was mailed.
+    """
+    mailings = offers.agg(F.sort_array(F.collect_set("event_name"))).scalar()
+    draws = lines.select("email").distinct().select("email", mailings.alias("mailings"))
+    draws = draws.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(STAND_IN_MAILINGS))))
+    lot = F.pmod(F.hash("email", "draw"), F.greatest(F.size("mailings"), F.lit(1)))
+    return draws.select(F.get("mailings", lot).alias("event_name"), "email")
+
+
+def _visits(lines: DataFrame) -> DataFrame:
+    used_code = F.bool_or(F.coalesce("discount_code", F.lit(NO_CODE)) != NO_CODE).alias("used_code")
+    return materialize(dated_lines(lines).groupBy("email", sale_day()).agg(used_code))
 
-def pooled_effects(outcomes: DataFrame) -> DataFrame:
-    """For each segment that allows a comparison: its `unmailed_rate` of buying, and the `effect` of a mailing."""
-    mailed, unmailed = F.col("mailed").cast("double"), F.col("unmailed").cast("double")
-    weight = mailed * unmailed / F.col("members")
-    mailed_rate, unmailed_rate = F.col("mailed_buyers") / mailed, F.col("unmailed_buyers") / unmailed
-    rate = (F.col("mailed_buyers") + F.col("unmailed_buyers") + 0.5) / (F.col("members") + 1)
+
+def _with_history(people: DataFrame, visits: DataFrame) -> DataFrame:
+    """Those of `people` who bought before their `start_date`, with what was known of them by then."""
+    age = F.datediff("start_date", "sale_date")
     return (
-        outcomes.where((mailed > 0) & (unmailed > 0))
-        .groupBy("segment")
+        people.join(visits, "email")
+        .where(age > 0)
+        .groupBy(*people.columns)
         .agg(
-            F.sum(weight).alias("weight"),
-            (F.sum(weight * unmailed_rate) / F.sum(weight)).alias("unmailed_rate"),
-            (F.sum(weight * (mailed_rate - unmailed_rate)) / F.sum(weight)).alias("effect"),
-            (F.sqrt(F.sum(weight * rate * (1 - rate))) / F.sum(weight)).alias("standard_error"),
+            F.count("*").alias("visits"),
+            F.count_if(age <= RECENT_DAYS).alias("recent_visits"),
+            F.count_if("used_code").alias("code_visits"),
+            F.min(age).alias("recency"),
+            F.max(age).alias("tenure"),
         )
     )
 
 
-def rank_segments(effects: pd.DataFrame) -> pd.DataFrame:
-    """All `SEGMENTS` with their `uplift` and `target_rank`, from the `pooled_effects` of those that have any."""
-    uplift = effects.effect
-    if len(effects):
-        noise = effects.standard_error**2
-        overall, mean_noise = (np.average(values, weights=effects.weight) for values in (effects.effect, noise))
-        scatter = np.average((effects.effect - overall) ** 2, weights=effects.weight)
-        # The true variance between segments is kept above zero, so that they are still ranked by the evidence.
-        between = max(scatter - mean_noise, mean_noise / 100)
-        uplift = overall + (effects.effect - overall) * between / (between + noise)
-    complete = effects.assign(uplift=uplift).set_index("segment").reindex(SEGMENTS).fillna({"uplift": 0.0})
-    complete["target_rank"] = complete.uplift.rank(method="dense", ascending=False).astype("int32")
-    return complete.reset_index()[["segment", "unmailed_rate", "uplift", "standard_error", "target_rank"]]
+def _examples(lines: DataFrame, visits: DataFrame, offers: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of the mailings that have both groups, with their history and a 1 in `conversion` if they bought."""
+    offers, groups = materialize(offers), materialize(groups)
+    tested = groups.groupBy("event_name").agg(F.count_distinct("is_mailed").alias("arms")).where(F.col("arms") == 2)
+    starts = first_promo_definition(offers).join(tested, "event_name").select("event_name", "start_date")
+    members = _with_history(groups.join(lookup_table(starts), "event_name"), visits)
+    buyers = promo_converters(lines, offers).select(*RECIPIENT, F.lit(1).alias("conversion"))
+    return members.join(buyers, RECIPIENT, "left").fillna(0)
+
+
+def _traits() -> list[Column]:
+    logged = [F.log1p(name) for name in ("visits", "recent_visits", "recency", "tenure")]
+    return [*logged, F.col("code_visits") / F.col("visits"), (F.col("visits") == 1).cast("double")]
 
 
-def uplift_targets(lines: DataFrame, offers: DataFrame, audience: DataFrame) -> DataFrame:
-    """Each customer's segment after the last day of sales, its uplift, and a `target_rank`: mail low ranks first.
+def _features(traits: list[Column], is_mailed: Column) -> list[Column]:
+    return [*traits, *(is_mailed.cast("double") * trait for trait in [F.lit(1.0), *traits])]
 
-    Customers of a segment share a rank. A segment for which no comparison exists has an uplift of 0.
+
+def _fit(examples: DataFrame) -> Chance:
+    """A trait beyond all examples counts as the nearest one seen. Without both outcomes, nobody has an uplift."""
+    extremes = F.array(*(F.array(F.min(trait), F.max(trait)) for trait in _traits()))
+    buyers = F.count_if(F.col("conversion") == 1)
+    examples, seen = materialize_measured(examples, rows=F.count("*"), buyers=buyers, extremes=extremes)
+    if seen["buyers"] in (0, seen["rows"]):
+        return lambda _: F.lit((seen["buyers"] + 1) / (seen["rows"] + 2))
+    features = array_to_vector(F.array(*_features(_traits(), F.col("is_mailed")))).alias("features")
+    regression = LogisticRegression(labelCol="conversion", regParam=RIDGE_PENALTY, tol=1e-5)
+    model = regression.fit(examples.select(features, "conversion"))
+    ranges = zip(_traits(), seen["extremes"])
+    traits = [F.least(F.greatest(trait, F.lit(low)), F.lit(high)) for trait, (low, high) in ranges]
+
+    def chance(is_mailed: Column) -> Column:
+        terms = (feature * float(slope) for feature, slope in zip(_features(traits, is_mailed), model.coefficients))
+        return 1 / (1 + F.exp(-sum(terms, model.intercept)))
+
+    return chance
+
+
+def _ranked(people: DataFrame, chance: Chance) -> DataFrame:
+    """Add `unmailed_rate`, `uplift` and a `target_rank` from 1, with ties going by email."""
+    unmailed, mailed = chance(F.lit(False)), chance(F.lit(True))
+    scores = {"unmailed_rate": unmailed, "uplift": mailed - unmailed, "loss": unmailed - mailed, "one": F.lit(1)}
+    return BEST_FIRST.running_total(BEST_FIRST.cut(people.withColumns(scores)), "one", "target_rank")
+
+
+def uplift_targets(lines: DataFrame, offers: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each customer's `unmailed_rate` of buying and `uplift` for a mailing right after the last day of sales.
+
+    `groups` are the `mailing_groups`. For an audience of n, take the customers with a `target_rank` up to n.
+    """
+    visits = _visits(lines)
+    tomorrow = visits.agg(F.max("sale_date") + 1).first()[0]
+    customers = visits.select("email", F.lit(tomorrow).cast("date").alias("start_date")).distinct()
+    ranked = _ranked(_with_history(customers, visits), _fit(_examples(lines, visits, offers, groups)))
+    return ranked.select("email", "unmailed_rate", "uplift", "target_rank")
+
+
+def uplift_backtest(lines: DataFrame, offers: DataFrame, groups: DataFrame, cutoff: date, bands: int = 5) -> DataFrame:
+    """Learn from the mailings that ended before `cutoff`, and test the ranking on those that started from then on.
+
+    Their members are cut into equal `bands`, best first. A random order would give all bands the same measured uplift.
     """
-    spans = materialize(segment_spans(lines))
-    effects = pooled_effects(mailing_outcomes(spans, lines, offers, audience))
-    # The fitted model has one row for each of the twelve segments.
-    model = lines.sparkSession.createDataFrame(pa.Table.from_pandas(rank_segments(effects.toArrow().to_pandas())))
-    today = spans.where(F.col("segment").startswith(ACTIVE)).agg(F.max("since")).scalar()
-    return _on(spans, today).join(F.broadcast(model), "segment").select("email", *model.columns)
+    ends = lookup_table(first_promo_definition(offers).select("event_name", "end_date"))
+    examples = materialize(_examples(lines, _visits(lines), offers, groups).join(ends, "event_name"))
+    chance = _fit(examples.where(F.col("end_date") < F.lit(cutoff)))
+    ranked = _ranked(examples.where(F.col("start_date") >= F.lit(cutoff)), chance)
+    band = F.ceil(F.col("target_rank") * bands / max(ranked.count(), 1)).cast("int")
+    return ranked.groupBy(band.alias("band")).agg(
+        F.count("*").alias("members"), F.avg("uplift").alias("predicted_uplift"), *mailing_difference("conversion")
+    )

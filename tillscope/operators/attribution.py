@@ -151,9 +151,10 @@ def promo_overlaps(lines: DataFrame, offers: DataFrame, audience: DataFrame) ->
             total("sku_qty").alias("shared_units"),
         )
     )
+    mailed = audience.select(F.col("event_name").alias("event_b")).distinct()
     recipients = (
         audience.withColumnRenamed("event_name", "event_a")
-        .join(lookup_table(shared_cells.select(*pair).distinct()), "event_a")
+        .join(lookup_table(shared_cells.select(*pair).distinct().join(mailed, "event_b")), "event_a")
         .join(audience.withColumnRenamed("event_name", "event_b"), ["event_b", "email"], "left_semi")
         .groupBy(*pair)
         .agg(F.count("*").alias("shared_recipients"))

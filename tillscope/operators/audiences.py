@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from tillscope.functions.dates import sale_day
 from tillscope.functions.measures import total
 from tillscope.operators.attribution import RECIPIENT
-from tillscope.operators.promotions import first_promo_definition, promo_days, promoted_skus, recipient_counts
+from tillscope.operators.promotions import (
+    first_promo_definition,
+    mailed_offers,
+    promo_days,
+    promoted_skus,
+    recipient_counts,
+)
 from tillscope.scaling.joins import lookup_table
 
 
@@ -19,7 +25,7 @@ def promo_audience_funnel(lines: DataFrame, offers: DataFrame, audience: DataFra
     used_code = F.lower("discount_code") == F.lower("code")
     shoppers = (
         lines.withColumn("sale_date", sale_day())
-        .join(lookup_table(promo_days(promos, "code")), "sale_date")
+        .join(lookup_table(promo_days(mailed_offers(promos, audience), "code")), "sale_date")
         .join(lookup_table(promoted_skus(offers)), ["event_name", "sku"], "left")
         .groupBy(*RECIPIENT)
         .agg(

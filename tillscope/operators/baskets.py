@@ -35,6 +35,11 @@ def basket_items(lines: DataFrame, catalog: DataFrame, level: str) -> DataFrame:
     return grouped.groupBy("transaction_id").agg(sorted_set("item").alias("items"))
 
 
+def item_counts(baskets: DataFrame) -> DataFrame:
+    """For each `ind_item`, the `ind_count` of `basket_items` rows that hold it."""
+    return baskets.select(F.explode("items").alias("ind_item")).groupBy("ind_item").agg(F.count("*").alias("ind_count"))
+
+
 def _with_item_count(pairs: DataFrame, side: str, keys: Sequence[str]) -> DataFrame:
     """The number of baskets with an item is the count of the pair that it forms with itself."""
     own_count = F.when(F.col("ind_item") == F.col("dep_item"), F.col("cross_count"))

@@ -40,10 +40,9 @@ def enrich_opportunities(gaps: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def gap_opportunities(
-    rules: DataFrame, lines: DataFrame, catalog: DataFrame, customers: DataFrame, settings: Settings = DEFAULTS
+    rules: DataFrame, owners: DataFrame, customers: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """One row per customer and strong rule that suggests a group they lack, with what is known about the customer."""
-    owners = customer_groups(lines, catalog, settings.hierarchy_level)
+    """Each row of `customer_groups` with each strong rule that suggests a group it lacks, and who the customer is."""
     gaps = drop_already_bought(cross_sell_candidates(owners, strong_rules(rules, settings)))
     return enrich_opportunities(gaps.select("email", *RULE_COLUMNS), customers)
 

@@ -55,12 +55,8 @@ def attach_product_group(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def discover_groups(table: DataFrame, level: str) -> list[str]:
-    """The sorted groups that occur in a column, provided that they are few enough to become columns themselves."""
-    limit = int(table.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    groups = [group for (group,) in table.select(level).dropna().distinct().take(limit + 1)]
-    if len(groups) > limit:
-        raise ValueError(f"{level} has more values than spark.sql.pivotMaxValues allows ({limit})")
-    return sorted(groups)
+    """The sorted groups that occur in a column, which a pivot on it would turn into columns."""
+    return table.select(level).dropna().groupBy().pivot(level).count().columns
 
 
 def best_selling_names(named_lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -126,17 +122,20 @@ def sku_price_history(lines: DataFrame) -> DataFrame:
     """One row per stretch of days in which a SKU's list price stayed the same, with the price that it replaced.
 
     A day's list price is the one on most of its retail lines, the higher one in a tie. It counts only if the SKU's
-    selling day before or after agrees, so a stray price on a quiet day is no change.
+    selling day before or after agrees, so a stray price on a quiet day is no change. The price of the last selling day
+    always counts, and is not `confirmed` until another day agrees. A SKU without any dated retail line has one
+    unconfirmed row without a price.
     """
     in_time, price = Window.partitionBy("sku").orderBy("sale_date"), F.col("list_price")
-    return (
+    stretches = (
         drop_blank_sku(retail_lines(dated_lines(lines)))
         .groupBy("sku", sale_day(), "sku_baseprice")
         .count()
         .groupBy("sku", "sale_date")
         .agg(F.max_by("sku_baseprice", F.struct("count", "sku_baseprice")).alias("list_price"))
         .withColumn("confirmed", price.isin(F.lag(price).over(in_time), F.lead(price).over(in_time)))
-        .where("confirmed")
+        .withColumn("is_latest", F.lead("sale_date").over(in_time).isNull())
+        .where(F.col("confirmed") | F.col("is_latest"))
         .withColumn("price_before", F.lag(price).over(in_time))
         .withColumn("version_no", F.count_if(~price.eqNullSafe(F.col("price_before"))).over(in_time))
         .groupBy("sku", "version_no", "list_price")
@@ -147,3 +146,5 @@ def sku_price_history(lines: DataFrame) -> DataFrame:
             F.count("*").alias("selling_days"),
         )
     )
+    complete = drop_blank_sku(lines).select("sku").distinct().join(stretches, "sku", "left")
+    return complete.fillna({"version_no": 1, "selling_days": 0}).withColumn("confirmed", F.col("selling_days") > 1)

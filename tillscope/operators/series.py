@@ -1,8 +1,9 @@
 """Sales over time. Lines are reduced to days first, so every later step is bounded by the calendar."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import days_between, sale_day, sale_month
@@ -100,32 +101,55 @@ def category_revenue_rollup(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def sales_anomalies(tagged: DataFrame, weeks: int = 4, max_deviation: float = 4.0) -> DataFrame:
+def count_deviation(count: Column, expected: Column) -> Column:
+    """How far a count is from a positive expectation, in standard deviations of counting noise and `DAILY_SCATTER`.
+
+    It is the signed root of the negative binomial deviance. Unlike a plain difference over the spread, that holds for
+    small counts too: none where eight are usual is as rare as the four deviations that it is given.
+    """
+    shape = DAILY_SCATTER**-2
+    own_term = F.when(count > 0, count * F.log(count / expected)).otherwise(0)
+    deviance = 2 * (own_term - (count + shape) * F.log((count + shape) / (expected + shape)))
+    return F.signum(count - expected) * F.sqrt(F.abs(deviance))
+
+
+def sales_anomalies(
+    tagged: DataFrame, as_of: date | str | None = None, weeks: int = 4, max_drop: float = 3.0, max_rise: float = 4.0
+) -> DataFrame:
     """Each day's orders against the median of the same weekday in the weeks around it, with a `verdict`.
 
-    `deviation` is in standard deviations, made up of counting noise and `DAILY_SCATTER`. A 'low' day usually means a
-    lost export or an outage, and inflates the lift of any promotion whose baseline it falls in. A 'high' day is
-    'promoted' instead if a promotion sold on it.
+    A 'low' day usually means a lost export or an outage, and inflates the lift of any promotion whose baseline it falls
+    in. A 'high' day is 'promoted' instead if its orders without a promoted product are not too many by themselves.
+
+    Args:
+        as_of: The day up to which exports should have arrived. Without it, a lost latest export cannot be seen.
+        max_drop: The `count_deviation` below the usual from which a day is 'low'.
+        max_rise: The same above it.
     """
     days = (
         dated_lines(tagged)
+        .groupBy("sale_date", "transaction_id")
+        .agg(F.bool_or(F.col("numevents") > 0).alias("is_promoted"))
         .groupBy("sale_date")
-        .agg(
-            F.count_distinct("transaction_id").alias("orders"),
-            F.count_if(F.col("numevents") > 0).alias("promoted_lines"),
-        )
+        .agg(F.count("*").alias("orders"), F.count_if("is_promoted").alias("promoted_orders"))
     )
-    same_weekday = Window.partitionBy(F.weekday("sale_date")).orderBy("sale_date").rowsBetween(-weeks, weeks)
-    usual = F.col("usual_orders")
-    deviation = (F.col("orders") - usual) / F.sqrt(F.greatest(usual, F.lit(1.0)) + (DAILY_SCATTER * usual) ** 2)
+    days = materialize(fill_daily_gaps(days))
+    last_sale, last_due = F.max("sale_date"), F.lit(as_of).cast("date")
+    overdue = days.agg(F.when(last_sale < last_due, days_between(last_sale + 1, last_due)).alias("days"))
+    # Overdue days have null counts until the medians are taken, so that a long outage does not come to look usual.
+    due = days.unionByName(overdue.select(F.explode("days").alias("sale_date")), allowMissingColumns=True)
+    same_weekday = Window.partitionBy(F.weekday("sale_date")).orderBy("sale_date")
+    expected = F.greatest("usual_orders", F.lit(1.0))
     verdict = (
-        F.when(deviation < -max_deviation, "low")
-        .when(deviation <= max_deviation, "usual")
-        .when(F.col("promoted_lines") > 0, "promoted")
+        F.when(F.col("deviation") < -max_drop, "low")
+        .when(F.col("deviation") <= max_rise, "usual")
+        .when(count_deviation(F.col("orders") - F.col("promoted_orders"), expected) <= max_rise, "promoted")
         .otherwise("high")
     )
     return (
-        fill_daily_gaps(days)
-        .withColumn("usual_orders", F.percentile("orders", 0.5).over(same_weekday))
-        .withColumns({"deviation": deviation, "verdict": verdict})
+        due.withColumn("usual_orders", F.percentile("orders", 0.5).over(same_weekday.rowsBetween(-weeks, weeks)))
+        .withColumn("usual_orders", F.last("usual_orders", ignorenulls=True).over(same_weekday))
+        .fillna(0)
+        .withColumn("deviation", count_deviation(F.col("orders"), expected))
+        .withColumn("verdict", verdict)
     )

@@ -2,6 +2,7 @@
 
 Jobs that store a table take an `output_dir` too, and return the table as it was stored; without one they use a new
 folder under `spark.checkpoint.dir`. A subject's `steps` are intermediate results of its jobs, for tracing a figure.
+Given a `masters_dir`, a report starts from the master tables stored there and needs no raw export.
 
 Wherever plain SQL can say what a job or step must return, that SQL lies beside it under the same name. The tests run
 it in DuckDB and compare.

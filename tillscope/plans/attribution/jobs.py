@@ -9,34 +9,48 @@ from tillscope.shop import Shop
 
 
 def sales_and_events(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    masters_dir: str | None = None,
 ) -> DataFrame:
     """Store every sold line with the promotions that ran for its product on its day."""
-    return publish(Shop(spark, input_dir, settings).tagged_lines, output_dir, "sales_and_events")
+    return publish(Shop(spark, input_dir, settings, masters_dir).tagged_lines, output_dir, "sales_and_events")
 
 
 def event_conversions(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    masters_dir: str | None = None,
 ) -> DataFrame:
     """Store the units of promoted products that recipients bought while their promotion ran."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     conversions = attribution.event_conversions(shop.purchases, shop.offers_with_lists, shop.audience)
     return publish(conversions, output_dir, "event_conversions")
 
 
-def promo_shared_attribution(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def promo_shared_attribution(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Share each sale equally among the promotions that covered it, so that nothing is counted twice."""
-    return attribution.shared_attribution(Shop(spark, input_dir, settings).tagged_lines)
+    return attribution.shared_attribution(Shop(spark, input_dir, settings, masters_dir).tagged_lines)
 
 
-def promo_acquired_customers(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def promo_acquired_customers(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Show whether the customers that each promotion brought in came back, against those who started without one."""
-    return attribution.acquired_customers(Shop(spark, input_dir, settings).tagged_lines)
+    return attribution.acquired_customers(Shop(spark, input_dir, settings, masters_dir).tagged_lines)
 
 
-def promo_audience_funnel(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def promo_audience_funnel(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Follow each promotion from its stated audience to real recipients, buyers, converters and code users."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     return audiences.promo_audience_funnel(shop.lines, shop.offers, shop.audience)
 
 
@@ -46,7 +60,9 @@ def discount_code_usage(spark: SparkSession, input_dir: str, settings: Settings
     return attribution.discount_code_usage(shop.lines, shop.offers, shop.audience)
 
 
-def promo_overlaps(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def promo_overlaps(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Find the promotions that ran on the same product on the same day, with the units and recipients they share."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     return attribution.promo_overlaps(shop.purchases, shop.offers, shop.audience)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import attribution, promotions
+from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
 
 TAG_SALES_WITH_PROMOS_SQL = "SELECT row_seq, sku, created_timestamp, sale_date, events FROM sales_and_events"
@@ -11,15 +12,15 @@ SELECT * FROM stream_promo_conversions WHERE row_seq IN (SELECT row_seq FROM tra
 """
 
 
-def tag_sales_with_promos(spark: SparkSession, input_dir: str) -> DataFrame:
+def tag_sales_with_promos(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each sold line's SKU and time, with the promotions that they match."""
-    shop = Shop(spark, input_dir)
+    shop = Shop(spark, input_dir, settings)
     lines = shop.purchases.select("row_seq", "sku", "created_timestamp")
     return attribution.tag_sales_with_promos(lines, promotions.active_promos(shop.offers))
 
 
-def match_conversions(spark: SparkSession, input_dir: str) -> DataFrame:
+def match_conversions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each line that counts as a conversion, once for every promotion that is credited with it."""
-    shop = Shop(spark, input_dir)
+    shop = Shop(spark, input_dir, settings)
     matches = attribution.match_conversions(shop.purchases, shop.offers_with_lists, shop.audience)
     return matches.select(*attribution.CONVERSION_COLUMNS)

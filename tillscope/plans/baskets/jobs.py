@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import baskets, cross_sell, graph, sketches
+from tillscope.operators.customer_orders import CustomerOrders
 from tillscope.plans.output import output_folder, publish
 from tillscope.scaling.pairs import pair_counts
 from tillscope.settings import DEFAULTS, Settings
@@ -20,68 +21,98 @@ def _strong_sku_rules(shop: Shop) -> DataFrame:
 
 
 def basket_correlations(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    masters_dir: str | None = None,
 ) -> DataFrame:
     """Store, for each pair of product groups, how often an order with one also holds the other."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     rules = baskets.basket_correlations(shop.purchases, shop.catalog, settings.hierarchy_level)
     return publish(rules, output_dir, "basket_correlations")
 
 
 def gap_opportunities(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    masters_dir: str | None = None,
 ) -> DataFrame:
     """Store the pair table and, from it, the customers who bought one group but never its usual companion."""
-    shop = Shop(spark, input_dir, settings)
-    output_dir = output_folder(spark, output_dir)
-    rules = baskets.basket_correlations(shop.purchases, shop.catalog, settings.hierarchy_level)
-    rules = publish(rules, output_dir, "basket_correlations")
-    gaps = cross_sell.gap_opportunities(rules, shop.purchases, shop.catalog, shop.customers, settings)
-    return publish(gaps, output_dir, "gap_opportunities")
-
-
-def sku_basket_correlations(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    shop = Shop(spark, input_dir, settings, masters_dir)
+    output_dir, level = output_folder(spark, output_dir), settings.hierarchy_level
+    if shop.masters:
+        items = baskets.basket_items(shop.lines, shop.catalog, level)
+        owners, customers = cross_sell.customer_groups(shop.lines, shop.catalog, level), shop.customers
+    else:
+        orders = CustomerOrders(shop.export, shop.catalog, shop.staff, settings, level)
+        items, owners, customers = orders.basket_items(), orders.customer_groups(), orders.customer_master()
+    rules = publish(baskets.rule_confidence(pair_counts(items)), output_dir, "basket_correlations")
+    return publish(cross_sell.gap_opportunities(rules, owners, customers, settings), output_dir, "gap_opportunities")
+
+
+def sku_basket_correlations(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Find, for each pair of SKUs, how often an order with one also holds the other."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     return baskets.basket_correlations(shop.purchases, shop.catalog, "sku")
 
 
-def strong_rules(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def strong_rules(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Select the strong cross-sell rules between categories, brands and SKUs, and show how far they beat chance."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     return baskets.strong_rules_by_level(shop.purchases, shop.catalog, settings)
 
 
-def sku_gap_opportunities(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def sku_gap_opportunities(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Suggest up to three products to each customer from the strong SKU rules, with a description of each."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     return cross_sell.sku_gap_opportunities(_strong_sku_rules(shop), shop.purchases, shop.catalog, shop.products)
 
 
 def cross_sell_backtest(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, cutoff: date = date(2024, 7, 1)
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    cutoff: date = date(2024, 7, 1),
+    masters_dir: str | None = None,
 ) -> DataFrame:
     """Test the rules on history: did their targets later buy the suggested category more often than others?"""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     return cross_sell.cross_sell_backtest(shop.purchases, shop.catalog, cutoff, settings)
 
 
-def cross_sell_chains(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cross_sell_chains(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Follow the strong SKU rules from product to product, to see where a first purchase can lead."""
-    return graph.cross_sell_chains(_strong_sku_rules(Shop(spark, input_dir, settings)))
+    return graph.cross_sell_chains(_strong_sku_rules(Shop(spark, input_dir, settings, masters_dir)))
 
 
-def product_affinity_rank(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def product_affinity_rank(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Rank products by how central they are in the graph of products bought together."""
-    return graph.product_affinity_rank(pair_counts(_sku_baskets(Shop(spark, input_dir, settings))))
+    return graph.product_affinity_rank(pair_counts(_sku_baskets(Shop(spark, input_dir, settings, masters_dir))))
 
 
-def frequent_sku_sets(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def frequent_sku_sets(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Find all sets of products, of any size, that are often bought together, as candidates for bundles."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     return baskets.frequent_sku_sets(shop.purchases, shop.catalog, settings)
 
 
-def approx_frequent_pairs(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_frequent_pairs(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Find the most common SKU pairs without keeping a count for every pair."""
-    return sketches.frequent_pairs(_sku_baskets(Shop(spark, input_dir, settings)))
+    return sketches.frequent_pairs(_sku_baskets(Shop(spark, input_dir, settings, masters_dir)))

@@ -1,10 +1,10 @@
 """The stages from baskets to cross-sell targets, for seeing why a rule holds or a customer was chosen."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillscope.operators import baskets, cross_sell
 from tillscope.scaling import pairs
+from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
 
 BASKET_ITEMS_SQL = """
@@ -24,36 +24,35 @@ FROM customer_groups JOIN strong_rules ON hierarchy_level = 'hier1_type' AND lis
 DROP_ALREADY_BOUGHT_SQL = "SELECT * EXCLUDE (owned) FROM cross_sell_candidates WHERE NOT list_contains(owned, dep_item)"
 
 
-def basket_items(spark: SparkSession, input_dir: str) -> DataFrame:
+def basket_items(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The categories in each order's basket."""
-    shop = Shop(spark, input_dir)
-    return baskets.basket_items(shop.purchases, shop.catalog, shop.settings.hierarchy_level)
+    shop = Shop(spark, input_dir, settings)
+    return baskets.basket_items(shop.purchases, shop.catalog, settings.hierarchy_level)
 
 
-def pair_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def pair_counts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The number of baskets that hold each pair of categories."""
-    return pairs.pair_counts(basket_items(spark, input_dir))
+    return pairs.pair_counts(basket_items(spark, input_dir, settings))
 
 
-def item_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def item_counts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The number of baskets that hold each category."""
-    rules = baskets.rule_confidence(pair_counts(spark, input_dir))
-    return rules.where(F.col("ind_item") == F.col("dep_item")).select("ind_item", "ind_count")
+    return baskets.item_counts(basket_items(spark, input_dir, settings))
 
 
-def customer_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+def customer_groups(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The categories that each customer has ever bought."""
-    shop = Shop(spark, input_dir)
-    return cross_sell.customer_groups(shop.purchases, shop.catalog, shop.settings.hierarchy_level)
+    shop = Shop(spark, input_dir, settings)
+    return cross_sell.customer_groups(shop.purchases, shop.catalog, settings.hierarchy_level)
 
 
-def cross_sell_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
+def cross_sell_candidates(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each customer with each strong rule that starts from a category they own."""
-    rules = baskets.strong_rules(baskets.rule_confidence(pair_counts(spark, input_dir)))
-    candidates = cross_sell.cross_sell_candidates(customer_groups(spark, input_dir), rules)
+    rules = baskets.strong_rules(baskets.rule_confidence(pair_counts(spark, input_dir, settings)), settings)
+    candidates = cross_sell.cross_sell_candidates(customer_groups(spark, input_dir, settings), rules)
     return candidates.select("email", "owned", *baskets.RULE_COLUMNS)
 
 
-def drop_already_bought(spark: SparkSession, input_dir: str) -> DataFrame:
+def drop_already_bought(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The candidates who do not own the suggested category yet."""
-    return cross_sell.drop_already_bought(cross_sell_candidates(spark, input_dir))
+    return cross_sell.drop_already_bought(cross_sell_candidates(spark, input_dir, settings))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import customers, identity, loyalty, products
+from tillscope.operators import customers, identity, loyalty
 from tillscope.plans.output import publish
-from tillscope.scaling.scratch import materialize
+from tillscope.plans.warehouse.reports import store_pivot
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
 from tillscope.sources import deliveries
@@ -17,15 +17,26 @@ def customer_master(
     return publish(Shop(spark, input_dir, settings).customers, output_dir, "customer_master")
 
 
-def customer_sales_stats(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give each customer their number of orders and the time of their latest purchase."""
-    shop = Shop(spark, input_dir, settings)
-    return customers.customer_sales_stats(shop.purchases, shop.catalog)
+def customer_sales_stats(
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    level: str | None = None,
+    masters_dir: str | None = None,
+) -> DataFrame:
+    """Give each customer their number of orders and the time of their latest purchase.
+
+    Given a catalog column as `level`, their orders are also counted for each of its groups.
+    """
+    shop = Shop(spark, input_dir, settings, masters_dir)
+    return customers.customer_sales_stats(shop.purchases, shop.catalog, level)
 
 
-def customer_category_stats(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def customer_category_stats(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Give each customer their order count and latest purchase, and their number of orders in each category."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     return customers.customer_category_stats(shop.purchases, shop.catalog, settings)
 
 
@@ -35,13 +46,10 @@ def customer_line_pivot(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     level: str = "product_line",
+    masters_dir: str | None = None,
 ) -> DataFrame:
     """Store each customer's orders with a column for every brand that sold, and return the table's cells as rows."""
-    shop = Shop(spark, input_dir, settings)
-    counts = materialize(customers.group_order_counts(shop.purchases, shop.catalog, level))
-    columns = customers.transcount_columns(products.discover_groups(counts, level))
-    wide = publish(customers.orders_by_group(counts, level, columns), output_dir, "customer_line_pivot")
-    return customers.pivot_cells(wide, level, columns)
+    return store_pivot(Shop(spark, input_dir, settings, masters_dir), level, output_dir)
 
 
 def address_book_read(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -75,23 +83,31 @@ def customer_address_history(spark: SparkSession, input_dir: str) -> DataFrame:
     return identity.customer_address_history(Shop(spark, input_dir).export)
 
 
-def customer_rfm_scores(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def customer_rfm_scores(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Score every customer from 1 to 5 on recency, frequency and spend, relative to all customers."""
-    return loyalty.customer_rfm_scores(Shop(spark, input_dir, settings).purchases)
+    return loyalty.customer_rfm_scores(Shop(spark, input_dir, settings, masters_dir).purchases)
 
 
-def cohort_retention(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cohort_retention(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Follow each month's new customers: how many buy again in each later month, and for how much."""
-    return loyalty.cohort_retention(Shop(spark, input_dir, settings).lines)
+    return loyalty.cohort_retention(Shop(spark, input_dir, settings, masters_dir).lines)
 
 
-def repurchase_intervals(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def repurchase_intervals(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Measure how long customers take to buy a category again, for timing refill reminders."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     return loyalty.repurchase_intervals(shop.purchases, shop.catalog)
 
 
-def next_purchase_transitions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def next_purchase_transitions(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Find which category customers buy in their next order after each category, for follow-up offers."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     return loyalty.next_purchase_transitions(shop.purchases, shop.catalog, settings.hierarchy_level)

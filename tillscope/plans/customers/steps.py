@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import customers
+from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
 
 CUSTOMER_PROFILE_SQL = """
@@ -14,36 +15,36 @@ LAST_PURCHASE_SQL = "SELECT email, last_trans_date FROM customer_sales_stats"
 ORDERS_BY_GROUP_SQL = "SELECT * EXCLUDE (tot_trans_count, last_trans_date) FROM customer_category_stats"
 
 
-def qualifying_orders(spark: SparkSession, input_dir: str) -> DataFrame:
+def qualifying_orders(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The export rows that describe customers: all rows of the orders with a retail line."""
-    shop = Shop(spark, input_dir)
+    shop = Shop(spark, input_dir, settings)
     return customers.qualifying_orders(shop.export, shop.purchases).select(*shop.export.columns)
 
 
-def customer_spend(spark: SparkSession, input_dir: str) -> DataFrame:
+def customer_spend(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each customer's total of order subtotals."""
-    return customers.customer_spend(qualifying_orders(spark, input_dir))
+    return customers.customer_spend(qualifying_orders(spark, input_dir, settings))
 
 
-def customer_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+def customer_profile(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each customer's first known value of every address field."""
-    return customers.customer_profile(qualifying_orders(spark, input_dir))
+    return customers.customer_profile(qualifying_orders(spark, input_dir, settings))
 
 
-def customer_order_count(spark: SparkSession, input_dir: str) -> DataFrame:
+def customer_order_count(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each customer's number of orders."""
-    shop = Shop(spark, input_dir)
+    shop = Shop(spark, input_dir, settings)
     return customers.customer_sales_stats(shop.purchases, shop.catalog).select("email", "tot_trans_count")
 
 
-def last_purchase(spark: SparkSession, input_dir: str) -> DataFrame:
+def last_purchase(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The time of each customer's latest order."""
-    shop = Shop(spark, input_dir)
+    shop = Shop(spark, input_dir, settings)
     return customers.customer_sales_stats(shop.purchases, shop.catalog).select("email", "last_trans_date")
 
 
-def orders_by_group(spark: SparkSession, input_dir: str) -> DataFrame:
+def orders_by_group(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each customer's number of orders in every category."""
-    shop = Shop(spark, input_dir)
+    shop = Shop(spark, input_dir, settings)
     counts = customers.group_order_counts(shop.purchases, shop.catalog, "hier1_type")
-    return customers.orders_by_group(counts, "hier1_type", customers.transcount_columns(shop.settings.categories))
+    return customers.orders_by_group(counts, "hier1_type", customers.transcount_columns(settings.categories))

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.incremental.scoped_lift import ScopedLift, hashed_scopes, named_scope
-from tillscope.operators import effects, lift
+from tillscope.operators import effects, experiments, lift
 from tillscope.plans.output import output_folder, publish
 from tillscope.scaling.scratch import materialize
 from tillscope.settings import DEFAULTS, Settings
@@ -15,16 +15,22 @@ LIFT_INPUTS = ("order_export", "staff_rules", "promo_sheet", "promo_products", "
 
 
 def promo_master(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    masters_dir: str | None = None,
 ) -> DataFrame:
     """Store each promotion's lift in daily units and revenue per product, against the days before and after it."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     return publish(lift.promo_master(shop.lines, shop.offers, settings), output_dir, "promo_master")
 
 
-def promo_lift_exact_window(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def promo_lift_exact_window(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Measure lift so that flat sales give 0, with discount depth taken separately in each period."""
-    shop = Shop(spark, input_dir, replace(settings, exact_window=True, per_period_discount=True))
+    shop = Shop(spark, input_dir, replace(settings, exact_window=True, per_period_discount=True), masters_dir)
     report = lift.promo_master(shop.lines, shop.offers, shop.settings)
     return report.select(*lift.PAIR, *lift.DISCOUNT_COLUMNS, *lift.LIFT_COLUMNS)
 
@@ -61,30 +67,48 @@ def promo_period_report(
     event_name: str | None = None,
     period: str | None = None,
     sku: str | None = None,
+    masters_dir: str | None = None,
 ) -> DataFrame:
     """Show daily sales before, during and after each promotion, optionally for one promotion, period or SKU."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     return lift.promo_period_report(shop.lines, shop.offers, settings, event_name, period, sku)
 
 
-def sku_discount_depth(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def sku_discount_depth(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Measure how deeply each product gets discounted, as the customer sees it and as the shop bears it."""
-    return lift.sku_discount_depth(Shop(spark, input_dir, settings).lines, settings)
+    return lift.sku_discount_depth(Shop(spark, input_dir, settings, masters_dir).lines, settings)
 
 
-def promo_clean_baseline_lift(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def promo_clean_baseline_lift(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Measure lift against the nearby days on which no promotion covered the product."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     return effects.clean_baseline_lift(shop.purchases, shop.offers)
 
 
-def promo_cannibalization(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def promo_cannibalization(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Show whether a promotion grew sales or only drew them from the rest of its category."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     return effects.cannibalization(shop.purchases, shop.offers, shop.catalog, settings.baseline_days)
 
 
-def promo_recipient_uplift(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def promo_recipient_uplift(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Estimate each mailing's own effect, with the customers who did not get it as the control group."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     return effects.recipient_uplift(shop.purchases, shop.offers, shop.audience)
+
+
+def mailing_holdout_effect(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
+    """Read out each mailing's randomized test: what it added over those withheld from it, with standard errors."""
+    shop = Shop(spark, input_dir, settings, masters_dir)
+    groups = experiments.mailing_groups(shop.audience, shop.read("mailing_holdouts"))
+    return experiments.holdout_effects(shop.lines, shop.offers_with_lists, groups)

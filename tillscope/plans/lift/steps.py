@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import lift, promotions, series
+from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
 
 PROMO_PERIODS_SQL = """
@@ -34,28 +35,29 @@ SELECT r.*, qty_naive_lift_perc, rev_naive_lift_perc FROM daily_rates r JOIN pro
 
 
 def _periods(shop: Shop) -> DataFrame:
-    return lift.period_bounds(promotions.promo_product_pairs(shop.offers))
+    return lift.period_bounds(promotions.promo_product_pairs(shop.offers), shop.settings)
 
 
-def sales_in_period(spark: SparkSession, input_dir: str) -> DataFrame:
+def sales_in_period(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The daily sales of each promoted SKU before, during and after its promotion."""
-    shop = Shop(spark, input_dir)
+    shop = Shop(spark, input_dir, settings)
     matched = lift.sales_in_period(series.daily_sales(shop.lines), _periods(shop))
     return matched.select(*lift.PAIR, "period", "sale_date", "sku_qty", "sku_revenue")
 
 
-def period_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+def period_totals(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Units and revenue in each period, for every promotion and SKU that sold in any of them."""
-    shop = Shop(spark, input_dir)
+    shop = Shop(spark, input_dir, settings)
     return lift.period_totals(series.daily_sales(shop.lines), _periods(shop))
 
 
-def daily_rates(spark: SparkSession, input_dir: str) -> DataFrame:
+def daily_rates(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The period totals beside the daily rates that they become."""
-    lengths = promotions.first_promo_definition(Shop(spark, input_dir).offers).select("event_name", "event_length")
-    return lift.daily_rates(period_totals(spark, input_dir).join(lengths, "event_name"))
+    offers = Shop(spark, input_dir, settings).offers
+    lengths = promotions.first_promo_definition(offers).select("event_name", "event_length")
+    return lift.daily_rates(period_totals(spark, input_dir, settings).join(lengths, "event_name"), settings)
 
 
-def naive_lift(spark: SparkSession, input_dir: str) -> DataFrame:
+def naive_lift(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The period totals and daily rates beside the lifts that they give."""
-    return lift.with_naive_lifts(daily_rates(spark, input_dir))
+    return lift.with_naive_lifts(daily_rates(spark, input_dir, settings))

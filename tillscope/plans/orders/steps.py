@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions import dates, money, text
 from tillscope.operators import transactions
+from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
 
 FLAG_WHOLESALE_SQL = """
@@ -52,104 +53,104 @@ DROP_MISSING_EMAIL_SQL = "SELECT row_seq, transaction_id, email FROM priced_line
 EXCLUDE_STAFF_ORDERS_SQL = "SELECT row_seq, transaction_id, email FROM transaction_master"
 
 
-def _priced(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:
-    lines = transactions.price_lines(Shop(spark, input_dir).export)
+def _priced(spark: SparkSession, input_dir: str, settings: Settings, *columns: str) -> DataFrame:
+    lines = transactions.price_lines(Shop(spark, input_dir, settings).export, settings=settings)
     return lines.select("row_seq", "line_gross", "order_gross", *columns)
 
 
-def flag_wholesale(spark: SparkSession, input_dir: str) -> DataFrame:
+def flag_wholesale(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each export row's item name, and whether it marks the row as wholesale."""
-    flag = text.flag_wholesale(F.col("item_name"))
-    return Shop(spark, input_dir).export.select("row_seq", "item_name", flag.alias("sku_wholesale"))
+    flag = text.flag_wholesale(F.col("item_name"), settings.wholesale_keyword)
+    return Shop(spark, input_dir, settings).export.select("row_seq", "item_name", flag.alias("sku_wholesale"))
 
 
-def flag_free(spark: SparkSession, input_dir: str) -> DataFrame:
+def flag_free(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each export row's price, and whether it marks the row as a giveaway."""
-    flag = money.flag_free(F.col("sku_baseprice"))
-    return Shop(spark, input_dir).export.select("row_seq", "sku_baseprice", flag.alias("sku_free"))
+    flag = money.flag_free(F.col("sku_baseprice"), settings.free_price_limit)
+    return Shop(spark, input_dir, settings).export.select("row_seq", "sku_baseprice", flag.alias("sku_free"))
 
 
-def sale_day(spark: SparkSession, input_dir: str) -> DataFrame:
+def sale_day(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each export row's time, and the day under which the reports count it."""
-    return Shop(spark, input_dir).export.select("row_seq", "created_timestamp", dates.sale_day())
+    return Shop(spark, input_dir, settings).export.select("row_seq", "created_timestamp", dates.sale_day())
 
 
-def line_gross(spark: SparkSession, input_dir: str) -> DataFrame:
+def line_gross(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each export row's quantity, price and gross."""
     gross = money.line_gross().alias("line_gross")
-    return Shop(spark, input_dir).export.select("row_seq", "sku_qty", "sku_baseprice", gross)
+    return Shop(spark, input_dir, settings).export.select("row_seq", "sku_qty", "sku_baseprice", gross)
 
 
-def order_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+def order_lines(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The export rows that can be priced, before any header field is attached."""
-    return transactions.order_lines(Shop(spark, input_dir).export).drop("item_name")
+    return transactions.order_lines(Shop(spark, input_dir, settings).export, settings).drop("item_name")
 
 
-def fill_header_defaults(spark: SparkSession, input_dir: str) -> DataFrame:
+def fill_header_defaults(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The code, shipping method and discount of every row that could be a header, with empty ones spelled out."""
-    top_rows = Shop(spark, input_dir).export.where(transactions.is_header())
+    top_rows = Shop(spark, input_dir, settings).export.where(transactions.is_header())
     return transactions.fill_header_defaults(top_rows).select("row_seq", *transactions.HEADER_DEFAULTS)
 
 
-def order_headers(spark: SparkSession, input_dir: str) -> DataFrame:
+def order_headers(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The order-level fields of every order that has a header."""
-    headers = transactions.order_headers(Shop(spark, input_dir).export.where(transactions.is_header()))
+    headers = transactions.order_headers(Shop(spark, input_dir, settings).export.where(transactions.is_header()))
     return headers.select("transaction_id", *transactions.HEADER_COLUMNS)
 
 
-def attach_order_header(spark: SparkSession, input_dir: str) -> DataFrame:
+def attach_order_header(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each line with the order-level fields of its header."""
-    export = Shop(spark, input_dir).export
+    export = Shop(spark, input_dir, settings).export
     lines = transactions.attach_order_header(transactions.order_lines(export), transactions.order_headers(export))
     return lines.select("row_seq", "transaction_id", "sku", *transactions.HEADER_COLUMNS)
 
 
-def order_gross_total(spark: SparkSession, input_dir: str) -> DataFrame:
+def order_gross_total(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each line's gross beside that of its order, the ratio by which everything is allocated."""
-    return _priced(spark, input_dir, "transaction_id")
+    return _priced(spark, input_dir, settings, "transaction_id")
 
 
-def allocate_discount(spark: SparkSession, input_dir: str) -> DataFrame:
+def allocate_discount(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each line's part of its order's discount."""
-    return _priced(spark, input_dir, "trans_discount_amount", "sku_discount")
+    return _priced(spark, input_dir, settings, "trans_discount_amount", "sku_discount")
 
 
-def allocate_tax(spark: SparkSession, input_dir: str) -> DataFrame:
+def allocate_tax(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each line's part of its order's tax."""
-    return _priced(spark, input_dir, "trans_taxes", "sku_tax")
+    return _priced(spark, input_dir, settings, "trans_taxes", "sku_tax")
 
 
-def allocate_shipping(spark: SparkSession, input_dir: str) -> DataFrame:
+def allocate_shipping(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each line's part of what free shipping cost the shop."""
-    return _priced(spark, input_dir, "shipping_method", "sku_shipping_cost")
+    return _priced(spark, input_dir, settings, "shipping_method", "sku_shipping_cost")
 
 
-def net_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
+def net_revenue(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each line's way from gross to net revenue."""
-    return _priced(spark, input_dir, "sku_discount", "sku_shipping_cost", "sku_revenue")
+    return _priced(spark, input_dir, settings, "sku_discount", "sku_shipping_cost", "sku_revenue")
 
 
-def nominal_discount_pct(spark: SparkSession, input_dir: str) -> DataFrame:
+def nominal_discount_pct(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each line's discount as the percentage that the customer sees."""
-    return _priced(spark, input_dir, "sku_discount", "nominal_perc_discount")
+    return _priced(spark, input_dir, settings, "sku_discount", "nominal_perc_discount")
 
 
-def actual_discount_pct(spark: SparkSession, input_dir: str) -> DataFrame:
+def actual_discount_pct(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each line's discount and shipping cost as the percentage that the shop bears."""
-    return _priced(spark, input_dir, "sku_discount", "sku_shipping_cost", "actual_perc_discount")
+    return _priced(spark, input_dir, settings, "sku_discount", "sku_shipping_cost", "actual_perc_discount")
 
 
-def drop_missing_email(spark: SparkSession, input_dir: str) -> DataFrame:
+def drop_missing_email(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The lines that are left once the anonymous ones are gone."""
-    lines = transactions.drop_missing_email(transactions.order_lines(Shop(spark, input_dir).export))
+    lines = transactions.drop_missing_email(transactions.order_lines(Shop(spark, input_dir, settings).export))
     return lines.select("row_seq", "transaction_id", "email")
 
 
-def exclude_staff_orders(spark: SparkSession, input_dir: str) -> DataFrame:
+def exclude_staff_orders(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The lines that are left once the shop's own are gone as well."""
-    return Shop(spark, input_dir).purchases.select("row_seq", "transaction_id", "email")
+    return Shop(spark, input_dir, settings).purchases.select("row_seq", "transaction_id", "email")
 
 
-def retail_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+def retail_lines(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The transaction master without wholesale lines and giveaways."""
-    return transactions.retail_lines(Shop(spark, input_dir).lines)
+    return transactions.retail_lines(Shop(spark, input_dir, settings).lines)

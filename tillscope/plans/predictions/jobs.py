@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.dates import sale_day
 from tillscope.models import categories, demand, intervals, propensity, recommendations, segments, similarity, uplift
 from tillscope.operators.cross_sell import customer_groups
+from tillscope.operators.experiments import mailing_groups
 from tillscope.operators.loyalty import customer_rfm
 from tillscope.operators.transactions import retail_lines
 from tillscope.plans.output import publish
@@ -16,6 +17,12 @@ from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
 
 
+def _mailing_groups(shop: Shop) -> DataFrame:
+    if shop.has("mailing_holdouts"):
+        return mailing_groups(shop.audience, shop.read("mailing_holdouts"))
+    return mailing_groups(shop.audience, uplift.stand_in_controls(shop.purchases, shop.offers_with_lists))
+
+
 def product_category_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -29,70 +36,115 @@ def product_category_model(
     return categories.compare_categories(shop.products, labels, categories.predict_categories(model, words, labels))
 
 
-def repeat_purchase_model(spark: SparkSession, input_dir: str, cutoff: date = date(2024, 10, 1)) -> DataFrame:
+def repeat_purchase_model(
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    cutoff: date = date(2024, 10, 1),
+    masters_dir: str | None = None,
+) -> DataFrame:
     """Predict which customers will order again within 90 days, so that the others can be won back."""
-    return propensity.repeat_purchase_scores(Shop(spark, input_dir).purchases, cutoff)
+    return propensity.repeat_purchase_scores(Shop(spark, input_dir, settings, masters_dir).purchases, cutoff)
 
 
 def promo_response_model(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, cutoff: date = date(2024, 7, 1)
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    cutoff: date = date(2024, 7, 1),
+    masters_dir: str | None = None,
 ) -> DataFrame:
     """Learn from past mailings which recipients buy a promoted product, and score the later mailings."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     return propensity.promo_response_scores(shop.purchases, shop.offers, shop.audience, cutoff)
 
 
-def promo_uplift_targeting(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def promo_uplift_targeting(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Learn which customers buy because of a mailing rather than anyway, and rank them for the next audience."""
-    shop = Shop(spark, input_dir, settings)
-    return uplift.uplift_targets(shop.lines, shop.offers, shop.audience)
+    shop = Shop(spark, input_dir, settings, masters_dir)
+    return uplift.uplift_targets(shop.lines, shop.offers_with_lists, _mailing_groups(shop))
 
 
-def promo_lift_intervals(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def promo_uplift_backtest(
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    cutoff: date = date(2024, 7, 1),
+    masters_dir: str | None = None,
+) -> DataFrame:
+    """Test the uplift ranking on later mailings: did those ranked first gain more from being mailed than the rest?"""
+    shop = Shop(spark, input_dir, settings, masters_dir)
+    return uplift.uplift_backtest(shop.lines, shop.offers_with_lists, _mailing_groups(shop), cutoff)
+
+
+def promo_lift_intervals(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Put a 95% range on each promotion's lift per product by resampling orders, to tell real lift from noise."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     return intervals.lift_intervals(shop.lines, shop.offers, settings)
 
 
 def sku_recommendations(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, cutoff: date = date(2024, 7, 1)
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    cutoff: date = date(2024, 7, 1),
+    masters_dir: str | None = None,
 ) -> DataFrame:
     """Suggest ten products to every customer, from what all customers bought before the cut-off."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     return recommendations.recommend_skus(retail_lines(shop.purchases).where(sale_day() < F.lit(cutoff)), shop.catalog)
 
 
-def similar_customers(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def similar_customers(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Find for each established customer another with nearly the same purchases, to seed lookalike audiences."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     return similarity.similar_customers(customer_groups(retail_lines(shop.purchases), shop.catalog, "sku"))
 
 
-def customer_segments(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Learn five customer segments from recency, frequency and spend, for choosing promotion audiences."""
-    return segments.customer_segments(customer_rfm(Shop(spark, input_dir, settings).purchases))
+    return segments.customer_segments(customer_rfm(Shop(spark, input_dir, settings, masters_dir).purchases))
 
 
 def sku_demand_forecast(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, cutoff: date = date(2024, 12, 4)
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    cutoff: date = date(2024, 12, 4),
+    masters_dir: str | None = None,
 ) -> DataFrame:
     """Forecast four weeks of daily retail units for every catalog product, knowing the promotion plan."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     return demand.demand_forecast(shop.purchases, shop.catalog, shop.offers, cutoff)
 
 
-def baseline_demand_model(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def baseline_demand_model(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Learn what each product would sell on each day without a promotion, as a better baseline for lift."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     return demand.baseline_demand(shop.purchases, shop.catalog, shop.offers)
 
 
-def promo_scorecard(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def promo_scorecard(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Score each promotion by the units that it added over the learned baseline, less the dip that followed it."""
-    shop = Shop(spark, input_dir, settings)
-    return demand.promo_scorecard(demand.baseline_demand(shop.purchases, shop.catalog, shop.offers), shop.offers)
+    shop = Shop(spark, input_dir, settings, masters_dir)
+    baseline = demand.baseline_demand(shop.purchases, shop.catalog, shop.offers, demand.DIP_DAYS)
+    return demand.promo_scorecard(baseline, shop.offers)
 
 
-def discount_sensitivity(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def discount_sensitivity(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Estimate for each product how many more daily units a point of discount brings, allowing for weekends."""
-    return demand.discount_sensitivity(Shop(spark, input_dir, settings).lines)
+    return demand.discount_sensitivity(Shop(spark, input_dir, settings, masters_dir).lines)

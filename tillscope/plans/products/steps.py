@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions import text
 from tillscope.operators import products
+from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
 
 DISTINCT_PRODUCTS_SQL = "SELECT sku, item_name, min(row_seq) AS row_seq FROM order_export GROUP BY ALL"
@@ -21,35 +22,36 @@ FROM classify_product LEFT JOIN category_families ON category = product_h1
 ATTACH_PRODUCT_GROUP_SQL = "SELECT row_seq, c.* FROM transaction_master JOIN product_catalog c USING (sku)"
 
 
-def distinct_products(spark: SparkSession, input_dir: str) -> DataFrame:
+def distinct_products(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every name under which a SKU was sold, and where it first appears."""
-    return products.distinct_products(Shop(spark, input_dir).export)
+    return products.distinct_products(Shop(spark, input_dir, settings).export)
 
 
-def drop_blank_sku(spark: SparkSession, input_dir: str) -> DataFrame:
+def drop_blank_sku(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The names that belong to a real SKU."""
-    return products.drop_blank_sku(distinct_products(spark, input_dir))
+    return products.drop_blank_sku(distinct_products(spark, input_dir, settings))
 
 
-def canonical_product(spark: SparkSession, input_dir: str) -> DataFrame:
+def canonical_product(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each SKU, the name that classifies it and the name that describes it."""
-    return products.canonical_product(drop_blank_sku(spark, input_dir))
+    return products.canonical_product(drop_blank_sku(spark, input_dir, settings))
 
 
-def classify_product(spark: SparkSession, input_dir: str) -> DataFrame:
+def classify_product(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The keyword category of every item name in the export."""
-    names = Shop(spark, input_dir).export.select("item_name").distinct()
-    return names.withColumn("product_h1", text.classify_product(F.col("item_name")))
+    names = Shop(spark, input_dir, settings).export.select("item_name").distinct()
+    return names.withColumn("product_h1", text.classify_product(F.col("item_name"), settings.category_keywords))
 
 
-def product_family(spark: SparkSession, input_dir: str) -> DataFrame:
+def product_family(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The keyword category and family of every item name in the export."""
-    return classify_product(spark, input_dir).withColumn("product_h0", text.product_family(F.col("product_h1")))
+    family = text.product_family(F.col("product_h1"), settings.category_families)
+    return classify_product(spark, input_dir, settings).withColumn("product_h0", family)
 
 
-def attach_product_group(spark: SparkSession, input_dir: str) -> DataFrame:
+def attach_product_group(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The catalog entry of each sold line that has one."""
-    shop = Shop(spark, input_dir)
+    shop = Shop(spark, input_dir, settings)
     return products.attach_product_group(shop.purchases.select("row_seq", "sku"), shop.catalog).select(
         "row_seq", *map(text.named, shop.catalog.columns)
     )

@@ -41,10 +41,17 @@ def event_master_verbose(
 
 
 def event_master_concise(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    plan_dir: str | None = None,
 ) -> DataFrame:
-    """Store the promotion calendar: each promotion by day and product, with its number of recipients."""
-    shop = Shop(spark, input_dir, settings)
+    """Store the promotion calendar: each promotion by day and product, with its number of recipients.
+
+    The plan's three sheets, as Parquet or CSV, may lie in a `plan_dir` of their own.
+    """
+    shop = Shop(spark, input_dir, settings, plan_dir=plan_dir)
     return publish(promotions.event_master_concise(shop.offers, shop.audience), output_dir, "event_master_concise")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import promotions
+from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
 
 ATTACH_AUDIENCE_SQL = """
@@ -13,13 +14,13 @@ WHERE event_name IS NOT NULL AND start_date <= end_date
 RECIPIENT_COUNTS_SQL = "SELECT event_name, count(*) AS recipient_count FROM audience_unpivot GROUP BY ALL"
 
 
-def attach_audience(spark: SparkSession, input_dir: str) -> DataFrame:
+def attach_audience(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each scheduled promotion with each of its recipients, or with a null email if it is public."""
-    shop = Shop(spark, input_dir)
+    shop = Shop(spark, input_dir, settings)
     schedule = promotions.scheduled_promos(shop.promo_sheet).select("row_seq", "event_name", "start_date", "end_date")
     return promotions.attach_audience(schedule, shop.audience)
 
 
-def recipient_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def recipient_counts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The real length of each mailing list, without blanks and repeats."""
-    return promotions.recipient_counts(Shop(spark, input_dir).audience)
+    return promotions.recipient_counts(Shop(spark, input_dir, settings).audience)

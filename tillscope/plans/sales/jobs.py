@@ -9,38 +9,62 @@ from tillscope.shop import Shop
 
 
 def sales_series(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    masters_dir: str | None = None,
 ) -> DataFrame:
     """Store the gap-free daily series of shop revenue and simultaneous promotions, ready to be charted."""
-    return publish(series.sales_series(Shop(spark, input_dir, settings).tagged_lines), output_dir, "sales_series")
+    shop = Shop(spark, input_dir, settings, masters_dir)
+    return publish(series.sales_series(shop.tagged_lines), output_dir, "sales_series")
 
 
-def sku_daily_sales(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def sku_daily_sales(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Build a gap-free daily series of orders, units and revenue for every product, with a trailing week."""
-    return series.sku_daily_sales(Shop(spark, input_dir, settings).lines)
+    return series.sku_daily_sales(Shop(spark, input_dir, settings, masters_dir).lines)
 
 
-def category_revenue_rollup(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def category_revenue_rollup(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Report gross sales, free-shipping cost and net revenue by month, category and SKU, with subtotals."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     return series.category_revenue_rollup(shop.lines, shop.catalog)
 
 
 def approx_distinct_buyers(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    masters_dir: str | None = None,
 ) -> DataFrame:
     """Store a mergeable summary of each category's buyers per month, and estimate buyers at every level from it."""
-    shop = Shop(spark, input_dir, settings)
+    shop = Shop(spark, input_dir, settings, masters_dir)
     stored = publish(sketches.buyer_sketches(shop.purchases, shop.catalog), output_dir, "buyer_sketches")
     return sketches.distinct_buyers(stored)
 
 
-def approx_order_value_quantiles(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_order_value_quantiles(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
     """Estimate each month's median and tail of order value, and the depth of its order discounts."""
-    return sketches.order_value_quantiles(Shop(spark, input_dir, settings).lines)
+    return sketches.order_value_quantiles(Shop(spark, input_dir, settings, masters_dir).lines)
 
 
-def sales_anomalies(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Flag the days with far fewer or more orders than usual, to catch lost exports before they distort a baseline."""
-    shop = Shop(spark, input_dir, settings)
-    return series.sales_anomalies(attribution.sales_and_events(shop.purchases, shop.offers))
+def sales_anomalies(
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    as_of: str | None = None,
+    masters_dir: str | None = None,
+) -> DataFrame:
+    """Flag the days with far fewer or more orders than usual, to catch lost exports before they distort a baseline.
+
+    `as_of` is the day up to which exports should have arrived, like 2025-01-31; by default the last day with a sale.
+    """
+    shop = Shop(spark, input_dir, settings, masters_dir)
+    return series.sales_anomalies(attribution.sales_and_events(shop.purchases, shop.offers), as_of)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.functions.dates import sale_day
 from tillscope.operators import series
+from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
 
 TRADING_DAYS_SQL = "SELECT * FROM sales_series WHERE sale_date IN (SELECT sale_date FROM daily_sales)"
@@ -16,26 +17,26 @@ FROM date_spine LEFT JOIN daily_sales USING (sale_date) GROUP BY sale_date
 """
 
 
-def daily_sales(spark: SparkSession, input_dir: str) -> DataFrame:
+def daily_sales(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Units and revenue of each SKU on each day on which it sold."""
-    return series.daily_sales(Shop(spark, input_dir).lines)
+    return series.daily_sales(Shop(spark, input_dir, settings).lines)
 
 
-def daily_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
+def daily_revenue(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The shop's revenue on each day with a sale."""
-    return series.daily_revenue(Shop(spark, input_dir).tagged_lines).select("sale_date", "revenue")
+    return series.daily_revenue(Shop(spark, input_dir, settings).tagged_lines).select("sale_date", "revenue")
 
 
-def daily_promo_count(spark: SparkSession, input_dir: str) -> DataFrame:
+def daily_promo_count(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The number of promotions that sold anything, on each day with a sale."""
-    return series.daily_revenue(Shop(spark, input_dir).tagged_lines).select("sale_date", "numevents")
+    return series.daily_revenue(Shop(spark, input_dir, settings).tagged_lines).select("sale_date", "numevents")
 
 
-def date_spine(spark: SparkSession, input_dir: str) -> DataFrame:
+def date_spine(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every day from the shop's first sale to its last."""
-    return series.date_spine(Shop(spark, input_dir).lines.select(sale_day()))
+    return series.date_spine(Shop(spark, input_dir, settings).lines.select(sale_day()))
 
 
-def fill_daily_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+def fill_daily_gaps(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The shop's units and revenue on every day, with zeros where nothing sold."""
-    return series.fill_daily_gaps(series.daily_sales(Shop(spark, input_dir).lines, keys=[]))
+    return series.fill_daily_gaps(series.daily_sales(Shop(spark, input_dir, settings).lines, keys=[]))

@@ -21,9 +21,7 @@ def _open(shop: Shop, path: str, key: str, initial_rows: Callable[[], DataFrame]
 
 
 def _open_sales_ledger(shop: Shop, folder: str) -> upserts.SalesLedger:
-    lines = _open(shop, f"{folder}/current_lines", "transaction_id", lambda: upserts.with_origin(shop.lines, "export"))
-    amendments = MergeTable(shop.spark, f"{folder}/amended_orders", upserts.ORDER)
-    return upserts.SalesLedger(lines, amendments, shop.staff, shop.settings)
+    return upserts.SalesLedger.open(shop.spark, folder, lambda: shop.lines, shop.staff, shop.settings)
 
 
 def order_export_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None, runs: int = 3) -> DataFrame:

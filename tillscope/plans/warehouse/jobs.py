@@ -2,12 +2,14 @@
 
 import functools
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.incremental.upserts import SalesLedger
 from tillscope.plans.output import concurrently, output_folder, publish
 from tillscope.plans.warehouse.masters import MASTER_TABLES, describe_master, store_masters
-from tillscope.plans.warehouse.reports import REPORTS, describe_report, read_masters
+from tillscope.plans.warehouse.reports import LINES, PIVOT, REFRESHED_REPORTS, REPORTS, describe_report, store_pivot
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
 
@@ -18,6 +20,14 @@ def _chosen(wanted: Sequence[str], known: Collection[str]) -> list[str]:
     return [name for name in known if name in wanted]
 
 
+def _from_masters(shop: Shop, masters_dir: str, needed: Sequence[str]) -> Shop:
+    """The shop as its stored masters show it, once it is clear that none of those `needed` is missing."""
+    stored = replace(shop, masters_dir=masters_dir)
+    for name in needed:
+        stored.masters.read(name)
+    return stored
+
+
 def build_master_tables(
     spark: SparkSession,
     input_dir: str,
@@ -54,9 +64,48 @@ def run_analyses(
     if masters_dir is None:
         masters_dir = output_folder(spark, None)
         store_masters(shop, masters_dir, needed)
-    masters = read_masters(shop, masters_dir, needed)
-    exported = concurrently(spark, lambda name: publish(REPORTS[name].build(shop, masters), folder, name, "csv"), names)
-    return functools.reduce(DataFrame.union, (describe_report(name, report) for name, report in exported.items()))
+    stored = _from_masters(shop, masters_dir, needed)
+
+    def export(name: str) -> DataFrame:
+        report = REPORTS[name]
+        return describe_report(name, publish(report.build(stored), folder, name, "csv"), report.check_column)
+
+    return functools.reduce(DataFrame.union, concurrently(spark, export, names).values())
+
+
+def refresh_stored_reports(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    masters_dir: str | None = None,
+    reports: Sequence[str] = (*REFRESHED_REPORTS, PIVOT),
+    pivot_level: str = "product_line",
+) -> DataFrame:
+    """Merge the follow-up exports into the stored masters, store the reports anew, and give a check total for each.
+
+    Of `input_dir`, the reports read only the catalog and the mailing lists. If it holds no follow-up exports, the
+    masters are taken as earlier merges left them. Without a `masters_dir`, they are built in the working space first.
+    """
+    shop, folder = Shop(spark, input_dir, settings), output_folder(spark, output_dir)
+    names = _chosen(reports, [*REFRESHED_REPORTS, PIVOT])
+    needed = sorted({LINES, *(master for name in set(names) - {PIVOT} for master in REFRESHED_REPORTS[name].masters)})
+    if masters_dir is None:
+        masters_dir = output_folder(spark, None)
+        store_masters(shop, masters_dir, needed)
+    stored = _from_masters(shop, masters_dir, needed)
+    if shop.has("order_reexports"):
+        masters = stored.masters
+        ledger = SalesLedger.open(spark, masters.amendments_folder, lambda: masters.read(LINES), shop.staff, settings)
+        ledger.merge(shop.reexports)
+
+    def refresh(name: str) -> DataFrame:
+        if name == PIVOT:
+            return describe_report(name, store_pivot(stored, pivot_level, folder), "order_count")
+        report = REFRESHED_REPORTS[name]
+        return describe_report(name, publish(report.build(stored), folder, name), report.check_column)
+
+    return functools.reduce(DataFrame.union, concurrently(spark, refresh, names).values())
 
 
 def master_csv_round_trip(

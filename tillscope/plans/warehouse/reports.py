@@ -1,68 +1,87 @@
 """The reports that are made from stored master tables."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillscope.functions.measures import total
-from tillscope.operators import baskets, cross_sell, lift, promotions, series
-from tillscope.operators.customers import transcount_columns
+from tillscope.operators import attribution, baskets, cross_sell, customers, lift, products, series
+from tillscope.plans.output import publish
+from tillscope.scaling.scratch import materialize
 from tillscope.shop import Shop
-from tillscope.sources.schemas import LONG, MASTERS, require_columns, schema_of
-from tillscope.sources.tables import read_master_table
 
-Masters = dict[str, DataFrame]
+LINES, CALENDAR = "transaction_master", "event_master_concise"
 
 
-def read_masters(shop: Shop, folder: str, names: Iterable[str]) -> Masters:
-    """Open stored masters with their declared schemas, failing on any that is missing or lacks a column."""
-    pivoted = schema_of(**dict.fromkeys(transcount_columns(shop.settings.categories).values(), LONG))
-    schemas = MASTERS | {"customer_master": StructType([*MASTERS["customer_master"], *pivoted])}
-    masters = {name: read_master_table(shop.spark, f"{folder}/{name}", schemas[name]) for name in names}
-    for name in masters:
-        # Under a declared schema, a column that the files lack would silently read as null.
-        require_columns(shop.spark.read.parquet(f"{folder}/{name}"), schemas[name].names, name)
-    return masters
+class Report(NamedTuple):
+    """How a report is made, the masters that it reads, and the column whose sum serves as its check total."""
 
+    build: Callable[[Shop], DataFrame]
+    masters: tuple[str, ...]
+    check_column: str
 
-def _promo_master(shop: Shop, masters: Masters) -> DataFrame:
-    offers = promotions.offers_of(masters["event_master_concise"])
-    return lift.promo_master(masters["transaction_master"], offers, shop.settings)
 
+def _promo_master(shop: Shop) -> DataFrame:
+    return lift.promo_master(shop.lines, shop.offers, shop.settings)
 
-def _sales_series(_: Shop, masters: Masters) -> DataFrame:
-    return series.sales_series(masters["sales_and_events"])
 
+def _promo_period_report(shop: Shop) -> DataFrame:
+    return lift.promo_period_report(shop.lines, shop.offers, shop.settings)
 
-def _basket_correlations(shop: Shop, masters: Masters) -> DataFrame:
-    return baskets.basket_correlations(masters["transaction_master"], shop.catalog, shop.settings.hierarchy_level)
 
+def _event_conversions(shop: Shop) -> DataFrame:
+    return attribution.event_conversions(shop.lines, shop.offers_with_lists, shop.audience)
 
-def _gap_opportunities(shop: Shop, masters: Masters) -> DataFrame:
-    rules, lines = _basket_correlations(shop, masters), masters["transaction_master"]
-    return cross_sell.gap_opportunities(rules, lines, shop.catalog, masters["customer_master"], shop.settings)
 
+def _stored_sales_series(shop: Shop) -> DataFrame:
+    return series.sales_series(shop.masters.read("sales_and_events"))
 
-class Report(NamedTuple):
-    """How a report is made, the masters that it reads, and the column whose sum serves as its check total."""
 
-    build: Callable[[Shop, Masters], DataFrame]
-    masters: tuple[str, ...]
-    check_column: str
+def _basket_correlations(shop: Shop) -> DataFrame:
+    return baskets.basket_correlations(shop.lines, shop.catalog, shop.settings.hierarchy_level)
 
 
+def _gap_opportunities(shop: Shop) -> DataFrame:
+    owners = cross_sell.customer_groups(shop.lines, shop.catalog, shop.settings.hierarchy_level)
+    return cross_sell.gap_opportunities(_basket_correlations(shop), owners, shop.customers, shop.settings)
+
+
+def _customer_sales_stats(shop: Shop) -> DataFrame:
+    return customers.customer_sales_stats(shop.lines, shop.catalog)
+
+
+# What the nightly batch exports.
 REPORTS = {
-    "promo_master": Report(_promo_master, ("transaction_master", "event_master_concise"), "during_daily_rev"),
-    "sales_series": Report(_sales_series, ("sales_and_events",), "revenue"),
-    "basket_correlations": Report(_basket_correlations, ("transaction_master",), "confidence"),
-    "gap_opportunities": Report(_gap_opportunities, ("transaction_master", "customer_master"), "confidence"),
+    "promo_master": Report(_promo_master, (LINES, CALENDAR), "during_daily_rev"),
+    "sales_series": Report(_stored_sales_series, ("sales_and_events",), "revenue"),
+    "basket_correlations": Report(_basket_correlations, (LINES,), "confidence"),
+    "gap_opportunities": Report(_gap_opportunities, (LINES, "customer_master"), "confidence"),
 }
 
+# What is brought up to date after follow-up exports, besides the pivot of `store_pivot`.
+REFRESHED_REPORTS = {
+    "sales_and_events": Report(lambda shop: shop.tagged_lines, (LINES, CALENDAR), "numevents"),
+    "event_conversions": Report(_event_conversions, (LINES, CALENDAR), "sku_qty"),
+    "promo_master": REPORTS["promo_master"],
+    "promo_period_report": Report(_promo_period_report, (LINES, CALENDAR), "sku_revenue"),
+    "sales_series": Report(lambda shop: series.sales_series(shop.tagged_lines), (LINES, CALENDAR), "revenue"),
+    "basket_correlations": REPORTS["basket_correlations"],
+    "customer_sales_stats": Report(_customer_sales_stats, (LINES,), "tot_trans_count"),
+}
+PIVOT = "customer_line_pivot"
+
+
+def store_pivot(shop: Shop, level: str, output_dir: str | None) -> DataFrame:
+    """Store each customer's orders with a column for every group of `level` that sold, and return the cells as rows."""
+    counts = materialize(customers.group_order_counts(shop.purchases, shop.catalog, level))
+    columns = customers.transcount_columns(products.discover_groups(counts, level))
+    wide = publish(customers.orders_by_group(counts, level, columns), output_dir, PIVOT)
+    return customers.pivot_cells(wide, level, columns)
+
 
-def describe_report(name: str, report: DataFrame) -> DataFrame:
+def describe_report(name: str, report: DataFrame, check_column: str) -> DataFrame:
     """One row with a report's number of records and its check total."""
-    check_total = total(REPORTS[name].check_column).alias("check_total")
+    check_total = total(check_column).cast("double").alias("check_total")
     return report.agg(F.lit(name).alias("report_name"), F.count("*").alias("row_count"), check_total)

@@ -5,22 +5,35 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillscope.operators import attribution, customers, products, promotions, transactions
+from tillscope.operators.customer_orders import CustomerOrders
 from tillscope.operators.staff import StaffRules
 from tillscope.scaling.scratch import materialize_as_table
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.sources import files
 from tillscope.sources.inputs import input_path, read_input
+from tillscope.sources.masters import MasterFolder
+from tillscope.sources.schemas import LONG, MASTERS, schema_of
+
+PLAN_SHEETS = ("promo_sheet", "promo_products", "audience_sheet")
 
 
 @dataclass
 class Shop:
-    """The tables in an input folder. Each is opened, and checked for its required columns, when first used."""
+    """The tables in an input folder. Each is opened, and checked for its required columns, when first used.
+
+    Attributes:
+        masters_dir: Take the lines, offers and customers from the masters stored there, and not from the raw inputs.
+        plan_dir: Where the three sheets of the promotion plan are, if not in `input_dir`.
+    """
 
     spark: SparkSession
     input_dir: str
     settings: Settings = DEFAULTS
+    masters_dir: str | None = None
+    plan_dir: str | None = None
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def read(self, name: str) -> DataFrame:
@@ -29,14 +42,21 @@ class Shop:
             if self._is_derived(name):
                 self._opened[name] = materialize_as_table(products.as_catalog(self.products))
             else:
-                self._opened[name] = read_input(self.spark, self.input_dir, name)
+                self._opened[name] = read_input(self.spark, self._folder_of(name), name, self.settings)
         return self._opened[name]
 
     def stamp(self, names: Iterable[str]) -> str:
         """A text that changes whenever the settings or one of the named inputs do."""
-        paths = (input_path(self.spark, self.input_dir, name) for name in names if not self._is_derived(name))
+        paths = (input_path(self.spark, self._folder_of(name), name) for name in names if not self._is_derived(name))
         return "|".join([repr(self.settings), *(files.stamp(self.spark, path) for path in paths)])
 
+    def has(self, name: str) -> bool:
+        """Whether an optional input, which is always Parquet, is there."""
+        return files.exists(self.spark, f"{self.input_dir}/{name}.parquet")
+
+    def _folder_of(self, name: str) -> str:
+        return self.plan_dir if self.plan_dir and name in PLAN_SHEETS else self.input_dir
+
     def _is_derived(self, name: str) -> bool:
         return name == "product_catalog" and self.settings.keyword_catalog
 
@@ -75,14 +95,23 @@ class Shop:
         """The mailing lists, one per column."""
         return self.read("audience_sheet")
 
+    @property
+    def masters(self) -> MasterFolder | None:
+        """The stored masters to start from, if any."""
+        return MasterFolder(self.spark, self.masters_dir, self.settings) if self.masters_dir else None
+
     @cached_property
     def lines(self) -> DataFrame:
         """The transaction master."""
+        if self.masters:
+            return self.masters.current_lines()
         return transactions.transaction_master(self.export, self.staff, self.settings)
 
     @cached_property
     def purchases(self) -> DataFrame:
         """The rows of the transaction master without prices or header fields, which are much cheaper to get."""
+        if self.masters:
+            return self.lines
         return transactions.customer_purchases(self.export, self.staff, self.settings)
 
     @cached_property
@@ -92,8 +121,11 @@ class Shop:
 
     @cached_property
     def customers(self) -> DataFrame:
-        """The customer master."""
-        return customers.customer_master(self.export, self.purchases, self.catalog, self.settings)
+        """The customer master. From stored masters, it has just the statistics and the billing province."""
+        if self.masters:
+            pivoted = schema_of(**dict.fromkeys(customers.transcount_columns(self.settings.categories).values(), LONG))
+            return self.masters.read("customer_master", StructType([*MASTERS["customer_master"], *pivoted]))
+        return CustomerOrders(self.export, self.catalog, self.staff, self.settings).customer_master()
 
     @cached_property
     def audience(self) -> DataFrame:
@@ -108,6 +140,8 @@ class Shop:
     @cached_property
     def offers(self) -> DataFrame:
         """One row per usable row of the promotion sheet and SKU that it covers."""
+        if self.masters:
+            return promotions.offers_of(self.masters.read("event_master_concise"))
         scheduled = promotions.scheduled_promos(self.promo_sheet, self.settings)
         return promotions.attach_promo_products(scheduled, self.scope)
 
