@@ -104,15 +104,13 @@ def reaches(spans: Column) -> Column:
     return running(spans["end"], F.greatest)
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """The text with its sorted spans replaced. Overlapping spans are replaced as one, like the first of them."""
-
+def _masked(text: Column, spans: Column) -> Column:
     def rebuild(points: Column, reach: Column) -> Column:
         def with_following_text(span: Column, n: Column) -> Column:
             stop = F.coalesce(F.get(spans, n + 1)["start"] * UTF_32_BYTES, F.length(points))
             start = reach[n + 1] * UTF_32_BYTES
             # The decoder takes the first byte order mark away, so it is given one that is not the text's own.
-            following = F.concat(F.lit("﻿".encode("utf-32-be")), F.substring(points, start + 1, stop - start))
+            following = F.concat(F.lit("\ufeff".encode("utf-32-be")), F.substring(points, start + 1, stop - start))
             replacement = F.when(span["start"] >= reach[n], span["replacement"])
             return F.concat_ws("", replacement, F.decode(following, "UTF-32"))
 
@@ -121,3 +119,8 @@ def masked(text: Column, spans: Column) -> Column:
     # In UTF-8, finding a code point means reading all the text before it. In UTF-32 it is a multiplication.
     rebuilt = let(F.encode(text, "UTF-32"), lambda points: let(reaches(spans), lambda reach: rebuild(points, reach)))
     return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
+
+
+def masked(text: Column, spans: Column) -> Column:
+    """The text with its sorted spans replaced. Overlapping spans are replaced as one, like the first of them."""
+    return let(spans, lambda found: _masked(text, found))

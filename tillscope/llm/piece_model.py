@@ -11,7 +11,7 @@ NO_MERGE = np.int32(np.iinfo(np.int32).max)
 # Stands for a control id among decoded bytes. It is never part of valid UTF-8, so it also ends any run of bytes.
 CONTROL_BYTE = b"\xff"
 # Changed by any normalisation rule of the library's, and by trimming or collapsing spaces.
-NORMALISATION_PROBE = " Aﬁ  ｂ\té "
+NORMALISATION_PROBE = " Aﬁ  ｂ\te\u0301 "
 CODE_POINTS = 0x110000
 
 
@@ -92,7 +92,7 @@ class PieceModel:
         for spelling, number in pieces.items():
             surfaces[number] = spelling.replace(SPACE_MARK, " ").encode()
         for byte, number in enumerate(self.byte_ids):
-            surfaces[number] = bytes([byte]).replace(CONTROL_BYTE, "�".encode())
+            surfaces[number] = bytes([byte]).replace(CONTROL_BYTE, "\ufffd".encode())
         self.surfaces = pa.array(surfaces, pa.binary())
         self.has_space = np.array([spelling.startswith(SPACE_MARK) for spelling in spellings])
 

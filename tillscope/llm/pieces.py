@@ -120,7 +120,7 @@ def _as_text(data: bytes) -> str:
         return data.decode()
     except UnicodeDecodeError:
         control = CONTROL_BYTE.decode(errors="surrogateescape")
-        return ESCAPED_BYTE.sub("�", data.decode(errors="surrogateescape").replace(control, ""))
+        return ESCAPED_BYTE.sub("\ufffd", data.decode(errors="surrogateescape").replace(control, ""))
 
 
 def decode_lists(model: PieceModel, lists: pa.ListArray) -> pa.Array:

@@ -5,6 +5,7 @@ text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding).
 """
 
 import os
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,11 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def sql_of(name: str) -> str:
+    """The DuckDB query, kept beside this module, that states the result of the function with this name."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def packed_tokens(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -119,15 +125,15 @@ def duplicate_groups(spark: SparkSession, input_dir: str, shingle_words: int = 3
     return near_duplicates.near_duplicate_groups(docs, MinHash(shingle_words, min_percent))
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, input_dir: str) -> SubwordClassifier:
-    """The classifier for `docs`, learned from those of the folder's labels that are not held out."""
-    return toxicity.fit_toxicity(docs, read_table(spark, input_dir, "labels").where(~toxicity.is_held_out()))
+def toxicity_model(spark: SparkSession, input_dir: str) -> SubwordClassifier:
+    """The classifier learned from the folder's documents, with those of its labels that are not held out."""
+    labels = read_table(spark, input_dir, "labels").where(~toxicity.is_held_out())
+    return toxicity.fit_toxicity(read_table(spark, input_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document for toxicity, and say which ones are held out from training so as to test the scores."""
-    docs = read_table(spark, input_dir, "documents")
-    scored = toxicity.score_toxicity(docs, toxicity_model(spark, docs, input_dir))
+    scored = toxicity.score_toxicity(read_table(spark, input_dir, "documents"), toxicity_model(spark, input_dir))
     return scored.select("doc_id", toxicity.is_held_out().alias("held_out"), "score", "predicted")
 
 

@@ -9,17 +9,10 @@ from urllib.parse import quote, urlsplit
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import SparkSession
 
 BUFFER_BYTES = 1024 * 1024
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """`path` in full, with the file system on which Spark would look for it, so that tasks find the same place."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
-
-
 def part_name(number: int, suffix: str) -> str:
     """The name for the running task's `number`th file. Names sort in the order of the rows."""
     return f"part-{TaskContext.get().partitionId():08d}-{number:05d}{suffix}"

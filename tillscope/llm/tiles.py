@@ -42,7 +42,7 @@ class Comparison(NamedTuple):
     check_of: Callable[[Sequence[np.ndarray]], Check]
 
 
-def _assign_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
+def assign_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     """Each member of a group with several sides, once for each tile that it is in."""
     sides = members.groupBy("group", "side").agg(F.sum(F.greatest("bytes", F.lit(MEMBER_BYTES))).alias("bytes"))
     groups = sides.groupBy("group").agg(F.sum("bytes").alias("total"), F.max(F.struct("bytes", "side")).alias("main"))
@@ -109,6 +109,6 @@ def links_across(members: DataFrame, comparison: Comparison, block_bytes: int =
         while found := list(islice(links, LINKS_PER_BATCH)):
             yield pa.record_batch(list(np.array(found, np.int64).T), ["group", "node", "other"])
 
-    loaded = skew_join(comparison.payloads, lookup_table(_assign_tiles(members, block_bytes)), "node")
+    loaded = skew_join(comparison.payloads, lookup_table(assign_tiles(members, block_bytes)), "node")
     tiles = spread(loaded, *TILE).sortWithinPartitions(*TILE).withColumn("version", F.xxhash64("payload"))
     return tiles.mapInArrow(compare, "group long, node long, other long")

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from tillscope.llm import pfor
 from tillscope.llm.arrays import as_binaries, as_lists, offsets_of, run_starts
 from tillscope.llm.expressions import integer_id, text_of
-from tillscope.llm.task_files import new_file, open_file, part_name, qualified
+from tillscope.llm.task_files import new_file, open_file, part_name
 from tillscope.llm.tasks import sliced
 from tillscope.llm.token_ids import TextEncoder
 from tillscope.scaling.joins import shuffle_partitions
+from tillscope.sources.files import qualified
 
 MAGIC = b"PFORIDS1"
 FOOTER = "<qq8s"
@@ -115,7 +116,8 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([{"file": name, **figures}])
 
     texts = docs.select(integer_id(), text_of().alias("text"))
-    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # The start of the text lets the rows of one id, such as null, be divided too.
+    in_order = texts.repartitionByRange("doc_id", F.substring("text", 1, 32)).sortWithinPartitions("doc_id", "text")
     in_order.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
 
 

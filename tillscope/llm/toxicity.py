@@ -20,7 +20,8 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+    """The `doc_id`, `text` and `toxic` to train on, within the bounds that `fit_toxicity` describes."""
     draw = [F.xxhash64("doc_id"), "doc_id"]
     usable = labels.select(integer_id(), F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     drawn = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(*draw).limit(max_rows)
@@ -56,7 +57,7 @@ def fit_toxicity(
         max_rows: At most this many labels are drawn, by a hash of their id.
         max_bytes: Whole texts are taken in that order up to this size, passing over any above a sixteenth of it.
     """
-    sample = _labelled_sample(docs, labels, max_rows, max_bytes)
+    sample = labelled_sample(docs, labels, max_rows, max_bytes)
     sample = sample.take(_one_of_each_kind(sample["text"].combine_chunks()))
     return subwords.train(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
 

@@ -23,9 +23,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillscope.llm import warc_format
 from tillscope.llm.expressions import integer_id, text_of
-from tillscope.llm.task_files import new_file, open_file, part_name, qualified
+from tillscope.llm.task_files import new_file, open_file, part_name
 from tillscope.llm.tasks import SLICE_SIZE, computed, sliced
 from tillscope.scaling.joins import lookup_table, shuffle_partitions, skew_join
+from tillscope.sources.files import qualified
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7F]")
