@@ -90,7 +90,8 @@ def test_odd_rows_on_both_sides(spark):
     long, long_item = prose(1, 100_000), prose(2, 1500)
     clean = [*ODD_TEXTS, "same", "same", long]
     leaky = [f"{long} {ITEMS[0]}", ITEMS[1], ITEMS[1], planted(5, " ".join(long_item.split()[700:740]))]
-    docs = with_extras(documents(spark, clean + leaky, [None] * 15), "leaks", "text_key", "item_id", "weight")
+    leaky.append("buy " * 41 + ITEMS[0] + " buy" * 40)
+    docs = with_extras(documents(spark, clean + leaky, [None] * 16), "leaks", "text_key", "item_id", "weight")
     benchmark = with_extras(benchmark_of(spark, [*ODD_TEXTS[:5], "same", *ITEMS[:2], ITEMS[1], long_item]), "doc_id")
     assert drop_contaminated(docs, benchmark.union(benchmark)).collect() == docs.collect()[: len(clean)]
 

@@ -1,6 +1,7 @@
 """Latent semantic retrieval: TF-IDF passages, their randomised SVD (Halko et al., 2011), and cosine search in it.
 
 A passage is a window of 32 words, and one starts every 16 words. The stretch between two starts is called a stride.
+A word counts once per stride, so that a run of repeats cannot drown out the words beside it.
 """
 
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from tillscope.llm.words import plain_words
 
 STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
-# Words are hashed onto terms. Term 0 fills up the last passage of a text and has no weight.
+# Words are hashed onto terms. Term 0 has no weight; it stands for repeats and fills up the last passage of a text.
 TERMS = 2**20
 OVERSAMPLING = 10
 PASSAGES_AT_ONCE = 256
@@ -49,8 +50,9 @@ class Passages:
         first_rows = offsets_of(counts + (counts > 0))
         terms = np.zeros(first_rows[-1] * STRIDE, np.int32)
         terms[ranges(first_rows[:-1] * STRIDE, words.lengths)] = terms_of(hashes)
+        strides = np.sort(terms.reshape(-1, STRIDE), axis=1)
         places = ranges(first_rows[:-1], counts), owners_of(counts), ranges(0, counts) * STRIDE
-        return cls(hashes, words.offsets, terms.reshape(-1, STRIDE), *places)
+        return cls(hashes, words.offsets, strides * run_starts(strides), *places)
 
     def words_of(self, text: int) -> np.ndarray:
         """The word hashes of one text."""
