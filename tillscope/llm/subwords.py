@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillscope.llm.arrays import code_points, owners_of, scramble
+from tillscope.llm.tasks import slices_of
 from tillscope.llm.words import plain_words
 
 GRAM_SIZES = range(3, 7)
@@ -24,6 +25,7 @@ BLANK_GRAMS = 250
 # When n-grams are first sized up, each starts with this many neutral sightings, and no text gives more words than this.
 NEUTRAL_SIGHTINGS = 50
 WORDS_PER_WITNESS = 300
+TRAINING_SLICE_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -62,10 +64,10 @@ class Bags:
         places = np.zeros(BUCKETS, np.int32)
         places[buckets] = np.arange(1, len(buckets) + 1)
         grams = places[self.grams]
-        gram_words = self.gram_words[grams > 0]
-        used = np.bincount(gram_words, minlength=self.n_words)[self.text_words] > 0
-        cells = self.texts[used], self.text_words[used], self.shares[used]
-        return Bags(self.n_texts, self.n_words, *cells, gram_words, grams[grams > 0] - 1)
+        words, gram_words = np.unique(self.gram_words[grams > 0], return_inverse=True)
+        used = np.isin(self.text_words, words)
+        cells = self.texts[used], np.searchsorted(words, self.text_words[used]), self.shares[used]
+        return Bags(self.n_texts, len(words), *cells, gram_words, grams[grams > 0] - 1)
 
     def mean(self, per_gram: np.ndarray, shares: np.ndarray) -> np.ndarray:
         """For each text, the mean of a number that each n-gram has."""
@@ -122,11 +124,15 @@ class Adam:
             array -= rate * mean / (np.sqrt(square) + 1e-12)
 
 
-def _evidence(bags: Bags, labels: np.ndarray) -> np.ndarray:
+def _evidence(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     """For each bucket, by how much a sighting raises the log odds of class 1, shrunk toward 0 where there are few."""
-    votes = np.minimum(1, WORDS_PER_WITNESS / np.bincount(bags.texts)[bags.texts])
-    ones, zeros = bags.spread(labels, votes, BUCKETS), bags.spread(1 - labels, votes, BUCKETS)
-    share = (ones.sum() + 1) / (ones.sum() + zeros.sum() + 2)
+    ones, zeros = np.zeros((2, BUCKETS), np.float32)
+    for rows in slices_of(texts, TRAINING_SLICE_BYTES):
+        bags = Bags.of(texts[rows])
+        votes = np.minimum(1, WORDS_PER_WITNESS / np.bincount(bags.texts)[bags.texts])
+        ones += bags.spread(labels[rows], votes, BUCKETS)
+        zeros += bags.spread(1 - labels[rows], votes, BUCKETS)
+    share = (float(ones.sum()) + 1) / (float(ones.sum() + zeros.sum()) + 2)
     neutral = min(NEUTRAL_SIGHTINGS, 1 + len(labels) / 4)
     return np.log((ones / share + neutral) / (zeros / (1 - share) + neutral))
 
@@ -146,10 +152,9 @@ def train(
     `min_evidence`, and learns the faster the more it does. Each epoch also hides a share `word_dropout` of every
     text's words, so that milder texts than those at hand are recognised.
     """
-    bags = Bags.of(texts)
-    evidence = _evidence(bags, labels)
+    evidence = _evidence(texts, labels)
     buckets = np.flatnonzero(evidence > min_evidence)
-    bags = bags.restricted_to(buckets)
+    parts = [(rows, Bags.of(texts[rows]).restricted_to(buckets)) for rows in slices_of(texts, TRAINING_SLICE_BYTES)]
 
     random, wanted = np.random.default_rng(0), np.eye(2)[labels]
     vectors, weights = np.zeros((len(buckets), dimensions)), random.normal(scale=0.7, size=(dimensions, 2))
@@ -157,8 +162,11 @@ def train(
     vector_rates = 10 * (evidence[buckets, None] / evidence[buckets].max(initial=min_evidence)) ** 3
     optimiser = Adam([vectors, weights, model.biases], [vector_rates, 0.025, 0.025])
     for _ in range(epochs):
-        shares = bags.shares * (random.random(len(bags.shares)) >= word_dropout)
-        errors = (model.probabilities(bags, shares) - wanted) / max(len(labels), 1)
-        per_gram = np.column_stack([bags.spread(column, shares, len(buckets)) for column in errors.T])
-        optimiser.step(per_gram @ weights.T, vectors.T @ per_gram, errors.sum(axis=0))
+        per_gram, per_class = np.zeros((len(buckets), 2)), np.zeros(2)
+        for rows, bags in parts:
+            shares = bags.shares * (random.random(len(bags.shares)) >= word_dropout)
+            errors = (model.probabilities(bags, shares) - wanted[rows]) / len(labels)
+            per_gram += np.column_stack([bags.spread(column, shares, len(buckets)) for column in errors.T])
+            per_class += errors.sum(axis=0)
+        optimiser.step(per_gram @ weights.T, vectors.T @ per_gram, per_class)
     return model

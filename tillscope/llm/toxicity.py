@@ -58,8 +58,9 @@ def fit_toxicity(
         max_bytes: Whole texts are taken in that order up to this size, passing over any above a sixteenth of it.
     """
     sample = labelled_sample(docs, labels, max_rows, max_bytes)
-    sample = sample.take(_one_of_each_kind(sample["text"].combine_chunks()))
-    return subwords.train(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
+    texts = sample["text"].combine_chunks()
+    varied = _one_of_each_kind(texts)
+    return subwords.train(texts.take(varied), sample["toxic"].to_numpy()[varied])
 
 
 def toxicity_score(model: SubwordClassifier) -> Column:
