@@ -104,6 +104,15 @@ def test_odd_rows_keep_their_columns(spark):
     assert_same_rows(cleaned, [(None, text, *["extra"] * 5, None if text is None else len(text)) for text in wanted])
 
 
+def test_numbers_that_run_into_each_other_are_masked_too(spark):
+    cases = {
+        "10.0.0.17 4111111111111111": "[IP] [NUMBER]",
+        "+1 (555) 010-0199 4111111111111112": "[NUMBER] 4111111111111112",
+        "+1 (555) 010-0199, 4111111111111111": "[PHONE], [CARD]",
+    }
+    assert_same_rows(sanitise(documents(spark, list(cases))), enumerate(cases.values()))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert sanitise(documents(spark, [])).collect() == []
 
@@ -115,5 +124,5 @@ def test_sample_documents_keep_their_base_spans_without_python(spark):
     for document in sample_rows("documents", "sf0.01"):
         row, base = found[document["doc_id"]], plain_spans(document["text"])
         assert list(row[1:6]) == [*map(base.count, PLAIN_RULES), sha256(base.encode()).hexdigest()]
-        assert ",".join(span for span in row.spans.split(",") if not span.startswith("term")) == base
-        assert base or not row.spans
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith(("term", "number"))) == base
+        assert base or "term" not in row.spans

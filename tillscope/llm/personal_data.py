@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillscope.llm.expressions import let, running
 
 SPANS = "array<struct<start int, rank int, end int, kind string, value string, replacement string>>"
-KINDS = ("email", "ip", "card", "phone", "term")
+KINDS = ("email", "ip", "card", "phone", "number", "term")
 # The lookbehinds and possessive quantifiers change no match. They keep Java's matcher from trying a long run of
 # letters or digits again at each of its characters, and from recursing once per digit.
 PATTERNS = {
@@ -22,6 +22,9 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# A card or phone number that stands right beside other digits, which the patterns above take in as well.
+LONE_CARD = r"[0-9](?<![0-9][0-9])[0-9]{11,18}(?![0-9])"
+LEADING_PHONE = r"\+[0-9](?:[\x20().-]*+[0-9]){8,14}(?![0-9])"
 IN_EVERY_MATCH = "[0-9@]"
 UTF_32_BYTES = 4
 
@@ -87,6 +90,12 @@ def personal_spans(text: Column) -> Column:
     return F.when(text.rlike(IN_EVERY_MATCH), F.sort_array(F.concat(*map(checked, PATTERNS)))).otherwise(no_spans())
 
 
+def run_on_numbers(text: Column) -> Column:
+    """Spans of the kind `number` for cards and phones that are valid once their neighbouring digits are left out."""
+    cards = F.filter(matches(text, LONE_CARD, "number"), lambda span: _is_card(span["value"]))
+    return F.when(text.rlike("[0-9]"), F.concat(cards, matches(text, LEADING_PHONE, "number"))).otherwise(no_spans())
+
+
 def entity_of(span: Column) -> Column:
     """What a span names, whatever its case and separators."""
     value = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"]))
