@@ -5,7 +5,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_extras
@@ -87,7 +86,7 @@ def test_full_files_roll_over_and_any_range_can_be_read(spark, tmp_path):
 def test_an_empty_table_is_stored_and_a_finished_folder_is_not_overwritten(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), WORD_TOKENIZER, 1)
     assert read_token_files(spark, str(tmp_path)).count() == 0
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         write_token_files(documents(spark, ["a"]), str(tmp_path), WORD_TOKENIZER, 1)
 
 

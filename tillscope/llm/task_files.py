@@ -9,10 +9,20 @@ from urllib.parse import quote, urlsplit
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
+from pyspark.sql import SparkSession
+
+from tillscope.sources import files
 
 BUFFER_BYTES = 1024 * 1024
 
 
+def empty_folder(spark: SparkSession, folder: str) -> str:
+    """`folder` in full, so that tasks find the same place as Spark. It is refused if it holds anything."""
+    if files.children(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    return files.qualified(spark, folder)
+
+
 def part_name(number: int, suffix: str) -> str:
     """The name for the running task's `number`th file. Names sort in the order of the rows."""
     return f"part-{TaskContext.get().partitionId():08d}-{number:05d}{suffix}"

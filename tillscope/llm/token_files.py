@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillscope.llm import pfor
 from tillscope.llm.arrays import as_binaries, as_lists, offsets_of, run_starts
 from tillscope.llm.expressions import integer_id, text_of
-from tillscope.llm.task_files import new_file, open_file, part_name
+from tillscope.llm.task_files import empty_folder, new_file, open_file, part_name
 from tillscope.llm.tasks import sliced
 from tillscope.llm.token_ids import TextEncoder
 from tillscope.scaling.joins import shuffle_partitions
@@ -97,7 +97,7 @@ def write_token_files(
 
     A null or empty text is stored as the end id alone. Every row is stored, repeated or not: null ids come first, and
     rows with the same id are ordered by text. Other columns are ignored. An empty table gives an empty manifest, and
-    a folder that already has a manifest is refused.
+    a folder that is not empty is refused.
 
     Args:
         tokenizer_path: A JSON file of the `tokenizers` library.
@@ -105,7 +105,7 @@ def write_token_files(
         file_tokens: A task starts another file once this many ids are in the current one.
     """
     encode = TextEncoder(docs.sparkSession, tokenizer_path, end_id)
-    folder = qualified(docs.sparkSession, folder)
+    folder = empty_folder(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = ((batch["doc_id"], encode(batch["text"])) for batch in sliced(batches, "text"))

@@ -23,10 +23,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillscope.llm import warc_format
 from tillscope.llm.expressions import integer_id, text_of
-from tillscope.llm.task_files import new_file, open_file, part_name
+from tillscope.llm.task_files import empty_folder, new_file, open_file, part_name
 from tillscope.llm.tasks import SLICE_SIZE, computed, sliced
 from tillscope.scaling.joins import lookup_table, shuffle_partitions, skew_join
-from tillscope.sources.files import qualified
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7F]")
@@ -95,7 +94,7 @@ def write_archives(
 
     The payload is the html in UTF-8, and empty for null. A null or empty url is written as `about:blank`, spaces and
     control characters in a url are percent-encoded, and a null page id is left out. Rows that are equal in all three
-    columns give equal records; other columns are ignored. A folder that already has a manifest is refused.
+    columns give equal records; other columns are ignored. A folder that is not empty is refused.
 
     Args:
         revisit_bytes: Of pages with equal payloads of at least this size, only that with the largest id is stored as a
@@ -104,7 +103,7 @@ def write_archives(
         chunk_bytes: The size of the HTTP chunks.
         file_bytes: A task starts another file once the current one has this size, even between two segments.
     """
-    folder = qualified(pages.sparkSession, folder)
+    folder = empty_folder(pages.sparkSession, folder)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
