@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.arrays import run_starts
+from tillscope.scaling.joins import shuffle_partitions
 
 # Spark sizes its batches in rows, and the working arrays for a text are many times as large as the text.
 SLICE_SIZE = 2 * 1024 * 1024
 SUM_BLOCK_VALUES = 16 * 1024
+# In a large job, a block's partial sums are first added up in groups, one for every so many shuffle partitions.
+PARTITIONS_PER_SUM = 128
 
 
 def slices_of(column: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
@@ -69,7 +72,10 @@ def summed(
                 sums[block] = sums.get(block, 0) + np.frombuffer(values.as_buffer())
         return (as_row(block, values) for block, values in sums.items())
 
-    blocks = table.mapInArrow(add_rows, schema).repartition("block").mapInArrow(add_blocks, schema)
+    blocks = table.mapInArrow(add_rows, schema)
+    if (groups := shuffle_partitions(table) // PARTITIONS_PER_SUM) > 1:
+        blocks = blocks.repartition("block", F.pmod(F.xxhash64("values"), groups)).mapInArrow(add_blocks, schema)
+    blocks = blocks.repartition("block").mapInArrow(add_blocks, schema)
     total = np.zeros(shape)
     for block, values in blocks.collect():
         total.ravel()[block * SUM_BLOCK_VALUES : (block + 1) * SUM_BLOCK_VALUES] = np.frombuffer(values)
