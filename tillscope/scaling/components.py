@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillscope.scaling.joins import skew_join
 from tillscope.scaling.scratch import materialize_as_table, materialize_measured
 
+LINKS_PER_TASK = 100_000
+
 
 def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
     """Add the `lowest` node that one end of each link points to, which is null if it points to none."""
@@ -40,7 +42,9 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     links = edges.select(F.greatest(source, target).alias("high"), F.least(source, target).alias("low"))
     links = links.where(F.col("high") != F.col("low")).distinct()
     links, progress = materialize_measured(links, materialize_as_table, moved=F.count("*"))
+    # A pass has eight stages, and a graph is often tiny beside the table that it came from.
+    tasks = progress["moved"] // LINKS_PER_TASK + 1
     while progress["moved"]:
-        closer = _small_star(_large_star(links))
+        closer = _small_star(_large_star(links.coalesce(tasks))).coalesce(tasks)
         links, progress = materialize_measured(closer, materialize_as_table, moved=F.count_if("moved"))
     return links.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component")).distinct()
