@@ -26,6 +26,9 @@ LAYOUTS = {
     "named": f"<div id=topMenu>{NOISE}</div><div><h1>Title</h1>{BODY}</div><div class='comments'>{NOISE * 30}</div>",
     "nameless": f"<div>{LINKS}</div><div>{NOISE}</div><div><h1>Title</h1>{BODY}</div><div>{COMMENTS}</div>",
     "title outside the body": f"<div>{NOISE}</div><div><h1>Title</h1><div>{BODY}</div></div><div>{NOISE}</div>",
+    "in parts": f"<div><h1>Title</h1><div class=k7><p>{FIRST}</div><div class=k7><p>{SECOND}<p>End.</div></div>{NOISE}",
+    "with a lead": f"<p>{NOISE}<div><h1>Title</h1><p>{FIRST}<div class=post-body><p>{SECOND}<p>End.</div></div>",
+    "short": f"<div id=content><h2>Title</h2>{BODY}</div><div><p>{NOISE * 15}</div>",
     "table": f"<table><tr><td>{LINKS}<td>Title<br>{FIRST}<br>{SECOND}<br>End.<tr><td>{NOISE}</table>",
     "paragraphs as divs": f"<div>{NOISE}</div><div><h1>Title</h1>{BODY.replace('p>', 'div>')}</div><div>{NOISE}</div>",
     "interrupted": f"<article><header><h1>Title</h1></header><p>{FIRST}<div class='ad-slot'><p>{NOISE}</div>{LINKS}"

@@ -18,18 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.expressions import text_of
-from tillscope.llm.html_tokens import BLOCKS, Element, Token, tokenise
+from tillscope.llm.html_tokens import BLOCKS, STORY_WORDS, Element, Token, tokenise
 from tillscope.llm.tasks import computed, sliced
 
 Kind = tuple[str, str]
 
 # What to expect of each place until labelled pages say otherwise, and how many tokens that expectation is worth.
 # The first two are in and beside a declared article; the others in and beside a body of text that was only guessed.
-PRIOR_SHARES = {"article": 0.98, "outside": 0.02, "trunk": 0.95, "side": 0.1}
+PRIOR_SHARES = {"article": 0.98, "outside": 0.01, "trunk": 0.95, "side": 0.03}
 PRIOR_TOKENS = 20
 # What the words directly in a container count for its parent, where each paragraph may be a container of its own.
 PARENT_CREDIT = 0.6
-TITLE_BONUS = 4
+BONUS = 4
+CONTENT_WORDS = STORY_WORDS | {"body", "content", "main"}
 NAMED_TAGS = frozenset(prefix + name for name in BLOCKS | {"a", "img", "furniture"} for prefix in ("", "/"))
 BLOCK_ENDS = frozenset(prefix + name for name in BLOCKS | {"furniture"} for prefix in ("", "/"))
 
@@ -57,8 +58,11 @@ def _declared_trunk(tokens: list[Token]) -> Element | None:
     return max(+words, key=lambda article: (article in titled, words[article]), default=None)
 
 
-def _guessed_trunk(tokens: list[Token]) -> Element | None:
-    """The container with most words outside links, favouring one with a title."""
+def _guessed_trunk(tokens: list[Token]) -> list[Element]:
+    """The container with most words outside links, favouring one with a title or a telling name.
+
+    If it has no title, it may be just one part of the article, and comes with its siblings of the same class.
+    """
     words, titled = Counter(), set()
     for token in tokens:
         container = token.element.container
@@ -68,36 +72,37 @@ def _guessed_trunk(tokens: list[Token]) -> Element | None:
             words[container] += token.words
             if token.element.block == container.name and container.parent:
                 words[container.parent.container] += PARENT_CREDIT * token.words
-    return max(words, key=lambda element: words[element] * (TITLE_BONUS if element in titled else 1), default=None)
+
+    def promise(container: Element) -> float:
+        return words[container] * BONUS ** ((container in titled) + bool(CONTENT_WORDS & container.hints))
+
+    best = max(words, key=promise, default=None)
+    if best is None or best in titled or not best.hints:
+        return [best] if best else []
+    return [part for part in words if part.parent is best.parent and part.hints == best.hints]
 
 
-def _span_of(trunk: Element | None, tokens: list[Token]) -> range:
-    """The places of the tokens between the element's own start and end tags."""
-    descendants = range(trunk.number, trunk.last_descendant + 1) if trunk else ()
-    places = [
-        place
-        for place, token in enumerate(tokens)
-        if token.element.number in descendants and (token.element is not trunk or token.tag.lstrip("/") != trunk.name)
-    ]
+def _span_of(parts: list[Element], tokens: list[Token]) -> range:
+    """The places of the tokens from the first to the last word in the elements, which are in page order."""
+    numbers = range(parts[0].number, parts[-1].last_descendant + 1) if parts else ()
+    places = [place for place, token in enumerate(tokens) if token.words and token.element.number in numbers]
     return range(places[0], places[-1] + 1) if places else range(0)
 
 
 def _with_title(span: range, tokens: list[Token]) -> range:
-    """If the span has no title, extend it back over one that stands right before it."""
-    start = span.start
-    if not any(token.tag == "h1" for token in tokens[span.start : span.stop]):
-        for place in reversed(range(span.start)):
-            if tokens[place].words:
-                if tokens[place].element.block != "h1":
-                    break
-                start = place
-    return range(start, span.stop)
+    """If the span has no title, extend it back to the last one, unless words from elsewhere stand in between."""
+    titles = [place for place, token in enumerate(tokens[: span.stop]) if token.tag == "h1"]
+    if titles and titles[-1] < span.start:
+        title, *lead = tokens[titles[-1] : span.start]
+        if all(token.element.container is title.element.container for token in lead if token.words):
+            return range(titles[-1], span.stop)
+    return span
 
 
 def _kinds(tokens: list[Token], trust_markup: bool = True) -> list[Kind]:
     """The (place, name) of each token. Without `trust_markup`, the page is read as if it declared no article."""
     if trust_markup and (declared := _declared_trunk(tokens)):
-        span, inner, outer = _span_of(declared, tokens), "article", "outside"
+        span, inner, outer = _span_of([declared], tokens), "article", "outside"
     else:
         span, inner, outer = _with_title(_span_of(_guessed_trunk(tokens), tokens), tokens), "trunk", "side"
     kinds = []

@@ -45,11 +45,12 @@ MENU_LINKS, MENU_LINK_SHARE = 3, 0.8
 class Element:
     """One element, numbered in page order, with the `block`, layout `container` and `article` that it is or lies in.
 
-    Once the page is read, its counts and `has_title` and `has_article` include its descendants.
+    `hints` are the words of its class, id and role. Once the page is read, its counts, `has_title` and
+    `has_article` include its descendants.
     """
 
     def __init__(self, number: int, name: str, parent: "Element | None", attributes: str = ""):
-        hints = _hints(attributes) if attributes else set()
+        hints = self.hints = _hints(attributes) if attributes else set()
         self.number, self.last_descendant, self.name, self.parent = number, number, name, parent
         self.has_title = name in ("h1", "main")
         self.has_article = name in ("article", "main") or "role=main" in hints or "role=article" in hints

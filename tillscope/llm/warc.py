@@ -6,7 +6,6 @@ response in the whole block is then freed of its chunked framing. Records in one
 """
 
 import gzip
-import hashlib
 import io
 import re
 import uuid
