@@ -25,7 +25,7 @@ BLANK_GRAMS = 250
 # When n-grams are first sized up, each starts with this many neutral sightings, and no text gives more words than this.
 NEUTRAL_SIGHTINGS = 50
 WORDS_PER_WITNESS = 300
-TRAINING_SLICE_BYTES = 1024 * 1024
+TRAINING_SLICE_BYTES = 512 * 1024
 
 
 @dataclass(frozen=True)
@@ -142,15 +142,15 @@ def train(
     labels: np.ndarray,
     dimensions: int = 8,
     epochs: int = 100,
-    word_dropout: float = 0.3,
+    faintest: float = 0.2,
     min_evidence: float = 0.5,
 ) -> SubwordClassifier:
     """Fit vectors and softmax to labels 0 and 1, by cross-entropy. The result depends on nothing but the input.
 
     Class 1 is taken to show in a few words of a text that is otherwise ordinary. With a vector for every n-gram, the
     ordinary words would simply be memorised. So an n-gram gets one only if it raises the log odds of class 1 by
-    `min_evidence`, and learns the faster the more it does. Each epoch also hides a share `word_dropout` of every
-    text's words, so that milder texts than those at hand are recognised.
+    `min_evidence`, and learns the faster the more it does. Each epoch also fades every word of a text at random, down
+    to `faintest` of its weight, so that milder texts than those at hand are recognised.
     """
     evidence = _evidence(texts, labels)
     buckets = np.flatnonzero(evidence > min_evidence)
@@ -164,7 +164,7 @@ def train(
     for _ in range(epochs):
         per_gram, per_class = np.zeros((len(buckets), 2)), np.zeros(2)
         for rows, bags in parts:
-            shares = bags.shares * (random.random(len(bags.shares)) >= word_dropout)
+            shares = bags.shares * random.uniform(faintest, 1, len(bags.shares))
             errors = (model.probabilities(bags, shares) - wanted[rows]) / len(labels)
             per_gram += np.column_stack([bags.spread(column, shares, len(buckets)) for column in errors.T])
             per_class += errors.sum(axis=0)
