@@ -23,7 +23,7 @@ from tillscope.llm.tasks import computed
 LONG_WORD = 1024
 # Words are merged in groups of about this many symbols, whose arrays stay in the processor's cache.
 GROUP_SYMBOLS = 128 * 1024
-ENCODE_BYTES = 4 * 1024 * 1024
+ENCODE_BYTES = 1536 * 1024
 ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 MERGED_AWAY = -1
 

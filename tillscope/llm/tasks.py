@@ -1,12 +1,14 @@
 """Running NumPy and Arrow code inside Spark tasks, in bounded memory."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.llm.arrays import run_starts
@@ -14,11 +16,24 @@ from tillscope.scaling.joins import shuffle_partitions
 
 # Spark sizes its batches in rows, and the working arrays for a text are many times as large as the text.
 SLICE_SIZE = 2 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SUM_BLOCK_VALUES = 16 * 1024
 # In a large job, a block's partial sums are first added up in groups, one for every so many shuffle partitions.
 PARTITIONS_PER_SUM = 128
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time. By default, each side holds tens of them for a task."""
+    spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_SIZE)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python workers outlive their tasks, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices_of(column: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Runs of rows that hold about `size` bytes or list elements. A longer row is never cut."""
     measure = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
@@ -29,7 +44,8 @@ def slices_of(column: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that hold about `size` bytes of `column`."""
-    return (batch[rows] for batch in batches for rows in slices_of(batch[column], size))
+    yield from (batch[rows] for batch in batches for rows in slices_of(batch[column], size))
+    release_memory()
 
 
 def computed(column: Column, compute: Callable[[pa.Array], pa.Array], returns: str, size: int = SLICE_SIZE) -> Column:
@@ -39,6 +55,7 @@ def computed(column: Column, compute: Callable[[pa.Array], pa.Array], returns: s
         for batch in batches:
             for rows in slices_of(batch, size):
                 yield compute(batch[rows])
+        release_memory()
 
     return F.arrow_udf(run, returns)(column)
 

@@ -9,10 +9,10 @@ from tillscope.llm import subwords
 from tillscope.llm.expressions import integer_id, text_of
 from tillscope.llm.minhash import MinHash
 from tillscope.llm.subwords import SubwordClassifier
-from tillscope.llm.tasks import computed, slices_of
+from tillscope.llm.tasks import computed, release_memory, slices_of
 
 THRESHOLD = 0.7
-SCORE_BYTES = 4 * 1024 * 1024
+SCORE_BYTES = 1024 * 1024
 
 
 def is_held_out() -> Column:
@@ -20,7 +20,7 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.RecordBatch:
     """The `doc_id`, `text` and `toxic` to train on, within the bounds that `fit_toxicity` describes."""
     draw = [F.xxhash64("doc_id"), "doc_id"]
     usable = labels.select(integer_id(), F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
@@ -36,12 +36,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
         .where(F.col("bytes_so_far") <= max_bytes)
     )
     sample = texts.join(F.broadcast(fitting), "doc_id").select("doc_id", "text", "toxic").toArrow()
+    sample = pa.record_batch([column.combine_chunks() for column in sample.columns], sample.column_names)
     return sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
 def _one_of_each_kind(texts: pa.Array) -> np.ndarray:
     """The first row for each lowest shingle hash. A group of near copies would otherwise teach its own rare words."""
-    sets = (shingles for rows in slices_of(texts) for shingles in MinHash().shingle_sets(texts[rows]))
+    sets = (shingles for rows in slices_of(texts, SCORE_BYTES) for shingles in MinHash().shingle_sets(texts[rows]))
     return np.unique(np.fromiter((shingles[:1].sum() for shingles in sets), np.uint64), return_index=True)[1]
 
 
@@ -58,9 +59,9 @@ def fit_toxicity(
         max_bytes: Whole texts are taken in that order up to this size, passing over any above a sixteenth of it.
     """
     sample = labelled_sample(docs, labels, max_rows, max_bytes)
-    texts = sample["text"].combine_chunks()
-    varied = _one_of_each_kind(texts)
-    return subwords.train(texts.take(varied), sample["toxic"].to_numpy()[varied])
+    sample = sample.take(_one_of_each_kind(sample["text"]))
+    release_memory()
+    return subwords.train(sample["text"], sample["toxic"].to_numpy())
 
 
 def toxicity_score(model: SubwordClassifier) -> Column:
