@@ -16,15 +16,30 @@ from tillscope.scaling.joins import shuffle_partitions
 
 # Spark sizes its batches in rows, and the working arrays for a text are many times as large as the text.
 SLICE_SIZE = 2 * 1024 * 1024
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2 * SLICE_SIZE,
+    "spark.sql.parquet.columnarReaderBatchSize": 512,
+}
 SUM_BLOCK_VALUES = 16 * 1024
 # In a large job, a block's partial sums are first added up in groups, one for every so many shuffle partitions.
 PARTITIONS_PER_SUM = 128
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Have the session send Python a few megabytes at a time. By default, each side holds tens of them for a task."""
-    spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_SIZE)
+    """Have the session read texts, and send them to Python, a few megabytes at a time instead of tens of them."""
+    for setting, value in SMALL_BATCHES.items():
+        spark.conf.set(setting, value)
+
+
+def shrink_executor_heaps(spark: SparkSession) -> None:
+    """Ask the executors' JVMs for a full collection, which hands their unused heap back to the system.
+
+    A heap that grew for joins stays claimed, and the Python workers of the next job share the container with it. There
+    is one task for each core. No result depends on every executor being reached.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    collection = F.java_method(F.lit("java.lang.System"), F.lit("gc"))
+    spark.range(cores, numPartitions=cores).select(collection).write.format("noop").mode("append").save()
 
 
 def release_memory() -> None:
