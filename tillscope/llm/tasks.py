@@ -3,6 +3,7 @@
 import ctypes
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -31,6 +32,17 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, value)
 
 
+@contextmanager
+def batch_sizes_restored(spark: SparkSession) -> Iterator[None]:
+    """Undo `use_small_batches` on leaving, so that later jobs on narrow tables get their large batches back."""
+    before = {setting: spark.conf.get(setting) for setting in SMALL_BATCHES}
+    try:
+        yield
+    finally:
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
+
+
 def shrink_executor_heaps(spark: SparkSession) -> None:
     """Ask the executors' JVMs for a full collection, which hands their unused heap back to the system.
 
