@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,29 +78,39 @@ def sku_daily_sales(lines: DataFrame) -> DataFrame:
 def category_revenue_rollup(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Orders, units, gross, shipping cost and revenue by month, category and SKU, with subtotals.
 
-    `grain` tells a subtotal's nulls from those of undated lines and unknown SKUs.
+    `grain` tells a subtotal's nulls from those of undated lines and unknown SKUs. One pass sums the amounts per month
+    and SKU, and gives each order its distinct such places, which calendar and catalog bound. An order counts at its
+    first place in each group, so order counts add up like amounts, and all subtotals come from the SKU rows.
     """
-    grain = (
-        F.when(F.grouping("sku") == 0, "sku")
-        .when(F.grouping("hier1_type") == 0, "category")
-        .when(F.grouping("sale_month") == 0, "month")
-        .otherwise("total")
-    )
-    levels = ["sale_month", "hier1_type", "sku"]
-    measures = {
-        "orders": F.count_distinct("transaction_id"),
-        "units": total("sku_qty"),
-        "gross": total("line_gross"),
-        "shipping_cost": total("sku_shipping_cost"),
-        "revenue": total("sku_revenue"),
-    }
-    return (
+    levels, grains = ["sale_month", "hier1_type", "sku"], ["total", "month", "category", "sku"]
+    amounts = {"units": "sku_qty", "gross": "gross", "shipping_cost": "sku_shipping_cost", "revenue": "sku_revenue"}
+
+    def is_first_in_group(depth: int) -> Column:
+        previous = F.get("places", F.col("n") - 1)
+        changes = (~F.col("place")[level].eqNullSafe(previous[level]) for level in levels[:depth])
+        return F.col("is_order") & reduce(or_, changes, F.col("n") == 0)
+
+    counts = {f"{grain}_orders": F.count_if(is_first_in_group(depth)) for depth, grain in enumerate(grains)}
+    measures = counts | {name: total(name, ~F.col("is_order")) for name in amounts}
+    per_sku = (
         lines.join(catalog.select("sku", "hier1_type"), "sku", "left")
-        .withColumns({"sale_month": sale_month(), "line_gross": line_gross()})
-        .rollup(*levels)
-        .agg(grain.alias("grain"), *(measure.alias(name) for name, measure in measures.items()))
-        .select("grain", *levels, *measures)
+        .withColumns({"sale_month": sale_month(), "gross": line_gross()})
+        .withColumn("place", F.struct(*levels))
+        .groupingSets([levels, ["transaction_id"]], *levels, "transaction_id")
+        .agg(
+            (F.grouping("transaction_id") == 0).alias("is_order"),
+            F.sort_array(F.collect_set("place")).alias("places"),
+            *(total(column).alias(name) for name, column in amounts.items()),
+        )
+        .select("is_order", "places", *amounts, F.posexplode("places").alias("n", "place"))
+        .groupBy(*(F.col("place")[level].alias(level) for level in levels))
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
+    depth = len(levels) - F.bit_count(F.grouping_id())
+    columns = {"grain": F.lit(grains)[depth], "orders": F.array(*map(total, counts))[depth]}
+    columns |= {name: total(name) for name in amounts}
+    report = per_sku.rollup(*levels).agg(*(column.alias(name) for name, column in columns.items()))
+    return report.select("grain", *levels, "orders", *amounts)
 
 
 def count_deviation(count: Column, expected: Column) -> Column:
