@@ -72,7 +72,8 @@ def village():
 
 def test_terms_that_make_an_entity_certain_are_generalised_or_removed(spark):
     texts = village()
-    wanted = [f"{word} [REDACTED] of kar*, oboe: [EMAIL]" for word in ("ka", "lo", "mi")] + ["ka Zunder [EMAIL]"] * 5
+    wanted = [f"{word} [REDACTED] of kar*, oboe: [EMAIL]" for word in ("ka", "lo", "mi")]
+    wanted += ["ka [REDACTED] [EMAIL]"] * 5
     assert_same_rows(sanitise(documents(spark, texts)), enumerate(wanted + texts[8:]))
 
 
@@ -81,15 +82,41 @@ def test_a_stricter_threshold_reaches_texts_without_the_entity(spark):
     assert "oboe" not in cleaned[8] and cleaned[8].startswith("an ") and cleaned[9] == village()[9]
 
 
+def test_a_name_beside_an_address_in_one_text_is_masked_and_a_far_rare_word_is_not(spark):
+    filler = prose(0, 60)
+    texts = [f"Wimbrel {filler} Quixby qb@mail.example", f"10.9.8.7 Zunder {filler} Snipe", filler]
+    wanted = [f"Wimbrel {filler} [REDACTED] [EMAIL]", f"[IP] [REDACTED] {filler} Snipe", filler]
+    assert_same_rows(sanitise(documents(spark, texts)), enumerate(wanted))
+
+
+def test_a_name_short_of_certainty_is_marked_only_in_texts_with_personal_data(spark, tmp_path):
+    texts = ["Quixby ka qb@mail.example", "Quixby ka", *(f"ka {prose(seed, 10)}" for seed in range(60))]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.personal_data_spans(spark, str(tmp_path)).collect()
+    assert {row.doc_id: row.spans for row in found if row.spans} == {0: "term:0:6,email:10:25"}
+
+
+def test_a_word_that_runs_into_an_address_shows_none_of_it(spark):
+    texts = ["équixby@mail.example", "équipe"]
+    assert_same_rows(sanitise(documents(spark, texts)), enumerate(["[EMAIL]", "équipe"]))
+
+
 def test_disclosure_equals_a_plain_count(spark):
     texts = [f"{prose(seed, 25)} topic{seed % 9} u{seed % 6 if seed < 30 else seed}@x.example" for seed in range(90)]
     words = [set(re.findall(r"\w+", text)) for text in texts]
     entities = [text.split()[-1] for text in texts]
     with_term, with_entity = Counter(word for some in words for word in some), Counter(entities)
+    near = {
+        (word[0], entity)
+        for text, entity in zip(texts, entities)
+        for word in re.finditer(r"\w+", text)
+        if word.start() >= text.index(entity) - 80
+    }
     wanted = {}
     for (term, entity), together in Counter((w, e) for some, e in zip(words, entities) for w in some).items():
         bits = math.log2(together * 90 / with_term[term] / with_entity[entity])
-        if together >= 2 and bits >= math.log2(90 / with_entity[entity]) / 1.5 and together * bits > math.log2(45):
+        is_tied = (term, entity) in near or together >= 2 and together * bits > math.log2(45)
+        if is_tied and bits >= math.log2(90 / with_entity[entity]) / 1.5:
             wanted[term] = max(bits, wanted.get(term, 0))
     found = revealing_terms(documents(spark, texts), strictness=1.5)
     assert len(wanted) > 6 and {row.term: row.bits for row in found.collect()} == pytest.approx(wanted)
@@ -126,3 +153,4 @@ def test_sample_documents_keep_their_base_spans_without_python(spark):
         assert list(row[1:6]) == [*map(base.count, PLAIN_RULES), sha256(base.encode()).hexdigest()]
         assert ",".join(span for span in row.spans.split(",") if not span.startswith(("term", "number"))) == base
         assert base or "term" not in row.spans
+    assert any("term" in row.spans for row in found.values())

@@ -109,7 +109,8 @@ def balanced_shards(spark: SparkSession, input_dir: str, shards: int = 24) -> Da
 
 def personal_data_spans(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each document's personal data by kind, and list its spans with those of the terms that give it away."""
-    found = sanitisation.with_spans(read_table(spark, input_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
+    found = sanitisation.with_spans(docs, strictness=sanitisation.CORPUS_STRICTNESS, everywhere=False)
     found = found.withColumn("base", F.filter("spans", lambda span: span["kind"].isin(*personal_data.PATTERNS)))
     counts = (
         (F.size("base") - F.size(F.array_remove("base.kind", kind))).cast("long").alias(f"n_{kind}")
