@@ -77,6 +77,23 @@ def test_copies_and_paraphrases_are_caught_and_fragments_are_not(spark, rules):
     assert not any(found[number] for number in range(300, len(texts)))
 
 
+def test_every_shortest_quote_and_short_item_is_caught(spark):
+    long_items = [prose(2000 + number, 60) for number in range(96)]
+    short_items = [prose(3000 + number, 5 + number % 2) for number in range(96)]
+    quotes = [" ".join(item.split()[number % 48 :][:13]) for number, item in enumerate(long_items)]
+    texts = [planted(seed, passage) for seed, passage in enumerate(quotes + short_items)]
+    found = leaked_items(documents(spark, texts), benchmark_of(spark, long_items + short_items))
+    assert [number for number in range(len(texts)) if number not in found[number]] == []
+
+
+def test_a_tiny_item_counts_word_for_word_unless_chance_explains_it(spark):
+    items = ["q1 q2 q3 q4", "q5 q6 q7", "q8 q9", "ka lo", "q0"]
+    texts = [planted(seed, passage) for seed, passage in enumerate([*items, "q1 q2 ka q3 q4", "q9 q8"])]
+    docs = documents(spark, texts + [prose(seed, 200) for seed in range(40)])
+    found = leaked_items(docs, benchmark_of(spark, items))
+    assert {doc_id: leaked for doc_id, leaked in found.items() if leaked} == {0: [0], 1: [1], 2: [2]}
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = [f"q{number}" for number in range(24)]
     loose = " ".join(word if number % 5 < 3 else "other" for number, word in enumerate(question))

@@ -74,8 +74,8 @@ def terms_of(word_hashes: np.ndarray) -> np.ndarray:
     return np.maximum(word_hashes & (TERMS - 1), 1).astype(np.int32)
 
 
-def inverse_frequencies(texts: DataFrame) -> np.ndarray:
-    """Each term's IDF, which is above 0, over all passages of all the table's `text`."""
+def passage_counts(texts: DataFrame) -> np.ndarray:
+    """In how many passages of all the table's `text` each term occurs. Term 0 has the number of all passages."""
 
     def count(passages_with: np.ndarray, batch: pa.RecordBatch) -> None:
         for part in sliced([batch], "text"):
@@ -83,10 +83,19 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
             np.add.at(passages_with, terms[run_starts(terms) & (terms > 0)], 1.0)
             passages_with[0] += len(terms)
 
-    counts = summed(texts.select("text"), count, (TERMS,))
+    return summed(texts.select("text"), count, (TERMS,))
+
+
+def idf_of(counts: np.ndarray) -> np.ndarray:
+    """Each term's IDF, which is above 0, from its `passage_counts`."""
     return np.append(0, np.log((counts[0] + 2) / (counts[1:] + 1))).astype(np.float32)
 
 
+def inverse_frequencies(texts: DataFrame) -> np.ndarray:
+    """Each term's IDF over all passages of all the table's `text`."""
+    return idf_of(passage_counts(texts))
+
+
 def _rows_of_terms(vocabulary: np.ndarray) -> np.ndarray:
     """Each term's place in a sorted vocabulary that begins with term 0, and 0 for terms outside it."""
     rows = np.zeros(TERMS, np.int32)
