@@ -1,9 +1,10 @@
 """Window functions over keys that may be too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.scaling.joins import shuffle_partitions
@@ -20,6 +21,48 @@ def one_task_per_slice(sliced: DataFrame) -> DataFrame:
     return sliced.repartitionById(shuffle_partitions(sliced), "slice")
 
 
+class Running(NamedTuple):
+    """An aggregate of `value` over a key's rows so far. Nulls are skipped.
+
+    Attributes:
+        over_rows: The aggregate over an ordered frame.
+        of_slice: The same over unordered rows, given their position.
+        combine: Joins the result for the earlier slices to that within the row's own.
+        inclusive: Whether the row itself counts.
+    """
+
+    value: Column
+    over_rows: Callable[[Column], Column]
+    of_slice: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+    inclusive: bool
+
+    @classmethod
+    def total(cls, value: Column, inclusive: bool = True) -> "Running":
+        """The sum, which is 0 before there is any value."""
+
+        def add(earlier: Column, own: Column) -> Column:
+            return F.coalesce(earlier, F.lit(0)) + F.coalesce(own, F.lit(0))
+
+        return cls(value, F.sum, lambda _: F.sum(value), add, inclusive)
+
+    @classmethod
+    def maximum(cls, value: Column, inclusive: bool = True) -> "Running":
+        """The greatest value."""
+        return cls(value, F.max, lambda _: F.max(value), F.greatest, inclusive)
+
+    @classmethod
+    def latest(cls, value: Column, inclusive: bool = True) -> "Running":
+        """The last value, carried forward over the rows that have none."""
+        return cls(
+            value,
+            lambda values: F.last(values, ignorenulls=True),
+            lambda position: F.max_by(value, F.when(value.isNotNull(), position)),
+            lambda earlier, own: F.coalesce(own, earlier),
+            inclusive,
+        )
+
+
 @dataclass(frozen=True)
 class SlicedWindow:
     """`Window.partitionBy(keys).orderBy(order)`, without sending all the rows of a key to the same task.
@@ -36,31 +79,34 @@ class SlicedWindow:
         """Add the `slice` column that the other methods need."""
         return materialize(in_slices(table, *self.keys, *self.order))
 
+    def running(self, sliced: DataFrame, **wanted: Running) -> DataFrame:
+        """Add running aggregates under the given names, all in one scan."""
+        across = Window.partitionBy(*self.keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+        within = Window.partitionBy(*self.keys, "slice").orderBy(*self.order)
+        summaries = sliced.groupBy(*self.keys, "slice").agg(
+            *(scan.of_slice(F.struct(*self.order)).alias(name) for name, scan in wanted.items())
+        )
+        carried = F.struct(*(scan.over_rows(F.col(name)).over(across).alias(name) for name, scan in wanted.items()))
+        # Only one key can reach across each cut, so at most one row per slice is broadcast.
+        crossing = summaries.select(
+            *self.keys, "slice", F.when(F.count("*").over(across) > 0, carried).alias("carried")
+        ).where(F.col("carried").isNotNull())
+        started = one_task_per_slice(sliced).join(F.broadcast(crossing), [*self.keys, "slice"], "left")
+
+        def so_far(name: str, scan: Running) -> Column:
+            frame = within.rowsBetween(Window.unboundedPreceding, Window.currentRow if scan.inclusive else -1)
+            return scan.combine(F.col("carried")[name], scan.over_rows(scan.value).over(frame))
+
+        return started.withColumns({name: so_far(name, scan) for name, scan in wanted.items()}).drop("carried")
+
     def lag(self, sliced: DataFrame, column: str, name: str) -> DataFrame:
         """Add the previous row's value of a column that holds no nulls; it is null on a key's first row."""
-        last_values = self._summarize(sliced, F.max_by(column, F.struct(*self.order)))
-        started = self._carry_over(sliced, last_values, F.lag("summary").over(self._across_slices()))
-        previous = F.coalesce(F.lag(column).over(self._within_slice()), "carried")
-        return started.withColumn(name, previous).drop("carried")
+        return self.running(sliced, **{name: Running.latest(F.col(column), inclusive=False)})
 
     def running_total(self, sliced: DataFrame, column: str, name: str) -> DataFrame:
         """Add the sum of a column over the key's rows up to and including each row."""
-        earlier_slices = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        slice_totals = self._summarize(sliced, F.sum(column))
-        started = self._carry_over(sliced, slice_totals, F.sum("summary").over(earlier_slices))
-        so_far = F.sum(column).over(self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return started.withColumn(name, so_far + F.coalesce("carried", F.lit(0))).drop("carried")
+        return self.running(sliced, **{name: Running.total(F.col(column))})
 
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "slice").orderBy(*self.order)
-
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy("slice")
-
-    def _summarize(self, sliced: DataFrame, summary: Column) -> DataFrame:
-        return sliced.groupBy(*self.keys, "slice").agg(summary.alias("summary"))
-
-    def _carry_over(self, sliced: DataFrame, summaries: DataFrame, carried: Column) -> DataFrame:
-        # Only one key can reach across each cut, so at most one row per slice is broadcast.
-        crossing = summaries.select(*self.keys, "slice", carried.alias("carried")).where(F.col("carried").isNotNull())
-        return one_task_per_slice(sliced).join(F.broadcast(crossing), [*self.keys, "slice"], "left")
+    def numbered(self, table: DataFrame, name: str) -> DataFrame:
+        """Cut a table, and number the rows of each key from 0."""
+        return self.running(self.cut(table), **{name: Running.total(F.lit(1), inclusive=False)}).drop("slice")
