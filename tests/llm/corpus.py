@@ -61,8 +61,9 @@ def sample_rows(name: str, size: str = "sf0.001") -> list[dict]:
     return pq.read_table(f"{data_dir(size)}/{name}.parquet").to_pylist()
 
 
-def stated_rows(query: str, table: str, folder: str) -> list[tuple]:
-    """The result of the SQL that states a query, over the one table of the folder that it reads."""
+def stated_rows(query: str, tables: str, folder: str) -> list[tuple]:
+    """The result of the SQL that states a query, over the folder's `tables`, whose names are set apart by spaces."""
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for table in tables.split():
+            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         return connection.execute(sql_of(query)).fetchall()

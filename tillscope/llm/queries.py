@@ -1,10 +1,11 @@
 """Each corpus operator applied to a folder of tables, with a compact result that can be compared between runs.
 
-The tables are Parquet files or folders: `documents` (doc_id, text), `labels` (doc_id, toxic), `benchmark` (item_id,
-text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding).
+The tables are Parquet files or folders: `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, toxic),
+`benchmark` (item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding).
 """
 
 import os
+from collections.abc import Sequence
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from tillscope.llm import (
     decontamination,
     html_extraction,
+    lexical_search,
+    mixing,
     near_duplicates,
     personal_data,
     pieces,
@@ -24,6 +27,7 @@ from tillscope.llm import (
     warc,
 )
 from tillscope.llm.expressions import text_of
+from tillscope.llm.manifest import Manifest, fold_proof
 from tillscope.llm.minhash import MinHash
 from tillscope.llm.piece_model import PieceModel
 from tillscope.llm.subwords import SubwordClassifier
@@ -146,3 +150,26 @@ def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
     shares = (F.coalesce(clearest[name], F.lit(0.0)).alias(name) for name in ("lcs_share", "answer_share"))
     verdict = (F.size("leaks") > 0).alias("contaminated"), F.size("leaks").alias("n_items")
     return found.select("doc_id", *verdict, clearest["item_id"].alias("item_id"), *shares)
+
+
+def source_mix(
+    spark: SparkSession, input_dir: str, weights: Sequence[float] = (5, 2, 1), max_copies: int = 3
+) -> DataFrame:
+    """Plan a mix as large as the corpus, in which the sources take `weights` in turn, and give each document's part."""
+    docs = read_table(spark, input_dir, "documents")
+    return mixing.plan_mix(docs, mixing.cycled_weights(docs, weights), max_copies=max_copies).drop("row_key")
+
+
+def benchmark_matches(spark: SparkSession, input_dir: str, k: int = 50) -> DataFrame:
+    """Rank all documents by BM25 for each benchmark item, and give the `k` best."""
+    docs, items = (read_table(spark, input_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.rank_documents(docs, items, k)
+
+
+def audited_documents(docs: DataFrame, copy: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Store the manifest of `docs`, and say for each of them whether its row in a `copy` still leads to the root."""
+    audit = Manifest.write(docs, output_dir).audit(copy)
+    reached = F.coalesce("changed_root", fold_proof(F.col("leaf"), F.col("sides"), F.col("siblings")))
+    proof_sha256 = F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256")
+    checked = audit.select("doc_id", "leaf", "subroot", "root", proof_sha256, reached.alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
