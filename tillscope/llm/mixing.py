@@ -23,9 +23,9 @@ from tillscope.scaling.ordering import SlicedWindow
 from tillscope.scaling.scratch import materialize_as_table, materialize_measured
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_ROWS = 32_768
+BLOCK_ROWS = 2048
 # A block leaves one in this many of its rows open, so that the blocks above it can still balance long documents.
-BLOCKS_PER_POOL = 128
+BLOCKS_PER_POOL = 16
 MIN_LEFT_OPEN = 4
 
 
