@@ -1,6 +1,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.llm.corpus import stated_rows, table_of, with_extras
 from tests.support import assert_same_rows, data_dir
@@ -43,13 +44,27 @@ def test_both_bounds_spare_nearly_all_full_products():
 
 def test_odd_embeddings(spark):
     usable = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [0.5]), (2, []), (3, [-1.0, 2.0, 9.0])]
-    unusable = [(4, None), (5, [1.0, None]), (6, [float("nan")]), (7, [float("-inf")]), (8, [1e30]), (None, [1.0])]
+    unusable = [(4, None), (5, [1.0, None]), (6, [float("nan")]), (7, [float("-inf")]), (None, [1.0])]
     embeddings = spark.createDataFrame(usable + unusable, "vec_id long, embedding array<float>")
     vectors = with_extras(quantise(with_extras(embeddings, "vector")), "cell", "score", "rank", "other")
     wanted = {0: [256, -1], 1: [128], 2: [], 3: [-256, 512, 2304]}
     assert_same_rows(top_inner_products(vectors, vectors, 5), brute_force(wanted, wanted, 5))
 
 
+def test_vast_vectors_take_part_and_only_a_returned_score_can_overflow(spark):
+    def search(query, *candidates, k=1):
+        vectors = quantise(spark.createDataFrame(enumerate([query, *candidates]), "vec_id long, embedding array<float>"))
+        return top_inner_products(vectors.where("vec_id = 0"), vectors, k).collect()
+
+    assert_same_rows(search([1.0, 0.0], [2.0, 0.0], [2e7, 0.0]), [(0, 1, 2, 256 * 256 * 20_000_000)])
+    opposed = [1e9, 1e9], [-1e9, 0.0], [1e9, -1e9]
+    assert_same_rows(search(*opposed), [(0, 1, 2, 0)])
+    with pytest.raises(SparkRuntimeException, match="score of 0 and 1 does not fit"):
+        search(*opposed, k=2)
+    with pytest.raises(SparkRuntimeException, match="smaller scale"):
+        search([1.0], [1e30])
+
+
 def test_no_queries_no_candidates_and_a_lone_vector(spark):
     none, one = vector_table(spark, {}), vector_table(spark, {0: [1]})
     for asked, candidates in [(none, one), (one, none), (one, one)]:

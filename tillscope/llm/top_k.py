@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillscope.llm.arrays import places_in_runs, run_starts, scramble
@@ -29,19 +29,25 @@ CANDIDATES_AT_ONCE = 2048
 PRODUCT_VALUES = 1024 * 1024
 # Bounds are raised by this share of the two lengths' product, which is far more than rounding can take from them.
 SLACK = 1e-9
+# Stands, with its sign, for any score of this size or more.
+OVERFLOW = 2**63 - 1
 RESULT = "query_id long, vec_id long, score long"
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Each `vec_id` with the integer `vector` floor(scale * x) of its `embedding`.
 
-    An embedding that is null, or holds a null or non-finite component, is left out. So is one whose square would not
-    fit a 64-bit score.
+    An embedding that is null, or holds a null or non-finite component, is left out. A finite component that does not
+    fit 64 bits once it is scaled is an error.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-    vector = F.transform(scaled, lambda x: F.floor(x))
-    return embeddings.where(square < 2.0**63).select(integer_id("vec_id"), vector.alias("vector"))
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        too_large = F.raise_error(f"An embedding's component times {scale} does not fit 64 bits: use a smaller scale")
+        return F.when((F.abs(scaled) >= 2.0**63) & (F.abs(x) < math.inf), too_large).otherwise(F.floor(scaled))
+
+    finite = embeddings.where(F.forall("embedding", lambda x: F.abs(x) < math.inf))
+    return finite.select(integer_id("vec_id"), F.transform("embedding", whole).alias("vector"))
 
 
 def _as_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
@@ -83,7 +89,12 @@ class CandidateBlock:
     def _products(self, queries: np.ndarray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
         self.full_products += len(rows)
         parts = np.array_split(np.arange(len(rows)), len(rows) * queries.shape[1] // PRODUCT_VALUES + 1)
-        return np.concatenate([np.einsum("ij,ij->i", queries[rows[at]], self._vectors[places[at]]) for at in parts])
+        scores = np.concatenate([np.einsum("ij,ij->i", queries[rows[at]], self._vectors[places[at]]) for at in parts])
+        # Products that may have wrapped around are taken again in Python's own integers.
+        vast = np.flatnonzero(np.linalg.norm(queries, axis=1)[rows] * self._lengths[places] > OVERFLOW / 2)
+        exact = (queries[rows[vast]].astype(object) * self._vectors[places[vast]].astype(object)).sum(axis=1)
+        scores[vast] = exact.clip(-OVERFLOW, OVERFLOW)
+        return scores
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, skip_own_id: bool) -> np.ndarray:
         """Three rows: query ids, the ids of their best candidates, and the scores."""
@@ -129,7 +140,8 @@ def top_inner_products(
 
     Both tables have a `vec_id` and an integer `vector`; other columns are ignored. Ties go to the smaller id, and a
     shorter vector is filled up with zeros. Rows with a null id, vector or component take no part. An id that repeats
-    counts once, with the greatest of its vectors. If either table is empty, so is the result.
+    counts once, with the greatest of its vectors. If either table is empty, so is the result. Vectors may be of any
+    size, but it is an error if one of the scores that are returned does not fit 64 bits.
 
     Args:
         skip_own_id: Leave out the candidate that has the query's id.
@@ -166,4 +178,6 @@ def top_inner_products(
     candidate_cells = in_cells(candidates, candidate_blocks, 1, query_blocks, candidate_blocks)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     found = query_cells.cogroup(candidate_cells).applyInArrow(search, RESULT)
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    overflow = F.raise_error(F.format_string("The score of %d and %d does not fit 64 bits", "query_id", "vec_id"))
+    return best.withColumn("score", F.when(F.abs("score") == OVERFLOW, overflow).otherwise(F.col("score")))
