@@ -1,4 +1,6 @@
+import random
 from hashlib import sha256
+from string import ascii_letters
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -37,6 +39,14 @@ def test_words_on_both_sides_of_the_length_for_the_heap():
     assert pieces.encode_texts(MODEL, pa.array(texts)).to_pylist() == LIBRARY.encode(texts, add_eos=True)
 
 
+def test_long_texts_without_spaces_are_merged_together(monkeypatch):
+    monkeypatch.delattr(pieces, "_merge_long_word")
+    chance = random.Random(0)
+    alphabets = ["的一是不了人我在有他这中大来上国个到说们为。", "これはですのにをカタナ日本語、", "กขคงจนมยรลวอาเ", ascii_letters]
+    texts = ["".join(chance.choices(alphabet, k=100_000)) for alphabet in alphabets]
+    assert pieces.encode_texts(MODEL, pa.array(texts)).to_pylist() == LIBRARY.encode(texts, add_eos=True)
+
+
 def test_odd_rows_round_trip(spark):
     texts = [*ODD_TEXTS, "same", "same", prose(1, 100_000)]
     docs = with_extras(documents(spark, texts, [None] * len(texts)), "ids", "decoded", "note")

@@ -1,5 +1,6 @@
 """The vocabulary of a SentencePiece BPE model, as lookup tables for whole arrays of symbols."""
 
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -55,6 +56,7 @@ class PieceModel:
     Attributes:
         symbols: The id of each code point that is a piece, and `unknown_id` for the others.
         merges: For two pieces that spell a longer one, its id.
+        neighbours: 1 for two characters that stand side by side in some piece, and otherwise 0.
         ranks: For each id, the place of its score among all scores, best first. Equal scores share a rank.
         surfaces: The bytes that each id decodes to.
         has_space: Whether a piece begins with the space mark.
@@ -83,6 +85,8 @@ class PieceModel:
             if spelling[:cut] in pieces and spelling[cut:] in pieces
         }
         self.merge_table = PairTable(self.merges, self.unknown_id)
+        adjacent = {(pieces[left], pieces[right]): 1 for spelling in pieces for left, right in pairwise(spelling)}
+        self.neighbours = PairTable(adjacent, 0)
         scores = np.array([library.get_score(number) for number in range(len(spellings))])
         self.ranks = np.unique(-scores, return_inverse=True)[1].astype(np.int32)
         self.ranks[self.unknown_id] = NO_MERGE

@@ -3,6 +3,9 @@
 No piece reaches across words, so the distinct words of a batch are laid out in one flat array of symbols and encoded
 together. Each pass finds every word's best-ranked pair by a segmented minimum, makes the leftmost such merge in all
 words at once, and compacts the array. A word leaves the array when it has no pair left.
+
+Nor does a merge ever join two characters that no piece holds side by side, so words are cut there too. That turns text
+without spaces, such as Chinese or Japanese, into short words.
 """
 
 import heapq
@@ -19,7 +22,8 @@ from tillscope.llm.expressions import text_of
 from tillscope.llm.piece_model import CONTROL_BYTE, NO_MERGE, SPACE_MARK, PieceModel
 from tillscope.llm.tasks import computed
 
-# A word needs a pass for each merge, which is quadratic in its length. Longer words get the same merges from a heap.
+# A word needs a pass for each merge, which is quadratic in its length. A longer one that cannot be cut anywhere, such
+# as a row of thousands of dashes, gets the same merges from a heap.
 LONG_WORD = 1024
 # Words are merged in groups of about this many symbols, whose arrays stay in the processor's cache.
 GROUP_SYMBOLS = 128 * 1024
@@ -82,14 +86,18 @@ def _encode_words(model: PieceModel, words: pa.Array) -> pa.ListArray:
     """The ids of each word. A character that is no piece becomes the ids of its UTF-8 bytes."""
     points = code_points(words)
     slots = np.where(points == ord(" "), np.int32(model.space_id), model.symbols[points])
-    lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
-    offsets = offsets_of(lengths)
+    offsets = offsets_of(pc.utf8_length(words).to_numpy())
+    is_cut = np.ones(len(slots) + 1, bool)
+    is_cut[1:-1] = model.neighbours.get(slots[:-1], slots[1:]) == 0
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    lengths = np.diff(cuts)
 
     short = np.flatnonzero(lengths <= LONG_WORD)
     for group in np.array_split(short, len(slots) // GROUP_SYMBOLS + 1):
-        _merge_together(model, slots, offsets[group], lengths[group])
+        _merge_together(model, slots, cuts[group], lengths[group])
     for word in np.flatnonzero(lengths > LONG_WORD):
-        span = slice(offsets[word], offsets[word + 1])
+        span = slice(cuts[word], cuts[word + 1])
         slots[span] = _merge_long_word(model, slots[span].tolist())
 
     n_ids = (slots != MERGED_AWAY).astype(np.int64)
@@ -142,7 +150,7 @@ def encode(docs: DataFrame, model: PieceModel, add_end: bool = True) -> DataFram
     """Add the `ids` of each whole `text`, closed by the model's end id if `add_end`.
 
     A null or empty text has no ids but that one. Rows are encoded one by one, whatever their other columns hold and
-    however often they repeat. A column already called `ids` is replaced.
+    however often they repeat. A column already called `ids` is replaced, and an empty table stays empty.
     """
     ids = computed(text_of(), lambda texts: encode_texts(model, texts, add_end), "array<int>", ENCODE_BYTES)
     return docs.withColumn("ids", ids)
@@ -152,7 +160,7 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     """Add the text that each row's `ids` spell, as `decoded`, in place of any column of that name.
 
     Control ids spell nothing, and each byte that is no part of a character becomes U+FFFD. A null list gives the empty
-    text. A null id, or one outside the vocabulary, is read as the unknown id.
+    text. A null id, or one outside the vocabulary, is read as the unknown id. An empty table stays empty.
     """
     return rows.withColumn("decoded", computed(F.col("ids"), lambda lists: decode_lists(model, lists), "string"))
 
