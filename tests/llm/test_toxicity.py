@@ -1,14 +1,17 @@
 import random
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, table_of, with_extras
 from tests.support import data_dir
-from tillscope.llm import queries
-from tillscope.llm.toxicity import drop_toxic, fit_toxicity, labelled_sample, score_toxicity
+from tillscope.llm import queries, subwords
+from tillscope.llm.arrays import scramble
+from tillscope.llm.toxicity import copy_weights, drop_toxic, fit_toxicity, labelled_sample, score_toxicity
+from tillscope.llm.words import plain_words
 
 # Made-up words stand in for insults, and each has a misspelling that no training text holds.
 INSULTS = {"grumbleworth": "grumblew0rth", "snitterjack": "snitterjak", "blatherquox": "blaatherquox"}
@@ -42,6 +45,64 @@ def test_unseen_texts_and_misspellings_are_recognised(model):
     assert flagged([with_insults(seed, INSULTS.values()) for seed in range(1000, 1100)]) >= 95
 
 
+def plain_probability(model, words, share=1):
+    """The model's forward pass over one bag, n-gram by n-gram."""
+    vectors, total, n_grams = dict(zip(model.buckets.tolist(), model.vectors)), np.zeros(len(model.weights)), 0
+    for marked in (f"<{word}>" for word in words):
+        for gram in (marked[at : at + size] for size in subwords.GRAM_SIZES for at in range(len(marked) - size + 1)):
+            number = sum(ord(letter) * int(subwords.GRAM_BASE) ** power for power, letter in enumerate(gram[::-1]))
+            bucket = scramble(np.array([number % 2**64], np.uint64)).item() >> 64 - subwords.BUCKET_BITS
+            total, n_grams = total + vectors.get(bucket, 0), n_grams + 1
+    odds = np.exp(share * total / (n_grams + subwords.BLANK_GRAMS) @ model.weights + model.biases)
+    return odds[1] / odds.sum()
+
+
+def test_scores_equal_a_plain_forward_pass_over_the_text_and_its_windows(model):
+    texts = [[], ["ka"], with_insults(1, INSULTS).split()[:50], f"{prose(2, 30)} snitterjak".split()]
+    windows = [(20, 1), (5, 0.9)]
+
+    def bags(words):
+        yield words, 1
+        yield from ((words[at : at + width], share) for width, share in windows for at in range(len(words) - width + 1))
+
+    wanted = [max(plain_probability(model, *bag) for bag in bags(words)) for words in texts]
+    assert model.scores(pa.array(map(" ".join, texts)), windows).to_pylist() == pytest.approx(wanted, rel=1e-5)
+
+
+def test_gradients_equal_finite_differences():
+    texts, labels, weights = ["ab abc", "abc abc d", ""], np.array([1, 0, 1]), np.array([1, 0.5, 2])
+    bags, chance = subwords.Bags.of(plain_words(pa.array(texts))), np.random.default_rng(0)
+    buckets = np.unique(bags.grams)[1:]
+    arrays = [chance.normal(size=shape) * scale for shape, scale in [((len(buckets), 3), 30), ((3, 2), 1), (2, 1)]]
+    small, bags = subwords.SubwordClassifier(buckets, *arrays), bags.restricted_to(buckets)
+
+    def loss_after(array, place, step):
+        array[place] += step
+        return -weights @ np.log(abs(1 - labels - [plain_probability(small, text.split()) for text in texts]))
+
+    for array, gradient in zip(arrays, small.gradients(bags, bags.shares, labels, weights)):
+        for place in np.ndindex(array.shape):
+            above, below, _ = (loss_after(array, place, step) for step in (1e-5, -2e-5, 1e-5))
+            assert gradient[place] == pytest.approx((above - below) / 2e-5, abs=1e-7)
+
+
+def test_texts_that_share_a_banner_keep_their_weight_and_only_true_copies_share_one():
+    bannered = [f"{prose(0, 60)} {prose(seed, 60)}" for seed in range(1, 501)]
+    copies = [f"{prose(600, 200)} ending{number}" for number in range(5)]
+    weights = copy_weights(pa.array(bannered + copies), np.array([0] * 504 + [1]), 0.8)
+    assert weights.tolist() == [1] * 500 + [0.25] * 4 + [1]
+
+
+def test_toxic_sample_texts_are_still_caught_amid_nine_times_as_much_clean_text(spark):
+    texts = {row["doc_id"]: row["text"] for row in sample_rows("documents", "sf0.1")}
+    held_out = [row for row in sample_rows("labels", "sf0.1") if zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1]
+    toxic, clean = ([texts[row["doc_id"]] for row in held_out if row["toxic"] == label] for label in (1, 0))
+    filler = " ".join(clean)
+    padded = [f"{text} {filler[5000 * number :][: 9 * len(text)]}" for number, text in enumerate(toxic)]
+    scores = queries.toxicity_model(spark, data_dir("sf0.1")).scores(pa.array(padded)).to_numpy()
+    assert (scores >= 0.7).mean() >= 0.9
+
+
 def test_odd_rows_get_scores_and_only_toxic_ones_go(spark, model):
     toxic_at_the_end = prose(1, 50_000) + " snitterjack" * 1500
     texts = [*ODD_TEXTS, "same", "same", prose(1, 50_000), toxic_at_the_end]

@@ -3,6 +3,8 @@
 Each word, between boundary marks, stands for its n-grams of 3 to 6 characters. A text is the mean of the vectors of
 all its n-grams, and a linear softmax turns that into probabilities. Vectors and softmax are trained together. A
 spelling that was never seen still shares most of its n-grams, and so their vectors, with the word that it disguises.
+
+A mean fades as clean text is added, so a long text is also scored in sliding windows, and gets its highest score.
 """
 
 from collections.abc import Sequence
@@ -12,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillscope.llm.arrays import code_points, owners_of, scramble
+from tillscope.llm.arrays import code_points, offsets_of, owners_of, ranges, scramble
 from tillscope.llm.tasks import slices_of
-from tillscope.llm.words import plain_words
+from tillscope.llm.words import Words, plain_words
 
 GRAM_SIZES = range(3, 7)
 GRAM_BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -26,6 +28,9 @@ BLANK_GRAMS = 250
 NEUTRAL_SIGHTINGS = 50
 WORDS_PER_WITNESS = 300
 TRAINING_SLICE_BYTES = 512 * 1024
+# The words in each kind of window, and how much of its mean counts. A few words weigh more in a short one by chance.
+WINDOWS = ((300, 1.0), (100, 0.45))
+PRECISION = 2**20
 
 
 @dataclass(frozen=True)
@@ -41,9 +46,8 @@ class Bags:
     grams: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Bags":
+    def of(cls, words: Words) -> "Bags":
         """The bags of whole texts, with n-grams hashed into `BUCKETS`."""
-        words = plain_words(texts)
         marked = pc.binary_join_element_wise("<", words.vocabulary, ">", "")
         points, owners = code_points(marked), owners_of(pc.utf8_length(marked).to_numpy()).astype(np.int32)
         hashes, gram_words, grams = points.astype(np.uint64), [], []
@@ -53,11 +57,11 @@ class Bags:
                 within_word = np.flatnonzero(owners[: len(hashes)] == owners[size - 1 :])
                 gram_words.append(owners[within_word])
                 grams.append((scramble(hashes[within_word]) >> (64 - BUCKET_BITS)).astype(np.int32))
-        gram_words, n_words = np.concatenate(gram_words), max(len(marked), 1)
+        gram_words, n_words, n_texts = np.concatenate(gram_words), max(len(marked), 1), len(words.lengths)
         cells, counts = np.unique(owners_of(words.lengths) * n_words + words.codes, return_counts=True)
         owner, word = np.divmod(cells, n_words)
-        sizes = np.bincount(owner, counts * np.bincount(gram_words, minlength=n_words)[word], len(texts)) + BLANK_GRAMS
-        return cls(len(texts), n_words, owner, word, counts / sizes[owner], gram_words, np.concatenate(grams))
+        sizes = np.bincount(owner, counts * np.bincount(gram_words, minlength=n_words)[word], n_texts) + BLANK_GRAMS
+        return cls(n_texts, n_words, owner, word, counts / sizes[owner], gram_words, np.concatenate(grams))
 
     def restricted_to(self, buckets: np.ndarray) -> "Bags":
         """Only these n-grams, renumbered by their place among them. The others still count in each bag's size."""
@@ -99,10 +103,30 @@ class SubwordClassifier:
         logits = [bags.mean(per_gram, shares) for per_gram in (self.vectors @ self.weights).T]
         return _softmax(np.column_stack(logits) + self.biases)
 
-    def scores(self, texts: pa.Array) -> pa.Array:
-        """Each text's probability of class 1."""
-        bags = Bags.of(texts).restricted_to(self.buckets)
-        return pa.array(self.probabilities(bags, bags.shares)[:, 1])
+    def gradients(self, bags: Bags, shares: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+        """The gradient of the texts' weighted cross-entropy for the vectors, the softmax's weights and its biases."""
+        errors = (self.probabilities(bags, shares) - np.eye(2)[labels]) * weights[:, None]
+        per_gram = np.column_stack([bags.spread(column, shares, len(self.buckets)) for column in errors.T])
+        return [per_gram @ self.weights.T, self.vectors.T @ per_gram, errors.sum(axis=0)]
+
+    def scores(self, texts: pa.Array, windows: Sequence[tuple[int, float]] = WINDOWS) -> pa.Array:
+        """Each text's probability of class 1: the highest of the whole text and of any of its `windows`."""
+        words = plain_words(texts)
+        bags, leanings = Bags.of(words), np.zeros(BUCKETS)
+        leanings[self.buckets] = self.vectors @ (self.weights[:, 1] - self.weights[:, 0])
+        per_word = (np.bincount(bags.gram_words, values, bags.n_words) for values in (leanings[bags.grams], None))
+        # Whole numbers add up exactly, so a text's score does not depend on the texts before it in the batch.
+        leaning, n_grams = (offsets_of(np.rint(sums * PRECISION).astype(np.int64)[words.codes]) for sums in per_word)
+
+        def mean_leaning(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+            return (leaning[stops] - leaning[starts]) / (n_grams[stops] - n_grams[starts] + BLANK_GRAMS * PRECISION)
+
+        highest = mean_leaning(words.offsets[:-1], words.offsets[1:])
+        for width, share in windows:
+            n_windows = np.maximum(words.lengths - width + 1, 0)
+            starts = ranges(words.offsets[:-1], n_windows)
+            np.maximum.at(highest, owners_of(n_windows), share * mean_leaning(starts, starts + width))
+        return pa.array(_softmax(np.column_stack([np.zeros(len(texts)), highest]) + self.biases)[:, 1])
 
 
 class Adam:
@@ -124,49 +148,51 @@ class Adam:
             array -= rate * mean / (np.sqrt(square) + 1e-12)
 
 
-def _evidence(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+def _evidence(texts: pa.Array, labels: np.ndarray, importance: np.ndarray) -> np.ndarray:
     """For each bucket, by how much a sighting raises the log odds of class 1, shrunk toward 0 where there are few."""
     ones, zeros = np.zeros((2, BUCKETS), np.float32)
     for rows in slices_of(texts, TRAINING_SLICE_BYTES):
-        bags = Bags.of(texts[rows])
-        votes = np.minimum(1, WORDS_PER_WITNESS / np.bincount(bags.texts)[bags.texts])
+        bags = Bags.of(plain_words(texts[rows]))
+        votes = np.minimum(1, WORDS_PER_WITNESS / np.bincount(bags.texts)[bags.texts]) * importance[rows][bags.texts]
         ones += bags.spread(labels[rows], votes, BUCKETS)
         zeros += bags.spread(1 - labels[rows], votes, BUCKETS)
     share = (float(ones.sum()) + 1) / (float(ones.sum() + zeros.sum()) + 2)
-    neutral = min(NEUTRAL_SIGHTINGS, 1 + len(labels) / 4)
+    neutral = min(NEUTRAL_SIGHTINGS, 1 + importance.sum() / 4)
     return np.log((ones / share + neutral) / (zeros / (1 - share) + neutral))
 
 
 def train(
     texts: pa.Array,
     labels: np.ndarray,
+    importance: np.ndarray,
     dimensions: int = 8,
     epochs: int = 100,
     faintest: float = 0.2,
     min_evidence: float = 0.5,
 ) -> SubwordClassifier:
-    """Fit vectors and softmax to labels 0 and 1, by cross-entropy. The result depends on nothing but the input.
+    """Fit vectors and softmax to labels 0 and 1, by cross-entropy in which each text counts by its `importance`.
 
     Class 1 is taken to show in a few words of a text that is otherwise ordinary. With a vector for every n-gram, the
     ordinary words would simply be memorised. So an n-gram gets one only if it raises the log odds of class 1 by
     `min_evidence`, and learns the faster the more it does. Each epoch also fades every word of a text at random, down
-    to `faintest` of its weight, so that milder texts than those at hand are recognised.
+    to `faintest` of its weight, so that milder texts than those at hand are recognised. The result depends on
+    nothing but the input.
     """
-    evidence = _evidence(texts, labels)
+    evidence = _evidence(texts, labels, importance)
     buckets = np.flatnonzero(evidence > min_evidence)
-    parts = [(rows, Bags.of(texts[rows]).restricted_to(buckets)) for rows in slices_of(texts, TRAINING_SLICE_BYTES)]
+    slices = list(slices_of(texts, TRAINING_SLICE_BYTES))
+    parts = [Bags.of(plain_words(texts[rows])).restricted_to(buckets) for rows in slices]
 
-    random, wanted = np.random.default_rng(0), np.eye(2)[labels]
+    random, portions = np.random.default_rng(0), importance / max(importance.sum(), 1)
     vectors, weights = np.zeros((len(buckets), dimensions)), random.normal(scale=0.7, size=(dimensions, 2))
-    model = SubwordClassifier(buckets, vectors, weights, np.log(wanted.sum(axis=0) + 1))
+    model = SubwordClassifier(buckets, vectors, weights, np.log(np.bincount(labels, importance, 2) + 1))
     vector_rates = 10 * (evidence[buckets, None] / evidence[buckets].max(initial=min_evidence)) ** 3
     optimiser = Adam([vectors, weights, model.biases], [vector_rates, 0.025, 0.025])
     for _ in range(epochs):
-        per_gram, per_class = np.zeros((len(buckets), 2)), np.zeros(2)
-        for rows, bags in parts:
+        totals = [np.zeros_like(array) for array in (vectors, weights, model.biases)]
+        for rows, bags in zip(slices, parts):
             shares = bags.shares * random.uniform(faintest, 1, len(bags.shares))
-            errors = (model.probabilities(bags, shares) - wanted[rows]) / len(labels)
-            per_gram += np.column_stack([bags.spread(column, shares, len(buckets)) for column in errors.T])
-            per_class += errors.sum(axis=0)
-        optimiser.step(per_gram @ weights.T, vectors.T @ per_gram, per_class)
+            for total, gradient in zip(totals, model.gradients(bags, shares, labels[rows], portions[rows])):
+                total += gradient
+        optimiser.step(*totals)
     return model

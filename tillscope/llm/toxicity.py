@@ -40,14 +40,29 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     return sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def _one_of_each_kind(texts: pa.Array) -> np.ndarray:
-    """The first row for each lowest shingle hash. A group of near copies would otherwise teach its own rare words."""
+def copy_weights(texts: pa.Array, labels: np.ndarray, min_overlap: float) -> np.ndarray:
+    """1 for each text, but shared among near copies with the same label, which would else teach their own rare words.
+
+    A text is compared with the first one that has its label and its lowest shingle, and is a copy of that if their full
+    sets of shingles overlap by at least `min_overlap`.
+    """
     sets = (shingles for rows in slices_of(texts, SCORE_BYTES) for shingles in MinHash().shingle_sets(texts[rows]))
-    return np.unique(np.fromiter((shingles[:1].sum() for shingles in sets), np.uint64), return_index=True)[1]
+    firsts, originals = {}, np.arange(len(texts))
+    for row, shingles in enumerate(sets):
+        first, its_shingles = firsts.setdefault((labels[row], shingles[:1].sum()), (row, shingles))
+        if first != row:
+            shared = len(np.intersect1d(shingles, its_shingles, assume_unique=True))
+            if shared >= min_overlap * (len(shingles) + len(its_shingles) - shared):
+                originals[row] = first
+    return 1 / np.bincount(originals)[originals]
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_bytes: int = 20 * 1024 * 1024
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = 20_000,
+    max_bytes: int = 20 * 1024 * 1024,
+    copy_overlap: float = 0.8,
 ) -> SubwordClassifier:
     """Train on the texts of documents that `labels` (doc_id, toxic) marks 0 or 1. Nothing but texts is a feature.
 
@@ -57,15 +72,20 @@ def fit_toxicity(
     Args:
         max_rows: At most this many labels are drawn, by a hash of their id.
         max_bytes: Whole texts are taken in that order up to this size, passing over any above a sixteenth of it.
+        copy_overlap: Every text of the sample is trained on, but those that are this alike share one text's weight.
     """
     sample = labelled_sample(docs, labels, max_rows, max_bytes)
-    sample = sample.take(_one_of_each_kind(sample["text"]))
+    texts, is_toxic = sample["text"], sample["toxic"].to_numpy()
+    weights = copy_weights(texts, is_toxic, copy_overlap)
     release_memory()
-    return subwords.train(sample["text"], sample["toxic"].to_numpy())
+    return subwords.train(texts, is_toxic, weights)
 
 
 def toxicity_score(model: SubwordClassifier) -> Column:
-    """The probability that a row's whole `text` is toxic. A null or empty text scores like one with no toxic word."""
+    """The probability that a row's whole `text` is toxic. A null or empty text scores like one with no toxic word.
+
+    A long text scores at least as high as its worst window, so clean text around a toxic passage does not hide it.
+    """
     return computed(text_of(), model.scores, "double", SCORE_BYTES)
 
 
