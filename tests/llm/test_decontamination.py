@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sample_rows, with_extras
 from tests.support import data_dir
-from tillscope.llm import queries
+from tillscope.llm import decontamination, latent, queries
 from tillscope.llm.decontamination import LeakRules, common_subsequence, drop_contaminated, with_leaks
-from tillscope.llm.latent import LatentIndex, Passages, inverse_frequencies, randomised_svd
+from tillscope.llm.latent import LatentIndex, Passages, exact_cosines, inverse_frequencies, randomised_svd, terms_of
 
 ITEMS = [prose(1000 + number, 16 + number % 50) for number in range(150)]
 
@@ -64,6 +64,32 @@ def test_the_latent_space_matches_an_exact_svd_and_recalls_exact_cosines(spark):
     assert len(hits.passages) < 0.01 * len(passages.firsts) * len(probes.firsts)
 
 
+def test_exact_cosines_equal_those_of_spelled_out_vectors():
+    passages, idf = Passages.of(pa.array([prose(1, 300)])), np.append(0, np.linspace(1, 9, latent.TERMS - 1))
+    rows, terms = unit_rows(passages, idf, np.union1d([0], passages.strides)), passages.sorted_terms()
+    assert exact_cosines(terms[1:], terms[:-1], idf) == pytest.approx((rows[1:] * rows[:-1]).sum(axis=1))
+
+
+@pytest.mark.parametrize("max_rows", [latent.MAX_ROWS, 900], ids=["own rows", "shared rows"])
+def test_the_latent_search_alone_finds_what_aligning_all_pairs_does(spark, monkeypatch, max_rows):
+    monkeypatch.setattr(decontamination.QuoteIndex, "search", lambda *_: ())
+    monkeypatch.setattr(latent, "MAX_ROWS", max_rows)
+    texts = [planted(seed, edited(item, seed, len(item.split()) // (4 + seed % 4))) for seed, item in enumerate(ITEMS)]
+    idf, rules = inverse_frequencies(documents(spark, texts)), LeakRules(paraphrase_share=1.0, quote_words=1000)
+    items, held = Passages.of(pa.array(ITEMS)), Passages.of(pa.array(texts))
+
+    def holds(text, item):
+        words, region = items.words_of(item), held.words_of(text)
+        weights = idf[terms_of(words)]
+        is_possible = weights @ np.isin(words, region) >= 0.69 * weights.sum()
+        return is_possible and common_subsequence(words, weights, region)[0] >= rules.copy_share
+
+    wanted = {(text, item) for text in range(150) for item in range(150) if holds(text, item)}
+    leaks = leaked_items(documents(spark, texts), benchmark_of(spark, ITEMS), rules)
+    found = {(text, item) for text, some in leaks.items() for item in some}
+    assert found <= wanted and len(found) >= 0.95 * len(wanted) > 100
+
+
 @pytest.mark.parametrize("rules", [LeakRules(), LeakRules(rank=48, part_bytes=20_000)], ids=["whole", "in parts"])
 def test_copies_and_paraphrases_are_caught_and_fragments_are_not(spark, rules):
     copies = [item.upper().replace(" ", ",\n") for item in ITEMS]

@@ -19,8 +19,12 @@ STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
 # Words are hashed onto terms. Term 0 has no weight; it stands for repeats and fills up the last passage of a text.
 TERMS = 2**20
+# The terms of a larger vocabulary share the rows of the latent space, which keeps it within 64 MB.
+MAX_ROWS = 2**15
 OVERSAMPLING = 10
 PASSAGES_AT_ONCE = 256
+COSINES_AT_ONCE = 1024 * 1024
+PAIRS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -58,15 +62,26 @@ class Passages:
         """The word hashes of one text."""
         return self.words[self.offsets[text] : self.offsets[text + 1]]
 
-    def sorted_terms(self) -> np.ndarray:
-        """One row per passage."""
-        return np.sort(np.hstack([self.strides[self.firsts], self.strides[self.firsts + 1]]), axis=1)
+    def sorted_terms(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """One row per passage, or for each of the chosen ones."""
+        return np.sort(np.hstack([self.strides[self.firsts[chosen]], self.strides[self.firsts[chosen] + 1]]), axis=1)
 
     def norms(self, idf: np.ndarray) -> np.ndarray:
-        """The length of each TF-IDF vector. A term's count squared is the sum of 1, 3, 5, ... over its occurrences."""
-        terms = self.sorted_terms()
-        odd_numbers = (2 * places_in_runs(run_starts(terms)) + 1).astype(np.float32)
-        return np.sqrt(np.einsum("ij,ij->i", np.square(idf[terms]), odd_numbers))
+        """The length of each TF-IDF vector."""
+        return np.sqrt(_squared_norms(self.sorted_terms(), idf))
+
+
+def exact_cosines(left: np.ndarray, right: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The TF-IDF cosine of each row of `sorted_terms` on the left with the row beside it on the right."""
+    own, other = _squared_norms(left, idf), _squared_norms(right, idf)
+    products = (_squared_norms(np.sort(np.hstack([left, right]), axis=1), idf) - own - other) / 2
+    return products / np.sqrt(own * other)
+
+
+def _squared_norms(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """A term's count squared is the sum of 1, 3, 5, ... over its occurrences in a sorted row."""
+    odd_numbers = (2 * places_in_runs(run_starts(terms)) + 1).astype(np.float32)
+    return np.einsum("ij,ij->i", np.square(idf[terms]), odd_numbers)
 
 
 def terms_of(word_hashes: np.ndarray) -> np.ndarray:
@@ -96,15 +111,21 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     return idf_of(passage_counts(texts))
 
 
-def _rows_of_terms(vocabulary: np.ndarray) -> np.ndarray:
-    """Each term's place in a sorted vocabulary that begins with term 0, and 0 for terms outside it."""
-    rows = np.zeros(TERMS, np.int32)
-    rows[vocabulary] = np.arange(len(vocabulary))
-    return rows
+def _rows_of_terms(vocabulary: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For a sorted vocabulary that begins with term 0: each term's row, 0 if it is outside, and each row's weight.
+
+    Terms that have to share a row are those of the most similar weight, among the rarest.
+    """
+    rows, places = np.zeros(TERMS, np.int32), np.arange(len(vocabulary))
+    if len(vocabulary) > MAX_ROWS:
+        vocabulary, own = vocabulary[np.argsort(idf[vocabulary], kind="stable")], MAX_ROWS // 2
+        places[own:] = own + (places[own:] - own) * own // (len(places) - own)
+    rows[vocabulary] = places
+    return rows, idf[vocabulary[run_starts(places)]]
 
 
 def randomised_svd(texts: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, rank: int, passes: int = 2) -> np.ndarray:
-    """The leading right singular vectors of the passage matrix A, with one row per term of `vocabulary`.
+    """The leading right singular vectors of the passage matrix A, with a row for each term of `vocabulary`.
 
     A has a row for each passage of each `text`: its unit TF-IDF vector times the text's `weight`. It is never built.
     Each of the `passes`, at least two, has every task multiply a thin basis by AᵀA for its own passages.
@@ -112,7 +133,7 @@ def randomised_svd(texts: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, ra
 
     def times_gram(basis: np.ndarray) -> np.ndarray:
         def add(product: np.ndarray, batch: pa.RecordBatch) -> None:
-            rows_of_terms = _rows_of_terms(vocabulary)
+            rows_of_terms, weights = _rows_of_terms(vocabulary, idf)
             for part in sliced([batch], "text"):
                 passages = Passages.of(part["text"])
                 scales = part["weight"].to_numpy()[passages.owners] / passages.norms(idf)
@@ -122,12 +143,13 @@ def randomised_svd(texts: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, ra
                     used, columns = np.unique(rows[chunk], return_inverse=True)
                     counts = np.zeros((len(rows[chunk]), len(used)))
                     np.add.at(counts, (np.arange(len(counts))[:, None], columns.reshape(len(counts), -1)), 1.0)
-                    block = counts * idf[vocabulary[used]] * scales[chunk, None]
+                    block = counts * weights[used] * scales[chunk, None]
                     product[used] += block.T @ (block @ basis[used])
 
         return summed(texts.select("text", "weight"), add, basis.shape)
 
-    basis = np.random.default_rng(0).standard_normal((len(vocabulary), min(rank + OVERSAMPLING, len(vocabulary))))
+    n_rows = min(len(vocabulary), MAX_ROWS)
+    basis = np.random.default_rng(0).standard_normal((n_rows, min(rank + OVERSAMPLING, n_rows)))
     for _ in range(passes - 1):
         basis = np.linalg.qr(times_gram(basis))[0]
     rotation = np.linalg.svd(basis.T @ times_gram(basis))[0]
@@ -146,8 +168,9 @@ class LatentIndex:
     """Some passages, the probes, in a latent space into which any other passage can be folded and compared."""
 
     def __init__(self, probes: Passages, idf: np.ndarray, vocabulary: np.ndarray, singular_vectors: np.ndarray):
-        self._idf, self._rows_of_terms = idf, _rows_of_terms(vocabulary)
-        self._term_vectors = (singular_vectors * idf[vocabulary, None]).astype(np.float32)
+        self._idf, self._probe_terms = idf, probes.sorted_terms()
+        self._rows_of_terms, weights = _rows_of_terms(vocabulary, idf)
+        self._term_vectors = (singular_vectors * weights[:, None]).astype(np.float32)
         folded = self._fold_in(probes)
         # Truncation shortens a probe. Making up for that lets an exact copy of it reach a cosine of 1 at any rank.
         self._probes = (folded / np.maximum(np.square(folded).sum(axis=1, keepdims=True), 1e-6)).T.copy()
@@ -165,11 +188,20 @@ class LatentIndex:
         folded /= passages.norms(self._idf)[:, None]
         return folded
 
-    def search(self, passages: Passages, min_cosine: float) -> Hits:
-        """Every pair of a passage and a probe whose cosine, as the latent space sees it, is at least `min_cosine`."""
+    def search(self, passages: Passages, min_cosine: float, min_exact_cosine: float = -1.0) -> Hits:
+        """Every pair of a passage and a probe whose cosine, as the latent space sees it, is at least `min_cosine`.
+
+        The more probes share the space, the more pairs get there by chance. So their true cosine is taken too, and
+        must be at least `min_exact_cosine`.
+        """
         folded, hits = self._fold_in(passages), []
-        for first in range(0, len(folded) + 1, 4 * PASSAGES_AT_ONCE):
-            cosines = folded[first : first + 4 * PASSAGES_AT_ONCE] @ self._probes
-            rows, probes = np.divmod(np.flatnonzero(cosines >= min_cosine), cosines.shape[1])
-            hits.append((first + rows, probes, cosines[rows, probes]))
+        step = max(COSINES_AT_ONCE // max(len(self._probe_terms), 1), PASSAGES_AT_ONCE // 4)
+        for first in range(0, len(folded) + 1, step):
+            cosines = folded[first : first + step] @ self._probes
+            near = np.flatnonzero(cosines >= min_cosine)
+            for cells in np.array_split(near, len(near) // PAIRS_AT_ONCE + 1):
+                rows, probes = np.divmod(cells, cosines.shape[1])
+                exact = exact_cosines(passages.sorted_terms(first + rows), self._probe_terms[probes], self._idf)
+                rows, probes = rows[exact >= min_exact_cosine], probes[exact >= min_exact_cosine]
+                hits.append((first + rows, probes, cosines[rows, probes]))
         return Hits(*map(np.concatenate, zip(*hits)))
