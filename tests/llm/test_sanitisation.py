@@ -140,6 +140,23 @@ def test_numbers_that_run_into_each_other_are_masked_too(spark):
     assert_same_rows(sanitise(documents(spark, list(cases))), enumerate(cases.values()))
 
 
+def test_assigned_secrets_are_masked_and_talk_about_them_is_not(spark):
+    # These credentials are made up for the test.
+    cases = {
+        'ka token = "0123456789abcdef0123456789abcdef" lo': "ka [SECRET] lo",
+        "API_KEY=madeUp0000madeUp1111==, 'password': 'not-a-real-one-12345'": "[SECRET], '[SECRET]",
+        "a token: incomprehensibilities, secret = 42": "a token: incomprehensibilities, secret = 42",
+    }
+    assert_same_rows(sanitise(documents(spark, list(cases))), enumerate(cases.values()))
+
+
+def test_names_are_masked_from_further_away_than_other_rare_words(spark):
+    distances = (0, 60, 132, 210)
+    texts = [f"Q{chr(97 + n)}xby snipe{n} {'ka ' * (far // 3)}u{n}@mail.example" for n, far in enumerate(distances)]
+    cleaned = dict(sanitise(documents(spark, [*texts, "ka"])).collect())
+    assert [("xby" in cleaned[n], "snipe" in cleaned[n]) for n in range(4)] == [(False, far > 80) for far in distances]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert sanitise(documents(spark, [])).collect() == []
 
@@ -151,6 +168,7 @@ def test_sample_documents_keep_their_base_spans_without_python(spark):
     for document in sample_rows("documents", "sf0.01"):
         row, base = found[document["doc_id"]], plain_spans(document["text"])
         assert list(row[1:6]) == [*map(base.count, PLAIN_RULES), sha256(base.encode()).hexdigest()]
-        assert ",".join(span for span in row.spans.split(",") if not span.startswith(("term", "number"))) == base
+        added = ("term", "number", "secret")
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith(added)) == base
         assert base or "term" not in row.spans
     assert any("term" in row.spans for row in found.values())

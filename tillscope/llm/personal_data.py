@@ -1,4 +1,4 @@
-"""Finding and masking emails, IP addresses, card numbers and phone numbers, in SQL functions only.
+"""Finding and masking emails, IP addresses, card numbers, phone numbers and secrets, in SQL functions only.
 
 A span is a struct of `start` and `end` in code points, end exclusive, its `kind` with that kind's `rank`, the `value`
 that it covers and the `replacement` for it. All work on a text takes time in proportion to its length.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillscope.llm.expressions import let, running
 
 SPANS = "array<struct<start int, rank int, end int, kind string, value string, replacement string>>"
-KINDS = ("email", "ip", "card", "phone", "number", "term")
+KINDS = ("email", "ip", "card", "phone", "number", "secret", "term")
 # The lookbehinds and possessive quantifiers change no match. They keep Java's matcher from trying a long run of
 # letters or digits again at each of its characters, and from recursing once per digit.
 PATTERNS = {
@@ -25,6 +25,11 @@ PATTERNS = {
 # A card or phone number that stands right beside other digits, which the patterns above take in as well.
 LONE_CARD = r"[0-9](?<![0-9][0-9])[0-9]{11,18}(?![0-9])"
 LEADING_PHONE = r"\+[0-9](?:[\x20().-]*+[0-9]){8,14}(?![0-9])"
+# A long value with a digit in it that is assigned to a name for credentials, together with that name.
+ASSIGNED_SECRET = (
+    r"""(?i)(?:token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key)["']?\x20{0,3}[=:]\x20{0,3}"""
+    r"""(["']?)(?=[A-Za-z_+/.-]{0,63}[0-9])[\w+/.-]{16,}+=*+\1"""
+)
 IN_EVERY_MATCH = "[0-9@]"
 UTF_32_BYTES = 4
 
@@ -96,6 +101,12 @@ def run_on_numbers(text: Column) -> Column:
     return F.when(text.rlike("[0-9]"), F.concat(cards, matches(text, LEADING_PHONE, "number"))).otherwise(no_spans())
 
 
+def assigned_secrets(text: Column) -> Column:
+    """Spans of the kind `secret` for tokens, keys and passwords that are written out as in a program or its settings."""
+    has_assignment = text.contains("=") | text.contains(":")
+    return F.when(has_assignment, matches(text, ASSIGNED_SECRET, "secret")).otherwise(no_spans())
+
+
 def entity_of(span: Column) -> Column:
     """What a span names, whatever its case and separators."""
     value = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"]))
