@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 from html import unescape
 
 import pytest
@@ -7,14 +8,18 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import prose, sample_rows, with_extras
 from tests.support import assert_same_rows, data_dir
-from tillscope.llm import queries
+from tillscope.llm import html_extraction, queries
 from tillscope.llm.html_extraction import (
+    LABELLED_PAGE,
+    Weights,
     best_subsequence,
     extract_main_text,
-    fit_content_shares,
+    fit_weights,
     label_by_markup,
+    lessons,
     main_text,
 )
+from tillscope.llm.html_practice import labelled_pages
 
 FIRST, SECOND, NOISE = prose(1, 60), prose(2, 40), prose(3, 14)
 STORY = f"Title {FIRST} {SECOND} End."
@@ -36,12 +41,21 @@ LAYOUTS = {
     "wrapped": f"<form><div class='sidebar-layout'><div><h1>Title</h1>{BODY}</div><aside>{NOISE}</aside></div></form>",
     "teasers": f"<article><h2>Other</h2>{NOISE}</article><article><h1>Title</h1>{BODY}</article><article>{NOISE}",
     "unclosed": f"<NAV>{LINKS}</NAV></b></div><ARTICLE><H1>Title</H1><P><b>{FIRST}<P>{SECOND}<P>End.<a href='x",
+    "misleading wrapper": f"<div class='layout no-sidebar'><article><h2>Title</h2>{BODY}</article></div><footer>{NOISE}",
+    "page-wide form": f"<form><nav>{LINKS}</nav><article><h2>Title</h2>{BODY}</article><div>{NOISE}</div></form>",
+    "misleading class": f"<h1>Title</h1><article class='post comments-open'>{BODY}</article>",
+    "read next": f"<div class='post-content'><h2>Title</h2>{BODY}</div><article><h2>Read next</h2><p>{NOISE}</article>",
+    **{
+        f"section {name}": f"<article><h1>Title</h1><p>{FIRST}<section id='{name}'><p>{SECOND}</section><p>End.</article>"
+        for name in ("discussion", "related-work", "Social_history")
+    },
 }
 
 
 @pytest.fixture(scope="module")
-def shares(spark):
-    return fit_content_shares(label_by_markup(queries.read_table(spark, data_dir("sf0.01"), "pages")))
+def weights(spark):
+    marked = label_by_markup(queries.read_table(spark, data_dir("sf0.01"), "pages"))
+    return fit_weights(marked.union(labelled_pages(spark)))
 
 
 @given(st.lists(st.integers(-5, 5), max_size=12))
@@ -51,40 +65,56 @@ def test_the_scan_finds_the_best_of_all_subsequences(scores):
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_layouts_that_were_not_among_the_labelled_pages(shares, layout):
-    assert main_text(LAYOUTS[layout], shares) == STORY
-    assert main_text(LAYOUTS[layout], {}) == STORY
+def test_layouts_that_were_not_among_the_labelled_pages(weights, layout):
+    assert main_text(LAYOUTS[layout], weights) == STORY
 
 
-def test_references_white_space_and_inline_markup(shares):
+def test_neither_the_weights_nor_the_scan_can_be_left_out(weights, monkeypatch):
+    def n_wrong(some_weights):
+        return sum(main_text(html, some_weights) != STORY for html in LAYOUTS.values())
+
+    untaught = Weights.of({})
+    assert n_wrong(weights._replace(content=untaught.content)) >= 8
+    assert n_wrong(weights._replace(furniture=untaught.furniture)) >= 1
+    monkeypatch.setattr(html_extraction, "best_subsequence", lambda scores: slice(None))
+    assert n_wrong(weights) >= 8
+
+
+def test_references_white_space_and_inline_markup(weights):
     html = """<title>no</title><script>"<article>"</script><article><p>a&amp;b&nbsp;\n 1 < 2 &lt;i&gt;<!-- <p>no -->
         <p title="x > y">un<i>bro</i>ken<br>&#x1F600;&#0000000065;<style>p{}</style></article>"""
-    assert main_text(html, shares) == "a&b 1 < 2 <i> unbroken 😀A"
+    assert main_text(html, weights) == "a&b 1 < 2 <i> unbroken 😀A"
 
 
 def test_labels_decide_the_weights(spark):
     html = f"<div><p>{FIRST}</p><blockquote>{NOISE}</blockquote></div>"
     for marker, wanted in [("<blockquote>", FIRST), ("</div>", f"{FIRST} {NOISE}")]:
-        rows = [(html, 5, html.index(marker))] * 300 + [(None, 0, 1), (html, None, 9)]
-        learned = fit_content_shares(spark.createDataFrame(rows, "html string, content_start int, content_end int"))
-        assert main_text(html, learned) == wanted
+        rows = [(html, 5, html.index(marker), [])] * 300 + [(None, 0, 1, []), (html, None, 9, None)]
+        assert main_text(html, fit_weights(spark.createDataFrame(rows, LABELLED_PAGE))) == wanted
+
+
+def test_labels_decide_what_is_furniture():
+    html = f"<div><p>{FIRST}</p><aside>{NOISE}</aside><p>{SECOND}</p></div>"
+    for skipped, middle in [([html.index("<aside>")], ""), ([], f"{NOISE} ")]:
+        learned = Weights.of(Counter([*lessons(html, 5, len(html), skipped)] * 300))
+        assert main_text(html, learned) == f"{FIRST} {middle}{SECOND}"
 
 
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("< > </ <! <!-- = ' & &# / p li td tr a h1 article nav script body x".split() + [" "])))
-def test_any_soup_gives_trimmed_text(parts):
-    text = main_text("".join(parts), {})
+def test_any_soup_gives_trimmed_text(weights, parts):
+    text = main_text("".join(parts), weights)
     assert text == " ".join(text.split())
 
 
-def test_odd_pages(spark, shares):
+def test_odd_pages(spark, weights):
     long = prose(5, 100_000)
     cases = [(None, ""), ("", ""), ("<nav>menu</nav>", ""), ("plain", "plain"), ("plain", "plain")]
     cases += [("<div>" * 20_000 + long, long), ("<p>&#" + "9" * 9000, "\ufffd"), ("<a " * 20_000, "")]
     pages = with_extras(spark.createDataFrame([(html,) for html, _ in cases], "html string"), "text", "n_chars", "note")
-    assert fit_content_shares(label_by_markup(pages)) == {}
-    assert_same_rows(extract_main_text(pages, shares), [(html, text, len(text), "extra") for html, text in cases])
-    assert extract_main_text(pages.limit(0), {}).collect() == []
+    assert label_by_markup(pages).isEmpty()
+    assert_same_rows(extract_main_text(pages, weights), [(html, text, len(text), "extra") for html, text in cases])
+    assert extract_main_text(pages.limit(0), fit_weights(label_by_markup(pages))).collect() == []
 
 
 def test_sample_pages_give_exactly_their_articles(spark):

@@ -1,38 +1,83 @@
 """The main text of a page as its maximum-scoring subsequence (Pasternack and Roth, 2009).
 
 Each word adds to the score and each tag takes from it, and one linear scan finds the stretch of the page with the
-highest sum. The amounts come from labelled pages. Where a share p of the tokens of some kind lay in the main text, a
-word of that kind scores -log(1 - p) and a tag log(p). So the tags within an article cost next to nothing, and a
+highest sum. The amounts come from labelled pages. If a token lies in the main text with probability p, given its
+description, a word scores -log(1 - p) and a tag log(p). So the tags within an article cost next to nothing, and a
 one-word paragraph at its end is kept, while the tags around it are walls.
 
-A token's kind is its tag, or for words the block that they stand in, and its place relative to the page's largest body
-of text.
+An advert or a box of comments may interrupt an article, which no contiguous stretch could leave out. So the labelled
+pages also teach which elements are furniture, and each of those enters the scan as a single tag.
 """
 
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import combinations_with_replacement
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.expressions import text_of
-from tillscope.llm.html_tokens import BLOCKS, STORY_WORDS, Element, Token, tokenise
+from tillscope.llm.html_features import FURNITURE, Description, describe_tokens, suspects, without_furniture
+from tillscope.llm.html_tokens import BLOCKS, Element, tokenise
+from tillscope.llm.subwords import Adam
 from tillscope.llm.tasks import computed, sliced
 
-Kind = tuple[str, str]
+LABELLED_PAGE = "html string, content_start int, content_end int, skipped array<int>"
+BLOCK_ENDS = frozenset(prefix + name for name in BLOCKS | {FURNITURE} for prefix in ("", "/"))
+# Below this score, it is more likely than not that none of a stretch's words is main text.
+MIN_SCORE = math.log(2)
+EPOCHS, LEARNING_RATE, SHRINKAGE = 150, 0.05, 0.05
+MAX_LOG_ODDS = 15
 
-# What to expect of each place until labelled pages say otherwise, and how many tokens that expectation is worth.
-# The first two are in and beside a declared article; the others in and beside a body of text that was only guessed.
-PRIOR_SHARES = {"article": 0.98, "outside": 0.01, "trunk": 0.95, "side": 0.03}
-PRIOR_TOKENS = 20
-# What the words directly in a container count for its parent, where each paragraph may be a container of its own.
-PARENT_CREDIT = 0.6
-BONUS = 4
-CONTENT_WORDS = STORY_WORDS | {"body", "content", "main"}
-NAMED_TAGS = frozenset(prefix + name for name in BLOCKS | {"a", "img", "furniture"} for prefix in ("", "/"))
-BLOCK_ENDS = frozenset(prefix + name for name in BLOCKS | {"furniture"} for prefix in ("", "/"))
+
+class Odds:
+    """A logistic model over the features of a description and all their pairs.
+
+    Args:
+        counts: On how many pages each description was seen with each label.
+    """
+
+    def __init__(self, counts: Mapping[tuple[Description, bool], int]) -> None:
+        places, cases = {}, sorted(counts)
+        rows = [[places.setdefault(pair, len(places)) for pair in self._pairs(description)] for description, _ in cases]
+        self._places, self._known, features = places, {}, np.array(rows)
+        labels, amounts = np.array([label for _, label in cases]), np.array([counts[case] for case in cases])
+        self._weights = np.zeros(len(self._places))
+        optimiser = Adam([self._weights], [LEARNING_RATE])
+        for _ in range(EPOCHS if cases else 0):
+            errors = amounts * (self._squash(self._weights[features].sum(axis=1)) - labels)
+            optimiser.step(np.bincount(features.ravel(), errors.repeat(features.shape[1])) + SHRINKAGE * self._weights)
+
+    def chance(self, description: Description) -> float:
+        """The probability that the label is true."""
+        if description not in self._known:
+            places = [self._places[pair] for pair in self._pairs(description) if pair in self._places]
+            self._known[description] = float(self._squash(self._weights[places].sum()))
+        return self._known[description]
+
+    @staticmethod
+    def _pairs(description: Description) -> Iterator[tuple]:
+        return combinations_with_replacement(enumerate(description), 2)
+
+    @staticmethod
+    def _squash(log_odds: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(log_odds, -MAX_LOG_ODDS, MAX_LOG_ODDS)))
+
+
+class Weights(NamedTuple):
+    """The odds that a suspect element is `furniture`, and that a token lies in the `content`."""
+
+    furniture: Odds
+    content: Odds
+
+    @classmethod
+    def of(cls, counts: Mapping[tuple[str, Description, bool], int]) -> "Weights":
+        """Fit both to the `lessons` of some pages, counted."""
+        return cls(*(Odds({case[1:]: n for case, n in counts.items() if case[0] == model}) for model in cls._fields))
 
 
 def best_subsequence(scores: Iterable[float]) -> slice:
@@ -47,131 +92,76 @@ def best_subsequence(scores: Iterable[float]) -> slice:
     return best
 
 
-def _declared_trunk(tokens: list[Token]) -> Element | None:
-    """Of the elements that call themselves the article, the one that holds most words itself, favouring a title."""
-    words, titled = Counter(), set()
-    for token in tokens:
-        if article := token.element.article:
-            words[article] += token.words
-            if token.tag == "h1":
-                titled.add(article)
-    return max(+words, key=lambda article: (article in titled, words[article]), default=None)
+def label_by_markup(pages: DataFrame, sample_pages: int = 2000) -> DataFrame:
+    """The pages that label themselves, by having exactly one `article` element, among about `sample_pages` of them."""
+    html, opening = text_of("html"), F.lit(r"(?i)<article[\s>]")
+    start, end = F.regexp_instr(html, opening), F.regexp_instr(html, F.lit(r"(?i)</article\s*>")) - 1
+    sample = pages.where(F.pmod(F.xxhash64(html), max(pages.count() // sample_pages, 1)) == 0).select("html").distinct()
+    labels = start.alias("content_start"), end.alias("content_end"), F.lit(None).cast("array<int>").alias("skipped")
+    return sample.where((F.regexp_count(html, opening) == 1) & (start < end)).select("html", *labels)
 
 
-def _guessed_trunk(tokens: list[Token]) -> list[Element]:
-    """The container with most words outside links, favouring one with a title or a telling name.
+def lessons(html: str, start: int, end: int, skipped: list[int] | None) -> set[tuple[str, Description, bool]]:
+    """What one labelled page teaches: for each of the two `Weights`, descriptions with their labels."""
+    page, taught = tokenise(html), set()
+    described = suspects(page)
+    worded = [token for token in page.tokens if token.words and start <= token.position < end]
 
-    If it has no title, it may be just one part of the article, and comes with its siblings of the same class.
-    """
-    words, titled = Counter(), set()
-    for token in tokens:
-        container = token.element.container
-        if token.tag == "h1":
-            titled.add(container)
-        elif token.words and not token.element.in_link:
-            words[container] += token.words
-            if token.element.block == container.name and container.parent:
-                words[container.parent.container] += PARENT_CREDIT * token.words
-
-    def promise(container: Element) -> float:
-        return words[container] * BONUS ** ((container in titled) + bool(CONTENT_WORDS & container.hints))
-
-    best = max(words, key=promise, default=None)
-    if best is None or best in titled or not best.hints:
-        return [best] if best else []
-    return [part for part in words if part.parent is best.parent and part.hints == best.hints]
-
-
-def _span_of(parts: list[Element], tokens: list[Token]) -> range:
-    """The places of the tokens from the first to the last word in the elements, which are in page order."""
-    numbers = range(parts[0].number, parts[-1].last_descendant + 1) if parts else ()
-    places = [place for place, token in enumerate(tokens) if token.words and token.element.number in numbers]
-    return range(places[0], places[-1] + 1) if places else range(0)
-
-
-def _with_title(span: range, tokens: list[Token]) -> range:
-    """If the span has no title, extend it back to the last one, unless words from elsewhere stand in between."""
-    titles = [place for place, token in enumerate(tokens[: span.stop]) if token.tag == "h1"]
-    if titles and titles[-1] < span.start:
-        title, *lead = tokens[titles[-1] : span.start]
-        if all(token.element.container is title.element.container for token in lead if token.words):
-            return range(titles[-1], span.stop)
-    return span
-
-
-def _kinds(tokens: list[Token], trust_markup: bool = True) -> list[Kind]:
-    """The (place, name) of each token. Without `trust_markup`, the page is read as if it declared no article."""
-    if trust_markup and (declared := _declared_trunk(tokens)):
-        span, inner, outer = _span_of([declared], tokens), "article", "outside"
-    else:
-        span, inner, outer = _with_title(_span_of(_guessed_trunk(tokens), tokens), tokens), "trunk", "side"
-    kinds = []
-    for place, (_, element, tag, _, _) in enumerate(tokens):
-        if tag:
-            name = f"<{tag}>" if tag in NAMED_TAGS else "<inline>"
-        else:
-            name = "link" if element.in_link else element.block
-        kinds.append((inner if place in span else outer, name))
-    return kinds
-
-
-def label_by_markup(pages: DataFrame) -> DataFrame:
-    """The pages that label themselves, by having exactly one `article` element, as input for `fit_content_shares`."""
-    html, opening = text_of("html"), F.lit(r"(?i)<article[\s>]")
-    start, end = F.regexp_instr(html, opening), F.regexp_instr(html, F.lit(r"(?i)</article\s*>")) - 1
-    labelled = pages.where(F.regexp_count(html, opening) == 1)
-    labelled = labelled.select("html", start.alias("content_start"), end.alias("content_end"))
-    return labelled.where(F.col("content_start") < F.col("content_end"))
+    def is_furniture(element: Element) -> bool:
+        is_within = start <= element.position < end
+        if element not in described or (is_within and skipped is None):
+            return False
+        is_kept = element.position not in skipped if is_within else worded and element.holds(worded[0].element)
+        taught.add(("furniture", described[element], not is_kept))
+        return not is_kept
+
+    tokens = without_furniture(page, is_furniture)
+    first, last = (worded[0].position, worded[-1].position) if worded else (0, -1)
+    labels = (first <= token.position <= last for token in tokens)
+    return taught | {("content", *case) for case in zip(describe_tokens(tokens), labels)}
 
 
-def fit_content_shares(labelled: DataFrame) -> dict[Kind, float]:
-    """For each kind of token, the share that lay in the main text, over all labelled pages.
+def fit_weights(labelled: DataFrame) -> Weights:
+    """Learn from pages with their `html`, and the main text's `content_start` and `content_end` as offsets into it.
 
-    A labelled page has its `html`, and the main text's `content_start` and `content_end` as character offsets into it.
-    Rows with a null among these teach nothing. Each page is also read as if it declared no article, to learn about
-    the pages that do not. There are a few hundred kinds at most, whatever the pages hold.
+    `skipped` lists where the elements start that interrupt the main text, and is null if that is not known. Rows with
+    any other null teach nothing, and without rows all odds are even. Only counts of descriptions are collected.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, in_content = Counter(), Counter()
-        for batch in sliced(batches, "html"):
-            for html, start, end in zip(*batch.to_pydict().values()):
-                tokens = tokenise(html)
-                for token, kind in zip(tokens * 2, _kinds(tokens) + _kinds(tokens, trust_markup=False)):
-                    amount = 1 if token.tag else token.words
-                    seen[kind] += amount
-                    if start <= token.position < end:
-                        in_content[kind] += amount
-        if rows := [(*kind, amount, in_content[kind]) for kind, amount in seen.items()]:
-            yield pa.record_batch(list(zip(*rows)), ["place", "name", "seen", "in_content"])
-
-    pages = labelled.select("html", "content_start", "content_end").dropna()
-    counts = pages.mapInArrow(count, "place string, name string, seen long, in_content long")
-    return {
-        (place, name): (in_content + PRIOR_TOKENS * PRIOR_SHARES[place]) / (seen + PRIOR_TOKENS)
-        for place, name, seen, in_content in counts.groupBy("place", "name").sum("seen", "in_content").collect()
-    }
-
-
-def main_text(html: str, shares: Mapping[Kind, float]) -> str:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pages = (page for batch in sliced(batches, "html") for page in zip(*batch.to_pydict().values()))
+        if counts := Counter(lesson for page in pages for lesson in lessons(*page)):
+            yield pa.record_batch([*zip(*counts), list(counts.values())], ["model", "description", "label", "pages"])
+
+    usable = labelled.select("html", "content_start", "content_end", "skipped")
+    schema = "model string, description array<string>, label boolean, pages long"
+    counts = usable.dropna(subset=usable.columns[:3]).mapInArrow(learn, schema)
+    totals = counts.groupBy("model", "description", "label").sum("pages").collect()
+    return Weights.of({(model, tuple(description), label): pages for model, description, label, pages in totals})
+
+
+def main_text(html: str, weights: Weights) -> str:
     """The words of the page's best-scoring stretch, with single spaces between words and between blocks."""
-    tokens = tokenise(html)
-    token_shares = (shares.get(kind) or PRIOR_SHARES[kind[0]] for kind in _kinds(tokens))
-    scores = (math.log(p) if token.tag else -token.words * math.log1p(-p) for token, p in zip(tokens, token_shares))
-    region = tokens[best_subsequence(scores)]
+    page = tokenise(html)
+    furniture = {element for element, features in suspects(page).items() if weights.furniture.chance(features) > 0.5}
+    tokens = without_furniture(page, furniture.__contains__)
+    chances = map(weights.content.chance, describe_tokens(tokens))
+    scores = [math.log(p) if token.tag else -token.words * math.log1p(-p) for token, p in zip(tokens, chances)]
+    best = best_subsequence(scores)
+    region = tokens[best] if sum(scores[best]) >= MIN_SCORE else []
     return " ".join("".join(" " if token.tag in BLOCK_ENDS else token.text for token in region).split())
 
 
-def extract_main_text(pages: DataFrame, shares: Mapping[Kind, float]) -> DataFrame:
+def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     """Add the main `text` of each whole `html`, with character references decoded, and its length as `n_chars`.
 
     Furniture such as menus, adverts and reader comments is left out even where it interrupts the article. A page that
-    is null, empty or has no words besides gives the empty text. Rows are handled one by one, so repeated rows repeat.
-    Other columns are kept, except those with the two names that are added.
+    is null, empty or has no words besides gives the empty text. Rows are handled one by one, so repeated rows repeat
+    and an empty table stays empty. Other columns are kept, except those with the two names that are added.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:
-        return pa.array([main_text(html, shares) for html in htmls.to_pylist()], pa.string())
+        return pa.array([main_text(html, weights) for html in htmls.to_pylist()], pa.string())
 
     extracted = pages.withColumn("text", computed(text_of("html"), extract, "string"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

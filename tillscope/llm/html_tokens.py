@@ -29,39 +29,32 @@ CONTAINERS = frozenset("article body div main td".split())
 # The open blocks, besides a paragraph, that a start tag ends.
 IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 IMPLIED_ENDS["tr"] = {"td", "th", "tr"}
-
-# How pages say that an element is furniture: by its tag, or by a word in its class, id or role.
-FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright dialog discussion foot footer gdpr masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
-)
-STORY_WORDS = frozenset("article entry post story".split())
-MENU_LINKS, MENU_LINK_SHARE = 3, 0.8
+HEADINGS = {"h1": 2, "h2": 1, "h3": 1}
+# Names such as `has-comments` or `tag-social` describe an element's contents, not what it is.
+DESCRIBING_PREFIXES = ("has-", "with-", "tag-", "category-")
 
 
 class Element:
     """One element, numbered in page order, with the `block`, layout `container` and `article` that it is or lies in.
 
-    `hints` are the words of its class, id and role. Once the page is read, its counts, `has_title` and
-    `has_article` include its descendants.
+    `hints` are the words of its class, id and role, each with the attribute that it came from. Once the page is read,
+    its counts, `has_article` and `heading`, which is 2 for a title and 1 for a lesser one, include its descendants.
     """
 
-    def __init__(self, number: int, name: str, parent: "Element | None", attributes: str = ""):
-        hints = self.hints = _hints(attributes) if attributes else set()
-        self.number, self.last_descendant, self.name, self.parent = number, number, name, parent
-        self.has_title = name in ("h1", "main")
-        self.has_article = name in ("article", "main") or "role=main" in hints or "role=article" in hints
+    def __init__(self, number: int, name: str, parent: "Element | None", attributes: str = "", position: int = 0):
+        hints = self.hints = _hints(attributes) if attributes else {}
+        self.number, self.last_descendant, self.name, self.parent, self.position = number, number, name, parent, position
+        self.heading = HEADINGS.get(name, 0)
+        self.has_article = name in ("article", "main") or "role" in (hints.get("article"), hints.get("main"))
         self.block = name if name in BLOCKS else parent.block
         self.container = self if name in CONTAINERS else parent.container
         self.article = self if self.has_article else parent and parent.article
         self.in_link = name == "a" or bool(parent and parent.in_link)
         self.links, self.words, self.link_words = int(name == "a"), 0, 0
-        is_page_header = (name == "header" or "header" in hints) and not self.article and STORY_WORDS.isdisjoint(hints)
-        is_named = not FURNITURE_WORDS.isdisjoint(hints) and name not in ("html", "body") and self.block != "pre"
-        self.is_furniture = name in FURNITURE_TAGS or is_page_header or is_named or "hidden=" in hints
+
+    def holds(self, other: "Element") -> bool:
+        """Whether the other element is this one or lies in it."""
+        return self.number <= other.number <= self.last_descendant
 
 
 class Token(NamedTuple):
@@ -74,17 +67,22 @@ class Token(NamedTuple):
     words: int = 0
 
 
-def _hints(attributes: str) -> set[str]:
-    hints = set()
+class Page(NamedTuple):
+    """A page's elements, the outermost first, and its tokens."""
+
+    elements: list[Element]
+    tokens: list[Token]
+
+
+def _hints(attributes: str) -> dict[str, str]:
+    hints = {}
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name in ("class", "id", "role"):
-            # Names such as `has-comments` or `tag-social` describe an element's contents, not what it is.
-            labels = (label for label in value.split() if not label.startswith(("has-", "with-", "tag-", "category-")))
-            hints.update(part.lower() for label in labels for part in NAME_PART.findall(label))
-            hints.add(f"{name}={value.lower()}")
+            labels = (label for label in value.split() if not label.startswith(DESCRIBING_PREFIXES))
+            hints.update((part.lower(), name) for label in labels for part in NAME_PART.findall(label))
         elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
-            hints.add("hidden=")
+            hints["hidden"] = "style"
     return hints
 
 
@@ -109,7 +107,7 @@ class _Reader:
             while self.current.block == "p" or self.current.block in IMPLIED_ENDS.get(name, ()):
                 self.end(position, self.current.block)
         if name not in VOID and not (attributes.endswith("/") and name not in BLOCKS and name != "a"):
-            self.current = Element(len(self.elements), name, self.current, attributes)
+            self.current = Element(len(self.elements), name, self.current, attributes, position)
             self.elements.append(self.current)
             self._open[name] += 1
         self.tokens.append(Token(position, self.current, name))
@@ -124,26 +122,19 @@ class _Reader:
         self.tokens.append(Token(position, closed, "/" + name))
 
 
-def _settle_furniture(elements: list[Element]) -> None:
-    """Add menus that do not say so, clear wrappers of the whole story, and pass the verdict on to descendants."""
+def _add_up(elements: list[Element]) -> None:
     for element in reversed(elements[1:]):
         parent = element.parent
         parent.words += element.words
         parent.link_words += element.link_words
         parent.links += element.links
         parent.last_descendant = max(parent.last_descendant, element.last_descendant)
-        parent.has_title |= element.has_title
+        parent.heading = max(parent.heading, element.heading)
         parent.has_article |= element.has_article
-    for element in elements[1:]:
-        if element.has_title and (element.has_article or 2 * element.words > elements[0].words):
-            element.is_furniture = False
-        elif element.links >= MENU_LINKS and element.link_words >= MENU_LINK_SHARE * element.words:
-            element.is_furniture |= element.block != "p" and not element.has_article
-        element.is_furniture |= element.parent.is_furniture
 
 
-def tokenise(html: str) -> list[Token]:
-    """The page's tokens. Comments, scripts and styles give none, and a run of furniture is the one tag `furniture`."""
+def tokenise(html: str) -> Page:
+    """Read a page. Comments, scripts and styles give no tokens."""
     reader, position = _Reader(), 0
     while match := MARKUP.search(html, position):
         if match.start() > position:
@@ -157,12 +148,5 @@ def tokenise(html: str) -> list[Token]:
         elif name:
             reader.start(match.start(), name, attributes)
     reader.text(position, html[position:])
-    _settle_furniture(reader.elements)
-
-    tokens = []
-    for token in reader.tokens:
-        if not token.element.is_furniture:
-            tokens.append(token)
-        elif not tokens or tokens[-1].tag != "furniture":
-            tokens.append(Token(token.position, token.element, "furniture"))
-    return tokens
+    _add_up(reader.elements)
+    return Page(reader.elements, reader.tokens)

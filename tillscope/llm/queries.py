@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillscope.llm import (
     decontamination,
     html_extraction,
+    html_practice,
     lexical_search,
     mixing,
     near_duplicates,
@@ -76,10 +77,11 @@ def sentence_pieces(spark: SparkSession, input_dir: str, tokenizer_dir: str | No
 
 
 def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Learn token weights from the pages that mark their article, and extract the main text of every page."""
+    """Learn weights from the practice pages and from pages that mark their article, and extract every main text."""
     pages = read_table(spark, input_dir, "pages")
-    shares = html_extraction.fit_content_shares(html_extraction.label_by_markup(pages))
-    return html_extraction.extract_main_text(pages, shares).select("page_id", "url", "text", "n_chars")
+    labelled = html_extraction.label_by_markup(pages).union(html_practice.labelled_pages(spark))
+    weights = html_extraction.fit_weights(labelled)
+    return html_extraction.extract_main_text(pages, weights).select("page_id", "url", "text", "n_chars")
 
 
 def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,10 +113,11 @@ def balanced_shards(spark: SparkSession, input_dir: str, shards: int = 24) -> Da
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
-def personal_data_spans(spark: SparkSession, input_dir: str) -> DataFrame:
+def personal_data_spans(spark: SparkSession, input_dir: str, near_chars: int = sanitisation.NEAR_CHARS) -> DataFrame:
     """Count each document's personal data by kind, and list its spans with those of the terms that give it away."""
     docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
-    found = sanitisation.with_spans(docs, strictness=sanitisation.CORPUS_STRICTNESS, everywhere=False)
+    strictness = sanitisation.CORPUS_STRICTNESS
+    found = sanitisation.with_spans(docs, strictness=strictness, near_chars=near_chars, everywhere=False)
     found = found.withColumn("base", F.filter("spans", lambda span: span["kind"].isin(*personal_data.PATTERNS)))
     counts = (
         (F.size("base") - F.size(F.array_remove("base.kind", kind))).cast("long").alias(f"n_{kind}")
