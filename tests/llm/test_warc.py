@@ -1,4 +1,5 @@
 import gzip
+import hashlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -109,8 +110,15 @@ def test_an_empty_table_gives_no_records(spark, tmp_path):
     assert resolve_revisits(read_archives(spark, str(tmp_path))).collect() == []
 
 
-def test_sample_pages_and_copies_of_them_match_the_sql(spark, tmp_path):
+def test_sample_pages_and_copies_of_them_match_the_sql_and_plain_python(spark, tmp_path):
     pages = sample_rows("pages", "sf0.01")
     copies = [page | {"page_id": number} for number, page in enumerate(pages[:20] + [pages[0]] * 120, start=1000)]
     pq.write_table(pa.Table.from_pylist(pages + copies), tmp_path / "pages.parquet")
-    assert_same_rows(queries.archived_pages(spark, str(tmp_path)), stated_rows("archived_pages", "pages", tmp_path))
+    found = queries.archived_pages(spark, str(tmp_path)).collect()
+    assert_same_rows(found, stated_rows("archived_pages", "pages", tmp_path))
+    payloads = {page["page_id"]: page["html"].encode() for page in pages + copies}
+    for row in found:
+        payload = payloads[row.page_id]
+        response = max(other for other in payloads if payloads[other] == payload) if len(payload) >= 1000 else row.page_id
+        kind = ("response", None) if response == row.page_id else ("revisit", response)
+        assert row[1:5] == (len(payload), hashlib.sha1(payload).hexdigest(), *kind)
