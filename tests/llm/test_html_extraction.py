@@ -41,12 +41,12 @@ LAYOUTS = {
     "wrapped": f"<form><div class='sidebar-layout'><div><h1>Title</h1>{BODY}</div><aside>{NOISE}</aside></div></form>",
     "teasers": f"<article><h2>Other</h2>{NOISE}</article><article><h1>Title</h1>{BODY}</article><article>{NOISE}",
     "unclosed": f"<NAV>{LINKS}</NAV></b></div><ARTICLE><H1>Title</H1><P><b>{FIRST}<P>{SECOND}<P>End.<a href='x",
-    "misleading wrapper": f"<div class='layout no-sidebar'><article><h2>Title</h2>{BODY}</article></div><footer>{NOISE}",
+    "named wrapper": f"<div class='layout no-sidebar'><article><h2>Title</h2>{BODY}</article></div><footer>{NOISE}",
     "page-wide form": f"<form><nav>{LINKS}</nav><article><h2>Title</h2>{BODY}</article><div>{NOISE}</div></form>",
     "misleading class": f"<h1>Title</h1><article class='post comments-open'>{BODY}</article>",
     "read next": f"<div class='post-content'><h2>Title</h2>{BODY}</div><article><h2>Read next</h2><p>{NOISE}</article>",
     **{
-        f"section {name}": f"<article><h1>Title</h1><p>{FIRST}<section id='{name}'><p>{SECOND}</section><p>End.</article>"
+        name: f"<article><h1>Title</h1><p>{FIRST}<section id='{name}'><p>{SECOND}</section><p>End.</article>"
         for name in ("discussion", "related-work", "Social_history")
     },
 }

@@ -27,7 +27,7 @@ def levels_of(nodes):
 
 
 def plain_audit(rows, copy):
-    """Each row's id, leaf, subroot, root and proof, and the root of a tree that is rebuilt with its copy in its place."""
+    """Each row's id, leaf, subroot, root and proof, and the root of a tree rebuilt with its copy in its place."""
     parts = defaultdict(list)
     for row, copied in sorted(zip(rows, copy), key=lambda pair: (pair[0][0] is not None, pair[0][0], leaf_of(pair[0]))):
         parts[row[2]].append((row, copied))

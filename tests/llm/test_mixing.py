@@ -87,7 +87,7 @@ def test_a_hot_source_is_balanced_across_blocks_whatever_the_partitioning(spark)
 
 def test_odd_rows_and_the_mix_itself(spark):
     texts = [*ODD_TEXTS, prose(1, 50_000), *(prose(seed, 900) for seed in range(30))]
-    rows = [(n if n % 5 else None, source, text) for n, (source, text) in enumerate(zip(cycle([None, "", "é", "Z"]), texts))]
+    rows = [(n if n % 5 else None, [None, "", "é", "Z"][n % 4], text) for n, text in enumerate(texts)]
     rows += [rows[-1], (100, "😀", "tiny"), (101, "￿", "small one"), (102, "wordless", None)]
     docs = with_extras(corpus(spark, rows), "size", "copies", "row_key", "weight", "chance", "source_key")
     plan = plan_mix(docs, cycled_weights(docs, (5, 2, 1)))

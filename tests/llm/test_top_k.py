@@ -53,7 +53,8 @@ def test_odd_embeddings(spark):
 
 def test_vast_vectors_take_part_and_only_a_returned_score_can_overflow(spark):
     def search(query, *candidates, k=1):
-        vectors = quantise(spark.createDataFrame(enumerate([query, *candidates]), "vec_id long, embedding array<float>"))
+        rows = enumerate([query, *candidates])
+        vectors = quantise(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
         return top_inner_products(vectors.where("vec_id = 0"), vectors, k).collect()
 
     assert_same_rows(search([1.0, 0.0], [2.0, 0.0], [2e7, 0.0]), [(0, 1, 2, 256 * 256 * 20_000_000)])

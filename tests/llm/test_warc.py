@@ -119,6 +119,6 @@ def test_sample_pages_and_copies_of_them_match_the_sql_and_plain_python(spark, t
     payloads = {page["page_id"]: page["html"].encode() for page in pages + copies}
     for row in found:
         payload = payloads[row.page_id]
-        response = max(other for other in payloads if payloads[other] == payload) if len(payload) >= 1000 else row.page_id
-        kind = ("response", None) if response == row.page_id else ("revisit", response)
+        last = max(other for other in payloads if payloads[other] == payload)
+        kind = ("response", None) if last == row.page_id or len(payload) < 1000 else ("revisit", last)
         assert row[1:5] == (len(payload), hashlib.sha1(payload).hexdigest(), *kind)

@@ -1,4 +1,4 @@
-"""What can be said about the parts of a page. Nothing is decided here: each feature gets its weight from labelled pages.
+"""What can be said about the parts of a page. Each feature gets its weight from labelled pages.
 
 A description is a tuple of features, each of which has a few possible values.
 """
@@ -150,8 +150,8 @@ def describe_tokens(tokens: list[Token]) -> list[Description]:
     def describe_token(token: Token) -> Description:
         element, container = token.element, token.element.container
         kind = "tag" if token.tag else "link" if element.in_link else "words"
-        is_edge = token.tag.lstrip("/") == container.name
-        block = "edge" if is_edge else "loose" if element.block == container.name else BLOCK_KINDS.get(element.block, "")
+        block = "loose" if element.block == container.name else BLOCK_KINDS.get(element.block, "other")
+        block = "edge" if token.tag.lstrip("/") == container.name else block
         stretch = "before the title" if token.position < title_at else "after the text" * (token.position > text_end)
         return kind, block, stretch, *described[container]
 

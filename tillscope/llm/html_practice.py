@@ -33,21 +33,62 @@ STORIES = (
 )
 PARTS = {
     "title": ("<h1>{few}</h1>", "<h1>{few}</h1>", "<h2>{few}</h2>", ""),
-    "text": ("<p>{some}</p>", "<p>{many}</p>{blocks}", "<p>{many}</p>{blocks}{blocks}", "{many}<br>{some}<br>{few}")
-    + ("<div>{many}</div><div>{some}</div><div>{few}</div>", "<p>{many}{blocks}{blocks}{blocks}"),
-    "blocks": ("<p>{some}</p>", "<p>{few}</p>", "<p>{some}{link}<b>{few}</b></p>", "✗{furniture}<p>{few}</p>")
-    + ("<ul><li>{few}<li>{some}</ul>", "<blockquote>{some}</blockquote>", "<table><tr><td>{few}<td>{few}</table>")
-    + ("<section id={topic}><h2>{few}</h2><p>{some}</section>", "<h2 id={topic}>{few}</h2><p>{many}</p>")
-    + ("<h3><span id={topic}>{few}</span></h3><p>{some}</p>", "<div class=figure><p>{few}</div><p>{some}</p>"),
-    "furniture": ("<nav>{links}</nav>", "{links}", "<aside><h2>{few}</h2><p>{any}</aside>", "<footer>{any}</footer>")
-    + ("<form>{some}<button>{few}</button></form>", "<p hidden>{any}</p>", "<div class={name}>{any}</div>")
-    + ("<div class={name}><h3>{few}</h3><p>{any}</div>", "<section id=comments><h2>{few}</h2>{remark}{remark}</section>")
-    + ("<div class=comments><article><p>{any}</article><article><p>{any}</article></div>", "<div id={name}>{some}</div>"),
-    "top": ("", "{furniture}", "<header><h1>{few}</h1>{links}</header>", "<header><h1>{few}</h1></header>")
-    + ("<div id=header>{some}</div>", "{furniture}{furniture}", "<div>{some}</div>", "<p>{some}</p>{furniture}"),
-    "clutter": ("", "", "{furniture}", "{furniture}{furniture}", "<div>{some}</div>", "<div><p>{any}</div>")
-    + ("<div>{remark}{remark}{remark}</div>", "{remark}{remark}", "<article><h2>{few}</h2><p>{some}</article>")
-    + ("{furniture}{some}",),
+    "text": (
+        "<p>{some}</p>",
+        "<p>{many}</p>{blocks}",
+        "<p>{many}</p>{blocks}{blocks}",
+        "{many}<br>{some}<br>{few}",
+        "<div>{many}</div><div>{some}</div><div>{few}</div>",
+        "<p>{many}{blocks}{blocks}{blocks}",
+    ),
+    "blocks": (
+        "<p>{some}</p>",
+        "<p>{few}</p>",
+        "<p>{some}{link}<b>{few}</b></p>",
+        "✗{furniture}<p>{few}</p>",
+        "<ul><li>{few}<li>{some}</ul>",
+        "<blockquote>{some}</blockquote>",
+        "<table><tr><td>{few}<td>{few}</table>",
+        "<section id={topic}><h2>{few}</h2><p>{some}</section>",
+        "<h2 id={topic}>{few}</h2><p>{many}</p>",
+        "<h3><span id={topic}>{few}</span></h3><p>{some}</p>",
+        "<div class=figure><p>{few}</div><p>{some}</p>",
+    ),
+    "furniture": (
+        "<nav>{links}</nav>",
+        "{links}",
+        "<aside><h2>{few}</h2><p>{any}</aside>",
+        "<footer>{any}</footer>",
+        "<form>{some}<button>{few}</button></form>",
+        "<p hidden>{any}</p>",
+        "<div class={name}>{any}</div>",
+        "<div class={name}><h3>{few}</h3><p>{any}</div>",
+        "<section id=comments><h2>{few}</h2>{remark}{remark}</section>",
+        "<div class=comments><article><p>{any}</article><article><p>{any}</article></div>",
+        "<div id={name}>{some}</div>",
+    ),
+    "top": (
+        "",
+        "{furniture}",
+        "<header><h1>{few}</h1>{links}</header>",
+        "<header><h1>{few}</h1></header>",
+        "<div id=header>{some}</div>",
+        "{furniture}{furniture}",
+        "<div>{some}</div>",
+        "<p>{some}</p>{furniture}",
+    ),
+    "clutter": (
+        "",
+        "",
+        "{furniture}",
+        "{furniture}{furniture}",
+        "<div>{some}</div>",
+        "<div><p>{any}</div>",
+        "<div>{remark}{remark}{remark}</div>",
+        "{remark}{remark}",
+        "<article><h2>{few}</h2><p>{some}</article>",
+        "{furniture}{some}",
+    ),
     "remark": ("<div><b>{few}</b><p>{some}</p></div>",),
     "links": ("<ul><li>{link}<li>{link}<li>{link}<li>{link}</ul>", "<div>{link}{link}{link}</div>"),
     "link": ("<a>{few}</a>",),
@@ -56,7 +97,8 @@ PARTS = {
     "topic": ("copyright-law", "sharing"),
     "misleading": ("", "ads-on", "sidebar-left", "social-theme"),
 }
-FRAMES = ("{page}",) * 5 + ("<div>{page}</div>", "<form>{page}</form>", "{top}<div class='page {misleading}'>{page}</div>")
+WRAPPERS = ("<div>{page}</div>", "<form>{page}</form>", "{top}<div class='page {misleading}'>{page}</div>")
+FRAMES = ("{page}",) * 5 + WRAPPERS
 LENGTHS = {"few": (1, 6), "some": (8, 30), "many": (40, 120)}
 
 
@@ -71,6 +113,7 @@ def practice_pages(count: int, stories: Sequence[str] = STORIES, seed: int = 0)
         return re.sub(r"\{(\w+)\}", fill, pattern)
 
     for number in range(count):
+        # Of every fifty pages, one is bare text and one has no main text at all.
         story = "⟦{any}⟧" if number % 50 == 0 else f"{{top}}{chance.choice(stories)}{{clutter}}"
         marked = expand(chance.choice(FRAMES).replace("{page}", story) if number % 50 != 1 else "{furniture}⟦⟧")
         start, *skipped, end = (mark.start() - n for n, mark in enumerate(re.finditer("[⟦✗⟧]", marked)))

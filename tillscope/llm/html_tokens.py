@@ -43,8 +43,8 @@ class Element:
 
     def __init__(self, number: int, name: str, parent: "Element | None", attributes: str = "", position: int = 0):
         hints = self.hints = _hints(attributes) if attributes else {}
-        self.number, self.last_descendant, self.name, self.parent, self.position = number, number, name, parent, position
-        self.heading = HEADINGS.get(name, 0)
+        self.number, self.last_descendant, self.name, self.parent = number, number, name, parent
+        self.position, self.heading = position, HEADINGS.get(name, 0)
         self.has_article = name in ("article", "main") or "role" in (hints.get("article"), hints.get("main"))
         self.block = name if name in BLOCKS else parent.block
         self.container = self if name in CONTAINERS else parent.container

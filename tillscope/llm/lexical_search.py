@@ -2,7 +2,7 @@
 
 The queries' terms are compiled into one automaton, which is broadcast. A first scan of the corpus counts the documents
 that hold each term. A second one scores each document for the queries that its matches point to, and every task keeps
-only its best for each query. No text and no posting is shuffled, so a term that is in every document costs nothing extra.
+only its best for each query. No text and no posting is shuffled, so even the commonest term makes no hot key.
 """
 
 import functools

@@ -210,9 +210,9 @@ class Manifest:
     def _block_paths(self) -> DataFrame:
         """The path from each block of leaves to the root."""
         *below, top = self._tiers(PARTS)
-        no_path = F.lit("").alias("subroot"), F.lit("").alias("sides"), F.array().cast("array<string>").alias("siblings")
-        paths = self._hand_down(top.select("part", "position", *no_path), below).select("position", "sides", "siblings")
-        subroots = self._tiers(PARTS)[0].select("position", F.col("name").alias("part"), F.col("digest").alias("subroot"))
+        no_path = {"subroot": F.lit(""), "sides": F.lit(""), "siblings": F.array().cast("array<string>")}
+        paths = self._hand_down(top.withColumns(no_path), below).select("position", "sides", "siblings")
+        subroots = self._tiers(PARTS)[0].select("position", "name", "digest").toDF("position", "part", "subroot")
         paths = subroots.join(paths, "position").withColumn("position", F.lit(0).cast("long"))
         return self._hand_down(paths, self._tiers(ROWS)[1:-1])
 
