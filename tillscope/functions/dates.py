@@ -53,3 +53,18 @@ def sale_day(time: Column | str = "created_timestamp") -> Column:
 def sale_month(time: Column | str = "created_timestamp") -> Column:
     """The first day of the month of a sale, as `sale_month`."""
     return F.trunc(F.to_date(time), "month").alias("sale_month")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
+def to_micros(time: Column) -> Column:
+    """The microseconds from 1970 to a wall-clock time, with every day 24 hours long."""
+    microsecond = F.expr("INTERVAL '0.000001' SECOND")
+    return F.call_function("div", time - _epoch(), microsecond)
+
+
+def from_micros(micros: Column) -> Column:
+    """The wall-clock time that `to_micros` gives this number for."""
+    return _epoch() + F.expr("INTERVAL '0.000001' SECOND") * micros

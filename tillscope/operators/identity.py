@@ -7,6 +7,7 @@ from tillscope.functions.measures import first_non_null, total
 from tillscope.functions.text import fold, non_empty, strip
 from tillscope.operators.transactions import NO_EMAIL
 from tillscope.scaling.components import connected_components
+from tillscope.scaling.edit_distance import near_pairs
 from tillscope.scaling.joins import skew_join
 from tillscope.scaling.ordering import SlicedWindow
 from tillscope.scaling.scratch import materialize
@@ -36,6 +37,33 @@ def names_with_many_emails(export: DataFrame) -> DataFrame:
     return shared.select("name_key", "email_key", "num_emails", "order_count")
 
 
+def misspelled_billing_names(export: DataFrame, max_errors: int = 2) -> DataFrame:
+    """Each billing name, ignoring case and spacing, with how many others are within `max_errors` and the nearest one.
+
+    Of equally near names, the one with most orders is the likeliest right spelling; after that the lowest wins.
+    """
+    names = materialize(
+        export.where(F.col("billing_name").isNotNull())
+        .groupBy(fold(F.col("billing_name")).alias("name_key"))
+        .agg(F.count_distinct("transaction_id").alias("order_count"))
+        .where(F.col("name_key") != "")
+    )
+    sides = [("text", "other"), ("other", "text")]
+    both_ways = F.array(*(F.struct(F.col(own).alias("name_key"), F.col(far).alias("other")) for own, far in sides))
+    pairs = near_pairs(names, "name_key", max_errors).select(F.inline(both_ways), "distance")
+    neighbours = (
+        skew_join(pairs, names.toDF("other", "other_orders"), "other")
+        .groupBy("name_key")
+        .agg(F.count("*").alias("count"), F.min(F.struct("distance", -F.col("other_orders"), "other")).alias("nearest"))
+    )
+    return names.join(neighbours, "name_key", "left").select(
+        *names.columns,
+        F.coalesce("count", F.lit(0)).alias("near_count"),
+        F.col("nearest.other").alias("nearest_name"),
+        F.col("nearest.distance").alias("nearest_distance"),
+    )
+
+
 def customer_address_history(export: DataFrame) -> DataFrame:
     """One row per unbroken run of a customer's orders from one billing street, with the time it was in use."""
     in_time = SlicedWindow(["email"], ["created_timestamp", "row_seq"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import attribution, audiences
+from tillscope.operators import attribution, audiences, mailings
 from tillscope.plans.output import publish
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
@@ -66,3 +66,11 @@ def promo_overlaps(
     """Find the promotions that ran on the same product on the same day, with the units and recipients they share."""
     shop = Shop(spark, input_dir, settings, masters_dir)
     return attribution.promo_overlaps(shop.purchases, shop.offers, shop.audience)
+
+
+def order_last_mailing(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+) -> DataFrame:
+    """Credit every order to the latest mailing that its buyer had received, and show how long the purchase took."""
+    shop = Shop(spark, input_dir, settings, masters_dir)
+    return mailings.order_last_mailing(shop.lines, mailings.mailings_received(shop.offers, shop.audience))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import attribution, series, sketches
+from tillscope.operators import attribution, revenue_changes, series, sketches
 from tillscope.plans.output import publish
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
@@ -68,3 +68,19 @@ def sales_anomalies(
     """
     shop = Shop(spark, input_dir, settings, masters_dir)
     return series.sales_anomalies(attribution.sales_and_events(shop.purchases, shop.offers), as_of)
+
+
+def revenue_change_drivers(
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    year: int = 2024,
+    masters_dir: str | None = None,
+) -> DataFrame:
+    """Show which common mixes of channel, province, code and category account for a year's change in revenue.
+
+    The provinces come from the order export, also when the lines are those stored in `masters_dir`.
+    """
+    shop = Shop(spark, input_dir, settings, masters_dir)
+    cells = revenue_changes.revenue_cells(shop.lines, shop.orders, shop.catalog, year)
+    return revenue_changes.revenue_change_drivers(cells)
