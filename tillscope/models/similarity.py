@@ -4,20 +4,25 @@ A partner at 0.8 or more is within a fifth of the best possible, so a cheap pass
 catalog, write each set of SKUs in that order, sort the sets like words in a dictionary, and compare neighbours (Bawa
 et al., "LSH Forest", 2005). The more customers there are, the more of them this settles.
 
-Everyone else gets their exact best partner. With SKUs ordered from rare to common, two sets can be similar enough only
-if their sizes are close and they share one of their first few SKUs (Xiao et al., "PPJoin", 2008).
+Everyone else gets the best among the sets that agree with theirs on a band of MinHash values. The catalog does not grow
+with the customers, so any fixed filter would let a fixed share of all pairs through. Bands therefore get longer as the
+sets get more, and enough of them are used that the chance to miss a similar pair stays the same (Indyk and Motwani).
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.scaling.joins import lookup_table, shuffle_partitions, skew_join, spread
+from tillscope.scaling.joins import shuffle_partitions, skew_join, spread
 from tillscope.scaling.ordering import in_slices, one_task_per_slice
 from tillscope.scaling.scratch import materialize
 
 SETTLED = 0.8
 SHUFFLES = 4
-# The sets that share a SKU are cut into blocks of about this many, and a task compares two blocks at a time.
+# The chance that two sets which are just similar enough share no band. It is far lower for more similar ones.
+MISS_CHANCE = 1e-4
+# The sets that share a band are cut into blocks of about this many, and a task compares two blocks at a time.
 BLOCK_SETS = 1000
 
 
@@ -48,32 +53,38 @@ def _dictionary_neighbours(sets: DataFrame) -> DataFrame:
     )
 
 
-def _rarest_skus(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """Each set once for each `sku` that could be the rarest it shares with a partner, and its SKUs from there on."""
-    held = sets.withColumn("sku", F.explode("owned"))
-    holders = lookup_table(held.groupBy("sku").agg(F.count("*").alias("holders")))
-    commonest_first = Window.partitionBy("first_email").orderBy(F.desc("holders"), "sku")
-    ranked = held.select("first_email", "sku").join(holders, "sku")
-    ranked = ranked.select("first_email", "sku", F.row_number().over(commonest_first).alias("remaining"))
-    return sets.join(ranked, "first_email").where(F.col("remaining") / F.size("owned") >= min_similarity)
+def band_shape(n_sets: int, min_similarity: float) -> tuple[int, int]:
+    """The hashes in a band and the number of bands. One more hash spares about nine in ten pairs of unlike sets."""
+    hashes = max(math.ceil(math.log10(n_sets + 1)), 1)
+    agreement = min(min_similarity**hashes, 1 - MISS_CHANCE)
+    return hashes, math.ceil(math.log(MISS_CHANCE) / math.log1p(-agreement))
 
 
-def _possible_pairs(entries: DataFrame, min_similarity: float) -> DataFrame:
-    """Each set that `is_open` with every set that shares one of their `_rarest_skus` and could still be similar."""
-    layout = entries.groupBy("sku").agg(
-        F.ceil(F.count_if("is_open") / BLOCK_SETS).alias("rows"), F.ceil(F.count("*") / BLOCK_SETS).alias("columns")
-    )
-    placed = entries.join(lookup_table(layout.where(F.col("rows") > 0)), "sku")
-    tile = ["sku", "row", "column"]
+def _shared_buckets(sets: DataFrame, hashes: int, bands: int) -> DataFrame:
+    """Each set with each `bucket` that it shares and that has an open set, and the bucket's `rows` and `columns`."""
+    places = F.sequence(F.col("band") * hashes, F.col("band") * hashes + hashes - 1)
+    minima = F.transform(places, lambda place: F.array_min(F.transform("codes", lambda code: F.xxhash64(code, place))))
+    coded = sets.select("first_email", "is_open", F.transform("owned", lambda sku: F.xxhash64(sku)).alias("codes"))
+    banded = spread(coded, "first_email").withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    entries = materialize(banded.select("first_email", "is_open", F.xxhash64(minima).alias("bucket")))
+    sizes = entries.groupBy("bucket").agg(F.count_if("is_open").alias("rows"), F.count("*").alias("columns"))
+    shared = sizes.where((F.col("rows") > 0) & (F.col("columns") > 1))
+    layout = shared.withColumns({side: F.ceil(F.col(side) / BLOCK_SETS) for side in ("rows", "columns")})
+    return materialize(skew_join(entries.drop("is_open"), layout, "bucket").join(sets, "first_email"))
+
+
+def possible_pairs(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Each stored set that `is_open` with every set that shares a bucket with it and is near enough to it in size."""
+    placed, tile = _shared_buckets(sets, *band_shape(sets.count(), min_similarity)), ["bucket", "row", "column"]
 
     def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         copies = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
         blocks = copies.withColumn(own, F.pmod(F.xxhash64("first_email"), F.col(f"{own}s")))
-        return blocks.select(*tile, "first_email", "owned", "remaining").repartition(shuffle_partitions(side), *tile)
+        return blocks.select(*tile, "first_email", "owned").repartition(shuffle_partitions(side), *tile)
 
-    partners = in_tiles(placed, "column", "row").toDF(*tile, "partner", "partner_owned", "partner_remaining")
-    most_shared = F.least("remaining", "partner_remaining")
-    could_match = most_shared / (F.size("owned") + F.size("partner_owned") - most_shared) >= min_similarity
+    partners = in_tiles(placed, "column", "row").toDF(*tile, "partner", "partner_owned")
+    sizes = F.size("owned"), F.size("partner_owned")
+    could_match = (F.col("partner") != F.col("first_email")) & (F.least(*sizes) / F.greatest(*sizes) >= min_similarity)
     return in_tiles(placed.where("is_open"), "row", "column").join(partners.hint("merge"), tile).where(could_match)
 
 
@@ -93,8 +104,7 @@ def similar_customers(customers: DataFrame, min_skus: int = 5, min_similarity: f
     settled = materialize(_best_partners(_dictionary_neighbours(sets), max(SETTLED, min_similarity)))
     is_open = (~has_twin & F.col("partner").isNull()).alias("is_open")
     marked = sets.join(settled, "first_email", "left").select("first_email", "owned", is_open)
-    entries = materialize(_rarest_skus(materialize(marked), min_similarity))
-    partners = settled.union(_best_partners(_possible_pairs(entries, min_similarity), min_similarity))
+    partners = settled.union(_best_partners(possible_pairs(materialize(marked), min_similarity), min_similarity))
 
     twin = F.when(F.col("email") == F.col("first_email"), F.col("last_email")).otherwise(F.col("first_email"))
     return (
