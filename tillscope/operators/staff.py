@@ -9,27 +9,33 @@ from tillscope.functions.measures import sorted_set
 from tillscope.functions.text import strip
 from tillscope.scaling.joins import measured_lookup_table, skew_join
 
+MAX_LISTED_RULES = 200
+
 
 @dataclass(frozen=True)
 class StaffRules:
     """Literal, case-sensitive texts that mark an email or a shipping street as the shop's own.
 
-    Exact rules are looked up by a join, so any number of them costs a row the same. Only the substring rules, which
-    name a few domains, are tested one by one.
+    Any number of exact rules costs a row the same: a short list is a set within the plan, and a longer one is looked
+    up by a join. Only the substring rules, which name a few domains, are tested one by one.
 
     Attributes:
-        rules: The distinct pairs of `rule_kind` and `match_text`, if there are any rules.
+        rules: The distinct pairs of `rule_kind` and `match_text`, as a table if there are many.
         email_contains: The texts of the substring rules.
     """
 
-    rules: DataFrame | None = None
+    rules: DataFrame | tuple[tuple[str, str], ...] = ()
     email_contains: tuple[str, ...] = ()
 
     @classmethod
     def from_table(cls, rules: DataFrame) -> "StaffRules":
         """Load rules of the kinds `email_contains`, `email_equals` and `street_equals`. Others are ignored."""
+        rules = rules.select("rule_kind", "match_text").dropna()
+        if len(first_rules := rules.head(MAX_LISTED_RULES + 1)) <= MAX_LISTED_RULES:
+            listed = tuple(sorted(set(map(tuple, first_rules))))
+            return cls(listed, tuple(text for kind, text in listed if kind == "email_contains"))
         substrings = sorted_set(F.when(F.col("rule_kind") == "email_contains", F.col("match_text")))
-        stored, found = measured_lookup_table(rules.select("rule_kind", "match_text").distinct(), substrings=substrings)
+        stored, found = measured_lookup_table(rules.distinct(), substrings=substrings)
         return cls(stored, tuple(found["substrings"]))
 
     def mark_emails(self, rows: DataFrame) -> DataFrame:
@@ -45,8 +51,9 @@ class StaffRules:
         return self._mark_equal(rows, F.col("shipping_street"), "street_equals", "is_staff_street")
 
     def _mark_equal(self, rows: DataFrame, text: Column, kind: str, name: str) -> DataFrame:
-        if self.rules is None:
-            return rows.withColumn(name, F.lit(False))
+        if not isinstance(self.rules, DataFrame):
+            texts = [match_text for rule_kind, match_text in self.rules if rule_kind == kind]
+            return rows.withColumn(name, text.isin(texts).eqNullSafe(True) if texts else F.lit(False))
         listed = self.rules.where(F.col("rule_kind") == kind).select("match_text", F.lit(True).alias(name))
         marked = skew_join(rows.withColumn("match_text", text), listed, "match_text", "left").drop("match_text")
         return marked.withColumn(name, F.col(name).isNotNull())
