@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillscope.functions.delimited import field_text, split_fields
 from tillscope.scaling.joins import lookup_table
 from tillscope.scaling.scratch import materialize_as_table
 from tillscope.settings import DEFAULTS, UTF_8, Settings
+from tillscope.sources.csv_records import has_odd_quotes, rejoined_records
 from tillscope.sources.schemas import TEXT, require_columns, schema_of
 from tillscope.sources.tables import CSV_DIALECT, read_csv_table
 
@@ -15,24 +17,27 @@ class EncodingError(ValueError):
     """A file holds bytes that mean nothing in its stated encoding."""
 
 
+def _read_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    """Each `line` with the `split` of a file that it is in, its `place` there, and whether its encoding `is_valid`."""
+    line = F.col("value")
+    return spark.read.text(path, lineSep="\n").select(
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        (F.is_valid_utf8(line) | (encoding != UTF_8)).alias("is_valid"),
+        (line if encoding == UTF_8 else F.decode(line.cast("binary"), encoding)).alias("line"),
+    )
+
+
 def _reader_options(spark: SparkSession, path: str, settings: Settings) -> dict:
     """Check the files' bytes and find out how to parse them, in one pass that any number of tasks can share.
 
     Spark's parser would turn invalid bytes into replacement characters, and so make different names equal.
     """
-    line, position = F.col("value"), F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
-    decoded = line if settings.csv_encoding == UTF_8 else F.decode(line.cast("binary"), settings.csv_encoding)
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    lines = spark.read.text(path, lineSep="\n").select(
-        "_metadata.file_path",
-        position.alias("position"),
-        (F.is_valid_utf8(line) | (settings.csv_encoding != UTF_8)).alias("is_valid"),
-        decoded.alias("value"),
-    )
-    per_file = lines.groupBy("file_path").agg(
+    line, position = F.col("line"), F.when(F.col("split.file_block_start") == 0, F.col("place"))
+    per_file = _read_lines(spark, path, settings.csv_encoding).groupBy("split.file_path").agg(
         F.bool_and("is_valid").alias("is_valid"),
-        F.bool_or(quotes % 2 == 1).alias("has_open_quote"),
-        F.min_by(line.endswith("\r"), "position").alias("has_crlf"),
+        F.bool_or(has_odd_quotes(line)).alias("has_open_quote"),
+        F.min_by(line.endswith("\r"), position).alias("has_crlf"),
     )
     invalid_file, has_open_quote, has_crlf = per_file.agg(
         F.min(F.when(~F.col("is_valid"), F.col("file_path"))), F.bool_or("has_open_quote"), F.collect_set("has_crlf")
@@ -46,8 +51,17 @@ def _reader_options(spark: SparkSession, path: str, settings: Settings) -> dict:
 
 
 def read_text_csv(spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """CSV files with one shared header, as text columns and a `row_seq` for `numbered`. Empty fields are null."""
-    table = spark.read.options(**_reader_options(spark, path, settings)).csv(path, enforceSchema=False)
+    """CSV files with one shared header, as text columns and a `row_seq` for `numbered`. Empty fields are null.
+
+    A large file is shared by many tasks even if its fields hold line breaks. Only if such a file also has quotes that
+    break the rules of CSV is it left to Spark's own reader, which then needs one task for it.
+    """
+    options = _reader_options(spark, path, settings)
+    table = spark.read.options(**options).csv(path, enforceSchema=False)
+    if options["multiLine"] and settings.csv_multi_line is None:
+        if (records := rejoined_records(_read_lines(spark, path, settings.csv_encoding))) is not None:
+            texts = records.select("row_seq", F.transform(split_fields(F.col("record")), field_text).alias("texts"))
+            return texts.select("row_seq", *(F.get("texts", at).alias(name) for at, name in enumerate(table.columns)))
     split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
     return table.select(F.struct(split, F.monotonically_increasing_id().alias("place")).alias("row_seq"), "*")
 
