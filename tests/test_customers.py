@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.shops import LINES, frame, line, row
 from tests.support import assert_same_rows
 from tillscope.operators import customers, identity, loyalty
+from tillscope.operators.customer_orders import CustomerOrders
 from tillscope.operators.transactions import transaction_master
 from tillscope.scaling.ordering import SlicedWindow
 
@@ -27,7 +28,7 @@ def test_master_counts_each_order_once_and_mixes_address_fields(spark):
     ]
     export = frame(spark, "order_export", rows)
     catalog = frame(spark, "product_catalog", [{"sku": "A", "hier1_type": "BALM"}])
-    master = customers.customer_master(export, transaction_master(export), catalog)
+    master = CustomerOrders.from_lines(export, transaction_master(export), catalog).customer_master()
     assert_same_rows(
         master.select("email", "billing_city", "billing_phone", "tot_trans_count", "transcount_balm", "total_spend"),
         [(ANN, "First", "999", 3, 3, Decimal(75)), ("bob@shop.example", None, None, None, None, Decimal(0))],

@@ -22,6 +22,7 @@ from tillscope.plans.customers.jobs import address_book_read
 from tillscope.plans.orders import jobs
 from tillscope.sources.deliveries import ADDRESS_BOOK_HEADERS, EXPORT_HEADERS, read_records
 from tillscope.sources.schemas import EXPORT_COLUMNS, EXPORT_FIELDS, LONG, MONEY, TEXT
+from tillscope.sources.tables import write_table
 
 TIME_FORMATS = ("%Y-%m-%d %H:%M:%S %z", "%Y-%m-%d %H:%M:%S", "%m/%d/%Y %H:%M", "%m/%d/%Y")
 
@@ -81,6 +82,39 @@ def test_ingest_and_audit_account_for_everything(spark, folder, tmp_path):
     assert_same_rows(OrderIngest(spark, str(tmp_path)).quarantine().groupBy("reason").count(), rejections.items())
 
 
+def extra_cells(folder: str) -> list[tuple]:
+    files = {file_id: split_file(body, "utf-8-sig") for file_id, _, body in sql_rows(folder, "FROM export_files")}
+    return [
+        (file_id, number, order, title, records[number - 1][header.index(title)] or None)
+        for file_id, number, order, *_ in read_one_by_one(folder)[0]
+        for header, records in [files[file_id]]
+        for title in set(header) - {*EXPORT_HEADERS, ""}
+    ]
+
+
+def test_extra_fields_are_kept(spark, folder):
+    assert_same_rows(jobs.export_extra_fields(spark, folder), extra_cells(folder))
+
+
+def test_extra_fields_are_read_by_name_as_headers_change(spark, tmp_path):
+    def delivery(file_id, before, after):
+        known = dict.fromkeys(EXPORT_HEADERS, "") | {"Name": f"#{file_id}"}
+        titles, texts = zip(*before, *known.items(), *after)
+        return {"file_id": file_id, "file_name": "kiosk.csv", "file_bytes": csv_bytes([titles, texts], "utf-8-sig")}
+
+    odd = 'a.b `"c",\n'
+    first = delivery(1, [("Tags", "left"), ("", "nameless")], [("Tags", "right"), ("tags", ""), ("Name", "again")])
+    both = write_shop(tmp_path / "both", export_files=[first, delivery(2, [], [(odd, ' é\\"\r\n'), ("email", "x")])])
+    jobs.export_extra_fields(spark, write_shop(tmp_path / "first", export_files=[first]), str(tmp_path))
+    assert_same_rows(jobs.export_extra_fields(spark, both, str(tmp_path)), extra_cells(both))
+
+    ingest = OrderIngest(spark, str(tmp_path))
+    by_name = [entry[-2:] for entry in sorted(ingest.orders("Tags", odd).collect())]
+    assert by_name == [("left", None), (None, ' é\\"\r\n')]
+    assert_same_rows(ingest.extra_cells("tags"), [(1, 1, "#1", "tags", None)])
+    assert_same_rows(write_table(ingest.extra_fields(), str(tmp_path / "as_json"), "csv"), ingest.extra_fields())
+
+
 def test_files_are_priced_like_an_export_in_file_order(spark, folder, tmp_path):
     rows, _ = read_one_by_one(folder)
     as_export = write_shop(

@@ -96,11 +96,13 @@ def test_separately_scoped_reports_combine_to_the_whole(spark, offers):
 def test_restart_skips_finished_scopes_and_redo_replaces_only_its_own(spark, offers, tmp_path):
     scopes = {"mum": named_scope(NAME), "spring": named_scope("Spring")}
     summary, nothing_sold = (lift.sales_summary(sales(spark, days)) for days in (SALES, []))
-    assert ScopedLift(summary, offers, str(tmp_path), "inputs").run_unfinished(scopes, stop_after=1) == ["mum"]
-    assert ScopedLift(summary, offers, str(tmp_path), "inputs").run_unfinished(scopes) == ["spring"]
-
-    redo = ScopedLift(nothing_sold, offers.where(scopes["spring"]), str(tmp_path), "other inputs")
-    redo.run_scope(scopes["spring"])
-    assert_same_rows(redo.report.read().select("event_name", "during_daily_qty"), [(NAME, 4.0), ("Spring", 0.0)])
-    redo.run_scope(scopes["mum"])
-    assert_same_rows(redo.report.read().select("event_name"), [("Spring",)])
+    assert ScopedLift(summary, offers, scopes, str(tmp_path), "inputs").run_unfinished(stop_after=1) == ["mum"]
+    assert ScopedLift(summary, offers, scopes, str(tmp_path), "inputs").run_unfinished() == ["spring"]
+
+    redo = ScopedLift(nothing_sold, offers.where(scopes["spring"]), scopes, str(tmp_path), "other inputs")
+    other_files = set(tmp_path.glob("*/scope=mum/*.parquet"))
+    redo.redo(scopes["spring"])
+    assert other_files and other_files == set(tmp_path.glob("*/scope=mum/*.parquet"))
+    assert_same_rows(redo.report().select("event_name", "during_daily_qty"), [(NAME, 4.0), ("Spring", 0.0)])
+    redo.redo(scopes["mum"])
+    assert_same_rows(redo.report().select("event_name"), [("Spring",)])

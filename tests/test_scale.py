@@ -78,8 +78,10 @@ def test_only_a_table_that_measures_small_is_broadcast(large_shop):
     assert "BroadcastHashJoin" not in join_plan(10_000)
 
 
-@pytest.mark.parametrize("job", ["customer_master", "gap_opportunities"])
-def test_customer_jobs_read_the_export_twice(spark, awkward_dir, monkeypatch, job):
+@pytest.mark.parametrize("job", ["customer_master", "gap_opportunities", "build_master_tables"])
+def test_customer_jobs_read_the_export_twice(spark, awkward_dir, monkeypatch, tmp_path, job):
+    registry.jobs()["transaction_master"](spark, awkward_dir, str(tmp_path))
+    options = {"tables": ["customer_master"]} if job == "build_master_tables" else {}
     rows_read = spark.sparkContext.accumulator(0)
 
     def count(batches):
@@ -87,10 +89,10 @@ def test_customer_jobs_read_the_export_twice(spark, awkward_dir, monkeypatch, jo
             rows_read.add(len(batch))
             yield batch
 
-    def counted_input(session, folder, name, settings):
-        table = read_input(session, folder, name, settings)
+    def counted_input(session, path, name, settings):
+        table = read_input(session, path, name, settings)
         return table.mapInArrow(count, table.schema) if name == "order_export" else table
 
     monkeypatch.setattr(shop_module, "read_input", counted_input)
-    registry.jobs()[job](spark, awkward_dir).collect()
-    assert rows_read.value == 2 * read_input(spark, awkward_dir, "order_export").count()
+    registry.jobs()[job](spark, awkward_dir, str(tmp_path), **options).collect()
+    assert rows_read.value == 2 * spark.read.parquet(f"{awkward_dir}/order_export.parquet").count()

@@ -44,5 +44,5 @@ def test_result_is_as_stated(case, results, folders):
         assert actual.dtypes == expected.dtypes
         assert_same_rows(actual.rows, expected.rows)
         assert actual.rows or shop == "empty"
-    elif name not in ("build_master_tables", "run_analyses", "refresh_stored_reports"):
+    elif name not in ("build_master_tables", "run_analyses", "refresh_stored_reports", "refresh_master_tables"):
         assert actual.rows == []

@@ -10,7 +10,7 @@ from tests.shops import LINES, arrow_table, awkward_shop, line, row, write_shop
 from tests.support import assert_same_rows, fetch, side_by_side, sql_rows
 from tillscope import Settings, Shop
 from tillscope.plans import registry
-from tillscope.sources.versioned import MergeTable, VersionedTable
+from tillscope.sources.partitioned import MergeTable, PartitionedTable, by_time
 from tillscope.streaming.feeds import ChangedInputError, replay
 from tillscope.streaming.operators import keep_weekly_demand
 
@@ -20,18 +20,18 @@ STREAMS = {name: job for name, job in registry.jobs().items() if name.startswith
 @pytest.fixture(scope="module")
 def runs(spark, awkward_dir, tmp_path_factory):
     """For every stream, a run that stops right after its second batch is stored, and the run that resumes it."""
-    folder, write = str(tmp_path_factory.mktemp("streams")), VersionedTable._write
+    folder, write = str(tmp_path_factory.mktemp("streams")), PartitionedTable._write
 
-    def write_and_stop(table, rows, version, first):
-        write(table, rows, version, first)
+    def write_and_stop(table, rows, version, *replaced):
+        write(table, rows, version, *replaced)
         if version == 1 and table.path.endswith("/table"):
             raise InterruptedError("stopped for the test")
 
     def run(name):
-        return fetch(STREAMS[name](spark, awkward_dir, folder))
+        return fetch(STREAMS[name](spark, awkward_dir, folder, Settings(orders_per_partition=300, key_buckets=3)))
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(VersionedTable, "_write", write_and_stop)
+        patch.setattr(PartitionedTable, "_write", write_and_stop)
         stopped = side_by_side(run, STREAMS)
     return stopped, side_by_side(run, STREAMS)
 
@@ -88,7 +88,7 @@ def test_a_basket_at_sku_level_counts_once_although_the_clock_goes_back(spark, t
 
 def test_a_new_checkpoint_over_an_old_table_is_refused(spark, tmp_path):
     rows = Shop(spark, write_shop(tmp_path / "in", order_export=[row("#1")])).export
-    windows = MergeTable(spark, str(tmp_path / "table"), ["sku", "window_start"])
+    windows = MergeTable(spark, str(tmp_path / "table"), by_time("window_start", "sku"))
     replay(rows, lambda feed: keep_weekly_demand(feed, windows), str(tmp_path / "first"))
     with pytest.raises(StreamingQueryException, match="belongs to another checkpoint"):
         replay(rows, lambda feed: keep_weekly_demand(feed, windows), str(tmp_path / "second"))

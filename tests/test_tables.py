@@ -1,24 +1,25 @@
 """Reading inputs, storing results, and tables that change by merging."""
 
 import itertools
+import random
 from datetime import datetime
 from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.shops import csv_bytes
 from tests.support import assert_same_rows, data_dir, fetch, plan_of
 from tillscope import Settings, Shop
 from tillscope.scaling import scratch
 from tillscope.settings import LATIN_1
-from tillscope.sources import versioned
-from tillscope.sources.csv_files import EncodingError, read_text_csv, read_typed_csv
+from tillscope.sources.csv_files import EncodingError, numbered, read_text_csv, read_typed_csv
 from tillscope.sources.deliveries import EXPORT_HEADERS
 from tillscope.sources.inputs import SHEET_HEADERS, read_order_export
+from tillscope.sources.partitioned import AppendTable, MergeTable, by_hash, by_order
 from tillscope.sources.schemas import LONG, TEXT, MissingColumnsError, schema_of
 from tillscope.sources.tables import MissingTableError, read_master_table, write_table
-from tillscope.sources.versioned import AppendTable, MergeTable
 
 
 def test_csv_loses_nothing(spark, tmp_path):
@@ -100,41 +101,64 @@ def test_split_export_file_keeps_its_order(spark, tmp_path):
     assert_same_rows(export.select("row_seq", "transaction_id"), enumerate(names, start=1))
 
 
+@pytest.mark.parametrize("encoding, line_end", [("utf-8-sig", "\n"), ("latin-1", "\r\n")])
+def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, encoding, line_end):
+    draw, parts = random.Random(0), ['"', ",", "\n", "\r\n", "\\", " ", "é", "word"]
+    records = [["".join(draw.choices(parts, k=draw.randrange(6))) for _ in range(3)] for _ in range(1500)]
+    records[700][1] = 'one of many lines, longer than "several" splits\n' * 200
+    content = csv_bytes([["a", "b.c", "d"], *records[:9], [], *records[9:]], encoding, line_end)
+    (tmp_path / "export.csv").write_bytes(content.removesuffix(line_end.encode()))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "997")
+    table = read_text_csv(session, str(tmp_path), Settings(csv_encoding=LATIN_1 if encoding == "latin-1" else "UTF-8"))
+    assert table.select("row_seq.split").distinct().count() > 25
+    assert_same_rows(numbered(table), [(n, *(text or None for text in texts)) for n, texts in enumerate(records, 1)])
+
+
+def test_quotes_in_the_middle_of_fields_do_not_join_records(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text('a,b\n5" pipe,1\n"two\nlines",2\n6" pipe,3\n')
+    wanted = [(1, '5" pipe', "1"), (2, "two\nlines", "2"), (3, '6" pipe', "3")]
+    assert_same_rows(numbered(read_text_csv(spark, str(tmp_path))), wanted)
+
+
 def test_working_space_is_the_shared_folder(spark):
     assert scratch.new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_cluster_uses_its_default_file_system_unless_that_is_a_local_disk(monkeypatch):
+def test_cluster_uses_its_warehouse_unless_that_is_a_local_disk(monkeypatch):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    monkeypatch.setattr(scratch.files, "working_folder", lambda _: "hdfs://store/work")
-    assert scratch.shared_folder(cluster) == "hdfs://store/work/tillscope"
-    monkeypatch.setattr(scratch.files, "working_folder", lambda _: "file:/work")
+    monkeypatch.setattr(scratch.files, "warehouse_folder", lambda _: "hdfs://store/work")
+    assert scratch.shared_folder(cluster) == "hdfs://store/work/tillscope-scratch"
+    monkeypatch.setattr(scratch.files, "warehouse_folder", lambda _: "file:/work")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
 
 
+IN_TENS = Settings(orders_per_partition=10)
+
+
 def keyed(spark, *rows):
-    return spark.createDataFrame(list(rows), "key string, value int").coalesce(1)
+    return spark.createDataFrame(list(rows), "transaction_id string, value int").coalesce(1)
 
 
-def test_merge_inserts_replaces_and_removes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 3)
-    table = MergeTable(spark, str(tmp_path), ["key"])
-    table.replace_all(keyed(spark, ("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 0)))
+@pytest.mark.parametrize("in_ranges", [True, False])
+def test_merge_inserts_replaces_and_removes(spark, tmp_path, in_ranges):
+    layout = by_order(IN_TENS) if in_ranges else by_hash("transaction_id")
+    table = MergeTable(spark, str(tmp_path), layout)
+    table.replace_all(keyed(spark, ("#1", 1), ("#1", 2), ("#20", 1), ("#2", 1), (None, 0)))
     before = table.read()
-    table.merge(keyed(spark, ("a", 3), ("d", 1)), also_remove=keyed(spark, ("a", 0), ("b", 0)))
-    table.merge(keyed(spark, ("d", 2), ("d", 2)))
-    assert_same_rows(table.read(), [("a", 3), ("c", 1), ("d", 2), ("d", 2), (None, 0)])
+    table.merge(keyed(spark, ("#1", 3), ("odd", 1)), keyed(spark, ("#1", 0), ("odd", 0), ("#20", 0)))
+    table.merge(keyed(spark, ("odd", 2), ("odd", 2)))
+    assert_same_rows(table.read(), [("#1", 3), ("#2", 1), ("odd", 2), ("odd", 2), (None, 0)])
 
-    table.merge(keyed(spark, ("b", 5)), also_remove=keyed(spark, ("d", 0)))
-    reopened = MergeTable(spark, str(tmp_path), ["key"]).read()
-    assert_same_rows(reopened, [("a", 3), ("b", 5), ("c", 1), (None, 0)])
-    assert all("0003-snapshot" in path for path in reopened.inputFiles())
-    assert before.count() == 5
+    table.merge(keyed(spark, ("#20", 5)), keyed(spark, ("#20", 0), ("odd", 0)))
+    assert_same_rows(MergeTable(spark, str(tmp_path), layout).read(), [("#1", 3), ("#20", 5), ("#2", 1), (None, 0)])
+    table.replace_all(keyed(spark))
+    assert table.read().isEmpty() and before.count() == 5
 
 
 def test_stopped_merge_is_invisible_and_numbered_writes_apply_once(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path / "merged"), ["key"])
+    table = MergeTable(spark, str(tmp_path / "merged"), by_order(IN_TENS))
     table.merge(keyed(spark, ("a", 1)), version=0)
     table.merge(keyed(spark, ("a", 2)), version=1)
     max(tmp_path.glob("merged/*/_SUCCESS")).unlink()
@@ -147,37 +171,34 @@ def test_stopped_merge_is_invisible_and_numbered_writes_apply_once(spark, tmp_pa
     assert_same_rows(log.read(), [("a", 3)])
 
 
-def rows_scanned(table) -> int:
-    table.collect()
-    scans = table._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
-
-
-def test_small_changes_read_and_rewrite_little_of_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 3)
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    table = MergeTable(session, str(tmp_path), ["key"])
-    table.replace_all(session.range(200_000, numPartitions=2).selectExpr("string(id) AS key", "int(id) AS value"))
-    (snapshot,) = tmp_path.iterdir()
-
-    with monkeypatch.context() as patch:
-        patch.delattr(versioned.files, "children")
-        for number in range(8):
-            table.merge(keyed(session, (str(number), -1)), also_remove=keyed(session, (str(100 + number), 0)))
-        found = table.rows_for(keyed(session, ("0", 0), ("100", 0), ("777", 0)))
-    assert rows_scanned(found) < 20_000
-    assert_same_rows(found, [("0", -1), ("777", 777)])
-    assert versioned.files.size(spark, str(tmp_path)) < 1.05 * versioned.files.size(spark, str(snapshot))
-    reopened = MergeTable(spark, str(tmp_path), ["key"]).read()
-    assert reopened.count() == 200_000 - 8 and len({path.rpartition("/")[0] for path in reopened.inputFiles()}) <= 3
-
-
-def test_appended_rows_survive_being_combined(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 2)
-    log = AppendTable(spark, str(tmp_path), ["key"])
-    for number in range(5):
-        log.append(keyed(spark, ("a", number), ("b", number)))
-        assert_same_rows(log.latest_rows(), [("a", number), ("b", number)])
-    reopened = AppendTable(spark, str(tmp_path), ["key"])
-    assert_same_rows(reopened.rows_for(keyed(spark, ("a", 0))), [("a", number) for number in range(5)])
+def test_another_layout_and_a_row_that_would_hide_others_are_refused(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), by_order(IN_TENS))
+    table.replace_all(keyed(spark, ("#1", 1), ("#20", 1)))
+    with pytest.raises(SparkRuntimeException, match="not among the touched"):
+        table.merge(keyed(spark, ("#21", 1)), keyed(spark, ("#1", 0)))
+    assert table.read().count() == 2
+    with pytest.raises(ValueError, match="check the settings"):
+        MergeTable(spark, str(tmp_path), by_order())
+
+
+def test_a_thousand_recent_orders_read_and_rewrite_little_of_a_large_table(spark, tmp_path):
+    def orders(*numbers, value):
+        numbered_rows = spark.range(*numbers, numPartitions=2)
+        return numbered_rows.selectExpr("concat('#', id) AS transaction_id", f"{value} AS value")
+
+    table = MergeTable(spark, str(tmp_path), by_order(Settings(orders_per_partition=5000)))
+    table.replace_all(orders(0, 200_000, value=0))
+    before, recent = set(table.read().inputFiles()), orders(192_000, 201_000, 9, value=1)
+    assert len(table.rows_for(recent).inputFiles()) == len(before) / 20
+    table.merge(recent)
+    assert len(before - set(table.read().inputFiles())) == len(before) / 20
+    assert_same_rows(table.read().groupBy("value").count(), [(0, 200_000 - 889), (1, 1000)])
+
+
+def test_appended_rows_are_found_by_write_and_by_key(spark, tmp_path):
+    log = AppendTable(spark, str(tmp_path), by_order(IN_TENS))
+    for number in range(3):
+        log.append(keyed(spark, ("#1", number), ("#20", number)))
+    reopened = AppendTable(spark, str(tmp_path), by_order(IN_TENS))
+    assert_same_rows(reopened.added_by(1), [("#1", 1), ("#20", 1)])
+    assert_same_rows(reopened.rows_for(keyed(spark, ("#1", 0))), [("#1", number) for number in range(3)])

@@ -5,18 +5,18 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.shops import frame, row, staff_rules
+from tests.shops import awkward_shop, frame, row, staff_rules, write_shop
 from tests.support import assert_same_rows, sql_rows
-from tillscope import Shop
+from tillscope import Settings, Shop
 from tillscope.incremental import upserts
 from tillscope.operators.transactions import transaction_master
 from tillscope.plans.updates import jobs
-from tillscope.sources.versioned import MergeTable
+from tillscope.sources.partitioned import MergeTable, by_hash, by_order
 
 
 def test_newest_first_in_pieces_and_twice(spark, awkward_dir, tmp_path):
     shop = Shop(spark, awkward_dir)
-    orders = MergeTable(spark, str(tmp_path), upserts.ORDER)
+    orders = MergeTable(spark, str(tmp_path), by_order(Settings(orders_per_partition=230)))
     orders.replace_all(upserts.original_orders(shop.export))
     late, odd = F.day("exported_at") > 15, F.col("row_seq") % 2 == 1
     for piece in (late & odd, ~late, late & ~odd, ~late):
@@ -27,14 +27,14 @@ def test_newest_first_in_pieces_and_twice(spark, awkward_dir, tmp_path):
 def test_rows_without_an_order_are_quarantined_once(spark, tmp_path):
     unnamed = row(None, row_seq=7, exported_at=datetime(2025, 1, 6))
     reexports = frame(spark, "order_reexports", [unnamed, unnamed, {**unnamed, "row_seq": 8, "transaction_id": "#1"}])
-    quarantine = MergeTable(spark, str(tmp_path), ["row_seq"])
+    quarantine = MergeTable(spark, str(tmp_path), by_hash("row_seq"))
     for _ in range(2):
         upserts.quarantine_unnamed(quarantine, reexports)
     assert_same_rows(quarantine.read().select("row_seq", "reason"), [(7, "no_order_id")])
 
 
 def test_older_export_does_not_revive_an_order_that_became_staff(spark, tmp_path):
-    lines, amendments = (MergeTable(spark, str(tmp_path / name), upserts.ORDER) for name in ("lines", "amendments"))
+    lines, amendments = (MergeTable(spark, str(tmp_path / name), by_order()) for name in ("lines", "amendments"))
     ledger = upserts.SalesLedger(lines, amendments, staff_rules(spark, email_contains=["@staff."]))
     export = frame(spark, "order_export", [row("#1"), row("#2")])
     lines.replace_all(upserts.with_origin(transaction_master(export), "export"))
@@ -52,9 +52,19 @@ def test_statistics_survive_a_stop_between_their_table_and_the_lines(spark, awkw
         assert_same_rows(jobs.customer_stats_upsert(spark, awkward_dir, str(tmp_path)), expected)
 
 
+def test_statistics_are_renewed_from_the_touched_partitions_alone(spark, awkward_dir, tmp_path):
+    settings, unamended = Settings(orders_per_partition=230), awkward_shop(seed=1) | {"order_reexports": []}
+    jobs.customer_stats_upsert(spark, write_shop(tmp_path / "in", **unamended), str(tmp_path), settings)
+    # The files of the oldest orders are corrupted on purpose, so that reading them would fail.
+    oldest = list(tmp_path.glob("*/current_lines/*/*=0/*.parquet"))
+    assert [path.write_bytes(b"unreadable") for path in oldest]
+    renewed = jobs.customer_stats_upsert(spark, awkward_dir, str(tmp_path), settings)
+    assert_same_rows(renewed, sql_rows(awkward_dir, "SELECT * FROM customer_stats_upsert"))
+
+
 def test_known_product_gains_a_name_but_keeps_its_category(spark, tmp_path):
     schema = "product_h0 string, product_h1 string, sku string, common_text_desc string"
-    products = MergeTable(spark, str(tmp_path), ["sku"])
+    products = MergeTable(spark, str(tmp_path), by_hash("sku"))
     products.replace_all(spark.createDataFrame([("OTHER", "OTHER", "A", None), ("OTHER", "OTHER", "B", "Hat")], schema))
     before = products.read()
     reexports = frame(spark, "order_reexports", [row("#1", sku, item_name="Bundle") for sku in "ABC"])

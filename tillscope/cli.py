@@ -13,10 +13,14 @@ from tillscope.plans.output import publish
 from tillscope.session import build_session
 from tillscope.settings import Settings
 from tillscope.sources.csv_files import EncodingError
+from tillscope.sources.masters import StaleMasterError
 from tillscope.sources.schemas import MissingColumnsError
 from tillscope.sources.tables import MissingTableError
 from tillscope.streaming.feeds import ChangedInputError
 
+# Problems with the inputs or folders, whose message says all that the user needs to know.
+PROBLEMS = (MissingTableError, MissingColumnsError, StaleMasterError, EncodingError, ChangedInputError, FileExistsError)
+
 
 def read_settings(path: str) -> Settings:
     """Settings from a JSON object; whatever it leaves out keeps its default."""
@@ -63,5 +67,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         result = job(build_session(), **options)
         (publish(result, result_dir, job.__name__) if result_dir else result).show()
-    except (MissingTableError, MissingColumnsError, EncodingError, ChangedInputError, FileExistsError) as problem:
+    except PROBLEMS as problem:
         raise SystemExit(f"tillscope: {problem}") from problem

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillscope.scaling.joins import lookup_table
 from tillscope.sources.deliveries import RECORD_ORDER, export_records, file_statuses, typed_export_values
+from tillscope.sources.partitioned import AppendTable
 from tillscope.sources.schemas import EXPORT_COLUMNS
-from tillscope.sources.versioned import AppendTable
 
 LEDGER_COLUMNS = ("file_id", "file_name", "status", "duplicate_of", "missing_headers", "digest")
 
@@ -15,7 +15,8 @@ class OrderIngest:
     """The typed order table under `folder`, with a quarantine for what could not be read and a ledger of files.
 
     A load stores all three in one write, told apart by a `part` column. So each file is parsed once, and a load that
-    is stopped leaves no trace in any of them.
+    is stopped leaves no trace in any of them. Fields that have no column go into a map, so the table's columns stay
+    the same whatever headers later files bring.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -35,9 +36,24 @@ class OrderIngest:
         records = export_records(deliveries, statuses).withColumns(typed_export_values() | sorting).drop("fits")
         self._loads.append(records.unionByName(statuses.withColumn("part", F.lit("ledger")), allowMissingColumns=True))
 
-    def orders(self) -> DataFrame:
-        """One typed row per accepted record."""
-        return self._part("orders").select(*RECORD_ORDER, *EXPORT_COLUMNS)
+    def orders(self, *extra_headers: str) -> DataFrame:
+        """One typed row per accepted record, with a text column for each of the `extra_headers` that is asked for.
+
+        Such a column is null where the field is empty or the record's file has no such header.
+        """
+        extras = (F.col("extra_fields")[header].alias(header) for header in extra_headers)
+        return self._part("orders").select(*RECORD_ORDER, *EXPORT_COLUMNS, *extras)
+
+    def extra_fields(self) -> DataFrame:
+        """Each accepted record's order, with the map from its file's other headers to what it has under them."""
+        return self._part("orders").select(*RECORD_ORDER, "transaction_id", "extra_fields")
+
+    def extra_cells(self, field_name: str | None = None) -> DataFrame:
+        """`extra_fields` with a row for each `field_name` and `field_value`, or for one header's only."""
+        fields = F.col("extra_fields")
+        wanted = fields if field_name is None else F.map_filter(fields, lambda header, _: header == field_name)
+        cell = F.explode(wanted).alias("field_name", "field_value")
+        return self.extra_fields().select(*RECORD_ORDER, "transaction_id", cell)
 
     def ledger(self) -> DataFrame:
         """The `file_statuses` of every file seen so far."""

@@ -1,14 +1,17 @@
 """The lift report built a few promotions at a time, so that it can be resumed and partly redone."""
 
+import itertools
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.lift import lift_report
+from tillscope.operators.lift import lift_report, union_promo_results
+from tillscope.scaling.scratch import materialize
 from tillscope.settings import DEFAULTS, Settings
+from tillscope.sources import files
 from tillscope.sources.progress import Run
-from tillscope.sources.versioned import MergeTable
+from tillscope.sources.tables import read_master_table, write_table
 
 
 def named_scope(*event_names: str) -> Column:
@@ -23,38 +26,64 @@ def hashed_scopes(count: int) -> dict[str, Column]:
 
 
 class ScopedLift:
-    """One stored lift `report` under `folder`, filled scope by scope. A scope is a condition on `event_name`.
+    """One stored lift report under `folder`, with a Parquet partition for each scope.
 
     Args:
         summary: A materialized `sales_summary`, which all scopes share.
         offers: All offers of the plan, so that overlaps across scopes are seen.
+        scopes: Conditions on `event_name`, by name. No promotion may meet two of them.
         folder: Where the report and the record of finished scopes are kept.
         inputs: Any text that changes with the inputs. Finished scopes are skipped only while it stays the same.
         settings: How lift is measured.
     """
 
     def __init__(
-        self, summary: DataFrame, offers: DataFrame, folder: str, inputs: str, settings: Settings = DEFAULTS
+        self,
+        summary: DataFrame,
+        offers: DataFrame,
+        scopes: Mapping[str, Column],
+        folder: str,
+        inputs: str,
+        settings: Settings = DEFAULTS,
     ) -> None:
-        self._summary, self._offers, self._settings = summary, offers, settings
-        self._run = Run(summary.sparkSession, f"{folder}/_runs/scoped_promo_master", f"{inputs}|{settings}")
-        self.report = MergeTable(summary.sparkSession, f"{folder}/scoped_promo_master", ["event_name"])
+        self._summary, self._offers, self._scopes, self._settings = summary, offers, scopes, settings
+        self._spark = summary.sparkSession
+        self._paths = {name: f"{folder}/scoped_promo_master/scope={name}" for name in scopes}
+        self._run = Run(self._spark, f"{folder}/_runs/scoped_promo_master", f"{inputs}|{settings}")
 
-    def run_scope(self, scope: Column) -> None:
-        """Compute one scope and replace its rows, including those of promotions that have left the plan."""
-        earlier = self.report.read().where(scope).select("event_name").distinct() if self.report.exists() else None
-        self.report.merge(lift_report(self._summary, self._offers, self._settings, scope), also_remove=earlier)
+    def report(self) -> DataFrame:
+        """All scopes as one table. One that is not stored yet is an error."""
+        return union_promo_results(map(self._stored, self._scopes))
 
-    def run_unfinished(self, scopes: Mapping[str, Column], stop_after: int | None = None) -> list[str]:
+    def run_unfinished(self, stop_after: int | None = None) -> list[str]:
         """Compute the scopes that the current run has not finished, or only so many of them, and return their names.
 
         The run is closed once no scope is left.
         """
-        unfinished = [name for name in scopes if not self._run.is_done(name)]
+        unfinished = [
+            name
+            for name, path in self._paths.items()
+            if not (self._run.is_done(name) and files.is_complete(self._spark, path))
+        ]
         computed = unfinished[:stop_after]
         for name in computed:
-            self.run_scope(scopes[name])
+            write_table(self._lift(self._scopes[name]), self._paths[name])
             self._run.mark_done(name)
         if computed == unfinished:
             self._run.finish()
         return computed
+
+    def redo(self, part: Column) -> None:
+        """Replace the rows of some promotions, also of those that have left the plan. Other scopes stay as they are."""
+        fresh = materialize(self._lift(part))
+        changed = self.report().where(part).unionByName(fresh)
+        is_touched = changed.agg(*map(F.bool_or, self._scopes.values())).first()
+        for name in itertools.compress(self._scopes, is_touched):
+            kept = materialize(self._stored(name).where(~part))
+            write_table(union_promo_results([kept, fresh.where(self._scopes[name])]), self._paths[name])
+
+    def _lift(self, scope: Column) -> DataFrame:
+        return lift_report(self._summary, self._offers, self._settings, scope)
+
+    def _stored(self, name: str) -> DataFrame:
+        return read_master_table(self._spark, self._paths[name], schema=None)

@@ -7,6 +7,7 @@ order, in pieces or twice. Only the orders, customers and products that an expor
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,9 @@ from tillscope.operators.transactions import dated_lines, transaction_master
 from tillscope.scaling.joins import lookup_table, skew_join
 from tillscope.scaling.scratch import materialize
 from tillscope.settings import DEFAULTS, Settings
+from tillscope.sources.masters import MasterFolder
+from tillscope.sources.partitioned import MergeTable, Touched, by_order
 from tillscope.sources.schemas import EXPORT_COLUMNS, TIME
-from tillscope.sources.versioned import MergeTable
 
 ORDER = ["transaction_id"]
 
@@ -52,20 +54,36 @@ def latest_versions(amendments: DataFrame) -> DataFrame:
     return skew_join(amendments, latest, [*ORDER, "exported_at"], "left_semi").select(*amendments.columns).distinct()
 
 
-def _of_orders(rows: DataFrame, touched: DataFrame) -> DataFrame:
-    return skew_join(rows, lookup_table(touched.select(*ORDER).distinct()), ORDER, "left_semi")
+def _of_orders(rows: DataFrame, touched: DataFrame, how: str = "left_semi") -> DataFrame:
+    return skew_join(rows, lookup_table(touched.select(*ORDER).distinct()), ORDER, how).select(*rows.columns)
+
+
+def merged_export(export: DataFrame, amendments: DataFrame) -> DataFrame:
+    """The export as if it had listed the amended orders in their latest version, and after all of its own rows."""
+    rows = _of_orders(original_orders(export), amendments, "left_anti").unionByName(amendments)
+    behind_the_export = F.when(F.col("origin") == "reexport", Decimal(2**64)).otherwise(0)
+    return rows.select((F.col("row_seq") + behind_the_export).alias("row_seq"), *EXPORT_COLUMNS)
 
 
 def merge_orders(orders: MergeTable, reexports: DataFrame) -> DataFrame:
     """Store the latest version of each order in `reexports`, and return the rows that those orders now have."""
     amendments = amended_orders(reexports)
-    if orders.exists():
-        amendments = amendments.unionByName(orders.rows_for(amendments).where(F.col("origin") == "reexport"))
+    touched = orders.locate(amendments) if orders.exists() else None
+    if touched:
+        amendments = amendments.unionByName(orders.rows_for(touched).where(F.col("origin") == "reexport"))
     current = materialize(latest_versions(amendments))
-    orders.merge(current)
+    orders.merge(current, touched)
     return current
 
 
+def amend_stored_lines(masters: MasterFolder, staff: StaffRules) -> None:
+    """Make a folder's transaction master show its amended orders. Only those are priced, and doing so twice is safe."""
+    amendments = masters.amendments().read()
+    untouched = with_origin(_of_orders(masters.lines_to_amend(), amendments, "left_anti"), "export")
+    repriced = with_origin(transaction_master(amendments, staff, masters.settings), "reexport")
+    masters.store_amended_lines(untouched.unionByName(repriced))
+
+
 def quarantine_unnamed(quarantine: MergeTable, reexports: DataFrame) -> None:
     """Set aside, by `row_seq`, the follow-up rows that name no order and so cannot be merged."""
     unnamed = reexports.where(F.col("transaction_id").isNull()).distinct()
@@ -94,33 +112,49 @@ class SalesLedger:
         cls, spark: SparkSession, folder: str, master: Callable[[], DataFrame], staff: StaffRules, settings: Settings
     ) -> "SalesLedger":
         """The ledger in `folder`. If there is none yet, it starts from the transaction master that `master` gives."""
-        lines = MergeTable(spark, f"{folder}/current_lines", ORDER)
+        lines = MergeTable(spark, f"{folder}/current_lines", by_order(settings))
         if not lines.exists():
             lines.replace_all(with_origin(master(), "export"))
-        return cls(lines, MergeTable(spark, f"{folder}/amended_orders", ORDER), staff, settings)
+        return cls(lines, MergeTable(spark, f"{folder}/amended_orders", by_order(settings)), staff, settings)
 
     def merge(self, reexports: DataFrame) -> None:
         """Reprice the touched orders, and insert, replace or delete their lines."""
         touched, repriced = self._reprice(reexports)
-        self.lines.merge(repriced, also_remove=touched)
+        self.lines.merge(repriced, touched)
+
+    def customer_stats(self, lines: DataFrame, catalog: DataFrame, others: DataFrame | None = None) -> DataFrame:
+        """`customer_sales_stats`, with what each partition of the lines adds to them as the list `by_partition`.
+
+        `others` holds such entries, one to a row and with their `email`, for partitions that `lines` does not cover.
+        """
+        placed = lines.withColumn("email", F.struct("email", self.lines.layout.partition.alias("partition")))
+        parts = customer_sales_stats(placed, catalog).select("email.*", "tot_trans_count", "last_trans_date")
+        return (parts if others is None else parts.unionByName(others)).groupBy("email").agg(
+            F.sum("tot_trans_count").alias("tot_trans_count"),
+            F.max("last_trans_date").alias("last_trans_date"),
+            F.collect_list(F.struct(*parts.drop("email").columns)).alias("by_partition"),
+        )
 
     def merge_with_stats(self, reexports: DataFrame, stats: MergeTable, catalog: DataFrame) -> None:
-        """Like `merge`, and recompute the statistics of everyone who had or now has a touched order.
+        """Like `merge`, and renew the stored `customer_stats` of everyone who had or now has a touched order.
 
-        The statistics go first. Until the lines are replaced, a rerun can still see whom an order was taken from.
+        Only the touched partitions of the lines are read, since the statistics remember what the others add. They are
+        stored first. Until the lines are replaced, a rerun can still see whom an order was taken from.
         """
         touched, repriced = self._reprice(reexports)
         repriced = materialize(repriced)
-        affected = materialize(self.lines.rows_for(touched).unionByName(repriced).select("email").distinct())
-        theirs = skew_join(self.lines.read(), lookup_table(affected), "email", "left_semi")
-        untouched = skew_join(theirs, lookup_table(touched), ORDER, "left_anti")
-        stats.merge(customer_sales_stats(untouched.unionByName(repriced), catalog), also_remove=affected)
-        self.lines.merge(repriced, also_remove=touched)
-
-    def _reprice(self, reexports: DataFrame) -> tuple[DataFrame, DataFrame]:
+        affected = stats.locate(self.lines.rows_for(touched).unionByName(repriced))
+        theirs = skew_join(self.lines.in_partitions(touched.partitions), affected.keys, "email", "left_semi")
+        untouched = skew_join(theirs, touched.keys, ORDER, "left_anti")
+        earlier = stats.rows_for(affected).select("email", F.inline("by_partition"))
+        others = earlier.where(~F.col("partition").isin(*touched.partitions))
+        stats.merge(self.customer_stats(untouched.unionByName(repriced), catalog, others), affected)
+        self.lines.merge(repriced, touched)
+
+    def _reprice(self, reexports: DataFrame) -> tuple[Touched, DataFrame]:
         current = merge_orders(self.amendments, reexports)
         repriced = with_origin(transaction_master(current, self.staff, self.settings), "reexport")
-        return current.select(*ORDER).distinct(), repriced
+        return self.lines.locate(current), repriced
 
 
 def merge_products(products: MergeTable, reexports: DataFrame, settings: Settings = DEFAULTS) -> None:

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.measures import first_non_null, sorted_set, total
-from tillscope.operators.customers import customer_profile, transcount_columns
+from tillscope.operators.customers import customer_profile, enrich_customers, transcount_columns
 from tillscope.operators.staff import StaffRules
 from tillscope.operators.transactions import has_email, is_header, is_priced, is_retail, line_flags
 from tillscope.scaling.joins import lookup_table, skew_join
 from tillscope.scaling.scratch import materialize
-from tillscope.settings import Settings
-from tillscope.sources.schemas import ADDRESS_COLUMNS, MONEY_TOTAL, require_columns
+from tillscope.settings import DEFAULTS, Settings
+from tillscope.sources.schemas import MONEY_TOTAL, require_columns
 
 
 def _named(measures: dict[str, Column]) -> list[Column]:
@@ -21,11 +21,13 @@ class CustomerOrders:
     """What each email bought in each order, from which the customer master, baskets and owned groups all follow.
 
     Args:
+        export: The order export, for the addresses.
+        rows: What `from_export` or `from_lines` makes of it; use one of those.
         level: The catalog column whose groups `basket_items` and `customer_groups` list, if they are wanted.
     """
 
     def __init__(
-        self, export: DataFrame, catalog: DataFrame, staff: StaffRules, settings: Settings, level: str | None = None
+        self, export: DataFrame, rows: DataFrame, catalog: DataFrame, settings: Settings, level: str | None = None
     ) -> None:
         self._export = export.where(F.col("transaction_id").isNotNull())
         self._counts = transcount_columns(settings.categories)
@@ -33,8 +35,7 @@ class CustomerOrders:
         groups = require_columns(catalog, [level or "sku"], "product_catalog").select(
             "sku", "hier1_type", item.alias("item"), F.lit(True).alias("in_catalog")
         )
-        rows = staff.mark_streets(staff.mark_emails(self._export)).withColumns(line_flags(settings))
-        is_line = is_priced() & has_email() & ~F.col("is_staff_email")
+        rows, is_line = rows.where(F.col("transaction_id").isNotNull()), F.col("is_line")
         measures = {
             "header": F.min(F.when(is_header(), F.col("row_seq"))),
             "staff_header": F.min(F.when(is_header() & F.col("is_staff_street"), F.col("row_seq"))),
@@ -59,8 +60,31 @@ class CustomerOrders:
         judged = skew_join(orders, self._unqualified, "transaction_id", "left")
         self._orders = judged.where(~F.col("ships_to_staff").eqNullSafe(True))
 
+    @classmethod
+    def from_export(
+        cls, export: DataFrame, catalog: DataFrame, staff: StaffRules, settings: Settings, level: str | None = None
+    ) -> "CustomerOrders":
+        """Find out from the export itself which of its rows are lines of the transaction master."""
+        rows = staff.mark_streets(staff.mark_emails(export)).withColumns(line_flags(settings))
+        is_line = is_priced() & has_email() & ~F.col("is_staff_email")
+        return cls(export, rows.withColumn("is_line", is_line), catalog, settings, level)
+
+    @classmethod
+    def from_lines(
+        cls, export: DataFrame, lines: DataFrame, catalog: DataFrame, settings: Settings = DEFAULTS
+    ) -> "CustomerOrders":
+        """Take the purchases from the export's stored transaction master, and only subtotals from the export."""
+        order = ["transaction_id", "email"]
+        sold = lines.select(*order, "created_timestamp", "sku", *line_flags(), F.lit(True).alias("is_line"))
+        billed = export.select(*order, "row_seq", "subtotal", F.lit(False).alias("is_line"))
+        rows = sold.unionByName(billed, allowMissingColumns=True).withColumn("is_staff_street", F.lit(False))
+        return cls(export, rows, catalog, settings)
+
     def customer_master(self) -> DataFrame:
-        """The same table as `customers.customer_master`. The addresses take one more pass over the export."""
+        """Addresses, purchase statistics and total spend of everyone who placed a retail order.
+
+        The addresses take one more pass over the export.
+        """
         qualifies = F.col("lacks_retail").isNull()
         stats = {
             "tot_trans_count": F.count_if("tot_trans_count"),
@@ -73,8 +97,7 @@ class CustomerOrders:
             F.bool_or(qualifies).alias("qualifies"),
         )
         profile = customer_profile(skew_join(self._export, self._unqualified, "transaction_id", "left_anti"))
-        customers = totals.where("qualifies").join(profile, "email", "left")
-        return customers.select("email", *ADDRESS_COLUMNS, *stats, "total_spend")
+        return enrich_customers(profile, totals.where("qualifies").drop("qualifies"))
 
     def basket_items(self) -> DataFrame:
         """The same table as `baskets.basket_items`."""

@@ -127,16 +127,11 @@ def customer_profile(export: DataFrame) -> DataFrame:
     )
 
 
-def enrich_customers(profile: DataFrame, stats: DataFrame, spend: DataFrame) -> DataFrame:
-    """One row per customer of `spend`, with their addresses and statistics where they have them."""
-    joined = spend.join(profile, "email", "left").join(stats, "email", "left")
-    return joined.select(*profile.columns, *stats.drop("email").columns, "total_spend")
+def enrich_customers(profile: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each customer's statistics and spend in `totals`, behind their addresses where they have any."""
+    return totals.join(profile, "email", "left").select(*profile.columns, *totals.drop("email").columns)
 
 
-def customer_master(
-    export: DataFrame, lines: DataFrame, catalog: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Addresses, purchase statistics and total spend of everyone who placed a retail order."""
-    rows = qualifying_orders(export, lines)
-    stats = customer_category_stats(lines, catalog, settings)
-    return enrich_customers(customer_profile(rows), stats, customer_spend(rows))
+def export_footprint(export: DataFrame) -> DataFrame:
+    """Each email's number of export rows, as `record_count`, and the `row_seq` of the first, as `first_record_no`."""
+    return export.groupBy("email").agg(F.count("*").alias("record_count"), F.min("row_seq").alias("first_record_no"))

@@ -47,7 +47,7 @@ def gap_opportunities(
         items = baskets.basket_items(shop.lines, shop.catalog, level)
         owners, customers = cross_sell.customer_groups(shop.lines, shop.catalog, level), shop.customers
     else:
-        orders = CustomerOrders(shop.export, shop.catalog, shop.staff, settings, level)
+        orders = CustomerOrders.from_export(shop.export, shop.catalog, shop.staff, settings, level)
         items, owners, customers = orders.basket_items(), orders.customer_groups(), orders.customer_master()
     rules = publish(baskets.rule_confidence(pair_counts(items)), output_dir, "basket_correlations")
     return publish(cross_sell.gap_opportunities(rules, owners, customers, settings), output_dir, "gap_opportunities")

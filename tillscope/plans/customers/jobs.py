@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import customers, identity, loyalty
-from tillscope.plans.output import publish
+from tillscope.plans.warehouse.masters import store_customers
 from tillscope.plans.warehouse.reports import store_pivot
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
@@ -11,10 +11,18 @@ from tillscope.sources import deliveries
 
 
 def customer_master(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    masters_dir: str | None = None,
+    export_path: str | None = None,
 ) -> DataFrame:
-    """Store each retail customer's addresses, purchase statistics and total spend."""
-    return publish(Shop(spark, input_dir, settings).customers, output_dir, "customer_master")
+    """Store each retail customer's addresses, purchase statistics and total spend.
+
+    Given a `masters_dir`, the purchases are the lines stored there; the export gives just addresses and subtotals.
+    """
+    return store_customers(Shop(spark, input_dir, settings, masters_dir, export_path=export_path), output_dir)
 
 
 def customer_sales_stats(
@@ -67,6 +75,11 @@ def names_with_many_emails(spark: SparkSession, input_dir: str) -> DataFrame:
     return identity.names_with_many_emails(Shop(spark, input_dir).export)
 
 
+def misspelled_billing_names(spark: SparkSession, input_dir: str, max_errors: int = 2) -> DataFrame:
+    """Find the billing names that are within two typing errors of another, as candidates for merging customers."""
+    return identity.misspelled_billing_names(Shop(spark, input_dir).export, max_errors)
+
+
 def customer_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the emails that are chained together by a shared phone or a shared name and street."""
     return identity.customer_identity_clusters(Shop(spark, input_dir).export)

@@ -52,11 +52,11 @@ def promo_master_resume(
     folder, inputs = output_folder(spark, output_dir), shop.stamp(LIFT_INPUTS)
     scopes = hashed_scopes(scope_count)
 
-    ScopedLift(summary, offers, folder, inputs, settings).run_unfinished(scopes, stop_after=1)
-    restarted = ScopedLift(summary, offers, folder, inputs, settings)
-    restarted.run_unfinished(scopes)
-    restarted.run_scope(next(iter(scopes.values())) if redo is None else named_scope(redo))
-    report = restarted.report.read()
+    ScopedLift(summary, offers, scopes, folder, inputs, settings).run_unfinished(stop_after=1)
+    restarted = ScopedLift(summary, offers, scopes, folder, inputs, settings)
+    restarted.run_unfinished()
+    restarted.redo(next(iter(scopes.values())) if redo is None else named_scope(redo))
+    report = restarted.report()
     return report.select(*lift.PAIR, "start_date", "end_date", *lift.LIFT_COLUMNS, *lift.OVERLAP_COLUMNS)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.incremental.ingest import OrderIngest
-from tillscope.operators import audits, transactions
+from tillscope.operators import audits, returns, transactions
 from tillscope.plans.output import output_folder, publish
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
@@ -11,10 +11,14 @@ from tillscope.sources import deliveries
 
 
 def transaction_master(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    export_path: str | None = None,
 ) -> DataFrame:
     """Store each customer order line with its net revenue after its share of discount and free shipping."""
-    return publish(Shop(spark, input_dir, settings).lines, output_dir, "transaction_master")
+    return publish(Shop(spark, input_dir, settings, export_path=export_path).lines, output_dir, "transaction_master")
 
 
 def line_tax_allocation(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -56,3 +60,17 @@ def export_files_to_transactions(
 def export_file_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Account for every delivered export: loaded, duplicate or refused, with its bad records and unreadable values."""
     return deliveries.export_file_audit(Shop(spark, input_dir).read("export_files"))
+
+
+def export_extra_fields(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, field_name: str | None = None
+) -> DataFrame:
+    """Load the delivered CSV exports, and list what they hold under headers that the order table has no column for."""
+    ingest = OrderIngest(spark, output_folder(spark, output_dir))
+    ingest.load(Shop(spark, input_dir).read("export_files"))
+    return ingest.extra_cells(field_name)
+
+
+def returns_to_purchases(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Match returned units to the customer's earlier purchases, oldest first, with the days kept and revenue undone."""
+    return returns.returns_to_purchases(Shop(spark, input_dir, settings).lines)

@@ -25,6 +25,6 @@ def concurrently(spark: SparkSession, store: Callable[[str], DataFrame], names:
 
     If one fails, the others are still finished before its error is raised.
     """
-    with ThreadPoolExecutor(len(names)) as pool:
+    with ThreadPoolExecutor(len(names) or 1) as pool:
         futures = {name: pool.submit(inheritable_thread_target(spark)(store), name) for name in names}
     return {name: future.result() for name, future in futures.items()}

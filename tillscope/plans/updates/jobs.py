@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.incremental import upserts
-from tillscope.operators.customers import customer_sales_stats
 from tillscope.plans.output import output_folder
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
-from tillscope.sources.versioned import MergeTable
+from tillscope.sources.partitioned import Layout, MergeTable, by_hash, by_order
 
 
-def _open(shop: Shop, path: str, key: str, initial_rows: Callable[[], DataFrame]) -> MergeTable:
-    table = MergeTable(shop.spark, path, [key])
+def _open(shop: Shop, path: str, layout: Layout, initial_rows: Callable[[], DataFrame]) -> MergeTable:
+    table = MergeTable(shop.spark, path, layout)
     if not table.exists():
         table.replace_all(initial_rows())
     return table
@@ -24,16 +23,18 @@ def _open_sales_ledger(shop: Shop, folder: str) -> upserts.SalesLedger:
     return upserts.SalesLedger.open(shop.spark, folder, lambda: shop.lines, shop.staff, shop.settings)
 
 
-def order_export_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None, runs: int = 3) -> DataFrame:
+def order_export_upsert(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, runs: int = 3, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Merge the follow-up exports into the stored order table, replacing changed orders whole and adding missed ones.
 
     The exports are divided among `runs` merges, so that a stop loses only the one under way.
     """
-    shop, folder = Shop(spark, input_dir), output_folder(spark, output_dir)
+    shop, folder = Shop(spark, input_dir, settings), output_folder(spark, output_dir)
     run_of_export = F.pmod(F.xxhash64("exported_at"), runs)
     batches = [shop.reexports.where(run_of_export == run) for run in range(runs)]
-    orders = _open(shop, f"{folder}/current_orders", "transaction_id", lambda: upserts.original_orders(shop.export))
-    upserts.quarantine_unnamed(MergeTable(spark, f"{folder}/reexport_quarantine", ["row_seq"]), shop.reexports)
+    orders = _open(shop, f"{folder}/current_orders", by_order(settings), lambda: upserts.original_orders(shop.export))
+    upserts.quarantine_unnamed(MergeTable(spark, f"{folder}/reexport_quarantine", by_hash("row_seq")), shop.reexports)
     for batch in batches:
         upserts.merge_orders(orders, batch)
     return orders.read()
@@ -58,18 +59,19 @@ def customer_stats_upsert(
     """
     shop, folder = Shop(spark, input_dir, settings), f"{output_folder(spark, output_dir)}/current_customers"
     ledger = _open_sales_ledger(shop, folder)
-    stats = _open(shop, f"{folder}/stats", "email", lambda: customer_sales_stats(ledger.lines.read(), shop.catalog))
+    layout = by_hash("email", buckets=settings.key_buckets)
+    stats = _open(shop, f"{folder}/stats", layout, lambda: ledger.customer_stats(ledger.lines.read(), shop.catalog))
     before = stats.read()
     ledger.merge_with_stats(shop.reexports, stats, shop.catalog)
-    return upserts.label_changes(before, stats.read(), "email")
+    return upserts.label_changes(before, stats.read().drop("by_partition"), "email")
 
 
 def product_master_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Add newly sold SKUs to the stored product master without reclassifying the known ones."""
-    shop = Shop(spark, input_dir, settings)
-    products = _open(shop, f"{output_folder(spark, output_dir)}/current_products", "sku", lambda: shop.products)
+    shop, folder = Shop(spark, input_dir, settings), output_folder(spark, output_dir)
+    products = _open(shop, f"{folder}/current_products", by_hash("sku"), lambda: shop.products)
     before = products.read()
     upserts.merge_products(products, shop.reexports, settings)
     return upserts.label_changes(before, products.read(), "sku")

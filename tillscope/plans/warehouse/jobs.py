@@ -1,18 +1,27 @@
 """The entry points of the nightly batch: build the master tables, then export what other tools need."""
 
 import functools
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillscope.incremental.upserts import SalesLedger
 from tillscope.plans.output import concurrently, output_folder, publish
-from tillscope.plans.warehouse.masters import MASTER_TABLES, describe_master, store_masters
+from tillscope.plans.warehouse.masters import (
+    CHECK_TOTALS,
+    MASTER_TABLES,
+    describe_master,
+    refresh_masters,
+    store_masters,
+)
 from tillscope.plans.warehouse.reports import LINES, PIVOT, REFRESHED_REPORTS, REPORTS, describe_report, store_pivot
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
 
+# After a refresh, the opportunities are checked by a column that comes from the customer master.
+REFRESH_CHECKS = {"gap_opportunities": "tot_trans_count"}
+
 
 def _chosen(wanted: Sequence[str], known: Collection[str]) -> list[str]:
     if not wanted or set(wanted) - set(known):
@@ -28,6 +37,14 @@ def _from_masters(shop: Shop, masters_dir: str, needed: Sequence[str]) -> Shop:
     return stored
 
 
+def _export_reports(stored: Shop, folder: str, names: Sequence[str], other_checks: Mapping[str, str]) -> DataFrame:
+    def export(name: str) -> DataFrame:
+        exported = publish(REPORTS[name].build(stored), folder, name, "csv")
+        return describe_report(name, exported, other_checks.get(name, REPORTS[name].check_column))
+
+    return functools.reduce(DataFrame.union, concurrently(stored.spark, export, names).values())
+
+
 def build_master_tables(
     spark: SparkSession,
     input_dir: str,
@@ -38,7 +55,8 @@ def build_master_tables(
     """Build and store the master tables, and return the numbers of rows, SKUs and emails that each one holds.
 
     All inputs are checked before anything is written. A table counts only once it is complete. After a stop, a run
-    with the same inputs and settings builds just the missing tables; any other run replaces them all.
+    with the same inputs and settings builds just the missing tables; any other run replaces them all. Follow-up
+    exports that were merged into the folder stay merged, unless the transaction master itself is built anew.
     """
     shop, folder = Shop(spark, input_dir, settings), output_folder(spark, output_dir)
     stored = store_masters(shop, folder, _chosen(tables, MASTER_TABLES))
@@ -56,7 +74,8 @@ def run_analyses(
     """Export the lift, series and cross-sell reports as CSV, and return a row count and check total for each.
 
     The reports read the masters that `build_master_tables` stored in `masters_dir`, and only the catalog from
-    `input_dir`. Without a `masters_dir`, the masters that they need are stored in the shared working space first.
+    `input_dir`. Without a `masters_dir`, the masters that they need are stored in the shared working space first. A
+    master that is older than those it was made from is refused; `refresh_master_tables` renews it.
     """
     shop, folder = Shop(spark, input_dir, settings), output_folder(spark, output_dir)
     names = _chosen(reports, REPORTS)
@@ -64,13 +83,7 @@ def run_analyses(
     if masters_dir is None:
         masters_dir = output_folder(spark, None)
         store_masters(shop, masters_dir, needed)
-    stored = _from_masters(shop, masters_dir, needed)
-
-    def export(name: str) -> DataFrame:
-        report = REPORTS[name]
-        return describe_report(name, publish(report.build(stored), folder, name, "csv"), report.check_column)
-
-    return functools.reduce(DataFrame.union, concurrently(spark, export, names).values())
+    return _export_reports(_from_masters(shop, masters_dir, needed), folder, names, other_checks={})
 
 
 def refresh_stored_reports(
@@ -86,6 +99,7 @@ def refresh_stored_reports(
 
     Of `input_dir`, the reports read only the catalog and the mailing lists. If it holds no follow-up exports, the
     masters are taken as earlier merges left them. Without a `masters_dir`, they are built in the working space first.
+    The folder's other masters are renewed as well, as far as their inputs are at hand; the rest are then refused.
     """
     shop, folder = Shop(spark, input_dir, settings), output_folder(spark, output_dir)
     names = _chosen(reports, [*REFRESHED_REPORTS, PIVOT])
@@ -93,11 +107,8 @@ def refresh_stored_reports(
     if masters_dir is None:
         masters_dir = output_folder(spark, None)
         store_masters(shop, masters_dir, needed)
+    refresh_masters(shop, masters_dir)
     stored = _from_masters(shop, masters_dir, needed)
-    if shop.has("order_reexports"):
-        masters = stored.masters
-        ledger = SalesLedger.open(spark, masters.amendments_folder, lambda: masters.read(LINES), shop.staff, settings)
-        ledger.merge(shop.reexports)
 
     def refresh(name: str) -> DataFrame:
         if name == PIVOT:
@@ -108,6 +119,33 @@ def refresh_stored_reports(
     return functools.reduce(DataFrame.union, concurrently(spark, refresh, names).values())
 
 
+def refresh_master_tables(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    masters_dir: str | None = None,
+    rebuild: str = "sales_and_events",
+) -> DataFrame:
+    """Carry the follow-up exports into every master and exported report, and give a row count and check total for each.
+
+    Masters that are stale or missing are built; a run that was stopped is simply started again. Afterwards the master
+    named by `rebuild`, if any, is built once more on its own, and the reports of `run_analyses` replace the earlier
+    ones in `output_dir`. Without a `masters_dir`, the masters are stored in the shared working space first.
+    """
+    shop, folder = Shop(spark, input_dir, settings), output_folder(spark, output_dir)
+    again = _chosen([rebuild], [name for name in MASTER_TABLES if name != LINES]) if rebuild else []
+    if masters_dir is None:
+        masters_dir = output_folder(spark, None)
+        store_masters(shop, masters_dir, list(MASTER_TABLES))
+    masters = refresh_masters(shop, masters_dir, wanted=MASTER_TABLES)
+    if again:
+        store_masters(shop, masters_dir, again)
+    reports = _export_reports(replace(shop, masters_dir=masters_dir), folder, list(REPORTS), REFRESH_CHECKS)
+    totals = [describe_report(name, masters.read_whole(name), F.expr(value)) for name, value in CHECK_TOTALS.items()]
+    return functools.reduce(DataFrame.union, [*totals, reports]).withColumnRenamed("report_name", "table_name")
+
+
 def master_csv_round_trip(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

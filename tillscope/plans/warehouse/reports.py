@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.measures import total
@@ -11,8 +11,7 @@ from tillscope.operators import attribution, baskets, cross_sell, customers, lif
 from tillscope.plans.output import publish
 from tillscope.scaling.scratch import materialize
 from tillscope.shop import Shop
-
-LINES, CALENDAR = "transaction_master", "event_master_concise"
+from tillscope.sources.masters import CALENDAR, LINES
 
 
 class Report(NamedTuple):
@@ -81,7 +80,7 @@ def store_pivot(shop: Shop, level: str, output_dir: str | None) -> DataFrame:
     return customers.pivot_cells(wide, level, columns)
 
 
-def describe_report(name: str, report: DataFrame, check_column: str) -> DataFrame:
+def describe_report(name: str, report: DataFrame, check_column: Column | str) -> DataFrame:
     """One row with a report's number of records and its check total."""
     check_total = total(check_column).cast("double").alias("check_total")
     return report.agg(F.lit(name).alias("report_name"), F.count("*").alias("row_count"), check_total)

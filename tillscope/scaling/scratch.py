@@ -12,14 +12,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share: the session's own, or else the working folder of its default file system.
+    """The folder that all executors share: the one that the session names, or else one in its warehouse.
 
-    A cluster whose default file system is each machine's own disk has no such folder, and is refused.
+    A cluster whose warehouse is on each machine's own disk has no such folder, and is refused.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        folder = f"{files.working_folder(spark)}/tillscope"
+        folder = f"{files.warehouse_folder(spark)}/tillscope-scratch"
         if folder.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return folder.rstrip("/")

@@ -32,6 +32,16 @@ UNCLASSIFIED = "OTHER"
 
 CSV_ENCODINGS = UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
 
+AT_LEAST_ONE = (
+    "baseline_days",
+    "session_gap_minutes",
+    "followup_days",
+    "refill_days",
+    "orders_per_partition",
+    "days_per_partition",
+    "key_buckets",
+)
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -56,8 +66,17 @@ class Settings:
         rule_min_count: A cross-sell rule needs more shared baskets than this.
         rule_min_confidence: A cross-sell rule needs a higher confidence than this.
         csv_encoding: How inputs and masters that come as CSV are encoded: 'UTF-8', or 'ISO-8859-1' for Latin-1.
-        csv_multi_line: Whether their fields may hold line breaks, which keeps a file from being split over tasks.
-            By default the files are searched for such fields first.
+        csv_multi_line: Leave this unset to have quoted line breaks found, and large files split over tasks in spite
+            of them. Otherwise Spark's own reader is told whether to expect any; if so, it gives each file one task.
+        session_gap_minutes: A longer pause between a customer's orders starts a new shopping session.
+        followup_days: A follow-up export belongs to an order if it was made at most this many days after it.
+        refill_days: A customer is overdue after more than this many days without buying a category again.
+        stream_delay_minutes: How long a stream waits for rows behind the latest time that it has seen. Rows that come
+            later still count, but are reported and take a slower way.
+        orders_per_partition: How many consecutive order numbers share a partition of a table that is merged into.
+        days_per_partition: The same for tables that go by time.
+        key_buckets: The number of partitions of tables that go by customer. None of these three can be changed for
+            a table that exists.
     """
 
     wholesale_keyword: str = "wholesale"
@@ -77,10 +96,20 @@ class Settings:
     rule_min_confidence: float = 0.5
     csv_encoding: str = UTF_8
     csv_multi_line: bool | None = None
+    session_gap_minutes: int = 30
+    followup_days: int = 180
+    refill_days: int = 90
+    stream_delay_minutes: int = 24 * 60
+    orders_per_partition: int = 100_000
+    days_per_partition: int = 92
+    key_buckets: int = 8
 
     def __post_init__(self) -> None:
-        if self.baseline_days < 1:
-            raise ValueError(f"baseline_days must be at least 1, not {self.baseline_days}")
+        for name in AT_LEAST_ONE:
+            if getattr(self, name) < 1:
+                raise ValueError(f"{name} must be at least 1, not {getattr(self, name)}")
+        if self.stream_delay_minutes < 0:
+            raise ValueError(f"stream_delay_minutes must not be negative, but is {self.stream_delay_minutes}")
         if not 0 <= self.discount_percentile <= 1:
             raise ValueError(f"discount_percentile must lie between 0 and 1, not {self.discount_percentile}")
         if self.csv_encoding not in CSV_ENCODINGS:

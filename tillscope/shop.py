@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillscope.incremental.upserts import merged_export
 from tillscope.operators import attribution, customers, products, promotions, transactions
 from tillscope.operators.customer_orders import CustomerOrders
 from tillscope.operators.staff import StaffRules
@@ -14,8 +15,9 @@ from tillscope.scaling.scratch import materialize_as_table
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.sources import files
 from tillscope.sources.inputs import input_path, read_input
-from tillscope.sources.masters import MasterFolder
+from tillscope.sources.masters import CALENDAR, LINES, MasterFolder
 from tillscope.sources.schemas import LONG, MASTERS, schema_of
+from tillscope.sources.tables import MissingTableError
 
 PLAN_SHEETS = ("promo_sheet", "promo_products", "audience_sheet")
 
@@ -27,6 +29,7 @@ class Shop:
     Attributes:
         masters_dir: Take the lines, offers and customers from the masters stored there, and not from the raw inputs.
         plan_dir: Where the three sheets of the promotion plan are, if not in `input_dir`.
+        export_path: The order export's own file or folder, if it is not in `input_dir`.
     """
 
     spark: SparkSession
@@ -34,6 +37,7 @@ class Shop:
     settings: Settings = DEFAULTS
     masters_dir: str | None = None
     plan_dir: str | None = None
+    export_path: str | None = None
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def read(self, name: str) -> DataFrame:
@@ -42,20 +46,27 @@ class Shop:
             if self._is_derived(name):
                 self._opened[name] = materialize_as_table(products.as_catalog(self.products))
             else:
-                self._opened[name] = read_input(self.spark, self._folder_of(name), name, self.settings)
+                self._opened[name] = read_input(self.spark, self._path_of(name), name, self.settings)
         return self._opened[name]
 
     def stamp(self, names: Iterable[str]) -> str:
         """A text that changes whenever the settings or one of the named inputs do."""
-        paths = (input_path(self.spark, self._folder_of(name), name) for name in names if not self._is_derived(name))
+        paths = (self._path_of(name) for name in names if not self._is_derived(name))
         return "|".join([repr(self.settings), *(files.stamp(self.spark, path) for path in paths)])
 
     def has(self, name: str) -> bool:
-        """Whether an optional input, which is always Parquet, is there."""
-        return files.exists(self.spark, f"{self.input_dir}/{name}.parquet")
-
-    def _folder_of(self, name: str) -> str:
-        return self.plan_dir if self.plan_dir and name in PLAN_SHEETS else self.input_dir
+        """Whether an input is there."""
+        try:
+            return bool(self._path_of(name))
+        except MissingTableError:
+            return False
+
+    def _path_of(self, name: str) -> str:
+        if name == "order_export" and self.export_path:
+            if not files.exists(self.spark, self.export_path):
+                raise MissingTableError(f"Input {name} is missing: nothing at {self.export_path}")
+            return self.export_path
+        return input_path(self.spark, self.plan_dir if self.plan_dir and name in PLAN_SHEETS else self.input_dir, name)
 
     def _is_derived(self, name: str) -> bool:
         return name == "product_catalog" and self.settings.keyword_catalog
@@ -95,16 +106,23 @@ class Shop:
         """The mailing lists, one per column."""
         return self.read("audience_sheet")
 
-    @property
+    @cached_property
     def masters(self) -> MasterFolder | None:
         """The stored masters to start from, if any."""
         return MasterFolder(self.spark, self.masters_dir, self.settings) if self.masters_dir else None
 
+    @cached_property
+    def orders(self) -> DataFrame:
+        """The order export, with the follow-up exports that were merged into the stored masters."""
+        if self.masters and (amendments := self.masters.amendments()).exists():
+            return merged_export(self.export, amendments.read())
+        return self.export
+
     @cached_property
     def lines(self) -> DataFrame:
         """The transaction master."""
         if self.masters:
-            return self.masters.current_lines()
+            return self.masters.read(LINES)
         return transactions.transaction_master(self.export, self.staff, self.settings)
 
     @cached_property
@@ -117,7 +135,7 @@ class Shop:
     @cached_property
     def products(self) -> DataFrame:
         """The product master."""
-        return products.product_master(self.export, self.settings)
+        return products.product_master(self.orders, self.settings)
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -125,7 +143,11 @@ class Shop:
         if self.masters:
             pivoted = schema_of(**dict.fromkeys(customers.transcount_columns(self.settings.categories).values(), LONG))
             return self.masters.read("customer_master", StructType([*MASTERS["customer_master"], *pivoted]))
-        return CustomerOrders(self.export, self.catalog, self.staff, self.settings).customer_master()
+        return CustomerOrders.from_export(self.export, self.catalog, self.staff, self.settings).customer_master()
+
+    def customers_of_lines(self) -> DataFrame:
+        """The whole customer master, made anew from the orders and their lines."""
+        return CustomerOrders.from_lines(self.orders, self.purchases, self.catalog, self.settings).customer_master()
 
     @cached_property
     def audience(self) -> DataFrame:
@@ -141,7 +163,7 @@ class Shop:
     def offers(self) -> DataFrame:
         """One row per usable row of the promotion sheet and SKU that it covers."""
         if self.masters:
-            return promotions.offers_of(self.masters.read("event_master_concise"))
+            return promotions.offers_of(self.masters.read(CALENDAR))
         scheduled = promotions.scheduled_promos(self.promo_sheet, self.settings)
         return promotions.attach_promo_products(scheduled, self.scope)
 

@@ -28,14 +28,20 @@ def read_records(deliveries: DataFrame, text: Column, headers: Mapping[str, str]
     """One row per record, with a text column for each wanted header, wherever a file puts it.
 
     `record_no` counts a file's records from 1, and `fits` says whether the `record` has as many fields as its header.
+    The map `extra_fields` holds what stands under all other headers that are not empty; of equal ones the first counts.
     Records are dealt over all tasks before their fields are read, so a large file does not hold up one task.
     """
     places = F.array(*(F.array_position("names", header).cast("int") - 1 for header in headers))
+    extra_names = F.array_except(F.array_compact("names"), F.lit(list(headers)))
+    extra_places = F.map_from_arrays(
+        extra_names, F.transform(extra_names, lambda name: F.array_position("names", name).cast("int") - 1)
+    )
+    layout = ["places", "extra_places", "width"]
     records = (
         deliveries.select("file_id", text.alias("text"))
         .withColumn("names", header_names(F.col("text")))
-        .select("file_id", "text", places.alias("places"), F.size("names").alias("width"))
-        .select("file_id", "places", "width", F.posexplode(split_records(F.col("text"))).alias("record_no", "record"))
+        .withColumns(dict(zip(layout, [places, extra_places, F.size("names")])))
+        .select("file_id", *layout, F.posexplode(split_records(F.col("text"))).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
         .withColumn("record_no", F.col("record_no").cast("long"))
         .withColumn("run", F.floor(F.col("record_no") / RECORDS_PER_RUN))
@@ -46,7 +52,8 @@ def read_records(deliveries: DataFrame, text: Column, headers: Mapping[str, str]
         .withColumn("fields", split_fields(F.col("record")))
         # One expression for all fields: spelled out for each, the generated code is too long for the JVM to compile.
         .withColumn("texts", F.transform("places", lambda place: field_text(F.get("fields", place))))
-        .select(*RECORD_ORDER, "record", (F.size("fields") == F.col("width")).alias("fits"), *columns)
+        .withColumn("extra_fields", F.transform_values("extra_places", lambda _, at: field_text(F.get("fields", at))))
+        .select(*RECORD_ORDER, "record", (F.size("fields") == F.col("width")).alias("fits"), *columns, "extra_fields")
     )
 
 

@@ -49,12 +49,19 @@ def stamp(spark: SparkSession, path: str) -> str:
     return f"{path}:{size(spark, path)}:{system.getFileStatus(location).getModificationTime()}"
 
 
+def listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """The name, size and time of last change of everything in a folder, or of the one file at `path`."""
+    system, location = _locate(spark, path)
+    entries = system.listStatus(location)
+    return sorted((entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in entries)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` in full, with the file system on which Spark would look for it."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toString()
 
 
-def working_folder(spark: SparkSession) -> str:
-    """The folder on the default file system that the session's Hadoop configuration sets aside for working files."""
-    return qualified(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+def warehouse_folder(spark: SparkSession) -> str:
+    """The folder in which the session keeps its managed tables."""
+    return qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))

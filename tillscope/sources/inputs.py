@@ -36,9 +36,8 @@ def input_path(spark: SparkSession, folder: str, name: str) -> str:
     raise MissingTableError(f"Input {name} is missing: nothing at {' or '.join(candidates)}")
 
 
-def read_input(spark: SparkSession, folder: str, name: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Read an input and check that it has the required columns."""
-    path = input_path(spark, folder, name)
+def read_input(spark: SparkSession, path: str, name: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Read an input, as CSV unless `path` ends in `.parquet`, and check that it has the required columns."""
     if path.endswith(".parquet"):
         table = spark.read.parquet(path)
     elif name == "order_export":

@@ -1,17 +1,35 @@
-"""A folder of stored master tables, from which reports can start without the raw exports."""
+"""A folder of stored master tables, from which reports can start without the raw exports.
+
+The folder has one current transaction master. Every master that is made from others is stamped with their versions,
+and is refused once they have changed, so two reports from one folder can never rest on different orders.
+"""
 
 import hashlib
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.sources import files
-from tillscope.sources.csv_files import read_typed_csv
+from tillscope.sources.csv_files import read_text_csv, read_typed_csv
+from tillscope.sources.partitioned import MergeTable, by_order
 from tillscope.sources.schemas import MASTERS, require_columns
-from tillscope.sources.tables import MissingTableError, read_master_table
-from tillscope.sources.versioned import MergeTable
+from tillscope.sources.tables import MissingTableError, read_master_table, write_table
+
+LINES, CALENDAR = "transaction_master", "event_master_concise"
+# The masters that depend on orders, and the masters that each is made from.
+MADE_FROM = {
+    "product_master": (LINES,),
+    "customer_master": (LINES,),
+    "sales_and_events": (LINES, CALENDAR),
+    "event_conversions": (LINES, CALENDAR),
+}
+
+
+class StaleMasterError(RuntimeError):
+    """A stored master no longer agrees with what it was made from."""
 
 
 @dataclass(frozen=True)
@@ -21,31 +39,105 @@ class MasterFolder:
     spark: SparkSession
     path: str
     settings: Settings = DEFAULTS
+    _csv_digests: dict[str, tuple] = field(default_factory=dict, repr=False, compare=False)
+
+    def has(self, name: str) -> bool:
+        """Whether the master is there in full, be it stale or not."""
+        return self._find(name) is not None
+
+    def is_current(self, name: str) -> bool:
+        """Whether the master is there, and neither it nor what it was made from has changed since it was stored.
+
+        A master that was put here by other means is taken on trust, as long as no follow-up export has been merged.
+        """
+        if not self.has(name) or name not in (LINES, *MADE_FROM):
+            return self.has(name)
+        was_stamped = name != LINES and files.exists(self.spark, f"{self.path}/_stamps/{name}")
+        return not (was_stamped or self.amendments().exists()) or files.exists(self.spark, self._stamp(name))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """A master as stored, by default with the columns that the analyses need. A missing column is an error."""
-        location, schema = self._locate(name), schema or MASTERS[name]
+        """A current master, by default with the columns that the analyses need. A missing column is an error."""
+        return self._read(self._locate_current(name), name, schema or MASTERS[name])
+
+    def read_whole(self, name: str) -> DataFrame:
+        """A current master with whatever columns it has. Those of a CSV file are text."""
+        location = self._locate_current(name)
+        if location.endswith(".csv"):
+            return read_text_csv(self.spark, location, self.settings)
+        return self.spark.read.parquet(location)
+
+    def store(self, name: str, table: DataFrame) -> DataFrame:
+        """Replace a master by `table`, which was made from the current ones. New lines start without amendments."""
+        stored = write_table(table, f"{self.path}/{name}")
+        if name in MADE_FROM:
+            files.touch(self.spark, self._stamp(name))
+        elif name == LINES and self.amendments().exists():
+            files.touch(self.spark, f"{self._amended(ahead=1)}/_started")
+        return stored
+
+    def amendments(self) -> MergeTable:
+        """The latest version of each order that follow-up exports have changed since the lines were built."""
+        return MergeTable(self.spark, f"{self._amended()}/orders", by_order(self.settings))
+
+    def lines_to_amend(self) -> DataFrame:
+        """The lines on top of which the amendments go, stale or not. A master that came as CSV stays their source."""
+        from_csv, copy = f"{self._amended()}/_from_csv", f"{self._amended()}/lines"
+        if not self.has(LINES) and files.is_complete(self.spark, copy):
+            write_table(self.spark.read.parquet(copy), f"{self.path}/{LINES}")
+        location, csv = self._locate(LINES), f"{self.path}/{LINES}.csv"
+        if location == csv or (files.exists(self.spark, from_csv) and files.exists(self.spark, csv)):
+            files.touch(self.spark, from_csv)
+            location = csv
+        return self._read(location, LINES, MASTERS[LINES])
+
+    def store_amended_lines(self, lines: DataFrame) -> None:
+        """Replace the transaction master by lines that are read from it. A copy goes first, and outlasts a stop."""
+        write_table(write_table(lines, f"{self._amended()}/lines"), f"{self.path}/{LINES}")
+        files.touch(self.spark, self._stamp(LINES))
+
+    def _amended(self, ahead: int = 0) -> str:
+        latest = max(map(int, files.children(self.spark, f"{self.path}/amendments")), default=0)
+        return f"{self.path}/amendments/{latest + ahead}"
+
+    def _stamp(self, name: str) -> str:
+        """The marker that says that this very master was made from these very sources."""
+        if name == LINES:
+            sources = [self.amendments().version, self._version(f"{self.path}/{LINES}.csv")]
+        else:
+            sources = [self._version(self._find(source)) for source in MADE_FROM[name]]
+        versions = repr([self._version(self._find(name)), *sources])
+        return f"{self.path}/_stamps/{name}/{hashlib.sha256(versions.encode()).hexdigest()}"
+
+    def _version(self, location: str | None) -> object:
+        """Spark names the files of every write anew, but a CSV file may be corrected in place, so its text counts."""
+        if location is None or not files.exists(self.spark, location):
+            return None
+        if not location.endswith(".csv"):
+            return files.listing(self.spark, location)
+        if location not in self._csv_digests:
+            digest = F.count("*"), F.sum(F.xxhash64("value").cast("decimal(38,0)"))
+            self._csv_digests[location] = tuple(self.spark.read.text(location).agg(*digest).first())
+        return self._csv_digests[location]
+
+    def _read(self, location: str, name: str, schema: StructType) -> DataFrame:
         if location.endswith(".csv"):
             return read_typed_csv(self.spark, location, schema, self.settings)
         # Under a declared schema, a column that the files lack would silently read as null.
         require_columns(self.spark.read.parquet(location), schema.names, name)
         return read_master_table(self.spark, location, schema)
 
-    @property
-    def amendments_folder(self) -> str:
-        """Where follow-up exports are merged into this very transaction master. A rebuilt master starts afresh."""
-        location = self._locate("transaction_master")
-        identity = repr((files.children(self.spark, location), files.size(self.spark, location)))
-        return f"{self.path}/amended/{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
-
-    def current_lines(self) -> DataFrame:
-        """The transaction master, with all follow-up exports that have been merged into it."""
-        merged = MergeTable(self.spark, f"{self.amendments_folder}/current_lines", ["transaction_id"])
-        return merged.read().drop("origin") if merged.exists() else self.read("transaction_master")
-
-    def _locate(self, name: str) -> str:
+    def _find(self, name: str) -> str | None:
         if files.is_complete(self.spark, f"{self.path}/{name}"):
             return f"{self.path}/{name}"
-        if files.exists(self.spark, f"{self.path}/{name}.csv"):
-            return f"{self.path}/{name}.csv"
+        return f"{self.path}/{name}.csv" if files.exists(self.spark, f"{self.path}/{name}.csv") else None
+
+    def _locate(self, name: str) -> str:
+        if location := self._find(name):
+            return location
         raise MissingTableError(f"No complete table at {self.path}/{name}: build it first")
+
+    def _locate_current(self, name: str) -> str:
+        location = self._locate(name)
+        if not self.is_current(name):
+            raise StaleMasterError(f"{location} is stale, as it or its sources have changed: run refresh_master_tables")
+        return location

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from tillscope.functions.text import named
 from tillscope.sources import files
@@ -27,11 +27,11 @@ class MissingTableError(FileNotFoundError):
 
 
 def _is_nested(field: StructField) -> bool:
-    return isinstance(field.dataType, (ArrayType, StructType))
+    return isinstance(field.dataType, (ArrayType, MapType, StructType))
 
 
 def write_table(table: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Store a table at `path` and return it as stored. In CSV, lists are spelled as JSON.
+    """Store a table at `path` and return it as stored. In CSV, lists and maps are spelled as JSON.
 
     An earlier table there is replaced. A path that holds anything else is refused.
     """
@@ -47,10 +47,12 @@ def write_table(table: DataFrame, path: str, file_format: str = "parquet") -> Da
     return read_master_table(table.sparkSession, path, table.schema, file_format)
 
 
-def read_master_table(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+def read_master_table(
+    spark: SparkSession, path: str, schema: StructType | None, file_format: str = "parquet"
+) -> DataFrame:
     """Read what `write_table` stored, refusing a table that is absent or half written.
 
-    For Parquet, `schema` may name just the columns wanted; for CSV it lists all of them, in file order.
+    For Parquet, `schema` may name just the columns wanted, or be left out; for CSV it lists all of them, in file order.
     """
     if not files.is_complete(spark, path):
         raise MissingTableError(f"No complete table at {path}: build it first")

@@ -1,4 +1,5 @@
 """Structured Streaming jobs that keep tables current while rows arrive.
 
-None of them has a watermark: an order can be completed or corrected arbitrarily late, and its rows still count.
+An order can be completed or corrected arbitrarily late, and its rows still count. Where a job has a watermark, that
+only bounds the state that Spark holds: rows behind it are counted, and reach the stored table another way.
 """

@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tillscope.scaling.scratch import materialize
 from tillscope.sources import files
 
 FILES_PER_BATCH = 1000
@@ -30,7 +32,17 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def _feed_new_rows(rows: DataFrame, folder: str, deliveries: int) -> int:
+def _deliveries(rows: DataFrame, count: int, in_order: bool) -> list[DataFrame]:
+    """The rows with their `delivery`: scattered and all at once, or in ranges of `row_seq`, one after the other."""
+    if not in_order:
+        return [rows.withColumn("delivery", F.pmod(F.xxhash64("row_seq"), count))]
+    first, last = rows.agg(F.min("row_seq"), F.max("row_seq")).first()
+    cuts = [] if first is None else [first + (last + 1 - first) * number // count for number in range(count + 1)]
+    ranges = (rows.where(F.col("row_seq").between(start, stop - 1)) for start, stop in pairwise(cuts))
+    return [some.withColumn("delivery", F.lit(number)) for number, some in enumerate(ranges)]
+
+
+def _feed_new_rows(rows: DataFrame, folder: str, deliveries: int, in_order: bool) -> int:
     """Add to `folder` those of `rows` that it lacks, and return the number of files that this took."""
     spark = rows.sparkSession
 
@@ -42,22 +54,31 @@ def _feed_new_rows(rows: DataFrame, folder: str, deliveries: int) -> int:
     if earlier_files:
         if not stored().exceptAll(rows).isEmpty():
             raise ChangedInputError(f"Rows that {folder} has fed to the stream are changed or gone: use a new folder")
-        new = rows.exceptAll(stored())
-    scattered = new.withColumn("delivery", F.pmod(F.xxhash64("row_seq"), deliveries))
-    scattered.write.parquet(folder, mode="append", partitionBy="delivery")
-    if not stored().inputFiles():
-        # A stream creates its table with its first batch, so even a feed without rows needs a file.
+        new = materialize(rows.exceptAll(stored()))
+    for delivered in _deliveries(new, deliveries, in_order):
+        delivered.write.parquet(folder, mode="append", partitionBy="delivery")
+    if not (new_files := len(stored().inputFiles()) - earlier_files):
+        # Only a batch creates a stream's tables, or sets off the timers that a stop left due. So every run gets a file.
         rows.limit(0).write.parquet(folder, mode="append")
-    return len(stored().inputFiles()) - earlier_files
+    return new_files
 
 
-def replay(rows: DataFrame, stream: Callable[[DataFrame], DataStreamWriter], folder: str, batches: int = 3) -> None:
-    """Backfill a stream: store `rows`, unchanged, in `<folder>/feed` and work them off in several batches.
+def replayed(rows: DataFrame, feed: str, batches: int = 3, in_order: bool = False) -> DataFrame:
+    """Store `rows`, unchanged, in the folder `feed`, and return it as a stream that takes them in several batches.
 
-    The batches take no heed of orders or time, as real deliveries need not. Called again, this resumes from
-    `<folder>/checkpoint` with what a stop left over, the rows that are new, and any files that have landed in the feed.
+    The batches take no heed of orders or time, as real deliveries need not, unless they are to follow `row_seq`
+    `in_order`. Called again, this adds only the rows that are new. Other files may land in the feed at any time.
     """
-    feed = f"{folder}/feed"
-    new_files = _feed_new_rows(rows, f"{feed}/replayed", batches)
-    files_per_batch = math.ceil(new_files / batches) or FILES_PER_BATCH
-    drain(stream(read_feed(rows.sparkSession, feed, rows.schema, files_per_batch)), f"{folder}/checkpoint")
+    new_files = _feed_new_rows(rows, f"{feed}/replayed", batches, in_order)
+    return read_feed(rows.sparkSession, feed, rows.schema, math.ceil(new_files / batches) or FILES_PER_BATCH)
+
+
+def replay(
+    rows: DataFrame,
+    stream: Callable[[DataFrame], DataStreamWriter],
+    folder: str,
+    batches: int = 3,
+    in_order: bool = False,
+) -> None:
+    """Backfill a stream from the `replayed` rows in `<folder>/feed`, or resume it from `<folder>/checkpoint`."""
+    drain(stream(replayed(rows, f"{folder}/feed", batches, in_order)), f"{folder}/checkpoint")

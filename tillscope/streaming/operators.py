@@ -19,8 +19,8 @@ from tillscope.operators.transactions import is_priced, retail_lines, transactio
 from tillscope.scaling.joins import skew_join
 from tillscope.scaling.pairs import pair_counts
 from tillscope.settings import DEFAULTS, Settings
-from tillscope.sources.versioned import AppendTable, MergeTable
-from tillscope.streaming.sinks import first_seen, upsert_into, with_stored_rows, write_batches
+from tillscope.sources.partitioned import AppendTable, MergeTable
+from tillscope.streaming.sinks import first_seen, fold_into, upsert_into, write_batches
 
 ORDER_STATUS_FEED = ["row_seq", "transaction_id", "exported_at", "sku_qty", "subtotal", "financial_status"]
 
@@ -35,11 +35,11 @@ def keep_transaction_master(
 
     def reprice(batch: DataFrame, batch_id: int) -> None:
         received.append(batch, version=batch_id)
-        touched = batch.select("transaction_id").dropna().distinct()
+        touched = received.locate(received.added_by(batch_id))
         repriced = transaction_master(received.rows_for(touched), staff, settings)
-        master.merge(repriced, also_remove=touched, version=batch_id)
+        master.merge(repriced, touched, version=batch_id)
 
-    return write_batches(export, [received, master], reprice)
+    return write_batches(export.where(F.col("transaction_id").isNotNull()), [received, master], reprice)
 
 
 def keep_weekly_demand(export: DataFrame, windows: MergeTable, days: int = 7) -> DataStreamWriter:
@@ -90,7 +90,7 @@ def keep_customer_stats(lines: DataFrame, catalog: DataFrame, seen: AppendTable,
         orders = first_seen(batch.select(*purchase), seen, batch_id, purchase).withColumn("tot_trans_count", F.lit(1))
         times = batch.select("email", F.col("created_timestamp").alias("last_trans_date"))
         gains = per_customer(orders.unionByName(times, allowMissingColumns=True))
-        stats.merge(per_customer(with_stored_rows(gains, stats)), version=batch_id)
+        fold_into(stats, gains, per_customer, batch_id)
 
     return write_batches(attach_product_group(lines, catalog.select("sku")), [seen, stats], fold)
 
@@ -120,8 +120,8 @@ def keep_order_status(reexports: DataFrame, seen: AppendTable, orders: MergeTabl
     """Keep the `order_status` of every amended order. `seen` gets each row once, and both tables are keyed by order."""
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        new = first_seen(batch, seen, batch_id, ["row_seq"])
-        orders.merge(order_status(seen.rows_for(new)), version=batch_id)
+        touched = seen.locate(first_seen(batch, seen, batch_id, ["row_seq"]))
+        orders.merge(order_status(seen.rows_for(touched)), touched, version=batch_id)
 
     rows = reexports.where(F.col("transaction_id").isNotNull()).select(*ORDER_STATUS_FEED)
     return write_batches(rows, [seen, orders], refresh)
@@ -136,6 +136,9 @@ def keep_pair_counts(
     taken back and its present ones are added.
     """
 
+    def per_pair(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*pairs.keys).agg(F.sum("cross_count").alias("cross_count"))
+
     def fold(batch: DataFrame, batch_id: int) -> None:
         new = first_seen(batch, seen, batch_id, batch.columns)
         baskets = (
@@ -147,8 +150,7 @@ def keep_pair_counts(
         before = F.struct(F.array_except("items", "added").alias("items"), F.lit(-1).alias("sign"))
         after = F.struct("items", F.lit(1).alias("sign"))
         changes = pair_counts(baskets.select(F.inline(F.array(before, after))), weight=F.col("sign"))
-        counts = with_stored_rows(changes.where(F.col("cross_count") != 0), pairs)
-        pairs.merge(counts.groupBy(*pairs.keys).agg(F.sum("cross_count").alias("cross_count")), version=batch_id)
+        fold_into(pairs, changes.where(F.col("cross_count") != 0), per_pair, batch_id)
 
     items = grouped_lines(retail_lines(lines), catalog, settings.hierarchy_level)
     return write_batches(items.select("transaction_id", "item"), [seen, pairs], fold)

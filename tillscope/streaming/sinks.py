@@ -1,4 +1,4 @@
-"""Writing micro-batches into versioned tables exactly once. The batch number is the version of the table."""
+"""Writing micro-batches into tables exactly once. The batch number is the version of the table."""
 
 from collections.abc import Callable, Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillscope.scaling.scratch import materialize
 from tillscope.sources import files
-from tillscope.sources.versioned import AppendTable, MergeTable, VersionedTable
+from tillscope.sources.partitioned import AppendTable, MergeTable, PartitionedTable, Touched
 
 STREAM_ID = "sql.streaming.queryId"
 
@@ -16,7 +16,7 @@ class ForeignTableError(RuntimeError):
     """A table's versions are not the batch numbers of the stream that is to write to it."""
 
 
-def _claim(table: VersionedTable, stream_id: str) -> None:
+def _claim(table: PartitionedTable, stream_id: str) -> None:
     """Tie a table to one checkpoint. Under another, batches would count from 0 again and be skipped as done."""
     marker = f"{table.path}/_stream-{stream_id}"
     if not files.exists(table.spark, marker):
@@ -26,7 +26,7 @@ def _claim(table: VersionedTable, stream_id: str) -> None:
 
 
 def write_batches(
-    stream: DataFrame, tables: Sequence[VersionedTable], write: Callable[[DataFrame, int], None]
+    stream: DataFrame, tables: Sequence[PartitionedTable], write: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
     """A writer that calls `write` with each batch and its number, once it is sure that `tables` are this stream's."""
 
@@ -35,7 +35,7 @@ def write_batches(
             _claim(table, batch.sparkSession.sparkContext.getLocalProperty(STREAM_ID))
         write(batch, batch_id)
 
-    return stream.writeStream.outputMode("update").foreachBatch(write_batch)
+    return stream.writeStream.outputMode(mode).foreachBatch(write_batch)
 
 
 def upsert_into(table: MergeTable, updates: DataFrame) -> DataStreamWriter:
@@ -48,7 +48,7 @@ def upsert_into(table: MergeTable, updates: DataFrame) -> DataStreamWriter:
         else:
             table.merge(batch, version=batch_id)
 
-    return write_batches(updates, [table], write)
+    return write_batches(updates, [table], write, "update")
 
 
 def first_seen(batch: DataFrame, seen: AppendTable, batch_id: int, identity: Sequence[str]) -> DataFrame:
@@ -60,12 +60,16 @@ def first_seen(batch: DataFrame, seen: AppendTable, batch_id: int, identity: Seq
     if seen.exists():
         new = new.join(seen.rows_for(batch), list(identity), "left_anti")
     seen.append(new, version=batch_id)
-    return seen.latest_rows()
+    return seen.added_by(batch_id)
 
 
-def with_stored_rows(increments: DataFrame, table: MergeTable) -> DataFrame:
-    """A batch's increments together with the table's rows for the same keys, ready to be folded into new rows."""
-    if not table.exists():
-        return increments
+def with_stored_rows(increments: DataFrame, table: MergeTable, touched: Touched) -> DataFrame:
+    """A batch's increments together with the table's rows for the touched keys, if there is a table yet."""
+    return table.rows_for(touched).unionByName(increments, allowMissingColumns=True) if table.exists() else increments
+
+
+def fold_into(table: MergeTable, increments: DataFrame, fold: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+    """Replace the rows of the increments' keys by what `fold` makes of them and the increments together."""
     increments = materialize(increments)
-    return table.rows_for(increments).unionByName(increments)
+    touched = table.locate(increments)
+    table.merge(fold(with_stored_rows(increments, table, touched)), touched, version=batch_id)
