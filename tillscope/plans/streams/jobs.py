@@ -9,37 +9,41 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscope.operators.baskets import rule_confidence
 from tillscope.operators.promotions import promo_days
 from tillscope.operators.transactions import HEADER_COLUMNS
-from tillscope.plans.output import output_folder
+from tillscope.plans.output import output_folder, publish
 from tillscope.scaling.joins import lookup_table
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
-from tillscope.sources.versioned import AppendTable, MergeTable
+from tillscope.sources.partitioned import AppendTable, MergeTable, by_hash, by_order, by_time
 from tillscope.streaming import operators as streams
-from tillscope.streaming.feeds import replay
+from tillscope.streaming.feeds import drain, replay, replayed
+from tillscope.streaming.followups import OrderFollowups
+from tillscope.streaming.refills import RefillAlerts
+from tillscope.streaming.sessions import ShoppingSessions
 
 LINE_FEED = ("row_seq", "transaction_id", "email", "created_timestamp", "sku_qty", "sku_baseprice", "sku")
 # A line's revenue changes when more of its order arrives. These columns never do.
 PURCHASE_FEED = (*LINE_FEED, "sku_wholesale", "sku_free")
-ORDER = ["transaction_id"]
 
 
 def stream_transaction_master(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep the transaction master current from a stream of export rows, repricing an order as more of it arrives."""
-    shop, folder = Shop(spark, input_dir), f"{output_folder(spark, output_dir)}/stream_transaction_master"
-    received = AppendTable(spark, f"{folder}/received", ORDER)
-    master = MergeTable(spark, f"{folder}/table", ORDER)
+    shop, folder = Shop(spark, input_dir, settings), f"{output_folder(spark, output_dir)}/stream_transaction_master"
+    received = AppendTable(spark, f"{folder}/received", by_order(settings))
+    master = MergeTable(spark, f"{folder}/table", by_order(settings))
     rows = shop.export.select(*LINE_FEED, "item_name", "subtotal", "shipping_street", *HEADER_COLUMNS)
     replay(rows, lambda feed: streams.keep_transaction_master(feed, received, master, shop.staff, settings), folder)
     return master.read()
 
 
-def stream_weekly_demand(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_weekly_demand(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Watch demand per product over sliding seven-day windows while orders stream in."""
     folder = f"{output_folder(spark, output_dir)}/stream_weekly_demand"
-    windows = MergeTable(spark, f"{folder}/table", ["sku", "window_start"])
-    rows = Shop(spark, input_dir).export.select(*LINE_FEED)
+    windows = MergeTable(spark, f"{folder}/table", by_time("window_start", "sku", settings=settings))
+    rows = Shop(spark, input_dir, settings).export.select(*LINE_FEED)
     replay(rows, lambda feed: streams.keep_weekly_demand(feed, windows), folder)
     return windows.read()
 
@@ -61,17 +65,21 @@ def stream_customer_stats(
 ) -> DataFrame:
     """Keep each customer's order count and latest purchase current from a stream of priced lines."""
     shop, folder = Shop(spark, input_dir, settings), f"{output_folder(spark, output_dir)}/stream_customer_stats"
-    seen, stats = AppendTable(spark, f"{folder}/seen", ORDER), MergeTable(spark, f"{folder}/table", ["email"])
+    seen = AppendTable(spark, f"{folder}/seen", by_order(settings))
+    stats = MergeTable(spark, f"{folder}/table", by_hash("email", buckets=settings.key_buckets))
     rows = shop.lines.select(*PURCHASE_FEED)
     replay(rows, lambda feed: streams.keep_customer_stats(feed, shop.catalog, seen, stats), folder)
     return stats.read()
 
 
-def stream_order_status(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_order_status(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Track the current state of every changed order from follow-up exports that repeat and arrive out of order."""
     folder = f"{output_folder(spark, output_dir)}/stream_order_status"
-    seen, orders = AppendTable(spark, f"{folder}/seen", ORDER), MergeTable(spark, f"{folder}/table", ORDER)
-    rows = Shop(spark, input_dir).reexports.select(*streams.ORDER_STATUS_FEED)
+    seen = AppendTable(spark, f"{folder}/seen", by_order(settings))
+    orders = MergeTable(spark, f"{folder}/table", by_order(settings))
+    rows = Shop(spark, input_dir, settings).reexports.select(*streams.ORDER_STATUS_FEED)
     replay(rows, lambda feed: streams.keep_order_status(feed, seen, orders), folder)
     return orders.read()
 
@@ -81,7 +89,44 @@ def stream_basket_correlations(
 ) -> DataFrame:
     """Keep the pair counts of product groups current as baskets fill up in a stream, and give their confidences."""
     shop, folder = Shop(spark, input_dir, settings), f"{output_folder(spark, output_dir)}/stream_basket_correlations"
-    pairs = MergeTable(spark, f"{folder}/table", ["ind_item", "dep_item"])
-    seen, rows = AppendTable(spark, f"{folder}/seen", ORDER), shop.lines.select(*PURCHASE_FEED)
+    pairs = MergeTable(spark, f"{folder}/table", by_hash("ind_item", "dep_item"))
+    seen, rows = AppendTable(spark, f"{folder}/seen", by_order(settings)), shop.lines.select(*PURCHASE_FEED)
     replay(rows, lambda feed: streams.keep_pair_counts(feed, shop.catalog, seen, pairs, settings), folder)
     return rule_confidence(pairs.read())
+
+
+def stream_shopping_sessions(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Group each customer's streaming orders into shopping sessions, and close those that the stream has passed.
+
+    The result includes the sessions that are still open. The table `arrivals` says how many rows came late.
+    """
+    folder = f"{output_folder(spark, output_dir)}/stream_shopping_sessions"
+    sessions = ShoppingSessions(spark, folder, settings)
+    replay(Shop(spark, input_dir, settings).export.select(*LINE_FEED), sessions.keep, folder, in_order=True)
+    return sessions.read()
+
+
+def stream_order_followups(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Match streaming orders with their follow-up exports, and list those on either side that find no match in time."""
+    shop, folder = Shop(spark, input_dir, settings), f"{output_folder(spark, output_dir)}/stream_order_followups"
+    export, reexports = (
+        replayed(shop.read(name).select("row_seq", "transaction_id", time), f"{folder}/feed/{name}", in_order=True)
+        for name, time in (("order_export", "created_timestamp"), ("order_reexports", "exported_at"))
+    )
+    followups = OrderFollowups(spark, folder, settings)
+    drain(followups.keep(export, reexports), f"{folder}/checkpoint")
+    return followups.read()
+
+
+def stream_refill_alerts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Alert once when a customer has gone too long without buying a category again, while priced lines stream in."""
+    shop, folder = Shop(spark, input_dir, settings), f"{output_folder(spark, output_dir)}/stream_refill_alerts"
+    alerts, rows = RefillAlerts(spark, folder, settings), publish(shop.lines.select(*PURCHASE_FEED), folder, "lines")
+    replay(rows, lambda feed: alerts.keep(feed, shop.catalog), folder, in_order=True)
+    return alerts.read()
