@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -74,6 +75,9 @@ def test_a_master_that_cannot_be_renewed_is_refused(spark, awkward_dir, masters,
     jobs.refresh_stored_reports(spark, inputs, masters_dir=masters, reports=["customer_sales_stats"])
     series = jobs.run_analyses(spark, inputs, masters_dir=masters, reports=["sales_series"])
     assert_same_rows(series, merged_totals(awkward_dir, ["sales_series"]))
+    written = set(Path(masters).rglob("*.parquet"))
+    jobs.refresh_stored_reports(spark, inputs, masters_dir=masters, reports=["customer_sales_stats"])
+    assert set(Path(masters).rglob("*.parquet")) == written
     with pytest.raises(StaleMasterError, match="customer_master"):
         JOBS["gap_opportunities"](spark, inputs, masters_dir=masters)
 

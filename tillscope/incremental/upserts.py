@@ -76,6 +76,15 @@ def merge_orders(orders: MergeTable, reexports: DataFrame) -> DataFrame:
     return current
 
 
+def would_change(orders: MergeTable, reexports: DataFrame) -> bool:
+    """Whether `reexports` has a row that a table of amended orders neither holds nor has a later version for."""
+    rows = amended_orders(reexports).select(*ORDER, "exported_at", "row_seq")
+    if orders.exists():
+        stored = orders.rows_for(rows).select(*rows.columns)
+        rows = latest_versions(rows.union(stored)).subtract(stored)
+    return not rows.isEmpty()
+
+
 def amend_stored_lines(masters: MasterFolder, staff: StaffRules) -> None:
     """Make a folder's transaction master show its amended orders. Only those are priced, and doing so twice is safe."""
     amendments = masters.amendments().read()

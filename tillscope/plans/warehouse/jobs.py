@@ -2,7 +2,6 @@
 
 import functools
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ def _chosen(wanted: Sequence[str], known: Collection[str]) -> list[str]:
 
 def _from_masters(shop: Shop, masters_dir: str, needed: Sequence[str]) -> Shop:
     """The shop as its stored masters show it, once it is clear that none of those `needed` is missing."""
-    stored = replace(shop, masters_dir=masters_dir)
+    stored = shop.with_masters(masters_dir)
     for name in needed:
         stored.masters.read(name)
     return stored
@@ -141,7 +140,7 @@ def refresh_master_tables(
     masters = refresh_masters(shop, masters_dir, wanted=MASTER_TABLES)
     if again:
         store_masters(shop, masters_dir, again)
-    reports = _export_reports(replace(shop, masters_dir=masters_dir), folder, list(REPORTS), REFRESH_CHECKS)
+    reports = _export_reports(shop.with_masters(masters_dir), folder, list(REPORTS), REFRESH_CHECKS)
     totals = [describe_report(name, masters.read_whole(name), F.expr(value)) for name, value in CHECK_TOTALS.items()]
     return functools.reduce(DataFrame.union, [*totals, reports]).withColumnRenamed("report_name", "table_name")
 

@@ -1,7 +1,7 @@
 """One shop's input tables and the tables that most jobs derive from them."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +49,12 @@ class Shop:
                 self._opened[name] = read_input(self.spark, self._path_of(name), name, self.settings)
         return self._opened[name]
 
+    def with_masters(self, masters_dir: str) -> "Shop":
+        """The same shop as the masters in a folder show it. Inputs that are open already are not parsed again."""
+        stored = replace(self, masters_dir=masters_dir)
+        stored._opened.update((name, table) for name, table in self._opened.items() if not self._is_derived(name))
+        return stored
+
     def stamp(self, names: Iterable[str]) -> str:
         """A text that changes whenever the settings or one of the named inputs do."""
         paths = (self._path_of(name) for name in names if not self._is_derived(name))
