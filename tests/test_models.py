@@ -15,6 +15,7 @@ from tillscope.functions.dates import sale_day
 from tillscope.models import categories, demand, intervals, propensity, recommendations, segments, uplift
 from tillscope.operators.experiments import mailing_groups
 from tillscope.operators.promotions import scheduled_promos
+from tillscope.models.similarity import possible_pairs
 from tillscope.plans.predictions import jobs
 
 SAMPLE = data_dir("sf0.1")
@@ -184,6 +185,21 @@ def test_similar_customers_against_all_pairs(spark, awkward_dir, size, monkeypat
     assert good == sum(similarity >= 0.5 for similarity in best.values()) > 0
 
 
+def test_dividing_crowded_buckets_loses_no_similar_pair_and_spares_most_others(spark, monkeypatch):
+    chance, popularity = np.random.default_rng(0), 1 / np.arange(3, 63)
+    sets = [set(chance.choice(60, 5 + n % 5, False, popularity / popularity.sum()).tolist()) for n in range(900)]
+    rows = [(number, sorted(skus), True) for number, skus in enumerate(sets)]
+    table = spark.createDataFrame(rows, "first_email int, owned array<int>, is_open boolean")
+
+    def pairs(crowd):
+        monkeypatch.setattr("tillscope.models.similarity.CROWD", crowd)
+        return set(map(tuple, possible_pairs(table, 0.5, 5).collect()))
+
+    similar = {(m, n) for m, a in enumerate(sets) for n, b in enumerate(sets) if m != n and len(a & b) >= len(a ^ b)}
+    divided = pairs(4)
+    assert similar and similar <= divided and len(divided) < len(pairs(900)) / 5
+
+
 def test_segments_are_tight_and_ordered_by_spend(on_sample):
     customers = on_sample(jobs.customer_segments)
     points = customers[["recency_z", "frequency_z", "monetary_z"]]

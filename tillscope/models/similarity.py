@@ -4,25 +4,25 @@ A partner at 0.8 or more is within a fifth of the best possible, so a cheap pass
 catalog, write each set of SKUs in that order, sort the sets like words in a dictionary, and compare neighbours (Bawa
 et al., "LSH Forest", 2005). The more customers there are, the more of them this settles.
 
-Everyone else gets the best among the sets that agree with theirs on a band of MinHash values. The catalog does not grow
-with the customers, so any fixed filter would let a fixed share of all pairs through. Bands therefore get longer as the
-sets get more, and enough of them are used that the chance to miss a similar pair stays the same (Indyk and Motwani).
+Everyone else gets their exact best partner. With SKUs ordered from rare to common, two sets can be similar enough only
+if their sizes are close and they share one of their first few SKUs (Xiao et al., "PPJoin", 2008). The catalog does not
+grow with the customers, so ever more sets share any one SKU. Where too many do, they must share the next ones as well.
 """
 
+import functools
 import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.scaling.joins import shuffle_partitions, skew_join, spread
+from tillscope.scaling.joins import lookup_table, shuffle_partitions, skew_join, spread
 from tillscope.scaling.ordering import in_slices, one_task_per_slice
-from tillscope.scaling.scratch import materialize
+from tillscope.scaling.scratch import materialize, materialize_as_table, materialize_measured
 
 SETTLED = 0.8
 SHUFFLES = 4
-# The chance that two sets which are just similar enough share no band. It is far lower for more similar ones.
-MISS_CHANCE = 1e-4
-# The sets that share a band are cut into blocks of about this many, and a task compares two blocks at a time.
+CROWD = 32
+# The sets of a bucket are cut into blocks of about this many, and a task compares two blocks at a time.
 BLOCK_SETS = 1000
 
 
@@ -53,39 +53,60 @@ def _dictionary_neighbours(sets: DataFrame) -> DataFrame:
     )
 
 
-def band_shape(n_sets: int, min_similarity: float) -> tuple[int, int]:
-    """The hashes in a band and the number of bands. One more hash spares about nine in ten pairs of unlike sets."""
-    hashes = max(math.ceil(math.log10(n_sets + 1)), 1)
-    agreement = min(min_similarity**hashes, 1 - MISS_CHANCE)
-    return hashes, math.ceil(math.log(MISS_CHANCE) / math.log1p(-agreement))
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """The sets, with the SKUs of each ordered from rare to common."""
+    held = sets.select("first_email", "is_open", F.explode("owned").alias("sku"))
+    holders = lookup_table(held.groupBy("sku").agg(F.count("*").alias("holders")))
+    in_order = F.sort_array(F.collect_list(F.struct("holders", "sku")))["sku"]
+    return skew_join(held, holders, "sku").groupBy("first_email", "is_open").agg(in_order.alias("owned"))
 
 
-def _shared_buckets(sets: DataFrame, hashes: int, bands: int) -> DataFrame:
-    """Each set with each `bucket` that it shares and that has an open set, and the bucket's `rows` and `columns`."""
-    places = F.sequence(F.col("band") * hashes, F.col("band") * hashes + hashes - 1)
-    minima = F.transform(places, lambda place: F.array_min(F.transform("codes", lambda code: F.xxhash64(code, place))))
-    coded = sets.select("first_email", "is_open", F.transform("owned", lambda sku: F.xxhash64(sku)).alias("codes"))
-    banded = spread(coded, "first_email").withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    entries = materialize(banded.select("first_email", "is_open", F.xxhash64(minima).alias("bucket")))
-    sizes = entries.groupBy("bucket").agg(F.count_if("is_open").alias("rows"), F.count("*").alias("columns"))
-    shared = sizes.where((F.col("rows") > 0) & (F.col("columns") > 1))
-    layout = shared.withColumns({side: F.ceil(F.col(side) / BLOCK_SETS) for side in ("rows", "columns")})
-    return materialize(skew_join(entries.drop("is_open"), layout, "bucket").join(sets, "first_email"))
+def _buckets(sets: DataFrame, min_similarity: float, min_shared: int) -> DataFrame:
+    """Each set in a `bucket` for every choice of the rarest SKUs that it could share with a partner.
 
-
-def possible_pairs(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """Each stored set that `is_open` with every set that shares a bucket with it and is near enough to it in size."""
-    placed, tile = _shared_buckets(sets, *band_shape(sets.count(), min_similarity)), ["bucket", "row", "column"]
+    A bucket starts with one SKU. While it is crowded, it is divided by the next SKU that its sets could share, up to
+    the `min_shared` that all partners have. `reach` is the most SKUs that the set can share with one it meets there.
+    """
+    size, taken, finished = F.col("size"), F.col("taken"), []
+    crowded = sets.withColumns({"size": F.size("owned"), "bucket": F.lit(0), "taken": F.lit(0)})
+    for depth in range(1, min_shared + 1):
+        last = F.least(size, depth + F.floor(size * (1 - min_similarity) + 1e-9).cast("int"))
+        extended = crowded.where(taken < last).withColumn("taken", F.explode(F.sequence(taken + 1, last)))
+        bucket = F.xxhash64("bucket", F.element_at("owned", taken)).alias("bucket")
+        entries = extended.select("first_email", "is_open", "size", "taken", bucket)
+        # Dividing pays only if a set has fewer ways to go on than others to be compared with.
+        is_crowded = (F.count("*") > F.greatest(F.lit(CROWD), F.avg(last + 1 - taken))) & (depth < min_shared)
+        is_needed = F.bool_or("is_open") & (F.count("*") > 1)
+        verdicts = entries.groupBy("bucket").agg(is_crowded.alias("is_crowded"), is_needed.alias("is_needed"))
+        judged = skew_join(entries, verdicts.where("is_needed"), "bucket").withColumn("reach", depth + size - taken)
+        judged, found = materialize_measured(judged, materialize_as_table, crowded=F.count_if("is_crowded"))
+        finished.append(judged.where(~F.col("is_crowded")))
+        if not found["crowded"]:
+            break
+        crowded = skew_join(judged.where("is_crowded"), sets.drop("is_open"), "first_email")
+    return functools.reduce(DataFrame.union, finished)
+
+
+def possible_pairs(sets: DataFrame, min_similarity: float, min_skus: int) -> DataFrame:
+    """Each set that `is_open`, as `first_email`, once with every `partner` that it meets and that could be similar."""
+    min_shared = max(math.ceil(2 * min_skus * min_similarity / (1 + min_similarity) - 1e-9), 1)
+    entries = _buckets(materialize_as_table(_rarest_first(sets)), min_similarity, min_shared)
+    layout = entries.groupBy("bucket").agg(
+        F.ceil(F.count_if("is_open") / BLOCK_SETS).alias("rows"), F.ceil(F.count("*") / BLOCK_SETS).alias("columns")
+    )
+    placed = skew_join(entries, lookup_table(layout.where(F.col("columns") > 1)), "bucket", "left").fillna(1)
+    tile = ["bucket", "row", "column"]
 
     def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         copies = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
         blocks = copies.withColumn(own, F.pmod(F.xxhash64("first_email"), F.col(f"{own}s")))
-        return blocks.select(*tile, "first_email", "owned").repartition(shuffle_partitions(side), *tile)
+        return blocks.select(*tile, "first_email", "size", "reach").repartition(shuffle_partitions(side), *tile)
 
-    partners = in_tiles(placed, "column", "row").toDF(*tile, "partner", "partner_owned")
-    sizes = F.size("owned"), F.size("partner_owned")
-    could_match = (F.col("partner") != F.col("first_email")) & (F.least(*sizes) / F.greatest(*sizes) >= min_similarity)
-    return in_tiles(placed.where("is_open"), "row", "column").join(partners.hint("merge"), tile).where(could_match)
+    partners = in_tiles(placed, "column", "row").toDF(*tile, "partner", "partner_size", "partner_reach")
+    most_shared = F.least("reach", "partner_reach")
+    could_match = most_shared / (F.col("size") + F.col("partner_size") - most_shared) >= min_similarity
+    met = in_tiles(placed.where("is_open"), "row", "column").join(partners.hint("merge"), tile)
+    return met.where(could_match).select("first_email", "partner").where("partner <> first_email").distinct()
 
 
 def similar_customers(customers: DataFrame, min_skus: int = 5, min_similarity: float = 0.5) -> DataFrame:
@@ -104,7 +125,10 @@ def similar_customers(customers: DataFrame, min_skus: int = 5, min_similarity: f
     settled = materialize(_best_partners(_dictionary_neighbours(sets), max(SETTLED, min_similarity)))
     is_open = (~has_twin & F.col("partner").isNull()).alias("is_open")
     marked = sets.join(settled, "first_email", "left").select("first_email", "owned", is_open)
-    partners = settled.union(_best_partners(possible_pairs(materialize(marked), min_similarity), min_similarity))
+    contents = sets.select("first_email", "owned")
+    pairs = skew_join(possible_pairs(marked, min_similarity, min_skus), contents, "first_email")
+    pairs = skew_join(pairs, contents.toDF("partner", "partner_owned"), "partner")
+    partners = settled.union(_best_partners(pairs, min_similarity))
 
     twin = F.when(F.col("email") == F.col("first_email"), F.col("last_email")).otherwise(F.col("first_email"))
     return (
