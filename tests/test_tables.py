@@ -154,7 +154,7 @@ def test_merge_inserts_replaces_and_removes(spark, tmp_path, in_ranges):
     table.merge(keyed(spark, ("#20", 5)), keyed(spark, ("#20", 0), ("odd", 0)))
     assert_same_rows(MergeTable(spark, str(tmp_path), layout).read(), [("#1", 3), ("#20", 5), ("#2", 1), (None, 0)])
     table.replace_all(keyed(spark))
-    assert table.read().isEmpty() and before.count() == 5
+    assert MergeTable(spark, str(tmp_path), layout).read().isEmpty() and before.count() == 5
 
 
 def test_stopped_merge_is_invisible_and_numbered_writes_apply_once(spark, tmp_path):

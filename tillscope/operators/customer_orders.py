@@ -1,5 +1,7 @@
 """The order export reduced to one row per order and email, so that the customer jobs read its lines only once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tillscope.operators.transactions import has_email, is_header, is_priced, is
 from tillscope.scaling.joins import lookup_table, skew_join
 from tillscope.scaling.scratch import materialize
 from tillscope.settings import DEFAULTS, Settings
-from tillscope.sources.schemas import MONEY_TOTAL, require_columns
+from tillscope.sources.schemas import ADDRESS_COLUMNS, MONEY_TOTAL, require_columns
 
 
 def _named(measures: dict[str, Column]) -> list[Column]:
@@ -80,10 +82,10 @@ class CustomerOrders:
         rows = sold.unionByName(billed, allowMissingColumns=True).withColumn("is_staff_street", F.lit(False))
         return cls(export, rows, catalog, settings)
 
-    def customer_master(self) -> DataFrame:
+    def customer_master(self, address_fields: Sequence[str] = ADDRESS_COLUMNS) -> DataFrame:
         """Addresses, purchase statistics and total spend of everyone who placed a retail order.
 
-        The addresses take one more pass over the export.
+        The addresses take one more pass over the export, which reads only the `address_fields` that are wanted.
         """
         qualifies = F.col("lacks_retail").isNull()
         stats = {
@@ -96,8 +98,8 @@ class CustomerOrders:
             total("subtotal", where=qualifies).cast(MONEY_TOTAL).alias("total_spend"),
             F.bool_or(qualifies).alias("qualifies"),
         )
-        profile = customer_profile(skew_join(self._export, self._unqualified, "transaction_id", "left_anti"))
-        return enrich_customers(profile, totals.where("qualifies").drop("qualifies"))
+        qualifying = skew_join(self._export, self._unqualified, "transaction_id", "left_anti")
+        return enrich_customers(customer_profile(qualifying, address_fields), totals.where("qualifies").drop("qualifies"))
 
     def basket_items(self) -> DataFrame:
         """The same table as `baskets.basket_items`."""

@@ -118,12 +118,12 @@ def customer_spend(export: DataFrame) -> DataFrame:
     return subtotals.groupBy("email").agg(total("subtotal").cast(MONEY_TOTAL).alias("total_spend"))
 
 
-def customer_profile(export: DataFrame) -> DataFrame:
+def customer_profile(export: DataFrame, fields: Sequence[str] = ADDRESS_COLUMNS) -> DataFrame:
     """The first known value of each address field, for every email with any. Fields may stem from different orders."""
     return (
-        export.where(F.col("email").isNotNull() & F.coalesce(*ADDRESS_COLUMNS).isNotNull())
+        export.where(F.col("email").isNotNull() & F.coalesce(*fields).isNotNull())
         .groupBy("email")
-        .agg(*(first_non_null(name).alias(name) for name in ADDRESS_COLUMNS))
+        .agg(*(first_non_null(name).alias(name) for name in fields))
     )
 
 

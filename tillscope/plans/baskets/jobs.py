@@ -48,7 +48,8 @@ def gap_opportunities(
         owners, customers = cross_sell.customer_groups(shop.lines, shop.catalog, level), shop.customers
     else:
         orders = CustomerOrders.from_export(shop.export, shop.catalog, shop.staff, settings, level)
-        items, owners, customers = orders.basket_items(), orders.customer_groups(), orders.customer_master()
+        items, owners = orders.basket_items(), orders.customer_groups()
+        customers = orders.customer_master(["billing_province"])
     rules = publish(baskets.rule_confidence(pair_counts(items)), output_dir, "basket_correlations")
     return publish(cross_sell.gap_opportunities(rules, owners, customers, settings), output_dir, "gap_opportunities")
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscope.operators.baskets import rule_confidence
 from tillscope.operators.promotions import promo_days
 from tillscope.operators.transactions import HEADER_COLUMNS
-from tillscope.plans.output import output_folder, publish
+from tillscope.plans.output import output_folder
 from tillscope.scaling.joins import lookup_table
+from tillscope.scaling.scratch import materialize_as_table
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
 from tillscope.sources.partitioned import AppendTable, MergeTable, by_hash, by_order, by_time
@@ -127,6 +128,6 @@ def stream_refill_alerts(
 ) -> DataFrame:
     """Alert once when a customer has gone too long without buying a category again, while priced lines stream in."""
     shop, folder = Shop(spark, input_dir, settings), f"{output_folder(spark, output_dir)}/stream_refill_alerts"
-    alerts, rows = RefillAlerts(spark, folder, settings), publish(shop.lines.select(*PURCHASE_FEED), folder, "lines")
+    alerts, rows = RefillAlerts(spark, folder, settings), materialize_as_table(shop.lines.select(*PURCHASE_FEED))
     replay(rows, lambda feed: alerts.keep(feed, shop.catalog), folder, in_order=True)
     return alerts.read()

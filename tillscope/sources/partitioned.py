@@ -2,7 +2,7 @@
 
 Orders are partitioned by ranges of their number and times by ranges of days, so whatever is recent lies together. Each
 write is an ordinary `partitionBy` into a new numbered folder, and counts once Spark has marked it complete. A writer
-that is stopped therefore leaves the table as it was. A table has one writer at a time.
+that is stopped therefore leaves the table as it was. A table has fixed columns and one writer at a time.
 """
 
 import uuid
@@ -105,10 +105,9 @@ class PartitionedTable:
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not self.exists():
             raise MissingTableError(f"No complete table at {self.path}: build it first")
-        paths = paths or [f"{self._writes[min(self._writes)]}/{COLUMNS}"]
-        rows = self.spark.read.load(paths, format="parquet", schema=self._schema)
-        self._schema = rows.schema
-        return rows
+        without_rows = f"{self._writes[min(self._writes)]}/{COLUMNS}"
+        self._schema = self._schema or self.spark.read.parquet(without_rows).schema
+        return self.spark.read.load(paths or without_rows, format="parquet", schema=self._schema)
 
     def _list(self) -> None:
         self._writes: dict[int, str] = {}
