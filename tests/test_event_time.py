@@ -106,9 +106,14 @@ def timers_alert_silent_customers_and_late_lines_withdraw_alerts(spark, folder):
         drain(alerts.keep(deliver(spark, folder / "feed", LINES, rows), catalog), f"{folder}/checkpoint")
         return alerts.read().drop("hier1_type")
 
+    def timers():
+        state = spark.read.format("statestore").load(f"{folder}/checkpoint")
+        return sorted(date.fromordinal(entry.key.day) for entry in state.collect())
+
     assert_same_rows(run(ann=0, bob=0, cy=90), [])
+    assert timers() == [day(0), day(90)]
     assert_same_rows(run(cy=91), [("ann", day(0), day(90), None), ("bob", day(0), day(90), None)])
-    assert_same_rows(spark.read.format("statestore").load(f"{folder}/checkpoint").select("key.email"), [("cy",)])
+    assert timers() == [day(90), day(91)]
     standing = [("bob", day(0), day(90), day(95)), ("dee", day(-10), day(80), None)]
     assert_same_rows(run(ann=90, bob=95, dee=-10), standing)
 

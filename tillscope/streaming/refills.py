@@ -2,10 +2,13 @@
 
 A customer's purchases of a category form streaks, in which none comes later than the one before it was due. Only a
 streak's last purchase can be overdue, so the streaks are all that is stored, and a late line that bridges two of them
-withdraws the alert between. Spark's state holds a timer for each customer and category that is not overdue yet. It
-goes off when other customers' lines move the stream's day past the due date, and its state is then dropped.
+withdraws the alert between.
+
+All who bought a category on the same day fall due together, so they share one timer, and Spark's state does not grow
+with the customers. A timer goes off when anyone's lines move the stream's day past its due date, and is then dropped.
 """
 
+from collections import deque
 from collections.abc import Iterator
 from datetime import date
 
@@ -20,6 +23,7 @@ from tillscope.functions.dates import from_micros
 from tillscope.operators.products import attach_product_group
 from tillscope.operators.transactions import retail_lines
 from tillscope.scaling.chains import chains
+from tillscope.scaling.joins import lookup_table, skew_join
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.sources.partitioned import MergeTable, by_hash
 from tillscope.sources.schemas import TIME
@@ -27,38 +31,39 @@ from tillscope.streaming.event_time import Arrivals, beside_arrivals
 from tillscope.streaming.sinks import with_stored_rows, write_batches
 
 HABIT = ["email", "hier1_type"]
-HABIT_SCHEMA = "email string, hier1_type string"
+TIMER = ["hier1_type", "day"]
+TIMER_SCHEMA = "hier1_type string, day int"
+DAYS_BEFORE_1970 = date(1970, 1, 1).toordinal()
 
 
-def overdue_habits(purchases: DataFrame, refill_days: int) -> DataFrame:
-    """The stream of emails and categories whose latest `purchase_date` has just become more than `refill_days` old.
+def expired_timers(purchases: DataFrame, refill_days: int) -> DataFrame:
+    """The stream of each category and `purchase_date` with a purchase, as that becomes more than `refill_days` old.
 
     The timers' clock ticks one second for each day since the year 1, which keeps any date within what Spark's
     watermark and pandas can hold. The watermark trails by the refill period and half a day. So it passes a purchase
     just when that becomes overdue, and drops only purchases that are overdue on arrival and need no timer.
     """
 
-    def latest_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            latest = pa.Table.from_batches([batch]).group_by(HABIT).aggregate([("day", "max")])
-            yield from latest.select([*HABIT, "day_max"]).rename_columns(batch.schema.names).to_batches()
+            yield from pa.Table.from_batches([batch]).group_by(TIMER).aggregate([]).to_batches()
 
-    def watch(habit: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        days = [] if state.hasTimedOut else [int(frame["day"].max()) for frame in frames]
-        latest = max([*days, *(state.getOption or ())])
-        if 1000 * latest < state.getCurrentWatermarkMs():
+    def watch(timer: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        deque(frames, maxlen=0)
+        if (expiry_ms := 1000 * int(timer[1])) < state.getCurrentWatermarkMs():
             state.remove()
-            yield pd.DataFrame([habit], columns=HABIT)
+            yield pd.DataFrame([timer], columns=TIMER)
         else:
-            state.update((latest,))
-            state.setTimeoutTimestamp(1000 * latest)
+            state.update((expiry_ms,))
+            state.setTimeoutTimestamp(expiry_ms)
 
-    numbered = purchases.select(*HABIT, (F.unix_date("purchase_date") + date(1970, 1, 1).toordinal()).alias("day"))
-    # Streams have no partial aggregation ahead of custom state, so a hot customer's lines are combined by hand.
-    combined = numbered.mapInArrow(latest_of_batch, f"{HABIT_SCHEMA}, day int")
+    numbered = purchases.select("hier1_type", (F.unix_date("purchase_date") + DAYS_BEFORE_1970).alias("day"))
+    # Streams have no partial aggregation ahead of custom state, so a busy day's lines are combined by hand.
+    combined = numbered.mapInArrow(distinct_in_batch, TIMER_SCHEMA)
     timed = combined.withColumn("tick", F.timestamp_seconds("day")).withWatermark("tick", f"{refill_days}.5 seconds")
     timeout = GroupStateTimeout.EventTimeTimeout
-    return timed.groupBy(*HABIT).applyInPandasWithState(watch, HABIT_SCHEMA, "latest int", "append", timeout)
+    expired = timed.groupBy(*TIMER).applyInPandasWithState(watch, TIMER_SCHEMA, "expiry_ms long", "append", timeout)
+    return expired.select("hier1_type", F.date_from_unix_date(F.col("day") - DAYS_BEFORE_1970).alias("purchase_date"))
 
 
 class RefillAlerts:
@@ -80,7 +85,7 @@ class RefillAlerts:
         categories = catalog.select("sku", "hier1_type")
         sold = attach_product_group(retail_lines(lines).where(F.col("sku_qty") > 0), categories)
         purchases = sold.select(*HABIT, F.to_date("created_timestamp").alias("purchase_date")).dropna()
-        stream = beside_arrivals(overdue_habits(purchases, self._days), purchases)
+        stream = beside_arrivals(expired_timers(purchases, self._days), purchases)
         return write_batches(stream, [self.arrivals.log, self.streaks], self._store)
 
     def read(self) -> DataFrame:
@@ -90,8 +95,12 @@ class RefillAlerts:
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         """Judge the streaks anew for each habit that has a new purchase or whose timer went off."""
         batch, latest = self.arrivals.admit(batch, batch_id, lines=F.col("purchase_date").cast(TIME))
-        touched = self.streaks.locate(batch)
         bought = batch.where("is_arrival").select(*HABIT, F.col("purchase_date").alias("first_date"), "purchase_date")
+        habits, expired = bought.select(*HABIT), batch.where(~F.col("is_arrival")).select("hier1_type", "purchase_date")
+        if self.streaks.exists() and not expired.isEmpty():
+            due = skew_join(self.streaks.read(), lookup_table(expired), expired.columns, "left_semi")
+            habits = habits.union(due.where(~F.col("is_overdue")).select(*HABIT))
+        touched = self.streaks.locate(habits)
         spans = with_stored_rows(bought, self.streaks, touched).select(
             *HABIT, F.unix_date("first_date").alias("start"), F.unix_date("purchase_date").alias("end")
         )
