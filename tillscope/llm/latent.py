@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillscope.llm.arrays import offsets_of, owners_of, places_in_runs, ranges, run_starts
+from tillscope.llm.cells import CosineCells
 from tillscope.llm.tasks import sliced, summed
 from tillscope.llm.words import plain_words
 
@@ -23,8 +24,7 @@ TERMS = 2**20
 MAX_ROWS = 2**15
 OVERSAMPLING = 10
 PASSAGES_AT_ONCE = 256
-COSINES_AT_ONCE = 1024 * 1024
-PAIRS_AT_ONCE = 4096
+PAIRS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -171,37 +171,40 @@ class LatentIndex:
         self._idf, self._probe_terms = idf, probes.sorted_terms()
         self._rows_of_terms, weights = _rows_of_terms(vocabulary, idf)
         self._term_vectors = (singular_vectors * weights[:, None]).astype(np.float32)
-        folded = self._fold_in(probes)
+        self._cells = CosineCells(self._probe_terms, idf)
+        self._probes = self._fold_in(self._probe_terms)
         # Truncation shortens a probe. Making up for that lets an exact copy of it reach a cosine of 1 at any rank.
-        self._probes = (folded / np.maximum(np.square(folded).sum(axis=1, keepdims=True), 1e-6)).T.copy()
+        self._probes /= np.maximum(np.einsum("ij,ij->i", self._probes, self._probes), 1e-6)[:, None]
 
-    def _fold_in(self, passages: Passages) -> np.ndarray:
-        """The latent image of each passage's unit TF-IDF vector. Each stride is summed once, for both its passages."""
-        rows = self._rows_of_terms[passages.strides]
-        sums = np.zeros((len(rows), self._term_vectors.shape[1]), np.float32)
+    def _fold_in(self, terms: np.ndarray) -> np.ndarray:
+        """The latent image of the unit TF-IDF vector of each row of `sorted_terms`."""
+        rows = self._rows_of_terms[terms]
+        folded = np.zeros((len(rows), self._term_vectors.shape[1]), np.float32)
         for first in range(0, len(rows), PASSAGES_AT_ONCE):
-            chunk = sums[first : first + PASSAGES_AT_ONCE]
+            chunk = folded[first : first + PASSAGES_AT_ONCE]
             for column in rows[first : first + PASSAGES_AT_ONCE].T:
                 chunk += self._term_vectors.take(column, axis=0)
-        folded = sums.take(passages.firsts, axis=0)
-        folded += sums.take(passages.firsts + 1, axis=0)
-        folded /= passages.norms(self._idf)[:, None]
+        folded /= np.sqrt(_squared_norms(terms, self._idf))[:, None]
         return folded
 
+    def cosines(self, terms: np.ndarray, rows: np.ndarray, probes: np.ndarray) -> np.ndarray:
+        """The latent cosine of each of these `rows` of `sorted_terms` with the probe beside it."""
+        used, places = np.unique(rows, return_inverse=True)
+        return np.einsum("ij,ij->i", self._fold_in(terms[used])[places], self._probes[probes])
+
     def search(self, passages: Passages, min_cosine: float, min_exact_cosine: float = -1.0) -> Hits:
-        """Every pair of a passage and a probe whose cosine, as the latent space sees it, is at least `min_cosine`.
+        """The pairs of a passage and a probe whose cosine, as the latent space sees it, is at least `min_cosine`.
 
-        The more probes share the space, the more pairs get there by chance. So their true cosine is taken too, and
-        must be at least `min_exact_cosine`.
+        A passage is compared with the probes of its `CosineCells`. The more probes share the space, the more pairs get
+        there by chance. So their true cosine is taken too, and must be at least `min_exact_cosine`.
         """
-        folded, hits = self._fold_in(passages), []
-        step = max(COSINES_AT_ONCE // max(len(self._probe_terms), 1), PASSAGES_AT_ONCE // 4)
-        for first in range(0, len(folded) + 1, step):
-            cosines = folded[first : first + step] @ self._probes
-            near = np.flatnonzero(cosines >= min_cosine)
-            for cells in np.array_split(near, len(near) // PAIRS_AT_ONCE + 1):
-                rows, probes = np.divmod(cells, cosines.shape[1])
-                exact = exact_cosines(passages.sorted_terms(first + rows), self._probe_terms[probes], self._idf)
-                rows, probes = rows[exact >= min_exact_cosine], probes[exact >= min_exact_cosine]
-                hits.append((first + rows, probes, cosines[rows, probes]))
+        terms, hits = passages.sorted_terms(), [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
+        for neighbours in self._cells.neighbours(terms):
+            for first in range(0, len(neighbours[0]), PAIRS_AT_ONCE):
+                rows, probes = (side[first : first + PAIRS_AT_ONCE] for side in neighbours)
+                cosines = self.cosines(terms, rows, probes)
+                near = np.flatnonzero(cosines >= min_cosine)
+                exact = exact_cosines(terms[rows[near]], self._probe_terms[probes[near]], self._idf)
+                near = near[exact >= min_exact_cosine]
+                hits.append((rows[near], probes[near], cosines[near]))
         return Hits(*map(np.concatenate, zip(*hits)))
