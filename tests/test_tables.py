@@ -1,5 +1,7 @@
 """Reading inputs, storing results, and tables that change by merging."""
 
+import csv
+import io
 import itertools
 import random
 from datetime import datetime
@@ -8,6 +10,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tests.shops import csv_bytes
 from tests.support import assert_same_rows, data_dir, fetch, plan_of
@@ -121,6 +124,54 @@ def test_quotes_in_the_middle_of_fields_do_not_join_records(spark, tmp_path):
     assert_same_rows(numbered(read_text_csv(spark, str(tmp_path))), wanted)
 
 
+def in_small_splits(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "997")
+    return session
+
+
+def test_a_file_with_inch_marks_and_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    fields = ['5" tube', 'a""b', 'end"', "plain", "", '"two\nlines"', '"\n"', '",\n""x"",\n\n,"', '"a,""b"""']
+    draw = random.Random(1)
+    records = [",".join(draw.choices(fields, k=3)) for _ in range(1500)]
+    records[700] = '6" jar,"' + 'longer than ""several"" splits,\n' * 200 + '",7" jar'
+    content = "\n".join(["a,b,c", *records])
+    (tmp_path / "export.csv").write_text(content)
+    table = read_text_csv(in_small_splits(spark), str(tmp_path))
+    assert table.select("row_seq.split").distinct().count() > 25
+    wanted = list(csv.reader(io.StringIO(content)))[1:]
+    assert_same_rows(numbered(table), [(n, *(text or None for text in texts)) for n, texts in enumerate(wanted, 1)])
+
+
+def test_a_line_break_is_noticed_though_every_line_has_two_quotes(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text('a,b,c\n5" tube,"two\nlines",6" tube\n')
+    assert_same_rows(numbered(read_text_csv(spark, str(tmp_path))), [(1, '5" tube', "two\nlines", '6" tube')])
+
+
+@pytest.mark.parametrize("broken", ['"closed"early,3\n', 'last,"never\nclosed\n'])
+def test_a_broken_quoted_field_is_read_as_spark_reads_it(spark, tmp_path, broken):
+    (tmp_path / "sheet.csv").write_text(f'a,b\n"two\nlines",2\n{broken}')
+    by_spark = read_text_csv(spark, str(tmp_path), Settings(csv_multi_line=True))
+    assert_same_rows(numbered(read_text_csv(spark, str(tmp_path))), fetch(numbered(by_spark))[1])
+
+
+def test_a_csv_master_with_line_breaks_is_read_by_many_tasks_without_loss(spark, tmp_path):
+    texts = [None, *("".join(letters) for size in range(4) for letters in itertools.product('#",\\ \r\né', repeat=size))]
+    rows = [(text, [text], datetime(2024, 3, 10, 2, 30, 0, 123456), Decimal("-0.10"), None, text) for text in texts]
+    table = spark.createDataFrame(rows, "a string, b array<string>, c timestamp_ntz, d decimal(18,2), e long, f string")
+    write_table(table.coalesce(1), str(tmp_path), "csv")
+    read = read_typed_csv(in_small_splits(spark), str(tmp_path), table.schema)
+    assert read.select(F.spark_partition_id()).distinct().count() > 4
+    assert_same_rows(read, rows)
+
+
+@pytest.mark.parametrize("misfit", ["x,many", "x", "x,1,2"])
+def test_a_csv_master_with_line_breaks_fails_on_a_record_that_does_not_fit(spark, tmp_path, misfit):
+    (tmp_path / "master.csv").write_text(f'name,orders\n"two\nlines",2\n{misfit}\n')
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        read_typed_csv(spark, str(tmp_path), schema_of(name=TEXT, orders=LONG)).collect()
+
+
 def test_working_space_is_the_shared_folder(spark):
     assert scratch.new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -8,9 +8,9 @@ from tillscope.functions.delimited import field_text, split_fields
 from tillscope.scaling.joins import lookup_table
 from tillscope.scaling.scratch import materialize_as_table
 from tillscope.settings import DEFAULTS, UTF_8, Settings
-from tillscope.sources.csv_records import has_odd_quotes, rejoined_records
+from tillscope.sources.csv_records import leaves_field_open, rejoined_records
 from tillscope.sources.schemas import TEXT, require_columns, schema_of
-from tillscope.sources.tables import CSV_DIALECT, read_csv_table
+from tillscope.sources.tables import CSV_DIALECT, parse_csv_records, read_csv_table
 
 
 class EncodingError(ValueError):
@@ -36,7 +36,7 @@ def _reader_options(spark: SparkSession, path: str, settings: Settings) -> dict:
     line, position = F.col("line"), F.when(F.col("split.file_block_start") == 0, F.col("place"))
     per_file = _read_lines(spark, path, settings.csv_encoding).groupBy("split.file_path").agg(
         F.bool_and("is_valid").alias("is_valid"),
-        F.bool_or(has_odd_quotes(line)).alias("has_open_quote"),
+        F.bool_or(leaves_field_open(line)).alias("has_open_quote"),
         F.min_by(line.endswith("\r"), position).alias("has_crlf"),
     )
     invalid_file, has_open_quote, has_crlf = per_file.agg(
@@ -50,18 +50,24 @@ def _reader_options(spark: SparkSession, path: str, settings: Settings) -> dict:
     return {**CSV_DIALECT, "encoding": settings.csv_encoding, "multiLine": multi_line, **line_end}
 
 
+def _multi_line_records(spark: SparkSession, path: str, options: dict, settings: Settings) -> DataFrame | None:
+    """The `rejoined_records` of files that Spark's reader would not split, unless the settings ask for that reader."""
+    if options["multiLine"] and settings.csv_multi_line is None:
+        return rejoined_records(_read_lines(spark, path, settings.csv_encoding))
+    return None
+
+
 def read_text_csv(spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """CSV files with one shared header, as text columns and a `row_seq` for `numbered`. Empty fields are null.
 
-    A large file is shared by many tasks even if its fields hold line breaks. Only if such a file also has quotes that
-    break the rules of CSV is it left to Spark's own reader, which then needs one task for it.
+    A large file is shared by many tasks even if its fields hold line breaks. Only if such a file also has a broken
+    quoted field is it left to Spark's own reader, which then needs one task for it.
     """
     options = _reader_options(spark, path, settings)
     table = spark.read.options(**options).csv(path, enforceSchema=False)
-    if options["multiLine"] and settings.csv_multi_line is None:
-        if (records := rejoined_records(_read_lines(spark, path, settings.csv_encoding))) is not None:
-            texts = records.select("row_seq", F.transform(split_fields(F.col("record")), field_text).alias("texts"))
-            return texts.select("row_seq", *(F.get("texts", at).alias(name) for at, name in enumerate(table.columns)))
+    if (records := _multi_line_records(spark, path, options, settings)) is not None:
+        texts = records.select("row_seq", F.transform(split_fields(F.col("record")), field_text).alias("texts"))
+        return texts.select("row_seq", *(F.get("texts", at).alias(name) for at, name in enumerate(table.columns)))
     split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
     return table.select(F.struct(split, F.monotonically_increasing_id().alias("place")).alias("row_seq"), "*")
 
@@ -80,8 +86,13 @@ def numbered(table: DataFrame) -> DataFrame:
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType, settings: Settings = DEFAULTS) -> DataFrame:
-    """The columns of `schema`, wherever they stand in the files. A value that does not fit its type is an error."""
+    """The columns of `schema`, wherever they stand in the files. A value that does not fit its type is an error.
+
+    Large files are shared by many tasks, as in `read_text_csv`.
+    """
     options = _reader_options(spark, path, settings)
     header = require_columns(spark.read.options(**options).csv(path), schema.names, path).columns
     in_file_order = schema_of(**dict.fromkeys(header, TEXT) | {field.name: field.dataType for field in schema})
+    if (records := _multi_line_records(spark, path, options, settings)) is not None:
+        return parse_csv_records(records, in_file_order).select(*schema.names)
     return read_csv_table(spark, path, in_file_order, options).select(*schema.names)

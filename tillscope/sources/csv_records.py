@@ -1,23 +1,27 @@
 """Finding the records of CSV files whose fields hold line breaks, with every split of a file in a task of its own.
 
-A line continues a record if an odd number of quotes comes before it in its file. Each split counts its own quotes, and
-then only has to learn whether the splits before it hold an odd or an even number.
+A line continues a record if it starts inside a quoted field. Whether a line ends inside one depends only on its text
+and on how it starts, so each split is worked through for both of its possible starts. It then only has to learn which
+of them the splits before it lead to.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillscope.functions.delimited import QUOTED_PART
 from tillscope.scaling.joins import lookup_table, shuffle_partitions
 from tillscope.scaling.scratch import materialize_as_table
 
-STRICT_FIELD = rf'(?:{QUOTED_PART}|[^",]*+)'
-STRICT_RECORD = rf"\A{STRICT_FIELD}(?:,{STRICT_FIELD})*+\r?\z"
+OUTSIDE, INSIDE = STATES = 0, 1
+# A quote opens a field only as its first character. In an unquoted field, as in 5" tube, it is text.
+WHOLE_FIELD = rf'(?:{QUOTED_PART}|(?!")[^,]*+)'
+WHOLE_RECORD = rf"\A{WHOLE_FIELD}(?:,{WHOLE_FIELD})*+\r?\z"
+OPEN_RECORD = rf'\A(?:{WHOLE_FIELD},)*+"[^"]*+(?:""[^"]*+)*+\z'
 
 
-def has_odd_quotes(line: Column) -> Column:
-    """Whether a line opens a quoted field without closing it, or closes one without opening it."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+def leaves_field_open(line: Column) -> Column:
+    """Whether a line, if it begins a record, ends in the middle of a quoted field."""
+    return line.contains('"') & line.rlike(OPEN_RECORD)
 
 
 def _is_blank() -> Column:
@@ -28,51 +32,75 @@ def _without_line_end(record: Column) -> Column:
     return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
 
 
-def _with_quotes_before(lines: DataFrame) -> DataFrame:
-    """Store the lines, with the `odd` lines `before` each in its file and the `records` begun so far in its split."""
-    so_far = Window.partitionBy("split").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Which lines begin a record depends on how the split begins, so they are counted both ways.
-    begun = [F.count_if((F.col("before") % 2 == start) & ~_is_blank()).over(so_far) for start in (0, 1)]
-    counted = materialize_as_table(
-        lines.select("split", "place", "line", has_odd_quotes(F.col("line")).cast("long").alias("odd"))
-        .repartition(shuffle_partitions(lines), "split")
-        .withColumn("before", F.sum("odd").over(so_far) - F.col("odd"))
-        .withColumn("records", F.array(*begun))
+def _end_states(line: Column) -> Column:
+    """For each of the `STATES` in which a line may start, the one in which it ends."""
+    stays_inside = ~line.contains('"') | F.concat(F.lit('"'), line).rlike(OPEN_RECORD)
+    return F.array(leaves_field_open(line), stays_inside).cast("array<int>")
+
+
+def _with_start_states(steps: DataFrame, run: WindowSpec) -> DataFrame:
+    """Given the `ends` of each step of a run, add its `starts`: one for each state in which the run may begin.
+
+    A step keeps the state, flips it, or ends alike however it starts. So only the flips since the latest step of the
+    third kind count.
+    """
+    earlier, ends = run.rowsBetween(Window.unboundedPreceding, -1), F.col("ends")
+    counted = steps.withColumn("flips", F.count_if(ends[OUTSIDE] == INSIDE).over(earlier))
+    forgotten = F.last(F.when(ends[OUTSIDE] == ends[INSIDE], F.col("flips")), ignorenulls=True).over(earlier)
+    starts = (((F.col("flips") + F.coalesce(forgotten, F.lit(state))) % 2).cast("int") for state in STATES)
+    return counted.withColumn("starts", F.array(*starts)).drop("flips")
+
+
+def _located(lines: DataFrame) -> DataFrame:
+    """Store the lines, each with its record's `row_seq` and whether it `starts_inside` and `ends_inside` a field."""
+    in_split = Window.partitionBy("split").orderBy("place")
+    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = lines.select("split", "place", "line", _end_states(F.col("line")).alias("ends"))
+    steps = _with_start_states(steps.repartition(shuffle_partitions(lines), "split"), in_split)
+    starts = [F.col("starts")[state] for state in STATES]
+    records = F.array(*(F.count_if((start == OUTSIDE) & ~_is_blank()).over(so_far) for start in starts))
+    ends = F.array(*(F.get("ends", start) for start in starts))
+    both_ways = materialize_as_table(steps.withColumns({"records": records, "ends": ends}))
+
+    in_file, state = Window.partitionBy("split.file_path").orderBy("split"), F.col("state")
+    splits = both_ways.groupBy("split").agg(*(F.max_by(name, "place").alias(name) for name in ("records", "ends")))
+    splits = _with_start_states(splits, in_file).withColumn("state", starts[OUTSIDE])
+    begun_here = F.when(F.get("records", state) > 0, F.struct("split", F.get("records", state).alias("place")))
+    begun_earlier = F.last(begun_here, ignorenulls=True).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    beginnings = lookup_table(splits.select("split", "state", begun_earlier.alias("carried")))
+    return both_ways.join(beginnings, "split").select(
+        "split",
+        "place",
+        "line",
+        F.coalesce(begun_here, "carried").alias("row_seq"),
+        (F.get("starts", state) == INSIDE).alias("starts_inside"),
+        (F.get("ends", state) == INSIDE).alias("ends_inside"),
     )
-    in_file = Window.partitionBy("split.file_path").orderBy("split")
-    splits = counted.groupBy("split").agg(F.sum("odd").alias("odd"))
-    earlier = lookup_table(splits.select("split", (F.sum("odd").over(in_file) - F.col("odd")).alias("earlier")))
-    records = F.get("records", (F.col("earlier") % 2).cast("int"))
-    placed = counted.join(earlier, "split")
-    return placed.withColumns({"before": F.col("before") + F.col("earlier"), "records": records})
 
 
 def rejoined_records(lines: DataFrame) -> DataFrame | None:
     """Each `record` below the header, with a `row_seq` of its `split` and its `place` among the records there.
 
     `lines` has the `line`, `split` (`file_path`, `file_block_start`) and ascending `place` of every line. Empty lines
-    between records are skipped. There is no result if counting quotes would mislead, because one stands in the middle
-    of a field, or unless all files begin with the same header line.
+    between records are skipped. There is no result if a quoted field is never closed or has text behind its closing
+    quote, or unless all files begin with the same header line.
     """
-    lines, line = _with_quotes_before(lines), F.col("line")
-    starts_inside, ends_inside = F.col("before") % 2 == 1, (F.col("before") + F.col("odd")) % 2 == 1
-    is_header = (F.col("split.file_block_start") == 0) & (F.col("records") == 1) & ~_is_blank()
+    lines, line = _located(lines), F.col("line")
+    starts_inside, ends_inside = F.col("starts_inside"), F.col("ends_inside")
+    is_header = (F.col("row_seq.split.file_block_start") == 0) & (F.col("row_seq.place") == 1) & ~_is_blank()
     closed = F.concat_ws("", F.when(starts_inside, '"'), line, F.when(ends_inside, '"'))
     header = F.when(is_header, F.xxhash64(_without_line_end(line)))
     is_regular = lines.agg(
-        (F.count_if((line.contains('"') & ~closed.rlike(STRICT_RECORD)) | (is_header & ends_inside)) == 0)
+        (F.count_if((line.contains('"') & ~closed.rlike(WHOLE_RECORD)) | (is_header & ends_inside)) == 0)
         & (F.count_if(starts_inside) == F.count_if(ends_inside))
         & (F.min(header) == F.max(header))
     ).first()[0]
     if not is_regular:
         return None
 
-    body = lines.where(~is_header).withColumn("row_seq", F.struct("split", F.col("records").alias("place")))
+    body = lines.where(~is_header)
     whole = body.where(~starts_inside & ~ends_inside & ~_is_blank()).select("row_seq", line.alias("record"))
     in_order = F.sort_array(F.collect_list(F.struct("split.file_block_start", "place", "line")))["line"]
-    rejoined = (
-        body.where(starts_inside | ends_inside)
-        .groupBy("split.file_path", F.shiftright("before", 1))
-        .agg(F.min("row_seq").alias("row_seq"), F.array_join(in_order, "\n").alias("record"))
-    )
-    return whole.unionByName(rejoined.select(*whole.columns)).withColumn("record", _without_line_end(F.col("record")))
+    pieces = body.where(starts_inside | ends_inside).groupBy("row_seq")
+    rejoined = pieces.agg(F.array_join(in_order, "\n").alias("record"))
+    return whole.unionByName(rejoined).withColumn("record", _without_line_end(F.col("record")))

@@ -61,15 +61,33 @@ def read_master_table(
     return spark.read.load(path, format=file_format, schema=schema)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType, options: Mapping[str, object]) -> DataFrame:
-    """Read CSV files whose header matches `schema`, failing on a record that does not fit it.
+def _strict_options() -> dict[str, str]:
+    """Fail on a record that does not fit, and read an empty field as null but a quoted empty field as empty text.
 
-    An empty field is null and a quoted empty field is empty text. Spark keeps the two apart only if its null marker
-    is some other text, so it is given one that no file holds.
+    Spark keeps the two apart only if its null marker is some other text, so it is given one that no file holds.
     """
-    flat = StructType([StructField(field.name, TEXT) if _is_nested(field) else field for field in schema])
-    reader = spark.read.options(**options)
-    table = reader.csv(path, schema=flat, nullValue=uuid.uuid4().hex, enforceSchema=False, mode="FAILFAST")
-    return table.withColumns(
+    return {"mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+
+
+def _flattened(schema: StructType) -> StructType:
+    return StructType([StructField(field.name, TEXT) if _is_nested(field) else field for field in schema])
+
+
+def _with_nested(flat: DataFrame, schema: StructType) -> DataFrame:
+    return flat.withColumns(
         {field.name: F.from_json(named(field.name), field.dataType) for field in schema if _is_nested(field)}
     )
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType, options: Mapping[str, object]) -> DataFrame:
+    """Read CSV files whose header matches `schema`, failing on a record that does not fit it."""
+    reader = spark.read.options(**options, **_strict_options())
+    return _with_nested(reader.csv(path, schema=_flattened(schema), enforceSchema=False), schema)
+
+
+def parse_csv_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """The rows that `read_csv_table` would give, from a table that holds each whole `record` as text."""
+    options = {**CSV_DIALECT, "header": False, "multiLine": True, **_strict_options()}
+    parsed = F.from_csv("record", _flattened(schema).toDDL(), options)
+    # Behind a generator, a record is parsed once however many later filters and columns use it.
+    return _with_nested(records.select(F.inline(F.array(parsed))), schema)
