@@ -15,7 +15,7 @@ from tillscope.functions.dates import from_micros, to_micros
 from tillscope.streaming.feeds import drain, read_feed
 from tillscope.streaming.followups import OrderFollowups
 from tillscope.streaming.refills import RefillAlerts
-from tillscope.streaming.sessions import ShoppingSessions
+from tillscope.streaming.sessions import MERGE_BEFORE_SHUFFLE, ShoppingSessions
 
 # Daylight saving begins an hour later in the zone of the test session.
 START = datetime(2024, 3, 10, 1)
@@ -143,3 +143,14 @@ def test_wall_clock_times_become_microseconds_and_back(spark):
     found = spark.createDataFrame([(str(time),) for time in times], "time string").select(micros, from_micros(micros))
     wanted = [((time - datetime(1970, 1, 1)) // TICK, time) for time in times]
     assert list(zip(*(column.to_pylist() for column in found.toArrow().columns))) == wanted
+
+
+def test_a_hot_email_is_merged_before_the_shuffle_in_any_session(spark, tmp_path):
+    spark.conf.unset(MERGE_BEFORE_SHUFFLE)
+    times = [START + timedelta(minutes=number) for number in range(500)]
+    rows = [row("#1", email="hot", created_timestamp=time) for time in times]
+    sessions = ShoppingSessions(spark, str(tmp_path), SETTINGS)
+    writer = sessions.keep(deliver(spark, tmp_path / "feed", SCHEMAS["order_export"], rows))
+    assert spark.conf.get(MERGE_BEFORE_SHUFFLE) == "true"
+    drain(writer, f"{tmp_path}/checkpoint")
+    assert_same_rows(sessions.read(), [("hot", times[0], times[-1], 1, 500, Decimal(5000))])

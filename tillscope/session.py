@@ -17,8 +17,6 @@ TUNING = {
     # Windowed demand never forgets a key, so its state has to be able to outgrow memory.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A hot customer's rows are merged into sessions in each task, before they are shuffled to the session's state.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Jobs share many plan fragments, and loops and streams repeat theirs; these let the compiled code be reused.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -25,6 +25,8 @@ from tillscope.sources.schemas import MONEY_TOTAL, TIME
 from tillscope.streaming.event_time import MINUTE_MICROS, Arrivals, beside_arrivals, with_event_time
 from tillscope.streaming.sinks import write_batches
 
+MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 
 def _span(first: str, last: str) -> Sequence[Column]:
     return F.col("email"), to_micros(F.col(first)).alias("start"), to_micros(F.col(last)).alias("end")
@@ -55,7 +57,12 @@ class ShoppingSessions:
         self.arrivals = Arrivals(spark, f"{folder}/arrivals", settings.stream_delay_minutes)
 
     def keep(self, export: DataFrame) -> DataStreamWriter:
-        """A writer for a stream of export rows. Those count that have an order, a time, a price and an email."""
+        """A writer for a stream of export rows. Those count that have an order, a time, a price and an email.
+
+        This turns on `MERGE_BEFORE_SHUFFLE` in the Spark session, which changes no result. Without it, all the rows of
+        a hot email would go to the one task that holds its state.
+        """
+        export.sparkSession.conf.set(MERGE_BEFORE_SHUFFLE, True)
         usable = export.dropna(subset=["transaction_id", "created_timestamp"]).where(is_priced() & has_email())
         rows = usable.select("email", "created_timestamp", "transaction_id", line_gross().alias("gross"))
         timed = with_event_time(rows, "created_timestamp", "instant", self._settings.stream_delay_minutes)
