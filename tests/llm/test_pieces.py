@@ -1,8 +1,10 @@
 import random
 from hashlib import sha256
 from string import ascii_letters
+from unittest import mock
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
@@ -15,6 +17,7 @@ from tillscope.llm.piece_model import PieceModel
 PATH = queries.tokenizer_file(queries.PIECE_MODEL)
 MODEL, LIBRARY = PieceModel(PATH), SentencePieceProcessor(model_file=PATH)
 TRICKY_PARTS = [*"athe ▁\n\té=-.0日😀\U000e0001\ufffd", "    ", " " * 13, "<s>", "<unk>", "<0x41>", "ing", "===="]
+RUN_PARTS = [*"-=*._ aet", "ha", "the", "ing", "tion", "AC", "-=", "inter"]
 ID_LIST = pa.list_(pa.int32())
 
 
@@ -32,7 +35,24 @@ def test_decoding_any_ids_equals_the_library(ids):
     assert pieces.decode_lists(MODEL, pa.array([ids, ids], ID_LIST)).to_pylist() == [LIBRARY.decode(ids)] * 2
 
 
-def test_words_on_both_sides_of_the_length_for_the_heap():
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(RUN_PARTS), st.integers(1, 40)), max_size=5), st.integers(1, 20))
+def test_seams_anywhere_leave_the_encoding_as_it_is(runs, part_length):
+    text = "".join(part * repeats for part, repeats in runs)
+    with mock.patch.multiple(pieces, LONG_WORD=part_length, SEAM_REACH=1):
+        assert pieces.encode_texts(MODEL, pa.array([text]), add_end=False).to_pylist() == [LIBRARY.encode(text)]
+
+
+@pytest.mark.parametrize("alphabet", ["-", " ", ["ha"], ["the"], "ACGT", "aeinrst"])
+def test_the_work_on_a_word_without_a_cut_is_in_proportion_to_its_length(alphabet):
+    text = "".join(random.Random(0).choices(alphabet, k=100_001))
+    with mock.patch.object(pieces, "_merge_together", wraps=pieces._merge_together) as merge:
+        assert pieces.encode_texts(MODEL, pa.array([text]), add_end=False).to_pylist() == [LIBRARY.encode(text)]
+    lengths = [length for call in merge.call_args_list for length in call.args[-1]]
+    assert max(lengths) < 2 * pieces.LONG_WORD and len(text) <= sum(lengths) < 2 * len(text)
+
+
+def test_words_on_both_sides_of_the_length_of_a_part():
     letters = prose(3, 30_000).replace(" ", "")
     sizes = (pieces.LONG_WORD - 2, pieces.LONG_WORD - 1, pieces.LONG_WORD, 60_001)
     texts = [text for size in sizes for text in (letters[:size], "a" * size, " " * size, "😀語" * (size // 2))]
@@ -40,7 +60,7 @@ def test_words_on_both_sides_of_the_length_for_the_heap():
 
 
 def test_long_texts_without_spaces_are_merged_together(monkeypatch):
-    monkeypatch.delattr(pieces, "_merge_long_word")
+    monkeypatch.delattr(pieces, "_mend_seam")
     chance = random.Random(0)
     alphabets = ["的一是不了人我在有他这中大来上国个到说们为。", "これはですのにをカタナ日本語、", "กขคงจนมยรลวอาเ", ascii_letters]
     texts = ["".join(chance.choices(alphabet, k=100_000)) for alphabet in alphabets]

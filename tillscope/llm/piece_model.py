@@ -55,7 +55,7 @@ class PieceModel:
 
     Attributes:
         symbols: The id of each code point that is a piece, and `unknown_id` for the others.
-        merges: For two pieces that spell a longer one, its id.
+        merge_table: For two pieces that spell a longer one, its id, and otherwise `unknown_id`.
         neighbours: 1 for two characters that stand side by side in some piece, and otherwise 0.
         ranks: For each id, the place of its score among all scores, best first. Equal scores share a rank.
         surfaces: The bytes that each id decodes to.
@@ -78,13 +78,13 @@ class PieceModel:
         self.symbols = np.full(CODE_POINTS, self.unknown_id, np.int32)
         for character in filter(lambda spelling: len(spelling) == 1, pieces):
             self.symbols[ord(character)] = pieces[character]
-        self.merges = {
+        merges = {
             (pieces[spelling[:cut]], pieces[spelling[cut:]]): number
             for spelling, number in pieces.items()
             for cut in range(1, len(spelling))
             if spelling[:cut] in pieces and spelling[cut:] in pieces
         }
-        self.merge_table = PairTable(self.merges, self.unknown_id)
+        self.merge_table = PairTable(merges, self.unknown_id)
         adjacent = {(pieces[left], pieces[right]): 1 for spelling in pieces for left, right in pairwise(spelling)}
         self.neighbours = PairTable(adjacent, 0)
         scores = np.array([library.get_score(number) for number in range(len(spellings))])

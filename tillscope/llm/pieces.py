@@ -6,10 +6,14 @@ words at once, and compacts the array. A word leaves the array when it has no pa
 
 Nor does a merge ever join two characters that no piece holds side by side, so words are cut there too. That turns text
 without spaces, such as Chinese or Japanese, into short words.
+
+What is still very long, such as a gene sequence or a row of dashes, is encoded in parts, whose seams are then merged
+again. That is exact, because a row of pieces is the encoding of its text just if each two neighbours are that of theirs.
 """
 
-import heapq
+import functools
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +26,12 @@ from tillscope.llm.expressions import text_of
 from tillscope.llm.piece_model import CONTROL_BYTE, NO_MERGE, SPACE_MARK, PieceModel
 from tillscope.llm.tasks import computed
 
-# A word needs a pass for each merge, which is quadratic in its length. A longer one that cannot be cut anywhere, such
-# as a row of thousands of dashes, gets the same merges from a heap.
+# A word needs a pass for each merge, which is quadratic in its length. So no part of a word is longer than this.
 LONG_WORD = 1024
+# How many characters on either side of a seam are merged again at first, and how much further each new try reaches.
+SEAM_REACH, SEAM_GROWTH = 8, 4
+# The seams of a text that repeats itself are alike, so the latest ones are remembered.
+SEAMS_REMEMBERED = 1024
 # Words are merged in groups of about this many symbols, whose arrays stay in the processor's cache.
 GROUP_SYMBOLS = 128 * 1024
 ENCODE_BYTES = 1536 * 1024
@@ -59,46 +66,71 @@ def _merge_together(model: PieceModel, slots: np.ndarray, starts: np.ndarray, le
         symbols, joined, places, lengths = symbols[kept], joined[kept], places[kept], lengths[goes_on] - 1
 
 
-def _merge_long_word(model: PieceModel, symbols: list[int]) -> list[int]:
-    """Encode one word like `_merge_together` does, in time n log n."""
-    symbols = [*symbols, model.unknown_id]
-    before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-    ranks, queue = model.ranks, []
+def _stretch_encoder(model: PieceModel) -> Callable[[bytes], np.ndarray]:
+    """`_merge_together` for the bytes of one array of symbols."""
+
+    @functools.lru_cache(SEAMS_REMEMBERED)
+    def encoded(symbols: bytes) -> np.ndarray:
+        slots = np.frombuffer(symbols, np.int32).copy()
+        _merge_together(model, slots, np.array([0]), np.array([len(slots)]))
+        return slots
+
+    return encoded
+
 
-    def offer(left: int) -> None:
-        if left >= 0 and (piece := model.merges.get((symbols[left], symbols[after[left]]))) is not None:
-            heapq.heappush(queue, (ranks.item(piece), left, piece))
+def _piece_around(slots: np.ndarray, place: int) -> tuple[int, int]:
+    """The start and stop of the piece that covers `place`, or of the nearest one if that lies outside."""
+    start = min(max(place, 0), len(slots) - 1)
+    stop = start + 1
+    while slots[start] == MERGED_AWAY:
+        start -= 1
+    while stop < len(slots) and slots[stop] == MERGED_AWAY:
+        stop += 1
+    return start, stop
 
-    for place in range(len(symbols) - 1):
-        offer(place)
-    while queue:
-        _, left, piece = heapq.heappop(queue)
-        right = after[left]
-        if model.merges.get((symbols[left], symbols[right])) == piece:
-            symbols[left], symbols[right] = piece, MERGED_AWAY
-            after[left], before[after[right]] = after[right], left
-            offer(before[left])
-            offer(left)
-    return symbols[:-1]
+
+def _mend_seam(encoded: Callable[[bytes], np.ndarray], symbols: np.ndarray, slots: np.ndarray, seam: int) -> None:
+    """Turn `slots`, which encode the `symbols` before and after `seam` apart, into the encoding of them all.
+
+    A stretch around the seam is encoded again, and widened until its outermost pieces come out as they were.
+    """
+    back = ahead = SEAM_REACH
+    while True:
+        (first, _), (last, stop) = _piece_around(slots, seam - back), _piece_around(slots, seam + ahead - 1)
+        stretch = encoded(symbols[first:stop].tobytes())
+        if first > 0 and stretch[0] != slots[first]:
+            back *= SEAM_GROWTH
+        elif stop < len(slots) and stretch[last - first] != slots[last]:
+            ahead *= SEAM_GROWTH
+        else:
+            slots[first:stop] = stretch
+            return
+
+
+def _merge_words(model: PieceModel, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The slots that `_merge_together` would give the words between `offsets`, however long they are."""
+    n_parts = -(-np.diff(offsets) // LONG_WORD)
+    word_starts = np.repeat(offsets[:-1], n_parts)
+    starts = word_starts + LONG_WORD * ranges(0, n_parts)
+    lengths, slots = np.diff(starts, append=len(symbols)), symbols.copy()
+    for group in np.array_split(np.arange(len(starts)), len(slots) // GROUP_SYMBOLS + 1):
+        _merge_together(model, slots, starts[group], lengths[group])
+    encoded = _stretch_encoder(model)
+    for part in np.flatnonzero(starts > word_starts):
+        so_far = slice(word_starts[part], starts[part] + lengths[part])
+        _mend_seam(encoded, symbols[so_far], slots[so_far], starts[part] - word_starts[part])
+    return slots
 
 
 def _encode_words(model: PieceModel, words: pa.Array) -> pa.ListArray:
     """The ids of each word. A character that is no piece becomes the ids of its UTF-8 bytes."""
     points = code_points(words)
-    slots = np.where(points == ord(" "), np.int32(model.space_id), model.symbols[points])
+    symbols = np.where(points == ord(" "), np.int32(model.space_id), model.symbols[points])
     offsets = offsets_of(pc.utf8_length(words).to_numpy())
-    is_cut = np.ones(len(slots) + 1, bool)
-    is_cut[1:-1] = model.neighbours.get(slots[:-1], slots[1:]) == 0
+    is_cut = np.ones(len(symbols) + 1, bool)
+    is_cut[1:-1] = model.neighbours.get(symbols[:-1], symbols[1:]) == 0
     is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    lengths = np.diff(cuts)
-
-    short = np.flatnonzero(lengths <= LONG_WORD)
-    for group in np.array_split(short, len(slots) // GROUP_SYMBOLS + 1):
-        _merge_together(model, slots, cuts[group], lengths[group])
-    for word in np.flatnonzero(lengths > LONG_WORD):
-        span = slice(cuts[word], cuts[word + 1])
-        slots[span] = _merge_long_word(model, slots[span].tolist())
+    slots = _merge_words(model, symbols, np.flatnonzero(is_cut))
 
     n_ids = (slots != MERGED_AWAY).astype(np.int64)
     unknown = np.flatnonzero(slots == model.unknown_id)
