@@ -96,6 +96,12 @@ def test_a_name_short_of_certainty_is_marked_only_in_texts_with_personal_data(sp
     assert {row.doc_id: row.spans for row in found if row.spans} == {0: "term:0:6,email:10:25"}
 
 
+def test_one_meeting_masks_a_name_or_a_unique_word_but_no_other_uncommon_word(spark):
+    others = ["Quixby oboe", *(f"ka mail example {prose(seed, 10)}" for seed in range(60))]
+    cleaned = sanitise(documents(spark, ["Quixby oboe snipe7 qb@mail.example", *others]), 1.5, everywhere=False)
+    assert_same_rows(cleaned, enumerate(["[REDACTED] oboe [REDACTED] [EMAIL]", *others]))
+
+
 def test_a_word_that_runs_into_an_address_shows_none_of_it(spark):
     texts = ["équixby@mail.example", "équipe"]
     assert_same_rows(sanitise(documents(spark, texts)), enumerate(["[EMAIL]", "équipe"]))
@@ -115,7 +121,8 @@ def test_disclosure_equals_a_plain_count(spark):
     wanted = {}
     for (term, entity), together in Counter((w, e) for some, e in zip(words, entities) for w in some).items():
         bits = math.log2(together * 90 / with_term[term] / with_entity[entity])
-        is_tied = (term, entity) in near or together >= 2 and together * bits > math.log2(45)
+        stands_out = together >= 2 or together == with_term[term]
+        is_tied = (term, entity) in near and stands_out or together >= 2 and together * bits > math.log2(45)
         if is_tied and bits >= math.log2(90 / with_entity[entity]) / 1.5:
             wanted[term] = max(bits, wanted.get(term, 0))
     found = revealing_terms(documents(spark, texts), strictness=1.5)
