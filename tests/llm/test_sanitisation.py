@@ -5,11 +5,12 @@ import random
 import re
 from collections import Counter
 from hashlib import sha256
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_extras
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sample_rows, with_extras
 from tests.support import assert_same_rows, data_dir, plan_of
 from tillscope.llm import queries
 from tillscope.llm.personal_data import masked, personal_spans, spelled
@@ -102,6 +103,15 @@ def test_one_meeting_masks_a_name_or_a_unique_word_but_no_other_uncommon_word(sp
     assert_same_rows(cleaned, enumerate(["[REDACTED] oboe [REDACTED] [EMAIL]", *others]))
 
 
+def test_a_far_name_is_tied_by_two_unrelated_texts_but_not_by_two_near_copies(spark):
+    first, second, third = (" ".join(f"{letter}{number}" for number in range(100)) for letter in "abc")
+    gap = "ka " * 100
+    texts = [f"Quixby {body} {gap}qb@mail.example" for body in (first, second)]
+    texts += [f"Zunder {body} {gap}z@mail.example" for body in (third, edited(third, 0, 5))]
+    wanted = [re.sub(r"\S+@\S+", "[EMAIL]", text).replace("Quixby", "[REDACTED]") for text in texts]
+    assert_same_rows(sanitise(documents(spark, [*texts, "ka"])), enumerate([*wanted, "ka"]))
+
+
 def test_a_word_that_runs_into_an_address_shows_none_of_it(spark):
     texts = ["équixby@mail.example", "équipe"]
     assert_same_rows(sanitise(documents(spark, texts)), enumerate(["[EMAIL]", "équipe"]))
@@ -118,11 +128,13 @@ def test_disclosure_equals_a_plain_count(spark):
         for word in re.finditer(r"\w+", text)
         if word.start() >= text.index(entity) - 80
     }
-    wanted = {}
-    for (term, entity), together in Counter((w, e) for some, e in zip(words, entities) for w in some).items():
+    wanted, meetings = {}, Counter((w, e) for some, e in zip(words, entities) for w in some)
+    versions = {entity: mean(n for (_, other), n in meetings.items() if other == entity) for entity in with_entity}
+    for (term, entity), together in meetings.items():
+        independent = math.floor(together / versions[entity] + 0.5)
         bits = math.log2(together * 90 / with_term[term] / with_entity[entity])
         stands_out = together >= 2 or together == with_term[term]
-        is_tied = (term, entity) in near and stands_out or together >= 2 and together * bits > math.log2(45)
+        is_tied = (term, entity) in near and stands_out or independent >= 2 and independent * bits > math.log2(45)
         if is_tied and bits >= math.log2(90 / with_entity[entity]) / 1.5:
             wanted[term] = max(bits, wanted.get(term, 0))
     found = revealing_terms(documents(spark, texts), strictness=1.5)
