@@ -32,14 +32,6 @@ def test_batch_sizes_come_back_even_after_a_failure(spark):
     assert [session.conf.get(setting) for setting in tasks.SMALL_BATCHES] == before
 
 
-def test_shrinking_heaps_runs_a_full_collection(spark):
-    collectors = spark.sparkContext._jvm.java.lang.management.ManagementFactory.getGarbageCollectorMXBeans()
-    (full,) = (collector for collector in collectors if collector.getName() in ("PS MarkSweep", "G1 Old Generation"))
-    before = full.getCollectionCount()
-    tasks.shrink_executor_heaps(spark)
-    assert full.getCollectionCount() > before
-
-
 def test_slices_cover_every_row_and_never_cut_one():
     texts = pa.array(["ab", None, "x" * 50, "", "cd", "efghijk"])
     assert [(rows.start, rows.stop) for rows in tasks.slices_of(texts, 10)] == [(0, 2), (2, 5), (5, 6)]

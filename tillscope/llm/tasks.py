@@ -43,17 +43,6 @@ def batch_sizes_restored(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(setting, value)
 
 
-def shrink_executor_heaps(spark: SparkSession) -> None:
-    """Ask the executors' JVMs for a full collection, which hands their unused heap back to the system.
-
-    A heap that grew for joins stays claimed, and the Python workers of the next job share the container with it. There
-    is one task for each core. No result depends on every executor being reached.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    collection = F.java_method(F.lit("java.lang.System"), F.lit("gc"))
-    spark.range(cores, numPartitions=cores).select(collection).write.format("noop").mode("append").save()
-
-
 def release_memory() -> None:
     """Hand freed memory back to the system. Python workers outlive their tasks, and would each keep their peak."""
     pa.default_memory_pool().release_unused()
