@@ -15,7 +15,7 @@ from tillscope.functions.dates import sale_day
 from tillscope.models import categories, demand, intervals, propensity, recommendations, segments, uplift
 from tillscope.operators.experiments import mailing_groups
 from tillscope.operators.promotions import scheduled_promos
-from tillscope.models.similarity import possible_pairs
+from tillscope.models.similarity import closest_partners, possible_pairs
 from tillscope.plans.predictions import jobs
 
 SAMPLE = data_dir("sf0.1")
@@ -200,6 +200,19 @@ def test_dividing_crowded_buckets_loses_no_similar_pair_and_spares_most_others(s
     assert similar and similar <= divided and len(divided) < len(pairs(900)) / 5
 
 
+@pytest.mark.parametrize(("min_similarity", "min_skus"), [(0.5, 5), (0.3, 1)])
+def test_tiles_return_only_the_exact_best_partners(spark, monkeypatch, min_similarity, min_skus):
+    monkeypatch.setattr("tillscope.models.similarity.BLOCK_SETS", 60)
+    monkeypatch.setattr("tillscope.models.similarity.CROWD", 2)
+    chance = np.random.default_rng(1)
+    sets = [set(chance.choice(30, min_skus + n % 14, False).tolist()) for n in range(600)]
+    rows = [(number, sorted(skus), number % 7 > 0) for number, skus in enumerate(sets)]
+    table = spark.createDataFrame(rows, "first_email int, owned array<int>, is_open boolean")
+    best = [max((len(a & b) / len(a | b), n) for n, b in enumerate(sets) if m != n) for m, a in enumerate(sets)]
+    wanted = [(m, similarity, n) for m, (similarity, n) in enumerate(best) if m % 7 and similarity >= min_similarity]
+    assert sorted(map(tuple, closest_partners(table, min_similarity, min_skus).collect())) == wanted != []
+
+
 def test_segments_are_tight_and_ordered_by_spend(on_sample):
     customers = on_sample(jobs.customer_segments)
     points = customers[["recency_z", "frequency_z", "monetary_z"]]
