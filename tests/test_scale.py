@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.shops import row, write_shop
 from tests.support import data_dir, plan_of
 from tillscope import Shop
 from tillscope import shop as shop_module
@@ -47,6 +48,15 @@ def test_unpriced_lines_are_not_shuffled_before_they_are_aggregated(large_shop):
     assert set(re.findall(r"hashpartitioning\((\w+)", plan)) == {"email"}
 
 
+def test_repeated_rows_are_told_apart_exactly_without_grouping_by_their_texts(spark, tmp_path):
+    places = [("ab", "c"), ("a", "bc"), (None, "abc"), ("", "abc"), ("-", "abc"), ("abc", None), ("ab", "c")]
+    rows = [row("#1", billing_street=street, billing_address1=address) for street, address in places]
+    rows += [row("#2", created_timestamp=f"2024-03-10 02:30:00.00000{micros}") for micros in (1, 2)]
+    verdicts = registry.jobs()["order_reconciliation"](spark, write_shop(tmp_path, order_export=rows))
+    assert not re.search(r"Keys \[\d+\]: .*(billing_|shipping_|item_name)", plan_of(verdicts))
+    assert {order.transaction_id: order.repeated_rows for order in verdicts.collect()} == {"#1": 1, "#2": 0}
+
+
 def with_hot_order(export):
     order = F.when(F.col("row_seq") % 3 == 0, "#hot").otherwise(F.col("transaction_id"))
     return export.withColumn("transaction_id", order).repartition(16, "row_seq")

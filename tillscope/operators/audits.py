@@ -1,6 +1,6 @@
 """Checks on the order export that explain what the transaction master holds and lacks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.measures import first_where, total
@@ -27,11 +27,21 @@ def excluded_lines(export: DataFrame, staff: StaffRules) -> DataFrame:
     )
 
 
+def _row_digest() -> Column:
+    """The SHA-256 of an export row. Each field goes in with its length, so that different rows never spell alike."""
+    texts = (F.col(name).cast("string") for name in EXPORT_COLUMNS)
+    fields = (F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts)
+    return F.unhex(F.sha2(F.concat(*fields), 256))
+
+
 def order_reconciliation(export: DataFrame) -> DataFrame:
-    """One verdict per order: has it exactly one top row, and does its subtotal match its lines less its discount?"""
+    """One verdict per order: has it exactly one top row, and does its subtotal match its lines less its discount?
+
+    Repeated rows are told by their digest, so no task holds or shuffles the names and addresses.
+    """
     distinct_rows = (
         export.where(F.col("transaction_id").isNotNull())
-        .groupBy(*EXPORT_COLUMNS)
+        .groupBy("transaction_id", "subtotal", "trans_discount_amount", _row_digest().alias("digest"))
         .agg(F.count("*").alias("copies"), F.min("row_seq").alias("row_seq"), F.sum(line_gross()).alias("gross"))
     )
     is_top = F.col("subtotal").isNotNull()
