@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sample_rows, with_extras
-from tests.support import assert_same_rows, data_dir
+from tests.support import assert_same_rows, data_dir, plan_of
 from tillscope.llm import queries, tiles
 from tillscope.llm.minhash import MinHash, SetCheck, signatures_of
 from tillscope.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -69,6 +69,16 @@ def test_a_huge_side_is_spread_over_tiles_and_never_compared_with_itself(spark):
     assert sum(sizes) < 30_100 and max(sizes) < 1.2 * tiles.BLOCK_BYTES / tiles.MEMBER_BYTES
 
 
+def test_many_members_are_all_compared_and_only_a_sieve_is_broadcast(spark):
+    members = spark.range(0, 60_000, 2, 2).selectExpr("id div 200 AS `group`", "id AS side", "id AS node", "9 AS bytes")
+    payloads = spark.range(0, 60_000, 1, 2).selectExpr("id AS node", "'same' AS payload")
+    all_alike = tiles.Comparison(payloads, lambda texts: texts.to_pylist(), lambda _: lambda _, others: others >= 0)
+    links = tiles.links_across(members, all_alike)
+    broadcast = re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(.*)\]", plan_of(links))
+    assert [re.sub(r"#\w+", "", columns) for columns in broadcast] == ["_word, _bits"]
+    assert links.count() == 300 * 99
+
+
 def test_dropping_keeps_one_row_of_each_group_with_null_and_repeated_ids(spark):
     one, two = prose(1, 80), prose(2, 80)
     rows = [(5, one), (5, one), (6, edited(one, 0, 1)), (None, one), (None, one), (8, two), (1, None), (2, None)]
