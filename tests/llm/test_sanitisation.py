@@ -14,7 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sample_rows, w
 from tests.support import assert_same_rows, data_dir, plan_of
 from tillscope.llm import queries
 from tillscope.llm.personal_data import masked, personal_spans, spelled
-from tillscope.llm.sanitisation import revealing_terms, sanitise
+from tillscope.llm.sanitisation import CORPUS_STRICTNESS, revealing_terms, sanitise
 
 
 def digits(value):
@@ -94,7 +94,14 @@ def test_a_name_short_of_certainty_is_marked_only_in_texts_with_personal_data(sp
     texts = ["Quixby ka qb@mail.example", "Quixby ka", *(f"ka {prose(seed, 10)}" for seed in range(60))]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     found = queries.personal_data_spans(spark, str(tmp_path)).collect()
-    assert {row.doc_id: row.spans for row in found if row.spans} == {0: "term:0:6,email:10:25"}
+    assert {row.doc_id: row.spans for row in found if row.spans} == {0: "term:0:6,email:10:25", 1: "term:0:6"}
+
+
+def test_a_name_far_from_its_address_is_listed_in_every_text_that_has_it(spark, tmp_path):
+    texts = [f"Quixby {'ka ' * 200}qb@mail.example", "ka quixby", *(f"ka {prose(seed, 10)}" for seed in range(60))]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.personal_data_spans(spark, str(tmp_path)).collect()
+    assert {row.doc_id: row.spans for row in found if row.spans} == {0: "term:0:6,email:607:622", 1: "term:3:9"}
 
 
 def test_one_meeting_masks_a_name_or_a_unique_word_but_no_other_uncommon_word(spark):
@@ -184,10 +191,16 @@ def test_sample_documents_keep_their_base_spans_without_python(spark):
     result = queries.personal_data_spans(spark, data_dir("sf0.01"))
     assert not any(word in plan_of(result) for word in ("EvalPython", "Arrow", "Pandas"))
     found = {row.doc_id: row for row in result.collect()}
+    docs = queries.read_table(spark, data_dir("sf0.01"), "documents")
+    terms = {row.term for row in revealing_terms(docs, CORPUS_STRICTNESS, near_chars=None).collect()}
     for document in sample_rows("documents", "sf0.01"):
         row, base = found[document["doc_id"]], plain_spans(document["text"])
         assert list(row[1:6]) == [*map(base.count, PLAIN_RULES), sha256(base.encode()).hexdigest()]
         added = ("term", "number", "secret")
         assert ",".join(span for span in row.spans.split(",") if not span.startswith(added)) == base
-        assert base or "term" not in row.spans
+        spans = [(kind, int(start), int(end)) for kind, start, end in re.findall(r"(\w+):(\d+):(\d+)", row.spans)]
+        covered = {at for kind, start, end in spans if kind != "term" for at in range(start, end)}
+        marked = {(start, end) for kind, start, end in spans if kind == "term"}
+        wanted = {word.span() for word in re.finditer(r"[^\W_]+", document["text"]) if word[0].lower() in terms}
+        assert marked <= wanted and all(covered.issuperset(range(*span)) for span in wanted - marked)
     assert any("term" in row.spans for row in found.values())
