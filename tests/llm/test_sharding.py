@@ -65,3 +65,12 @@ def test_sample_documents_are_balanced_without_python(spark):
     assert_same_rows([row[:4] for row in placed], wanted)
     totals = bytes_per_shard(placed)
     assert list(totals.values()) == pytest.approx([totals.total() / 24] * 24, abs=max(row.size for row in placed))
+
+
+@pytest.mark.parametrize("texts", [[*ODD_TEXTS, "twin", "twin"], []], ids=["odd", "none"])
+def test_the_places_are_read_from_shards_that_hold_the_texts(spark, tmp_path, texts):
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.balanced_shards(spark, str(tmp_path), 3, f"{tmp_path}/shards")
+    stored = spark.read.schema("doc_id long, text string, slot long, shard int").parquet(f"{tmp_path}/shards")
+    assert set(result.inputFiles()) == set(stored.inputFiles()) and result.count() == len(texts)
+    assert_same_rows(stored, [(row.doc_id, texts[row.doc_id], row.slot, row.shard) for row in in_order(result)])
