@@ -64,6 +64,29 @@ def test_the_latent_space_matches_an_exact_svd_and_recalls_exact_cosines(spark):
     assert len(hits.passages) < 0.01 * len(passages.firsts) * len(probes.firsts)
 
 
+def test_the_fit_equals_that_of_the_spelled_out_matrix_across_chunks(spark):
+    texts = [prose(1, 20_000), "", "ka", *ITEMS]
+    docs = documents(spark, texts).withColumn("weight", 1 + F.col("doc_id") % 3 / 2)
+    idf, passages = inverse_frequencies(docs), Passages.of(pa.array(texts))
+    vocabulary = np.union1d([0], Passages.of(pa.array(ITEMS[:1])).strides)
+    matrix = unit_rows(passages, idf, vocabulary) * np.c_[1 + passages.owners % 3 / 2]
+    exact = np.linalg.svd(matrix, full_matrices=False)[2][:8]
+    assert np.abs(exact @ randomised_svd(docs, idf, vocabulary, rank=8, passes=2)) == pytest.approx(np.eye(8), abs=1e-3)
+
+
+def test_every_document_helps_to_fit_the_space(spark, monkeypatch):
+    fitted = []
+
+    def recorded_svd(texts, *options):
+        fitted.extend(row.text for row in texts.where("weight > 0").collect())
+        return randomised_svd(texts, *options)
+
+    monkeypatch.setattr(decontamination, "randomised_svd", recorded_svd)
+    texts = [prose(seed, 20) for seed in range(1000)]
+    decontamination.find_leaks(documents(spark, texts), benchmark_of(spark, ITEMS[:5]))
+    assert sorted(map(str.strip, fitted)) == sorted(texts + ITEMS[:5])
+
+
 def test_exact_cosines_equal_those_of_spelled_out_vectors():
     passages, idf = Passages.of(pa.array([prose(1, 300)])), np.append(0, np.linspace(1, 9, latent.TERMS - 1))
     rows, terms = unit_rows(passages, idf, np.union1d([0], passages.strides)), passages.sorted_terms()
