@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from decimal import Decimal
@@ -9,7 +10,7 @@ from typing import NamedTuple
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.plans.registry import standalone_sql
 from tillscope.sources.schemas import INPUTS
@@ -66,6 +67,21 @@ def plan_of(table: DataFrame) -> str:
     return table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
 
 
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the jobs of `work` write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    stages = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(inner.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def side_by_side(work: Callable, cases: Iterable) -> dict[object, Future]:
     """Do the work for each case, several at a time, since one small Spark job leaves most cores idle."""
     with ThreadPoolExecutor(max_workers=5) as pool:

@@ -13,7 +13,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.shops import csv_bytes
-from tests.support import assert_same_rows, data_dir, fetch, plan_of
+from tests.support import assert_same_rows, data_dir, fetch, plan_of, shuffled_rows
 from tillscope import Settings, Shop
 from tillscope.scaling import scratch
 from tillscope.settings import LATIN_1
@@ -246,6 +246,29 @@ def test_a_thousand_recent_orders_read_and_rewrite_little_of_a_large_table(spark
     assert_same_rows(table.read().groupBy("value").count(), [(0, 200_000 - 889), (1, 1000)])
 
 
+@pytest.mark.parametrize("limit_bytes", [10**6, 16_000], ids=["broadcast keys", "sieve"])
+def test_a_merge_into_every_partition_shuffles_few_of_the_rows_that_stay(spark, tmp_path, monkeypatch, limit_bytes):
+    def orders(step, value):
+        return spark.range(0, 100_000, step, 2).selectExpr("concat('#', id) AS transaction_id", f"{value} AS value")
+
+    monkeypatch.setattr("tillscope.sources.partitioned.BROADCAST_LIMIT_BYTES", limit_bytes)
+    table = MergeTable(spark, str(tmp_path), by_order(Settings(orders_per_partition=20_000)))
+    table.replace_all(orders(1, value=0).union(keyed(spark, (None, 0))))
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    assert 1000 <= shuffled_rows(spark, lambda: table.merge(orders(100, value=1))) < 20_000
+    assert_same_rows(table.read().groupBy("value").count(), [(0, 99_001), (1, 1000)])
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
+
+
+def test_repeated_merges_do_not_pile_up_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillscope.sources.partitioned.FILES_PER_PARTITION", 2)
+    table = MergeTable(spark, str(tmp_path), by_order())
+    for number in range(4):
+        table.merge(keyed(spark, (f"#{number}", number)))
+    assert len(table.read().inputFiles()) <= 3
+    assert_same_rows(table.read(), [(f"#{number}", number) for number in range(4)])
+
+
 def test_appended_rows_are_found_by_write_and_by_key(spark, tmp_path):
     log = AppendTable(spark, str(tmp_path), by_order(IN_TENS))
     for number in range(3):
