@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.shops import LINES, arrow_table, awkward_shop, line, row, write_shop
-from tests.support import assert_same_rows, fetch, side_by_side, sql_rows
+from tests.support import assert_same_rows, fetch, plan_of, side_by_side, sql_rows
 from tillscope import Settings, Shop
 from tillscope.plans import registry
 from tillscope.sources.partitioned import MergeTable, PartitionedTable, by_time
@@ -43,6 +43,26 @@ def test_replayed_batch_counts_once(name, runs, awkward_dir):
     assert_same_rows(resumed[name].result().rows, sql_rows(awkward_dir, f"SELECT * FROM {name}"))
 
 
+@pytest.mark.parametrize("is_large", [False, True], ids=["few orders", "many orders and a huge one"])
+def test_a_batch_is_priced_with_one_shuffle_except_for_large_lots(spark, tmp_path, monkeypatch, is_large):
+    tables, write, seen = awkward_shop(seed=1), MergeTable._write, []
+    for entry in tables["order_export"][::3]:
+        entry["transaction_id"] = "#7"
+    if is_large:
+        monkeypatch.setattr("tillscope.sources.partitioned.BROADCAST_LIMIT_BYTES", 100)
+        monkeypatch.setattr("tillscope.streaming.operators.LOT_ROWS", len(tables["order_export"]) // 4)
+
+    def watched_write(table, rows, version, replaced, arranged):
+        seen.append((sum(plan_of(part).count("hashpartitioning") for part in arranged), rows.isEmpty()))
+        write(table, rows, version, replaced, arranged)
+
+    monkeypatch.setattr(MergeTable, "_write", watched_write)
+    shop = write_shop(tmp_path / "in", **tables)
+    master = STREAMS["stream_transaction_master"](spark, shop, str(tmp_path), Settings(orders_per_partition=300))
+    assert_same_rows(master, sql_rows(shop, "SELECT * FROM stream_transaction_master"))
+    assert seen[-1] == (1, not is_large)
+
+
 def test_files_that_land_later_are_taken_in(spark, tmp_path):
     shop = write_shop(tmp_path / "in", order_export=[row("#1")], product_catalog=[{"sku": "A"}])
     before = STREAMS["stream_customer_stats"](spark, shop, str(tmp_path)).first()

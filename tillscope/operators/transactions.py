@@ -7,7 +7,7 @@ on the map side and the join is salted, so an order of any size is spread over m
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions import money
@@ -104,6 +104,29 @@ def order_gross_total(gross: Column) -> Column:
     return F.sum(F.when(is_priced(), gross))
 
 
+def _possible_headers(export: DataFrame, staff: StaffRules, file_order: Sequence[str]) -> DataFrame:
+    """The rows that have an order, with a `header_position` where they could be its header."""
+    position = F.struct(*file_order) if len(file_order) > 1 else F.col(file_order[0])
+    return (
+        fill_header_defaults(staff.mark_streets(export))
+        .where(F.col("transaction_id").isNotNull())
+        .withColumn("header_position", F.when(is_header(), position))
+    )
+
+
+def _order_measures(settings: Settings) -> dict[str, Column]:
+    """Aggregates over an order's `_possible_headers`: the fields of its header, and its totals."""
+    fields = {name: F.col(name) for name in HEADER_COLUMNS if name not in DESCRIPTIVE_COLUMNS} | {
+        "descriptive": F.struct(*DESCRIPTIVE_COLUMNS),
+        "ships_free": F.col("shipping_method") == settings.free_shipping_method,
+        "ships_to_staff": F.col("is_staff_street"),
+    }
+    return {name: F.min_by(value, "header_position") for name, value in fields.items()} | {
+        "order_gross": order_gross_total(money.line_gross()),
+        "order_cents": order_gross_total(money.line_cents()),
+    }
+
+
 def order_headers(
     export: DataFrame,
     staff: StaffRules = NO_STAFF,
@@ -115,23 +138,10 @@ def order_headers(
     The fields are null for an order without a header. Tests on text are made before the reduction, so a report that
     needs only amounts aggregates and shuffles nothing but fixed-width values.
     """
-    position = F.struct(*file_order) if len(file_order) > 1 else F.col(file_order[0])
-    fields = {name: F.col(name) for name in HEADER_COLUMNS if name not in DESCRIPTIVE_COLUMNS} | {
-        "descriptive": F.struct(*DESCRIPTIVE_COLUMNS),
-        "ships_free": F.col("shipping_method") == settings.free_shipping_method,
-        "ships_to_staff": F.col("is_staff_street"),
-    }
     return (
-        with_salt(fill_header_defaults(staff.mark_streets(export)), file_order)
-        .where(F.col("transaction_id").isNotNull())
-        .withColumn("header_position", F.when(is_header(), position))
+        with_salt(_possible_headers(export, staff, file_order), file_order)
         .groupBy("transaction_id")
-        .agg(
-            *(F.min_by(value, "header_position").alias(name) for name, value in fields.items()),
-            order_gross_total(money.line_gross()).alias("order_gross"),
-            order_gross_total(money.line_cents()).alias("order_cents"),
-            salts_seen(),
-        )
+        .agg(*(measure.alias(name) for name, measure in _order_measures(settings).items()), salts_seen())
         .select("*", "descriptive.*")
         .drop("descriptive")
     )
@@ -142,19 +152,32 @@ def attach_order_header(rows: DataFrame, headers: DataFrame, file_order: Sequenc
     return salted_join(with_salt(rows, file_order), headers, "transaction_id")
 
 
+def _lines_with_headers(
+    export: DataFrame, staff: StaffRules, settings: Settings, file_order: Sequence[str], lot: str | None
+) -> DataFrame:
+    if lot is None:
+        headers = order_headers(export, staff, settings, file_order)
+        return attach_order_header(order_lines(export, settings, file_order), headers, file_order)
+    order = Window.partitionBy(lot, "transaction_id")
+    header = F.struct(*(measure.over(order).alias(name) for name, measure in _order_measures(settings).items()))
+    rows = _possible_headers(export, staff, file_order).withColumn("header", header)
+    lines = order_lines(rows, settings, [*file_order, "header"])
+    return lines.select("*", "header.*", "header.descriptive.*").drop("header", "descriptive")
+
+
 def price_lines(
     export: DataFrame,
     staff: StaffRules = NO_STAFF,
     settings: Settings = DEFAULTS,
     file_order: Sequence[str] = FILE_ORDER,
+    lot: str | None = None,
 ) -> DataFrame:
     """Every line of `order_lines` with its header and its part of the order's discount, tax and shipping."""
-    lines = order_lines(export, settings, file_order)
     gross = money.line_cents()
     part = gross, F.col("order_cents")
     discount = money.cents("trans_discount_amount")
     shipping = money.shipping_borne(F.col("ships_free"), gross, settings.free_shipping_cost)
-    return attach_order_header(lines, order_headers(export, staff, settings, file_order), file_order).withColumns(
+    return _lines_with_headers(export, staff, settings, file_order, lot).withColumns(
         {
             "line_gross": money.line_gross(),
             "sku_discount": money.allocate(discount, *part),
@@ -183,6 +206,7 @@ def transaction_master(
     staff: StaffRules = NO_STAFF,
     settings: Settings = DEFAULTS,
     file_order: Sequence[str] = FILE_ORDER,
+    lot: str | None = None,
 ) -> DataFrame:
     """Each customer line's net revenue and discount percentages. Payment status and currency play no part.
 
@@ -191,8 +215,10 @@ def transaction_master(
         staff: Which orders are the shop's own.
         settings: The shop's pricing rules.
         file_order: The columns that identify a row and say which comes first. They lead the result.
+        lot: A column by which `export` is already partitioned into small lots of whole orders, if it has one. The
+            lines are then priced where they are, without any shuffle.
     """
-    lines = price_lines(export, staff, settings, file_order)
+    lines = price_lines(export, staff, settings, file_order, lot)
     return exclude_staff_orders(drop_missing_email(lines), staff).select(*file_order, *LINE_COLUMNS)
 
 

@@ -16,13 +16,16 @@ from tillscope.operators.baskets import grouped_lines
 from tillscope.operators.products import attach_product_group
 from tillscope.operators.staff import StaffRules
 from tillscope.operators.transactions import is_priced, retail_lines, transaction_master
-from tillscope.scaling.joins import skew_join
+from tillscope.scaling.joins import shuffle_partitions, skew_join
 from tillscope.scaling.pairs import pair_counts
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.sources.partitioned import AppendTable, MergeTable
 from tillscope.streaming.sinks import first_seen, fold_into, upsert_into, write_batches
 
 ORDER_STATUS_FEED = ["row_seq", "transaction_id", "exported_at", "sku_qty", "subtotal", "financial_status"]
+# Each partition's orders are priced in this many lots. A lot with more rows, say of one huge order, is spread instead.
+LOTS_PER_PARTITION = 4
+LOT_ROWS = 500_000
 
 
 def keep_transaction_master(
@@ -30,14 +33,26 @@ def keep_transaction_master(
 ) -> DataStreamWriter:
     """Reprice an order whenever more of it arrives, and replace its lines in `master`, which is keyed by order.
 
-    The rows so far are kept in `received`, which is keyed by order too.
+    The rows so far are kept in `received`, which has the same layout. They are shuffled once, into lots that are both
+    priced and written where they are. If a batch has too many orders to broadcast, their partitions are repriced whole,
+    which costs less than picking the orders out of both tables.
     """
+    lot = received.layout.partition * LOTS_PER_PARTITION + F.pmod(F.hash("transaction_id"), LOTS_PER_PARTITION)
 
     def reprice(batch: DataFrame, batch_id: int) -> None:
         received.append(batch, version=batch_id)
         touched = received.locate(received.added_by(batch_id))
-        repriced = transaction_master(received.rows_for(touched), staff, settings)
-        master.merge(repriced, touched, version=batch_id)
+        rows = received.rows_for(touched) if touched.are_broadcast else received.in_partitions(touched.partitions)
+        rows = rows.withColumn("lot", lot)
+        large_lots = [row.lot for row in rows.groupBy("lot").count().where(F.col("count") > LOT_ROWS).collect()]
+        is_large = F.col("lot").isin(large_lots)
+        in_lots = rows.where(~is_large).repartition(max(shuffle_partitions(rows), len(touched.partitions)), "lot")
+        arranged = [transaction_master(in_lots, staff, settings, lot="lot")]
+        scattered = transaction_master(rows.where(is_large), staff, settings) if large_lots else arranged[0].limit(0)
+        if touched.are_broadcast:
+            master.merge(scattered, touched, batch_id, arranged)
+        else:
+            master.replace_partitions(scattered, touched.partitions, batch_id, arranged)
 
     return write_batches(export.where(F.col("transaction_id").isNotNull()), [received, master], reprice)
 
