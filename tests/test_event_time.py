@@ -12,6 +12,7 @@ from tests.shops import LINES, SCHEMAS, arrow_table, frame, line, row
 from tests.support import assert_same_rows, side_by_side
 from tillscope import Settings
 from tillscope.functions.dates import from_micros, to_micros
+from tillscope.scaling.chains import with_chain
 from tillscope.streaming.feeds import drain, read_feed
 from tillscope.streaming.followups import OrderFollowups
 from tillscope.streaming.refills import RefillAlerts
@@ -154,3 +155,18 @@ def test_a_hot_email_is_merged_before_the_shuffle_in_any_session(spark, tmp_path
     assert spark.conf.get(MERGE_BEFORE_SHUFFLE) == "true"
     drain(writer, f"{tmp_path}/checkpoint")
     assert_same_rows(sessions.read(), [("hot", times[0], times[-1], 1, 500, Decimal(5000))])
+
+
+def test_closing_a_session_leaves_the_rows_of_later_open_ones_alone(spark, tmp_path, monkeypatch):
+    counted = []
+
+    def watched_chain(spans, *options):
+        counted.append(spans.where("transaction_id IS NOT NULL").count())
+        return with_chain(spans, *options)
+
+    monkeypatch.setattr("tillscope.streaming.sessions.with_chain", watched_chain)
+    rows = [row("#1", created_timestamp=START), *[row("#2", created_timestamp=START + timedelta(days=1))] * 50]
+    sessions = ShoppingSessions(spark, str(tmp_path), SETTINGS)
+    drain(sessions.keep(deliver(spark, tmp_path / "feed", SCHEMAS["order_export"], rows)), f"{tmp_path}/checkpoint")
+    assert_same_rows(sessions.closed.read(), [("ann@shop.example", START, START, 1, 1, Decimal(10))])
+    assert sum(counted) == 1
