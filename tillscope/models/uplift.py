@@ -104,23 +104,41 @@ def _fit(examples: DataFrame) -> Chance:
     return chance
 
 
+def _uplift(chance: Chance) -> Column:
+    """What a mailing adds to the chance of buying. It is 0 for someone without a dated purchase."""
+    return F.when(F.col("visits") > 0, chance(F.lit(True)) - chance(F.lit(False))).otherwise(0.0)
+
+
 def _ranked(people: DataFrame, chance: Chance) -> DataFrame:
     """Add `unmailed_rate`, `uplift` and a `target_rank` from 1, with ties going by email."""
-    unmailed, mailed = chance(F.lit(False)), chance(F.lit(True))
-    scores = {"unmailed_rate": unmailed, "uplift": mailed - unmailed, "loss": unmailed - mailed, "one": F.lit(1)}
+    uplift = _uplift(chance)
+    scores = {"unmailed_rate": chance(F.lit(False)), "uplift": uplift, "loss": 0.0 - uplift, "one": F.lit(1)}
     return BEST_FIRST.running_total(BEST_FIRST.cut(people.withColumns(scores)), "one", "target_rank")
 
 
+def _learned(lines: DataFrame, offers: DataFrame, groups: DataFrame) -> tuple[DataFrame, Chance]:
+    """Every customer with their history up to the last day of sales, and the model that these mailings give."""
+    visits = _visits(lines)
+    tomorrow = visits.agg(F.max("sale_date") + 1).first()[0]
+    customers = materialize(lines.select("email").distinct()).withColumn("start_date", F.lit(tomorrow).cast("date"))
+    described = customers.join(_with_history(customers, visits).drop("start_date"), "email", "left")
+    return described, _fit(_examples(lines, visits, offers, groups))
+
+
 def uplift_targets(lines: DataFrame, offers: DataFrame, groups: DataFrame) -> DataFrame:
     """Each customer's `unmailed_rate` of buying and `uplift` for a mailing right after the last day of sales.
 
     `groups` are the `mailing_groups`. For an audience of n, take the customers with a `target_rank` up to n.
     """
-    visits = _visits(lines)
-    tomorrow = visits.agg(F.max("sale_date") + 1).first()[0]
-    customers = visits.select("email", F.lit(tomorrow).cast("date").alias("start_date")).distinct()
-    ranked = _ranked(_with_history(customers, visits), _fit(_examples(lines, visits, offers, groups)))
-    return ranked.select("email", "unmailed_rate", "uplift", "target_rank")
+    return _ranked(*_learned(lines, offers, groups)).select("email", "unmailed_rate", "uplift", "target_rank")
+
+
+def uplift_as_of(lines: DataFrame, offers: DataFrame, groups: DataFrame, cutoff: date) -> DataFrame:
+    """The `uplift` of those who had bought before `cutoff`, from just the sales and finished mailings before then."""
+    ended = first_promo_definition(offers).where(F.col("end_date") < F.lit(cutoff)).select("event_name")
+    finished = groups.join(lookup_table(ended), "event_name", "left_semi")
+    customers, chance = _learned(lines.where(sale_day() < F.lit(cutoff)), offers, finished)
+    return customers.select("email", _uplift(chance).alias("uplift"))
 
 
 def uplift_backtest(lines: DataFrame, offers: DataFrame, groups: DataFrame, cutoff: date, bands: int = 5) -> DataFrame:

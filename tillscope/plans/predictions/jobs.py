@@ -12,7 +12,7 @@ from tillscope.operators.experiments import mailing_groups
 from tillscope.operators.loyalty import customer_rfm
 from tillscope.operators.transactions import retail_lines
 from tillscope.plans.output import publish
-from tillscope.scaling.scratch import materialize
+from tillscope.scaling.scratch import materialize, materialize_as_table
 from tillscope.settings import DEFAULTS, Settings
 from tillscope.shop import Shop
 
@@ -60,11 +60,20 @@ def promo_response_model(
 
 
 def promo_uplift_targeting(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, masters_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    masters_dir: str | None = None,
+    cutoff: date = date(2024, 7, 1),
 ) -> DataFrame:
-    """Learn which customers buy because of a mailing rather than anyway, and rank them for the next audience."""
+    """Learn which customers buy because of a mailing rather than anyway, and rank them for the next audience.
+
+    `backtest_score` is the score as it would have been learned before `cutoff`, for those who had bought by then.
+    """
     shop = Shop(spark, input_dir, settings, masters_dir)
-    return uplift.uplift_targets(shop.lines, shop.offers_with_lists, _mailing_groups(shop))
+    history = materialize_as_table(shop.lines), shop.offers_with_lists, _mailing_groups(shop)
+    targets = uplift.uplift_targets(*history).select("email", F.col("uplift").alias("uplift_score"), "target_rank")
+    return targets.join(uplift.uplift_as_of(*history, cutoff).toDF("email", "backtest_score"), "email", "left")
 
 
 def promo_uplift_backtest(
