@@ -15,6 +15,7 @@ from tests.support import assert_same_rows, data_dir, plan_of
 from tillscope.llm import queries
 from tillscope.llm.personal_data import masked, personal_spans, spelled
 from tillscope.llm.sanitisation import CORPUS_STRICTNESS, revealing_terms, sanitise
+from tillscope.scaling.scratch import materialize
 
 
 def digits(value):
@@ -104,6 +105,18 @@ def test_a_name_far_from_its_address_is_listed_in_every_text_that_has_it(spark,
     assert {row.doc_id: row.spans for row in found if row.spans} == {0: "term:0:6,email:607:622", 1: "term:3:9"}
 
 
+def test_texts_are_not_shuffled_when_their_terms_are_too_many_to_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillscope.llm.documents.lookup_table", lambda table: materialize(table).hint("merge"))
+    long = "".join(random.Random(0).choices(["ka ", "İ😀", " -- ", "QUIXBY\n", "quixby."], k=9000))
+    texts = ["Quixby ka qb@mail.example", long, *(f"ka {prose(seed, 10)}" for seed in range(60))]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.personal_data_spans(spark, str(tmp_path))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(found))
+    assert shuffled and not any(re.search(r"\btext#", columns) for columns in shuffled)
+    wanted = ",".join(f"term:{word.start()}:{word.end()}" for word in re.finditer("QUIXBY|quixby", long))
+    assert {row.doc_id: row.spans for row in found.collect() if row.spans} == {0: "term:0:6,email:10:25", 1: wanted}
+
+
 def test_one_meeting_masks_a_name_or_a_unique_word_but_no_other_uncommon_word(spark):
     others = ["Quixby oboe", *(f"ka mail example {prose(seed, 10)}" for seed in range(60))]
     cleaned = sanitise(documents(spark, ["Quixby oboe snipe7 qb@mail.example", *others]), 1.5, everywhere=False)
