@@ -118,6 +118,16 @@ def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, e
     assert_same_rows(numbered(table), [(n, *(text or None for text in texts)) for n, texts in enumerate(records, 1)])
 
 
+def test_the_lines_of_one_large_split_are_shared_by_many_tasks(spark, tmp_path):
+    records = ([number, f'{number}\n"and"\nmore'] for number in range(1, 80_001))
+    (tmp_path / "export.csv").write_bytes(csv_bytes([["a", "b"], *records]))
+    table = read_text_csv(spark, str(tmp_path))
+    lines_per_task = [spark.read.parquet(part).count() for part in table.inputFiles()]
+    assert sum(lines_per_task) == 240_001 and max(lines_per_task) < 120_000
+    is_right = (F.col("row_seq") == F.col("a")) & (F.col("b") == F.concat("a", F.lit('\n"and"\nmore')))
+    assert_same_rows(numbered(table).groupBy(is_right).count(), [(True, 80_000)])
+
+
 def test_quotes_in_the_middle_of_fields_do_not_join_records(spark, tmp_path):
     (tmp_path / "sheet.csv").write_text('a,b\n5" pipe,1\n"two\nlines",2\n6" pipe,3\n')
     wanted = [(1, '5" pipe', "1"), (2, "two\nlines", "2"), (3, '6" pipe', "3")]
