@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.measures import total
-from tillscope.operators import attribution, baskets, cross_sell, customers, lift, products, series
+from tillscope.operators import attribution, cross_sell, customers, lift, products, series
 from tillscope.plans.output import publish
 from tillscope.scaling.scratch import materialize
 from tillscope.shop import Shop
@@ -38,13 +38,9 @@ def _stored_sales_series(shop: Shop) -> DataFrame:
     return series.sales_series(shop.masters.read("sales_and_events"))
 
 
-def _basket_correlations(shop: Shop) -> DataFrame:
-    return baskets.basket_correlations(shop.lines, shop.catalog, shop.settings.hierarchy_level)
-
-
 def _gap_opportunities(shop: Shop) -> DataFrame:
     owners = cross_sell.customer_groups(shop.lines, shop.catalog, shop.settings.hierarchy_level)
-    return cross_sell.gap_opportunities(_basket_correlations(shop), owners, shop.customers, shop.settings)
+    return cross_sell.gap_opportunities(shop.basket_rules, owners, shop.customers, shop.settings)
 
 
 def _customer_sales_stats(shop: Shop) -> DataFrame:
@@ -55,7 +51,7 @@ def _customer_sales_stats(shop: Shop) -> DataFrame:
 REPORTS = {
     "promo_master": Report(_promo_master, (LINES, CALENDAR), "during_daily_rev"),
     "sales_series": Report(_stored_sales_series, ("sales_and_events",), "revenue"),
-    "basket_correlations": Report(_basket_correlations, (LINES,), "confidence"),
+    "basket_correlations": Report(lambda shop: shop.basket_rules, (LINES,), "confidence"),
     "gap_opportunities": Report(_gap_opportunities, (LINES, "customer_master"), "confidence"),
 }
 
